@@ -1,0 +1,125 @@
+"""Stored tables that can be updated safely with nothing but Parquet folders.
+
+An update never rewrites or deletes anything. It writes the changed rows of each table to a new subfolder,
+and then a marker file that makes all of them visible at once. Readers take each key's rows from the last
+update that names the key. So an update costs what it changes, and one that is stopped changes nothing.
+A store has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerfold import model
+from ledgerfold.operators.skew import filter_blocks
+from ledgerfold.sources.tables import small_table
+from ledgerfold.workspace import file_system, qualified, write_table
+
+_SNAPSHOT = "-snapshot"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table of a store.
+
+    Without a `key`, updates append. With one, a row replaces the stored row of its key. A table of sheet
+    rows can instead `belong_to` a keyed table: writing a key there replaces all of that key's rows here.
+    """
+
+    name: str
+    columns: model.Columns
+    key: tuple[str, ...] = ()
+    belongs_to: "Table | None" = None
+
+
+class Store:
+    """Tables in one folder that change together. Every update writes all of them, if only with no rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
+        self.spark = spark
+        self.folder = qualified(spark, folder)
+        self._tables = tables
+
+    def next_version(self) -> int:
+        """The number of updates so far."""
+        return max((_version(commit) + 1 for commit in self._commits()), default=0)
+
+    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or only those whose values stand in the columns of `among`."""
+        commits = self._commits()
+        rows = self._history(table, commits)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        owner = table.belongs_to or table
+        if owner.key and len(commits) > 1:
+            later = self._history(owner, commits[1:]).select(*[F.col(c).alias(f"later_{c}") for c in (*owner.key, "commit")])
+            replaced = [F.col("later_commit") > F.col("commit"), *[F.col(f"later_{c}") == F.col(c) for c in owner.key]]
+            if table.belongs_to:
+                outdated = self._history(owner, commits[:-1]).join(later, replaced, "left_semi")
+                rows = filter_blocks(rows, outdated.select(*owner.key, "commit"), keep=False)
+            else:
+                rows = rows.join(later, replaced, "left_anti")
+        return rows.select(*table.columns)
+
+    @contextmanager
+    def update(self) -> Iterator["Update"]:
+        """Write the tables within the block. Until it ends, `read` gives them as they were."""
+        with self._commit(self.next_version()) as update:
+            yield update
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, so that readers can skip all updates before it."""
+        if version := self.next_version():
+            with self._commit(version - 1, _SNAPSHOT) as snapshot:
+                for table in self._tables:
+                    snapshot.write(table, self.read(table))
+
+    @contextmanager
+    def _commit(self, version: int, suffix: str = "") -> Iterator["Update"]:
+        update = Update(self.folder, f"v{version:010d}-{uuid.uuid4().hex}{suffix}")
+        yield update
+        if unwritten := [table.name for table in self._tables if table.name not in update.written]:
+            raise ValueError(f"The update did not write {', '.join(unwritten)}")
+        files, path = file_system(f"{self.folder}/commits")
+        files.create_dir(path)
+        files.open_output_stream(f"{path}/{update.commit}").close()
+
+    def _commits(self) -> list[str]:
+        """The finished updates that a reader needs, oldest first."""
+        files, path = file_system(f"{self.folder}/commits")
+        commits = sorted(entry.base_name for entry in files.get_file_info(FileSelector(path, allow_not_found=True)))
+        snapshot = max((commit for commit in commits if commit.endswith(_SNAPSHOT)), default=None)
+        if snapshot is None:
+            return commits
+        return [snapshot, *[commit for commit in commits if _version(commit) > _version(snapshot)]]
+
+    def _history(self, table: Table, commits: Sequence[str]) -> DataFrame:
+        schema, base = model.ddl({**table.columns, "commit": "string"}), f"{self.folder}/{table.name}"
+        if not commits:
+            return small_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/commit={c}" for c in commits])
+
+
+class Update:
+    """One change to a store, invisible until `Store.update` finishes it."""
+
+    def __init__(self, folder: str, commit: str) -> None:
+        self._folder = folder
+        self.commit = commit
+        self.written: set[str] = set()
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write a table's new and changed rows, and return them as read back."""
+        typed = rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items()])
+        stored = write_table(typed, f"{self._folder}/{table.name}/commit={self.commit}")
+        self.written.add(table.name)
+        return stored
+
+
+def _version(commit: str) -> int:
+    return int(commit[1:].partition("-")[0])
