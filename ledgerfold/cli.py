@@ -9,6 +9,7 @@ import time
 import tomllib
 from collections.abc import Sequence
 from dataclasses import fields
+from pathlib import Path
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -16,23 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold import model
+from ledgerfold.frames import require_columns, small_table
 from ledgerfold.jobs import report_run, workbook_runs
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun, ledger_billing
+from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billing, ledger_billing
+from ledgerfold.model import PLAN_KINDS
+from ledgerfold.operators.headers import LAYOUTS
 from ledgerfold.session import build_session
 from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, RunSettings, Template
 from ledgerfold.sinks.findings import RunRecord
-from ledgerfold.sources.tables import read_table, require_columns, small_table
+from ledgerfold.sources.tables import read_ledgers, read_table
 from ledgerfold.sources.workbook_files import list_files, list_folder
 
 log = logging.getLogger(__name__)
 
-KINDS = ("health", "dental", "annual")
 EXIT_FAILED = 1
 EXIT_STOPPED = 130
 
 Options = dict[str, Any]
 
-_INPUT_FORMS = (("workbooks",), ("ledgers",), KINDS)
+_INPUT_FORMS = (("workbooks",), ("ledgers",), PLAN_KINDS)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -63,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files whose names start with their ID")
     inputs.add_argument("--register", metavar="TABLE", help="Parquet table of the workbooks expected there")
     inputs.add_argument("--ledgers", metavar="FOLDER", help="folder of <kind>_ledger.parquet tables")
-    for kind in KINDS:
+    for kind in PLAN_KINDS:
         inputs.add_argument(f"--{kind}", metavar="FILE", help=f"one sponsor's {kind} workbook")
 
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Yearly health-plan statements and reports.")
@@ -73,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     statements = commands.add_parser("statements", help="write one statement per plan holder", **shared)
     statements.set_defaults(command=_statements)
     statements.add_argument("--providers", metavar="TABLE", help="Parquet table of who bills each category")
-    statements.add_argument("--without", nargs="+", choices=KINDS[1:], help="optional sources to leave out")
+    statements.add_argument("--without", nargs="+", choices=PLAN_KINDS[1:], help="optional sources to leave out")
     statements.add_argument("--format", dest="statement_format", choices=STATEMENT_FORMATS)
     statements.add_argument("--ids-in-names", action=argparse.BooleanOptionalAction, help="tax IDs in file names")
     statements.add_argument("-n", "--dry-run", action="store_true", help="only load, consolidate and check")
@@ -112,18 +115,21 @@ def _settings(options: Options) -> RunSettings:
 
     _required(options, "year")
     _required(options, "output")
-    return build(RunSettings, options | {"template": build(Template, options.get("template", {}))})
+    template = dict(options.get("template", {}))
+    if "background" in template:
+        template["background"] = Path(template["background"]).read_bytes()
+    return build(RunSettings, options | {"template": build(Template, template)})
 
 
 def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The files and the register of the given kinds, the first of which is required."""
+    """The listing and the register. Of single workbooks, those of `kinds` count, and the first is required."""
     if "workbooks" in options:
         register = require_columns(spark.read.parquet(_required(options, "register")), model.REGISTER, "The register")
         if "sent_as" in register.columns:
             register = register.where(F.col("sent_as") == "file")
-        return list_folder(spark, options["workbooks"]), register.where(F.col("plan_kind").isin(*kinds))
+        return list_folder(spark, options["workbooks"]), register
     _required(options, kinds[0])
-    given = {number: kind for number, kind in enumerate(KINDS, start=1) if kind in kinds and kind in options}
+    given = {number: kind for number, kind in enumerate(PLAN_KINDS, start=1) if kind in kinds and kind in options}
     register = small_table(spark, model.ddl(model.REGISTER), [(number, kind, None) for number, kind in given.items()])
     return list_files(spark, {number: options[kind] for number, kind in given.items()}), register
 
@@ -133,21 +139,21 @@ def _providers(spark: SparkSession, options: Options) -> DataFrame:
     given = options.get("providers", {})
     if isinstance(given, str):
         return require_columns(spark.read.parquet(given), model.PROVIDERS, "The provider table")
-    rows = [[({"category": category} | provider).get(c) for c in model.PROVIDERS] for category, provider in given.items()]
-    return small_table(spark, model.ddl(model.PROVIDERS), rows)
+    providers = [{"category": category} | provider for category, provider in given.items()]
+    return small_table(spark, model.ddl(model.PROVIDERS), [map(it.get, model.PROVIDERS) for it in providers])
 
 
 def _statements(spark: SparkSession, options: Options, settings: RunSettings) -> int:
     deadline = time.time() + 60 * options.get("stop_after", float("inf"))
-    kinds = [kind for kind in KINDS if kind not in options.get("without", ())]
+    kinds = [kind for kind in PLAN_KINDS if kind not in options.get("without", ())]
     record, providers = RunRecord(spark, options["output"]), _providers(spark, options)
     if "ledgers" in options:
-        ledgers = {kind: read_table(spark, options["ledgers"], f"{kind}_ledger") for kind in kinds}
-        billing = ledger_billing(ledgers, settings, record)
+        billing = ledger_billing(read_ledgers(spark, options["ledgers"], *kinds), settings, record)
     else:
-        billing = workbook_runs.admit(*_workbooks(spark, options, kinds), settings, record).billing()
+        layouts = {kind: LAYOUTS[kind] for kind in kinds}
+        billing = workbook_runs.admit(*_workbooks(spark, options, kinds), settings, record, layouts=layouts).billing()
     if options.get("dry_run"):
-        workbook_runs.audit_billing(billing, record)
+        audit_billing(billing, record)
         return 0
     run = StatementRun.of_billing(billing, providers, settings)
     return run.write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code

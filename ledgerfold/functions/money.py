@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.text import or_empty, stripped
+from ledgerfold.functions.text import WHITE_SPACE_CLASS, or_empty
 
 AMOUNT = "decimal(18,6)"
 TOTAL = "decimal(28,6)"
@@ -16,11 +16,11 @@ CENTS = "decimal(28,2)"
 # Two sums agree when they are at most this far apart.
 TOLERANCE = Decimal("0.01")
 
+_PADDING = f"[{WHITE_SPACE_CLASS}]*+"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"^{_MANTISSA}\z"
-_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[0-9]+)?\z"
-# Numbers that are zero at any scale, but whose exponent would overflow a decimal cast.
-_VANISHING = r"^[+-]?[0.]+[eE]|[eE]-0*[1-9][0-9]{5}"
+_NUMBER = rf"^{_PADDING}({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})?){_PADDING}\z"
+# Numbers that amount to nothing, but whose exponent is too much for a decimal cast: 0e99, 1e-999999.
+_VANISHING = rf"^{_PADDING}(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?|{_MANTISSA}[eE]-0*[1-9][0-9]{{4}})[0-9]+{_PADDING}\z"
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -41,6 +41,11 @@ def total_of(amount: Column | str) -> Column:
     return as_total(F.sum(amount))
 
 
+def total_of_list(amounts: Column) -> Column:
+    """The exact sum of an array of amounts; nulls, and a null array, count as 0."""
+    return as_total(F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda a, b: (a + or_zero(b)).cast(TOTAL)))
+
+
 def differ(left: Column, right: Column) -> Column:
     return F.abs(left - right) > F.lit(TOLERANCE)
 
@@ -55,17 +60,14 @@ def printed_amount(amount: Column | str) -> Column:
     return F.translate(F.format_number(to_cents(or_zero(amount)), 2), ",.", ".,")
 
 
-def parse_amount(cell: Column) -> Column:
+def parse_amount(cell: Column | str) -> Column:
     """The amount in a text cell: 0 if the cell is empty, null if it holds anything but a number.
 
     A number is ASCII digits with optional sign, point and exponent, and must fit `AMOUNT`.
     A decimal comma is not guessed at, since '1,500' could mean two things.
     """
-    text = stripped(cell)
-    number = F.when(text.rlike(_VANISHING), "0").otherwise(text)
-    return (
-        F.when(or_empty(cell) == "", "0")
-        .when(cell.rlike(_PLAIN_NUMBER), cell)
-        .when(text.rlike(_NUMBER), number)
-        .try_cast(AMOUNT)
+    return F.coalesce(
+        F.when(or_empty(cell) == "", 0),
+        F.regexp_extract(cell, _NUMBER, 1).try_cast(AMOUNT),
+        F.when(F.rlike(cell, F.lit(_VANISHING)), 0),
     )

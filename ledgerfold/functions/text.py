@@ -18,6 +18,11 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether `stripped` would leave nothing. This is decided at the first visible character."""
+    return F.ltrim(or_empty(text), F.lit(WHITE_SPACE)) == ""
+
+
 def name_key(text: Column | str) -> Column:
     """Stripped and upper-cased text. Accents and inner spaces still tell two keys apart."""
     return F.upper(stripped(text))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.model import HEALTH_REISSUES, SHEET
 from ledgerfold.operators.reissues import latest_revisions, rows_of_revisions
-from ledgerfold.operators.skew import filter_blocks
+from ledgerfold.operators.skew import filter_tiles
 from ledgerfold.sinks.store import Store, Table
 
 # The revision is null for a sheet that was never corrected.
@@ -22,7 +22,7 @@ class CorrectedLedger(Store):
     def load(self, health_ledger: DataFrame) -> None:
         """Store, as revision 0, the sheets that are not stored yet."""
         if self.next_version():
-            health_ledger = filter_blocks(health_ledger, self.read(SHEETS).select(*SHEET), keep=False)
+            health_ledger = filter_tiles(health_ledger, self.read(SHEETS).select(*SHEET), keep=False)
         with self.update() as update:
             rows = update.write(ROWS, health_ledger.withColumn("revision", F.lit(0)))
             update.write(SHEETS, rows.select(*SHEET).distinct().withColumn("revision", F.lit(None)))

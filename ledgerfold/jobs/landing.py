@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold import model
+from ledgerfold.frames import stacked
 from ledgerfold.functions.money import total_of
 from ledgerfold.model import SHEET
 from ledgerfold.operators import health
 from ledgerfold.operators.consolidation import Billing
-from ledgerfold.operators.controls import stacked
 from ledgerfold.operators.intake import OK, Intake
 from ledgerfold.sinks.store import Store, Table
 from ledgerfold.workspace import side_by_side

@@ -15,11 +15,10 @@ log = logging.getLogger(__name__)
 
 def write_dental_report(dental_ledger: DataFrame, record: RunRecord) -> DataFrame:
     """Export one report over all workbooks as the run's `dental_report`, and return its rows."""
-    reportable, monthless = reports.split_by_sheet_names(dental_ledger)
     report, _ = side_by_side(
         dental_ledger.sparkSession,
-        lambda: reports.dental_report(reportable),
-        lambda: record.warn("workbooks_without_months", monthless),
+        lambda: reports.dental_report(reports.reportable_rows(dental_ledger)),
+        lambda: record.warn("monthless_workbooks", reports.monthless_workbooks(dental_ledger).drop("salts")),
     )
     folder = f"{record.folder}/dental_report"
     beneficiaries, _ = side_by_side(

@@ -6,6 +6,7 @@ from ledgerfold.functions.money import TOTAL
 from ledgerfold.model import SHEET
 from ledgerfold.operators import health
 from ledgerfold.sinks.store import Store, Table
+from ledgerfold.workspace import checkpoint
 
 APPLIED_SHEETS = Table("applied_sheets", {"workbook_id": "bigint", "sheet_idx": "int"})
 HOLDER_TOTALS = Table(
@@ -30,11 +31,14 @@ class RunningTotals(Store):
 
     def add(self, sheets: DataFrame) -> None:
         """Merge in the health rows of whole sheets. A sheet that has been applied before is ignored."""
-        unseen = sheets.select(*SHEET).distinct().join(self.read(APPLIED_SHEETS), list(SHEET), "left_anti")
+        offered = sheets.select(*SHEET).distinct()
+        unseen = checkpoint(offered.join(self.read(APPLIED_SHEETS), list(SHEET), "left_anti"))
+        if unseen.isEmpty():
+            return
+        added = checkpoint(health.holder_totals(health.family_months(sheets).join(unseen, list(SHEET))))
+        known = self.read(HOLDER_TOTALS, among=added.select("holder_id"))
         with self.update() as update:
-            unseen = update.write(APPLIED_SHEETS, unseen)
-            added = health.holder_totals(health.family_months(sheets).join(unseen, list(SHEET)))
-            known = self.read(HOLDER_TOTALS, among=added.select("holder_id"))
+            update.write(APPLIED_SHEETS, unseen)
             update.write(HOLDER_TOTALS, health.merge_holder_totals(added.unionByName(known)))
 
     def totals(self) -> DataFrame:

@@ -10,15 +10,17 @@ A run leaves this in its output folder:
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import stacked
+from ledgerfold.model import HOLDER_COLUMNS
 from ledgerfold.operators import records, statements, validation
 from ledgerfold.operators.consolidation import Billing
-from ledgerfold.operators.controls import stacked
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents, statement_pdf, statement_text
 from ledgerfold.sinks.findings import RunRecord
@@ -26,8 +28,6 @@ from ledgerfold.workspace import checkpoint, side_by_side
 
 log = logging.getLogger(__name__)
 
-TEXT_ROWS_PER_LEAF = 500
-
 
 class RunStopped(RuntimeError):
     """A run was told to stop before all its files were written. It can be resumed."""
@@ -67,7 +67,21 @@ class StatementRun:
     def due(self) -> DataFrame:
         return self.plan.where(F.col("status") == statements.GENERATED)
 
-    def write(self, record: RunRecord, resume: bool = False, stop_before: Callable[[str], bool] | None = None) -> RunResult:
+    def changed_since(self, earlier: "StatementRun") -> "StatementRun":
+        """This run for just the holders whose name, totals or lines are not those of an earlier one."""
+
+        def differing(now: DataFrame, before: DataFrame) -> DataFrame:
+            return now.unionByName(before).groupBy(*now.columns).count().where("count = 1").select("holder_id")
+
+        shown = [*HOLDER_COLUMNS, "file_name"]
+        in_totals = differing(self.plan.select(*shown), earlier.plan.select(*shown))
+        changed = in_totals.union(differing(self.lines, earlier.lines)).distinct()
+        plan = checkpoint(self.plan.join(changed, "holder_id", "left_semi"))
+        return replace(self, plan=plan, lines=self.lines.join(plan, "holder_id", "left_semi").hint("rebalance"))
+
+    def write(
+        self, record: RunRecord, resume: bool = False, stop_before: documents.StopSignal | None = None
+    ) -> RunResult:
         """Write the statements and then the run's tables.
 
         With `resume`, files that an earlier run on the same input has finished are kept; otherwise they
@@ -76,7 +90,7 @@ class StatementRun:
         spark, folder = self.plan.sparkSession, f"{record.output}/statements"
         issues, outcomes = side_by_side(
             spark,
-            lambda: record.warn("issues", validation.mismatches(self.plan)),
+            lambda: report_issues(validation.mismatches(self.plan), record),
             lambda: self._write_files(folder, resume, stop_before),
         )
         tally = dict(outcomes.groupBy("outcome").count().collect())
@@ -97,16 +111,37 @@ class StatementRun:
         log.info("%d statements in %s", counts.generated, folder)
         return RunResult(folder, manifest, counts, outcomes)
 
-    def _write_files(self, folder: str, resume: bool, stop_before: Callable[[str], bool] | None) -> DataFrame:
-        if self.settings.statement_format == "pdf":
-            rows_per_leaf, assemble = statement_pdf.ROWS_PER_LEAF, statement_pdf.assemble_pdf
-            piece = statement_pdf.leaf_commands(self.settings.template)
-        else:
-            rows_per_leaf, assemble = TEXT_ROWS_PER_LEAF, documents.concatenate
-            piece = statement_text.leaf_text()
+    def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> DataFrame:
+        rows_per_leaf, piece, assemble = _typesetting(self.settings)
         leaves = statements.leaves(self.due, self.lines, self.providers, self.settings.year, rows_per_leaf)
-        order = ["holder_id", "page_no", "leaf_no"]
-        return documents.write_documents(leaves.withColumn("piece", piece), order, folder, assemble, resume, stop_before)
+        pieces, order = leaves.withColumn("piece", piece), ["holder_id", "page_no", "leaf_no"]
+        return documents.write_documents(pieces, order, folder, assemble, resume, stop_before)
+
+
+def _typesetting(settings: RunSettings) -> tuple[int, Column, documents.Assembler]:
+    """For the chosen format: how many rows a leaf takes, what it looks like, and how leaves become a file."""
+    if settings.statement_format == "txt":
+        return statement_text.ROWS_PER_LEAF, statement_text.leaf_text(), documents.concatenate
+    template = settings.template
+    background = statement_pdf.image_object(template.background) if template.background else None
+    assemble = partial(statement_pdf.assemble_pdf, background=background)
+    return statement_pdf.ROWS_PER_LEAF, statement_pdf.leaf_commands(template), assemble
+
+
+def audit_billing(billing: Billing, record: RunRecord) -> DataFrame:
+    """The dry run: consolidate and reconcile, log the number of holders and the verdict, return the issues."""
+    holders, issues = side_by_side(
+        billing.health_rows.sparkSession,
+        billing.holders().count,
+        lambda: report_issues(validation.ledger_mismatches(billing.health_rows), record),
+    )
+    log.info("%d holders; no statements written", holders)
+    return issues
+
+
+def report_issues(issues: DataFrame, record: RunRecord) -> DataFrame:
+    """Keep the mismatched totals and log the verdict. They never stop a run."""
+    return record.warn("issues", issues, otherwise="ok, all totals agree with their lines")
 
 
 def ledger_billing(ledgers: dict[str, DataFrame], settings: RunSettings, record: RunRecord) -> Billing:
@@ -118,7 +153,8 @@ def ledger_billing(ledgers: dict[str, DataFrame], settings: RunSettings, record:
     if settings.sheets:
         monthly = {kind: rows for kind, rows in ledgers.items() if kind != "annual"}
         record.warn("missing_sheets", _missing_sheets(monthly, settings.sheets))
-        ledgers = ledgers | {kind: rows.where(F.col("sheet").isin(*settings.sheets)) for kind, rows in monthly.items()}
+        listed = F.col("sheet").isin(*settings.sheets)
+        ledgers = ledgers | {kind: rows.where(listed) for kind, rows in monthly.items()}
     return Billing.from_ledgers(ledgers["health"], ledgers.get("dental"), ledgers.get("annual"))
 
 

@@ -1,8 +1,8 @@
 """The runs that start from .xlsx files: statements, the dry run, and the dental reports.
 
-`files` comes from `list_folder` or `list_files`, and the `register` says which kind each workbook is. A
-faulty workbook never stops a run. It is quarantined: none of its rows count, and the run's tables
-`unreadable_files` and `rejected_workbooks` say why.
+The `listing` comes from `list_folder` or `list_files`, and the `register` says which kind each workbook is.
+A faulty workbook never stops a run. It is quarantined: none of its rows count, and the run's tables
+`unusable_files` and `rejected_workbooks` say why.
 """
 
 import logging
@@ -10,10 +10,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import or_zero
-from ledgerfold.jobs.statement_run import RunResult, StatementRun
-from ledgerfold.operators import reports, validation
-from ledgerfold.operators.consolidation import Billing
+from ledgerfold.jobs.statement_run import RunResult, StatementRun, audit_billing
+from ledgerfold.operators import reports
+from ledgerfold.operators.headers import LAYOUTS
 from ledgerfold.operators.intake import OK, Intake
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
@@ -24,64 +23,64 @@ from ledgerfold.workspace import side_by_side
 log = logging.getLogger(__name__)
 
 
-def admit(files: DataFrame, register: DataFrame, settings: RunSettings, record: RunRecord, months_required: bool = False) -> Intake:
-    """Decode and judge the workbooks, and report those that are left out."""
-    decoded = decode_workbooks(files)
-    intake = Intake(register, decoded.cells, settings, months_required=months_required)
+def admit(
+    listing: DataFrame, register: DataFrame, settings: RunSettings, record: RunRecord, **rules: object
+) -> Intake:
+    """Decode the workbooks, judge them by the `rules` that `Intake` takes, and report those left out."""
+    decoded = decode_workbooks(listing)
+    intake = Intake(register, decoded.cells, settings, **rules)
+    unexpected = decoded.log.where(F.col("error").isNull()).join(register, "workbook_id", "left_anti")
+    unusable = decoded.unreadable.unionByName(unexpected.fillna({"error": "not in the register"}))
     side_by_side(
-        files.sparkSession,
-        lambda: record.warn("unreadable_files", decoded.unreadable),
+        listing.sparkSession,
+        lambda: record.warn("unusable_files", unusable),
         lambda: record.warn("rejected_workbooks", intake.rejected()),
     )
     return intake
 
 
 def write_statements(
-    files: DataFrame, register: DataFrame, providers: DataFrame, output: str, settings: RunSettings, resume: bool = False
+    listing: DataFrame,
+    register: DataFrame,
+    providers: DataFrame,
+    output: str,
+    settings: RunSettings,
+    resume: bool = False,
 ) -> RunResult:
     """The yearly run: one statement per holder over all accepted workbooks."""
-    record = RunRecord(files.sparkSession, output)
-    billing = admit(files, register, settings, record).billing()
+    record = RunRecord(listing.sparkSession, output)
+    billing = admit(listing, register, settings, record).billing()
     return StatementRun.of_billing(billing, providers, settings).write(record, resume)
 
 
-def audit(files: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
+def audit(listing: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
     """The dry run: one finding per rejected workbook and per mismatched total. It writes no statements."""
-    record = RunRecord(files.sparkSession, output)
-    intake = admit(files, register, settings, record)
-    workbooks = intake.rejected().select(
-        F.lit("workbook").alias("kind"), F.col("workbook_id").cast("string").alias("subject"), F.col("status").alias("finding")
-    )
-    holders = audit_billing(intake.billing(), record).select(
-        F.lit("holder").alias("kind"), F.col("holder_id").alias("subject"), F.col("category").alias("finding"), "expected", "actual"
-    )
-    return workbooks.unionByName(holders, allowMissingColumns=True)
+    record = RunRecord(listing.sparkSession, output)
+    intake = admit(listing, register, settings, record)
 
+    def as_findings(rows: DataFrame, kind: str, subject: str, finding: str, *figures: str) -> DataFrame:
+        named = [F.col(subject).cast("string").alias("subject"), F.col(finding).alias("finding")]
+        return rows.select(F.lit(kind).alias("kind"), *named, *figures)
 
-def audit_billing(billing: Billing, record: RunRecord) -> DataFrame:
-    """Consolidate and reconcile, log the number of holders and the verdict, and return the mismatches."""
-    holders, issues = side_by_side(
-        billing.health_rows.sparkSession,
-        billing.holders().count,
-        lambda: record.warn("issues", validation.ledger_mismatches(billing.health_rows)),
-    )
-    log.info("%d holders; their totals are %s", holders, "ok" if issues.isEmpty() else "not ok")
-    return issues
+    workbooks = as_findings(intake.rejected(), "workbook", "workbook_id", "status")
+    issues = audit_billing(intake.billing(), record)
+    holders = as_findings(issues, "holder", "holder_id", "category", "expected", "actual")
+    return workbooks.unionByName(holders, allowMissingColumns=True)
 
 
-def write_dental_reports(files: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
+def write_dental_reports(listing: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
     """Write `reports/` with one file per accepted dental workbook, and return all their rows."""
-    spark = files.sparkSession
+    spark = listing.sparkSession
     record = RunRecord(spark, output)
-    register = register.where(F.col("plan_kind") == "dental")
-    intake = admit(files.join(register, "workbook_id", "left_semi"), register, settings, record, months_required=True)
+    listing = listing.join(register.where(F.col("plan_kind") != "dental"), "workbook_id", "left_anti")
+    intake = admit(listing, register, settings, record, layouts={"dental": LAYOUTS["dental"]}, months_required=True)
     accepted = intake.verdicts().where(F.col("status") == OK).select("workbook_id")
     rows = reports.dental_report_per_workbook(intake.ledger("dental"))
-    counted = accepted.join(rows.where(~F.col("is_separator")).groupBy("workbook_id").count(), "workbook_id", "left")
+    people = rows.groupBy("workbook_id").agg(F.count_if(~F.col("is_separator")).alias("beneficiaries"))
     side_by_side(
         spark,
         lambda: export_reports(rows, accepted, f"{record.output}/reports", settings.year, settings.report_format),
-        lambda: record.keep("beneficiaries", counted.select("workbook_id", or_zero("count").alias("beneficiaries"))),
+        lambda: record.keep("beneficiaries", accepted.join(people, "workbook_id", "left").fillna(0)),
     )
-    log.info("Reports in %s/reports, their numbers of beneficiaries in %s/beneficiaries", record.output, record.folder)
+    log.info("Reports in %s/reports, their beneficiaries counted in %s/beneficiaries", record.output, record.folder)
     return rows

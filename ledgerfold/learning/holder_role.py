@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import small_table
 from ledgerfold.functions.money import or_zero
 from ledgerfold.functions.text import name_key, stripped
 from ledgerfold.learning import patterns
 from ledgerfold.model import LEDGER_ORDER
 from ledgerfold.operators import health
-from ledgerfold.operators.skew import block_salt, with_group_values
-from ledgerfold.sources.tables import small_table
+from ledgerfold.operators.skew import tile_salt, with_group_values
 from ledgerfold.workspace import checkpoint
 
 
@@ -63,7 +63,7 @@ def score_roles(health_ledger: DataFrame, held_out: Column) -> RoleScores:
     in_family = with_group_values(
         rows,
         health.FAMILY_MONTH,
-        block_salt(),
+        tile_salt(),
         F.count("*").alias("members"),
         F.min("row_idx").alias("first_row"),
         F.max("row_idx").alias("last_row"),

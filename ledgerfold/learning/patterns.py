@@ -27,8 +27,8 @@ class PatternModel:
 
     def score(self) -> Column:
         """The probability of a yes, for rows that have the feature columns."""
-        evidence = sum((F.when(F.col(name), weight).otherwise(0.0) for name, weight in self.weights.items()), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-evidence))
+        evidence = [F.when(F.col(name), weight).otherwise(0.0) for name, weight in self.weights.items()]
+        return 1 / (1 + F.exp(-sum(evidence, F.lit(self.intercept))))
 
 
 def count_patterns(examples: DataFrame, features: Sequence[str]) -> DataFrame:

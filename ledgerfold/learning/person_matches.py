@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import one_row_each, stacked
 from ledgerfold.functions.tax_ids import ID_LENGTH, clean_id, digits, is_personal
 from ledgerfold.functions.text import folded, stripped
 from ledgerfold.learning import patterns
 from ledgerfold.model import LEDGER_ORDER
-from ledgerfold.operators.controls import stacked
-from ledgerfold.operators.skew import join_salted, row_block, salt_of, salts_in_use
+from ledgerfold.operators.skew import join_salted, salt_of, salts_in_use, tile_salt
 from ledgerfold.workspace import checkpoint
 
 # Words of Portuguese names that are often left out.
@@ -57,14 +57,15 @@ def link_people(ledgers: dict[str, DataFrame], threshold: float = 0.9) -> Person
         digits("tax_id").alias("digits"),
         *[stripped(column).alias(column) for column in ("name", "family_code", "card")],
     ).where(F.col("name") != "")
-    row_salt = salt_of("sheet_idx", row_block())
+    row_salt = tile_salt()
     mentions = checkpoint(_mentions(rows, row_salt))
     candidates = checkpoint(_candidates(mentions))
 
     examples = candidates.withColumn("label", F.col("candidate") == F.col("true_id"))
     model = patterns.fit(patterns.count_patterns(examples, _FEATURES), _FEATURES)
     best = candidates.groupBy("mention").agg(F.max(F.struct(model.score().alias("score"), "candidate")).alias("best"))
-    status = F.when(F.col("best").isNull(), "unknown").when(F.col("best.score") >= threshold, "linked").otherwise("review")
+    score = F.col("best.score")
+    status = F.when(score >= threshold, "linked").when(score < threshold, "review").otherwise("unknown")
     judged = mentions.join(best, "mention", "left").withColumn("status", status)
 
     unidentified = judged.where(F.col("true_id").isNull()).select(*_MENTION, "salts", "status", "best")
@@ -136,14 +137,13 @@ def _match_keys() -> dict[str, Column]:
 
 def _candidates(mentions: DataFrame) -> DataFrame:
     """The IDs that the keys of each unidentified or hidden mention point to, with their `_FEATURES`."""
-    keys = [part for name, value in _match_keys().items() for part in (F.lit(name), value)]
     keyed = mentions.select(
         "mention",
         "true_id",
         "hidden",
         "held_out",
         (F.array_size("words") < 3).alias("name_is_short"),
-        F.stack(F.lit(len(_KEYS)), *keys).alias("key", "value"),
+        one_row_each(*_match_keys().items()).alias("key", "value"),
     ).where(F.col("value").isNotNull())
 
     true_id, hidden = F.col("true_id"), F.col("hidden")
@@ -154,7 +154,9 @@ def _candidates(mentions: DataFrame) -> DataFrame:
 
     # Hidden mentions may only consult those that are not hidden. Unidentified ones consult them all.
     index = keyed.groupBy("key", "value").agg(
-        id_range(true_id).alias("all_ids"), id_range(F.when(~hidden, true_id)).alias("open_ids"), salts_in_use(F.when(asks, salt))
+        id_range(true_id).alias("all_ids"),
+        id_range(F.when(~hidden, true_id)).alias("open_ids"),
+        salts_in_use(F.when(asks, salt)),
     )
     ids = F.when(hidden, F.col("open_ids")).otherwise(F.col("all_ids"))
     vote = F.when(ids["low"] == ids["high"], F.struct("key", ids["low"].alias("candidate")))

@@ -1,5 +1,7 @@
 """The vocabulary that all operators share: positions, categories and the schemas of the input tables."""
 
+PLAN_KINDS = ("health", "dental", "annual")
+
 SHEET = ("workbook_id", "sheet_idx")
 LEDGER_ORDER = (*SHEET, "row_idx")
 

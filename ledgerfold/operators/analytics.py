@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import TOTAL, as_total, or_zero, total_of
+from ledgerfold.frames import one_row_each, stacked
+from ledgerfold.functions.money import as_total, or_zero, total_of, total_of_list
 from ledgerfold.functions.months import MONTH_NUMBERS, NO_MONTH, sheet_month
 from ledgerfold.functions.tax_ids import clean_id, is_personal
-from ledgerfold.functions.text import or_empty
 from ledgerfold.model import PRINTED_CATEGORIES
 from ledgerfold.operators import health
-from ledgerfold.operators.controls import stacked
 from ledgerfold.operators.statements import with_provider
 from ledgerfold.workspace import checkpoint
 
@@ -34,15 +33,14 @@ def provider_totals(holders: DataFrame, providers: DataFrame) -> DataFrame:
         )
 
     totals = holders.agg(F.array(*map(figures, PRINTED_CATEGORIES)).alias("figures")).select(F.inline("figures"))
-    return with_provider(totals, providers).select(
-        "category", or_empty("label").alias("label"), or_empty("company_id").alias("company_id"), "holders", "declared", "credits"
-    )
+    named = with_provider(totals, providers).fillna("", ["label", "company_id"])
+    return named.select("category", "label", "company_id", "holders", "declared", "credits")
 
 
 def billing_rollup(register: DataFrame, health_ledger: DataFrame, dental_lines: DataFrame) -> DataFrame:
     """Charges per sponsor, category and month, with subtotals. Month 0 gathers the sheets that name none."""
-    both_charges = F.stack(F.lit(2), F.lit("consult"), as_total("consult"), F.lit("premium"), as_total(health.net_premium()))
-    charges = health.counted_rows(health_ledger).select("workbook_id", "sheet", both_charges.alias("category", "amount"))
+    both = one_row_each(("consult", as_total("consult")), ("premium", as_total(health.net_premium())))
+    charges = health.counted_rows(health_ledger).select("workbook_id", "sheet", both.alias("category", "amount"))
     per_sheet = (
         charges.unionByName(dental_lines.select("workbook_id", "sheet", F.lit("dental").alias("category"), "amount"))
         .where(F.col("amount") != 0)
@@ -111,10 +109,10 @@ def coverage_spells(health_ledger: DataFrame) -> DataFrame:
         billed = F.col("billed")
         return F.filter(F.lit(list(MONTH_NUMBERS)), lambda m: billed[m].isNotNull() & billed[m + step].isNull())
 
-    spells = years.select("member_id", "billed", F.inline(F.arrays_zip(ends(-1), ends(+1))).alias("first_month", "last_month"))
     first, last = F.col("first_month"), F.col("last_month")
-    premium = F.aggregate(F.slice("billed", first + 1, last - first + 1), F.lit(0).cast(TOTAL), lambda a, b: (a + b).cast(TOTAL))
-    return spells.select("member_id", first, last, premium.alias("premium"))
+    spell = F.inline(F.arrays_zip(ends(-1), ends(+1))).alias("first_month", "last_month")
+    premium = total_of_list(F.slice("billed", first + 1, last - first + 1))
+    return years.select("member_id", "billed", spell).select("member_id", first, last, premium.alias("premium"))
 
 
 def covered_lives(ledgers: dict[str, DataFrame]) -> DataFrame:
@@ -140,16 +138,17 @@ def spend_quantiles(holders: DataFrame, percents: Sequence[int] = (25, 50, 75, 9
 
     The sketch works in floating point, so a second pass looks up the exact total behind each estimate.
     """
-    named = holders.select(*[F.col(f"total_{c}").alias(c) for c in PRINTED_CATEGORIES], F.col("grand_total").alias("all"))
-    totals = checkpoint(named.unpivot([], None, "category", "amount").where(F.col("amount") > 0))
+    by_category = one_row_each(*[(c, F.col(f"total_{c}")) for c in PRINTED_CATEGORIES], ("all", F.col("grand_total")))
+    totals = checkpoint(holders.select(by_category.alias("category", "amount")).where(F.col("amount") > 0))
     totals = totals.withColumn("estimate", F.col("amount").cast("double"))
     quantiles = F.percentile_approx("estimate", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    by_percent = F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "estimate")
     estimates = (
         totals.groupBy("category")
         .agg(F.count("*").alias("holders"), quantiles.alias("quantiles"))
-        .select("category", "holders", F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "estimate"))
+        .select("category", "holders", by_percent)
     )
-    # One row per category and percent.
+    # The estimates are one row per category and percent.
     return (
         totals.join(F.broadcast(estimates), ["category", "estimate"])
         .groupBy("category", "pct", "holders")

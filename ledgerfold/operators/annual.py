@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import or_zero, total_of
 from ledgerfold.functions.tax_ids import clean_id
-from ledgerfold.functions.text import name_key, stripped
+from ledgerfold.functions.text import is_blank, name_key, stripped
 from ledgerfold.model import LEDGER_ORDER
 
 
 def fate() -> Column:
     """Why a raw row is not declared, or 'counted'. Refunds are dropped, not subtracted."""
     return (
-        F.when(stripped("name") == "", "no_name")
+        F.when(is_blank("name"), "no_name")
         .when(clean_id("tax_id") == "", "bad_id")
         .when(or_zero("amount") <= 0, "not_positive")
         .otherwise("counted")

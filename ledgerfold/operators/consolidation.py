@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold import model
+from ledgerfold.frames import conform, small_table
 from ledgerfold.functions.money import added, as_total, total_of
 from ledgerfold.functions.tax_ids import clean_id
 from ledgerfold.model import HOLDER_COLUMNS, LEDGER_ORDER, SHEET, TOTAL_COLUMNS
 from ledgerfold.operators import annual, dental, health
 from ledgerfold.operators.records import accounts_of_lines, pack_records
 from ledgerfold.operators.skew import number_rows
-from ledgerfold.sources.tables import conform, small_table
 from ledgerfold.workspace import checkpoint, side_by_side
 
 LINE_COLUMNS = ("holder_id", "category", "line_no", "name", "ref", "amount")
@@ -54,6 +54,18 @@ class Billing:
             annual.accepted_rows(optional(annual_ledger, model.ANNUAL_LEDGER, "The annual ledger")),
         )
 
+    def union(self, other: "Billing") -> "Billing":
+        """This billing together with that of other workbooks."""
+
+        def both(own: DataFrame, theirs: DataFrame, columns: model.Columns) -> DataFrame:
+            return own.select(*columns).unionByName(theirs.select(*columns))
+
+        return Billing(
+            both(self.health_rows, other.health_rows, model.HEALTH_LEDGER),
+            both(self.dental_lines, other.dental_lines, model.DENTAL_LINES),
+            both(self.annual_rows, other.annual_rows, model.ANNUAL_LEDGER),
+        )
+
     def holders(self) -> DataFrame:
         """One row of category totals per holder."""
         families = health.family_months(self.health_rows)
@@ -138,7 +150,7 @@ def _appearance(*positions: str) -> Column:
 def _health_lines(counted: DataFrame) -> DataFrame:
     """Health lines appear family by family, even where the rows of a holder's families interleave."""
     return (
-        health.charge_lines(counted, "first_row")
+        health.charge_lines(counted)
         .groupBy("holder_id", "category", "name", "ref")
         .agg(
             total_of("amount").alias("amount"),

@@ -1,23 +1,16 @@
 """Controls to run before statements go out: where money was dropped, doubled or given to the wrong holder."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import as_total, differ, or_zero, total_of
+from ledgerfold.frames import stacked
+from ledgerfold.functions.money import as_total, differ, or_zero, to_cents, total_of
 from ledgerfold.functions.months import MONTHS, NO_MONTH, sheet_month
 from ledgerfold.functions.tax_ids import clean_id
-from ledgerfold.functions.text import name_key, stripped
+from ledgerfold.functions.text import is_blank, name_key, stripped
 from ledgerfold.model import HEALTH_AMOUNTS, SHEET
 from ledgerfold.operators import annual, dental, health, reports
-from ledgerfold.operators.skew import splittable
-
-
-def stacked(ledgers: dict[str, DataFrame], *columns: Column | str) -> DataFrame:
-    """The same columns of several ledgers in one table, with the name of each row's `ledger`."""
-    tagged = [rows.select(F.lit(name).alias("ledger"), *columns) for name, rows in ledgers.items()]
-    return reduce(DataFrame.unionByName, tagged)
+from ledgerfold.operators.skew import join_salted, splittable, tile_salt
 
 
 def _health_holders(health_ledger: DataFrame) -> DataFrame:
@@ -27,12 +20,10 @@ def _health_holders(health_ledger: DataFrame) -> DataFrame:
 def money_trail(health_ledger: DataFrame, dental_ledger: DataFrame, annual_ledger: DataFrame) -> DataFrame:
     """The rows and the amount of each ledger by `fate`: counted in a holder's totals, or why not."""
 
-    def tally(rows: DataFrame, *keys: Column | str, amount: Column | str = "amount") -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), total_of(amount).alias("amount"))
+    def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), total_of("amount").alias("amount"))
 
-    outside_families = tally(
-        health_ledger.where(~health.is_member()), health.fate_before_election().alias("fate"), amount=health.billed_amount()
-    )
+    strays = health_ledger.where(~health.is_member()).withColumn("amount", health.billed_amount())
     families = health.elect_holders(health_ledger).select(
         F.when(F.col("holder_id") == "", "bad_holder_id").otherwise("counted").alias("fate"),
         F.col("members").alias("n_rows"),
@@ -48,7 +39,7 @@ def money_trail(health_ledger: DataFrame, dental_ledger: DataFrame, annual_ledge
     )
 
     ledgers = {
-        "health": outside_families.unionByName(families),
+        "health": tally(strays, health.fate_before_election().alias("fate")).unionByName(families),
         "dental": dental_fates,
         "annual": tally(annual_ledger, annual.fate().alias("fate")),
     }
@@ -80,15 +71,19 @@ def unmatched_families(health_ledger: DataFrame, dental_lines: DataFrame, annual
 
 
 def dental_disagreements(health_ledger: DataFrame, dental_ledger: DataFrame) -> DataFrame:
-    """The holders whose dental amount differs between their statement and the dental report."""
-    reportable, _ = reports.split_by_sheet_names(dental_ledger)
-    on_statement = dental.member_lines(dental_ledger).select(*dental.FAMILY, "amount")
-    in_report = reports.beneficiaries(reportable).select(*dental.FAMILY, "total")
+    """The holders whose dental amount differs between their statement and the dental report.
+
+    The report ignores refunds and monthless workbooks, and takes each beneficiary's total to whole cents.
+    """
+    monthless = reports.monthless_workbooks(dental_ledger).withColumnRenamed("sheet", "monthless_sheet")
+    lines = join_salted(dental.member_lines(dental_ledger), monthless, ["workbook_id"], tile_salt(), "left")
+    reported = F.when(F.col("monthless_sheet").isNull() & (F.col("amount") > 0), F.col("amount"))
     statement, report = F.col("statement_total"), F.col("report_total")
     return (
-        on_statement.unionByName(in_report, allowMissingColumns=True)
+        lines.groupBy(*dental.FAMILY, "tax_id", F.upper("name"))
+        .agg(total_of("amount").alias("amount"), to_cents(total_of(reported)).alias("reported"))
         .groupBy(*dental.FAMILY)
-        .agg(total_of("amount").alias("statement_total"), total_of("total").alias("report_total"))
+        .agg(total_of("amount").alias("statement_total"), total_of("reported").alias("report_total"))
         .where(differ(statement, report))
         .join(_health_holders(health_ledger), list(dental.FAMILY))
         .select("holder_id", statement, report, as_total(report - statement).alias("difference"))
@@ -108,7 +103,8 @@ def footer_checks(dental_ledger: DataFrame) -> DataFrame:
             total_of(F.when(~is_footer, amount)).alias("listed"),
         )
         .where("has_footer")
-        .select(*SHEET, printed, listed, as_total(printed - listed).alias("difference"), (~differ(printed, listed)).alias("ok"))
+        .select(*SHEET, printed, listed)
+        .withColumns({"difference": as_total(printed - listed), "ok": ~differ(printed, listed)})
     )
 
 
@@ -139,13 +135,13 @@ def repeated_charges(health_ledger: DataFrame) -> DataFrame:
         *[or_zero(amount).alias(amount) for amount in HEALTH_AMOUNTS],
     ]
     # A count of 15 digits leaves the product room for all six decimals.
-    extra_copies = (F.col("copies") - 1).cast("decimal(15,0)")
+    excess = as_total((F.col("copies") - 1).cast("decimal(15,0)") * health.billed_amount())
     return (
-        health_ledger.where(stripped("name") != "")
+        health_ledger.where(~is_blank("name"))
         .groupBy(*SHEET, *same_charge)
         .agg(F.min("row_idx").alias("first_row"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*SHEET, "first_row", "name_key", "tax_id", "copies", as_total(extra_copies * health.billed_amount()).alias("excess"))
+        .select(*SHEET, "first_row", "name_key", "tax_id", "copies", excess.alias("excess"))
     )
 
 

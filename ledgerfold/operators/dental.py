@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import AMOUNT, or_zero, total_of
 from ledgerfold.functions.tax_ids import clean_id
-from ledgerfold.functions.text import name_key, or_empty, stripped
+from ledgerfold.functions.text import is_blank, name_key, or_empty, stripped
 from ledgerfold.model import LEDGER_ORDER, SHEET
 from ledgerfold.operators.skew import fill_down
 
@@ -29,7 +29,7 @@ def is_guest() -> Column:
 
 def is_declarable() -> Column:
     """Whether a row, if it lies in a section, is a member whose premium the holder can declare."""
-    return ~is_marker() & (stripped("name") != "") & ~is_guest()
+    return ~is_marker() & ~is_blank("name") & ~is_guest()
 
 
 def opened_section() -> Column:
@@ -97,7 +97,7 @@ def with_family(health_holders: DataFrame) -> DataFrame:
 
 def trace_rows(dental: DataFrame) -> DataFrame:
     """Every row with its family, its amount and why it is `left_out` of the member lines, if it is."""
-    own_fault = F.when(stripped("name") == "", "no_name").when(is_guest(), "guest")
+    own_fault = F.when(is_blank("name"), "no_name").when(is_guest(), "guest")
     rows = dental.select(*LEDGER_ORDER, "amount", own_fault.alias("own_fault"), opened_section().alias("section"))
     left_out = (
         F.when(F.col("section").isNull(), "no_section")

@@ -7,15 +7,15 @@ more edges than it started with, and shortens chains by a constant factor in eac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import one_row_each
 from ledgerfold.operators.skew import salt_of, with_group_values
-from ledgerfold.workspace import checkpoint
+from ledgerfold.workspace import new_folder, write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that a two-column table links to another, with the smallest node of its `component`."""
     ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = _stored(edges)
+    edges = _stored(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
     while not _only_stars(edges):
         edges = _stored(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -23,11 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+    """A table and not a checkpoint, which would carry over a size estimate that every join squares."""
+    distinct = edges.where(F.col("high") != F.col("low")).distinct()
+    return write_table(distinct, new_folder(edges.sparkSession, "edges"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
+    high, low = F.col("high"), F.col("low")
+    return edges.select(one_row_each((high, low), (low, high)).alias("node", "neighbour"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.text import folded, name_key
-from ledgerfold.operators.skew import block_salt, salts_in_use
+from ledgerfold.operators.skew import row_block, salt_of, salts_in_use
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,10 @@ class Layout:
         return (*self.required, *self.optional, *self.by_fragment)
 
 
+Layouts = Mapping[str, Layout]
+
 # Where the providers put the header of each kind of sheet, and what they call its columns.
-LAYOUTS = {
+LAYOUTS: Layouts = {
     "health": Layout(
         header_rows=(1, 0, 2, 3, 4),
         header_key=name_key,
@@ -63,8 +65,15 @@ LAYOUTS = {
     ),
 }
 
+_CANDIDATE = "struct<lacking:int,rank:bigint,row_idx:bigint,cells:array<string>>"
+
+
+def cell_salt() -> Column:
+    """The salt by which cell rows meet the description of their sheet."""
+    return salt_of(row_block())
+
 
-def describe_sheets(register: DataFrame, cells: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
+def describe_sheets(register: DataFrame, cells: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """One row per sheet of a registered workbook, from one pass over the cell rows.
 
     A sheet with a header has its `header_row`, the raw `header` cells, and `columns`, which maps each
@@ -76,20 +85,23 @@ def describe_sheets(register: DataFrame, cells: DataFrame, layouts: Mapping[str,
         return F.coalesce(*[F.when(F.col("plan_kind") == kind, expression(it)) for kind, it in layouts.items()])
 
     def header_keys(row_cells: Column) -> Column:
-        return per_kind(lambda layout: F.transform(row_cells, lambda cell: layout.header_key(cell)))
+        return per_kind(lambda layout: F.transform(row_cells, layout.header_key))
 
     top_rows = sorted({row for layout in layouts.values() for row in layout.header_rows})
     sheets = cells.groupBy("workbook_id", "sheet").agg(
         F.count("*").alias("n_rows"),
-        salts_in_use(block_salt()),
+        salts_in_use(cell_salt()),
         F.collect_list(F.when(F.col("row_idx").isin(top_rows), F.struct("row_idx", "cells"))).alias("top_rows"),
     )
     kinds = register.where(F.col("plan_kind").isin(*layouts)).select("workbook_id", "plan_kind")
+    expected = {
+        "header_rows": per_kind(lambda layout: F.lit(list(layout.header_rows))),
+        "required": per_kind(lambda layout: F.lit(list(layout.required.values()))),
+    }
     found = F.col("missing") == ""
     return (
         sheets.join(kinds, "workbook_id")
-        .withColumn("header_rows", per_kind(lambda layout: F.lit(list(layout.header_rows))))
-        .withColumn("required", per_kind(lambda layout: F.lit(list(layout.required.values()))))
+        .withColumns(expected)
         .withColumn("best", _best_candidate(header_keys))
         .withColumn("keys", header_keys(F.col("best.cells")))
         .withColumn("missing", F.array_join(F.array_except("required", "keys"), ","))
@@ -110,22 +122,22 @@ def _best_candidate(header_keys: Callable[[Column], Column]) -> Column:
     """The candidate row that lacks the fewest required headers, the likeliest among equals.
 
     Candidates are tried in their order of likelihood, and the rest are not looked at once one lacks none.
+    A top row that is no candidate for this kind of sheet has rank 0.
     """
 
-    def rated(lacking: Column, rank: Column, row_idx: Column, row_cells: Column) -> Column:
-        return F.struct(lacking.alias("lacking"), rank.alias("rank"), row_idx.alias("row_idx"), row_cells.alias("cells"))
+    def candidate(*values: Column) -> Column:
+        return F.struct(*values).cast(_CANDIDATE)
 
-    def unrated(row: Column) -> Column:
-        return rated(F.lit(0), F.array_position("header_rows", row["row_idx"]), row["row_idx"], row["cells"])
+    def ranked(row: Column) -> Column:
+        return candidate(F.lit(0), F.array_position("header_rows", row["row_idx"]), row["row_idx"], row["cells"])
 
     def better(best: Column, row: Column) -> Column:
         lacking = F.array_size(F.array_except("required", header_keys(row["cells"])))
         settled = (best["lacking"] == 0) | (row["rank"] == 0)
-        return F.when(settled, best).otherwise(F.least(best, rated(lacking, row["rank"], row["row_idx"], row["cells"])))
+        return F.when(settled, best).otherwise(F.least(best, row.withField("lacking", lacking)))
 
-    no_row = rated(F.array_size("required"), F.lit(0), F.lit(None), F.array())
-    no_row = no_row.cast("struct<lacking:int,rank:bigint,row_idx:bigint,cells:array<string>>")
-    return F.aggregate(F.sort_array(F.transform("top_rows", unrated)), no_row, better)
+    no_row = candidate(F.array_size("required"), F.lit(0), F.lit(None), F.array())
+    return F.aggregate(F.sort_array(F.transform("top_rows", ranked)), no_row, better)
 
 
 def _columns(layout: Layout) -> Column:
@@ -134,7 +146,8 @@ def _columns(layout: Layout) -> Column:
     places = F.transform(named, lambda header: F.array_position("keys", header))
     for fragment in layout.by_fragment.values():
         places = F.array_append(places, _place_of_fragment(fragment))
-    return F.map_from_arrays(F.lit(list(layout.fields)), F.transform(places, lambda p: F.when(p > 0, p - 1).cast("int")))
+    from_zero = F.transform(places, lambda place: F.when(place > 0, place - 1).cast("int"))
+    return F.map_from_arrays(F.lit(list(layout.fields)), from_zero)
 
 
 def _place_of_fragment(fragment: str) -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import one_row_each
 from ledgerfold.functions.money import added, as_total, total_of
 from ledgerfold.functions.tax_ids import clean_id, shown_id
-from ledgerfold.functions.text import folded, name_key, stripped
+from ledgerfold.functions.text import folded, is_blank, name_key, stripped
 from ledgerfold.model import LEDGER_ORDER, SHEET
-from ledgerfold.operators.skew import block_salt, join_salted, salts_in_use
+from ledgerfold.operators.skew import join_salted, salts_in_use, tile_salt
 
 # The relationship that marks the plan holder.
 HOLDER_ROLE = "TITULAR"
@@ -23,7 +24,7 @@ def is_identified() -> Column:
 
 def is_member() -> Column:
     """Whether a raw row takes part in a family."""
-    return is_identified() & (stripped("family_code") != "")
+    return is_identified() & ~is_blank("family_code")
 
 
 def net_premium() -> Column:
@@ -101,20 +102,26 @@ def family_months(health: DataFrame, *aggregates: Column) -> DataFrame:
 
 def joinable_family_months(health: DataFrame) -> DataFrame:
     """`family_months` with the salts that `counted_rows` needs."""
-    return family_months(health, salts_in_use(block_salt()))
+    return family_months(health, salts_in_use(tile_salt()))
 
 
 def counted_rows(health: DataFrame, families: DataFrame | None = None) -> DataFrame:
-    """The `member_rows` of the families that count, each with its family's `holder_id` and `first_row`."""
+    """The `member_rows` of the families that count, each with its family's `holder_id` and `first_row`.
+
+    The sheet is matched by a range, which keeps it out of the shuffle key. All months of a family then
+    come out of the join in one task, and yearly sums are nearly complete before they are shuffled.
+    """
     if families is None:
         families = joinable_family_months(health)
-    holders = families.select(*FAMILY_MONTH, "holder_id", "first_row", "salts")
-    return join_salted(member_rows(health), holders, FAMILY_MONTH, block_salt())
+    family, their_sheet = ("workbook_id", "family_code"), F.col("their_sheet")
+    holders = families.select(*family, F.col("sheet_idx").alias("their_sheet"), "holder_id", "first_row", "salts")
+    joined = join_salted(member_rows(health), holders, family, tile_salt())
+    return joined.where(F.col("sheet_idx").between(their_sheet, their_sheet)).drop("their_sheet")
 
 
 def fate_before_election() -> Column:
     """Why a raw row takes part in no family; null if it does."""
-    return F.when(~is_identified(), "unidentified").when(stripped("family_code") == "", "no_family")
+    return F.when(~is_identified(), "unidentified").when(is_blank("family_code"), "no_family")
 
 
 def trace_rows(health: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def trace_rows(health: DataFrame) -> DataFrame:
     )
     holders = joinable_family_months(health).select(*FAMILY_MONTH, "holder_id", "salts")
     elected = F.when(F.col("holder_id").isNull(), "bad_holder_id").otherwise("counted")
-    return join_salted(rows, holders, FAMILY_MONTH, block_salt(), "left").select(
+    return join_salted(rows, holders, FAMILY_MONTH, tile_salt(), "left").select(
         *LEDGER_ORDER,
         F.coalesce("left_out", elected).alias("fate"),
         F.when(F.col("left_out").isNull(), F.col("holder_id")).alias("holder_id"),
@@ -135,20 +142,20 @@ def trace_rows(health: DataFrame) -> DataFrame:
     )
 
 
-def charge_lines(counted: DataFrame, *carried: str) -> DataFrame:
+def charge_lines(counted: DataFrame) -> DataFrame:
     """A consult line and a premium line for each counted row, as far as their amounts are positive.
 
     Refunds give no line, though they lower the holder's totals: this is what the reconciliation finds.
     """
-    consult = (F.lit("consult"), F.col("family_code"), as_total("consult"))
-    premium = (F.lit("premium"), stripped("card"), as_total(net_premium()))
-    return counted.select(
-        *LEDGER_ORDER,
-        *carried,
-        "holder_id",
-        stripped("name").alias("name"),
-        F.stack(F.lit(2), *consult, *premium).alias("category", "ref", "amount"),
-    ).where(F.col("amount") > 0)
+    charges = one_row_each(
+        ("consult", F.col("family_code"), as_total("consult")),
+        ("premium", F.col("card"), as_total(net_premium())),
+    )
+    return (
+        counted.withColumns({"name": stripped("name"), "card": stripped("card")})
+        .select(*LEDGER_ORDER, "first_row", "holder_id", "name", charges.alias("category", "ref", "amount"))
+        .where(F.col("amount") > 0)
+    )
 
 
 def holder_totals(families: DataFrame) -> DataFrame:

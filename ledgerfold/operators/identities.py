@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import stacked
 from ledgerfold.functions.money import total_of
 from ledgerfold.functions.tax_ids import clean_id, is_personal
 from ledgerfold.functions.text import folded, stripped
 from ledgerfold.operators import health
-from ledgerfold.operators.controls import stacked
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.operators.skew import salt_of, with_group_values
 from ledgerfold.workspace import checkpoint
 
+SKETCH_MERGERS = 1024
+
 
 def name_variants(ledgers: dict[str, DataFrame]) -> DataFrame:
     """The tax IDs spelled in several ways, how far apart the spellings are, and the most usual one."""
@@ -67,7 +69,7 @@ def households(health_ledger: DataFrame) -> DataFrame:
 
     A member links each of their holders to the smallest one only, which connects them without forming pairs.
     """
-    pairs = checkpoint(memberships(health_ledger).where(is_personal(F.col("holder_id"))).select("member_id", "holder_id"))
+    pairs = checkpoint(memberships(health_ledger).where(is_personal(F.col("holder_id"))).drop("amount"))
     links = with_group_values(pairs, ["member_id"], salt_of("holder_id"), F.min("holder_id").alias("smallest"))
     linked = connected_components(links.select("holder_id", "smallest"))
     sized = with_group_values(linked, ["component"], salt_of("node"), F.count("*").alias("holders"))
@@ -83,15 +85,18 @@ def households(health_ledger: DataFrame) -> DataFrame:
 def frequent_ids(ledger: DataFrame, share: float = 0.002) -> DataFrame:
     """Every valid ID on at least `share` of the rows that have one, and none on fewer than half as many.
 
-    One pass with a frequent-items sketch: tasks exchange fixed-size sketches, not their IDs. Tracking m
-    items keeps a count within 3.5 / m of all rows, far less than the margin around the cut-off used here.
+    One pass with a frequent-items sketch: tasks exchange fixed-size sketches, not their IDs, and these are
+    merged in two steps so that no task gets them all. Tracking m items keeps a count within 3.5 / m of all
+    rows, which is far less than the margin around the cut-off used here.
     """
     reported, tracked = int(2 / share), int(20 / share)
     sketched = (
-        ledger.select(clean_id("tax_id").alias("tax_id"))
+        ledger.select(clean_id("tax_id").alias("tax_id"), F.spark_partition_id().alias("task"))
         .where(F.col("tax_id") != "")
-        .agg(F.expr(f"approx_top_k(tax_id, {reported}, {tracked})").alias("top"), F.count("*").alias("valid_rows"))
-    )
-    return sketched.select(F.inline("top").alias("tax_id", "n_rows"), "valid_rows").where(
-        F.col("n_rows") >= 0.75 * share * F.col("valid_rows")
+        .groupBy(F.col("task") % SKETCH_MERGERS)
+        .agg(F.expr(f"approx_top_k_accumulate(tax_id, {tracked})").alias("sketch"), F.count("*").alias("n_rows"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("valid_rows"))
+        .where(F.col("valid_rows") > 0)
     )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("tax_id", "n_rows")
+    return sketched.select(top, "valid_rows").where(F.col("n_rows") >= 0.75 * share * F.col("valid_rows"))

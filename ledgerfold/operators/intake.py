@@ -1,20 +1,19 @@
-"""From raw cell rows to ledgers: choosing sheets, binding columns, and admitting or rejecting workbooks."""
+"""Admitting or rejecting workbooks, and loading the admitted ones as typed ledgers."""
 
-from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import one_row_each
 from ledgerfold.functions.money import parse_amount
-from ledgerfold.functions.months import NO_MONTH, monthly_sheets, sheet_month
-from ledgerfold.functions.tax_ids import clean_id
-from ledgerfold.model import HEALTH_AMOUNTS, HEALTH_TEXTS, LEDGER_ORDER, SHEET
-from ledgerfold.operators import annual, dental, health
+from ledgerfold.functions.months import NO_MONTH, sheet_month
+from ledgerfold.model import HEALTH_AMOUNTS, HEALTH_TEXTS, LEDGER_ORDER, PLAN_KINDS, SHEET
+from ledgerfold.operators import dental, health
 from ledgerfold.operators.consolidation import Billing
-from ledgerfold.operators.headers import LAYOUTS, Layout, describe_sheets
-from ledgerfold.operators.skew import block_salt, join_salted, salts_in_use
+from ledgerfold.operators.headers import LAYOUTS, Layouts, cell_salt
+from ledgerfold.operators.sheet_requests import bind_rows, one_workbook, requested_sheets
+from ledgerfold.operators.skew import join_salted, salts_in_use, tile_salt
 from ledgerfold.settings import RunSettings
 from ledgerfold.workspace import checkpoint, new_folder, write_table
 
@@ -22,76 +21,15 @@ from ledgerfold.workspace import checkpoint, new_folder, write_table
 FAULTS = ("absent", "sheet_twice", "sheet_missing", "columns_missing", "bad_amount", "no_month")
 OK = "ok"
 
-TEXT_FIELDS = {"health": HEALTH_TEXTS, "dental": ("user_id", "name", "relationship", "tax_id"), "annual": ("name", "tax_id")}
-AMOUNT_FIELDS = {"health": HEALTH_AMOUNTS, "dental": ("amount",), "annual": ("amount",)}
-# What a field holds in a sheet that lacks its column.
-ABSENT_VALUES = {"card": "", "retro": "0", "retro_rn": "0"}
-
-_ALL_TEXTS = (*HEALTH_TEXTS, "user_id")
-_ALL_AMOUNTS = (*HEALTH_AMOUNTS, "amount")
-
-
-def requested_sheets(
-    register: DataFrame, cells: DataFrame, settings: RunSettings, layouts: Mapping[str, Layout] = LAYOUTS
-) -> DataFrame:
-    """One row per sheet that a workbook should have, with its `status` and what `describe_sheets` found.
-
-    Monthly workbooks ask for a list of sheets, whose order is `sheet_idx`; annual ones for their first tab.
-    """
-    first_tabs = (
-        cells.groupBy("workbook_id", "sheet")
-        .agg(F.min("sheet_no").alias("sheet_no"))
-        .groupBy("workbook_id")
-        .agg(F.min(F.struct("sheet_no", "sheet"))["sheet"].alias("first_tab"))
-    )
-    if settings.sheets:
-        monthly = F.lit(list(settings.sheets))
-    else:
-        own_list = F.when(F.array_size("sheet_list") > 0, F.col("sheet_list"))
-        monthly = F.coalesce(own_list, F.lit(list(monthly_sheets(settings.year))))
-    times_listed = F.array_size(F.filter("wanted", lambda name: name == F.col("sheet")))
-    requests = (
-        register.where(F.col("plan_kind").isin(*layouts))
-        .join(first_tabs, "workbook_id", "left")
-        .withColumn("wanted", F.when(F.col("plan_kind") == "annual", F.array("first_tab")).otherwise(monthly))
-        .select("workbook_id", "plan_kind", "first_tab", "wanted", F.posexplode("wanted").alias("sheet_idx", "sheet"))
-        .select(
-            *SHEET,
-            "sheet",
-            "plan_kind",
-            F.col("first_tab").isNotNull().alias("has_rows"),
-            (times_listed > 1).alias("listed_twice"),
-            (F.array_position("wanted", F.col("sheet")) == F.col("sheet_idx") + 1).alias("first_listing"),
-        )
-    )
-    status = F.when(F.col("listed_twice"), "twice").when(F.col("n_rows").isNull(), "missing").otherwise(OK)
-    return requests.join(describe_sheets(register, cells, layouts), ["workbook_id", "sheet"], "left").withColumns(
-        {"status": status, "n_rows": F.coalesce("n_rows", F.lit(0))}
-    )
-
-
-def layout_changes(requests: DataFrame) -> DataFrame:
-    """Where a column or the header row is not where it was in the previous usable sheet of the list."""
-    in_list_order = Window.partitionBy("workbook_id").orderBy("sheet_idx")
-    header = F.create_map(F.lit("header"), F.col("header_row").cast("int"))
-    old, new = F.col("old_pos"), F.col("new_pos")
-    return (
-        requests.where((F.col("status") == OK) & F.col("header_row").isNotNull())
-        .withColumn("places", F.map_concat("columns", header))
-        .withColumn("previous", F.lag("places").over(in_list_order))
-        .where(F.col("previous").isNotNull())
-        .select(*SHEET, "previous", F.explode("places").alias("field", "new_pos"))
-        .withColumn("old_pos", F.col("previous")[F.col("field")])
-        .where(~old.eqNullSafe(new))
-        .select(*SHEET, "field", F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved").alias("change"), old, new)
-    )
+AMOUNT_FIELDS = (*HEALTH_AMOUNTS, "amount")
 
 
 class Intake:
     """The registered workbooks of a table of cell rows, judged one by one and loaded if they are sound.
 
-    Requests, bound rows and verdicts are each computed on first use and kept in the shared folder.
-    With `months_required`, a workbook is also rejected for asking for a sheet that is named after no month.
+    Only the kinds in `layouts` are looked at. With `months_required`, a workbook is also rejected for
+    asking for a sheet that is named after no month. Requests, bound rows and verdicts are each computed on
+    first use and kept in the shared folder.
     """
 
     def __init__(
@@ -99,7 +37,7 @@ class Intake:
         register: DataFrame,
         cells: DataFrame,
         settings: RunSettings,
-        layouts: Mapping[str, Layout] = LAYOUTS,
+        layouts: Layouts = LAYOUTS,
         months_required: bool = False,
     ) -> None:
         self._register = register
@@ -107,41 +45,8 @@ class Intake:
         self._settings = settings
         self._layouts = layouts
         self._months_required = months_required
-
-    @cached_property
-    def requests(self) -> DataFrame:
-        """`requested_sheets`, with each one's `fault` short of its amounts."""
-        fault = (
-            F.when(~F.col("has_rows"), "absent")
-            .when(F.col("status") == "twice", "sheet_twice")
-            .when(F.col("status") == "missing", "sheet_missing")
-            .when(F.col("header_row").isNull(), "columns_missing")
-        )
-        if self._months_required:
-            fault = fault.when(sheet_month("sheet") == NO_MONTH, "no_month")
-        has_families = F.count(F.col("columns")["family_code"]).over(_workbook()) > 0
-        requests = requested_sheets(self._register, self._cells, self._settings, self._layouts)
-        kept = [*SHEET, "sheet", "plan_kind", "first_listing", "header_row", "missing", "columns", "salts"]
-        return checkpoint(requests.select(*kept, fault.alias("fault"), has_families.alias("has_families")))
-
-    def health_texts(self) -> tuple[DataFrame, DataFrame]:
-        """The raw rows of the health workbooks whose sheets and headers are in order, and the other workbooks."""
-        judged = _with_verdict(self.requests.where(F.col("plan_kind") == "health"))
-        rows = _bind(self._cells, judged.where(F.col("verdict").isNull()))
-        rows = rows.select(*LEDGER_ORDER, "sheet", *HEALTH_TEXTS, *HEALTH_AMOUNTS)
-        return rows, _verdicts(judged).where(F.col("status") != OK)
-
-    def unreadable_amounts(self) -> DataFrame:
-        """Every amount cell that is not a number, and whether a statement would need it (`fatal`)."""
-        rows = self._rows.where(_has_unreadable()).join(self._fatal_rows().withColumn("fatal", F.lit(True)), list(LEDGER_ORDER), "left")
-        texts = [part for name in _ALL_AMOUNTS for part in (F.lit(name), F.col(f"unreadable_{name}"))]
-        return rows.select(
-            "workbook_id",
-            "sheet",
-            "row_idx",
-            F.stack(F.lit(len(_ALL_AMOUNTS)), *texts).alias("field", "raw_text"),
-            F.col("fatal").isNotNull().alias("fatal"),
-        ).where(F.col("raw_text").isNotNull())
+        self._fields = list(dict.fromkeys(field for layout in layouts.values() for field in layout.fields))
+        self._amounts = [field for field in self._fields if field in AMOUNT_FIELDS]
 
     def verdicts(self) -> DataFrame:
         """One row per workbook: its `status`, the first sheet with that fault, and the headers it lacks."""
@@ -152,69 +57,102 @@ class Intake:
 
     def ledger(self, kind: str) -> DataFrame:
         """The typed rows of one kind's accepted workbooks. An unreadable amount that nothing needs is null."""
-        rows = self._rows_of(kind).select(*LEDGER_ORDER, "sheet", *TEXT_FIELDS[kind], *AMOUNT_FIELDS[kind])
+        rows = self._rows_of(kind).select(*LEDGER_ORDER, "sheet", *self._layouts[kind].fields)
         rejected = self._judged.where(F.col("verdict").isNotNull()).select(*SHEET, "salts")
-        return join_salted(rows, rejected, SHEET, block_salt(), "left_anti")
+        return join_salted(rows, rejected, SHEET, cell_salt(), "left_anti")
 
     def billing(self) -> Billing:
-        return Billing.from_ledgers(self.ledger("health"), self.ledger("dental"), self.ledger("annual"))
+        return Billing.from_ledgers(*[self.ledger(kind) if kind in self._layouts else None for kind in PLAN_KINDS])
+
+    def health_texts(self) -> tuple[DataFrame, DataFrame]:
+        """The unparsed rows of the health workbooks with all their sheets and headers, and the other workbooks."""
+        judged = _with_verdict(self._requests.where(F.col("plan_kind") == "health"), "fault")
+        rows = bind_rows(self._cells, judged.where(F.col("verdict").isNull()), (*HEALTH_TEXTS, *HEALTH_AMOUNTS))
+        return rows.drop("plan_kind"), _verdicts(judged).where(F.col("status") != OK)
+
+    def unreadable_amounts(self) -> DataFrame:
+        """Every amount cell that is not a number, and whether a statement would need it (`fatal`)."""
+        texts = one_row_each(*[(field, F.col(f"unreadable_{field}")) for field in self._amounts])
+        return (
+            self._rows.where("suspect")
+            .join(self._fatal_rows().withColumn("fatal", F.lit(True)), list(LEDGER_ORDER), "left")
+            .select("workbook_id", "sheet", "row_idx", texts.alias("field", "raw_text"), "fatal")
+            .where(F.col("raw_text").isNotNull())
+            .fillna({"fatal": False})
+        )
+
+    @cached_property
+    def _requests(self) -> DataFrame:
+        """The requested sheets, each with its `fault` short of the amounts."""
+        fault = (
+            F.when(~F.col("has_rows"), "absent")
+            .when(F.col("status") == "twice", "sheet_twice")
+            .when(F.col("status") == "missing", "sheet_missing")
+            .when(F.col("header_row").isNull(), "columns_missing")
+        )
+        if self._months_required:
+            fault = fault.when(sheet_month("sheet") == NO_MONTH, "no_month")
+        requests = requested_sheets(self._register, self._cells, self._settings, self._layouts)
+        return checkpoint(requests.drop("header").withColumn("fault", fault))
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """The rows of all requested sheets with parsed amounts, and the text of those that did not parse."""
-        texts = _bind(self._cells, self.requests.where("first_listing"))
-        rows = texts.withColumns(
-            {f"unreadable_{name}": F.col(name) for name in _ALL_AMOUNTS}
-            | {name: parse_amount(F.col(name)) for name in _ALL_AMOUNTS}
-        ).withColumns({f"unreadable_{name}": F.when(F.col(name).isNull(), F.col(f"unreadable_{name}")) for name in _ALL_AMOUNTS})
+        """The rows of the requested sheets with parsed amounts. A `suspect` one keeps what did not parse."""
+        unreadable = {field: f"unreadable_{field}" for field in self._amounts}
+        rows = (
+            bind_rows(self._cells, self._requests, self._fields)
+            .withColumnsRenamed(unreadable)
+            .withColumns({field: parse_amount(text) for field, text in unreadable.items()})
+            .withColumns({text: F.when(F.col(field).isNull(), F.col(text)) for field, text in unreadable.items()})
+            .withColumn("suspect", F.coalesce(*unreadable.values()).isNotNull())
+        )
         return write_table(rows, new_folder(rows.sparkSession, "bound-rows"), "plan_kind")
 
+    @cached_property
+    def _judged(self) -> DataFrame:
+        spoiled = self._fatal_rows().select(*SHEET).distinct().withColumn("amount_fault", F.lit("bad_amount"))
+        requests = self._requests.drop("columns").join(spoiled, list(SHEET), "left")
+        return checkpoint(_with_verdict(requests, "fault", "amount_fault"))
+
     def _rows_of(self, kind: str) -> DataFrame:
         return self._rows.where(F.col("plan_kind") == kind)
 
     def _fatal_rows(self) -> DataFrame:
-        """The positions of the rows that have an unreadable amount and would go into a statement."""
-        suspect = _has_unreadable()
-        # Groups without a suspect row use no salts, and so never reach the joins.
-        suspects_salts = salts_in_use(F.when(suspect, block_salt()))
+        """The positions of the suspect rows that would go into a statement."""
+        needed = {"health": _counted_suspects, "dental": _member_suspects, "annual": _all_suspects}
+        found = [needed[kind](self._rows_of(kind)).select(*LEDGER_ORDER) for kind in self._layouts]
+        return reduce(DataFrame.union, found)
 
-        health_rows = self._rows_of("health")
-        counted = health.counted_rows(health_rows.where(suspect), health.family_months(health_rows, suspects_salts))
 
-        dental_rows = self._rows_of("dental")
-        first_marker = F.min(F.when(dental.is_marker(), F.col("row_idx"))).alias("first_marker")
-        sheets = dental_rows.groupBy(*SHEET).agg(first_marker, suspects_salts)
-        members = join_salted(dental_rows.where(suspect & dental.is_declarable()), sheets, SHEET, block_salt())
-        members = members.where(F.col("row_idx") > F.col("first_marker"))
+def _all_suspects(rows: DataFrame) -> DataFrame:
+    return rows.where("suspect")
 
-        needed = [counted, members, self._rows_of("annual").where(suspect)]
-        return reduce(DataFrame.union, [rows.select(*LEDGER_ORDER) for rows in needed])
 
-    @cached_property
-    def _judged(self) -> DataFrame:
-        spoiled = self._fatal_rows().select(*SHEET).distinct().withColumn("amount_fault", F.lit("bad_amount"))
-        requests = self.requests.drop("columns").join(spoiled, list(SHEET), "left")
-        return checkpoint(_with_verdict(requests, ["fault", "amount_fault"]))
+def _salts_of_suspects() -> Column:
+    """A group without a suspect row gets no salts, and so never reaches the join."""
+    return salts_in_use(F.when(F.col("suspect"), tile_salt()))
 
 
-def _workbook() -> Window:
-    """The requests of one workbook: no more than its row in the register lists."""
-    return Window.partitionBy("workbook_id")
+def _counted_suspects(rows: DataFrame) -> DataFrame:
+    return health.counted_rows(_all_suspects(rows), health.family_months(rows, _salts_of_suspects()))
 
 
-def _has_unreadable() -> Column:
-    return reduce(or_, [F.col(f"unreadable_{name}").isNotNull() for name in _ALL_AMOUNTS])
+def _member_suspects(rows: DataFrame) -> DataFrame:
+    first_marker = F.min(F.when(dental.is_marker(), F.col("row_idx"))).alias("first_marker")
+    sheets = rows.groupBy(*SHEET).agg(first_marker, _salts_of_suspects())
+    members = join_salted(_all_suspects(rows).where(dental.is_declarable()), sheets, SHEET, tile_salt())
+    return members.where(F.col("row_idx") > F.col("first_marker"))
 
 
-def _with_verdict(requests: DataFrame, faults: Sequence[str] = ("fault",)) -> DataFrame:
+def _with_verdict(requests: DataFrame, *faults: str) -> DataFrame:
     """Give each request the `verdict` on its workbook: the gravest fault on the earliest sheet, or null."""
 
     def finding(fault: Column) -> Column:
-        gravity = F.array_position(F.lit(list(FAULTS)), fault)
-        return F.when(fault.isNotNull(), F.struct(gravity.alias("gravity"), "sheet_idx", fault.alias("fault"), "sheet", "missing"))
+        gravity = F.find_in_set(fault, F.lit(",".join(FAULTS))).alias("gravity")
+        return F.when(fault.isNotNull(), F.struct(gravity, "sheet_idx", fault.alias("fault"), "sheet", "missing"))
 
-    own = F.array_min(F.array(*[finding(F.col(fault)) for fault in faults]))
-    return requests.withColumn("verdict", F.min(own).over(_workbook()))
+    gravest = F.array_min(F.array(*[finding(F.col(fault)) for fault in faults]))
+    return requests.withColumn("verdict", F.min(gravest).over(one_workbook()))
 
 
 def _verdicts(judged: DataFrame) -> DataFrame:
@@ -226,25 +164,3 @@ def _verdicts(judged: DataFrame) -> DataFrame:
         F.when(fault != "absent", F.col("verdict.sheet")).alias("sheet"),
         F.when(fault == "columns_missing", F.col("verdict.missing")).alias("missing"),
     )
-
-
-def _bind(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows below the headers of the requested sheets, with one text column per field."""
-    sheets = requests.where(F.col("header_row").isNotNull()).select(
-        *SHEET, "sheet", "plan_kind", "header_row", "columns", "has_families", "salts"
-    )
-
-    def value(name: str) -> Column:
-        place = F.col("columns")[name]
-        cell = F.get("cells", place)
-        if name == "family_code":
-            # In a workbook without any family column, everyone is their own family.
-            own_family = F.when(F.col("plan_kind") == "health", clean_id(value("tax_id")))
-            return F.when(F.col("has_families"), cell).otherwise(own_family)
-        return F.when(place.isNull(), ABSENT_VALUES[name]).otherwise(cell) if name in ABSENT_VALUES else cell
-
-    return (
-        join_salted(cells, sheets, ["workbook_id", "sheet"], block_salt())
-        .where(F.col("row_idx") > F.col("header_row"))
-        .select(*LEDGER_ORDER, "sheet", "plan_kind", *[value(name).alias(name) for name in (*_ALL_TEXTS, *_ALL_AMOUNTS)])
-    )

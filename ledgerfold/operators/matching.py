@@ -73,7 +73,8 @@ def suggest_holders(register: DataFrame, health_ledger: DataFrame, dental_lines:
     holders = dental.with_family(health.holder_totals(families))
 
     def per_sponsor(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("workbook_id", *columns).distinct().join(sponsors, "workbook_id").select("sponsor_id", *columns).distinct()
+        per_workbook = rows.select("workbook_id", *columns).distinct()
+        return per_workbook.join(sponsors, "workbook_id").select("sponsor_id", *columns).distinct()
 
     candidates = (
         per_sponsor(families, "holder_id")
@@ -87,7 +88,9 @@ def suggest_holders(register: DataFrame, health_ledger: DataFrame, dental_lines:
     )
     candidates, lost = side_by_side(register.sparkSession, lambda: checkpoint(candidates), lambda: checkpoint(lost))
 
-    names = candidates.groupBy("sponsor_id", "known").agg(F.count("*").alias("namesakes"), F.min("holder_id").alias("first_id"))
+    names = candidates.groupBy("sponsor_id", "known").agg(
+        F.count("*").alias("namesakes"), F.min("holder_id").alias("first_id")
+    )
     nearest = (
         near_texts(lost.select("sponsor_id", "probe").distinct(), names, ["sponsor_id"])
         .groupBy("sponsor_id", "probe")

@@ -8,7 +8,7 @@ totals together with the number (`n_<category>`) and the sum (`listed_<category>
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import TOTAL, added, as_total, or_zero
+from ledgerfold.functions.money import TOTAL, added, as_total, or_zero, total_of_list
 from ledgerfold.model import CATEGORIES, PRINTED_CATEGORIES, TOTAL_COLUMNS
 
 _LINES = f"array<struct<name:string,ref:string,amount:{TOTAL}>>"
@@ -46,11 +46,10 @@ def accounts_of_records(records: DataFrame) -> DataFrame:
     figures = []
     for category in CATEGORIES:
         amounts = F.col(f"{category}_lines.amount")
-        listed = F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda so_far, a: (so_far + or_zero(a)).cast(TOTAL))
         figures += [
             as_total(f"total_{category}").alias(f"total_{category}"),
             or_zero(F.array_size(amounts)).cast("bigint").alias(f"n_{category}"),
-            as_total(listed).alias(f"listed_{category}"),
+            total_of_list(amounts).alias(f"listed_{category}"),
         ]
     return records.select("holder_id", "holder_name", *figures, as_total(added(*TOTAL_COLUMNS)).alias("grand_total"))
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import TOTAL
-from ledgerfold.model import HEALTH_REISSUES, SHEET
+from ledgerfold.model import HEALTH_LEDGER, HEALTH_REISSUES, SHEET
 from ledgerfold.operators import health
-from ledgerfold.operators.skew import filter_blocks, splittable
+from ledgerfold.operators.skew import filter_tiles, splittable
 
 
 def latest_revisions(reissues: DataFrame) -> DataFrame:
@@ -15,7 +15,14 @@ def latest_revisions(reissues: DataFrame) -> DataFrame:
 
 def rows_of_revisions(reissues: DataFrame, revisions: DataFrame) -> DataFrame:
     """The rows of the given revision of each sheet. A row that was delivered twice counts once."""
-    return filter_blocks(reissues.select(*HEALTH_REISSUES), revisions, keep=True).distinct()
+    return filter_tiles(reissues.select(*HEALTH_REISSUES), revisions, keep=True).distinct()
+
+
+def corrected_ledger(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame:
+    """A ledger with the latest revision of each reissued sheet in place of the original, or added."""
+    revisions = latest_revisions(reissues)
+    untouched = filter_tiles(health_ledger.select(*HEALTH_LEDGER), revisions.select(*SHEET), keep=False)
+    return untouched.unionByName(rows_of_revisions(reissues, revisions).drop("revision"))
 
 
 def restated_holders(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -36,12 +43,16 @@ def restated_holders(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame
     def total(side: str, category: str) -> Column:
         return F.sum(F.when(F.col(side), F.col(category))).cast(TOTAL).alias(f"{side}_{category}")
 
-    totals = original.unionByName(corrected).groupBy("holder_id").agg(
-        *[total(side, category) for category in ("consult", "premium") for side in ("old", "new")]
-    )
+    compared = [(side, category) for category in ("consult", "premium") for side in ("old", "new")]
     change = (
         F.when(F.col("old_consult").isNull(), "added")
         .when(F.col("new_consult").isNull(), "removed")
-        .when((F.col("old_consult") != F.col("new_consult")) | (F.col("old_premium") != F.col("new_premium")), "changed")
+        .when(F.array("old_consult", "old_premium") != F.array("new_consult", "new_premium"), "changed")
+    )
+    return (
+        original.unionByName(corrected)
+        .groupBy("holder_id")
+        .agg(*[total(side, category) for side, category in compared])
+        .select("holder_id", change.alias("change"), *[f"{side}_{category}" for side, category in compared])
+        .where(F.col("change").isNotNull())
     )
-    return totals.select("holder_id", change.alias("change"), *totals.columns[1:]).where(F.col("change").isNotNull())

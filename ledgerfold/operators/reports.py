@@ -11,7 +11,7 @@ from ledgerfold.functions.tax_ids import clean_id
 from ledgerfold.functions.text import stripped
 from ledgerfold.model import LEDGER_ORDER
 from ledgerfold.operators import dental, health
-from ledgerfold.operators.skew import join_salted, number_rows, row_block, salt_of, salts_in_use
+from ledgerfold.operators.skew import join_salted, number_rows, salts_in_use, tile_salt
 
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in MONTH_NUMBERS)
 REPORT_COLUMNS = ("is_separator", "name", "tax_id", *MONTH_COLUMNS, "total")
@@ -19,8 +19,8 @@ REPORT_COLUMNS = ("is_separator", "name", "tax_id", *MONTH_COLUMNS, "total")
 
 def _by_person_and_month(charges: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per group and person with a column per month; the first spelling of a name is shown."""
-    month = F.col("month")
-    sums = [to_cents(total_of(F.when(month == n, F.col("amount")))).alias(c) for n, c in zip(MONTH_NUMBERS, MONTH_COLUMNS)]
+    month, amount = F.col("month"), F.col("amount")
+    sums = [to_cents(total_of(F.when(month == n, amount))).alias(c) for n, c in zip(MONTH_NUMBERS, MONTH_COLUMNS)]
     return charges.groupBy(*group, "tax_id", F.upper("name").alias("name_key")).agg(
         F.min_by("name", F.struct(*LEDGER_ORDER)).alias("name"), *sums, to_cents(total_of("amount")).alias("total")
     )
@@ -39,21 +39,21 @@ def health_report(health_ledger: DataFrame) -> DataFrame:
     return _by_person_and_month(charges.where(F.col("month") != NO_MONTH), ["holder_id"])
 
 
-def split_by_sheet_names(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the workbooks whose sheets all name a month, and the others with a `sheet` that doesn't.
-
-    A report that silently lacked one sheet would look complete, so such a workbook is left out whole.
-    """
-    salt = salt_of("sheet_idx", row_block())
-    monthless = (
-        ledger.select("workbook_id", "sheet", salt.alias("salt"))
+def monthless_workbooks(ledger: DataFrame) -> DataFrame:
+    """The workbooks with a `sheet` whose name gives no month, and the salts of all their rows."""
+    monthless = F.when(sheet_month("sheet") == NO_MONTH, F.col("sheet"))
+    return (
+        ledger.select("workbook_id", "sheet", tile_salt().alias("salt"))
         .distinct()
         .groupBy("workbook_id")
-        .agg(F.min(F.when(sheet_month("sheet") == NO_MONTH, F.col("sheet"))).alias("sheet"), salts_in_use(F.col("salt")))
+        .agg(F.min(monthless).alias("sheet"), salts_in_use(F.col("salt")))
         .where(F.col("sheet").isNotNull())
     )
-    usable = join_salted(ledger, monthless.drop("sheet"), ["workbook_id"], salt, "left_anti")
-    return usable, monthless.drop("salts")
+
+
+def reportable_rows(ledger: DataFrame) -> DataFrame:
+    """A ledger less its `monthless_workbooks`: with just one sheet left out, a report would look complete."""
+    return join_salted(ledger, monthless_workbooks(ledger).drop("sheet"), ["workbook_id"], tile_salt(), "left_anti")
 
 
 def _family_key() -> Column:

@@ -2,6 +2,10 @@
 
 A large sponsor's workbook, one of its sheets, a catch-all family code or a filler tax ID can each be a
 third of the data. A plain window or join on such a key would send that third through one task.
+
+Ledger rows are therefore spread by *tile*: the same block of 8,192 row positions in 16 consecutive sheets
+of a workbook. Positions are unique, so no tile can be large. And as a family keeps its place from month to
+month, its whole year usually lies in one tile, where it can be summed up before the next shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,26 +14,26 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import small_table
 from ledgerfold.model import SHEET
-from ledgerfold.sources.tables import small_table
 from ledgerfold.workspace import checkpoint
 
-BLOCK_BITS = 14
+ROW_BITS = 13
+SHEET_BITS = 4
 SALTS = 1 << 16
 
 
 def row_block() -> Column:
-    """The block of its sheet that a row lies in. Positions are unique, so a block has at most 2^14 rows."""
-    return F.shiftright("row_idx", BLOCK_BITS)
+    return F.shiftright("row_idx", ROW_BITS)
 
 
 def salt_of(*values: Column | str) -> Column:
     return F.pmod(F.hash(*values), F.lit(SALTS))
 
 
-def block_salt() -> Column:
-    """A salt that neighbouring rows share: an ordinary group gets one or two, a huge one thousands."""
-    return salt_of(row_block())
+def tile_salt(sheet_position: str = "sheet_idx") -> Column:
+    """A salt that the rows of a tile share: an ordinary group gets one or two, a huge one thousands."""
+    return salt_of(F.shiftright(sheet_position, SHEET_BITS), row_block())
 
 
 def salts_in_use(salt: Column) -> Column:
@@ -37,9 +41,7 @@ def salts_in_use(salt: Column) -> Column:
     return F.collect_set(salt).alias("salts")
 
 
-def join_salted(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
-) -> DataFrame:
+def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
     """Join rows to their group's row, which is copied only to the salts that the group really uses."""
     copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
     return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
@@ -50,16 +52,15 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], salt: Column, *aggre
     return join_salted(rows, rows.groupBy(*keys).agg(*aggregates, salts_in_use(salt)), keys, salt)
 
 
-def filter_blocks(rows: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame:
-    """Keep or drop the sheet rows of the workbooks, or of the sheets, that `listed` names.
+def filter_tiles(rows: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame:
+    """Keep or drop the ledger or cell rows of the workbooks, or of the sheets, that `listed` names.
 
-    The list is first matched with the blocks in use, and the rows are then joined block by block.
+    The list is first matched with the tiles in use, and the rows are then joined tile by tile.
     """
-    sheet = "sheet_idx" if "sheet_idx" in rows.columns else "sheet_no"
-    block = list(dict.fromkeys([*listed.columns, "workbook_id", sheet, "block"]))
-    blocked = rows.withColumn("block", row_block())
-    listed_blocks = blocked.select(*block).distinct().join(listed, listed.columns)
-    return blocked.join(listed_blocks, block, "left_semi" if keep else "left_anti").select(*rows.columns)
+    tile = [*listed.columns, "salt"]
+    salted = rows.withColumn("salt", tile_salt("sheet_idx" if "sheet_idx" in rows.columns else "sheet_no"))
+    listed_tiles = salted.select(*tile).distinct().join(listed, listed.columns)
+    return salted.join(listed_tiles, tile, "left_semi" if keep else "left_anti").select(*rows.columns)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -75,25 +76,23 @@ def fill_down(rows: DataFrame, *columns: str) -> DataFrame:
 
     Each block is filled on its own, after a seed row has brought it the last values of the blocks before.
     """
-    blocked = rows.withColumn("block", row_block())
+    blocked = rows.withColumns({"block": row_block(), "salt": tile_salt()})
+    block = [*SHEET, "block", "salt"]
     last_values = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("row_idx"))).alias(c) for c in columns]
     earlier = Window.partitionBy(*SHEET).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        blocked.groupBy(*SHEET, "block")
+        blocked.groupBy(*block)
         .agg(*last_values)
         .withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
         .dropna(how="all", subset=list(columns))
     )
-    above = (
-        Window.partitionBy(*SHEET, "block")
-        .orderBy(F.asc_nulls_first("row_idx"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    above = Window.partitionBy(*block).orderBy(F.asc_nulls_first("row_idx")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.unionByName(seeds, allowMissingColumns=True)
+        .repartition("workbook_id", "salt")
         .withColumns({c: F.last(c, ignorenulls=True).over(above) for c in columns})
         .where(F.col("row_idx").isNotNull())
-        .drop("block")
+        .drop("block", "salt")
     )
 
 
@@ -104,7 +103,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     group can go on in the next slice, so one offset per slice, collected and broadcast, completes the
     numbers. The slices come from a sample, which is why they are checkpointed before they are measured.
     """
-    within_slice = Window.partitionBy("slice", *keys).orderBy(*order)
+    within_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     numbered = checkpoint(
         rows.repartitionByRange(*keys, *order)
         .withColumn("slice", F.spark_partition_id())

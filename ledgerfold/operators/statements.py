@@ -3,12 +3,14 @@
 All functions take the accounts and flat lines that `records` describes.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import one_row_each
 from ledgerfold.functions.money import printed_amount
 from ledgerfold.functions.tax_ids import shown_id
 from ledgerfold.functions.text import WHITE_SPACE_CLASS, or_empty, printed_cell
@@ -109,13 +111,17 @@ def plan_statements(accounts: DataFrame, settings: RunSettings) -> DataFrame:
     """Add each account's `file_name`, its `page_list`, and the `status` it will have unless writing fails."""
     named = with_file_names(accounts.withColumn("status", _obstacle()), settings, F.col("status").isNull())
     writable = F.when(F.octet_length("file_name") > MAX_FILE_NAME_BYTES, WRITE_ERROR).otherwise(GENERATED)
-    return named.withColumns({"status": F.coalesce("status", writable), "page_list": page_list()}).drop("plain_name", "name_with_id")
+    planned = named.withColumns({"status": F.coalesce("status", writable), "page_list": page_list()})
+    return planned.drop("plain_name", "name_with_id")
+
+
+def _sum_over_pages(measure: Callable[[Column], Column]) -> Column:
+    return F.aggregate("page_list.n_rows", F.lit(0).cast("bigint"), lambda so_far, n_rows: so_far + measure(n_rows))
 
 
 def manifest(planned: DataFrame) -> DataFrame:
     """One row per planned account with its status and, if it is generated, its file and that file's size."""
     generated = F.col("status") == GENERATED
-    table_rows = F.aggregate("page_list.n_rows", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
     return planned.select(
         "holder_id",
         "holder_name",
@@ -123,7 +129,7 @@ def manifest(planned: DataFrame) -> DataFrame:
         "status",
         F.when(generated, F.col("file_name")).alias("file_name"),
         F.when(generated, F.array_size("page_list")).otherwise(0).alias("pages"),
-        F.when(generated, table_rows).otherwise(0).alias("table_rows"),
+        F.when(generated, _sum_over_pages(lambda n_rows: n_rows)).otherwise(0).alias("table_rows"),
     )
 
 
@@ -132,7 +138,8 @@ def run_counts(statuses: DataFrame, issues: DataFrame) -> DataFrame:
     status = F.col("status")
     errors = F.count_if(status.isin(NO_PAGES, WRITE_ERROR))
     n_issues = F.count("category")
-    return statuses.select("status").unionByName(issues.select("category"), allowMissingColumns=True).agg(
+    both = statuses.select("status").unionByName(issues.select("category"), allowMissingColumns=True)
+    return both.agg(
         F.count(status).alias("holders"),
         F.count_if(status == GENERATED).alias("generated"),
         F.count_if(status == SKIPPED).alias("skipped"),
@@ -194,21 +201,20 @@ def summary_rows(accounts: DataFrame, providers: DataFrame) -> DataFrame:
 
 def frame_rows(accounts: DataFrame, providers: DataFrame) -> DataFrame:
     """The heading row and the total row of each category page. The total is the stored one, not a sum."""
-    sections = [part for c in PRINTED_CATEGORIES for part in (F.lit(c), F.lit(REF_HEADINGS[c]), _total(c), _line_count(c))]
-    printed = accounts.select(
-        "holder_id", F.stack(F.lit(len(PRINTED_CATEGORIES)), *sections).alias("category", "ref_heading", "total", "n_lines")
-    ).where(F.col("total") > 0)
-    heading = (F.lit(1), F.lit("heading"), printed_cell("heading"), F.col("ref_heading"), F.lit(AMOUNT_HEADING))
-    last_row = (F.col("n_lines") + FRAME_ROWS).cast("int")
-    total = (last_row, F.lit("total"), F.lit(TOTAL_LABEL), F.lit(""), printed_amount("total"))
-    return with_provider(printed, providers).select(
-        "holder_id", F.col("category").alias("section"), F.stack(F.lit(FRAME_ROWS), *heading, *total).alias(*ROW_COLUMNS)
+    sections = one_row_each(*[(c, REF_HEADINGS[c], _total(c), _line_count(c)) for c in PRINTED_CATEGORIES])
+    printed = accounts.select("holder_id", sections.alias("category", "ref_heading", "total", "n_lines"))
+    frame = one_row_each(
+        (1, "heading", printed_cell("heading"), F.col("ref_heading"), AMOUNT_HEADING),
+        ((F.col("n_lines") + FRAME_ROWS).cast("int"), "total", TOTAL_LABEL, "", printed_amount("total")),
+    )
+    return with_provider(printed.where(F.col("total") > 0), providers).select(
+        "holder_id", F.col("category").alias("section"), frame.alias(*ROW_COLUMNS)
     )
 
 
 def line_rows(lines: DataFrame) -> DataFrame:
     """Detail lines as the table rows between the `frame_rows` of their page."""
-    codes = [F.when(F.col("category") == category, printed_cell("ref", width)) for category, width in CODE_WIDTHS.items()]
+    codes = [F.when(F.col("category") == c, printed_cell("ref", width)) for c, width in CODE_WIDTHS.items()]
     return lines.select(
         "holder_id",
         F.col("category").alias("section"),
@@ -226,7 +232,7 @@ def _leaf_of(row_no: Column, rows_per_leaf: int) -> Column:
 
 def leaf_count(rows_per_leaf: int) -> Column:
     """The number of `leaves` of a planned statement."""
-    return F.aggregate("page_list.n_rows", F.lit(0).cast("bigint"), lambda so_far, n: so_far + _leaf_of(n, rows_per_leaf))
+    return _sum_over_pages(lambda n_rows: _leaf_of(n_rows, rows_per_leaf))
 
 
 def leaves(due: DataFrame, lines: DataFrame, providers: DataFrame, year: int, rows_per_leaf: int) -> DataFrame:

@@ -4,32 +4,3 @@ Each takes a session and the folder, and returns a DataFrame. One that writes st
 findings puts them in a new subfolder of `spark.checkpoint.dir` and logs where. A module `<name>_sql` states
 the results of `<name>` in plain DuckDB SQL, which the tests compare them with.
 """
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerfold.operators.consolidation import Billing
-from ledgerfold.settings import RunSettings
-from ledgerfold.sinks.findings import RunRecord
-from ledgerfold.sources.tables import read_table
-from ledgerfold.workspace import new_folder
-
-# The ledgers and workbooks bill 2025; the stored holder records are those of the year before.
-THIS_YEAR = RunSettings(year=2025)
-LAST_YEAR = RunSettings(year=2024)
-
-
-def read_ledgers(spark: SparkSession, data_dir: str, *kinds: str) -> dict[str, DataFrame]:
-    return {kind: read_table(spark, data_dir, f"{kind}_ledger") for kind in kinds}
-
-
-def read_billing(spark: SparkSession, data_dir: str) -> Billing:
-    return Billing.from_ledgers(*read_ledgers(spark, data_dir, "health", "dental", "annual").values())
-
-
-def read_register(spark: SparkSession, data_dir: str, sent_as: str) -> DataFrame:
-    return read_table(spark, data_dir, "workbooks").where(F.col("sent_as") == sent_as)
-
-
-def new_record(spark: SparkSession, purpose: str) -> RunRecord:
-    return RunRecord(spark, new_folder(spark, purpose))

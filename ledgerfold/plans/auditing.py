@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerfold.learning.holder_role import score_roles
 from ledgerfold.learning.person_matches import link_people
 from ledgerfold.operators import annual, controls, dental, health, identities, matching
-from ledgerfold.plans import new_record, read_billing, read_ledgers
-from ledgerfold.sources.tables import read_table
+from ledgerfold.plans.common import new_record, read_billing
+from ledgerfold.sources.tables import read_ledgers, read_table
 
 # The role model is tested on one workbook in this many.
 HOLD_OUT_ONE_IN = 5

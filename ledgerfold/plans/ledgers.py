@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.model import LEDGER_ORDER
 from ledgerfold.operators import annual, dental, health
 from ledgerfold.operators.consolidation import Billing
-from ledgerfold.plans import read_billing
-from ledgerfold.sources.tables import read_table
+from ledgerfold.plans.common import read_billing
+from ledgerfold.sources.tables import read_ledgers, read_table
 
 
 def clean_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +70,5 @@ def holder_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holder_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All holders numbered for printing and mailing."""
-    health_ledger, annual_ledger = read_table(spark, data_dir, "health_ledger"), read_table(spark, data_dir, "annual_ledger")
-    return Billing.from_ledgers(health_ledger, annual_ledger=annual_ledger).holder_order()
+    ledgers = read_ledgers(spark, data_dir, "health", "annual")
+    return Billing.from_ledgers(ledgers["health"], annual_ledger=ledgers["annual"]).holder_order()

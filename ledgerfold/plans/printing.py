@@ -1,24 +1,21 @@
 """Queries that check holder records, lay out their statements and write them."""
 
-import logging
 from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun, ledger_billing
-from ledgerfold.operators import records, statements, validation
-from ledgerfold.plans import LAST_YEAR, THIS_YEAR, new_record, read_billing, read_ledgers
+from ledgerfold.jobs.statement_run import RunStopped, StatementRun, ledger_billing, report_issues
+from ledgerfold.operators import records, reissues, statements, validation
+from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, new_record, read_billing
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents, statement_pdf
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.statement_text import read_statements
-from ledgerfold.sources.tables import read_table
+from ledgerfold.sources.tables import read_ledgers, read_table
 from ledgerfold.workspace import checkpoint, new_folder
 
-log = logging.getLogger(__name__)
-
 OCTOBER_ONLY = RunSettings(year=2026, sheets=("OUT 2025",), ids_in_names=False)
 
 
@@ -38,9 +35,7 @@ def _reprint_run(spark: SparkSession, data_dir: str, settings: RunSettings) -> S
 def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dry run over the ledger: the holders whose health lines do not add up to their totals."""
     issues = validation.ledger_mismatches(read_table(spark, data_dir, "health_ledger"))
-    issues = new_record(spark, "audit").warn("issues", issues)
-    log.info("The totals are %s", "ok" if issues.isEmpty() else "not ok")
-    return issues
+    return report_issues(issues, new_record(spark, "audit"))
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +88,8 @@ def typeset_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _reprint_run(spark, data_dir, replace(LAST_YEAR, statement_format="pdf"))
     result = run.write(new_record(spark, "statement-run"))
     paper = run.due.select("holder_id", statements.leaf_count(statement_pdf.ROWS_PER_LEAF).alias("pdf_pages"))
-    written = F.col("status") == statements.GENERATED
-    return result.manifest.join(paper, "holder_id", "left").withColumn("pdf_pages", F.when(written, F.col("pdf_pages")).otherwise(0))
+    printed = F.when(F.col("status") == statements.GENERATED, F.col("pdf_pages")).otherwise(0)
+    return result.manifest.join(paper, "holder_id", "left").withColumn("pdf_pages", printed)
 
 
 def annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +119,19 @@ def resume_statement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("holder_id", "file_name", "pages", attempt.alias("attempt"))
 
 
+def reissue_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write only the statements that corrected sheets change; returns the manifest of those holders.
+
+    A holder who is in no ledger any more has the status 'withdrawn'.
+    """
+    earlier, billing = _yearly_run(spark, data_dir), read_billing(spark, data_dir)
+    corrected = reissues.corrected_ledger(billing.health_rows, read_table(spark, data_dir, "health_reissues"))
+    run = StatementRun.of_billing(replace(billing, health_rows=corrected), earlier.providers, THIS_YEAR)
+    manifest = run.changed_since(earlier).write(new_record(spark, "statement-run")).manifest
+    gone = earlier.plan.join(run.plan, "holder_id", "left_anti").withColumn("status", F.lit("withdrawn"))
+    return manifest.unionByName(statements.manifest(gone))
+
+
 def statement_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on how the yearly run would end, without writing it."""
     plan = checkpoint(statements.plan_statements(read_billing(spark, data_dir).accounts(), THIS_YEAR))

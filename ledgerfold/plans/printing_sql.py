@@ -1,6 +1,7 @@
 """The results of the `printing` queries in DuckDB SQL."""
 
 from ledgerfold.plans.shared_sql import ISSUES, cents, consolidated, file_stem, health, manifest, query, shown_id, upper
+from ledgerfold.plans.updates_sql import CORRECTED_LEDGER
 
 
 def _money(amount: str) -> str:
@@ -155,3 +156,20 @@ STATEMENT_RUN_SUMMARY = query(
         (errors > 0)::INT AS exit_code
     FROM manifest""",
 )
+
+_CONTENT = """
+    SELECT manifest.*, (
+        holders, (SELECT list(l ORDER BY category, line_no) FROM lines l WHERE l.holder_id = holders.holder_id)
+    ) AS content
+    FROM manifest JOIN holders USING (holder_id)"""
+
+REISSUE_STATEMENTS = query(
+    CORRECTED_LEDGER,
+    f"earlier AS ({query(consolidated(), manifest(2025), _CONTENT)})",
+    f"later AS ({query(consolidated('merged'), manifest(2025), _CONTENT)})",
+    """
+    SELECT * EXCLUDE (content) FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL
+    SELECT holder_id, holder_name, grand_total, 'withdrawn', NULL, 0, 0
+    FROM earlier ANTI JOIN later USING (holder_id)""",
+)

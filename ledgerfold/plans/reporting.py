@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.jobs.report_run import write_dental_report
 from ledgerfold.operators import analytics, dental, health, records, reports
-from ledgerfold.plans import new_record, read_billing, read_ledgers
-from ledgerfold.sources.tables import read_table
+from ledgerfold.plans.common import new_record, read_billing
+from ledgerfold.sources.tables import read_ledgers, read_table
 
 
 def dental_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def dental_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dental_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the beneficiaries, families and money of the dental report."""
-    reportable, _ = reports.split_by_sheet_names(read_table(spark, data_dir, "dental_ledger"))
+    reportable = reports.reportable_rows(read_table(spark, data_dir, "dental_ledger"))
     return reports.dental_report_summary(reports.beneficiaries(reportable))
 
 

@@ -62,7 +62,8 @@ def cents(amount: str) -> str:
 
 
 MONTHLY_SUMS = ", ".join(
-    [f"{cents(total('amount', f'month = {n}'))} AS m{n:02d}" for n in range(1, 13)] + [f"{cents(total('amount'))} AS total"]
+    [f"{cents(total('amount', f'month = {n}'))} AS m{n:02d}" for n in range(1, 13)]
+    + [f"{cents(total('amount'))} AS total"]
 )
 MONTH_COLUMNS = ", ".join(f"m{n:02d}" for n in range(1, 13))
 
@@ -160,7 +161,9 @@ ISSUES = f"""
     )"""
 
 
-def consolidated(health_rows: str = "health_ledger", dental_rows: str = "dental_ledger", annual_rows: str = "annual_ledger") -> str:
+def consolidated(
+    health_rows: str = "health_ledger", dental_rows: str = "dental_ledger", annual_rows: str = "annual_ledger"
+) -> str:
     """Defines all of the above, `holders` and `lines`."""
     return f"""{health(health_rows)}, {dental(dental_rows)}, {annual(annual_rows)},
     {MATCHED_LINES}, {CHARGES}, {ISSUES},

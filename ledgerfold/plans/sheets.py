@@ -1,34 +1,35 @@
 """Queries over the workbooks that were sent as raw cell rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerfold.jobs.landing import LandedLedgers
 from ledgerfold.model import SHEET
 from ledgerfold.operators import annual, dental, headers
-from ledgerfold.operators.intake import Intake, layout_changes, requested_sheets
-from ledgerfold.plans import THIS_YEAR, new_record, read_register
+from ledgerfold.operators.headers import LAYOUTS
+from ledgerfold.operators.intake import Intake
+from ledgerfold.operators.sheet_requests import layout_changes, requested_sheets
+from ledgerfold.plans.common import THIS_YEAR, new_record, read_register
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import new_folder
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requested_sheets(read_register(spark, data_dir, "cells"), read_table(spark, data_dir, "sheet_rows"), THIS_YEAR)
+    register, cells = read_register(spark, data_dir, "cells"), read_table(spark, data_dir, "sheet_rows")
+    return requested_sheets(register, cells, THIS_YEAR)
 
 
 def _described_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.describe_sheets(read_table(spark, data_dir, "workbooks"), read_table(spark, data_dir, "sheet_rows"))
 
 
-def _intake(spark: SparkSession, data_dir: str, kind: str | None = None) -> Intake:
-    register = read_register(spark, data_dir, "cells")
-    if kind:
-        register = register.where(F.col("plan_kind") == kind)
-    return Intake(register, read_table(spark, data_dir, "sheet_rows"), THIS_YEAR)
+def _intake(spark: SparkSession, data_dir: str, *kinds: str) -> Intake:
+    layouts = {kind: LAYOUTS[kind] for kind in kinds or LAYOUTS}
+    register, cells = read_register(spark, data_dir, "cells"), read_table(spark, data_dir, "sheet_rows")
+    return Intake(register, cells, THIS_YEAR, layouts)
 
 
-def _admitted(spark: SparkSession, data_dir: str, kind: str | None = None) -> Intake:
-    intake = _intake(spark, data_dir, kind)
+def _admitted(spark: SparkSession, data_dir: str, *kinds: str) -> Intake:
+    intake = _intake(spark, data_dir, *kinds)
     new_record(spark, "intake").warn("rejected_workbooks", intake.rejected())
     return intake
 

@@ -74,7 +74,8 @@ _HEADERS = f"""
         FROM headers JOIN fields USING (plan_kind) WHERE header_row IS NOT NULL
     )"""
 
-_FIELDS = ("user_id", "name", "tax_id", "relationship", "family_code", "card", "premium", "consult", "retro", "retro_rn", "amount")
+_AMOUNTS = ("premium", "consult", "retro", "retro_rn", "amount")
+_FIELDS = ("user_id", "name", "tax_id", "relationship", "family_code", "card", *_AMOUNTS)
 
 _BOUND = f"""{_REQUESTS}, {_HEADERS},
     bound_cells AS (
@@ -96,7 +97,7 @@ _BOUND = f"""{_REQUESTS}, {_HEADERS},
 
 _CHECKED = f"""{_BOUND},
     typed AS (
-        SELECT * REPLACE ({", ".join(f"{_amount(field)} AS {field}" for field in _FIELDS[6:])}) FROM bound
+        SELECT * REPLACE ({", ".join(f"{_amount(field)} AS {field}" for field in _AMOUNTS)}) FROM bound
     ), needed AS (
         FROM ({query(health("(FROM typed WHERE plan_kind = 'health')"), f"SELECT {POSITION} FROM counted")})
         UNION ALL
@@ -106,7 +107,7 @@ _CHECKED = f"""{_BOUND},
     ), unreadable AS (
         SELECT workbook_id, sheet, row_idx, field, cell AS raw_text, fatal IS NOT NULL AS fatal
         FROM bound_cells LEFT JOIN (SELECT *, true AS fatal FROM needed) USING ({POSITION})
-        WHERE field IN {_FIELDS[6:]} AND {_amount("cell")} IS NULL
+        WHERE field IN {_AMOUNTS} AND {_amount("cell")} IS NULL
     ), faults AS (
         SELECT workbook_id, plan_kind, sheet_idx, sheet,
             CASE WHEN workbook_id NOT IN (SELECT workbook_id FROM sheet_rows) THEN 1
@@ -131,7 +132,8 @@ CONSOLIDATED_SHEETS = f"{_CHECKED}, {consolidated(*ACCEPTED.values())}"
 SELECT_SHEETS = query(_REQUESTS, "SELECT * EXCLUDE (plan_kind) FROM requests")
 
 DETECT_HEADERS = query(
-    _HEADERS, "SELECT workbook_id, sheet, header_row, coalesce(array_to_string(lacking, ','), '') AS missing FROM headers"
+    _HEADERS,
+    "SELECT workbook_id, sheet, header_row, coalesce(array_to_string(lacking, ','), '') AS missing FROM headers",
 )
 
 MAP_COLUMNS = query(_HEADERS, "SELECT * EXCLUDE (header_row) FROM mapped")

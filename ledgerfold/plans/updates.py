@@ -24,7 +24,8 @@ def merge_reissued_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders who need a new statement because of the corrected sheets."""
-    return reissues.restated_holders(read_table(spark, data_dir, "health_ledger"), read_table(spark, data_dir, "health_reissues"))
+    health_ledger = read_table(spark, data_dir, "health_ledger")
+    return reissues.restated_holders(health_ledger, read_table(spark, data_dir, "health_reissues"))
 
 
 def upsert_holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def upsert_holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored of each workbook after all files have streamed in."""
     job = WorkbookIntake(spark, new_folder(spark, "workbook-intake"))
-    replay_workbooks(read_table(spark, data_dir, "workbook_files"), job)
-    return job.summary()
+    files = read_table(spark, data_dir, "workbook_files")
+    replay_workbooks(files, job)
+    return job.summary(files)
 
 
 def stream_holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:

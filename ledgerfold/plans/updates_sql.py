@@ -4,7 +4,7 @@ from ledgerfold.plans.shared_sql import BILLED, POSITION, dental, health, query,
 
 _VALUES = "sheet, name, tax_id, relationship, family_code, card, premium, consult, retro, retro_rn"
 
-_MERGED = f"""
+CORRECTED_LEDGER = f"""
     latest AS (
         SELECT DISTINCT {POSITION}, revision, {_VALUES} FROM health_reissues
         QUALIFY revision = max(revision) OVER (PARTITION BY workbook_id, sheet_idx)
@@ -14,10 +14,10 @@ _MERGED = f"""
         SELECT {POSITION}, 0, {_VALUES} FROM health_ledger ANTI JOIN latest USING (workbook_id, sheet_idx)
     )"""
 
-MERGE_REISSUED_SHEETS = query(_MERGED, "SELECT * FROM merged")
+MERGE_REISSUED_SHEETS = query(CORRECTED_LEDGER, "SELECT * FROM merged")
 
 RESTATED_HOLDERS = query(
-    _MERGED,
+    CORRECTED_LEDGER,
     f"""
     SELECT holder_id,
         CASE WHEN o.holder_id IS NULL THEN 'added' WHEN n.holder_id IS NULL THEN 'removed'
@@ -45,7 +45,7 @@ DAILY_INTAKE = f"""
     ) JOIN workbooks USING (workbook_id) GROUP BY ALL"""
 
 LATEST_REISSUES = query(
-    _MERGED,
+    CORRECTED_LEDGER,
     f"""
     SELECT workbook_id, sheet_idx, revision, revisions, count(*) AS n_rows, {total(BILLED)} AS amount
     FROM latest JOIN (

@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.jobs import workbook_runs
-from ledgerfold.plans import THIS_YEAR, new_record, read_register
+from ledgerfold.operators.intake import Intake
+from ledgerfold.plans.common import THIS_YEAR, new_record, read_billing, read_register
+from ledgerfold.settings import RunSettings
 from ledgerfold.sources.tables import read_table
 from ledgerfold.sources.workbook_files import decode_workbooks, list_folder
 from ledgerfold.streaming.replay import export_workbooks
@@ -25,17 +27,30 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.cells
 
 
-def statements_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def statements_from_workbooks(spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR) -> DataFrame:
     """The yearly run from workbooks to one statement file per holder; returns the manifest."""
     return workbook_runs.write_statements(
         _restored_files(spark, data_dir),
         read_register(spark, data_dir, "file"),
         read_table(spark, data_dir, "providers"),
         new_folder(spark, "statement-run"),
-        THIS_YEAR,
+        settings,
     ).manifest
 
 
+def statement_pdfs_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly run as holders receive it: PDF files, with a tax ID in the name only to tell namesakes apart."""
+    return statements_from_workbooks(spark, data_dir, replace(THIS_YEAR, statement_format="pdf", ids_in_names=False))
+
+
+def consolidate_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's yearly totals over all workbooks, whether they were sent as files, cells or ledger rows."""
+    cells = read_workbook_cells(spark, data_dir).unionByName(read_table(spark, data_dir, "sheet_rows"))
+    intake = Intake(read_register(spark, data_dir, "file", "cells"), cells, THIS_YEAR)
+    new_record(spark, "intake").warn("rejected_workbooks", intake.rejected())
+    return read_billing(spark, data_dir).union(intake.billing()).holders()
+
+
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dry run over workbooks: the rejected ones, and the holders whose lines miss their totals."""
     files, register = _restored_files(spark, data_dir), read_register(spark, data_dir, "file")

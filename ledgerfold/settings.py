@@ -1,7 +1,7 @@
 """What a run can be told: the year, the sheets, and how statements are named and look."""
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 STATEMENT_FORMATS = ("txt", "pdf")
 REPORT_FORMATS = ("csv", "xlsx")
@@ -9,11 +9,12 @@ REPORT_FORMATS = ("csv", "xlsx")
 
 @dataclass(frozen=True)
 class Template:
-    """The sponsor's stationery: the fixed text on every page of a PDF statement."""
+    """The sponsor's stationery: the fixed text of every PDF page, and a JPEG picture to lie under it."""
 
     letterhead: tuple[str, ...] = ()
     title: str = "COMPROVANTE DE DESPESAS MÉDICAS"
     closing: tuple[str, ...] = ()
+    background: bytes | None = field(default=None, repr=False)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 
+from ledgerfold.model import ddl
 from ledgerfold.workspace import checkpoint, file_system, qualified
 
 WRITTEN = "written"
@@ -26,8 +27,9 @@ FAILED = "failed"
 STOPPED = "stopped"
 
 Assembler = Callable[[Iterable, BinaryIO], None]
+StopSignal = Callable[[str], bool]
 
-_OUTCOME_COLUMNS = ("file_name", "outcome", "error")
+_OUTCOMES = {"file_name": "string", "outcome": "string", "error": "string"}
 _OUTCOMES_PER_BATCH = 4096
 _BUFFER_BYTES = 1 << 16
 
@@ -44,24 +46,21 @@ def write_documents(
     folder: str,
     assemble: Assembler = concatenate,
     keep_existing: bool = False,
-    stop_before: Callable[[str], bool] | None = None,
+    stop_before: StopSignal | None = None,
 ) -> DataFrame:
     """Write the `piece` values of each `file_name`, in `order`, and return each file's `outcome`.
 
-    A file that cannot be written is `FAILED`, with its `error`, and the others go on. `stop_before` is
-    asked about each file name on the executors; from its first yes on, that task's files are `STOPPED`.
+    Without an order, each file has a single piece and nothing is shuffled. A file that cannot be written is
+    `FAILED`, with its `error`, and the others go on. `stop_before` is asked about each file name on the
+    executors; from its first yes on, that task's files are `STOPPED`.
     """
     folder = qualified(pieces.sparkSession, folder)
     files, path = file_system(folder)
     unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
     writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
-    outcomes = (
-        pieces.select("file_name", *order, "piece")
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", *order)
-        .select("file_name", "piece")
-        .mapInArrow(writer.write_partition, ", ".join(f"{name} string" for name in _OUTCOME_COLUMNS))
-    )
+    if order:
+        pieces = pieces.repartition("file_name").sortWithinPartitions("file_name", *order)
+    outcomes = pieces.select("file_name", "piece").mapInArrow(writer.write_partition, ddl(_OUTCOMES))
     files.create_dir(path)
     files.create_dir(unfinished)
     try:
@@ -77,12 +76,12 @@ class _Writer:
     unfinished: str
     assemble: Assembler
     keep_existing: bool
-    stop_before: Callable[[str], bool] | None
+    stop_before: StopSignal | None
 
     def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcomes = self._outcomes(row for batch in batches for row in zip(*batch.to_pydict().values()))
-        while chunk := list(islice(outcomes, _OUTCOMES_PER_BATCH)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.utf8()) for c in zip(*chunk)], list(_OUTCOME_COLUMNS))
+        for chunk in batched(outcomes, _OUTCOMES_PER_BATCH):
+            yield pa.record_batch([pa.array(column, pa.utf8()) for column in zip(*chunk)], list(_OUTCOMES))
 
     def _outcomes(self, pieces: Iterable[tuple]) -> Iterator[tuple[str, str, str | None]]:
         files, path = file_system(self.folder)

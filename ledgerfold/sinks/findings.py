@@ -22,13 +22,13 @@ class RunRecord:
         """Write a table of the run and return it as read back."""
         return write_table(rows, f"{self.folder}/{name}")
 
-    def warn(self, name: str, findings: DataFrame) -> DataFrame:
+    def warn(self, name: str, findings: DataFrame, otherwise: str = "none") -> DataFrame:
         """Keep a table of findings, and log how many there are and where."""
         kept = self.keep(name, findings)
         if found := kept.count():
             log.warning("%s: %d, listed in %s/%s", name, found, self.folder, name)
         else:
-            log.info("%s: none", name)
+            log.info("%s: %s", name, otherwise)
         return kept
 
     def note(self, name: str, figures: DataFrame) -> Row:

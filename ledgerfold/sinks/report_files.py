@@ -55,7 +55,7 @@ _TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
 
 def _xlsx_row() -> Column:
     def escaped(column: str) -> Column:
-        text = F.regexp_replace(column, r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]", " ")
+        text = F.regexp_replace(column, r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]", " ")
         for plain, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"), ("_x", "_x005F_x")):
             text = F.replace(text, F.lit(plain), F.lit(entity))
         return text
@@ -86,19 +86,20 @@ def assemble_xlsx(rows: Iterable[str | None], file: BinaryIO, rows_per_tab: int
 
 
 def _package_parts(tabs: Sequence[int]) -> dict[str, str]:
-    def links(*targets: tuple[int, str, str]) -> str:
-        entries = "".join(f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{path}"/>' for n, kind, path in targets)
-        return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{entries}</Relationships>'
+    def links(kind: str, *paths: str) -> str:
+        entries = [f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{p}"/>' for n, p in enumerate(paths, 1)]
+        return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{"".join(entries)}</Relationships>'
 
     def content_type(path: str, kind: str) -> str:
         return f'<Override PartName="/xl/{path}" ContentType="{_CONTENT}officedocument.spreadsheetml.{kind}+xml"/>'
 
+    sheets = [f"sheet{n}.xml" for n in tabs]
     names = "".join(f'<sheet name="Relatório {n}" sheetId="{n}" r:id="r{n}"/>' for n in tabs)
-    types = content_type("workbook.xml", "sheet.main") + "".join(content_type(f"sheet{n}.xml", "worksheet") for n in tabs)
+    types = content_type("workbook.xml", "sheet.main") + "".join(content_type(path, "worksheet") for path in sheets)
     return {
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(*[(n, "worksheet", f"sheet{n}.xml") for n in tabs]),
-        "_rels/.rels": links((1, "officeDocument", "xl/workbook.xml")),
+        "xl/_rels/workbook.xml.rels": links("worksheet", *sheets),
+        "_rels/.rels": links("officeDocument", "xl/workbook.xml"),
         "[Content_Types].xml": (
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
             f'<Default Extension="rels" ContentType="{_CONTENT}package.relationships+xml"/>{types}</Types>'

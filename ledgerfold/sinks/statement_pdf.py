@@ -4,6 +4,7 @@ Spark expressions typeset each leaf into the drawing commands of one PDF page. P
 pages in the objects and the index that the format asks for. Lengths are points from the lower left corner.
 """
 
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterable
@@ -29,20 +30,23 @@ _REGULAR, _BOLD = "F1", "F2"
 _DIGIT_EM, _SEPARATOR_EM, _CAPITAL_EM = 0.556, 0.278, 0.72
 
 _FONT = "<</Type/Font/Subtype/Type1/BaseFont/{}/Encoding/WinAnsiEncoding>>"
-_FONTS = f"<</{_REGULAR}{_FONT.format('Helvetica')}/{_BOLD}{_FONT.format('Helvetica-Bold')}>>"
+_FONTS = f"/Font<</{_REGULAR}{_FONT.format('Helvetica')}/{_BOLD}{_FONT.format('Helvetica-Bold')}>>"
 
 
-def _text(text: Column | str, x: Column | int, y: Column | int, size: int, font: Column | str = _REGULAR, end: int = RIGHT) -> Column:
-    """The commands that draw one line of text, narrowed if it would otherwise run past `end`."""
-    text, x = F.lit(text), F.lit(x)
-    natural_width = F.greatest(F.length(text), F.lit(1)) * (size * _CAPITAL_EM)
-    percent = F.least(F.floor((end - x) * 100 / natural_width), F.lit(100))
+def _draw(text: Column, x: Column | int, y: Column | int, size: int, font: Column | str, width: Column) -> Column:
+    """The commands that draw one line of text, at `width` percent of its natural width."""
     escaped = F.regexp_replace(on_one_line(text), r"[\\()]", r"\\$0")
-    return F.format_string(f"BT/%s {size} Tf %s Tz %s %s Td(%s)Tj ET\n", F.lit(font), percent, x, F.lit(y), escaped)
+    parts = ["BT/", font, f" {size} Tf ", width, " Tz ", x, " ", y, " Td(", escaped, ")Tj ET\n"]
+    return F.concat(*map(F.lit, parts))
 
 
-def _rule(y: Column) -> Column:
-    return F.format_string(f"{LEFT} %1$s m {RIGHT} %1$s l S\n", y)
+def _from_left(
+    text: Column | str, x: int, y: Column | int, size: int, font: Column | str = _REGULAR, end: int = RIGHT
+) -> Column:
+    """Text that starts at `x`, narrowed if it would otherwise run past `end`."""
+    text = F.lit(text)
+    fitting = F.floor(F.try_divide(F.lit(100 * (end - x) / (size * _CAPITAL_EM)), F.length(text)))
+    return _draw(text, x, y, size, font, F.least(fitting, F.lit(100)))
 
 
 def _table_row(row: Column, place: Column) -> Column:
@@ -50,58 +54,86 @@ def _table_row(row: Column, place: Column) -> Column:
     baseline = bottom + 7
     font = F.when(row["kind"] == "line", _REGULAR).otherwise(_BOLD)
     amount = row["col3"]
-    narrow = F.regexp_count(amount, F.lit("[-., ]"))
-    ems = F.when(row["kind"] == "heading", _CAPITAL_EM).otherwise(_DIGIT_EM) * (F.length(amount) - narrow) + _SEPARATOR_EM * narrow
+    wide = F.length(F.translate(amount, "-., ", ""))
+    wide_em = F.when(row["kind"] == "heading", _CAPITAL_EM).otherwise(_DIGIT_EM)
+    amount_x = AMOUNT_END - (wide * wide_em + (F.length(amount) - wide) * _SEPARATOR_EM) * TABLE_SIZE
     return F.concat(
-        _text(row["col1"], NAME_X, baseline, TABLE_SIZE, font, end=CODE_X),
-        _text(row["col2"], CODE_X, baseline, TABLE_SIZE, font, end=CODE_END),
-        _text(amount, (AMOUNT_END - ems * TABLE_SIZE).cast("decimal(6,1)"), baseline, TABLE_SIZE, font, end=2 * PAGE_WIDTH),
+        _from_left(row["col1"], NAME_X, baseline, TABLE_SIZE, font, end=CODE_X),
+        _from_left(row["col2"], CODE_X, baseline, TABLE_SIZE, font, end=CODE_END),
+        _draw(amount, amount_x.cast("decimal(6,1)"), baseline, TABLE_SIZE, font, F.lit(100)),
         _rule(bottom),
     )
 
 
+def _rule(y: Column) -> Column:
+    return F.concat(F.lit(f"{LEFT} "), y, F.lit(f" m {RIGHT} "), y, F.lit(" l S\n"))
+
+
 def leaf_commands(template: Template) -> Column:
-    """The drawing commands of one of `statements.leaves`, on the sponsor's template."""
-    stationery = [
-        *[_text(line, LEFT, LETTERHEAD_TOP - n * LINE_HEIGHT, 11, _BOLD) for n, line in enumerate(template.letterhead)],
-        _text(template.title, LEFT, TITLE_Y, 13, _BOLD),
-        *[_text(line, LEFT, CLOSING_TOP - n * LINE_HEIGHT, 10) for n, line in enumerate(template.closing)],
-    ]
-    place = F.format_string("%s (%s/%s)", section_title(), "leaf_no", "n_leaves")
+    """The drawing commands of one of `statements.leaves`, with the fixed text of the sponsor's template."""
+
+    def paragraph(lines: Iterable[Column | str], top: int, size: int, font: str = _REGULAR) -> list[Column]:
+        return [_from_left(line, LEFT, top - n * LINE_HEIGHT, size, font) for n, line in enumerate(lines)]
+
+    holder = [F.concat(F.lit("NOME: "), "header_name"), F.concat(F.lit("CPF: "), "header_id")]
     return F.concat_ws(
         "",
-        *stationery,
-        _text(F.col("header_year"), LEFT, TITLE_Y - LINE_HEIGHT, 12),
-        _text(F.concat(F.lit("NOME: "), "header_name"), LEFT, HOLDER_Y, 11),
-        _text(F.concat(F.lit("CPF: "), "header_id"), LEFT, HOLDER_Y - LINE_HEIGHT, 11),
+        *paragraph(template.letterhead, LETTERHEAD_TOP, 11, _BOLD),
+        *paragraph([template.title, F.col("header_year")], TITLE_Y, 12, _BOLD),
+        *paragraph(holder, HOLDER_Y, 11),
         _rule(F.lit(TABLE_TOP)),
         F.transform("rows", _table_row),
-        _text(place, LEFT, FOOTER_Y, 8),
+        *paragraph(template.closing, CLOSING_TOP, 10),
+        *paragraph([F.format_string("%s (%s/%s)", section_title(), "leaf_no", "n_leaves")], FOOTER_Y, 8),
     )
 
 
-def assemble_pdf(pages: Iterable[str], file: BinaryIO) -> None:
-    """Write a PDF from its pages' commands. The standard fonts show what is not Western European as '?'."""
-    offsets = []
+def image_object(jpeg: bytes) -> bytes:
+    """A JPEG picture as a PDF object. PDF embeds JPEG as it is, but must be told its size and colours."""
+    place = 2
+    while jpeg.startswith(b"\xff\xd8") and place + 10 <= len(jpeg):
+        marker, length, _, height, width, colours = struct.unpack_from(">HHBHHB", jpeg, place)
+        if 0xFFC0 <= marker <= 0xFFC2 and colours in (1, 3):
+            space = "DeviceGray" if colours == 1 else "DeviceRGB"
+            picture = f"/Subtype/Image/Width {width}/Height {height}/ColorSpace/{space}/BitsPerComponent 8"
+            return _stream(f"{picture}/Filter/DCTDecode", jpeg)
+        place += 2 + length
+    raise ValueError("The template's background must be a grey or RGB JPEG picture")
+
 
-    def add(body: bytes) -> None:
-        offsets.append(file.tell())
-        file.write(b"%d 0 obj\n%s\nendobj\n" % (len(offsets) + 1, body))
+def _stream(entries: str, content: bytes) -> bytes:
+    return f"<<{entries}/Length {len(content)}>>\nstream\n".encode() + content + b"\nendstream"
+
+
+def assemble_pdf(pages: Iterable[str], file: BinaryIO, background: bytes | None = None) -> None:
+    """Write a PDF from its pages' commands, each over the `image_object` in `background` if there is one.
+
+    The standard fonts know Western European letters only; any other is shown as '?'.
+    """
+    # Object 1, the list of pages, is written last, when the pages are known.
+    offsets = {1: 0}
+
+    def add(body: bytes, number: int | None = None) -> int:
+        number = number or len(offsets) + 1
+        offsets[number] = file.tell()
+        file.write(b"%d 0 obj\n%s\nendobj\n" % (number, body))
+        return number
 
-    # Object 1 is the list of pages, which comes last; 2 is the catalog; then each page follows its content.
     file.write(b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n")
-    add(b"<</Type/Catalog/Pages 1 0 R>>")
+    resources, underlay, kids = _FONTS, "", []
+    if background:
+        resources += f"/XObject<</Paper {add(background)} 0 R>>"
+        underlay = f"q {PAGE_WIDTH} 0 0 {PAGE_HEIGHT} 0 0 cm/Paper Do Q\n"
     for commands in pages:
-        content = zlib.compress(unicodedata.normalize("NFC", commands).encode("cp1252", "replace"))
-        add(b"<</Length %d/Filter/FlateDecode>>\nstream\n%s\nendstream" % (len(content), content))
-        add(b"<</Type/Page/Parent 1 0 R/Contents %d 0 R>>" % (len(offsets) + 1))
-    page_numbers = range(4, len(offsets) + 2, 2)
-    offsets.insert(0, file.tell())
-    file.write(
-        f"1 0 obj\n<</Type/Pages/Count {len(page_numbers)}/Kids[{' '.join(f'{n} 0 R' for n in page_numbers)}]"
-        f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]/Resources<</Font{_FONTS}>>>>\nendobj\n".encode()
-    )
+        encoded = unicodedata.normalize("NFC", underlay + commands).encode("cp1252", "replace")
+        content = add(_stream("/Filter/FlateDecode", zlib.compress(encoded)))
+        kids.append(add(b"<</Type/Page/Parent 1 0 R/Contents %d 0 R>>" % content))
+    listed = " ".join(f"{kid} 0 R" for kid in kids)
+    shared = f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]/Resources<<{resources}>>"
+    add(f"<</Type/Pages/Count {len(kids)}/Kids[{listed}]{shared}>>".encode(), number=1)
+    catalog = add(b"<</Type/Catalog/Pages 1 0 R>>")
+
     index, size = file.tell(), len(offsets) + 1
     file.write(b"xref\n0 %d\n0000000000 65535 f \n" % size)
-    file.write(b"".join(b"%010d 00000 n \n" % offset for offset in offsets))
-    file.write(b"trailer\n<</Size %d/Root 2 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (size, index))
+    file.write(b"".join(b"%010d 00000 n \n" % offset for offset in offsets.values()))
+    file.write(b"trailer\n<</Size %d/Root %d 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (size, catalog, index))

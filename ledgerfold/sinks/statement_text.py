@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.text import on_one_line
 from ledgerfold.operators.statements import SUMMARY
 
+ROWS_PER_LEAF = 500
+
 SECTION_TITLES = {
     SUMMARY: "RESUMO",
     "consult": "CONSULTAS",

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold import model
-from ledgerfold.operators.skew import filter_blocks
-from ledgerfold.sources.tables import small_table
+from ledgerfold.frames import small_table
+from ledgerfold.operators.skew import filter_tiles, splittable
 from ledgerfold.workspace import file_system, qualified, write_table
 
 _SNAPSHOT = "-snapshot"
@@ -40,6 +40,9 @@ class Table:
 class Store:
     """Tables in one folder that change together. Every update writes all of them, if only with no rows."""
 
+    # The number of updates that a reader has to combine at most.
+    compact_after = 32
+
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
         self.spark = spark
         self.folder = qualified(spark, folder)
@@ -54,16 +57,13 @@ class Store:
         commits = self._commits()
         rows = self._history(table, commits)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        owner = table.belongs_to or table
-        if owner.key and len(commits) > 1:
-            later = self._history(owner, commits[1:]).select(*[F.col(c).alias(f"later_{c}") for c in (*owner.key, "commit")])
-            replaced = [F.col("later_commit") > F.col("commit"), *[F.col(f"later_{c}") == F.col(c) for c in owner.key]]
-            if table.belongs_to:
-                outdated = self._history(owner, commits[:-1]).join(later, replaced, "left_semi")
-                rows = filter_blocks(rows, outdated.select(*owner.key, "commit"), keep=False)
-            else:
-                rows = rows.join(later, replaced, "left_anti")
+            rows = rows.join(splittable(among), among.columns, "left_semi")
+        if table.belongs_to and len(commits) > 1:
+            owner = table.belongs_to
+            outdated = self._join_later(self._history(owner, commits[:-1]), owner, commits, "left_semi")
+            rows = filter_tiles(rows, outdated.select(*owner.key, "commit"), keep=False)
+        elif table.key and len(commits) > 1:
+            rows = self._join_later(rows, table, commits, "left_anti")
         return rows.select(*table.columns)
 
     @contextmanager
@@ -71,6 +71,8 @@ class Store:
         """Write the tables within the block. Until it ends, `read` gives them as they were."""
         with self._commit(self.next_version()) as update:
             yield update
+        if len(self._commits()) > self.compact_after:
+            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, so that readers can skip all updates before it."""
@@ -92,17 +94,25 @@ class Store:
     def _commits(self) -> list[str]:
         """The finished updates that a reader needs, oldest first."""
         files, path = file_system(f"{self.folder}/commits")
-        commits = sorted(entry.base_name for entry in files.get_file_info(FileSelector(path, allow_not_found=True)))
+        entries = files.get_file_info(FileSelector(path, allow_not_found=True))
+        commits = sorted(entry.base_name for entry in entries if entry.base_name.startswith("v"))
         snapshot = max((commit for commit in commits if commit.endswith(_SNAPSHOT)), default=None)
         if snapshot is None:
             return commits
         return [snapshot, *[commit for commit in commits if _version(commit) > _version(snapshot)]]
 
+    def _join_later(self, rows: DataFrame, table: Table, commits: Sequence[str], how: str) -> DataFrame:
+        """Join stored rows to the later updates of their key."""
+        later = self._history(table, commits[1:]).select(F.struct(*table.key, "commit").alias("later"))
+        same_key = [F.col("later")[column] == F.col(column) for column in table.key]
+        return rows.join(later, [*same_key, F.col("later.commit") > F.col("commit")], how)
+
     def _history(self, table: Table, commits: Sequence[str]) -> DataFrame:
         schema, base = model.ddl({**table.columns, "commit": "string"}), f"{self.folder}/{table.name}"
         if not commits:
             return small_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/commit={c}" for c in commits])
+        folders = [f"{base}/commit={commit}" for commit in commits]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
 
 class Update:
@@ -115,7 +125,7 @@ class Update:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a table's new and changed rows, and return them as read back."""
-        typed = rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items()])
+        typed = rows.select(*[F.col(name).cast(data_type) for name, data_type in table.columns.items()])
         stored = write_table(typed, f"{self._folder}/{table.name}/commit={self.commit}")
         self.written.add(table.name)
         return stored

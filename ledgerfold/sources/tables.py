@@ -1,15 +1,9 @@
 """The billing tables, which lie in one folder as `<table>.parquet`."""
 
-from collections.abc import Iterable, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgerfold import model
-from ledgerfold.functions.text import code_text
+from ledgerfold.frames import require_columns
 
 REQUIRED_COLUMNS = {
     "workbooks": (*model.REGISTER, "sponsor_id", "sent_as"),
@@ -24,39 +18,10 @@ REQUIRED_COLUMNS = {
 }
 
 
-class MissingColumns(ValueError):
-    """An input lacks columns that a job cannot do without."""
-
-
-def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:
-    present = set(rows.columns)
-    missing = [name for name in required if name not in present]
-    if missing:
-        raise MissingColumns(f"{what} lacks the required columns {', '.join(missing)}")
-    return rows
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table, after a check that names all the columns it lacks."""
     return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), REQUIRED_COLUMNS[table], table)
 
 
-def conform(rows: DataFrame, columns: model.Columns, what: str, defaults: Mapping[str, object]) -> DataFrame:
-    """Bring a caller's DataFrame to a fixed schema, filling in the absent columns that have a default."""
-    require_columns(rows, [name for name in columns if name not in defaults], what)
-    found = {field.name: field.dataType for field in rows.schema}
-    changes = {}
-    for name, wanted in columns.items():
-        if name not in found:
-            changes[name] = F.lit(defaults[name]).cast(wanted)
-        elif found[name].simpleString() != wanted:
-            given = F.col(name)
-            changes[name] = code_text(given, found[name]) if wanted == "string" else given.cast(wanted)
-    return rows.withColumns(changes) if changes else rows
-
-
-def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Iterable] = ()) -> DataFrame:
-    """A few rows as part of the plan itself: the optimizer knows their size, and no task has to load them."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def read_ledgers(spark: SparkSession, data_dir: str, *kinds: str) -> dict[str, DataFrame]:
+    return {kind: read_table(spark, data_dir, f"{kind}_ledger") for kind in kinds}

@@ -1,7 +1,7 @@
 """Many .xlsx workbooks, decoded in parallel into one table of cell rows.
 
-Spark lists the files and shuffles only their paths. Each task then opens its files itself, so the tabs of
-a large workbook can go to several tasks, each of which reads just its part of the archive.
+A *listing* is a table of `workbook_id`, `path` and `length`. Only the listing is shuffled; each task opens
+its files itself, so the tabs of a large workbook can be shared out among several tasks.
 """
 
 import io
@@ -9,19 +9,21 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerfold import model
-from ledgerfold.operators.skew import filter_blocks
-from ledgerfold.sources import xlsx
+from ledgerfold.operators.skew import filter_tiles
+from ledgerfold.sources.xlsx import NULL_TEXTS, sheet_rows
 from ledgerfold.workspace import file_system, new_folder, write_table
 
 BYTES_PER_SHARE = 1 << 19
-MAX_SHARES = 16
+MAX_SHARES = 12
 BYTES_PER_TASK = 1 << 25
 ROWS_PER_BATCH = 8192
 
@@ -29,7 +31,6 @@ LISTING_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup"
 FILE_LOG: model.Columns = {"workbook_id": "bigint", "path": "string", "error": "string"}
 
 _DECODED: model.Columns = {**model.CELL_ROWS, "path": "string", "n_rows": "bigint", "error": "string"}
-_DECODED_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.utf8(), pa.list_(pa.utf8()), pa.utf8(), pa.int64(), pa.utf8())
 
 
 @dataclass(frozen=True)
@@ -45,77 +46,91 @@ class DecodedWorkbooks:
 
 
 def identified_by_name(files: DataFrame) -> DataFrame:
-    """Give the rows of a `binaryFile` source the workbook ID that their file name starts with."""
+    """The listing of a `binaryFile` source whose file names start with the workbook's ID."""
     leading_number = F.regexp_extract("path", r"/(-?[0-9]+)[^/]*$", 1)
     return files.select(leading_number.try_cast("bigint").alias("workbook_id"), "path", "length")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The .xlsx files in and below a folder, named like `1042.xlsx` or `1042_health plan.xlsx`."""
+    """The listing of the .xlsx files in and below a folder, named like `1042.xlsx` or `1042_health.xlsx`."""
     return identified_by_name(spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(folder))
 
 
 def list_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """Files of any name, by workbook ID. A path that does not exist is an error."""
-    listings = [
-        spark.read.format("binaryFile").load(path).select(F.lit(i).cast("bigint").alias("workbook_id"), "path", "length")
-        for i, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, listings)
+    """The listing of files of any name, given by workbook ID. A path that does not exist is an error."""
 
+    def listed(workbook_id: int, path: str) -> DataFrame:
+        file = spark.read.format("binaryFile").load(path)
+        return file.select(F.lit(workbook_id).cast("bigint").alias("workbook_id"), "path", "length")
 
-def decode_workbooks(files: DataFrame, null_texts: frozenset[str] = xlsx.NULL_TEXTS) -> DecodedWorkbooks:
+    return reduce(DataFrame.union, [listed(*entry) for entry in paths.items()])
+
+
+def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS) -> DecodedWorkbooks:
     """Decode listed files once, into a table in the shared folder.
 
     A workbook is read whole or not at all: it gives no rows if any of its tabs is damaged, or if two files
     claim its ID. Trouble with the storage itself is no verdict on a file; it fails the task, to be retried.
     """
-    spark = files.sparkSession
-    shares = F.least(F.floor(F.col("length") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
-    size, n_shares = files.agg(F.sum("length"), F.sum(shares)).first()
-    tasks = min(max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / BYTES_PER_TASK)), n_shares or 1)
-    decoded = (
-        files.select("workbook_id", "path", shares.alias("shares"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
-        .repartition(tasks)
-        .mapInArrow(partial(_decode, null_texts=null_texts), model.ddl(_DECODED))
-        .withColumn("part", F.when(F.col("path").isNull(), "cells").otherwise("log"))
-    )
-    decoded = write_table(decoded, new_folder(spark, "workbook-cells"), "part")
+    schema = StructType.fromDDL(model.ddl(_DECODED))
+    decode = partial(_decode, schema=to_arrow_schema(schema), null_texts=null_texts)
+    part = F.when(F.col("path").isNull(), "cells").otherwise("log")
+    decoded = _shared_out(listing).mapInArrow(decode, schema).withColumn("part", part)
+    decoded = write_table(decoded, new_folder(listing.sparkSession, "workbook-cells"), "part")
 
     doubled = F.when(F.min("path") != F.max("path"), "several files have this workbook's ID")
     log = (
         decoded.where(F.col("part") == "log")
         .groupBy("workbook_id", F.when(F.col("workbook_id").isNull(), F.col("path")))
-        .agg(F.min("path").alias("path"), F.coalesce(F.min("error"), doubled).alias("error"), F.sum("n_rows").alias("n_rows"))
+        .agg(
+            F.min("path").alias("path"),
+            F.coalesce(F.min("error"), doubled).alias("error"),
+            F.sum("n_rows").alias("n_rows"),
+        )
     )
     cells = decoded.where(F.col("part") == "cells").select(*model.CELL_ROWS)
     half_read = log.where(F.col("error").isNotNull() & (F.col("n_rows") > 0)).select("workbook_id")
     if not half_read.isEmpty():
-        cells = filter_blocks(cells, half_read, keep=False)
+        cells = filter_tiles(cells, half_read, keep=False)
     return DecodedWorkbooks(cells, log.select(*FILE_LOG))
 
 
-def _decode(batches: Iterator[pa.RecordBatch], null_texts: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for share in batch.to_pylist() for row in _share_rows(**share, null_texts=null_texts))
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _DECODED_TYPES)]
-        yield pa.RecordBatch.from_arrays(columns, list(_DECODED))
+def _shared_out(listing: DataFrame) -> DataFrame:
+    """One row per `share` of a file's tabs, dealt out to as many tasks as the files' bytes call for."""
+    shares = F.least(F.floor(F.col("length") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
+    size, n_shares = listing.agg(F.sum("length"), F.sum(shares)).first()
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil((size or 0) / BYTES_PER_TASK))
+    share = F.explode(F.sequence(F.lit(0), shares - 1))
+    dealt = listing.select("workbook_id", "path", shares.alias("shares"), share.alias("share"))
+    return dealt.repartition(min(tasks, n_shares or 1))
 
 
-def _share_rows(workbook_id: int | None, path: str, shares: int, share: int, null_texts: frozenset[str]) -> Iterator[tuple]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, null_texts: frozenset[str]
+) -> Iterator[pa.RecordBatch]:
+    shares = (share for batch in batches for share in batch.to_pylist())
+    rows = (row for share in shares for row in _share_rows(**share, null_texts=null_texts))
+    for chunk in batched(rows, ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
+def _share_rows(
+    workbook_id: int | None, path: str, shares: int, share: int, null_texts: frozenset[str]
+) -> Iterator[tuple]:
     """The cell rows of one task's tabs of a file, and after them one log row."""
-    n_rows, error = 0, None
     files, location = file_system(path)
     with files.open_input_file(location) as stored:
-        content = io.BytesIO(stored.read()) if shares == 1 else stored
-        try:
-            if workbook_id is None:
-                raise ValueError("the file name does not start with a workbook ID")
-            for row in xlsx.sheet_rows(content, slice(share, None, shares), null_texts):
-                n_rows += 1
-                yield workbook_id, *row, None, None, None
-        except (OSError, MemoryError):
-            raise
-        except Exception as fault:
-            error = f"{type(fault).__name__}: {fault}"
+        content = io.BytesIO(stored.read())
+    n_rows, error = 0, None
+    try:
+        if workbook_id is None:
+            raise ValueError("the file name does not start with a workbook ID")
+        for row in sheet_rows(content, slice(share, None, shares), null_texts):
+            n_rows += 1
+            yield workbook_id, *row, None, None, None
+    except MemoryError:
+        raise
+    except Exception as fault:
+        # Damage can surface as almost any exception of the zip, zlib and XML readers.
+        error = f"{type(fault).__name__}: {fault}"
     yield workbook_id, None, None, None, None, path, n_rows, error

@@ -22,7 +22,9 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 SheetRow = tuple[int, int, str, list[str | None]]
 
 
-def sheet_rows(file: BinaryIO, sheets: slice = slice(None), null_texts: frozenset[str] = NULL_TEXTS) -> Iterator[SheetRow]:
+def sheet_rows(
+    file: BinaryIO, sheets: slice = slice(None), null_texts: frozenset[str] = NULL_TEXTS
+) -> Iterator[SheetRow]:
     """Yield (sheet_no, row_idx, sheet, cells) for each row with a value, from a slice of the tabs."""
     with ZipFile(file) as archive:
         book_path = next(path for kind, path in _links(archive, "").values() if kind == "officeDocument")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import one_row_each
 from ledgerfold.functions.money import AMOUNT, TOTAL, total_of
 from ledgerfold.model import LEDGER_ORDER, SHEET
 from ledgerfold.operators import dental
-from ledgerfold.operators.skew import fill_down, filter_blocks
+from ledgerfold.operators.skew import fill_down, filter_tiles
 from ledgerfold.sinks.store import Table, Update
 from ledgerfold.streaming.maintained import MaintainedStore
 from ledgerfold.workspace import checkpoint
@@ -43,7 +44,7 @@ class LiveDentalTotals(MaintainedStore):
 
     def apply(self, changes: DataFrame, update: Update) -> None:
         arrived = update.write(ROWS, changes)
-        stored = filter_blocks(self.read(ROWS), arrived.select(*SHEET).distinct(), keep=True)
+        stored = filter_tiles(self.read(ROWS), arrived.select(*SHEET).distinct(), keep=True)
         movements = checkpoint(_summed(_movements(stored, arrived)))
         known = self.read(FAMILY_TOTALS, among=movements.select(*dental.FAMILY))
         update.write(FAMILY_TOTALS, _summed(movements.unionByName(known)))
@@ -57,12 +58,13 @@ def _movements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     rows = stored.withColumn("before", F.col("opens")).withColumn("was_stored", F.lit(True))
     rows = rows.unionByName(arrived, allowMissingColumns=True).withColumn("now", F.col("opens"))
     lines = fill_down(rows, "before", "now").where(F.col("opens").isNull())
-    before = F.when(F.col("was_stored"), F.col("before"))
+    now, before = F.col("now"), F.when(F.col("was_stored"), F.col("before"))
+    movements = one_row_each((now, 1, F.col("amount")), (before, -1, -F.col("amount")))
     return (
-        lines.where(~F.col("now").eqNullSafe(before))
-        .select("amount", F.stack(F.lit(2), F.col("now"), F.lit(1), before, F.lit(-1)).alias("section", "n_lines"))
+        lines.where(~now.eqNullSafe(before))
+        .select(movements.alias("section", "n_lines", "amount"))
         .where(F.col("section").isNotNull())
-        .select("section.section_name", "section.section_id", "n_lines", (F.col("amount") * F.col("n_lines")).alias("amount"))
+        .select("section.section_name", "section.section_id", "n_lines", "amount")
     )
 
 

@@ -12,6 +12,8 @@ from ledgerfold.streaming.maintained import MaintainedRollup
 
 _SHEET = {"workbook_id": "bigint", "sheet_idx": "int"}
 _INTAKE = {"sponsor_id": "bigint", "day": "date", "n_rows": "bigint", "unusable": "bigint", "amount": TOTAL}
+_REVISION = {**_SHEET, "revision": "int"}
+_SIZE = {"n_rows": "bigint", "amount": TOTAL}
 _SECONDS_PER_DAY = 86_400
 
 
@@ -32,10 +34,10 @@ class LiveHolderTotals(MaintainedRollup):
     rollup = HOLDER_TOTALS
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return health.elect_holders(stream)
+        return health.elect_holders(stream).replace("", None, "holder_id")
 
     def roll_up(self, parts: DataFrame) -> DataFrame:
-        return health.holder_totals(parts.where(F.col("holder_id") != ""))
+        return health.holder_totals(parts)
 
     def totals(self) -> DataFrame:
         return super().totals().select(*health.HEALTH_TOTAL_COLUMNS)
@@ -67,18 +69,16 @@ class DailyIntake(MaintainedRollup):
         super().apply(changes.join(self._sponsors, "workbook_id", "left"), update)
 
     def roll_up(self, parts: DataFrame) -> DataFrame:
-        return (
-            parts.where(F.col("sponsor_id").isNotNull())
-            .groupBy("sponsor_id", "day")
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("unusable").alias("unusable"), total_of("amount").alias("amount"))
+        return parts.groupBy("sponsor_id", "day").agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("unusable").alias("unusable"), total_of("amount").alias("amount")
         )
 
 
 class LatestReissues(MaintainedRollup):
     """The highest revision of each corrected sheet, in whatever order and however often its rows arrive."""
 
-    parts = Table("revisions", {**_SHEET, "revision": "int", "n_rows": "bigint", "amount": TOTAL}, key=(*SHEET, "revision"))
-    rollup = Table("sheets", {**_SHEET, "revision": "int", "revisions": "bigint", "n_rows": "bigint", "amount": TOTAL}, key=SHEET)
+    parts = Table("revisions", _REVISION | _SIZE, key=(*SHEET, "revision"))
+    rollup = Table("sheets", _REVISION | {"revisions": "bigint"} | _SIZE, key=SHEET)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (

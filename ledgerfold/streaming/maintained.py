@@ -50,7 +50,8 @@ class MaintainedRollup(MaintainedStore):
     """Totals over `parts` that a streaming aggregation keeps revising.
 
     A revised part can move to another total, so the totals that it left and joined are both computed again
-    from their stored parts. A total left without parts is stored with null figures, and not shown.
+    from their stored parts. A part whose total has a null key counts nowhere. A total left without parts is
+    stored with null figures, and not shown.
     """
 
     parts: Table
@@ -67,7 +68,7 @@ class MaintainedRollup(MaintainedStore):
         part_key, total_key = list(self.parts.key), list(self.rollup.key)
         revised = update.write(self.parts, changes)
         before = self.read(self.parts, among=revised.select(part_key))
-        touched = revised.select(total_key).union(before.select(total_key)).distinct()
+        touched = revised.select(total_key).union(before.select(total_key)).dropna().distinct()
         unchanged = self.read(self.parts, among=touched).join(revised, part_key, "left_anti")
         update.write(self.rollup, touched.join(self.roll_up(revised.unionByName(unchanged)), total_key, "left"))
 

@@ -1,12 +1,10 @@
 """Backfills: stored billing data delivered to a job again, batch by batch, in its order of arrival."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.model import SHEET
-from ledgerfold.operators.skew import block_salt, join_salted, number_rows, salts_in_use
+from ledgerfold.operators.skew import join_salted, number_rows, salts_in_use, tile_salt
 from ledgerfold.sinks.documents import require_written, write_documents
 from ledgerfold.streaming.maintained import MaintainedStore
 from ledgerfold.streaming.workbook_stream import watch_folder
@@ -29,40 +27,32 @@ def arrival_batches(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
 
 def sheet_batches(ledger: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
     """A ledger in batches of whole sheets, in the order in which their last rows arrived."""
-    sheets = ledger.groupBy(*SHEET).agg(F.max("received_at").alias("complete_at"), salts_in_use(block_salt()))
+    sheets = ledger.groupBy(*SHEET).agg(F.max("received_at").alias("complete_at"), salts_in_use(tile_salt()))
     sheets = number_rows(sheets, [], ["complete_at", *SHEET], "place")
     batch = F.floor((F.col("place") - 1) * batches / max(sheets.count(), 1))
-    assigned = join_salted(ledger, sheets.select(*SHEET, "salts", batch.alias("batch")), SHEET, block_salt())
+    assigned = join_salted(ledger, sheets.select(*SHEET, "salts", batch.alias("batch")), SHEET, tile_salt())
     stored = write_table(assigned, new_folder(ledger.sparkSession, "sheet-batches"), "batch")
     return [stored.where(F.col("batch") == n).drop("batch") for n in range(batches)]
 
 
 def export_workbooks(stored_files: DataFrame, folder: str) -> None:
     """Write the `content` of stored workbooks to a folder, each as `<workbook_id>.xlsx`."""
-    named = stored_files.select(F.format_string("%d.xlsx", "workbook_id").alias("file_name"), F.col("content").alias("piece"))
-    require_written(write_documents(named, [], folder))
+    name = F.concat(F.col("workbook_id").cast("string"), F.lit(".xlsx"))
+    pieces = stored_files.select(name.alias("file_name"), F.col("content").alias("piece"))
+    require_written(write_documents(pieces, [], folder))
 
 
 def replay_rows(rows: DataFrame, job: MaintainedStore, batches: int = BATCHES) -> None:
     """Stream a ledger table through a job, which is stopped after each batch and restarted for the next."""
-    spark = rows.sparkSession
-    _replay(
-        arrival_batches(rows, batches),
-        lambda batch, inbox: batch.write.mode("append").parquet(inbox),
-        lambda inbox: spark.readStream.schema(rows.schema).parquet(inbox),
-        job,
-    )
+    inbox = new_folder(job.spark, "inbox")
+    for batch in arrival_batches(rows, batches):
+        batch.write.mode("append").parquet(inbox)
+        job.start(job.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 
 def replay_workbooks(stored_files: DataFrame, job: MaintainedStore, batches: int = BATCHES) -> None:
     """As `replay_rows`, for a table of .xlsx files."""
-    _replay(arrival_batches(stored_files, batches), export_workbooks, lambda inbox: watch_folder(job.spark, inbox), job)
-
-
-def _replay(
-    batches: list[DataFrame], deliver: Callable[[DataFrame, str], None], watch: Callable[[str], DataFrame], job: MaintainedStore
-) -> None:
     inbox = new_folder(job.spark, "inbox")
-    for batch in batches:
-        deliver(batch, inbox)
-        job.start(watch(inbox)).awaitTermination()
+    for batch in arrival_batches(stored_files, batches):
+        export_workbooks(batch, inbox)
+        job.start(watch_folder(job.spark, inbox)).awaitTermination()

@@ -16,8 +16,12 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of workbooks that arrive in a folder. Senders must move finished files into it."""
-    return identified_by_name(spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**LISTING_OPTIONS).load(folder))
+    """The stream of workbooks that arrive in a folder. Senders must move finished files into it.
+
+    A moved file keeps its date, so Spark's default of skipping files older than a week is lifted.
+    """
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**LISTING_OPTIONS)
+    return identified_by_name(source.option("maxFileAge", "3650d").load(folder))
 
 
 class WorkbookIntake(MaintainedStore):
@@ -31,7 +35,9 @@ class WorkbookIntake(MaintainedStore):
 
     def apply(self, changes: DataFrame, update: Update) -> None:
         decoded = decode_workbooks(changes)
-        side_by_side(self.spark, lambda: update.write(INTAKE_LOG, decoded.log), lambda: update.write(CELLS, decoded.cells))
+        side_by_side(
+            self.spark, lambda: update.write(INTAKE_LOG, decoded.log), lambda: update.write(CELLS, decoded.cells)
+        )
 
     def cells(self) -> DataFrame:
         return self.read(CELLS)
@@ -39,12 +45,21 @@ class WorkbookIntake(MaintainedStore):
     def quarantine(self) -> DataFrame:
         return self.read(INTAKE_LOG).where(F.col("error").isNotNull())
 
-    def summary(self) -> DataFrame:
-        """Each arrived workbook with the numbers of sheets, rows and filled cells that are stored of it."""
-        stored = self.cells().groupBy("workbook_id").agg(
-            F.count_distinct("sheet_no").alias("sheets"),
-            F.count("*").alias("n_rows"),
-            F.sum(F.array_size(F.array_compact("cells"))).alias("n_cells"),
+    def summary(self, sent: DataFrame) -> DataFrame:
+        """Each `sent` workbook with the numbers of sheets, rows and filled cells that are stored of it.
+
+        The sender's own list is needed because Spark's file source never shows a file of no bytes.
+        """
+        counts = {
+            "sheets": F.count_distinct("sheet_no"),
+            "n_rows": F.count("*"),
+            "n_cells": F.sum(F.array_size(F.array_compact("cells"))),
+        }
+        stored = self.cells().groupBy("workbook_id").agg(*[count.alias(name) for name, count in counts.items()])
+        logged = self.read(INTAKE_LOG).select("workbook_id", F.col("error").isNull().alias("readable"))
+        return (
+            sent.select("workbook_id")
+            .join(logged, "workbook_id", "left")
+            .join(stored, "workbook_id", "left")
+            .fillna({"readable": False} | dict.fromkeys(counts, 0))
         )
-        arrived = self.read(INTAKE_LOG).select("workbook_id", F.col("error").isNull().alias("readable"))
-        return arrived.join(stored, "workbook_id", "left").fillna(0, ["sheets", "n_rows", "n_cells"])

@@ -55,6 +55,7 @@ SQL = {
     printing.reprint_statements: printing_sql.REPRINT_STATEMENTS,
     printing.annual_statements: printing_sql.ANNUAL_STATEMENTS,
     printing.statements_for_chosen_sheets: printing_sql.STATEMENTS_FOR_CHOSEN_SHEETS,
+    printing.reissue_statements: printing_sql.REISSUE_STATEMENTS,
     printing.statement_run_summary: printing_sql.STATEMENT_RUN_SUMMARY,
     reporting.dental_report: reporting_sql.DENTAL_REPORT,
     reporting.dental_report_summary: reporting_sql.DENTAL_REPORT_SUMMARY,
@@ -102,4 +103,6 @@ def results(request, spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(request, results, query, tables):
-    assert_same_rows(results[query, tables].result(), sql_result(request.getfixturevalue(tables), SQL[query]))
+    expected = sql_result(request.getfixturevalue(tables), SQL[query])
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert_same_rows(results[query, tables].result(), expected)
