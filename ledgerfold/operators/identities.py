@@ -95,8 +95,9 @@ def frequent_ids(ledger: DataFrame, share: float = 0.002) -> DataFrame:
         .where(F.col("tax_id") != "")
         .groupBy(F.col("task") % SKETCH_MERGERS)
         .agg(F.expr(f"approx_top_k_accumulate(tax_id, {tracked})").alias("sketch"), F.count("*").alias("n_rows"))
+        # With a key, a task that has no sketch emits nothing; Spark cannot write out an empty merge.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("valid_rows"))
-        .where(F.col("valid_rows") > 0)
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("tax_id", "n_rows")
     return sketched.select(top, "valid_rows").where(F.col("n_rows") >= 0.75 * share * F.col("valid_rows"))

@@ -95,7 +95,7 @@ _BOUND = f"""{_REQUESTS}, {_HEADERS},
         )
     )"""
 
-_CHECKED = f"""{_BOUND},
+CHECKED_SHEETS = f"""{_BOUND},
     typed AS (
         SELECT * REPLACE ({", ".join(f"{_amount(field)} AS {field}" for field in _AMOUNTS)}) FROM bound
     ), needed AS (
@@ -127,7 +127,7 @@ _CHECKED = f"""{_BOUND},
     )"""
 
 ACCEPTED = {kind: f"(FROM accepted WHERE plan_kind = '{kind}')" for kind in ("health", "dental", "annual")}
-CONSOLIDATED_SHEETS = f"{_CHECKED}, {consolidated(*ACCEPTED.values())}"
+CONSOLIDATED_SHEETS = f"{CHECKED_SHEETS}, {consolidated(*ACCEPTED.values())}"
 
 SELECT_SHEETS = query(_REQUESTS, "SELECT * EXCLUDE (plan_kind) FROM requests")
 
@@ -157,20 +157,20 @@ DETECT_LAYOUT_CHANGES = query(
 )
 
 LOAD_HEALTH_SHEETS = query(
-    _CHECKED,
+    CHECKED_SHEETS,
     """
     SELECT * EXCLUDE (plan_kind, coded, user_id, amount) FROM bound
     WHERE plan_kind = 'health'
         AND workbook_id IN (SELECT workbook_id FROM verdicts WHERE status IN ('ok', 'bad_amount'))""",
 )
 
-LOAD_DENTAL_SHEETS = query(_CHECKED, dental(ACCEPTED["dental"]), "SELECT * EXCLUDE (marker_row) FROM dental_lines")
+LOAD_DENTAL_SHEETS = query(CHECKED_SHEETS, dental(ACCEPTED["dental"]), "SELECT * EXCLUDE (marker_row) FROM dental_lines")
 
-LOAD_ANNUAL_SHEETS = query(_CHECKED, annual(ACCEPTED["annual"]), "SELECT * EXCLUDE (sheet_idx) FROM annual_rows")
+LOAD_ANNUAL_SHEETS = query(CHECKED_SHEETS, annual(ACCEPTED["annual"]), "SELECT * EXCLUDE (sheet_idx) FROM annual_rows")
 
-FIND_UNREADABLE_AMOUNTS = query(_CHECKED, "SELECT * FROM unreadable")
+FIND_UNREADABLE_AMOUNTS = query(CHECKED_SHEETS, "SELECT * FROM unreadable")
 
-CHECK_WORKBOOKS = query(_CHECKED, "SELECT * FROM verdicts")
+CHECK_WORKBOOKS = query(CHECKED_SHEETS, "SELECT * FROM verdicts")
 
 LAND_SHEET_LEDGERS = query(
     CONSOLIDATED_SHEETS,

@@ -4,8 +4,8 @@ SQL cannot open .xlsx files, so these read the workbooks that were sent as cell
 same result when those very workbooks are sent as files.
 """
 
-from ledgerfold.plans.shared_sql import MONTH_COLUMNS, manifest, query, report
-from ledgerfold.plans.sheets_sql import CONSOLIDATED_SHEETS
+from ledgerfold.plans.shared_sql import MONTH_COLUMNS, consolidated, manifest, query, report
+from ledgerfold.plans.sheets_sql import ACCEPTED, CHECKED_SHEETS, CONSOLIDATED_SHEETS
 
 STATEMENTS_FROM_CELLS = query(CONSOLIDATED_SHEETS, manifest(2025), "SELECT * FROM manifest")
 
@@ -25,3 +25,15 @@ DENTAL_REPORTS_FROM_CELLS = query(
         is_separator, name, tax_id, {MONTH_COLUMNS}, total
     FROM report""",
 )
+
+STATEMENT_PDFS_FROM_CELLS = query(
+    CONSOLIDATED_SHEETS,
+    manifest(2025, ids_in_names=False),
+    "SELECT * REPLACE (replace(file_name, '.txt', '.pdf') AS file_name) FROM manifest",
+)
+
+HOLDERS_OF_LEDGERS_AND_CELLS = query(
+    CHECKED_SHEETS,
+    consolidated(*[f"(FROM {kind}_ledger UNION ALL BY NAME {rows})" for kind, rows in ACCEPTED.items()]),
+    "SELECT * FROM holders",
+)
