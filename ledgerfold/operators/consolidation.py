@@ -79,7 +79,7 @@ class Billing:
     def holders_and_lines(self) -> tuple[DataFrame, DataFrame]:
         """`holders` and `lines`, with the work that they have in common done once."""
         holders, lines = self._consolidate_once()
-        return holders, _numbered(lines)
+        return tuple(side_by_side(holders.sparkSession, lambda: checkpoint(holders), lambda: _numbered(lines)))
 
     def accounts(self) -> DataFrame:
         """`holders` with the number and the sum of their lines in each category."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import one_row_each
 from ledgerfold.operators.skew import salt_of, with_group_values
-from ledgerfold.workspace import new_folder, write_table
+from ledgerfold.workspace import work_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _stored(edges: DataFrame) -> DataFrame:
     """A table and not a checkpoint, which would carry over a size estimate that every join squares."""
-    distinct = edges.where(F.col("high") != F.col("low")).distinct()
-    return write_table(distinct, new_folder(edges.sparkSession, "edges"))
+    return work_table(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

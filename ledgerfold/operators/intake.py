@@ -15,7 +15,7 @@ from ledgerfold.operators.headers import LAYOUTS, Layouts, cell_salt
 from ledgerfold.operators.sheet_requests import bind_rows, one_workbook, requested_sheets
 from ledgerfold.operators.skew import join_salted, salts_in_use, tile_salt
 from ledgerfold.settings import RunSettings
-from ledgerfold.workspace import checkpoint, new_folder, write_table
+from ledgerfold.workspace import work_table
 
 # What can be wrong with a workbook. Of several faults, the one listed first is its status.
 FAULTS = ("absent", "sheet_twice", "sheet_missing", "columns_missing", "bad_amount", "no_month")
@@ -93,7 +93,7 @@ class Intake:
         if self._months_required:
             fault = fault.when(sheet_month("sheet") == NO_MONTH, "no_month")
         requests = requested_sheets(self._register, self._cells, self._settings, self._layouts)
-        return checkpoint(requests.drop("header").withColumn("fault", fault))
+        return work_table(requests.drop("header").withColumn("fault", fault), "requested-sheets")
 
     @cached_property
     def _rows(self) -> DataFrame:
@@ -106,13 +106,13 @@ class Intake:
             .withColumns({text: F.when(F.col(field).isNull(), F.col(text)) for field, text in unreadable.items()})
             .withColumn("suspect", F.coalesce(*unreadable.values()).isNotNull())
         )
-        return write_table(rows, new_folder(rows.sparkSession, "bound-rows"), "plan_kind")
+        return work_table(rows, "bound-rows", "plan_kind")
 
     @cached_property
     def _judged(self) -> DataFrame:
         spoiled = self._fatal_rows().select(*SHEET).distinct().withColumn("amount_fault", F.lit("bad_amount"))
         requests = self._requests.drop("columns").join(spoiled, list(SHEET), "left")
-        return checkpoint(_with_verdict(requests, "fault", "amount_fault"))
+        return work_table(_with_verdict(requests, "fault", "amount_fault"), "judged-sheets")
 
     def _rows_of(self, kind: str) -> DataFrame:
         return self._rows.where(F.col("plan_kind") == kind)

@@ -164,7 +164,9 @@ LOAD_HEALTH_SHEETS = query(
         AND workbook_id IN (SELECT workbook_id FROM verdicts WHERE status IN ('ok', 'bad_amount'))""",
 )
 
-LOAD_DENTAL_SHEETS = query(CHECKED_SHEETS, dental(ACCEPTED["dental"]), "SELECT * EXCLUDE (marker_row) FROM dental_lines")
+LOAD_DENTAL_SHEETS = query(
+    CHECKED_SHEETS, dental(ACCEPTED["dental"]), "SELECT * EXCLUDE (marker_row) FROM dental_lines"
+)
 
 LOAD_ANNUAL_SHEETS = query(CHECKED_SHEETS, annual(ACCEPTED["annual"]), "SELECT * EXCLUDE (sheet_idx) FROM annual_rows")
 

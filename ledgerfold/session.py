@@ -9,10 +9,20 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles several hundred classes, many of them twice if only the default hundred are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A year of streaming state does not fit the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
 
@@ -20,6 +30,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """A session on the cluster that `spark-submit` names or, given `local_cores`, on this machine."""
     builder = SparkSession.builder.appName("ledgerfold").config(map=SESSION_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    placement = LOCAL_SETTINGS if local_cores else CLUSTER_SETTINGS
+    return builder.config(map={**placement, **(settings or {})}).getOrCreate()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ledgerfold import model
 from ledgerfold.operators.skew import filter_tiles
 from ledgerfold.sources.xlsx import NULL_TEXTS, sheet_rows
-from ledgerfold.workspace import file_system, new_folder, write_table
+from ledgerfold.workspace import file_system, work_table
 
 BYTES_PER_SHARE = 1 << 19
 MAX_SHARES = 12
@@ -76,7 +76,7 @@ def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS
     decode = partial(_decode, schema=to_arrow_schema(schema), null_texts=null_texts)
     part = F.when(F.col("path").isNull(), "cells").otherwise("log")
     decoded = _shared_out(listing).mapInArrow(decode, schema).withColumn("part", part)
-    decoded = write_table(decoded, new_folder(listing.sparkSession, "workbook-cells"), "part")
+    decoded = work_table(decoded, "workbook-cells", "part")
 
     doubled = F.when(F.min("path") != F.max("path"), "several files have this workbook's ID")
     log = (

@@ -8,7 +8,7 @@ from ledgerfold.operators.skew import join_salted, number_rows, salts_in_use, ti
 from ledgerfold.sinks.documents import require_written, write_documents
 from ledgerfold.streaming.maintained import MaintainedStore
 from ledgerfold.streaming.workbook_stream import watch_folder
-from ledgerfold.workspace import new_folder, write_table
+from ledgerfold.workspace import new_folder, work_table
 
 BATCHES = 3
 
@@ -31,7 +31,7 @@ def sheet_batches(ledger: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
     sheets = number_rows(sheets, [], ["complete_at", *SHEET], "place")
     batch = F.floor((F.col("place") - 1) * batches / max(sheets.count(), 1))
     assigned = join_salted(ledger, sheets.select(*SHEET, "salts", batch.alias("batch")), SHEET, tile_salt())
-    stored = write_table(assigned, new_folder(ledger.sparkSession, "sheet-batches"), "batch")
+    stored = work_table(assigned, "sheet-batches", "batch")
     return [stored.where(F.col("batch") == n).drop("batch") for n in range(batches)]
 
 

@@ -46,11 +46,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Write a new Parquet table and read it back. Unlike a checkpoint, it can be read by column and part."""
+    """Write a new Parquet table, and return it as read back."""
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def work_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like `checkpoint`, but as a table: it can be read by column and part, and Spark knows its true size."""
+    return write_table(rows, new_folder(rows.sparkSession, purpose), *partition_by)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that the tail of one leaves no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

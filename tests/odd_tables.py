@@ -20,14 +20,15 @@ PEOPLE = {
     "00000000000": "Fulano",
     "٠١٢٣٤٥٦٧٨٩٠": "Nádia",
 } | {f"{n * 7919:011d}": f"Pessoa {n}" for n in range(1, 25)}
-AMOUNTS = [None, None, "0", "10", "99.99", "-5", "-0.004", "0.005", "0.01", "-0.01", "2.675", "1234.565", "999999999999.999999"]
+LARGEST = "999999999999.999999"
+AMOUNTS = [None, None, "0", "10", "99.99", "-5", "-0.004", "0.005", "0.01", "-0.01", "2.675", "1234.565", LARGEST]
 AMOUNT_CELLS = [None, "10", "0", " 7.5 ", "1e2", "-3.25", "+.5", "12.", "0.1234565", "33.330000000000005"]
 BAD_CELLS = ["1,50", " ", "isento", "1e12", "１２", "1d", "Infinity"]
 SHEETS = ["JAN 2025", "OUT 2025", " fev. 2025", "out/25", "DEZ 2024", "OUT 2025"]
 HEADERS = {
-    "health": ["NOME", " cpf ", "Dependencia", "MENSALIDADE", "CONSULTA", "Cód da Família", "CARTEIRA", "RETROATIVO", "RETROATIVO RN"],
-    "dental": ["ID  do USUÁRIO", "Nome do Usuário", "Parentesco", "Cpf", "Mensalidade"],
-    "annual": ["Nome", "CPF", "Total"],
+    "health": "NOME; cpf ;Dependencia;MENSALIDADE;CONSULTA;Cód da Família;CARTEIRA;RETROATIVO;RETROATIVO RN",
+    "dental": "ID  do USUÁRIO;Nome do Usua\u0301rio;Parentesco;Cpf;Mensalidade",
+    "annual": "Nome;CPF;Total",
 }
 FIELDS = {
     "health": ["name", "tax_id", "relationship", "premium", "consult", "family_code", "card", "retro", "retro_rn"],
@@ -50,15 +51,16 @@ class OddTables:
     def person(self) -> dict:
         tax_id, name = self.any(*PEOPLE.items())
         punctuated = f"{tax_id[:3]}.{tax_id[3:9]}-{tax_id[9:]}"
+        misspelled = (name.upper(), f"\t{name}\xa0\x1f", name.replace("a", "a\u0301"), name[1:])
         return {
-            "name": self.any(*[name] * 6, name.upper(), f"\t{name}\xa0\x1f", name.replace("a", "á"), name[1:], " ", None),
+            "name": self.any(*[name] * 6, *misspelled, " ", None),
             "tax_id": self.any(*[tax_id] * 6, punctuated, f" {tax_id}\n", tax_id[1:], "?", None),
         }
 
     def health(self) -> dict:
         return self.person() | {
             "relationship": self.any("Titular", " titular\xa0", "Filho do titular", "Cônjuge", "Cônjuge", " ", None),
-            "family_code": self.any("1", " 1", "01", "a", "A", "2", "3", "4", "family-code-too-long-to-print", " ", None),
+            "family_code": self.any("1", " 1", "01", "a", "A", "2", "3", "4", "too-long-to-be-printed", " ", None),
             "card": self.any("7", "7 ", "0000.0000.0000000008.ab", None),
             **{amount: self.any(*AMOUNTS) for amount in HEALTH_AMOUNTS},
         }
@@ -105,7 +107,8 @@ class OddTables:
     def cell_rows(self, kind: str, has_families: bool) -> dict[int, list]:
         """One tab: a title, a shuffled header that may lack or double a column, and rows of any length."""
         droppable = {"family_code": 0.2 if has_families else 1, "card": 0.3, "retro": 0.3, "retro_rn": 0.3}
-        columns = [pair for pair in zip(FIELDS[kind], HEADERS[kind]) if not self.seldom(droppable.get(pair[0], 0.01))]
+        headed = zip(FIELDS[kind], HEADERS[kind].split(";"))
+        columns = [(field, header) for field, header in headed if not self.seldom(droppable.get(field, 0.01))]
         self.random.shuffle(columns)
         columns += [("other", self.any("OBS", None, columns[0][1]))]
         header_row = 7 if self.seldom(0.03) else self.any(*HEADER_ROWS[kind])
@@ -120,7 +123,8 @@ class OddTables:
         return rows
 
     def workbooks(self) -> tuple[list[dict], list[dict]]:
-        register = [{"workbook_id": n, "sponsor_id": n % 2, "plan_kind": "health", "sent_as": "ledger"} for n in (-4, 1, 2, 3)]
+        ledger = {"plan_kind": "health", "sent_as": "ledger"}
+        register = [ledger | {"workbook_id": book, "sponsor_id": book % 2} for book in (-4, 1, 2, 3)]
         cells = []
         for book in range(100, 160):
             kind = ("health", "dental", "annual")[book % 3]
@@ -133,7 +137,8 @@ class OddTables:
             has_families = not self.seldom(0.3)
             for sheet_no, sheet in enumerate([] if book in (102, 104) else tabs):
                 position = {"workbook_id": book, "sheet": sheet, "sheet_no": sheet_no // 2}
-                cells += [position | {"row_idx": n, "cells": row} for n, row in self.cell_rows(kind, has_families).items()]
+                rows = self.cell_rows(kind, has_families)
+                cells += [position | {"row_idx": row_idx, "cells": row} for row_idx, row in rows.items()]
         return register, cells
 
     def record(self, holder_id: str) -> dict:
@@ -150,12 +155,13 @@ class OddTables:
         register, cells = self.workbooks()
         outsiders = [{"name": name, "tax_id": "98765432100", "amount": 1} for name in ("Rui", "Eva", "RUI", "Rui")]
         position = {"workbook_id": 9, "sheet_idx": 0, "sheet": "Plan1", "received_at": datetime(2026, 1, 1, tzinfo=UTC)}
+        annual_only = [position | row | {"row_idx": row_idx} for row_idx, row in enumerate(outsiders)]
         return {
             "workbooks": register,
             "sheet_rows": cells,
             "health_ledger": self.ledger("health", 4),
             "dental_ledger": self.ledger("dental", 5),
-            "annual_ledger": self.ledger("annual", 1) + [position | row | {"row_idx": n} for n, row in enumerate(outsiders)],
+            "annual_ledger": self.ledger("annual", 1) + annual_only,
             "health_reissues": self.reissues(),
             "prior_records": [self.record(holder_id) for holder_id in (*PEOPLE, "123", "12.345/6-7", "abcdefghijk")],
             "providers": [

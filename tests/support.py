@@ -89,6 +89,7 @@ def xlsx_of_xml(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     """A workbook from the XML of each tab's rows. Its parts are numbered against the order of the tabs."""
     numbers = dict(zip(sheets, range(len(sheets), 0, -1)))
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="s{n}"/>' for name, n in numbers.items())
+    book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
     links = [(f"s{n}", "worksheet", f"/xl/worksheets/sheet{n}.xml") for n in numbers.values()]
 
     def linked(targets: Sequence[tuple[str, str, str]]) -> str:
@@ -98,7 +99,7 @@ def xlsx_of_xml(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", linked([("b", "officeDocument", "xl/workbook.xml")]))
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>')
+        archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/_rels/workbook.xml.rels", linked([*links, ("t", "sharedStrings", "strings.xml")]))
         archive.writestr("xl/strings.xml", f'<sst xmlns="{MAIN}">{shared_strings}</sst>')
         for name, rows in sheets.items():
@@ -111,7 +112,8 @@ def xlsx_of_cells(cell_rows: Iterable[Mapping]) -> bytes:
     """A workbook from rows like those of the table `sheet_rows`."""
 
     def cell(text: str | None) -> str:
-        return "<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text).replace("\x1f", "_x001F_")}</t></is></c>'
+        stored = escape(text or "").replace("\x1f", "_x001F_")
+        return f'<c t="inlineStr"><is><t>{stored}</t></is></c>' if stored else "<c/>"
 
     sheets: dict[str, str] = {}
     for row in sorted(cell_rows, key=lambda row: (row["sheet_no"], row["sheet"], row["row_idx"])):

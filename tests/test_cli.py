@@ -71,7 +71,8 @@ def test_dental_reports_of_a_folder(spark, run, tmp_path):
     folder.mkdir()
     for name, kind in {"7_good": "dental", "8_wrong kind": "health", "9_unexpected": "dental"}.items():
         (folder / f"{name}.xlsx").write_bytes(xlsx_of_cells(example_cells(kind)))
-    write_tables(tmp_path, {"workbooks": [{"workbook_id": n, "plan_kind": "dental", "sent_as": "file"} for n in (7, 8)]})
+    register = [{"workbook_id": n, "plan_kind": "dental", "sent_as": "file"} for n in (7, 8)]
+    write_tables(tmp_path, {"workbooks": register})
 
     assert run("dental-report", "--workbooks", str(folder), "--register", str(tmp_path / "workbooks.parquet")) == 0
     assert [path.name for path in tmp_path.glob("out/reports/*")] == ["7_dental_report_2025.csv"]

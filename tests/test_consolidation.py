@@ -101,7 +101,8 @@ def test_exactly_one_cent_is_tolerated(spark):
 
 def test_a_callers_own_frame_needs_only_the_essential_columns(spark):
     columns = "row_idx int, name string, tax_id double, relationship string, premium double, consult int"
-    rows = small_table(spark, columns, [(0, "Ana", 11122233344, "Titular", 1.5, 2), (1, "Bia", 22233344455, None, 3, 0)])
+    people = [(0, "Ana", 11122233344, "Titular", 1.5, 2), (1, "Bia", 22233344455, None, 3, 0)]
+    rows = small_table(spark, columns, people)
     without_families = Billing.from_ledgers(rows).holders()
     assert sorted(tuples(without_families, "holder_id", "grand_total")) == [("11122233344", 3.5), ("22233344455", 3)]
     one_family = Billing.from_ledgers(rows.withColumn("family_code", 12 + F.col("row_idx") / 2)).holders()

@@ -33,7 +33,7 @@ def all_characters():
 
 
 def test_stripping_removes_every_kind_of_outer_white_space(spark):
-    texts = [f"{space}a{space}b{space * 2}" for space in WHITE_SPACE + "​﻿\x00"] + ["", WHITE_SPACE]
+    texts = [f"{space}a{space}b{space * 2}" for space in WHITE_SPACE + "\u200b\ufeff\x00"] + ["", WHITE_SPACE]
     assert evaluate(spark, stripped, [*texts, None]) == [*map(str.strip, texts), ""]
     assert evaluate(spark, is_blank, [*texts, None]) == [not text.strip() for text in texts] + [True]
 
@@ -56,7 +56,7 @@ def test_folding_agrees_with_unicode_in_every_script(spark, all_characters):
 
     # Marks that are newer than the JVM's regular expressions are out of reach.
     known = evaluate(spark, lambda text: F.regexp_replace(text, r"\p{Cn}", ""), all_characters)
-    texts = [*known, " ID  do\tUSUÁRIO\xa0", "João", "Straße ﬁ Nº", "a ́ b"]
+    texts = [*known, " ID  do\tUSUÁRIO\xa0", "Joa\u0303o", "Straße ﬁ Nº", "a \u0301 b"]
     assert evaluate(spark, folded, [*texts, None]) == [*map(fold, texts), ""]
 
 
@@ -101,8 +101,9 @@ def test_amount_cells_are_read_strictly(spark):
         "0.0e99": "0",
         "5e-99999999999": "0",
     }
-    unreadable = ["1,50", " ", ".", "-", "1e", "1 0", "1_0", "１", "1d", "NaN", "1e12", "999999999999.9999995", "1e999999"]
-    cases = {cell: Decimal(amount) for cell, amount in readable.items()} | dict.fromkeys(unreadable)
+    unreadable = ["1,50", " ", ".", "-", "1e", "1 0", "1_0", "１", "1d", "NaN"]
+    too_large = ["1e12", "999999999999.9999995", "1e999999"]
+    cases = {cell: Decimal(amount) for cell, amount in readable.items()} | dict.fromkeys(unreadable + too_large)
     assert_gives(spark, parse_amount, cases)
 
 

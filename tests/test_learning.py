@@ -31,7 +31,8 @@ def test_the_role_model_ranks_held_out_holders_first(role_scores):
 
 def test_held_out_relationships_change_no_score(spark, sample_dir, role_scores):
     held_out = F.col("workbook_id") % auditing.HOLD_OUT_ONE_IN == 0
-    changed = F.when(held_out, F.when(F.col("row_idx") % 2 == 0, "Titular").otherwise("x")).otherwise(F.col("relationship"))
+    arbitrary = F.when(F.col("row_idx") % 2 == 0, "Titular").otherwise("x")
+    changed = F.when(held_out, arbitrary).otherwise(F.col("relationship"))
     ledger = read_table(spark, sample_dir, "health_ledger").withColumn("relationship", changed).repartition(3)
     learned = score_roles(ledger, held_out)
     assert sorted(tuples(learned.scores.drop("is_holder"))) == sorted(tuples(role_scores.drop("is_holder")))

@@ -31,7 +31,9 @@ def test_near_texts_finds_every_pair_within_two_edits(spark):
     pairs = [(g, p, k) for g, p in probes for h, k in known if g == h and abs(len(p) - len(k)) <= 2]
     expected = [(*pair, distance) for pair in pairs if (distance := edit_distance(*pair[1:])) <= 2]
     found = near_texts(
-        small_table(spark, "scope int, probe string", probes), small_table(spark, "scope int, known string", known), ["scope"]
+        small_table(spark, "scope int, probe string", probes),
+        small_table(spark, "scope int, known string", known),
+        ["scope"],
     )
     assert {distance for *_, known_text, distance in expected if len(known_text) > 15} == {0, 1, 2}
     assert sorted(tuples(found, "scope", "probe", "known", "distance")) == sorted(expected)

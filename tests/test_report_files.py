@@ -43,7 +43,8 @@ def test_the_parts_of_the_ledger_report_are_in_order(spark, odd_dir, tmp_path, c
 
 @pytest.fixture(scope="module")
 def per_workbook(spark, odd_dir):
-    return reports.dental_report_per_workbook(read_table(spark, odd_dir, "dental_ledger").where("workbook_id IN (1, 5)"))
+    ledger = read_table(spark, odd_dir, "dental_ledger")
+    return reports.dental_report_per_workbook(ledger.where("workbook_id IN (1, 5)"))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "xlsx"])

@@ -47,8 +47,9 @@ def pages_of(content):
 
 def long_record(spark, lines):
     """A made-up holder whose name and lines try to break out of the folder and the page."""
-    entries = [{"name": f"Pessoa ({n})\\\n\f[1] PÁGINA 9: ő", "ref": str(n), "amount": Decimal(n)} for n in range(lines)]
-    record = {"holder_id": ID[1], "holder_name": "../../João)", "total_premium": 5, "premium_lines": entries}
+    name = "Pessoa ({})\\\n\f[1] PÁGINA 9: ő"
+    entries = [{"name": name.format(n), "ref": str(n), "amount": Decimal(n)} for n in range(lines)]
+    record = {"holder_id": ID[1], "holder_name": "../../Joa\u0303o)", "total_premium": 5, "premium_lines": entries}
     return frame(spark, "prior_records", [record])
 
 
@@ -112,7 +113,8 @@ def test_a_stopped_run_is_completed_by_resuming_it(spark, run, tmp_path):
 
     result = run.write(RunRecord(spark, str(tmp_path)), resume=True)
     assert dict(tuples(result.outcomes, "file_name", "outcome")) == {ANA: "kept", DAVI: "written", JOAO: "written"}
-    assert sorted(tuples(read_statements(spark, result.folder))) == [(ID[1], ANA, 5), (ID[3], DAVI, 2), (ID[7], JOAO, 2)]
+    found = sorted(tuples(read_statements(spark, result.folder)))
+    assert found == [(ID[1], ANA, 5), (ID[3], DAVI, 2), (ID[7], JOAO, 2)]
 
 
 def test_the_resumed_yearly_run_ends_with_the_files_of_an_unbroken_one(spark, odd_dir):
@@ -134,7 +136,7 @@ def test_a_crash_within_a_file_leaves_no_trace_of_it(spark, tmp_path):
 
 
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
-    pieces = small_table(spark, "file_name string, piece string", [("../a", "x"), ("..", "x"), ("b\0", "x"), ("c", "x")])
+    pieces = small_table(spark, "file_name string, piece string", [(name, "x") for name in ("../a", "..", "b\0", "c")])
     outcomes = documents.write_documents(pieces, [], str(tmp_path / "out"))
     assert tuples(outcomes.where("outcome = 'written'"), "file_name") == [("c",)]
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["c", "out"]

@@ -23,14 +23,16 @@ def test_text_is_the_same_however_it_is_stored():
     shared = "<si><t> a </t></si><si><r><t>b</t></r><r><rPr/><t>c</t></r><rPh><t>hint</t></rPh></si>"
     cells = (
         '<c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="inlineStr"><is><r><t>d</t></r><r><t>&amp;</t></r></is></c>'
-        '<c t="str"><f>A1</f><v>e_x000D__x005F_x0041_</v></c><c t="b"><v>1</v></c><c t="inlineStr"><is><t>007</t></is></c>'
+        '<c t="str"><f>A1</f><v>e_x000D__x005F_x0041_</v></c><c t="b"><v>1</v></c>'
+        '<c t="inlineStr"><is><t>007</t></is></c>'
     )
     assert decoded(f"<row>{cells}</row>", shared) == [(0, [" a ", "bc", "d&", "e\r_x0041_", "TRUE", "007"])]
 
 
 @pytest.mark.parametrize(
     ("stored", "text"),
-    [("1.2345678901E+10", "12345678901"), ("-5.0", "-5"), ("-0.0", "0"), ("1.50", "1.50"), ("1E-3", "1E-3"), ("1e999999", "1e999999")],
+    [("1.2345678901E+10", "12345678901"), ("-5.0", "-5"), ("-0.0", "0")]
+    + [(kept, kept) for kept in ("1.50", "1E-3", "1e999999")],
 )
 def test_only_whole_numbers_are_rewritten(stored, text):
     assert decoded(f"<row><c><f>1+1</f><v>{stored}</v></c></row>") == [(0, [text])]

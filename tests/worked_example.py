@@ -87,7 +87,8 @@ _HEADER_ROWS = {"health": (1, 0), "dental": (18, 0), "annual": (1,)}
 
 def ledger_rows(fields: Sequence[str], sheets: dict[str, list[tuple]], workbook_id: int = 1) -> list[dict]:
     return [
-        {"workbook_id": workbook_id, "sheet": sheet, "sheet_idx": sheet_idx, "row_idx": row_idx} | dict(zip(fields, row))
+        {"workbook_id": workbook_id, "sheet": sheet, "sheet_idx": sheet_idx, "row_idx": row_idx}
+        | dict(zip(fields, row))
         for sheet_idx, (sheet, rows) in enumerate(sheets.items())
         for row_idx, row in enumerate(rows)
     ]
