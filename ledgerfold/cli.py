@@ -22,6 +22,7 @@ from ledgerfold.jobs import report_run, workbook_runs
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billing, ledger_billing
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.headers import LAYOUTS
+from ledgerfold.operators.statements import SECTION_TITLES
 from ledgerfold.session import build_session
 from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, RunSettings, Template
 from ledgerfold.sinks.findings import RunRecord
@@ -135,11 +136,14 @@ def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> t
 
 
 def _providers(spark: SparkSession, options: Options) -> DataFrame:
-    """The table that the options name or, in a configuration file, spell out."""
+    """The table that the options name or spell out. Where they say nothing, a category goes by its title."""
     given = options.get("providers", {})
     if isinstance(given, str):
         return require_columns(spark.read.parquet(given), model.PROVIDERS, "The provider table")
-    providers = [{"category": category} | provider for category, provider in given.items()]
+    providers = [
+        {"category": c, "label": SECTION_TITLES[c], "heading": SECTION_TITLES[c]} | given.get(c, {})
+        for c in model.PRINTED_CATEGORIES
+    ]
     return small_table(spark, model.ddl(model.PROVIDERS), [map(it.get, model.PROVIDERS) for it in providers])
 
 

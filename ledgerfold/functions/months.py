@@ -21,6 +21,8 @@ def sheet_month(sheet: Column | str) -> Column:
 
     So 'jan/25' is January, while 'JANEIRO 2025' and '2025 JAN' are no month.
     """
+    usual = F.find_in_set(F.substring(sheet, 1, 4), F.lit(",".join(f"{month} " for month in MONTHS)))
     first_word = F.regexp_extract(or_empty(sheet), f"[^{WHITE_SPACE_CLASS}]+", 0)
     letters = F.regexp_replace(F.upper(first_word), "[^A-Z]+", "")
-    return F.find_in_set(letters, F.lit(",".join(MONTHS)))
+    # Nearly all rows have the usual spelling, which needs no regular expression.
+    return F.when(usual != NO_MONTH, usual).otherwise(F.find_in_set(letters, F.lit(",".join(MONTHS))))

@@ -51,6 +51,11 @@ def code_text(code: Column, data_type: DataType) -> Column:
     return code.cast("string")
 
 
+def joined(*parts: Column | str | int) -> Column:
+    """Columns and literals one after the other, as text; null if any of them is."""
+    return F.concat(*map(F.lit, parts))
+
+
 def printed_cell(text: Column | str, width: int | None = None) -> Column:
     """A table cell of a statement: cut to `width` characters if one is given, then upper-cased."""
     text = or_empty(text)

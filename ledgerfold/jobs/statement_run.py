@@ -12,9 +12,8 @@ A run leaves this in its output folder:
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import stacked
@@ -22,8 +21,11 @@ from ledgerfold.model import HOLDER_COLUMNS
 from ledgerfold.operators import records, statements, validation
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.settings import RunSettings
-from ledgerfold.sinks import documents, statement_pdf, statement_text
+from ledgerfold.sinks import documents
 from ledgerfold.sinks.findings import RunRecord
+from ledgerfold.sinks.statement_files import write_statement_files
+from ledgerfold.sinks.statement_pdf import as_pdf
+from ledgerfold.sinks.statement_text import as_text
 from ledgerfold.workspace import checkpoint, side_by_side
 
 log = logging.getLogger(__name__)
@@ -112,20 +114,9 @@ class StatementRun:
         return RunResult(folder, manifest, counts, outcomes)
 
     def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> DataFrame:
-        rows_per_leaf, piece, assemble = _typesetting(self.settings)
-        leaves = statements.leaves(self.due, self.lines, self.providers, self.settings.year, rows_per_leaf)
-        pieces, order = leaves.withColumn("piece", piece), ["holder_id", "page_no", "leaf_no"]
-        return documents.write_documents(pieces, order, folder, assemble, resume, stop_before)
-
-
-def _typesetting(settings: RunSettings) -> tuple[int, Column, documents.Assembler]:
-    """For the chosen format: how many rows a leaf takes, what it looks like, and how leaves become a file."""
-    if settings.statement_format == "txt":
-        return statement_text.ROWS_PER_LEAF, statement_text.leaf_text(), documents.concatenate
-    template = settings.template
-    background = statement_pdf.image_object(template.background) if template.background else None
-    assemble = partial(statement_pdf.assemble_pdf, background=background)
-    return statement_pdf.ROWS_PER_LEAF, statement_pdf.leaf_commands(template), assemble
+        typesetting = as_pdf(self.settings.template) if self.settings.statement_format == "pdf" else as_text()
+        rows = statements.table_rows(self.due, self.lines, self.providers)
+        return write_statement_files(self.due, rows, self.settings.year, typesetting, folder, resume, stop_before)
 
 
 def audit_billing(billing: Billing, record: RunRecord) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerfold.functions.tax_ids import ID_LENGTH, clean_id, digits, is_persona
 from ledgerfold.functions.text import folded, stripped
 from ledgerfold.learning import patterns
 from ledgerfold.model import LEDGER_ORDER
-from ledgerfold.operators.skew import join_salted, salt_of, salts_in_use, tile_salt
+from ledgerfold.operators.skew import join_salted, salt_of, salts_in_use, splittable, tile_salt, with_group_values
 from ledgerfold.workspace import checkpoint
 
 # Words of Portuguese names that are often left out.
@@ -31,8 +31,7 @@ HIDE_ONE_IN = 4
 TEST_ONE_IN = 3
 
 _MENTION = ("ledger", "workbook_id", "name", "digits", "family_code", "card")
-_KEYS = ("spelling", "words", "outer_words", "initial", "workbook", "family", "card", "id_head", "id_tail")
-_FEATURES = (*[f"same_{key}" for key in _KEYS], "has_rival", "name_is_shared", "name_is_short")
+_CIRCUMSTANCES = ("has_rival", "name_is_shared", "name_is_short", "name_is_abbreviated")
 
 
 @dataclass(frozen=True)
@@ -59,10 +58,11 @@ def link_people(ledgers: dict[str, DataFrame], threshold: float = 0.9) -> Person
     ).where(F.col("name") != "")
     row_salt = tile_salt()
     mentions = checkpoint(_mentions(rows, row_salt))
-    candidates = checkpoint(_candidates(mentions))
+    candidates = checkpoint(_candidates(mentions.join(splittable(_sponsors(mentions)), "workbook_id", "left")))
 
     examples = candidates.withColumn("label", F.col("candidate") == F.col("true_id"))
-    model = patterns.fit(patterns.count_patterns(examples, _FEATURES), _FEATURES)
+    features = [*[column for column in candidates.columns if column.startswith("same_")], *_CIRCUMSTANCES]
+    model = patterns.fit(patterns.count_patterns(examples, features), features)
     best = candidates.groupBy("mention").agg(F.max(F.struct(model.score().alias("score"), "candidate")).alias("best"))
     score = F.col("best.score")
     status = F.when(score >= threshold, "linked").when(score < threshold, "review").otherwise("unknown")
@@ -105,8 +105,21 @@ def _mentions(rows: DataFrame, row_salt: Column) -> DataFrame:
     )
 
 
+def _sponsors(mentions: DataFrame) -> DataFrame:
+    """A stand-in for each workbook's `sponsor`: the health workbook in which most of its people are found."""
+    people = mentions.where(F.col("true_id").isNotNull() & ~F.col("hidden"))
+    home = F.min(F.struct(F.col("ledger") != "health", "workbook_id"))["workbook_id"]
+    return (
+        with_group_values(people, ["true_id"], salt_of("mention"), home.alias("sponsor"))
+        .groupBy("workbook_id", "sponsor")
+        .count()
+        .groupBy("workbook_id")
+        .agg(F.max(F.struct("count", "sponsor"))["sponsor"].alias("sponsor"))
+    )
+
+
 def _match_keys() -> dict[str, Column]:
-    """The value of each of `_KEYS` for a mention, null where it has none."""
+    """The match keys of a mention by name, null where it has none."""
     first, last = F.get("words", 0), F.get("words", F.array_size("words") - 1)
     full = F.when(first.isNotNull(), F.array_join("words", " "))
     here = F.concat_ws(" ", "ledger", "workbook_id")
@@ -126,8 +139,8 @@ def _match_keys() -> dict[str, Column]:
         "spelling": F.upper("name"),
         "words": full,
         "outer_words": together(first, last),
-        "initial": together(first, F.substring(last, 1, 1)),
-        "workbook": together(here, full),
+        "sponsor_words": together("sponsor", full),
+        "sponsor_initial": together("sponsor", first, F.substring(last, 1, 1)),
         "family": together(here, filled("family_code"), first),
         "card": together(here, filled("card"), first),
         "id_head": together(id_part("keeps_head", ID_LENGTH, 1), first),
@@ -136,14 +149,16 @@ def _match_keys() -> dict[str, Column]:
 
 
 def _candidates(mentions: DataFrame) -> DataFrame:
-    """The IDs that the keys of each unidentified or hidden mention point to, with their `_FEATURES`."""
+    """The IDs that the keys of each unidentified or hidden mention point to, and which of its keys agree on each."""
+    keys = _match_keys()
     keyed = mentions.select(
         "mention",
         "true_id",
         "hidden",
         "held_out",
         (F.array_size("words") < 3).alias("name_is_short"),
-        one_row_each(*_match_keys().items()).alias("key", "value"),
+        F.exists("words", lambda word: F.length(word) == 1).alias("name_is_abbreviated"),
+        one_row_each(*keys.items()).alias("key", "value"),
     ).where(F.col("value").isNotNull())
 
     true_id, hidden = F.col("true_id"), F.col("hidden")
@@ -162,7 +177,7 @@ def _candidates(mentions: DataFrame) -> DataFrame:
     vote = F.when(ids["low"] == ids["high"], F.struct("key", ids["low"].alias("candidate")))
     votes = (
         join_salted(keyed.where(asks), index, ["key", "value"], salt)
-        .groupBy("mention", "true_id", "held_out", "name_is_short")
+        .groupBy("mention", "true_id", "held_out", "name_is_short", "name_is_abbreviated")
         .agg(
             F.map_from_entries(F.collect_list(vote)).alias("votes"),
             F.bool_or((F.col("key") == "words") & ~ids["low"].eqNullSafe(ids["high"])).alias("name_is_shared"),
@@ -170,7 +185,7 @@ def _candidates(mentions: DataFrame) -> DataFrame:
         .withColumn("named", F.array_distinct(F.map_values("votes")))
         .withColumn("candidate", F.explode("named"))
     )
-    agreements = {f"same_{key}": F.col("votes")[key].eqNullSafe(F.col("candidate")) for key in _KEYS}
+    agreements = {f"same_{key}": F.col("votes")[key].eqNullSafe(F.col("candidate")) for key in keys}
     return votes.withColumns(agreements | {"has_rival": F.array_size("named") > 1}).drop("votes", "named")
 
 

@@ -9,9 +9,9 @@ from ledgerfold import model
 from ledgerfold.frames import conform, small_table
 from ledgerfold.functions.money import added, as_total, total_of
 from ledgerfold.functions.tax_ids import clean_id
-from ledgerfold.model import HOLDER_COLUMNS, LEDGER_ORDER, SHEET, TOTAL_COLUMNS
+from ledgerfold.model import CATEGORIES, HOLDER_COLUMNS, LEDGER_ORDER, SHEET, TOTAL_COLUMNS
 from ledgerfold.operators import annual, dental, health
-from ledgerfold.operators.records import accounts_of_lines, pack_records
+from ledgerfold.operators.records import pack_records
 from ledgerfold.operators.skew import number_rows
 from ledgerfold.workspace import checkpoint, side_by_side
 
@@ -68,8 +68,8 @@ class Billing:
 
     def holders(self) -> DataFrame:
         """One row of category totals per holder."""
-        families = health.family_months(self.health_rows)
-        return _holder_totals(health.holder_totals(families), self.dental_lines, self.annual_rows)
+        in_health = health.holder_totals(health.family_months(self.health_rows))
+        return _join_sources(in_health, self.dental_lines, self.annual_rows).select(*HOLDER_COLUMNS)
 
     def lines(self) -> DataFrame:
         """Each holder's detail lines, one per category, person and code, numbered by first appearance."""
@@ -82,8 +82,14 @@ class Billing:
         return tuple(side_by_side(holders.sparkSession, lambda: checkpoint(holders), lambda: _numbered(lines)))
 
     def accounts(self) -> DataFrame:
-        """`holders` with the number and the sum of their lines in each category."""
-        return accounts_of_lines(*self._consolidate_once())
+        """The accounts of all holders, at the cost of `holders`: enough to validate them and to tell who is due.
+
+        No lines are built, so their numbers are those of the single charges, before these merge per person.
+        """
+        joined = _join_sources(health.holder_accounts(self.health_rows), self.dental_lines, self.annual_rows)
+        listed = {f"listed_{category}": F.col(f"total_{category}") for category in ("retro", "dental", "annual")}
+        figures = [f"{figure}_{category}" for category in CATEGORIES for figure in ("n", "listed")]
+        return joined.withColumns(listed | {"n_retro": F.lit(0)}).select(*HOLDER_COLUMNS, *figures).fillna(0)
 
     def records(self) -> DataFrame:
         """One nested record per holder: the totals and the five lists of detail lines."""
@@ -107,7 +113,7 @@ class Billing:
             lambda: checkpoint(health.joinable_family_months(self.health_rows)),
             lambda: checkpoint(_dental_people(self.dental_lines)),
         )
-        holders = _holder_totals(health.holder_totals(families), people, self.annual_rows)
+        holders = _join_sources(health.holder_totals(families), people, self.annual_rows).select(*HOLDER_COLUMNS)
         return holders, self._person_lines(families, people)
 
     def _person_lines(self, families: DataFrame, dental_people: DataFrame) -> DataFrame:
@@ -118,27 +124,23 @@ class Billing:
         )
 
 
-def _holder_totals(in_health: DataFrame, dental_lines: DataFrame, annual_rows: DataFrame) -> DataFrame:
+def _join_sources(in_health: DataFrame, dental_lines: DataFrame, annual_rows: DataFrame) -> DataFrame:
     """Join the sources, each reduced to one row per key first so that no join can be skewed or fan out.
 
     Annual amounts follow the ID alone, and make a holder of someone unknown to the health plan. Dental
     amounts need a health holder with the same ID and name.
     """
     in_annual = annual.holder_totals(annual_rows).select(
-        "holder_id", F.col("holder_name").alias("annual_name"), "total_annual"
+        "holder_id", F.col("holder_name").alias("annual_name"), "total_annual", F.col("n_rows").alias("n_annual")
     )
-    in_dental = dental.family_totals(dental_lines).select(*dental.FAMILY, F.col("amount").alias("total_dental"))
-    # Holders outside the health plan get a family that matches nothing, yet spreads over the partitions.
-    no_family = {"section_id": F.col("holder_id")}
+    in_dental = dental.family_totals(dental_lines).withColumnsRenamed({"amount": "total_dental", "n_lines": "n_dental"})
+    # Annual-only holders have no `holder_name` until after the dental join, and so match no family.
     return (
-        dental.with_family(in_health)
-        .join(in_annual, "holder_id", "full")
-        .withColumns(no_family)
+        dental.with_family(in_health.join(in_annual, "holder_id", "full"))
         .join(in_dental, list(dental.FAMILY), "left")
         .withColumns({"holder_name": F.coalesce("holder_name", "annual_name"), "total_retro": F.lit(0)})
         .withColumns({column: as_total(column) for column in TOTAL_COLUMNS})
         .withColumn("grand_total", as_total(added(*TOTAL_COLUMNS)))
-        .select(*HOLDER_COLUMNS)
     )
 
 

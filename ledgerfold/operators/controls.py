@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import stacked
-from ledgerfold.functions.money import as_total, differ, or_zero, to_cents, total_of
+from ledgerfold.functions.money import added, as_total, differ, or_zero, to_cents, total_of
 from ledgerfold.functions.months import MONTHS, NO_MONTH, sheet_month
 from ledgerfold.functions.tax_ids import clean_id
 from ledgerfold.functions.text import is_blank, name_key, stripped
 from ledgerfold.model import HEALTH_AMOUNTS, SHEET
 from ledgerfold.operators import annual, dental, health, reports
 from ledgerfold.operators.skew import join_salted, splittable, tile_salt
+from ledgerfold.workspace import checkpoint
 
 
 def _health_holders(health_ledger: DataFrame) -> DataFrame:
@@ -19,29 +20,28 @@ def _health_holders(health_ledger: DataFrame) -> DataFrame:
 
 def money_trail(health_ledger: DataFrame, dental_ledger: DataFrame, annual_ledger: DataFrame) -> DataFrame:
     """The rows and the amount of each ledger by `fate`: counted in a holder's totals, or why not."""
-
-    def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), total_of("amount").alias("amount"))
-
-    strays = health_ledger.where(~health.is_member()).withColumn("amount", health.billed_amount())
-    families = health.elect_holders(health_ledger).select(
-        F.when(F.col("holder_id") == "", "bad_holder_id").otherwise("counted").alias("fate"),
+    # The families whose holder has no valid ID gather under the empty one.
+    elected = checkpoint(health.holder_totals(health.elect_holders(health_ledger), "members"))
+    counts = F.col("holder_id") != ""
+    in_families = elected.select(
+        F.when(counts, "counted").otherwise("bad_holder_id").alias("fate"),
         F.col("members").alias("n_rows"),
-        as_total(F.col("consult") + F.col("premium")).alias("amount"),
+        as_total(added("total_consult", "total_premium")).alias("amount"),
     )
+    strays = health_ledger.where(~health.is_member()).withColumn("amount", health.billed_amount())
 
+    matched = dental.with_family(elected.where(counts)).select(*dental.FAMILY, F.lit("counted").alias("matched"))
     family_of_line = [F.when(F.col("left_out").isNull(), F.col(c)).alias(c) for c in dental.FAMILY]
-    matched = _health_holders(health_ledger).select(*dental.FAMILY, F.lit("counted").alias("matched"))
     dental_fates = (
-        tally(dental.trace_rows(dental_ledger), "left_out", *family_of_line)
+        _tally(dental.trace_rows(dental_ledger), "left_out", *family_of_line)
         .join(matched, list(dental.FAMILY), "left")
         .withColumn("fate", F.coalesce("left_out", "matched", F.lit("unmatched")))
     )
 
     ledgers = {
-        "health": tally(strays, health.fate_before_election().alias("fate")).unionByName(families),
+        "health": _tally(strays, health.fate_before_election().alias("fate")).unionByName(in_families),
         "dental": dental_fates,
-        "annual": tally(annual_ledger, annual.fate().alias("fate")),
+        "annual": _tally(annual_ledger, annual.fate().alias("fate")),
     }
     return (
         stacked(ledgers, "fate", "n_rows", "amount")
@@ -50,6 +50,10 @@ def money_trail(health_ledger: DataFrame, dental_ledger: DataFrame, annual_ledge
     )
 
 
+def _tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), total_of("amount").alias("amount"))
+
+
 def unmatched_families(health_ledger: DataFrame, dental_lines: DataFrame, annual_rows: DataFrame) -> DataFrame:
     """The dental families whose payments reach no statement, with the `reason`."""
     in_health = _health_holders(health_ledger).select("section_id", "holder_name")

@@ -158,21 +158,24 @@ def charge_lines(counted: DataFrame) -> DataFrame:
     )
 
 
-def holder_totals(families: DataFrame) -> DataFrame:
-    """The year of each holder, across sheets, family codes and workbooks, and where they are `first_seen`."""
-    return merge_holder_totals(
-        families.select(
-            "holder_id",
-            "holder_name",
-            F.lit(1).alias("family_months"),
-            F.col("consult").alias("total_consult"),
-            F.col("premium").alias("total_premium"),
-            F.struct(*SHEET, F.col("first_row").alias("row_idx")).alias("first_seen"),
-        )
+def holder_totals(families: DataFrame, *summed: str) -> DataFrame:
+    """The year of each holder, across sheets, family codes and workbooks, and where they are `first_seen`.
+
+    Further columns of the families can be `summed` along.
+    """
+    partial_totals = families.select(
+        "holder_id",
+        "holder_name",
+        F.lit(1).alias("family_months"),
+        F.col("consult").alias("total_consult"),
+        F.col("premium").alias("total_premium"),
+        F.struct(*SHEET, F.col("first_row").alias("row_idx")).alias("first_seen"),
+        *summed,
     )
+    return merge_holder_totals(partial_totals, *summed)
 
 
-def merge_holder_totals(partial_totals: DataFrame) -> DataFrame:
+def merge_holder_totals(partial_totals: DataFrame, *summed: str) -> DataFrame:
     """Combine `holder_totals` of disjoint parts of a ledger. The spelling seen first gives the name."""
     return partial_totals.groupBy("holder_id").agg(
         F.min_by("holder_name", "first_seen").alias("holder_name"),
@@ -180,4 +183,14 @@ def merge_holder_totals(partial_totals: DataFrame) -> DataFrame:
         total_of("total_consult").alias("total_consult"),
         total_of("total_premium").alias("total_premium"),
         F.min("first_seen").alias("first_seen"),
+        *[F.sum(column).alias(column) for column in summed],
     )
+
+
+def holder_accounts(health: DataFrame) -> DataFrame:
+    """`holder_totals` with the number and the sum of each holder's `charge_lines`, found without building them."""
+    figures = {}
+    for category, amount in (("consult", F.col("consult")), ("premium", net_premium())):
+        figures[f"n_{category}"] = F.count_if(amount > 0)
+        figures[f"listed_{category}"] = total_of(F.greatest(amount, F.lit(0)))
+    return holder_totals(family_months(health, *[figure.alias(name) for name, figure in figures.items()]), *figures)

@@ -24,6 +24,13 @@ SUMMARY_ORDER = ("dental", "consult", "premium", "annual")
 
 # The fixed wording of a statement.
 YEAR_TITLE = "RENDA - ANO BASE {year}"
+SECTION_TITLES = {
+    SUMMARY: "RESUMO",
+    "consult": "CONSULTAS",
+    "premium": "MENSALIDADES",
+    "dental": "PLANO ODONTOLÓGICO",
+    "annual": "PLANO ANUAL",
+}
 SUMMARY_HEADING = ("NOME DO CONVÊNIO", "C N P J / C P F", "VALOR")
 REF_HEADINGS = {"consult": "CÓDIGO FAMÍLIA", "premium": "CÓDIGO CARTÃO", "dental": "CPF", "annual": "CPF"}
 AMOUNT_HEADING = "VALOR R$"
@@ -150,6 +157,10 @@ def run_counts(statuses: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def section_title() -> Column:
+    return F.create_map(*[F.lit(text) for pair in SECTION_TITLES.items() for text in pair])[F.col("section")]
+
+
 def pages(accounts: DataFrame, year: int, *carried: str) -> DataFrame:
     """One row per page, with its header and its table's `n_rows`."""
     listed = accounts.select("holder_id", "holder_name", *carried, F.posexplode(page_list()).alias("place", "page"))
@@ -235,23 +246,26 @@ def leaf_count(rows_per_leaf: int) -> Column:
     return _sum_over_pages(lambda n_rows: _leaf_of(n_rows, rows_per_leaf))
 
 
-def leaves(due: DataFrame, lines: DataFrame, providers: DataFrame, year: int, rows_per_leaf: int) -> DataFrame:
-    """The pages of planned statements, cut into leaves of at most `rows_per_leaf` table `rows`.
+def table_rows(accounts: DataFrame, lines: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows of the tables of all sections. `leaves` keeps those whose section has a page."""
+    summaries = summary_rows(accounts, providers).withColumn("section", F.lit(SUMMARY))
+    return summaries.unionByName(frame_rows(accounts, providers)).unionByName(line_rows(lines))
+
 
-    A leaf is the unit of typesetting, so the work on an enormous statement spreads over the cluster.
+def leaves(due: DataFrame, typeset_rows: DataFrame, year: int, rows_per_leaf: int) -> DataFrame:
+    """The pages of planned statements, cut into leaves whose `table` joins the `text` of some `table_rows`.
+
+    No leaf has more than `rows_per_leaf` rows, so the work on an enormous statement spreads over the cluster.
     """
-    rows = (
-        summary_rows(due, providers)
-        .withColumn("section", F.lit(SUMMARY))
-        .unionByName(frame_rows(due, providers))
-        .unionByName(line_rows(lines))
-    )
-    filled = rows.groupBy("holder_id", "section", _leaf_of(F.col("row_no"), rows_per_leaf).alias("leaf_no")).agg(
-        F.sort_array(F.collect_list(F.struct(*ROW_COLUMNS))).alias("rows")
+    leaf = ["holder_id", "section", "leaf_no"]
+    tables = (
+        typeset_rows.withColumn("leaf_no", _leaf_of(F.col("row_no"), rows_per_leaf))
+        .groupBy(*leaf)
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "text")))["text"], "").alias("table"))
     )
     return (
         pages(due, year, "file_name")
         .withColumn("n_leaves", _leaf_of(F.col("n_rows"), rows_per_leaf))
         .withColumn("leaf_no", F.explode(F.sequence(F.lit(1), "n_leaves")))
-        .join(filled, ["holder_id", "section", "leaf_no"])
+        .join(tables, leaf)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import as_total, differ, or_zero, to_cents, total_of
+from ledgerfold.functions.money import as_total, differ, or_zero, to_cents
 from ledgerfold.model import CATEGORIES
 from ledgerfold.operators import health
 
@@ -26,7 +26,7 @@ def _issues(categories: Sequence[str]) -> Column:
         F.struct(
             F.lit(category).alias("category"),
             F.col(f"total_{category}").alias("expected"),
-            F.col(f"listed_{category}").alias("actual"),
+            as_total(f"listed_{category}").alias("actual"),
             F.lit(LINE_NAMES[category]).alias("line_name"),
         )
         for category in categories
@@ -56,21 +56,6 @@ def verdict(accounts: DataFrame) -> DataFrame:
     )
 
 
-def health_accounts(health_rows: DataFrame) -> DataFrame:
-    """Health totals beside the sums of their lines, the positive charges, without building the lines."""
-    families = health.family_months(
-        health_rows,
-        total_of(F.greatest("consult", F.lit(0))).alias("listed_consult"),
-        total_of(F.greatest(health.net_premium(), F.lit(0))).alias("listed_premium"),
-    )
-    return families.groupBy("holder_id").agg(
-        total_of("consult").alias("total_consult"),
-        total_of("premium").alias("total_premium"),
-        total_of("listed_consult").alias("listed_consult"),
-        total_of("listed_premium").alias("listed_premium"),
-    )
-
-
 def ledger_mismatches(health_rows: DataFrame) -> DataFrame:
     """The `mismatches` of a consolidation. Only health can have any: the other totals are their lines' sums."""
-    return mismatches(health_accounts(health_rows), ("consult", "premium"))
+    return mismatches(health.holder_accounts(health_rows), ("consult", "premium"))

@@ -85,18 +85,20 @@ class _Writer:
 
     def _outcomes(self, pieces: Iterable[tuple]) -> Iterator[tuple[str, str, str | None]]:
         files, path = file_system(self.folder)
+        # With a folder of its own, a task neither waits for nor collides with any other, or with its own retry.
+        own_folder = f"{self.unfinished}/{uuid.uuid4().hex}"
+        files.create_dir(own_folder, recursive=False)
         stopped = False
         for name, own_pieces in groupby(pieces, key=itemgetter(0)):
             stopped = stopped or (self.stop_before is not None and self.stop_before(name))
             if stopped:
                 yield name, STOPPED, None
+            elif "/" in name or "\0" in name or name in ("", ".", ".."):
+                yield name, FAILED, "not a plain file name"
             else:
-                yield name, *self._write(files, path, name, map(itemgetter(1), own_pieces))
+                yield name, *self._write(files, f"{own_folder}/file", f"{path}/{name}", map(itemgetter(1), own_pieces))
 
-    def _write(self, files: FileSystem, path: str, name: str, pieces: Iterable) -> tuple[str, str | None]:
-        if "/" in name or "\0" in name or name in ("", ".", ".."):
-            return FAILED, "not a plain file name"
-        target, temporary = f"{path}/{name}", f"{self.unfinished}/{uuid.uuid4().hex}"
+    def _write(self, files: FileSystem, temporary: str, target: str, pieces: Iterable) -> tuple[str, str | None]:
         try:
             if self.keep_existing and files.get_file_info(target).type == FileType.File:
                 return KEPT, None

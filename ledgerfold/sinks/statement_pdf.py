@@ -8,14 +8,16 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Iterable
+from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.text import on_one_line
+from ledgerfold.functions.text import joined, on_one_line
+from ledgerfold.operators.statements import section_title
 from ledgerfold.settings import Template
-from ledgerfold.sinks.statement_text import section_title
+from ledgerfold.sinks.statement_files import Typesetting
 
 PAGE_WIDTH, PAGE_HEIGHT = 595, 842
 LEFT, RIGHT = 40, 555
@@ -33,11 +35,15 @@ _FONT = "<</Type/Font/Subtype/Type1/BaseFont/{}/Encoding/WinAnsiEncoding>>"
 _FONTS = f"/Font<</{_REGULAR}{_FONT.format('Helvetica')}/{_BOLD}{_FONT.format('Helvetica-Bold')}>>"
 
 
+def as_pdf(template: Template) -> Typesetting:
+    background = image_object(template.background) if template.background else None
+    return Typesetting(ROWS_PER_LEAF, _row(), _leaf(template), partial(assemble_pdf, background=background))
+
+
 def _draw(text: Column, x: Column | int, y: Column | int, size: int, font: Column | str, width: Column) -> Column:
     """The commands that draw one line of text, at `width` percent of its natural width."""
     escaped = F.regexp_replace(on_one_line(text), r"[\\()]", r"\\$0")
-    parts = ["BT/", font, f" {size} Tf ", width, " Tz ", x, " ", y, " Td(", escaped, ")Tj ET\n"]
-    return F.concat(*map(F.lit, parts))
+    return joined("BT/", font, f" {size} Tf ", width, " Tz ", x, " ", y, " Td(", escaped, ")Tj ET\n")
 
 
 def _from_left(
@@ -49,42 +55,42 @@ def _from_left(
     return _draw(text, x, y, size, font, F.least(fitting, F.lit(100)))
 
 
-def _table_row(row: Column, place: Column) -> Column:
-    bottom = TABLE_TOP - (place + 1) * ROW_HEIGHT
+def _row() -> Column:
+    bottom = TABLE_TOP - ((F.col("row_no") - 1) % ROWS_PER_LEAF + 1) * ROW_HEIGHT
     baseline = bottom + 7
-    font = F.when(row["kind"] == "line", _REGULAR).otherwise(_BOLD)
-    amount = row["col3"]
+    font = F.when(F.col("kind") == "line", _REGULAR).otherwise(_BOLD)
+    amount = F.col("col3")
     wide = F.length(F.translate(amount, "-., ", ""))
-    wide_em = F.when(row["kind"] == "heading", _CAPITAL_EM).otherwise(_DIGIT_EM)
+    wide_em = F.when(F.col("kind") == "heading", _CAPITAL_EM).otherwise(_DIGIT_EM)
     amount_x = AMOUNT_END - (wide * wide_em + (F.length(amount) - wide) * _SEPARATOR_EM) * TABLE_SIZE
     return F.concat(
-        _from_left(row["col1"], NAME_X, baseline, TABLE_SIZE, font, end=CODE_X),
-        _from_left(row["col2"], CODE_X, baseline, TABLE_SIZE, font, end=CODE_END),
+        _from_left(F.col("col1"), NAME_X, baseline, TABLE_SIZE, font, end=CODE_X),
+        _from_left(F.col("col2"), CODE_X, baseline, TABLE_SIZE, font, end=CODE_END),
         _draw(amount, amount_x.cast("decimal(6,1)"), baseline, TABLE_SIZE, font, F.lit(100)),
         _rule(bottom),
     )
 
 
 def _rule(y: Column) -> Column:
-    return F.concat(F.lit(f"{LEFT} "), y, F.lit(f" m {RIGHT} "), y, F.lit(" l S\n"))
+    return joined(f"{LEFT} ", y, f" m {RIGHT} ", y, " l S\n")
 
 
-def leaf_commands(template: Template) -> Column:
-    """The drawing commands of one of `statements.leaves`, with the fixed text of the sponsor's template."""
+def _leaf(template: Template) -> Column:
+    """The drawing commands of one PDF page, with the fixed text of the sponsor's template."""
 
     def paragraph(lines: Iterable[Column | str], top: int, size: int, font: str = _REGULAR) -> list[Column]:
         return [_from_left(line, LEFT, top - n * LINE_HEIGHT, size, font) for n, line in enumerate(lines)]
 
-    holder = [F.concat(F.lit("NOME: "), "header_name"), F.concat(F.lit("CPF: "), "header_id")]
+    holder = [joined("NOME: ", F.col("header_name")), joined("CPF: ", F.col("header_id"))]
     return F.concat_ws(
         "",
         *paragraph(template.letterhead, LETTERHEAD_TOP, 11, _BOLD),
         *paragraph([template.title, F.col("header_year")], TITLE_Y, 12, _BOLD),
         *paragraph(holder, HOLDER_Y, 11),
         _rule(F.lit(TABLE_TOP)),
-        F.transform("rows", _table_row),
+        "table",
         *paragraph(template.closing, CLOSING_TOP, 10),
-        *paragraph([F.format_string("%s (%s/%s)", section_title(), "leaf_no", "n_leaves")], FOOTER_Y, 8),
+        *paragraph([joined(section_title(), " (", F.col("leaf_no"), "/", F.col("n_leaves"), ")")], FOOTER_Y, 8),
     )
 
 

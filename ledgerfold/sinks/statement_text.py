@@ -3,42 +3,42 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.text import on_one_line
-from ledgerfold.operators.statements import SUMMARY
+from ledgerfold.functions.text import joined, on_one_line
+from ledgerfold.operators.statements import section_title
+from ledgerfold.sinks.statement_files import Typesetting
 
 ROWS_PER_LEAF = 500
 
-SECTION_TITLES = {
-    SUMMARY: "RESUMO",
-    "consult": "CONSULTAS",
-    "premium": "MENSALIDADES",
-    "dental": "PLANO ODONTOLÓGICO",
-    "annual": "PLANO ANUAL",
-}
+_PAGE_LINE = r"^\f\[(.*)\] PÁGINA [0-9]+: "
+_NAME_WIDTH, _CODE_WIDTH, _AMOUNT_WIDTH = 45, 20, 18
+_GAP = "  "
+_RULE = "-" * (_NAME_WIDTH + _CODE_WIDTH + _AMOUNT_WIDTH + 2 * len(_GAP))
 
-_HEADER = "%s\nNOME: %s\nCPF: %s\n"
-_PAGE_LINE = "\f[%s] PÁGINA %d: %s\n"
-_PAGE_LINE_PATTERN = r"^\f\[(.*)\] PÁGINA [0-9]+: "
-_ROW = "%-45s  %-20s  %18s\n"
-_RULE = "-" * 87 + "\n"
 
+def as_text() -> Typesetting:
+    return Typesetting(ROWS_PER_LEAF, _row(), _leaf())
 
-def section_title() -> Column:
-    return F.create_map(*[F.lit(text) for pair in SECTION_TITLES.items() for text in pair])[F.col("section")]
 
+def _row() -> Column:
+    def padding(cell: Column, width: int) -> Column:
+        return F.repeat(F.lit(" "), width - F.length(cell))
 
-def leaf_text() -> Column:
-    """The text of one of `statements.leaves`. A page starts with a form feed and its header."""
+    name, code, amount = F.col("col1"), F.col("col2"), F.col("col3")
+    left = joined(name, padding(name, _NAME_WIDTH), _GAP, code, padding(code, _CODE_WIDTH), _GAP)
+    cells = joined(on_one_line(left), padding(amount, _AMOUNT_WIDTH), amount, "\n")
+    rule = F.when(F.col("kind") != "line", f"{_RULE}\n")
+    return F.concat_ws("", rule, cells, rule)
 
-    def row_text(row: Column) -> Column:
-        cells = F.format_string(_ROW, on_one_line(row["col1"]), on_one_line(row["col2"]), row["col3"])
-        return F.when(row["kind"] == "line", cells).otherwise(F.concat(F.lit(_RULE), cells, F.lit(_RULE)))
 
+def _leaf() -> Column:
+    """A page starts with a form feed and its header, and goes on without a break however long it is."""
     header = F.concat(
-        F.format_string(_PAGE_LINE, on_one_line("holder_id"), "page_no", section_title()),
-        F.format_string(_HEADER, "header_year", on_one_line("header_name"), on_one_line("header_id")),
+        joined("\f[", on_one_line("holder_id"), "] PÁGINA ", F.col("page_no"), ": ", section_title(), "\n"),
+        joined(F.col("header_year"), "\n"),
+        joined("NOME: ", on_one_line("header_name"), "\n"),
+        joined("CPF: ", on_one_line("header_id"), "\n"),
     )
-    return F.concat_ws("", F.when(F.col("leaf_no") == 1, header), F.transform("rows", row_text))
+    return F.concat_ws("", F.when(F.col("leaf_no") == 1, header), "table")
 
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,5 +47,5 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     # The file source gives names as they stand in a URI.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return page_lines.groupBy(
-        F.regexp_extract("value", _PAGE_LINE_PATTERN, 1).alias("holder_id"), file_name.alias("file_name")
+        F.regexp_extract("value", _PAGE_LINE, 1).alias("holder_id"), file_name.alias("file_name")
     ).agg(F.count("*").cast("int").alias("pages"))

@@ -20,7 +20,7 @@ WITHOUT_CHECKPOINTS = [
     reporting.health_monthly_report,
     reporting.billing_rollup,
     reporting.top_spenders,
-    auditing.money_trail,
+    auditing.annual_only_holders,
     auditing.unmatched_dental_sections,
     auditing.compare_dental_outputs,
     auditing.name_variants,
