@@ -46,8 +46,8 @@ class PersonLinks:
 def link_people(ledgers: dict[str, DataFrame], threshold: float = 0.9) -> PersonLinks:
     """Propose an ID for each named row whose own is missing, malformed or a filler.
 
-    `status` is 'linked' if the best candidate's `score` reaches `threshold`, 'review' if it does not, and
-    'unknown' if no key points to anyone.
+    `status` is 'linked' if the best candidate's `score` reaches `threshold`, 'review' if it is merely more
+    likely right than wrong, and 'unknown' if there is no such candidate.
     """
     no_codes = {"family_code": F.lit(""), "card": F.lit("")}
     rows = stacked(
@@ -63,7 +63,8 @@ def link_people(ledgers: dict[str, DataFrame], threshold: float = 0.9) -> Person
     examples = candidates.withColumn("label", F.col("candidate") == F.col("true_id"))
     features = [*[column for column in candidates.columns if column.startswith("same_")], *_CIRCUMSTANCES]
     model = patterns.fit(patterns.count_patterns(examples, features), features)
-    best = candidates.groupBy("mention").agg(F.max(F.struct(model.score().alias("score"), "candidate")).alias("best"))
+    likely = candidates.withColumn("score", model.score()).where(F.col("score") >= 0.5)
+    best = likely.groupBy("mention").agg(F.max(F.struct("score", "candidate")).alias("best"))
     score = F.col("best.score")
     status = F.when(score >= threshold, "linked").when(score < threshold, "review").otherwise("unknown")
     judged = mentions.join(best, "mention", "left").withColumn("status", status)
@@ -141,7 +142,7 @@ def _match_keys() -> dict[str, Column]:
         "outer_words": together(first, last),
         "sponsor_words": together("sponsor", full),
         "sponsor_initial": together("sponsor", first, F.substring(last, 1, 1)),
-        "family": together(here, filled("family_code"), first),
+        "family": together(here, filled("family_code"), first, last),
         "card": together(here, filled("card"), first),
         "id_head": together(id_part("keeps_head", ID_LENGTH, 1), first),
         "id_tail": together(id_part("keeps_tail", ID_TAIL_DIGITS, -ID_TAIL_DIGITS), first),

@@ -86,10 +86,10 @@ class Billing:
 
         No lines are built, so their numbers are those of the single charges, before these merge per person.
         """
-        joined = _join_sources(health.holder_accounts(self.health_rows), self.dental_lines, self.annual_rows)
+        sources = _join_sources(health.holder_accounts(self.health_rows), self.dental_lines, self.annual_rows)
         listed = {f"listed_{category}": F.col(f"total_{category}") for category in ("retro", "dental", "annual")}
         figures = [f"{figure}_{category}" for category in CATEGORIES for figure in ("n", "listed")]
-        return joined.withColumns(listed | {"n_retro": F.lit(0)}).select(*HOLDER_COLUMNS, *figures).fillna(0)
+        return sources.withColumns(listed | {"n_retro": F.lit(0)}).select(*HOLDER_COLUMNS, *figures).fillna(0)
 
     def records(self) -> DataFrame:
         """One nested record per holder: the totals and the five lists of detail lines."""

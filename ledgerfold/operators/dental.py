@@ -92,7 +92,7 @@ def family_totals(lines: DataFrame) -> DataFrame:
 
 def with_family(health_holders: DataFrame) -> DataFrame:
     """Add the dental family that belongs to each health holder: same ID and same name key."""
-    return health_holders.withColumns({"section_name": name_key("holder_name"), "section_id": F.col("holder_id")})
+    return health_holders.withColumns({"section_name": F.upper("holder_name"), "section_id": F.col("holder_id")})
 
 
 def trace_rows(dental: DataFrame) -> DataFrame:

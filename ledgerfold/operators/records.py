@@ -43,7 +43,7 @@ def accounts_of_lines(holders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def accounts_of_records(records: DataFrame) -> DataFrame:
     """The accounts of nested records, without a shuffle. Null totals, lists and amounts count as 0."""
-    figures = []
+    figures = ["own_file_name"] if "own_file_name" in records.columns else []
     for category in CATEGORIES:
         amounts = F.col(f"{category}_lines.amount")
         figures += [

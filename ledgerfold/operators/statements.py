@@ -17,6 +17,7 @@ from ledgerfold.functions.text import WHITE_SPACE_CLASS, or_empty, printed_cell
 from ledgerfold.model import CATEGORIES, PRINTED_CATEGORIES
 from ledgerfold.operators.skew import salt_of, with_group_values
 from ledgerfold.settings import RunSettings
+from ledgerfold.workspace import checkpoint
 
 SUMMARY = "summary"
 SECTIONS = (SUMMARY, *PRINTED_CATEGORIES)
@@ -103,23 +104,36 @@ def _with_name_forms(holders: DataFrame, settings: RunSettings) -> DataFrame:
     )
 
 
-def with_file_names(holders: DataFrame, settings: RunSettings, gets_file: Column | None = None) -> DataFrame:
+def _with_claims(holders: DataFrame, name: str, gets_file: Column) -> DataFrame:
+    """Add `claims`: the number of holders who get a file and have the same value in the column `name`."""
+    return with_group_values(holders, [name], salt_of("holder_id"), F.count_if(gets_file).alias("claims"))
+
+
+def with_file_names(holders: DataFrame, settings: RunSettings, gets_file: Column | bool = True) -> DataFrame:
     """Add `file_name`. Even with IDs switched off, namesakes who both get a file have theirs in its name."""
     named = _with_name_forms(holders, settings)
     if settings.ids_in_names:
         return named.withColumn("file_name", F.col("name_with_id"))
-    claims = F.count("*") if gets_file is None else F.count_if(gets_file)
     chosen = F.when(F.col("claims") > 1, F.col("name_with_id")).otherwise(F.col("plain_name"))
-    counted = with_group_values(named, ["plain_name"], salt_of("holder_id"), claims.alias("claims"))
-    return counted.withColumn("file_name", chosen).drop("claims")
+    return _with_claims(named, "plain_name", F.lit(gets_file)).withColumn("file_name", chosen).drop("claims")
 
 
 def plan_statements(accounts: DataFrame, settings: RunSettings) -> DataFrame:
-    """Add each account's `file_name`, its `page_list`, and the `status` it will have unless writing fails."""
-    named = with_file_names(accounts.withColumn("status", _obstacle()), settings, F.col("status").isNull())
-    writable = F.when(F.octet_length("file_name") > MAX_FILE_NAME_BYTES, WRITE_ERROR).otherwise(GENERATED)
-    planned = named.withColumns({"status": F.coalesce("status", writable), "page_list": page_list()})
-    return planned.drop("plain_name", "name_with_id")
+    """Add each account's `file_name`, its `page_list`, and the `status` it will have unless writing fails.
+
+    An account may bring an `own_file_name`. Statements that would share a file are not written at all.
+    """
+    has_own_names, is_due = "own_file_name" in accounts.columns, F.col("status").isNull()
+    may_clash = has_own_names or not settings.ids_in_names
+    accounts = accounts.withColumn("status", _obstacle())
+    named = with_file_names(checkpoint(accounts) if may_clash else accounts, settings, is_due)
+    if has_own_names:
+        named = named.withColumn("file_name", F.coalesce("own_file_name", "file_name"))
+    unwritable = F.octet_length("file_name") > MAX_FILE_NAME_BYTES
+    if may_clash:
+        named, unwritable = _with_claims(named, "file_name", is_due), unwritable | (F.col("claims") > 1)
+    status = F.coalesce("status", F.when(unwritable, WRITE_ERROR).otherwise(GENERATED))
+    return named.withColumn("status", status).select(*accounts.columns, "file_name", page_list().alias("page_list"))
 
 
 def _sum_over_pages(measure: Callable[[Column], Column]) -> Column:

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import MissingColumns, small_table
-from ledgerfold.operators import records, reports, statements, validation
+from ledgerfold.operators import dental, records, reports, statements, validation
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.settings import RunSettings
 from ledgerfold.workspace import checkpoint
 from tests.support import frame, tuples
-from tests.worked_example import HEALTH_FIELDS, ID, example_billing, example_ledger, ledger_rows
+from tests.worked_example import CPF, DENTAL_FIELDS, HEALTH_FIELDS, ID, example_billing, example_ledger, ledger_rows
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,22 @@ def test_statuses_and_file_names(consolidated):
     ]
 
 
+def test_no_two_statements_share_a_file(spark):
+    holders = {1: ("Ana", None), 2: ("Ana", None), 3: (f"Ana {ID[1]}", None), 4: ("Bia", "own.txt"), 5: ("Eva", None)}
+    stored = frame(spark, "prior_records", [{"holder_id": ID[n], "total_annual": 1} for n in holders])
+    columns = "holder_id string, holder_name string, own_file_name string"
+    names = small_table(spark, columns, [(ID[n], *named) for n, named in holders.items()])
+    accounts = records.accounts_of_records(stored.drop("holder_name").join(names, "holder_id"))
+    plan = statements.plan_statements(accounts, RunSettings(2025, ids_in_names=False))
+    assert sorted(tuples(statements.manifest(plan), "holder_id", "status", "file_name")) == [
+        (ID[1], "error_write", None),
+        (ID[2], "generated", f"Ana_{ID[2]}_IR2025.txt"),
+        (ID[3], "error_write", None),
+        (ID[4], "generated", "own.txt"),
+        (ID[5], "generated", "Eva_IR2025.txt"),
+    ]
+
+
 def test_annual_only_holders_come_last(spark):
     in_order = sorted(tuples(example_billing(spark).holder_order(), "seq", "holder_id"))
     assert in_order == list(enumerate([ID[1], ID[3], ID[6], ID[9], ID[7]], start=1))
@@ -90,6 +106,18 @@ def test_interleaved_families_give_their_lines_family_by_family(spark):
     assert sorted(tuples(billing.lines(), "line_no", "name")) == list(enumerate("prqs", start=1))
 
 
+def test_marker_text_is_stripped_before_it_is_split(spark):
+    families = {
+        f"7 Usuário Responsável:\xa0 Ana  Sá  - CPF: {CPF[1]}": ("ANA  SÁ", ID[1]),
+        f"Usuário Responsável: Ana - CPF: 1 - CPF: {ID[1][1:]}": ("ANA", ID[1]),
+        f"Usuário Responsável: - CPF: {ID[1]}": (f"- CPF: {ID[1]}", ""),
+        "Usuário Responsável:": ("", ""),
+    }
+    rows = ledger_rows(DENTAL_FIELDS, {"JAN 2025": [(text,) for text in (*families, "Usuario Responsavel: Bia")]})
+    found = dental.markers(frame(spark, "dental_ledger", rows)).orderBy("row_idx")
+    assert tuples(found, *dental.FAMILY) == list(families.values())
+
+
 def test_exactly_one_cent_is_tolerated(spark):
     stored = [
         {"holder_id": listed, "total_retro": 100, "retro_lines": [{"amount": Decimal(listed)}]}
