@@ -78,13 +78,15 @@ _AMOUNTS = ("premium", "consult", "retro", "retro_rn", "amount")
 _FIELDS = ("user_id", "name", "tax_id", "relationship", "family_code", "card", *_AMOUNTS)
 
 _BOUND = f"""{_REQUESTS}, {_HEADERS},
-    bound_cells AS (
-        SELECT {POSITION}, sheet, plan_kind, field,
-            CASE WHEN col_idx IS NOT NULL THEN cells[col_idx + 1] WHEN field = 'card' THEN ''
-                WHEN field LIKE 'retro%' THEN '0' END AS cell,
-            bool_or(field = 'family_code' AND col_idx IS NOT NULL) OVER (PARTITION BY workbook_id) AS coded
+    requested_fields AS (
+        SELECT *, bool_or(field = 'family_code' AND col_idx IS NOT NULL) OVER (PARTITION BY workbook_id) AS coded
         FROM (SELECT workbook_id, sheet, plan_kind, min(sheet_idx) AS sheet_idx FROM requests GROUP BY ALL)
-        JOIN mapped USING (workbook_id, sheet) JOIN sheet_rows USING (workbook_id, sheet)
+        JOIN mapped USING (workbook_id, sheet)
+    ), bound_cells AS (
+        SELECT {POSITION}, sheet, plan_kind, field, coded,
+            CASE WHEN col_idx IS NOT NULL THEN cells[col_idx + 1] WHEN field = 'card' THEN ''
+                WHEN field LIKE 'retro%' THEN '0' END AS cell
+        FROM requested_fields JOIN sheet_rows USING (workbook_id, sheet)
         WHERE row_idx > header_row
     ), bound AS (
         SELECT * REPLACE (if(coded, family_code, {clean_id("tax_id")}) AS family_code)
