@@ -40,7 +40,7 @@ _INPUT_FORMS = (("workbooks",), ("ledgers",), PLAN_KINDS)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command. The exit code is 1 after unusable options or a failed statement, 130 if stopped."""
+    """Run a command. The exit code is 1 after unusable input or a failed statement, 130 if stopped."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerfold").setLevel(logging.INFO)
     arguments = vars(_parser().parse_args(argv))
@@ -62,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("-o", "--output", help="folder for the files and the run's tables")
     common.add_argument("--year", type=int, help="the year that is declared")
     common.add_argument("--sheets", nargs="*", metavar="NAME", help="monthly sheets to read, in order")
+    common.add_argument(
+        "--strict",
+        action=argparse.BooleanOptionalAction,
+        help="fail at a rejected workbook instead of leaving it out; the default for single workbooks",
+    )
     common.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
     inputs = common.add_argument_group("input, in one of three forms")
     inputs.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files whose names start with their ID")
@@ -119,7 +124,8 @@ def _settings(options: Options) -> RunSettings:
     template = dict(options.get("template", {}))
     if "background" in template:
         template["background"] = Path(template["background"]).read_bytes()
-    return build(RunSettings, options | {"template": build(Template, template)})
+    single_workbooks = any(kind in options for kind in PLAN_KINDS)
+    return build(RunSettings, {"strict": single_workbooks} | options | {"template": build(Template, template)})
 
 
 def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:

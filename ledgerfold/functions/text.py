@@ -20,7 +20,7 @@ def stripped(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether `stripped` would leave nothing. This is decided at the first visible character."""
-    return F.ltrim(or_empty(text), F.lit(WHITE_SPACE)) == ""
+    return ~or_empty(text).rlike(f"[^{WHITE_SPACE_CLASS}]")
 
 
 def name_key(text: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """The runs that start from .xlsx files: statements, the dry run, and the dental reports.
 
 The `listing` comes from `list_folder` or `list_files`, and the `register` says which kind each workbook is.
-A faulty workbook never stops a run. It is quarantined: none of its rows count, and the run's tables
-`unusable_files` and `rejected_workbooks` say why.
+A faulty workbook is quarantined: none of its rows count, and the run's tables `unusable_files` and
+`rejected_workbooks` say why. It stops the run only if the settings are `strict`.
 """
 
 import logging
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.jobs.statement_run import RunResult, StatementRun, audit_billing
 from ledgerfold.operators import reports
-from ledgerfold.operators.headers import LAYOUTS
+from ledgerfold.operators.headers import LAYOUTS, Layouts
 from ledgerfold.operators.intake import OK, Intake
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
@@ -23,19 +23,31 @@ from ledgerfold.workspace import side_by_side
 log = logging.getLogger(__name__)
 
 
+class WorkbookRejected(ValueError):
+    """A run that must be complete met a faulty workbook."""
+
+
 def admit(
-    listing: DataFrame, register: DataFrame, settings: RunSettings, record: RunRecord, **rules: object
+    listing: DataFrame,
+    register: DataFrame,
+    settings: RunSettings,
+    record: RunRecord,
+    layouts: Layouts = LAYOUTS,
+    months_required: bool = False,
 ) -> Intake:
-    """Decode the workbooks, judge them by the `rules` that `Intake` takes, and report those left out."""
+    """Decode the workbooks, have an `Intake` judge them, and report those that are left out."""
     decoded = decode_workbooks(listing)
-    intake = Intake(register, decoded.cells, settings, **rules)
+    intake = Intake(register, decoded.cells, settings, layouts, months_required)
     unexpected = decoded.log.where(F.col("error").isNull()).join(register, "workbook_id", "left_anti")
     unusable = decoded.unreadable.unionByName(unexpected.fillna({"error": "not in the register"}))
-    side_by_side(
+    _, rejected = side_by_side(
         listing.sparkSession,
         lambda: record.warn("unusable_files", unusable),
         lambda: record.warn("rejected_workbooks", intake.rejected()),
     )
+    if settings.strict and (fault := rejected.orderBy("workbook_id").first()):
+        reason = ", ".join(filter(None, (fault.status, fault.sheet, fault.missing)))
+        raise WorkbookRejected(f"The {fault.plan_kind} workbook {fault.workbook_id} was rejected: {reason}")
     return intake
 
 

@@ -39,6 +39,7 @@ def holder_totals(accepted: DataFrame) -> DataFrame:
 
 def spelling_totals(accepted: DataFrame) -> DataFrame:
     """The accepted rows per tax ID and spelling, with where the spelling and its name key first appear."""
+    # The window sees one row per way of capitalizing a name, however many rows the ID has.
     same_but_for_case = Window.partitionBy("tax_id", name_key("name"))
     return (
         accepted.groupBy("tax_id", "name")

@@ -28,8 +28,9 @@ def near_texts(probes: DataFrame, known: DataFrame, within: Sequence[str]) -> Da
     growths = [(a, b) for a, b in product(steps, steps) if abs(a) + abs(b) <= MAX_DISTANCE]
     probe_keys = _with_keys(probes, "probe", [(*pair, *growth) for pair, growth in product(touched, growths)])
     known_keys = _with_keys(known, "known", [(*pair, 0, 0) for pair in touched])
+    # Spark's size estimates know nothing of the many keys per text, and would allow a broadcast.
     return (
-        probe_keys.join(known_keys, [*within, "key"])
+        probe_keys.join(known_keys.hint("merge"), [*within, "key"])
         .drop("key")
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "known", MAX_DISTANCE))

@@ -42,8 +42,14 @@ def salts_in_use(salt: Column) -> Column:
 
 
 def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
-    """Join rows to their group's row, which is copied only to the salts that the group really uses."""
+    """Join rows to their group's row, which is copied only to the salts that the group really uses.
+
+    Ledgers compress so well that Spark would take a million rows for a small table, so neither side is
+    left open to a broadcast. The exception is a list of groups to drop, which is usually short.
+    """
     copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
+    if how != "left_anti":
+        copies = copies.hint("merge")
     return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
 
 

@@ -71,7 +71,7 @@ def page_list() -> Column:
         F.when(_total(s) > 0, F.struct(F.lit(s).alias("section"), (_line_count(s) + FRAME_ROWS).alias("n_rows")))
         for s in SECTIONS
     ]
-    return F.array_compact(F.array(*pages))
+    return F.filter(F.array(*pages), lambda page: page.isNotNull())
 
 
 def _obstacle() -> Column:

@@ -22,11 +22,13 @@ class RunSettings:
     """The options of a statement or report run.
 
     `sheets`, if given, replaces every workbook's own sheet list. A workbook with neither is expected to
-    have the twelve monthly sheets of `year`.
+    have the twelve monthly sheets of `year`. A `strict` run ends at a rejected workbook, having written nothing
+    but the reason.
     """
 
     year: int
     sheets: tuple[str, ...] | None = None
+    strict: bool = False
     ids_in_names: bool = True
     statement_format: str = "txt"
     report_format: str = "csv"

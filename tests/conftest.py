@@ -12,6 +12,8 @@ def spark():
     session = build_session(
         os.cpu_count(),
         {
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
             # Tiny inputs would be merged into one partition, which hides mistakes at partition boundaries.

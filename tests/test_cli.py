@@ -87,6 +87,7 @@ def test_dental_reports_of_a_folder(spark, run, tmp_path):
     [
         (["--sheets"], "sheet list is empty"),
         (["--sheets", "JAN 2025", "JAN 2025"], "listed twice"),
+        (["--sheets", "MAR 2025"], "health workbook 1 was rejected: sheet_missing, MAR 2025"),
         (["--dental", "/no/such/file.xlsx"], "does not exist"),
         (["--workbooks", "a"], "--register is required"),
         (["--workbooks", "a", "--ledgers", "b"], "exactly one form"),

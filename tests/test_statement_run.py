@@ -1,5 +1,6 @@
 """Statement files: their content, and what is in the folder after reruns, failures and stops."""
 
+import os
 import re
 import zlib
 from dataclasses import replace
@@ -7,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import small_table
@@ -135,6 +137,21 @@ def test_a_crash_within_a_file_leaves_no_trace_of_it(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["out"]
 
 
+def test_a_task_whose_process_dies_within_a_file_is_repeated_cleanly(spark, tmp_path):
+    def die_once(pieces, file):
+        for piece in pieces:
+            file.write(piece.encode())
+            file.flush()
+            if piece == "b1" and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    rows = [(name, n, f"{name}{n}") for name in "abcdefgh" for n in (2, 1)]
+    pieces = small_table(spark, "file_name string, place int, piece string", rows)
+    documents.require_written(documents.write_documents(pieces, ["place"], str(tmp_path / "out"), die_once))
+    found = {path.name: path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
+    assert found == {name: f"{name}1{name}2" for name in "abcdefgh"}
+
+
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     pieces = small_table(spark, "file_name string, piece string", [(name, "x") for name in ("../a", "..", "b\0", "c")])
     outcomes = documents.write_documents(pieces, [], str(tmp_path / "out"))
