@@ -18,6 +18,7 @@ class MissingColumns(ValueError):
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:
+    """The rows as they are, or an error that names every required column that `what` lacks."""
     present = set(rows.columns)
     missing = [name for name in required if name not in present]
     if missing:

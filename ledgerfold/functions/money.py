@@ -33,6 +33,7 @@ def added(*amounts: Column | str) -> Column:
 
 
 def as_total(amount: Column | str) -> Column:
+    """An amount in the type of all totals; null becomes 0."""
     return or_zero(amount).cast(TOTAL)
 
 
@@ -47,6 +48,7 @@ def total_of_list(amounts: Column) -> Column:
 
 
 def differ(left: Column, right: Column) -> Column:
+    """Whether two sums are more than the `TOLERANCE` apart."""
     return F.abs(left - right) > F.lit(TOLERANCE)
 
 

@@ -22,6 +22,8 @@ REGULARIZATION = 1e-4
 
 @dataclass(frozen=True)
 class PatternModel:
+    """The log-odds of a yes: an intercept, and what each feature adds where it holds."""
+
     intercept: float
     weights: dict[str, float]
 

@@ -29,6 +29,8 @@ ID_TAIL_DIGITS = 8
 # One identified mention in this many has its ID hidden; of those people, one in this many tests the model.
 HIDE_ONE_IN = 4
 TEST_ONE_IN = 3
+# Like real malformed IDs, one hidden ID in this many leaves its first digits to go by, and as many their last.
+PARTLY_HIDE_ONE_IN = 8
 
 _MENTION = ("ledger", "workbook_id", "name", "digits", "family_code", "card")
 _CIRCUMSTANCES = ("has_rival", "name_is_shared", "name_is_short", "name_is_abbreviated")
@@ -56,8 +58,7 @@ def link_people(ledgers: dict[str, DataFrame], threshold: float = 0.9) -> Person
         digits("tax_id").alias("digits"),
         *[stripped(column).alias(column) for column in ("name", "family_code", "card")],
     ).where(F.col("name") != "")
-    row_salt = tile_salt()
-    mentions = checkpoint(_mentions(rows, row_salt))
+    mentions = checkpoint(_mentions(rows))
     candidates = checkpoint(_candidates(mentions.join(splittable(_sponsors(mentions)), "workbook_id", "left")))
 
     examples = candidates.withColumn("label", F.col("candidate") == F.col("true_id"))
@@ -70,13 +71,15 @@ def link_people(ledgers: dict[str, DataFrame], threshold: float = 0.9) -> Person
     judged = mentions.join(best, "mention", "left").withColumn("status", status)
 
     unidentified = judged.where(F.col("true_id").isNull()).select(*_MENTION, "salts", "status", "best")
-    links = join_salted(rows.where(~is_personal(clean_id("digits"))), unidentified, _MENTION, row_salt).select(
+    links = join_salted(rows.where(~is_personal(clean_id("digits"))), unidentified, _MENTION, tile_salt()).select(
         "ledger", *LEDGER_ORDER, "name", "status", F.col("best.candidate").alias("tax_id"), "best.score"
     )
     return PersonLinks(links, model, _quality(judged.where(F.col("hidden") & F.col("held_out"))))
 
 
-def _mentions(rows: DataFrame, row_salt: Column) -> DataFrame:
+def _mentions(rows: DataFrame) -> DataFrame:
+    """The mentions, each with its `words`, its `true_id` if it has one, and its part in the training."""
+
     def one_in(n: int, *values: str) -> Column:
         return F.pmod(F.xxhash64(*values), F.lit(n)) == 0
 
@@ -85,7 +88,7 @@ def _mentions(rows: DataFrame, row_salt: Column) -> DataFrame:
     words = F.filter(F.split(bare, r"[^\p{L}\p{N}]+"), lambda word: ~word.isin("", *PARTICLES))
     return (
         rows.groupBy(*_MENTION)
-        .agg(salts_in_use(row_salt))
+        .agg(salts_in_use(tile_salt()))
         .withColumns(
             {
                 "mention": F.unhex(F.md5(F.to_json(F.struct(*_MENTION)))),
@@ -98,9 +101,8 @@ def _mentions(rows: DataFrame, row_salt: Column) -> DataFrame:
                 "words": words,
                 "hidden": F.col("true_id").isNotNull() & one_in(HIDE_ONE_IN, "mention"),
                 "held_out": one_in(TEST_ONE_IN, "true_id"),
-                # Like real malformed IDs, some of the hidden ones leave a part of their digits to go by.
-                "keeps_head": one_in(8, "mention", "name"),
-                "keeps_tail": one_in(8, "mention", "ledger"),
+                "keeps_head": one_in(PARTLY_HIDE_ONE_IN, "mention", "name"),
+                "keeps_tail": one_in(PARTLY_HIDE_ONE_IN, "mention", "ledger"),
             }
         )
     )
@@ -142,6 +144,7 @@ def _match_keys() -> dict[str, Column]:
         "outer_words": together(first, last),
         "sponsor_words": together("sponsor", full),
         "sponsor_initial": together("sponsor", first, F.substring(last, 1, 1)),
+        "sponsor_sound": together("sponsor", F.soundex(first), F.soundex(last)),
         "family": together(here, filled("family_code"), first, last),
         "card": together(here, filled("card"), first),
         "id_head": together(id_part("keeps_head", ID_LENGTH, 1), first),
@@ -191,6 +194,7 @@ def _candidates(mentions: DataFrame) -> DataFrame:
 
 
 def _quality(tested: DataFrame) -> DataFrame:
+    """Recall counts as missed the many people who have no other mention to be linked to."""
     linked = F.col("status") == "linked"
     right = F.count_if(linked & (F.col("best.candidate") == F.col("true_id")))
     return tested.agg(

@@ -56,4 +56,5 @@ PROVIDERS: Columns = dict.fromkeys(("category", "label", "heading", "company_id"
 
 
 def ddl(columns: Columns) -> str:
+    """Columns as a schema string for Spark."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

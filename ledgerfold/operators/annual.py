@@ -20,6 +20,7 @@ def fate() -> Column:
 
 
 def accepted_rows(annual: DataFrame) -> DataFrame:
+    """The rows with a name, a valid ID and a positive amount, cleaned."""
     return annual.where(fate() == "counted").select(
         *LEDGER_ORDER, "sheet", stripped("name").alias("name"), clean_id("tax_id").alias("tax_id"), "amount"
     )

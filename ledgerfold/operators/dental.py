@@ -20,6 +20,7 @@ FAMILY = ("section_name", "section_id")
 
 
 def is_marker() -> Column:
+    """Whether a row opens a section. Case and accents must be exactly those of `MARKER`."""
     return or_empty("user_id").contains(MARKER)
 
 

@@ -33,6 +33,7 @@ def net_premium() -> Column:
 
 
 def billed_amount() -> Column:
+    """All that a raw row bills: consults and net premium."""
     return added("consult", "premium", "retro", "retro_rn")
 
 

@@ -32,6 +32,7 @@ def pack_records(holders: DataFrame, lines: DataFrame, order: str = "line_no") -
 
 
 def accounts_of_lines(holders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The accounts of holders and their flat lines, which are summed up before the join."""
     figures, filled = [], {}
     for category in CATEGORIES:
         belongs = F.col("category") == category

@@ -10,6 +10,7 @@ from ledgerfold.operators.skew import filter_tiles, splittable
 
 
 def latest_revisions(reissues: DataFrame) -> DataFrame:
+    """The highest `revision` of each reissued sheet, whenever it arrived."""
     return reissues.groupBy(*SHEET).agg(F.max("revision").alias("revision"))
 
 

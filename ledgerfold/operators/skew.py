@@ -28,6 +28,7 @@ def row_block() -> Column:
 
 
 def salt_of(*values: Column | str) -> Column:
+    """A salt that scatters a group's rows by the given values."""
     return F.pmod(F.hash(*values), F.lit(SALTS))
 
 

@@ -172,6 +172,7 @@ def run_counts(statuses: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def section_title() -> Column:
+    """The printed title of a row's `section`."""
     return F.create_map(*[F.lit(text) for pair in SECTION_TITLES.items() for text in pair])[F.col("section")]
 
 

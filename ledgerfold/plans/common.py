@@ -16,12 +16,15 @@ LAST_YEAR = RunSettings(year=2024)
 
 
 def read_billing(spark: SparkSession, data_dir: str) -> Billing:
+    """The billing of the three ledger tables."""
     return Billing.from_ledgers(*read_ledgers(spark, data_dir, *PLAN_KINDS).values())
 
 
 def read_register(spark: SparkSession, data_dir: str, *sent_as: str) -> DataFrame:
+    """The expected workbooks that come in one of the given forms."""
     return read_table(spark, data_dir, "workbooks").where(F.col("sent_as").isin(*sent_as))
 
 
 def new_record(spark: SparkSession, purpose: str) -> RunRecord:
+    """The record of a run whose output goes to the shared folder."""
     return RunRecord(spark, new_folder(spark, purpose))

@@ -24,4 +24,5 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_ledgers(spark: SparkSession, data_dir: str, *kinds: str) -> dict[str, DataFrame]:
+    """The ledgers of the given plan kinds, by kind and in that order."""
     return {kind: read_table(spark, data_dir, f"{kind}_ledger") for kind in kinds}
