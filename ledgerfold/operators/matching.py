@@ -1,7 +1,8 @@
 """Finding the holder behind a misspelled dental marker, by an exact edit-distance join."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,57 +10,72 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.text import folded
 from ledgerfold.operators import dental, health
 from ledgerfold.operators.skew import splittable
-from ledgerfold.workspace import checkpoint, side_by_side
+from ledgerfold.workspace import checkpoint, side_by_side, work_table
 
 MAX_DISTANCE = 2
 SEGMENTS = 5
+# More known texts than this under one key are told apart further before any of them meets a probe.
+CROWD = 100
 
+# The ways in which two edits can fall: the two segments touched, and how much each grows or shrinks.
+_TOUCHED = list(combinations(range(SEGMENTS), MAX_DISTANCE))
+_STEPS = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
+_GROWTHS = [(first, second) for first, second in product(_STEPS, _STEPS) if abs(first) + abs(second) <= MAX_DISTANCE]
 
-def near_texts(probes: DataFrame, known: DataFrame, within: Sequence[str]) -> DataFrame:
+
+def near_texts(probes: DataFrame, known: DataFrame, within: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """Every `probe` and `known` text, equal in `within`, at an edit `distance` of at most 2.
 
     A known text is cut into five segments. Two edits touch two of them at most, so the other three stand
     unchanged in the probe, shifted by what the touched ones grew or shrank. Both sides are keyed by each
-    such choice of three, as in Pass-Join (Li et al., 2011) but with three segments to a key. Texts meet
-    only if most of them is equal: sharing a common first name or surname is not enough.
+    such choice of three, as in Pass-Join (Li et al., 2011) but with three segments to a key.
+
+    Where a crowd of texts shares a key, as names with the same long note do, they differ only in the two
+    segments left over. These are then cut and keyed in the same way, until no crowd remains or its texts
+    are all near each other anyway. No pair is lost, and none is formed for a common part alone.
     """
-    touched = list(combinations(range(SEGMENTS), MAX_DISTANCE))
-    steps = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
-    growths = [(a, b) for a, b in product(steps, steps) if abs(a) + abs(b) <= MAX_DISTANCE]
-    probe_keys = _with_keys(probes, "probe", [(*pair, *growth) for pair, growth in product(touched, growths)])
-    known_keys = _with_keys(known, "known", [(*pair, 0, 0) for pair in touched])
-    # Spark's size estimates know nothing of the many keys per text, and would allow a broadcast.
+    bucket = [*within, "key"]
+    probes = probes.withColumns({"rest": F.col("probe"), "key": F.lit(0)})
+    known = known.withColumns({"rest": F.col("known"), "key": F.lit(0)})
+    pairs = []
+    while True:
+        probes, known = _with_keys(probes, _GROWTHS), _with_keys(known, [(0, 0)])
+        sizes = known.where(F.length("rest") > MAX_DISTANCE).groupBy(*bucket).count()
+        crowded = work_table(sizes.where(F.col("count") > crowd), "crowded-keys")
+        # Spark's size estimates know nothing of the many keys per text, and would allow a broadcast.
+        few = known.join(crowded, bucket, "left_anti").hint("merge")
+        pairs.append(probes.drop("rest").join(few.drop("rest"), bucket).drop("key"))
+        if crowded.isEmpty():
+            break
+        probes, known = (work_table(s.join(crowded, bucket, "left_semi").distinct(), "crowd") for s in (probes, known))
     return (
-        probe_keys.join(known_keys.hint("merge"), [*within, "key"])
-        .drop("key")
+        reduce(DataFrame.unionByName, pairs)
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "known", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
     )
 
 
-def _with_keys(rows: DataFrame, text: str, choices: Sequence[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per choice of (first touched segment, second, the growth of the first, of the second)."""
-    listed = ", ".join(f"array{choice}" for choice in choices)
-    first, second, first_growth, second_growth = (F.col("choice")[i] for i in range(4))
-    known_length = F.length(text) - first_growth - second_growth
+def _with_keys(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row per way of touching `rest`. The untouched parts go into the `key`; the touched are the new `rest`."""
+    choices = ", ".join(f"struct{touched + growth}" for touched, growth in product(_TOUCHED, growths))
+    first, second, first_growth, second_growth = map(F.col, ("first", "second", "first_growth", "second_growth"))
+    growth = first_growth + second_growth
+    known_length = F.length("rest") - growth
 
-    def untouched(start: Column, end: Column, shift: Column) -> Column:
-        begin, stop = (F.floor(segment * F.col("known_length") / SEGMENTS).cast("int") for segment in (start, end))
-        return F.substr(text, begin + shift + 1, stop - begin)
+    def start(segment: Column) -> Column:
+        return F.floor(segment * known_length / SEGMENTS).cast("int")
 
-    key = F.xxhash64(
-        "known_length",
-        first,
-        second,
-        untouched(F.lit(0), first, F.lit(0)),
-        untouched(first + 1, second, first_growth),
-        untouched(second + 1, F.lit(SEGMENTS), first_growth + second_growth),
-    )
+    cuts = [start(first), start(first + 1) + first_growth, start(second) + first_growth, start(second + 1) + growth]
+    bounds = [F.lit(0), *[F.col(f"cut_{n}") for n in range(len(cuts))], F.length("rest")]
+    parts = [F.substr("rest", begin + 1, end - begin) for begin, end in pairwise(bounds)]
+    key = F.xxhash64("key", known_length, first, second, *parts[0::2])
     return (
-        rows.withColumn("choice", F.explode(F.expr(f"array({listed})")))
-        .withColumn("known_length", known_length)
-        .select(*rows.columns, key.alias("key"))
+        rows.select("*", F.expr(f"inline(array({choices}))").alias("first", "second", "first_growth", "second_growth"))
+        .withColumns({f"cut_{n}": cut for n, cut in enumerate(cuts)})
+        .where((bounds[1] <= bounds[2]) & (bounds[3] <= bounds[4]))
+        .withColumns({"key": key, "rest": F.concat(*parts[1::2])})
+        .select(*rows.columns)
     )
 
 

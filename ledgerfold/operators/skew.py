@@ -20,7 +20,8 @@ from ledgerfold.workspace import checkpoint
 
 ROW_BITS = 13
 SHEET_BITS = 4
-SALTS = 1 << 16
+# Enough to keep a large cluster busy with one group, and few enough for one task to merge that group's salts.
+SALTS = 4096
 
 
 def row_block() -> Column:

@@ -15,6 +15,7 @@ NULL_TEXTS = frozenset(
     + ["<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 )
 
+_SMALL_PART_BYTES = 1 << 20
 _MAX_COLUMNS = 16_384
 _MAX_EXPONENT = 308
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
@@ -33,18 +34,16 @@ def sheet_rows(
             raise ValueError("the document is not a workbook")
         ns = book.tag.removesuffix("workbook")
         links = _links(archive, book_path)
-        shared = [
-            _text(item, ns)
-            for kind, path in links.values()
-            if kind == "sharedStrings"
-            for item in _elements(archive, path, f"{ns}si")
-        ]
+        reader = _CellReader(ns, null_texts)
+        for kind, path in links.values():
+            if kind == "sharedStrings":
+                reader.shared_strings = list(map(reader.text, _elements(archive, path, f"{ns}si")))
         for sheet_no, tab in list(enumerate(book.iterfind(f"{ns}sheets/{ns}sheet")))[sheets]:
             _, path = links[next(value for name, value in tab.items() if name.endswith("}id"))]
             row_no = 0
             for row in _elements(archive, path, f"{ns}row"):
                 row_no = int(row.get("r") or row_no + 1)
-                if cells := _cells(row, ns, shared, null_texts):
+                if cells := reader.cells(row):
                     yield sheet_no, row_no - 1, _unescaped(tab.attrib["name"]), cells
 
 
@@ -62,6 +61,10 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _elements(archive: ZipFile, path: str, tag: str) -> Iterator[Element]:
+    """The elements of one tag. A small part is parsed at once, which is faster; a large one is streamed."""
+    if archive.getinfo(path).file_size <= _SMALL_PART_BYTES:
+        yield from ElementTree.fromstring(archive.read(path)).iter(tag)
+        return
     with archive.open(path) as part:
         for _, element in ElementTree.iterparse(part):
             if element.tag == tag:
@@ -69,44 +72,58 @@ def _elements(archive: ZipFile, path: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _cells(row: Element, ns: str, shared: list[str], null_texts: frozenset[str]) -> list[str | None]:
-    values, column = {}, -1
-    for cell in row.findall(f"{ns}c"):
-        address = cell.get("r")
-        column = _column_index(address.rstrip("0123456789")) if address else column + 1
-        value = _value(cell, ns, shared)
-        if value is not None and value not in null_texts:
-            values[column] = value
-    return [values.get(column) for column in range(max(values, default=-1) + 1)]
+class _CellReader:
+    """Turns the rows of one workbook into lists of texts."""
+
+    def __init__(self, ns: str, null_texts: frozenset[str]) -> None:
+        self._cell, self._stored, self._inline, self._run, self._text = (ns + tag for tag in ("c", "v", "is", "r", "t"))
+        self._null_texts = null_texts
+        self.shared_strings: list[str] = []
+
+    def cells(self, row: Element) -> list[str | None]:
+        values, column = {}, -1
+        for cell in row.findall(self._cell):
+            address = cell.get("r")
+            column = _column_index(address.rstrip("0123456789")) if address else column + 1
+            value = self._value(cell)
+            if value is not None and value not in self._null_texts:
+                values[column] = value
+        return list(map(values.get, range(max(values, default=-1) + 1)))
+
+    def text(self, item: Element) -> str:
+        """Plain text and rich-text runs, joined; phonetic hints are left out."""
+        text = item.findtext(self._text, "")
+        for run in item.findall(self._run):
+            text += run.findtext(self._text, "")
+        return _unescaped(text)
+
+    def _value(self, cell: Element) -> str | None:
+        """A cell's text. A formula gives the value cached with it."""
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            inline = cell.find(self._inline)
+            return None if inline is None else self.text(inline)
+        stored = cell.findtext(self._stored)
+        if not stored or kind == "e":
+            return None
+        if kind == "s":
+            return self.shared_strings[int(stored)]
+        if kind == "n":
+            return _number(stored)
+        if kind == "b":
+            return "FALSE" if stored == "0" else "TRUE"
+        return _unescaped(stored)
 
 
 def _column_index(letters: str) -> int:
     number = 0
     for letter in letters:
-        number = number * 26 + int(letter, 36) - 9
+        number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= _MAX_COLUMNS:
         raise ValueError(f"there is no column {letters!r}")
     return number - 1
 
 
-def _value(cell: Element, ns: str, shared: list[str]) -> str | None:
-    """A cell's text. A formula gives the value cached with it."""
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        inline = cell.find(f"{ns}is")
-        return None if inline is None else _text(inline, ns)
-    stored = cell.findtext(f"{ns}v")
-    if not stored or kind == "e":
-        return None
-    if kind == "s":
-        return shared[int(stored)]
-    if kind == "n":
-        return _number(stored)
-    if kind == "b":
-        return "FALSE" if stored == "0" else "TRUE"
-    return _unescaped(stored)
-
-
 def _number(stored: str) -> str:
     """Whole numbers as plain digits, so that a tax ID stored as 1.2345678901E+10 keeps its eleven."""
     try:
@@ -118,10 +135,5 @@ def _number(stored: str) -> str:
     return stored
 
 
-def _text(item: Element, ns: str) -> str:
-    """Plain text and rich-text runs, joined; phonetic hints are left out."""
-    return _unescaped("".join(part.findtext(f"{ns}t", "") for part in (item, *item.findall(f"{ns}r"))))
-
-
 def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from ledgerfold.frames import small_table
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.operators.matching import near_texts
@@ -17,7 +19,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_near_texts_finds_every_pair_within_two_edits(spark):
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_near_texts_finds_every_pair_within_two_edits(spark, crowd):
     rng, letters = random.Random(7), "ab ñ字😀"
 
     def edited(text):
@@ -27,6 +30,7 @@ def test_near_texts_finds_every_pair_within_two_edits(spark):
         return text
 
     known = {(rng.randrange(2), "".join(rng.choices(letters, k=length))) for length in [*range(24)] * 6}
+    known |= {(0, f"pessoa {rng.randrange(10**4)}; rever cadastro") for _ in range(30)}
     probes = {(rng.randrange(2), edited(text)) for _, text in sorted(known) for _ in range(6)}
     pairs = [(g, p, k) for g, p in probes for h, k in known if g == h and abs(len(p) - len(k)) <= 2]
     expected = [(*pair, distance) for pair in pairs if (distance := edit_distance(*pair[1:])) <= 2]
@@ -34,6 +38,7 @@ def test_near_texts_finds_every_pair_within_two_edits(spark):
         small_table(spark, "scope int, probe string", probes),
         small_table(spark, "scope int, known string", known),
         ["scope"],
+        crowd,
     )
     assert {distance for *_, known_text, distance in expected if len(known_text) > 15} == {0, 1, 2}
     assert sorted(tuples(found, "scope", "probe", "known", "distance")) == sorted(expected)

@@ -46,6 +46,11 @@ def test_gaps_errors_and_missing_value_markers_are_null():
     assert decoded(rows) == [(2, [None, "1", None, "2"]), (4, [" N/A"]), (8, [None] * 26 + ["3"])]
 
 
+def test_a_tab_of_several_megabytes_is_read_to_its_end():
+    texts = [f"row {n}" for n in range(50_000)]
+    assert decoded("".join(map(text_row, texts))) == [(n, [text]) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("bytes_per_share", [workbook_files.BYTES_PER_SHARE, 400])
 def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, bytes_per_share):
     monkeypatch.setattr(workbook_files, "BYTES_PER_SHARE", bytes_per_share)
