@@ -1,7 +1,8 @@
 """Small helpers that check, build and stack DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerfold.functions.text import code_text
-from ledgerfold.model import Columns
+from ledgerfold.model import Columns, ddl
+
+ROWS_PER_BATCH = 8192
 
 
 class MissingColumns(ValueError):
@@ -57,3 +60,21 @@ def stacked(ledgers: Mapping[str, DataFrame], *columns: Column | str) -> DataFra
 def one_row_each(*alternatives: Iterable[Column | str | int]) -> Column:
     """Generator: turn a row into one row per tuple. Anything in them but a column is a literal."""
     return F.stack(F.lit(len(alternatives)), *[F.lit(value) for values in alternatives for value in values])
+
+
+def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], columns: Columns) -> DataFrame:
+    """Pass each task's rows through Python, in Arrow batches. This is for reading and writing files only."""
+    schema = StructType.fromDDL(ddl(columns))
+    arrow_schema = to_arrow_schema(schema)
+
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for chunk in batched(convert(given), ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return rows.mapInArrow(convert_batches, schema)
+
+
+def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], columns: Columns) -> DataFrame:
+    """`map_rows` for a function that takes the values of one row and gives any number of rows."""
+    return map_rows(rows, lambda given: (result for row in given for result in expand(*row)), columns)

@@ -10,15 +10,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 
-from ledgerfold.model import ddl
+from ledgerfold.frames import map_rows
 from ledgerfold.workspace import checkpoint, file_system, qualified
 
 WRITTEN = "written"
@@ -30,7 +29,6 @@ Assembler = Callable[[Iterable, BinaryIO], None]
 StopSignal = Callable[[str], bool]
 
 _OUTCOMES = {"file_name": "string", "outcome": "string", "error": "string"}
-_OUTCOMES_PER_BATCH = 4096
 _BUFFER_BYTES = 1 << 16
 
 
@@ -60,7 +58,7 @@ def write_documents(
     writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
     if order:
         pieces = pieces.repartition("file_name").sortWithinPartitions("file_name", *order)
-    outcomes = pieces.select("file_name", "piece").mapInArrow(writer.write_partition, ddl(_OUTCOMES))
+    outcomes = map_rows(pieces.select("file_name", "piece"), writer.write_all, _OUTCOMES)
     files.create_dir(path)
     files.create_dir(unfinished)
     try:
@@ -78,12 +76,7 @@ class _Writer:
     keep_existing: bool
     stop_before: StopSignal | None
 
-    def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = self._outcomes(row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for chunk in batched(outcomes, _OUTCOMES_PER_BATCH):
-            yield pa.record_batch([pa.array(column, pa.utf8()) for column in zip(*chunk)], list(_OUTCOMES))
-
-    def _outcomes(self, pieces: Iterable[tuple]) -> Iterator[tuple[str, str, str | None]]:
+    def write_all(self, pieces: Iterable[tuple]) -> Iterator[tuple[str, str, str | None]]:
         files, path = file_system(self.folder)
         # With a folder of its own, a task neither waits for nor collides with any other, or with its own retry.
         own_folder = f"{self.unfinished}/{uuid.uuid4().hex}"

@@ -1,15 +1,23 @@
 """Statements as UTF-8 text, laid out by Spark expressions."""
 
+import re
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import flat_map
 from ledgerfold.functions.text import joined, on_one_line
 from ledgerfold.operators.statements import section_title
 from ledgerfold.sinks.statement_files import Typesetting
+from ledgerfold.sources.folders import files_in
+from ledgerfold.workspace import file_system
 
 ROWS_PER_LEAF = 500
 
-_PAGE_LINE = r"^\f\[(.*)\] PÁGINA [0-9]+: "
+_STOCK = {"holder_id": "string", "file_name": "string", "pages": "int"}
+_READ_BYTES = 1 << 16
 _NAME_WIDTH, _CODE_WIDTH, _AMOUNT_WIDTH = 45, 20, 18
 _GAP = "  "
 _RULE = "-" * (_NAME_WIDTH + _CODE_WIDTH + _AMOUNT_WIDTH + 2 * len(_GAP))
@@ -43,9 +51,13 @@ def _leaf() -> Column:
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Take stock of a folder of text statements: each file with the holder and the pages that it shows."""
-    page_lines = spark.read.text(folder, lineSep="\n").where(F.col("value").startswith("\f"))
-    # The file source gives names as they stand in a URI.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return page_lines.groupBy(
-        F.regexp_extract("value", _PAGE_LINE, 1).alias("holder_id"), file_name.alias("file_name")
-    ).agg(F.count("*").cast("int").alias("pages"))
+    return flat_map(files_in(spark, folder).select("path"), _take_stock, _STOCK)
+
+
+def _take_stock(path: str) -> Iterator[tuple[str | None, str, int]]:
+    files, location = file_system(path)
+    with files.open_input_stream(location, compression=None) as file:
+        first = file.read(_READ_BYTES)
+        pages = first.count(b"\f") + sum(block.count(b"\f") for block in iter(partial(file.read, _READ_BYTES), b""))
+    holder = re.match(rb"\f\[(.*)\] ", first)
+    yield holder and holder[1].decode(), location.rpartition("/")[2], pages

@@ -8,26 +8,22 @@ import io
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgerfold import model
+from ledgerfold.frames import flat_map, small_table
 from ledgerfold.operators.skew import filter_tiles
+from ledgerfold.sources.folders import file_info, files_in
 from ledgerfold.sources.xlsx import NULL_TEXTS, sheet_rows
-from ledgerfold.workspace import file_system, work_table
+from ledgerfold.workspace import file_system, qualified, work_table
 
 BYTES_PER_SHARE = 1 << 19
 MAX_SHARES = 12
 BYTES_PER_TASK = 1 << 25
-ROWS_PER_BATCH = 8192
 
-LISTING_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 FILE_LOG: model.Columns = {"workbook_id": "bigint", "path": "string", "error": "string"}
 
 _DECODED: model.Columns = {**model.CELL_ROWS, "path": "string", "n_rows": "bigint", "error": "string"}
@@ -46,24 +42,22 @@ class DecodedWorkbooks:
 
 
 def identified_by_name(files: DataFrame) -> DataFrame:
-    """The listing of a `binaryFile` source whose file names start with the workbook's ID."""
+    """The listing of the .xlsx files among some `path` and `length`, named like `1042.xlsx` or `1042_health.xlsx`."""
     leading_number = F.regexp_extract("path", r"/(-?[0-9]+)[^/]*$", 1)
-    return files.select(leading_number.try_cast("bigint").alias("workbook_id"), "path", "length")
+    workbooks = files.where(F.lower("path").endswith(".xlsx"))
+    return workbooks.select(leading_number.try_cast("bigint").alias("workbook_id"), "path", "length")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of the .xlsx files in and below a folder, named like `1042.xlsx` or `1042_health.xlsx`."""
-    return identified_by_name(spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(folder))
+    """The listing of the workbooks in and below a folder, whose file names start with their ID."""
+    return identified_by_name(files_in(spark, folder))
 
 
 def list_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """The listing of files of any name, given by workbook ID. A path that does not exist is an error."""
-
-    def listed(workbook_id: int, path: str) -> DataFrame:
-        file = spark.read.format("binaryFile").load(path)
-        return file.select(F.lit(workbook_id).cast("bigint").alias("workbook_id"), "path", "length")
-
-    return reduce(DataFrame.union, [listed(*entry) for entry in paths.items()])
+    """The listing of a few files of any name, given by workbook ID. A path that does not exist is an error."""
+    paths = {workbook_id: qualified(spark, path) for workbook_id, path in paths.items()}
+    listing = [(workbook_id, path, file_info(path).size) for workbook_id, path in paths.items()]
+    return small_table(spark, "workbook_id bigint, path string, length bigint", listing)
 
 
 def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS) -> DecodedWorkbooks:
@@ -72,11 +66,9 @@ def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS
     A workbook is read whole or not at all: it gives no rows if any of its tabs is damaged, or if two files
     claim its ID. Trouble with the storage itself is no verdict on a file; it fails the task, to be retried.
     """
-    schema = StructType.fromDDL(model.ddl(_DECODED))
-    decode = partial(_decode, schema=to_arrow_schema(schema), null_texts=null_texts)
     part = F.when(F.col("path").isNull(), "cells").otherwise("log")
-    decoded = _shared_out(listing).mapInArrow(decode, schema).withColumn("part", part)
-    decoded = work_table(decoded, "workbook-cells", "part")
+    decoded = flat_map(_shared_out(listing), partial(_share_rows, null_texts=null_texts), _DECODED)
+    decoded = work_table(decoded.withColumn("part", part), "workbook-cells", "part")
 
     doubled = F.when(F.min("path") != F.max("path"), "several files have this workbook's ID")
     log = (
@@ -105,15 +97,6 @@ def _shared_out(listing: DataFrame) -> DataFrame:
     return dealt.repartition(min(tasks, n_shares or 1))
 
 
-def _decode(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, null_texts: frozenset[str]
-) -> Iterator[pa.RecordBatch]:
-    shares = (share for batch in batches for share in batch.to_pylist())
-    rows = (row for share in shares for row in _share_rows(**share, null_texts=null_texts))
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-
 def _share_rows(
     workbook_id: int | None, path: str, shares: int, share: int, null_texts: frozenset[str]
 ) -> Iterator[tuple]:

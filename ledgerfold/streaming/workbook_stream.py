@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.model import CELL_ROWS
 from ledgerfold.sinks.store import Table, Update
-from ledgerfold.sources.workbook_files import FILE_LOG, LISTING_OPTIONS, decode_workbooks, identified_by_name
+from ledgerfold.sources.workbook_files import FILE_LOG, decode_workbooks, identified_by_name
 from ledgerfold.streaming.maintained import MaintainedStore
 from ledgerfold.workspace import side_by_side
 
@@ -20,7 +20,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A moved file keeps its date, so Spark's default of skipping files older than a week is lifted.
     """
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**LISTING_OPTIONS)
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
     return identified_by_name(source.option("maxFileAge", "3650d").load(folder))
 
 

@@ -9,16 +9,17 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]+):(?://(?P<host>[^/]*))?(?P<path>/.*)?")
+_URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]+):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Connecting to a remote file system is slow, so a task does it once for all its files.
+_connections: dict[str, tuple[FileSystem, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,6 +79,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a qualified path, and the path within it."""
     scheme, host, path = _URI.fullmatch(uri).groups(default="")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
+    root = "file:///" if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+    if root not in _connections:
+        _connections[root] = FileSystem.from_uri(root)
+    files, base = _connections[root]
+    return files, base.rstrip("/") + path

@@ -56,9 +56,9 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, by
     monkeypatch.setattr(workbook_files, "BYTES_PER_SHARE", bytes_per_share)
     tabs = {name: text_row(name.lower()) for name in "ABCDEFG"}
     good = xlsx_of_xml({"empty": ""} | tabs)
-    (tmp_path / "late").mkdir()
+    (tmp_path / "late" / "[2]").mkdir(parents=True)
     files = {
-        "late/1_saúde 100% (final).XLSX": good,
+        "late/[2]/1_saúde 100% (final).XLSX": good,
         "2.xlsx": good[:-40],
         "3.xlsx": b"<html></html>",
         "4.xlsx": xlsx_of_xml(tabs | {"damaged": "<row><c>"}),
@@ -66,14 +66,15 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, by
         "5_b.xlsx": good,
         "unnumbered.xlsx": good,
         "6.txt": good,
+        "7.xlsx": b"",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
 
     result = workbook_files.decode_workbooks(workbook_files.list_folder(spark, str(tmp_path)))
     assert sorted(tuples(result.cells)) == [(1, n, 0, name, [name.lower()]) for n, name in enumerate(tabs, start=1)]
-    assert {row.workbook_id for row in result.unreadable.collect()} == {2, 3, 4, 5, None}
-    assert result.log.count() == 6
+    assert {row.workbook_id for row in result.unreadable.collect()} == {2, 3, 4, 5, 7, None}
+    assert result.log.count() == 7
 
 
 def test_the_sample_files_decode_as_they_do_one_by_one(spark, sample_dir):
