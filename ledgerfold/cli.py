@@ -1,4 +1,4 @@
-"""The command line: `python -m ledgerfold statements ...` and `python -m ledgerfold dental-report ...`.
+"""The command line: `python -m ledgerfold statements | dental-report | query`.
 
 Every option can also stand in a TOML file given with `--config`; an argument overrides the file.
 """
@@ -23,6 +23,7 @@ from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billin
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.headers import LAYOUTS
 from ledgerfold.operators.statements import SECTION_TITLES
+from ledgerfold.plans import catalog
 from ledgerfold.session import build_session
 from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, RunSettings, Template
 from ledgerfold.sinks.findings import RunRecord
@@ -46,8 +47,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     try:
         options = _with_configured(arguments)
-        settings = _settings(options)
-        return options["command"](spark or build_session(options.get("local_cores")), options, settings)
+        _required(options, "output")
+        return options["command"](spark or build_session(options.get("local_cores")), options)
     except (ValueError, OSError, AnalysisException) as fault:
         log.error("%s", fault)
         return EXIT_FAILED
@@ -57,18 +58,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    common.add_argument("-c", "--config", help="TOML file of options, providers and the PDF template")
-    common.add_argument("-o", "--output", help="folder for the files and the run's tables")
-    common.add_argument("--year", type=int, help="the year that is declared")
-    common.add_argument("--sheets", nargs="*", metavar="NAME", help="monthly sheets to read, in order")
-    common.add_argument(
+    # Options that are not given are left out of the result, so that the configuration file can supply them.
+    quiet = {"argument_default": argparse.SUPPRESS}
+    basics = argparse.ArgumentParser(add_help=False, **quiet)
+    basics.add_argument("-c", "--config", help="TOML file of options, providers and the PDF template")
+    basics.add_argument("-o", "--output", help="folder for the results")
+    basics.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[basics], **quiet)
+    run.add_argument("--year", type=int, help="the year that is declared")
+    run.add_argument("--sheets", nargs="*", metavar="NAME", help="monthly sheets to read, in order")
+    run.add_argument(
         "--strict",
         action=argparse.BooleanOptionalAction,
         help="fail at a rejected workbook instead of leaving it out; the default for single workbooks",
     )
-    common.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
-    inputs = common.add_argument_group("input, in one of three forms")
+    inputs = run.add_argument_group("input, in one of three forms")
     inputs.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files whose names start with their ID")
     inputs.add_argument("--register", metavar="TABLE", help="Parquet table of the workbooks expected there")
     inputs.add_argument("--ledgers", metavar="FOLDER", help="folder of <kind>_ledger.parquet tables")
@@ -77,9 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Yearly health-plan statements and reports.")
     commands = parser.add_subparsers(required=True)
-    shared = {"parents": [common], "argument_default": argparse.SUPPRESS}
 
-    statements = commands.add_parser("statements", help="write one statement per plan holder", **shared)
+    statements = commands.add_parser("statements", help="write one statement per plan holder", parents=[run], **quiet)
     statements.set_defaults(command=_statements)
     statements.add_argument("--providers", metavar="TABLE", help="Parquet table of who bills each category")
     statements.add_argument("--without", nargs="+", choices=PLAN_KINDS[1:], help="optional sources to leave out")
@@ -89,23 +93,37 @@ def _parser() -> argparse.ArgumentParser:
     statements.add_argument("--resume", action="store_true", help="keep the files of a stopped run")
     statements.add_argument("--stop-after", type=float, metavar="MINUTES", help="begin no file after this time")
 
-    report = commands.add_parser("dental-report", help="write the beneficiary-by-month report", **shared)
+    report = commands.add_parser("dental-report", help="write the beneficiary-by-month report", parents=[run], **quiet)
     report.set_defaults(command=_dental_report)
     report.add_argument("--format", dest="report_format", choices=REPORT_FORMATS, help="for workbook input")
+
+    query = commands.add_parser(
+        "query",
+        help="write the result of a ready-made query as Parquet",
+        epilog=catalog.overview(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        parents=[basics],
+        **quiet,
+    )
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="one of the queries below")
+    query.add_argument("--tables", metavar="FOLDER", help="folder of the billing tables")
     return parser
 
 
 def _with_configured(arguments: Options) -> Options:
-    configured = {}
-    if "config" in arguments:
-        with open(arguments["config"], "rb") as file:
-            configured = tomllib.load(file)
-    chosen = [form for form in _INPUT_FORMS if arguments.keys() & form]
-    chosen = chosen or [form for form in _INPUT_FORMS if configured.keys() & form]
-    if len(chosen) != 1:
-        raise ValueError("Give the input in exactly one form: --workbooks, --ledgers or single workbooks")
-    other_forms = {name for form in _INPUT_FORMS if form not in chosen for name in form}
-    return {name: value for name, value in (configured | arguments).items() if name not in other_forms}
+    """The arguments over the configuration file. Input given in one form hides that configured in another."""
+    if "config" not in arguments:
+        return arguments
+    with open(arguments["config"], "rb") as file:
+        configured = tomllib.load(file)
+    given = _input_forms(arguments)
+    hidden = {name for form in _INPUT_FORMS if given and form not in given for name in form}
+    return {name: value for name, value in configured.items() if name not in hidden} | arguments
+
+
+def _input_forms(options: Options) -> list[tuple[str, ...]]:
+    return [form for form in _INPUT_FORMS if options.keys() & form]
 
 
 def _required(options: Options, name: str) -> Any:
@@ -120,12 +138,13 @@ def _settings(options: Options) -> RunSettings:
         return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
 
     _required(options, "year")
-    _required(options, "output")
+    forms = _input_forms(options)
+    if len(forms) != 1:
+        raise ValueError("Give the input in exactly one form: --workbooks, --ledgers or single workbooks")
     template = dict(options.get("template", {}))
     if "background" in template:
         template["background"] = Path(template["background"]).read_bytes()
-    single_workbooks = any(kind in options for kind in PLAN_KINDS)
-    return build(RunSettings, {"strict": single_workbooks} | options | {"template": build(Template, template)})
+    return build(RunSettings, {"strict": forms == [PLAN_KINDS]} | options | {"template": build(Template, template)})
 
 
 def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +172,8 @@ def _providers(spark: SparkSession, options: Options) -> DataFrame:
     return small_table(spark, model.ddl(model.PROVIDERS), [map(it.get, model.PROVIDERS) for it in providers])
 
 
-def _statements(spark: SparkSession, options: Options, settings: RunSettings) -> int:
+def _statements(spark: SparkSession, options: Options) -> int:
+    settings = _settings(options)
     deadline = time.time() + 60 * options.get("stop_after", float("inf"))
     kinds = [kind for kind in PLAN_KINDS if kind not in options.get("without", ())]
     record, providers = RunRecord(spark, options["output"]), _providers(spark, options)
@@ -169,7 +189,8 @@ def _statements(spark: SparkSession, options: Options, settings: RunSettings) ->
     return run.write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code
 
 
-def _dental_report(spark: SparkSession, options: Options, settings: RunSettings) -> int:
+def _dental_report(spark: SparkSession, options: Options) -> int:
+    settings = _settings(options)
     if "ledgers" in options:
         ledger = read_table(spark, options["ledgers"], "dental_ledger")
         if settings.sheets:
@@ -178,3 +199,9 @@ def _dental_report(spark: SparkSession, options: Options, settings: RunSettings)
     else:
         workbook_runs.write_dental_reports(*_workbooks(spark, options, ["dental"]), options["output"], settings)
     return 0
+
+
+def _query(spark: SparkSession, options: Options) -> int:
+    query = catalog.all_queries()[options["name"]]
+    query(spark, _required(options, "tables")).write.parquet(options["output"])
+    return 0

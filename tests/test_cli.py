@@ -4,6 +4,7 @@ import pytest
 
 from ledgerfold.cli import main
 from ledgerfold.model import PLAN_KINDS
+from ledgerfold.plans import auditing_sql
 from tests.support import assert_same_rows, sql_result, tuples, write_tables, xlsx_of_cells
 from tests.worked_example import example_cells
 
@@ -82,6 +83,11 @@ def test_dental_reports_of_a_folder(spark, run, tmp_path):
     assert tuples(tables["unusable_files"], "workbook_id", "error") == [(9, "not in the register")]
 
 
+def test_any_ready_made_query_can_be_run_by_name(spark, run, odd_dir, tmp_path):
+    assert run("query", "month_coverage", "--tables", odd_dir) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), sql_result(odd_dir, auditing_sql.MONTH_COVERAGE))
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -5,7 +5,6 @@ import re
 import zlib
 from dataclasses import replace
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -19,7 +18,6 @@ from ledgerfold.sinks import documents, statement_pdf
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.statement_text import read_statements
 from ledgerfold.sources.tables import read_table
-from ledgerfold.workspace import file_system, qualified, shared_folder
 from tests.support import assert_same_rows, frame, sql_result, tuples
 from tests.worked_example import ID, PROVIDER_ROWS, example_billing
 
@@ -214,13 +212,11 @@ def test_a_background_that_is_no_jpeg_is_refused():
         statement_pdf.image_object(b"\x89PNG" + bytes(40))
 
 
-def test_every_due_record_gets_a_pdf_with_the_promised_pages(spark, odd_dir):
-    shared = Path(file_system(qualified(spark, shared_folder(spark)))[1])
-    before = set(shared.rglob("*.pdf"))
+def test_every_due_record_gets_a_pdf_with_the_promised_pages(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(printing, "new_record", lambda *_: RunRecord(spark, str(tmp_path)))
     manifest = printing.typeset_statement_pdfs(spark, odd_dir)
     as_text = manifest.withColumn("file_name", F.regexp_replace("file_name", "pdf$", "txt"))
     expected = sql_result(odd_dir, printing_sql.REPRINT_STATEMENTS)
     assert_same_rows(as_text.select(*expected.column_names), expected)
-    written = set(shared.rglob("*.pdf")) - before
-    found = {path.name: len(list(pdf_pages(pdf_objects(path.read_bytes())))) for path in written}
+    found = {name: len(list(pdf_pages(pdf_objects(content)))) for name, content in files_in(tmp_path).items()}
     assert found == dict(tuples(manifest.dropna(subset="file_name"), "file_name", "pdf_pages"))
