@@ -14,8 +14,17 @@ def or_empty(text: Column | str) -> Column:
 
 
 def stripped(text: Column | str) -> Column:
-    """Text without outer white space of any kind; null becomes the empty string."""
-    return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
+    """Text without outer white space of any kind; null becomes the empty string.
+
+    Trimming is slow, so a column given by name is first tested for visible ASCII at both ends. An expression
+    is not, as the test would compute it several times.
+    """
+    trimmed = F.btrim(or_empty(text), F.lit(WHITE_SPACE))
+    if isinstance(text, Column):
+        return trimmed
+    stored = F.col(text)
+    last_byte = F.substring(stored.cast("binary"), -1, 1)
+    return F.when(stored.between("!", "~") & last_byte.between(b"!", b"~"), stored).otherwise(trimmed)
 
 
 def is_blank(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import AMOUNT, or_zero, total_of
 from ledgerfold.functions.tax_ids import clean_id
-from ledgerfold.functions.text import is_blank, name_key, or_empty, stripped
+from ledgerfold.functions.text import WHITE_SPACE_CLASS, is_blank, name_key, or_empty, stripped
 from ledgerfold.model import LEDGER_ORDER, SHEET
 from ledgerfold.operators.skew import fill_down
 
@@ -18,6 +18,8 @@ FOOTER = "TOTAL"
 
 FAMILY = ("section_name", "section_id")
 
+_MARKER_TEXT = rf"(?s){MARKER}[{WHITE_SPACE_CLASS}]*+(.*?)(?:{MARKER_ID_DELIMITER}(.*)|\z)"
+
 
 def is_marker() -> Column:
     """Whether a row opens a section. Case and accents must be exactly those of `MARKER`."""
@@ -35,22 +37,15 @@ def is_declarable() -> Column:
 
 def opened_section() -> Column:
     """The section that a marker row opens, with the holder's name key and clean ID; null on other rows."""
-    text = stripped(F.substr("user_id", F.instr("user_id", MARKER) + len(MARKER)))
-    holder = F.substring_index(text, MARKER_ID_DELIMITER, 1)
-    section = F.struct(
-        "row_idx",
-        name_key(holder).alias("section_name"),
-        clean_id(F.substr(text, F.length(holder) + 1)).alias("section_id"),
-    )
+    name, tax_id = (F.regexp_extract("user_id", _MARKER_TEXT, part) for part in (1, 2))
+    section = F.struct("row_idx", name_key(name).alias("section_name"), clean_id(tax_id).alias("section_id"))
     return F.when(is_marker(), section)
 
 
 def _sectioned(dental: DataFrame) -> DataFrame:
     """The markers and the declarable rows below them, each with its `section`."""
-    rows = dental.where(is_marker() | is_declarable()).select(
-        *LEDGER_ORDER, "sheet", "name", "tax_id", "amount", opened_section().alias("section")
-    )
-    return fill_down(rows, "section").where(F.col("section").isNotNull())
+    rows = dental.withColumn("section", opened_section())
+    return fill_down(rows, "section", wanted=is_marker() | is_declarable()).where(F.col("section").isNotNull())
 
 
 def member_lines(dental: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def fill_down(rows: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nulls of `columns` by the nearest value above them in the same sheet.
+def fill_down(rows: DataFrame, *columns: str, wanted: Column | bool = True) -> DataFrame:
+    """The `wanted` rows, with the nulls of `columns` replaced by the nearest value above them in the sheet.
 
     Each block is filled on its own, after a seed row has brought it the last values of the blocks before.
     """
@@ -96,7 +96,8 @@ def fill_down(rows: DataFrame, *columns: str) -> DataFrame:
     )
     above = Window.partitionBy(*block).orderBy(F.asc_nulls_first("row_idx")).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.unionByName(seeds, allowMissingColumns=True)
+        blocked.where(F.lit(wanted))
+        .unionByName(seeds, allowMissingColumns=True)
         .repartition("workbook_id", "salt")
         .withColumns({c: F.last(c, ignorenulls=True).over(above) for c in columns})
         .where(F.col("row_idx").isNotNull())

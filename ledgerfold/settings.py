@@ -13,7 +13,7 @@ class Template:
 
     letterhead: tuple[str, ...] = ()
     title: str = "COMPROVANTE DE DESPESAS MÉDICAS"
-    closing: tuple[str, ...] = ()
+    closing: tuple[str, ...] = ("Guarde este comprovante para a sua declaração de imposto de renda.",)
     background: bytes | None = field(default=None, repr=False)
 
 

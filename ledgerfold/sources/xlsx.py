@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 from typing import BinaryIO
@@ -11,8 +12,27 @@ from zipfile import ZipFile
 
 # Cell texts that mean "no value": the default missing-value markers of pandas.
 NULL_TEXTS = frozenset(
-    ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"]
-    + ["<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+    [
+        "",
+        "#N/A",
+        "#N/A N/A",
+        "#NA",
+        "-1.#IND",
+        "-1.#QNAN",
+        "-NaN",
+        "-nan",
+        "1.#IND",
+        "1.#QNAN",
+        "<NA>",
+        "N/A",
+        "NA",
+        "NULL",
+        "NaN",
+        "None",
+        "n/a",
+        "nan",
+        "null",
+    ]
 )
 
 _SMALL_PART_BYTES = 1 << 20
@@ -43,6 +63,8 @@ def sheet_rows(
             row_no = 0
             for row in _elements(archive, path, f"{ns}row"):
                 row_no = int(row.get("r") or row_no + 1)
+                if not 0 < row_no <= sys.maxsize:
+                    raise ValueError(f"there is no row {row_no}")
                 if cells := reader.cells(row):
                     yield sheet_no, row_no - 1, _unescaped(tab.attrib["name"]), cells
 

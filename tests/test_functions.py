@@ -1,4 +1,4 @@
-"""Column expressions against Python's own Unicode and decimal arithmetic."""
+"""Column expressions against Python's own Unicode and decimal arithmetic. The tax IDs are made up."""
 
 import sys
 import unicodedata
@@ -33,8 +33,10 @@ def all_characters():
 
 
 def test_stripping_removes_every_kind_of_outer_white_space(spark):
-    texts = [f"{space}a{space}b{space * 2}" for space in WHITE_SPACE + "\u200b\ufeff\x00"] + ["", WHITE_SPACE]
-    assert evaluate(spark, stripped, [*texts, None]) == [*map(str.strip, texts), ""]
+    ends = ["", "é", "~", *WHITE_SPACE, *"\u200b\ufeff\x00"]
+    texts = [f"{left}a b{right * 2}" for left in ends for right in ends] + ["", WHITE_SPACE]
+    for strip in (stripped, lambda _: stripped("value")):
+        assert evaluate(spark, strip, [*texts, None]) == [*map(str.strip, texts), ""]
     assert evaluate(spark, is_blank, [*texts, None]) == [not text.strip() for text in texts] + [True]
 
 

@@ -67,14 +67,15 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, by
         "unnumbered.xlsx": good,
         "6.txt": good,
         "7.xlsx": b"",
+        "8.xlsx": xlsx_of_xml({"A": f'<row r="{10**30}"><c><v>1</v></c></row>'}),
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
 
     result = workbook_files.decode_workbooks(workbook_files.list_folder(spark, str(tmp_path)))
     assert sorted(tuples(result.cells)) == [(1, n, 0, name, [name.lower()]) for n, name in enumerate(tabs, start=1)]
-    assert {row.workbook_id for row in result.unreadable.collect()} == {2, 3, 4, 5, 7, None}
-    assert result.log.count() == 7
+    assert {row.workbook_id for row in result.unreadable.collect()} == {2, 3, 4, 5, 7, 8, None}
+    assert result.log.count() == 8
 
 
 def test_the_sample_files_decode_as_they_do_one_by_one(spark, sample_dir):
