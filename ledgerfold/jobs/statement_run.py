@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import stacked
 from ledgerfold.model import HOLDER_COLUMNS
-from ledgerfold.operators import records, statements, validation
+from ledgerfold.operators import records, statement_tables, statements, validation
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents
@@ -115,7 +115,7 @@ class StatementRun:
 
     def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> DataFrame:
         typesetting = as_pdf(self.settings.template) if self.settings.statement_format == "pdf" else as_text()
-        rows = statements.table_rows(self.due, self.lines, self.providers)
+        rows = statement_tables.table_rows(self.due, self.lines, self.providers)
         return write_statement_files(self.due, rows, self.settings.year, typesetting, folder, resume, stop_before)
 
 

@@ -11,7 +11,7 @@ from ledgerfold.functions.months import MONTH_NUMBERS, NO_MONTH, sheet_month
 from ledgerfold.functions.tax_ids import clean_id, is_personal
 from ledgerfold.model import PRINTED_CATEGORIES
 from ledgerfold.operators import health
-from ledgerfold.operators.statements import with_provider
+from ledgerfold.operators.statement_tables import with_provider
 from ledgerfold.workspace import checkpoint
 
 # 2^14 registers give a distinct count a standard error of 0.8%.

@@ -1,4 +1,4 @@
-"""What a statement says: who gets one, under which file name, with which pages and table rows.
+"""Planning statements: who gets one, under which file name, and with which pages.
 
 All functions take the accounts and flat lines that `records` describes.
 """
@@ -10,10 +10,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.frames import one_row_each
-from ledgerfold.functions.money import printed_amount
 from ledgerfold.functions.tax_ids import shown_id
-from ledgerfold.functions.text import WHITE_SPACE_CLASS, or_empty, printed_cell
+from ledgerfold.functions.text import WHITE_SPACE_CLASS, or_empty
 from ledgerfold.model import CATEGORIES, PRINTED_CATEGORIES
 from ledgerfold.operators.skew import salt_of, with_group_values
 from ledgerfold.settings import RunSettings
@@ -32,17 +30,9 @@ SECTION_TITLES = {
     "dental": "PLANO ODONTOLÓGICO",
     "annual": "PLANO ANUAL",
 }
-SUMMARY_HEADING = ("NOME DO CONVÊNIO", "C N P J / C P F", "VALOR")
-REF_HEADINGS = {"consult": "CÓDIGO FAMÍLIA", "premium": "CÓDIGO CARTÃO", "dental": "CPF", "annual": "CPF"}
-AMOUNT_HEADING = "VALOR R$"
-TOTAL_LABEL = "TOTAL DE GASTOS"
 UNNAMED_HOLDER = "Titular"
 
-# The characters that fit the page header, the first column, and the codes in the second.
 HEADER_NAME_WIDTH = 50
-NAME_WIDTH = 45
-CODE_WIDTHS = {"consult": 15, "premium": 18}
-
 MAX_FILE_NAME_BYTES = 255
 # A table's heading row and total row.
 FRAME_ROWS = 2
@@ -52,38 +42,39 @@ SKIPPED = "skipped"
 NO_PAGES = "error_no_pages"
 WRITE_ERROR = "error_write"
 
-ROW_COLUMNS = ("row_no", "kind", "col1", "col2", "col3")
-
 
-def _total(section: str) -> Column:
+def section_total(section: str) -> Column:
+    """The amount in the last row of a section's table."""
     return F.col("grand_total" if section == SUMMARY else f"total_{section}")
 
 
-def _line_count(section: str) -> Column:
+def line_count(section: str) -> Column:
+    """The rows of a section's table between its heading and its total."""
     if section == SUMMARY:
-        return reduce(add, [(_total(category) > 0).cast("bigint") for category in SUMMARY_ORDER])
+        return reduce(add, [(section_total(category) > 0).cast("bigint") for category in SUMMARY_ORDER])
     return F.col(f"n_{section}")
 
 
 def page_list() -> Column:
     """An account's pages in order, as (section, n_rows): one for each section whose total is positive."""
-    pages = [
-        F.when(_total(s) > 0, F.struct(F.lit(s).alias("section"), (_line_count(s) + FRAME_ROWS).alias("n_rows")))
-        for s in SECTIONS
-    ]
-    return F.filter(F.array(*pages), lambda page: page.isNotNull())
+
+    def page(section: str) -> Column:
+        return F.struct(F.lit(section).alias("section"), (line_count(section) + FRAME_ROWS).alias("n_rows"))
+
+    pages = [F.when(section_total(section) > 0, page(section)) for section in SECTIONS]
+    return F.filter(F.array(*pages), lambda entry: entry.isNotNull())
 
 
 def _obstacle() -> Column:
     """Why an account gets no statement; null if one is due."""
     no_lines = F.greatest(*[f"n_{category}" for category in PRINTED_CATEGORIES]) == 0
-    no_pages = F.greatest(*map(_total, SECTIONS)) <= 0
-    return F.when((_total(SUMMARY) <= 0) & no_lines, SKIPPED).when(no_pages, NO_PAGES)
+    no_pages = F.greatest(*map(section_total, SECTIONS)) <= 0
+    return F.when((section_total(SUMMARY) <= 0) & no_lines, SKIPPED).when(no_pages, NO_PAGES)
 
 
 def eligibility(accounts: DataFrame) -> DataFrame:
     """The categories that each account has, by its totals, and whether a statement is due."""
-    flags = [(_total(category) > 0).alias(f"has_{category}") for category in CATEGORIES]
+    flags = [(section_total(category) > 0).alias(f"has_{category}") for category in CATEGORIES]
     return accounts.select("holder_id", "grand_total", *flags, F.coalesce(_obstacle(), F.lit("due")).alias("outcome"))
 
 
@@ -136,7 +127,8 @@ def plan_statements(accounts: DataFrame, settings: RunSettings) -> DataFrame:
     return named.withColumn("status", status).select(*accounts.columns, "file_name", page_list().alias("page_list"))
 
 
-def _sum_over_pages(measure: Callable[[Column], Column]) -> Column:
+def sum_over_pages(measure: Callable[[Column], Column]) -> Column:
+    """Add up a measure of the number of rows on each of a planned statement's pages."""
     return F.aggregate("page_list.n_rows", F.lit(0).cast("bigint"), lambda so_far, n_rows: so_far + measure(n_rows))
 
 
@@ -150,7 +142,7 @@ def manifest(planned: DataFrame) -> DataFrame:
         "status",
         F.when(generated, F.col("file_name")).alias("file_name"),
         F.when(generated, F.array_size("page_list")).otherwise(0).alias("pages"),
-        F.when(generated, _sum_over_pages(lambda n_rows: n_rows)).otherwise(0).alias("table_rows"),
+        F.when(generated, sum_over_pages(lambda n_rows: n_rows)).otherwise(0).alias("table_rows"),
     )
 
 
@@ -189,98 +181,3 @@ def pages(accounts: DataFrame, year: int, *carried: str) -> DataFrame:
         "page.n_rows",
         *carried,
     )
-
-
-def with_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add the provider of each row's `category`. There is one per printed category, so four are broadcast."""
-    printed = providers.where(F.col("category").isin(*PRINTED_CATEGORIES))
-    return rows.join(F.broadcast(printed.select("category", "label", "heading", "company_id")), "category", "left")
-
-
-def _by_kind(heading: Column | str, line: Column | str, total: Column | str) -> Column:
-    return F.when(F.col("kind") == "heading", heading).when(F.col("kind") == "line", line).otherwise(total)
-
-
-def _entry(kind: str, category: str | None, amount: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.lit(category).cast("string").alias("category"), amount.alias("amount"))
-
-
-def summary_rows(accounts: DataFrame, providers: DataFrame) -> DataFrame:
-    """The table of each summary page. Its total includes the categories that are too low to have a line."""
-    lines = [F.when(_total(category) > 0, _entry("line", category, _total(category))) for category in SUMMARY_ORDER]
-    entries = F.array(_entry("heading", None, _total(SUMMARY)), *lines, _entry("total", None, _total(SUMMARY)))
-    rows = (
-        accounts.where(_total(SUMMARY) > 0)
-        .select("holder_id", F.posexplode(F.array_compact(entries)).alias("place", "entry"))
-        .select("holder_id", "place", "entry.*")
-    )
-    amount = printed_amount("amount")
-    return with_provider(rows, providers).select(
-        "holder_id",
-        (F.col("place") + 1).alias("row_no"),
-        "kind",
-        _by_kind(SUMMARY_HEADING[0], printed_cell("label", NAME_WIDTH), TOTAL_LABEL).alias("col1"),
-        _by_kind(SUMMARY_HEADING[1], printed_cell("company_id"), "").alias("col2"),
-        _by_kind(SUMMARY_HEADING[2], amount, amount).alias("col3"),
-    )
-
-
-def frame_rows(accounts: DataFrame, providers: DataFrame) -> DataFrame:
-    """The heading row and the total row of each category page. The total is the stored one, not a sum."""
-    sections = one_row_each(*[(c, REF_HEADINGS[c], _total(c), _line_count(c)) for c in PRINTED_CATEGORIES])
-    printed = accounts.select("holder_id", sections.alias("category", "ref_heading", "total", "n_lines"))
-    frame = one_row_each(
-        (1, "heading", printed_cell("heading"), F.col("ref_heading"), AMOUNT_HEADING),
-        ((F.col("n_lines") + FRAME_ROWS).cast("int"), "total", TOTAL_LABEL, "", printed_amount("total")),
-    )
-    return with_provider(printed.where(F.col("total") > 0), providers).select(
-        "holder_id", F.col("category").alias("section"), frame.alias(*ROW_COLUMNS)
-    )
-
-
-def line_rows(lines: DataFrame) -> DataFrame:
-    """Detail lines as the table rows between the `frame_rows` of their page."""
-    codes = [F.when(F.col("category") == c, printed_cell("ref", width)) for c, width in CODE_WIDTHS.items()]
-    return lines.select(
-        "holder_id",
-        F.col("category").alias("section"),
-        (F.col("line_no") + 1).alias("row_no"),
-        F.lit("line").alias("kind"),
-        printed_cell("name", NAME_WIDTH).alias("col1"),
-        F.coalesce(*codes, printed_cell(shown_id(F.col("ref")))).alias("col2"),
-        printed_amount("amount").alias("col3"),
-    )
-
-
-def _leaf_of(row_no: Column, rows_per_leaf: int) -> Column:
-    return F.ceil(row_no / rows_per_leaf)
-
-
-def leaf_count(rows_per_leaf: int) -> Column:
-    """The number of `leaves` of a planned statement."""
-    return _sum_over_pages(lambda n_rows: _leaf_of(n_rows, rows_per_leaf))
-
-
-def table_rows(accounts: DataFrame, lines: DataFrame, providers: DataFrame) -> DataFrame:
-    """The rows of the tables of all sections. `leaves` keeps those whose section has a page."""
-    summaries = summary_rows(accounts, providers).withColumn("section", F.lit(SUMMARY))
-    return summaries.unionByName(frame_rows(accounts, providers)).unionByName(line_rows(lines))
-
-
-def leaves(due: DataFrame, typeset_rows: DataFrame, year: int, rows_per_leaf: int) -> DataFrame:
-    """The pages of planned statements, cut into leaves whose `table` joins the `text` of some `table_rows`.
-
-    No leaf has more than `rows_per_leaf` rows, so the work on an enormous statement spreads over the cluster.
-    """
-    leaf = ["holder_id", "section", "leaf_no"]
-    tables = (
-        typeset_rows.withColumn("leaf_no", _leaf_of(F.col("row_no"), rows_per_leaf))
-        .groupBy(*leaf)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "text")))["text"], "").alias("table"))
-    )
-    return (
-        pages(due, year, "file_name")
-        .withColumn("n_leaves", _leaf_of(F.col("n_rows"), rows_per_leaf))
-        .withColumn("leaf_no", F.explode(F.sequence(F.lit(1), "n_leaves")))
-        .join(tables, leaf)
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, ledger_billing, report_issues
-from ledgerfold.operators import records, reissues, statements, validation
+from ledgerfold.operators import records, reissues, statement_tables, statements, validation
 from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, new_record, read_billing
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents, statement_pdf
@@ -60,14 +60,14 @@ def statement_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed table of each stored record's summary page."""
-    return statements.summary_rows(_stored_accounts(spark, data_dir), read_table(spark, data_dir, "providers"))
+    return statement_tables.summary_rows(_stored_accounts(spark, data_dir), read_table(spark, data_dir, "providers"))
 
 
 def statement_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed tables of each stored record's category pages."""
     stored = read_table(spark, data_dir, "prior_records")
-    frames = statements.frame_rows(records.accounts_of_records(stored), read_table(spark, data_dir, "providers"))
-    return frames.unionByName(statements.line_rows(records.printed_lines_of_records(stored)))
+    frames = statement_tables.frame_rows(records.accounts_of_records(stored), read_table(spark, data_dir, "providers"))
+    return frames.unionByName(statement_tables.line_rows(records.printed_lines_of_records(stored)))
 
 
 def statement_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def typeset_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write last year's statements as PDF; returns the manifest, with the sheets of paper that each takes."""
     run = _reprint_run(spark, data_dir, replace(LAST_YEAR, statement_format="pdf"))
     result = run.write(new_record(spark, "statement-run"))
-    paper = run.due.select("holder_id", statements.leaf_count(statement_pdf.ROWS_PER_LEAF).alias("pdf_pages"))
+    paper = run.due.select("holder_id", statement_tables.leaf_count(statement_pdf.ROWS_PER_LEAF).alias("pdf_pages"))
     printed = F.when(F.col("status") == statements.GENERATED, F.col("pdf_pages")).otherwise(0)
     return result.manifest.join(paper, "holder_id", "left").withColumn("pdf_pages", printed)
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from ledgerfold.operators import statements
+from ledgerfold.operators import statement_tables
 from ledgerfold.sinks.documents import Assembler, StopSignal, concatenate, write_documents
 
 
@@ -28,6 +28,7 @@ def write_statement_files(
     stop_before: StopSignal | None = None,
 ) -> DataFrame:
     """Typeset and write one file per `due` statement, and return each file's outcome."""
-    leaves = statements.leaves(due, table_rows.withColumn("text", typesetting.row), year, typesetting.rows_per_leaf)
+    typeset_rows = table_rows.withColumn("text", typesetting.row)
+    leaves = statement_tables.leaves(due, typeset_rows, year, typesetting.rows_per_leaf)
     pieces, order = leaves.withColumn("piece", typesetting.leaf), ["holder_id", "page_no", "leaf_no"]
     return write_documents(pieces, order, folder, typesetting.assemble, keep_existing, stop_before)

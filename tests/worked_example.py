@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.functions.tax_ids import digits
 from ledgerfold.operators.consolidation import Billing
 from tests.support import frame
 
