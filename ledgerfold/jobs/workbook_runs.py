@@ -43,7 +43,7 @@ def admit(
     _, rejected = side_by_side(
         listing.sparkSession,
         lambda: record.warn("unusable_files", unusable),
-        lambda: record.warn("rejected_workbooks", intake.rejected()),
+        lambda: record.warn("rejected_workbooks", intake.rejected().join(decoded.log, "workbook_id", "left")),
     )
     if settings.strict and (fault := rejected.orderBy("workbook_id").first()):
         reason = ", ".join(filter(None, (fault.status, fault.sheet, fault.missing)))

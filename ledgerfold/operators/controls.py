@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import stacked
 from ledgerfold.functions.money import added, as_total, differ, or_zero, to_cents, total_of
-from ledgerfold.functions.months import MONTHS, NO_MONTH, sheet_month
+from ledgerfold.functions.months import MONTH_NUMBERS, MONTHS, NO_MONTH, sheet_month
 from ledgerfold.functions.tax_ids import clean_id
 from ledgerfold.functions.text import is_blank, name_key, stripped
 from ledgerfold.model import HEALTH_AMOUNTS, SHEET
@@ -114,7 +114,7 @@ def footer_checks(dental_ledger: DataFrame) -> DataFrame:
 
 def month_coverage(ledgers: dict[str, DataFrame]) -> DataFrame:
     """Per ledger and workbook: how many sheets name no month, and which months have no sheet or several."""
-    per_month = [F.count_if(F.col("month") == number) for number, _ in enumerate(MONTHS, start=1)]
+    per_month = [F.count_if(F.col("month") == number) for number in MONTH_NUMBERS]
     return (
         stacked(ledgers, *SHEET, "sheet")
         .distinct()

@@ -79,7 +79,8 @@ def test_dental_reports_of_a_folder(spark, run, tmp_path):
     assert [path.name for path in tmp_path.glob("out/reports/*")] == ["7_dental_report_2025.csv"]
     tables = {path.name: spark.read.parquet(str(path)) for path in tmp_path.glob("out/runs/*/*")}
     assert tuples(tables["beneficiaries"]) == [(7, 4)]
-    assert tuples(tables["rejected_workbooks"], "workbook_id", "status") == [(8, "columns_missing")]
+    rejected = tuples(tables["rejected_workbooks"], "workbook_id", "status", "path")
+    assert rejected == [(8, "columns_missing", f"file://{folder}/8_wrong kind.xlsx")]
     assert tuples(tables["unusable_files"], "workbook_id", "error") == [(9, "not in the register")]
 
 

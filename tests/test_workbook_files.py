@@ -1,9 +1,14 @@
 """Decoding .xlsx files. The damaged files in here are made up for the tests."""
 
+import html
 import io
+import re
 import zipfile
+from contextlib import suppress
+from string import ascii_uppercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerfold.plans import workbooks
 from ledgerfold.sources import workbook_files, xlsx
@@ -78,10 +83,37 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, by
     assert result.log.count() == 8
 
 
-def test_the_sample_files_decode_as_they_do_one_by_one(spark, sample_dir):
+def filled_cells(archive):
+    """A second and naive reading of a workbook: its values by tab and cell address, through patterns."""
+
+    def part(path):
+        return archive.read(path).decode() if path in archive.namelist() else ""
+
+    def text(xml):
+        return html.unescape("".join(re.findall(r"<t(?: [^>]*)?>([^<]*)</t>", xml)))
+
+    columns = [first + second for first in ("", *ascii_uppercase) for second in ascii_uppercase]
+    shared = [text(item) for item in part("xl/sharedStrings.xml").split("<si>")[1:]]
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(?:/xl/)?([^"]*)"', part("xl/_rels/workbook.xml.rels")))
+    tabs = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', part("xl/workbook.xml"))
+    for sheet_no, (sheet, link) in enumerate(tabs):
+        cells = re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', part(f"xl/{targets[link]}"), re.DOTALL)
+        for letters, row_no, kind, content in cells:
+            value = html.unescape("".join(re.findall("<v>([^<]*)</v>", content))) or text(content)
+            if kind == "s":
+                value = shared[int(value)]
+            elif not kind and value and float(value).is_integer():
+                value = str(int(float(value)))
+            if kind != "e" and value not in xlsx.NULL_TEXTS:
+                yield sheet_no, html.unescape(sheet), int(row_no) - 1, columns.index(letters), value
+
+
+def test_the_sample_files_agree_with_a_naive_reading(spark, sample_dir):
     expected = []
     for file in sql_result(sample_dir, "FROM workbook_files").to_pylist():
-        if zipfile.is_zipfile(io.BytesIO(file["content"])):
-            expected += [(file["workbook_id"], *row) for row in xlsx.sheet_rows(io.BytesIO(file["content"]))]
+        with suppress(zipfile.BadZipFile), zipfile.ZipFile(io.BytesIO(file["content"])) as archive:
+            expected += [(file["workbook_id"], *cell) for cell in filled_cells(archive)]
+    rows = workbooks.read_workbook_cells(spark, sample_dir)
+    cells = rows.select("workbook_id", "sheet_no", "sheet", "row_idx", F.posexplode("cells")).dropna()
     assert len(expected) > 1000
-    assert sorted(tuples(workbooks.read_workbook_cells(spark, sample_dir))) == sorted(expected)
+    assert sorted(tuples(cells)) == sorted(expected)
