@@ -66,13 +66,16 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out, so that Spark and Arrow mean the same place by it."""
-    if _URI.fullmatch(path):
+    uri = _URI.fullmatch(path)
+    if uri and (uri["host"] or uri["scheme"] == "file"):
         return path.rstrip("/")
     default = spark.sql("SET fs.defaultFS").first().value
-    if default.startswith("file:"):
+    if uri and default.startswith(f"{uri['scheme']}:"):
+        path = uri["path"] or ""
+    elif not uri and default.startswith("file:"):
         return f"file://{os.path.abspath(path)}"
     if not path.startswith("/"):
-        raise ValueError(f"Give an absolute path or a URI in place of {path!r}")
+        raise ValueError(f"Give an absolute path or a full URI in place of {path!r}")
     return f"{default.rstrip('/')}{path.rstrip('/')}"
 
 

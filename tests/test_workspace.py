@@ -31,3 +31,7 @@ def test_a_bare_path_lies_on_the_default_file_system(spark, tmp_path):
     cluster = session_on("yarn")
     cluster.sql.return_value.first.return_value.value = "hdfs://cluster"
     assert qualified(cluster, "/statements") == "hdfs://cluster/statements"
+    assert qualified(cluster, "hdfs:///statements") == "hdfs://cluster/statements"
+    assert qualified(cluster, "s3a://bucket/statements/") == "s3a://bucket/statements"
+    with pytest.raises(ValueError, match="absolute path"):
+        qualified(cluster, "statements")
