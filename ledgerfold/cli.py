@@ -38,6 +38,11 @@ EXIT_STOPPED = 130
 Options = dict[str, Any]
 
 _INPUT_FORMS = (("workbooks",), ("ledgers",), PLAN_KINDS)
+_CONFIGURABLE = {
+    *(field.name for field in fields(RunSettings)),
+    *("workbooks", "register", "ledgers", *PLAN_KINDS, "tables", "providers", "without"),
+    *("output", "local_cores", "dry_run", "resume", "stop_after"),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -117,6 +122,8 @@ def _with_configured(arguments: Options) -> Options:
         return arguments
     with open(arguments["config"], "rb") as file:
         configured = tomllib.load(file)
+    if unknown := sorted(configured.keys() - _CONFIGURABLE):
+        raise ValueError(f"Unknown options in {arguments['config']}: {', '.join(unknown)}")
     given = _input_forms(arguments)
     hidden = {name for form in _INPUT_FORMS if given and form not in given for name in form}
     return {name: value for name, value in configured.items() if name not in hidden} | arguments

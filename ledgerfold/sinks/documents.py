@@ -15,7 +15,8 @@ from operator import itemgetter
 from typing import BinaryIO
 
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgerfold.frames import map_rows
 from ledgerfold.workspace import checkpoint, file_system, qualified
@@ -56,9 +57,7 @@ def write_documents(
     files, path = file_system(folder)
     unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
     writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
-    if order:
-        pieces = pieces.repartition("file_name").sortWithinPartitions("file_name", *order)
-    outcomes = map_rows(pieces.select("file_name", "piece"), writer.write_all, _OUTCOMES)
+    outcomes = map_rows(_in_writing_order(pieces, order), writer.write_all, _OUTCOMES)
     files.create_dir(path)
     files.create_dir(unfinished)
     try:
@@ -68,6 +67,24 @@ def write_documents(
             files.delete_dir(unfinished)
 
 
+def _in_writing_order(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each file's name and pieces together in one task, with the last piece marked."""
+    if not order:
+        return pieces.select("file_name", "piece", F.lit(True).alias("is_last"))
+    is_last = F.lead("file_name").over(Window.partitionBy("file_name").orderBy(*order)).isNull()
+    marked = pieces.withColumn("is_last", is_last).sortWithinPartitions("file_name", *order)
+    return marked.select("file_name", "piece", "is_last")
+
+
+def _all_pieces(rows: Iterable[tuple]) -> Iterator:
+    """One file's pieces. When an executor dies, its Python worker's input can end as if all were well."""
+    is_last = False
+    for _, piece, is_last in rows:
+        yield piece
+    if not is_last:
+        raise EOFError("The input ended within a file")
+
+
 @dataclass(frozen=True)
 class _Writer:
     folder: str
@@ -89,7 +106,7 @@ class _Writer:
             elif "/" in name or "\0" in name or name in ("", ".", ".."):
                 yield name, FAILED, "not a plain file name"
             else:
-                yield name, *self._write(files, f"{own_folder}/file", f"{path}/{name}", map(itemgetter(1), own_pieces))
+                yield name, *self._write(files, f"{own_folder}/file", f"{path}/{name}", _all_pieces(own_pieces))
 
     def _write(self, files: FileSystem, temporary: str, target: str, pieces: Iterable) -> tuple[str, str | None]:
         try:

@@ -103,3 +103,9 @@ def test_any_ready_made_query_can_be_run_by_name(spark, run, odd_dir, tmp_path):
 def test_unusable_options_are_refused(run, caplog, arguments, complaint):
     assert run("statements", *arguments) == 1
     assert complaint in caplog.text
+
+
+def test_a_misspelled_option_in_the_file_is_refused(run, tmp_path, caplog):
+    (tmp_path / "run.toml").write_text("ids_in_name = false")
+    assert run("statements") == 1
+    assert "Unknown options" in caplog.text and "ids_in_name" in caplog.text

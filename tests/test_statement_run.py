@@ -5,12 +5,13 @@ import re
 import zlib
 from dataclasses import replace
 from decimal import Decimal
+from itertools import islice
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ledgerfold.frames import small_table
+from ledgerfold.frames import map_rows, small_table
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun
 from ledgerfold.plans import printing, printing_sql
 from ledgerfold.settings import RunSettings, Template
@@ -150,6 +151,17 @@ def test_a_task_whose_process_dies_within_a_file_is_repeated_cleanly(spark, tmp_
     assert found == {name: f"{name}1{name}2" for name in "abcdefgh"}
 
 
+def test_input_that_breaks_off_quietly_gives_no_short_file(spark, tmp_path, monkeypatch):
+    def cut_short(rows, convert, columns):
+        return map_rows(rows, lambda given: convert(islice(given, 2)), columns)
+
+    monkeypatch.setattr(documents, "map_rows", cut_short)
+    pieces = small_table(spark, "file_name string, piece string", [("a", piece) for piece in "123"])
+    with pytest.raises(Exception, match="ended within a file"):
+        documents.write_documents(pieces, ["piece"], str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.rglob("*")] == ["out"]
+
+
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     pieces = small_table(spark, "file_name string, piece string", [(name, "x") for name in ("../a", "..", "b\0", "c")])
     outcomes = documents.write_documents(pieces, [], str(tmp_path / "out"))
