@@ -15,7 +15,7 @@ def spark():
             # As on a cluster, a failed task is tried again.
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             # Tiny inputs would be merged into one partition, which hides mistakes at partition boundaries.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # No result may depend on the session's time zone.
