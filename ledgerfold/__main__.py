@@ -1,5 +1,8 @@
+"""The script behind `python -m ledgerfold`, and the one to hand to `spark-submit`."""
+
 import sys
 
 from ledgerfold.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())
