@@ -108,14 +108,17 @@ def table_rows(accounts: DataFrame, lines: DataFrame, providers: DataFrame) -> D
     return summaries.unionByName(frame_rows(accounts, providers)).unionByName(line_rows(lines))
 
 
-def leaves(due: DataFrame, typeset_rows: DataFrame, year: int, rows_per_leaf: int) -> DataFrame:
-    """The pages of planned statements, cut into leaves whose `table` joins the `text` of some `table_rows`.
+def leaves(due: DataFrame, rows: DataFrame, row_text: Column, year: int, rows_per_leaf: int) -> DataFrame:
+    """The pages of planned statements, cut into leaves whose `table` joins the `row_text` of its `table_rows`.
 
-    No leaf has more than `rows_per_leaf` rows, so the work on an enormous statement spreads over the cluster.
+    Rows are shuffled by leaf before they are typeset, so the work on an enormous statement spreads over the
+    cluster even if all its lines came from one stored record.
     """
     leaf = ["holder_id", "section", "leaf_no"]
     tables = (
-        typeset_rows.withColumn("leaf_no", _leaf_of(F.col("row_no"), rows_per_leaf))
+        rows.withColumn("leaf_no", _leaf_of(F.col("row_no"), rows_per_leaf))
+        .repartition(*leaf)
+        .withColumn("text", row_text)
         .groupBy(*leaf)
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "text")))["text"], "").alias("table"))
     )

@@ -28,7 +28,6 @@ def write_statement_files(
     stop_before: StopSignal | None = None,
 ) -> DataFrame:
     """Typeset and write one file per `due` statement, and return each file's outcome."""
-    typeset_rows = table_rows.withColumn("text", typesetting.row)
-    leaves = statement_tables.leaves(due, typeset_rows, year, typesetting.rows_per_leaf)
+    leaves = statement_tables.leaves(due, table_rows, typesetting.row, year, typesetting.rows_per_leaf)
     pieces, order = leaves.withColumn("piece", typesetting.leaf), ["holder_id", "page_no", "leaf_no"]
     return write_documents(pieces, order, folder, typesetting.assemble, keep_existing, stop_before)
