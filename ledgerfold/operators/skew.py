@@ -18,8 +18,11 @@ from ledgerfold.frames import small_table
 from ledgerfold.model import SHEET
 from ledgerfold.workspace import checkpoint
 
+POSITION_BITS = 64
 ROW_BITS = 13
 SHEET_BITS = 4
+# A stretch is 131,072 consecutive blocks, the most that one window of `fill_down` gets to see.
+STRETCH_BITS = 17
 # Enough to keep a large cluster busy with one group, and few enough for one task to merge that group's salts.
 SALTS = 4096
 
@@ -83,28 +86,55 @@ def fill_down(rows: DataFrame, *columns: str, wanted: Column | bool = True) -> D
     """The `wanted` rows, with the nulls of `columns` replaced by the nearest value above them in the sheet.
 
     Each block is filled on its own, after a seed row has brought it the last values of the blocks before.
+    The range of the positions is measured first, as it decides how many steps the seeds take, if any.
     """
     blocked = rows.withColumns({"block": row_block(), "salt": tile_salt()})
     block = [*SHEET, "block", "salt"]
-    last_values = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("row_idx"))).alias(c) for c in columns]
-    earlier = Window.partitionBy(*SHEET).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (
-        blocked.groupBy(*block)
-        .agg(*last_values)
-        .withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
-        .dropna(how="all", subset=list(columns))
-    )
+    seeded = blocked.where(F.lit(wanted))
+    if block_bits := _block_bits(rows):
+        ends = blocked.groupBy(*block).agg(*_last_values(columns, "row_idx"))
+        seeded = seeded.unionByName(_seeds(ends, columns, block_bits), allowMissingColumns=True)
     above = Window.partitionBy(*block).orderBy(F.asc_nulls_first("row_idx")).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.where(F.lit(wanted))
-        .unionByName(seeds, allowMissingColumns=True)
-        .repartition("workbook_id", "salt")
+        seeded.repartition("workbook_id", "salt")
         .withColumns({c: F.last(c, ignorenulls=True).over(above) for c in columns})
         .where(F.col("row_idx").isNotNull())
         .drop("block", "salt")
     )
 
 
+def _block_bits(rows: DataFrame) -> int:
+    """The number of low bits in which the rows' block numbers differ: 0 if they all lie in the same block."""
+    differing = rows.agg(F.min(row_block()).bitwiseXOR(F.max(row_block()))).first()[0] or 0
+    return differing.bit_length() if differing >= 0 else POSITION_BITS - ROW_BITS
+
+
+def _last_values(columns: Sequence[str], position: str) -> list[Column]:
+    return [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(position))).alias(c) for c in columns]
+
+
+def _seeds(ends: DataFrame, columns: Sequence[str], block_bits: int) -> DataFrame:
+    """Turn the values that each `block` ends on into those that it inherits from the blocks before it.
+
+    A sheet with wide gaps has about as many blocks as rows. So blocks are in turn seeded stretch by stretch,
+    until their numbers have so few bits left that a whole sheet is one stretch.
+    """
+    together = list(SHEET)
+    if block_bits > STRETCH_BITS:
+        together.append("stretch")
+        ends = ends.withColumn("stretch", F.shiftright("block", STRETCH_BITS))
+        stretches = ends.groupBy(*together).agg(*_last_values(columns, "block"))
+        inherited = _seeds(stretches.withColumnRenamed("stretch", "block"), columns, block_bits - STRETCH_BITS)
+        ends = ends.unionByName(inherited.withColumnRenamed("block", "stretch"), allowMissingColumns=True)
+    earlier = Window.partitionBy(*together).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ends.withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
+        .where(F.col("block").isNotNull())
+        .dropna(how="all", subset=list(columns))
+        .drop("stretch")
+    )
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, as `row_number` would. Keys are not null, and `order` has no ties.
 

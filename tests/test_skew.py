@@ -41,6 +41,20 @@ def test_fill_down_crosses_blocks_without_values_but_not_sheets(spark):
     assert_same_rows(skew.fill_down(rows, "rare", "never"), expected)
 
 
+@pytest.mark.parametrize("gap", [10_000, 2**31 + 1, 2**50 - 1])
+def test_fill_down_crosses_gaps_of_any_width(spark, gap):
+    rows = spark.range(-8000, 8000, numPartitions=5).selectExpr(
+        "1L AS workbook_id",
+        "INT(pmod(id, 2)) AS sheet_idx",
+        f"id * {gap} AS row_idx",
+        "IF(id IN (-7001, -2, 6000), id, NULL) AS rare",
+        "IF(id % 7 = 0, id, NULL) AS common",
+    )
+    above = Window.partitionBy("workbook_id", "sheet_idx").orderBy("row_idx")
+    expected = rows.withColumns({c: F.last(c, ignorenulls=True).over(above) for c in ("rare", "common")})
+    assert_same_rows(skew.fill_down(rows, "rare", "common"), expected)
+
+
 @pytest.mark.parametrize("keys", [[], ["group"]])
 def test_number_rows_equals_row_number(as_on_a_cluster, keys):
     group = "IF(id % 3 = 0, '5', STRING(id % 100)) AS group"
