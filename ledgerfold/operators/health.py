@@ -143,20 +143,22 @@ def trace_rows(health: DataFrame) -> DataFrame:
     )
 
 
+def charges(counted: DataFrame) -> DataFrame:
+    """The consult amount and the net premium of each counted row, whatever their sign."""
+    both = one_row_each(
+        ("consult", F.col("family_code"), as_total("consult")),
+        ("premium", F.col("card"), as_total(net_premium())),
+    )
+    cleaned = counted.withColumns({"name": stripped("name"), "card": stripped("card")})
+    return cleaned.select(*LEDGER_ORDER, "first_row", "holder_id", "name", both.alias("category", "ref", "amount"))
+
+
 def charge_lines(counted: DataFrame) -> DataFrame:
     """A consult line and a premium line for each counted row, as far as their amounts are positive.
 
     Refunds give no line, though they lower the holder's totals: this is what the reconciliation finds.
     """
-    charges = one_row_each(
-        ("consult", F.col("family_code"), as_total("consult")),
-        ("premium", F.col("card"), as_total(net_premium())),
-    )
-    return (
-        counted.withColumns({"name": stripped("name"), "card": stripped("card")})
-        .select(*LEDGER_ORDER, "first_row", "holder_id", "name", charges.alias("category", "ref", "amount"))
-        .where(F.col("amount") > 0)
-    )
+    return charges(counted).where(F.col("amount") > 0)
 
 
 def holder_totals(families: DataFrame, *summed: str) -> DataFrame:

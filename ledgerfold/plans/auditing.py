@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.learning.holder_role import score_roles
 from ledgerfold.learning.person_matches import link_people
-from ledgerfold.operators import annual, controls, dental, health, identities, matching
+from ledgerfold.operators import annual, controls, dental, follow_ups, health, identities, matching
 from ledgerfold.plans.common import new_record, read_billing
 from ledgerfold.sources.tables import read_ledgers, read_table
 
@@ -58,6 +58,16 @@ def holder_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.holder_changes(health.family_months(read_table(spark, data_dir, "health_ledger")))
 
 
+def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunded rows that make a holder's lines differ from their total, with their place in the workbook."""
+    return follow_ups.refunds_behind_mismatches(read_table(spark, data_dir, "health_ledger"))
+
+
+def suggest_holder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The family-months under an invalid or filler ID, with the ID that their holder has in another sheet."""
+    return follow_ups.suggest_holder_ids(read_table(spark, data_dir, "health_ledger"))
+
+
 def annual_only_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders known only from the annual ledger, and their rows as dependants in the health plan."""
     annual_rows = annual.accepted_rows(read_table(spark, data_dir, "annual_ledger"))

@@ -2,6 +2,7 @@
 
 from ledgerfold.plans.shared_sql import (
     BILLED,
+    ISSUES,
     MATCHED_LINES,
     MONTHS,
     POSITION,
@@ -193,3 +194,35 @@ NAME_VARIANTS = f"""
 EXACT_TAX_ID_COUNTS = f"""
     SELECT id AS tax_id, count(*) AS n_rows FROM (SELECT {clean_id("tax_id")} AS id FROM health_ledger)
     WHERE id <> '' GROUP BY id"""
+
+EXPLAIN_MISMATCHES = query(
+    health(),
+    ISSUES,
+    f"""
+    SELECT holder_id, category, {POSITION}, name,
+        if(category = 'consult', consult, premium)::DECIMAL(28,6) AS amount,
+        (actual - expected)::DECIMAL(28,6) AS gap
+    FROM issues JOIN counted USING (holder_id)
+    WHERE amount < 0""",
+)
+
+SUGGEST_HOLDER_IDS = query(
+    health(),
+    f"""
+    families AS (
+        SELECT workbook_id, sheet_idx, family_code, holder_row, holder_name, holder_id,
+            {total("consult + premium")} AS amount
+        FROM elected GROUP BY ALL
+    )""",
+    f"""
+    SELECT f.workbook_id, f.sheet_idx, f.family_code, f.holder_row, f.holder_name,
+        if(f.holder_id = '', 'invalid', 'filler') AS fault, f.amount,
+        o.holder_id AS likely_id, o.sheet_idx AS seen_in_sheet_idx
+    FROM families f LEFT JOIN (FROM families WHERE {is_personal("holder_id")} AND holder_name <> '') o
+        ON o.workbook_id = f.workbook_id AND o.family_code = f.family_code
+            AND {upper("o.holder_name")} = {upper("f.holder_name")}
+    WHERE NOT {is_personal("f.holder_id")}
+    QUALIFY row_number() OVER (
+        PARTITION BY f.workbook_id, f.sheet_idx, f.family_code ORDER BY abs(o.sheet_idx - f.sheet_idx), o.sheet_idx
+    ) = 1""",
+)

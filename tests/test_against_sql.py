@@ -73,6 +73,8 @@ SQL = {
     auditing.month_coverage: auditing_sql.MONTH_COVERAGE,
     auditing.repeated_charges: auditing_sql.REPEATED_CHARGES,
     auditing.holder_changes: auditing_sql.HOLDER_CHANGES,
+    auditing.explain_mismatches: auditing_sql.EXPLAIN_MISMATCHES,
+    auditing.suggest_holder_ids: auditing_sql.SUGGEST_HOLDER_IDS,
     auditing.annual_only_holders: auditing_sql.ANNUAL_ONLY_HOLDERS,
     auditing.members_under_many_holders: auditing_sql.MEMBERS_UNDER_MANY_HOLDERS,
     auditing.link_households: auditing_sql.LINK_HOUSEHOLDS,

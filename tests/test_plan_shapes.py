@@ -56,6 +56,7 @@ def test_no_python_no_nested_loops_and_no_single_partition(plan_of, query):
         (ledgers.family_month_totals, 1),
         (reporting.coverage_spells, 1),
         (ledgers.health_holder_totals, 2),
+        (auditing.suggest_holder_ids, 2),
     ],
 )
 def test_number_of_shuffles(plan_of, query, expected):
