@@ -4,7 +4,6 @@ A *listing* is a table of `workbook_id`, `path` and `length`. Only the listing i
 its files itself, so the tabs of a large workbook can be shared out among several tasks.
 """
 
-import io
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -17,8 +16,9 @@ from ledgerfold import model
 from ledgerfold.frames import flat_map, small_table
 from ledgerfold.operators.skew import filter_tiles
 from ledgerfold.sources.folders import file_info, files_in
+from ledgerfold.sources.stored_file import StorageFault, open_stored
 from ledgerfold.sources.xlsx import NULL_TEXTS, sheet_rows
-from ledgerfold.workspace import file_system, qualified, work_table
+from ledgerfold.workspace import qualified, work_table
 
 BYTES_PER_SHARE = 1 << 19
 MAX_SHARES = 12
@@ -101,19 +101,17 @@ def _share_rows(
     workbook_id: int | None, path: str, shares: int, share: int, null_texts: frozenset[str]
 ) -> Iterator[tuple]:
     """The cell rows of one task's tabs of a file, and after them one log row."""
-    files, location = file_system(path)
-    with files.open_input_file(location) as stored:
-        content = io.BytesIO(stored.read())
     n_rows, error = 0, None
-    try:
-        if workbook_id is None:
-            raise ValueError("the file name does not start with a workbook ID")
-        for row in sheet_rows(content, slice(share, None, shares), null_texts):
-            n_rows += 1
-            yield workbook_id, *row, None, None, None
-    except MemoryError:
-        raise
-    except Exception as fault:
-        # Damage can surface as almost any exception of the zip, zlib and XML readers.
-        error = f"{type(fault).__name__}: {fault}"
+    with open_stored(path) as content:
+        try:
+            if workbook_id is None:
+                raise ValueError("the file name does not start with a workbook ID")
+            for row in sheet_rows(content, slice(share, None, shares), null_texts):
+                n_rows += 1
+                yield workbook_id, *row, None, None, None
+        except (MemoryError, StorageFault):
+            raise
+        except Exception as fault:
+            # Damage can surface as almost any exception of the zip, zlib and XML readers.
+            error = f"{type(fault).__name__}: {fault}"
     yield workbook_id, None, None, None, None, path, n_rows, error
