@@ -15,10 +15,11 @@ log = logging.getLogger(__name__)
 
 def write_dental_report(dental_ledger: DataFrame, record: RunRecord) -> DataFrame:
     """Export one report over all workbooks as the run's `dental_report`, and return its rows."""
+    monthless = reports.monthless_workbooks(dental_ledger)
     report, _ = side_by_side(
         dental_ledger.sparkSession,
-        lambda: reports.dental_report(reports.reportable_rows(dental_ledger)),
-        lambda: record.warn("monthless_workbooks", reports.monthless_workbooks(dental_ledger).drop("salts")),
+        lambda: reports.dental_report(reports.reportable_rows(dental_ledger, monthless)),
+        lambda: record.warn("monthless_workbooks", monthless.drop("salts")),
     )
     folder = f"{record.folder}/dental_report"
     beneficiaries, _ = side_by_side(

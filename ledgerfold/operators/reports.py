@@ -12,6 +12,7 @@ from ledgerfold.functions.text import stripped
 from ledgerfold.model import LEDGER_ORDER
 from ledgerfold.operators import dental, health
 from ledgerfold.operators.skew import join_salted, number_rows, salts_in_use, tile_salt
+from ledgerfold.workspace import work_table
 
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in MONTH_NUMBERS)
 REPORT_COLUMNS = ("is_separator", "name", "tax_id", *MONTH_COLUMNS, "total")
@@ -40,20 +41,26 @@ def health_report(health_ledger: DataFrame) -> DataFrame:
 
 
 def monthless_workbooks(ledger: DataFrame) -> DataFrame:
-    """The workbooks with a `sheet` whose name gives no month, and the salts of all their rows."""
+    """The workbooks with a `sheet` whose name gives no month, and the salts of all their rows.
+
+    The list is stored, so that a join knows its true size and spares the ledger a shuffle if it is short.
+    """
     monthless = F.when(sheet_month("sheet") == NO_MONTH, F.col("sheet"))
-    return (
+    found = (
         ledger.select("workbook_id", "sheet", tile_salt().alias("salt"))
         .distinct()
         .groupBy("workbook_id")
         .agg(F.min(monthless).alias("sheet"), salts_in_use(F.col("salt")))
         .where(F.col("sheet").isNotNull())
     )
+    return work_table(found, "monthless-workbooks")
 
 
-def reportable_rows(ledger: DataFrame) -> DataFrame:
+def reportable_rows(ledger: DataFrame, monthless: DataFrame | None = None) -> DataFrame:
     """A ledger less its `monthless_workbooks`: with just one sheet left out, a report would look complete."""
-    return join_salted(ledger, monthless_workbooks(ledger).drop("sheet"), ["workbook_id"], tile_salt(), "left_anti")
+    if monthless is None:
+        monthless = monthless_workbooks(ledger)
+    return join_salted(ledger, monthless.drop("sheet"), ["workbook_id"], tile_salt(), "left_anti")
 
 
 def _family_key() -> Column:
