@@ -22,7 +22,7 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tupl
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for row in convert(_tuples(batches)):
+        for row in convert(rows_of(batches)):
             pending.append(row)
             size += ROW_BYTES + sum(len(value) for value in row if isinstance(value, (bytes, str)))
             if size >= BATCH_BYTES:
@@ -39,7 +39,7 @@ def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: st
     return map_rows(rows, lambda given: (result for row in given for result in expand(*row)), schema)
 
 
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = min(ROWS_AT_A_TIME, BATCH_BYTES * len(batch) // max(batch.nbytes, 1)) or 1
         for start in range(0, len(batch), step):

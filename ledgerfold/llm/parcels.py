@@ -1,0 +1,169 @@
+"""Shuffles of per-token records, packed many to a row.
+
+As a Spark row, an n-gram takes some twenty bytes of shuffle and a microsecond; packed with its neighbours it takes
+three or four bytes. So the operators that move a record per token send *parcels*: rows of an `address` and the
+compressed columns of all records that one task has for that address. Spark partitions, sorts and stores these rows as
+it does any others. An address stands for a block of documents or a shard of keys, either of bounded size, and there
+are more of them the more data there is. A block sends each key once, so even a key in every document reaches its
+shard only once per block.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerfold.llm.arrays import hash_rows, lexical_order, opens_run, scaled
+from ledgerfold.llm.batches import rows_of
+
+Records = dict[str, np.ndarray]
+Work = Callable[..., Iterable[pa.RecordBatch]]
+
+PARCELS = "address long, parcel binary"
+SHARD_RECORDS = 1_500_000
+FAN_OUT_BITS = 8
+
+
+def pack(records: Records, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
+    """Each column less its minimum, one byte position after the other, as these compress very differently."""
+    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
+    layout, parts = [], []
+    for name, column in records.items():
+        unsigned = column.view(f"u{column.itemsize}")
+        low, high = (int(unsigned.min()), int(unsigned.max())) if len(column) else (0, 0)
+        width = ((high - low).bit_length() + 7) // 8
+        layout.append((name, column.dtype.str, len(column), low, width))
+        raw = (unsigned - low).view(np.uint8)
+        for position in range(width):
+            plane = raw[position :: column.itemsize].copy()
+            parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([json.dumps(layout, separators=(",", ":")).encode(), b"\n", *parts, stream.flush()])
+
+
+def unpack(parcels: Iterable[bytes]) -> Records:
+    """The records of several parcels in a row. If there are none, any column is there and empty."""
+    decompressor, pieces = zstandard.ZstdDecompressor(), defaultdict(list)
+    for parcel in parcels:
+        layout, _, body = parcel.partition(b"\n")
+        planes = np.frombuffer(decompressor.decompressobj().decompress(body), np.uint8)
+        for name, kind, length, low, width in json.loads(layout):
+            unsigned = np.zeros(length, f"u{np.dtype(kind).itemsize}")
+            for position in range(width):
+                unsigned.view(np.uint8)[position :: unsigned.itemsize], planes = planes[:length], planes[length:]
+            unsigned += low
+            pieces[name].append(unsigned.view(kind))
+    columns = {name: np.concatenate(pieces.pop(name)) for name in list(pieces)}
+    return columns or defaultdict(partial(np.zeros, 0, np.int64))
+
+
+def gather(sides: Sequence[DataFrame], work: Work, schema: str) -> DataFrame:
+    """Shuffle parcels by address, and call `work(address, *records)` with what each side has for each address."""
+    n_sides = len(sides)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address, rows in groupby(rows_of(batches), itemgetter(0)):
+            parcels = [[] for _ in range(n_sides)]
+            for _, side, parcel in rows:
+                parcels[side].append(parcel)
+            yield from work(address, *map(unpack, parcels))
+
+    tagged = (side.select("address", F.lit(number).alias("side"), "parcel") for number, side in enumerate(sides))
+    return reduce(DataFrame.union, tagged).repartition("address").sortWithinPartitions("address").mapInArrow(run, schema)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to `size` addresses that lie evenly over the 64-bit numbers.
+
+    If every block wrote to every one of a million shards, each parcel would hold a single record. So a task writes at
+    most 2^`fan_out_bits` parcels, by the leading bits of the addresses, and each further shuffle resolves as many more.
+    """
+
+    size: int
+    fan_out_bits: int
+
+    @classmethod
+    def to(cls, size: int) -> "Route":
+        return cls(max(size, 1), FAN_OUT_BITS)
+
+    @classmethod
+    def for_records(cls, spark: SparkSession, records: int) -> "Route":
+        """Enough shards to keep each small and all cores busy."""
+        return cls.to(max(-(-records // SHARD_RECORDS), spark.sparkContext.defaultParallelism))
+
+    def address_of(self, shards: np.ndarray) -> np.ndarray:
+        return (shards.astype(np.uint64) * self._spacing).view(np.int64)
+
+    def shard_at(self, address: int) -> int:
+        return address % 2**64 // self._spacing
+
+    def send(self, addresses: np.ndarray, records: Records, hop: int = 0) -> Iterator[pa.RecordBatch]:
+        """In a task: the records as parcels, which `deliver` takes the rest of the way."""
+        if hop < self._relays:
+            records, addresses = {**records, "to": addresses}, addresses >> (64 - self.fan_out_bits * (hop + 1))
+        starts = np.flatnonzero(opens_run(addresses))
+        if len(starts) > len(np.unique(addresses[starts])):
+            order = np.argsort(addresses, kind="stable")
+            records, addresses = {name: column[order] for name, column in records.items()}, addresses[order]
+            starts = np.flatnonzero(opens_run(addresses))
+        compressor = zstandard.ZstdCompressor(level=1)
+        parcels = [
+            pack({name: column[start:stop] for name, column in records.items()}, compressor)
+            for start, stop in pairwise([*starts, len(addresses)])
+        ]
+        yield pa.record_batch({"address": addresses[starts], "parcel": pa.array(parcels, pa.binary())})
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        for hop in range(1, self._relays + 1):
+            lane = F.pmod(F.xxhash64("parcel"), F.lit(-(-self.size >> (self.fan_out_bits * hop))))
+            spread = parcels.withColumn("address", F.xxhash64("address", lane))
+            parcels = gather([spread], partial(self._relay, hop=hop), PARCELS)
+        return parcels
+
+    def _relay(self, _: int, records: Records, hop: int) -> Iterator[pa.RecordBatch]:
+        return self.send(records.pop("to"), records, hop)
+
+    @property
+    def _relays(self) -> int:
+        return max((self.size - 1).bit_length() - 1, 0) // self.fan_out_bits
+
+    @property
+    def _spacing(self) -> int:
+        return (2**64 - 1) // self.size
+
+
+class Distinct:
+    """The distinct `keys` among some rows, sorted; given a route, by shard first, and with their `addresses`."""
+
+    def __init__(self, rows: Records, route: Route | None = None) -> None:
+        shards = [scaled(hash_rows(rows.values()), route.size)] if route else []
+        self._order = lexical_order([*shards, *rows.values()])
+        ordered = {name: column[self._order] for name, column in rows.items()}
+        self._opens = opens_run(*ordered.values())
+        self._starts = np.flatnonzero(self._opens)
+        self.keys = {name: column[self._starts] for name, column in ordered.items()}
+        self.addresses = route.address_of(shards[0][self._order[self._starts]]) if route else None
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def counts(self) -> np.ndarray:
+        return np.diff(self._starts, append=len(self._order))
+
+    def combine(self, values: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
+        """From a value for each row to a value for each key."""
+        return how.reduceat(values[self._order], self._starts)
+
+    def key_of_row(self) -> np.ndarray:
+        numbers = np.empty_like(self._order)
+        numbers[self._order] = np.cumsum(self._opens) - 1
+        return numbers

@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.exact_dedup import find_exact_duplicates
+from ledgerfold.llm.jaccard_join import find_near_duplicates
+from ledgerfold.llm.katz import Corpus, KatzModel
 from ledgerfold.llm.mixing import Mix, plan_mix
+from ledgerfold.llm.parity_sketch import Similarity
+from ledgerfold.llm.piece_encoding import encode_pieces
 from ledgerfold.llm.quality import LikelihoodRatio, judge_quality
+from ledgerfold.llm.repeats import remove_repeats
+from ledgerfold.llm.token_counts import count_tokens
+from ledgerfold.llm.tokenizer_files import tokenizer_path
 from ledgerfold.llm.url_filter import SiteRule, judge_urls, mine_rules
+from ledgerfold.llm.warc import index_pages, read_warc, write_warc
+from ledgerfold.workspace import new_folder
 
 SITE_RULES = (
     SiteRule("allow", "org"),
@@ -16,6 +25,11 @@ SITE_RULES = (
     SiteRule("block", "com", "/de/"),
 )
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_epochs=2)
+CLOSE_WORDING = Similarity(shingle_words=3, percent=90)
+FOLDS, HELD_OUT_FOLD = 7, 2
+PIECE_MODEL = "piece_bpe_32k.model"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,3 +72,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(docs, quality_model(spark, docs, data_dir))
     return judged.select("doc_id", *measures, "base_failed", "kept", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz trigram model of all but a seventh of them.
+
+    A document without an ID is in no fold, and so not held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    corpus = Corpus.of(read_table(spark, data_dir, "documents"), trains=~held_out)
+    scores = KatzModel.fit(corpus).score(corpus).withColumn("held_out", ~F.col("trains"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 100 bytes or more stay only where they first occur."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a sampled sequence of SentencePiece IDs, and whether decoding gives its text back."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and list what is read back from them."""
+    files = write_warc(read_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return index_pages(read_warc(files)).select(*columns)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: those it is linked to by sharing nine tenths of three-word shingles."""
+    groups = find_near_duplicates(read_table(spark, data_dir, "documents"), CLOSE_WORDING)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and byte-level BPE tokens, and whether it is longer than a model's context."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
