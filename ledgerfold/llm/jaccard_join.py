@@ -13,7 +13,7 @@ crowd of near copies at linear cost. Then every text outside the cell's main com
 link between components is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -28,7 +28,7 @@ from ledgerfold.llm.batches import bytes_of, map_rows, texts_of
 from ledgerfold.llm.blocks import Blocks, carried_columns, document_blocks, in_turn
 from ledgerfold.llm.expressions import nulls_last, row_key, utf8
 from ledgerfold.llm.parcels import PARCELS, Distinct, Records, Route, pack
-from ledgerfold.llm.parity_sketch import Parts, Similarity, Sketches, link_tile
+from ledgerfold.llm.parity_sketch import Parts, Similarity, Sketches, Tile
 from ledgerfold.llm.tables import keep_documents, stored, stored_for_now
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.operators.skew import salt_of, splittable, with_group_values
@@ -45,12 +45,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """For each row: `doc_id`, `n_shingles`, `component_id`, `component_size`, `kept` and `row_key`.
 
     Words have A to Z lower-cased. A text with fewer words than a shingle is one shingle, and a null or blank text has
-    none and is linked with nothing. `component_id` is the smallest ID that links lead to, null only if all are. Repeated
-    rows all count, and exactly one row of each component, with that ID, is `kept`.
+    none and is linked with nothing. `component_id` is the smallest ID that links lead to, null only if all are.
+    Repeated rows all count, and exactly one row of each component, with that ID, is `kept`.
     """
     rows = _sketched(docs, similarity)
-    suspects = rows.where(F.size("cells") > 0).select("node", "cells", "text")
-    with stored_for_now(suspects.dropDuplicates(["node"]), "suspects") as texts:
+    with stored_for_now(_suspects(rows), "suspects") as texts:
         components = _components(texts, similarity)
     alone = F.when(F.col("n_shingles") == 0, F.col("row").cast("string").cast("binary"))
     placed = rows.drop("cells", "text").join(components, "node", "left")
@@ -71,6 +70,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, find_near_duplicates(docs, similarity))
 
 
+def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Each row's `doc_id`, `text_id` and `n_links`, and every link between different texts as `text_id`, `other_id`.
+
+    Equal texts share a `text_id`, and `n_links` counts the other texts that theirs is linked with. Unlike the groups,
+    this result grows with the square of a crowd of near copies, though no task gets more than two tiles of it.
+    """
+    rows = _sketched(docs, similarity)
+    with stored_for_now(_suspects(rows), "suspects") as texts:
+        tiles = _tiles_for(F.col("cell_load"))
+        members = _cell_members(texts).withColumn("component", F.col("node"))
+        meetings = _paired(members, F.pmod(F.xxhash64("node"), tiles), tiles).where(_is_pair() | (tiles == 1))
+        links = _links(meetings, texts, similarity, Tile.all_links).toDF("text_id", "other_id")
+        links = stored(links.distinct(), "links")
+    degrees = links.select(F.explode(F.array(*links.columns)).alias("node")).groupBy("node").count()
+    counted = rows.join(splittable(degrees), "node", "left").fillna({"count": 0})
+    return counted.select("doc_id", "node", "count").toDF("doc_id", "text_id", "n_links"), links
+
+
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row with its set's size and its `cells`; if it has any, also its text. Equal texts are one `node`."""
     node = F.unhex(F.substring(F.sha2(utf8("text"), 256), 1, 32)).alias("node")
@@ -121,8 +138,12 @@ def _with_cells(_: int, block: Records, replies: Records, route: Route) -> Itera
     )
 
 
-def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each `node` that has a link."""
+def _suspects(rows: DataFrame) -> DataFrame:
+    return rows.where(F.size("cells") > 0).select("node", "cells", "text").dropDuplicates(["node"])
+
+
+def _cell_members(texts: DataFrame) -> DataFrame:
+    """Each `node` in each `cell` that has more than one, with the `load` that it and the whole cell put on tiles."""
     load = F.greatest(F.length("text"), F.lit(TILE_BYTES // TILE_TEXTS)).alias("load")
     members = with_group_values(
         texts.select("node", load, F.explode("cells").alias("cell")),
@@ -131,16 +152,20 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("texts"),
         F.sum("load").alias("cell_load"),
     )
-    members = stored(members.where(F.col("texts") > 1), "cell-members")
-    tiles = _tiles_for(F.col("cell_load"))
+    return stored(members.where(F.col("texts") > 1), "cell-members")
+
+
+def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` of each `node` that has a link."""
+    members, tiles = _cell_members(texts), _tiles_for(F.col("cell_load"))
     deals = [F.array(F.lit(deal), F.pmod(F.xxhash64("node", "cell", F.lit(deal)), tiles)) for deal in (0, 1)]
     dealt = members.withColumn("meeting", F.explode(F.when(tiles > 1, F.array(*deals)).otherwise(F.array(deals[0]))))
     components = connected_components(_links(dealt.withColumn("component", F.col("node")), texts, similarity))
     large = members.where(tiles > 1)
     if large.isEmpty():
         return components
-    known = stored(large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "known")
-    more = stored(_links(_remaining_meetings(known), texts, similarity), "links")
+    known = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more = stored(_links(_remaining_meetings(stored(known, "large-cells")), texts, similarity), "links")
     return components if more.isEmpty() else connected_components(components.unionByName(more))
 
 
@@ -153,25 +178,32 @@ def _remaining_meetings(members: DataFrame) -> DataFrame:
     loads = members.groupBy("cell", "component").agg(F.sum("load").alias("load"))
     mains = loads.groupBy("cell").agg(F.max(F.struct("load", "component")).alias("main"))
     outer, inner = _tiles_for(F.col("cell_load") - F.col("main.load")), _tiles_for(F.col("main.load"))
-    lot, tile, is_inside = F.xxhash64("node"), F.col("tile"), F.col("component") == F.col("main.component")
-    return (
-        members.join(splittable(mains), "cell")
-        .where(outer > 0)
-        .withColumn("tile", F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, F.greatest(outer, F.lit(1)))))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)))
-        .where(F.col("partner") != tile)
-        .withColumn("meeting", F.array(F.least(tile, "partner"), F.greatest(tile, "partner")))
-    )
+    lot, is_inside = F.xxhash64("node"), F.col("component") == F.col("main.component")
+    tile = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, F.greatest(outer, F.lit(1))))
+    divided = members.join(splittable(mains), "cell").where(outer > 0)
+    return _paired(divided, tile, F.when(is_inside, outer).otherwise(outer + inner)).where(_is_pair())
+
+
+def _paired(members: DataFrame, tile: Column, partners: Column) -> DataFrame:
+    """A `meeting` of each member's tile with each of the first so many tiles of its cell."""
+    dealt = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return dealt.withColumn("meeting", F.array(F.least(tile, "partner"), F.greatest(tile, "partner")))
+
+
+def _is_pair() -> Column:
+    return F.col("meeting")[0] != F.col("meeting")[1]
 
 
-def _links(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    meetings: DataFrame, texts: DataFrame, similarity: Similarity, find: Callable = Tile.spanning_links
+) -> DataFrame:
     """Pairs of components that the texts of one `meeting` of a `cell` show to be one."""
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in groupby(rows, itemgetter(0, 1)):
-            _, _, components, tile_texts = zip(*tile)
+        for _, meeting in groupby(rows, itemgetter(0, 1)):
+            _, _, components, own_texts = zip(*meeting)
             numbers = {component: number for number, component in enumerate(components)}
-            for one, other in link_tile(tile_texts, np.array([numbers[each] for each in components]), similarity):
+            for one, other in find(Tile(own_texts, similarity), np.array([numbers[each] for each in components])):
                 yield components[one], components[other]
 
     tiles = meetings.join(texts, "node").select("cell", "meeting", "component", "text").repartition("cell", "meeting")

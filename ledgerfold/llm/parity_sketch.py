@@ -119,25 +119,39 @@ class Parts:
         return self.keys[chosen], self._text[self._cutting[chosen]]
 
 
-def link_tile(texts: Sequence[bytes], known: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Enough links among the texts to connect all that any links among them connect, given their `known` classes.
-
-    A pair is tested only while its classes differ: first by the Hamming bound, then on the shingles themselves.
-    """
-    lengths = np.array([len(text) for text in texts])
-    sketches = Sketches(np.frombuffer(b"".join(texts), np.uint8), bounds_of(lengths), similarity)
-    folded, sizes, classes = sketches.folded(), sketches.sizes, known.copy()
-    shingles = lru_cache(64)(lambda number: similarity.shingles(texts[number]))
-    for one in range(1, len(texts)):
-        others = np.flatnonzero(classes[:one] != classes[one])
-        distances = np.bitwise_count(folded[others] ^ folded[one]).sum(axis=1, dtype=np.int64)
-        excess = distances - similarity.max_difference(sizes[others], sizes[one])
-        close = others[excess <= 0][np.argsort(excess[excess <= 0])]
-        while len(close):
-            other, close = close[0], close[1:]
-            if similarity.holds(shingles(one), shingles(other)):
-                classes[classes == classes[one]] = classes[other]
-                close = close[classes[close] != classes[one]]
-    _, leaders, numbers = np.unique(classes, return_index=True, return_inverse=True)
-    _, firsts = np.unique(known, return_index=True)
-    return ((first, leaders[numbers[first]]) for first in firsts if first != leaders[numbers[first]])
+class Tile:
+    """Some texts that may be linked. A pair passes the Hamming bound before it is verified on its shingles."""
+
+    def __init__(self, texts: Sequence[bytes], similarity: Similarity) -> None:
+        lengths = np.array([len(text) for text in texts])
+        sketches = Sketches(np.frombuffer(b"".join(texts), np.uint8), bounds_of(lengths), similarity)
+        self._similarity, self._folded, self._sizes = similarity, sketches.folded(), sketches.sizes
+        self._shingles = lru_cache(64)(lambda number: similarity.shingles(texts[number]))
+
+    def spanning_links(self, known: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Enough pairs to connect the `known` classes as all links would. A pair is tested only while it is apart."""
+        classes = known.copy()
+        for one in range(1, len(classes)):
+            close = self._close_to(one, np.flatnonzero(classes[:one] != classes[one]))
+            while len(close):
+                other, close = close[0], close[1:]
+                if self._verify(one, other):
+                    classes[classes == classes[one]] = classes[other]
+                    close = close[classes[close] != classes[one]]
+        _, leaders, numbers = np.unique(classes, return_index=True, return_inverse=True)
+        _, firsts = np.unique(known, return_index=True)
+        return ((first, leaders[numbers[first]]) for first in firsts if first != leaders[numbers[first]])
+
+    def all_links(self, known: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Every link between texts of different `known` classes, the later text first."""
+        for one in range(1, len(known)):
+            close = self._close_to(one, np.flatnonzero(known[:one] != known[one]))
+            yield from ((one, other) for other in close if self._verify(one, other))
+
+    def _close_to(self, one: int, others: np.ndarray) -> np.ndarray:
+        distances = np.bitwise_count(self._folded[others] ^ self._folded[one]).sum(axis=1, dtype=np.int64)
+        excess = distances - self._similarity.max_difference(self._sizes[others], self._sizes[one])
+        return others[excess <= 0][np.argsort(excess[excess <= 0])]
+
+    def _verify(self, one: int, other: int) -> bool:
+        return self._similarity.holds(self._shingles(int(one)), self._shingles(int(other)))

@@ -58,6 +58,17 @@ def test_crowds_larger_than_a_tile_lose_no_link(spark, tiny_blocks, monkeypatch)
     assert sum(size for (size,) in tuples(found.where("kept"), "component_size")) == len(rows)
 
 
+def test_every_link_between_different_texts_is_listed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 16)
+    texts = sorted(set(borderline_texts()))
+    members, links = jaccard_join.find_links(table(spark, [*enumerate(texts), (-1, texts[0]), (-2, None)]))
+    wanted = all_links([shingle_set(text, 5) for text in texts], 80)
+    numbers = {bytes(text_id): doc_id for doc_id, text_id, _ in sorted(tuples(members))}
+    assert sorted(sorted(numbers[bytes(end)] for end in link) for link in tuples(links)) == sorted(map(list, wanted))
+    degrees = Counter(end for link in wanted for end in link)
+    assert Counter(dict(tuples(members, "doc_id", "n_links"))) == degrees + Counter({-1: degrees[0]})
+
+
 @pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(3, 90), Similarity(1, 50), Similarity(2, 100)])
 def test_sketches_bound_the_difference_and_linked_sets_share_a_part(similarity):
     texts = [text.encode() for text in borderline_texts()]
