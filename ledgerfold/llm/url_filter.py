@@ -73,7 +73,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     A rule that only narrows another is left out. A basket has a fixed number of subsets (175 by default), so there are
     at most that many rules divided by `min_support`, which is what allows them to be broadcast.
     """
-    sample = bounded_sample(labelled.where(F.col("unwanted").isNotNull()).select("url", "unwanted"), mining.max_examples)
+    # Numbered, so that the repeats of a URL are sampled one by one.
+    numbered = labelled.select("url", "unwanted", F.monotonically_increasing_id().alias("row"))
+    sample = bounded_sample(stored(numbered.dropna(subset="unwanted"), "labelled-urls"), mining.max_examples)
     examples = stored(sample.select(url_tokens("url").alias("tokens"), "unwanted").hint("rebalance"), "url-examples")
     needed = max(mining.min_examples, math.ceil(mining.min_support * examples.count()))
     counted = _matches(examples, _frequent_combinations(examples, needed, mining)).groupBy("items", "index_token").agg(
