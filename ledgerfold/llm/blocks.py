@@ -76,7 +76,7 @@ class Blocks:
 
         return self.ask(pose, route, answer, table.table)
 
-    def pool(self, pairs_of: Callable[[Records], tuple[np.ndarray, np.ndarray]], route: Route, how: np.ufunc) -> DataFrame:
+    def pool(self, pairs_of: Callable[[Records], tuple[np.ndarray, ...]], route: Route, how: np.ufunc) -> DataFrame:
         """Each block offers keys and values, and is told for each key the `value` that all offers combine to."""
 
         def pose(block: Records) -> tuple[np.ndarray, Records]:

@@ -75,8 +75,11 @@ class JsonEncoder:
         return np.diff(bounds_of(counts[coded.indices.to_numpy()])[np.searchsorted(cuts, bounds)])
 
     def _lengths(self, texts: Sequence[bytes]) -> list[int]:
-        batches = batched(map(bytes.decode, texts), TEXTS_PER_CALL)
-        return [len(each) for some in batches for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return [
+            len(encoding)
+            for some in batched(map(bytes.decode, texts), TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
 
 class PieceEncoder:

@@ -77,7 +77,8 @@ def gather(sides: Sequence[DataFrame], work: Work, schema: str) -> DataFrame:
             yield from work(address, *map(unpack, parcels))
 
     tagged = (side.select("address", F.lit(number).alias("side"), "parcel") for number, side in enumerate(sides))
-    return reduce(DataFrame.union, tagged).repartition("address").sortWithinPartitions("address").mapInArrow(run, schema)
+    shuffled = reduce(DataFrame.union, tagged).repartition("address")
+    return shuffled.sortWithinPartitions("address").mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)

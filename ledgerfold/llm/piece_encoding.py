@@ -22,8 +22,8 @@ def encode_pieces(
     """For each row: `doc_id`, its sampled `piece_ids`, `n_pieces`, and `lossless`: whether they decode to its text.
 
     A row's random numbers come from `seed`, its `key` and the byte position, so retries, reruns and any partitioning
-    give the same pieces, as do rows with the same key (or a null one) and text. Change `seed` for each epoch. The larger
-    `alpha`, the more often the likeliest segmentation is drawn. A null or empty text has no pieces.
+    give the same pieces, as do rows with the same key (or a null one) and text. Change `seed` for each epoch. The
+    larger `alpha`, the more often the likeliest segmentation is drawn. A null or empty text has no pieces.
     """
     shared = _broadcast_pieces(docs, model_path, alpha)
 

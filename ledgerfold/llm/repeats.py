@@ -225,7 +225,8 @@ def _cut(stored_block: pa.Table, removed: pa.Table) -> pa.Table:
     owner = removed["row"].to_numpy() - block["row"][0]
     starts = bounds[owner] + removed["start"].to_numpy()
     order = np.argsort(starts)
-    owner, starts, reach = owner[order], starts[order], np.maximum.accumulate((starts + removed["length"].to_numpy())[order])
+    owner, starts = owner[order], starts[order]
+    reach = np.maximum.accumulate(starts + removed["length"].to_numpy()[order])
     opens = opens_run(owner) | (starts > np.roll(reach, 1))
     owner, starts, ends = owner[opens], starts[opens], reach[np.roll(opens, -1)]
 

@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on the executors."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.expressions import row_key
 from ledgerfold.workspace import file_system, new_folder
 
+log = logging.getLogger(__name__)
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can be megabytes long, so the size of a row group is watched from its first row on.
 TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -29,8 +32,11 @@ def stored_for_now(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield table
     finally:
-        files, path = file_system(folder)
-        files.delete_dir(path)
+        try:
+            files, path = file_system(folder)
+            files.delete_dir(path)
+        except (OSError, ValueError) as fault:
+            log.warning("%s is no longer needed but could not be removed: %s", folder, fault)
 
 
 def write_step(rows: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +68,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(code, at)) for at in (58, 52))
     mask = first.bitwiseOR(second)
     words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
-    probed = rows.withColumns({"filter_word": word, "filter_mask": mask}).join(F.broadcast(words), "filter_word", "left")
+    probes = rows.withColumns({"filter_word": word, "filter_mask": mask})
+    probed = probes.join(F.broadcast(words), "filter_word", "left")
     possible = F.col("filter_bits").bitwiseAND(F.col("filter_mask")).eqNullSafe(F.col("filter_mask"))
     return probed.where(possible).select(rows.columns), probed.where(~possible).select(rows.columns)
 

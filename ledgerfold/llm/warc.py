@@ -57,8 +57,8 @@ def write_warc(
     """Write a record for each row with `page_id`, `url` and `html`, and return the `path` and `length` of the files.
 
     Of equal payloads of at least `MIN_REVISIT_BYTES`, that of the smallest ID, null last, is a response and the others,
-    repeated rows too, revisit it. Null HTML is an empty payload, a null URL is `about:blank`, and a null ID is left out.
-    Files get names of their own, so none that exists is touched, and appear only when complete.
+    repeated rows too, revisit it. Null HTML is an empty payload, a null URL is `about:blank`, and a null ID is left
+    out. Files get names of their own, so none that exists is touched, and appear only when complete.
     """
     spark = pages.sparkSession
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("hash", F.xxhash64("payload"))
@@ -182,7 +182,8 @@ def _target(url: str | None) -> str:
 def _read_range(path: str, size: int, start: int, range_bytes: int) -> Iterator[tuple]:
     stop = min(start + range_bytes, size)
     with open_stored(path) as archive:
-        offset = start and next((at for at in _magic_offsets(archive, start, stop) if _opens_records(archive, at, size)), None)
+        validated = (at for at in _magic_offsets(archive, start, stop) if _opens_records(archive, at, size))
+        offset = next(validated, None) if start else 0
         if offset is None:
             return
         try:
@@ -234,7 +235,7 @@ def _read_record(archive: BinaryIO, offset: int) -> tuple[dict[str, str], bytes,
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     block = rest.removesuffix(BLANK_LINE)
     is_record = inflater.eof and head.startswith(VERSION_PREFIX) and REQUIRED_FIELDS <= fields.keys()
-    if not is_record or not re.fullmatch(r"\d+", fields["content-length"]) or int(fields["content-length"]) != len(block):
+    if not is_record or fields["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise DamagedArchive(f"there is no gzip member with one WARC record at byte {offset}")
     is_http = fields.get("content-type", "").startswith("application/http")
     return fields, block.partition(BLANK_LINE)[2] if is_http else block, archive.tell() - len(inflater.unused_data)

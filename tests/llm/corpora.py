@@ -53,7 +53,7 @@ def odd_rows() -> list[tuple]:
         (None, nameless),
         (None, prose("alone", 30)),
         (9002, nameless),
-        (9003, "nul \0 byte, no-break space, ▁mark, <|endoftext|> 漢字😀 É é\u0085\x1c "),
+        (9003, "nul \0 byte,\u00a0no-break\u2003space, ▁mark, <|endoftext|> 漢字😀 É é\u0085\x1c "),
     ]
 
 

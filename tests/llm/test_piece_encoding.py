@@ -62,7 +62,7 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(model_path, alpha
 def test_null_lists_control_pieces_and_stray_bytes_decode(spark, model_path):
     rows = [(1, None), (2, [1, None, 264, 2]), (3, [3 + 0xE9])]
     decoded = decode_pieces(table(spark, rows, "doc_id long, piece_ids array<int>"), model_path)
-    assert sorted(tuples(decoded)) == [(1, ""), (2, "a"), (3, "�")]
+    assert sorted(tuples(decoded)) == [(1, ""), (2, "a"), (3, "\ufffd")]
 
 
 def test_the_query(spark, sample_dir, model_path):

@@ -11,7 +11,7 @@ from ledgerfold.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import odd_rows, prose, sample_rows, table
 from tests.support import tuples
 
-AWKWARD = [*"'s 'll ' ! 1 23 é é 漢 😀 ab <|endoftext|> <|end".split(), *" \n\t  　\x85\x1c", "  ", " "]
+AWKWARD = [*"'s 'll ' ! 1 23 é e\u0301 漢 😀 ab <|endoftext|> <|end".split(), *" \n\t\u00a0\u2003\u3000\x85\x1c", "  ", " "]
 
 
 def counts_of_whole_texts(rows: list, path: str) -> Counter:
@@ -24,8 +24,8 @@ def counts_of_whole_texts(rows: list, path: str) -> Counter:
 
 def awkward_rows() -> list[tuple]:
     jumbles = ["".join(random.Random(n).choices(AWKWARD, k=3 * n)) for n in range(300)]
-    without_boundaries = ["a" * 3001, " " * 2500 + "x", f"{prose(1, 99)}{'漢字' * 700}{prose(2, 99)}", "<|endoftext|>" * 90]
-    return [*enumerate([*jumbles, *without_boundaries, prose("long", 20_000)]), *odd_rows()]
+    unbroken = ["a" * 3001, " " * 2500 + "x", f"{prose(1, 99)}{'漢字' * 700}{prose(2, 99)}", "<|endoftext|>" * 90]
+    return [*enumerate([*jumbles, *unbroken, prose("long", 20_000)]), *odd_rows()]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])

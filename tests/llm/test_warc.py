@@ -17,7 +17,8 @@ PAGES = "page_id long, url string, html string"
 
 def member(number: int, block: bytes, level: int = 6) -> bytes:
     head = "WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:test:%d>\r\nWARC-Date: 2025-01-01T00:00:00Z"
-    return gzip.compress(f"{head % number}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", level)
+    record = f"{head % number}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    return gzip.compress(record, level)
 
 
 def test_pages_come_back_with_revisits_for_repeated_payloads(spark, tmp_path):
