@@ -8,7 +8,7 @@ from ledgerfold.operators import health
 from ledgerfold.sinks.store import Store, Table
 from ledgerfold.workspace import checkpoint
 
-APPLIED_SHEETS = Table("applied_sheets", {"workbook_id": "bigint", "sheet_idx": "int"})
+APPLIED_SHEETS = Table("applied_sheets", {"workbook_id": "bigint", "sheet_idx": "int"}, bucket_by="workbook_id")
 HOLDER_TOTALS = Table(
     "holder_totals",
     {
@@ -20,6 +20,7 @@ HOLDER_TOTALS = Table(
         "first_seen": "struct<workbook_id:bigint,sheet_idx:int,row_idx:bigint>",
     },
     key=("holder_id",),
+    bucket_by="holder_id",
 )
 
 
@@ -31,8 +32,8 @@ class RunningTotals(Store):
 
     def add(self, sheets: DataFrame) -> None:
         """Merge in the health rows of whole sheets. A sheet that has been applied before is ignored."""
-        offered = sheets.select(*SHEET).distinct()
-        unseen = checkpoint(offered.join(self.read(APPLIED_SHEETS), list(SHEET), "left_anti"))
+        offered = checkpoint(sheets.select(*SHEET).distinct())
+        unseen = checkpoint(offered.join(self.read(APPLIED_SHEETS, near=offered), list(SHEET), "left_anti"))
         if unseen.isEmpty():
             return
         added = checkpoint(health.holder_totals(health.family_months(sheets).join(unseen, list(SHEET))))

@@ -10,9 +10,10 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold import model
@@ -20,7 +21,8 @@ from ledgerfold.frames import small_table
 from ledgerfold.operators.skew import filter_tiles, splittable
 from ledgerfold.workspace import file_system, qualified, write_table
 
-_SNAPSHOT = "-snapshot"
+BUCKETS_SETTING = "spark.ledgerfold.store.buckets"
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -29,19 +31,41 @@ class Table:
 
     Without a `key`, updates append. With one, a row replaces the stored row of its key. A table of sheet
     rows can instead `belong_to` a keyed table: writing a key there replaces all of that key's rows here.
+    A table is partitioned by a hash of its `bucket_by` column, which must be part of its key if it has one.
     """
 
     name: str
     columns: model.Columns
     key: tuple[str, ...] = ()
     belongs_to: "Table | None" = None
+    bucket_by: str | None = None
+
+    def bucket(self, buckets: int) -> Column:
+        value = F.col(self.bucket_by).cast(self.columns[self.bucket_by])
+        return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int").alias("bucket")
+
+
+class Commit(NamedTuple):
+    """The update of that `version`, or the last `span` updates up to it merged into one."""
+
+    version: int
+    span: int
+    buckets: int
+    token: str
+
+    def __str__(self) -> str:
+        return f"v{self.version:010d}-{self.span}-{self.buckets}-{self.token}"
 
 
 class Store:
-    """Tables in one folder that change together. Every update writes all of them, if only with no rows."""
+    """Tables in one folder that change together. Every update writes all of them, if only with no rows.
 
-    # The number of updates that a reader has to combine at most.
-    compact_after = 32
+    The session's `BUCKETS_SETTING` at the first update fixes the number of buckets. It should be well above the
+    number of workbooks in a batch.
+    """
+
+    # So many commits of one span are merged into one. A row is thus copied once each time the updates grow that much.
+    merge_after = 16
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
         self.spark = spark
@@ -50,40 +74,42 @@ class Store:
 
     def next_version(self) -> int:
         """The number of updates so far."""
-        return max((_version(commit) + 1 for commit in self._commits()), default=0)
-
-    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or only those whose values stand in the columns of `among`."""
-        commits = self._commits()
-        rows = self._history(table, commits)
-        if among is not None:
-            rows = rows.join(splittable(among), among.columns, "left_semi")
-        if table.belongs_to and len(commits) > 1:
-            owner = table.belongs_to
-            outdated = self._join_later(self._history(owner, commits[:-1]), owner, commits, "left_semi")
-            rows = filter_tiles(rows, outdated.select(*owner.key, "commit"), keep=False)
-        elif table.key and len(commits) > 1:
-            rows = self._join_later(rows, table, commits, "left_anti")
-        return rows.select(*table.columns)
+        return sum(commit.span for commit in self._commits())
+
+    def read(self, table: Table, among: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table; only those whose values stand in `among`, or in the buckets of the rows `near`.
+
+        If `among` has the table's `bucket_by` column, no other buckets are opened either.
+        """
+        commits, near, in_buckets = self._commits(), among if near is None else near, F.lit(True)
+        if commits and near is not None and table.bucket_by in near.columns:
+            buckets = near.agg(F.collect_set(table.bucket(commits[0].buckets))).first()[0]
+            in_buckets = F.col("bucket").isin(buckets)
+        return self._current(table, commits, in_buckets, among)
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Write the tables within the block. Until it ends, `read` gives them as they were."""
-        with self._commit(self.next_version()) as update:
+        with self._commit(self.next_version(), span=1) as update:
             yield update
-        if len(self._commits()) > self.compact_after:
-            self.compact()
+        while len(last := self._commits()[-self.merge_after :]) == self.merge_after and last[0].span == last[-1].span:
+            self._merge(last)
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, so that readers can skip all updates before it."""
-        if version := self.next_version():
-            with self._commit(version - 1, _SNAPSHOT) as snapshot:
-                for table in self._tables:
-                    snapshot.write(table, self.read(table))
+        """Merge all updates so far, so that readers have nothing to combine."""
+        if len(commits := self._commits()) > 1:
+            self._merge(commits)
+
+    def _merge(self, commits: Sequence[Commit]) -> None:
+        with self._commit(commits[-1].version, sum(commit.span for commit in commits)) as merged:
+            for table in self._tables:
+                merged.write(table, self._current(table, commits, F.lit(True)))
 
     @contextmanager
-    def _commit(self, version: int, suffix: str = "") -> Iterator["Update"]:
-        update = Update(self.folder, f"v{version:010d}-{uuid.uuid4().hex}{suffix}")
+    def _commit(self, version: int, span: int) -> Iterator["Update"]:
+        configured = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        buckets = next((commit.buckets for commit in self._commits()), configured)
+        update = Update(self.folder, Commit(version, span, buckets, uuid.uuid4().hex))
         yield update
         if unwritten := [table.name for table in self._tables if table.name not in update.written]:
             raise ValueError(f"The update did not write {', '.join(unwritten)}")
@@ -91,24 +117,38 @@ class Store:
         files.create_dir(path)
         files.open_output_stream(f"{path}/{update.commit}").close()
 
-    def _commits(self) -> list[str]:
+    def _commits(self) -> list[Commit]:
         """The finished updates that a reader needs, oldest first."""
         files, path = file_system(f"{self.folder}/commits")
-        entries = files.get_file_info(FileSelector(path, allow_not_found=True))
-        commits = sorted(entry.base_name for entry in entries if entry.base_name.startswith("v"))
-        snapshot = max((commit for commit in commits if commit.endswith(_SNAPSHOT)), default=None)
-        if snapshot is None:
-            return commits
-        return [snapshot, *[commit for commit in commits if _version(commit) > _version(snapshot)]]
-
-    def _join_later(self, rows: DataFrame, table: Table, commits: Sequence[str], how: str) -> DataFrame:
-        """Join stored rows to the later updates of their key."""
-        later = self._history(table, commits[1:]).select(F.struct(*table.key, "commit").alias("later"))
-        same_key = [F.col("later")[column] == F.col(column) for column in table.key]
-        return rows.join(later, [*same_key, F.col("later.commit") > F.col("commit")], how)
-
-    def _history(self, table: Table, commits: Sequence[str]) -> DataFrame:
-        schema, base = model.ddl({**table.columns, "commit": "string"}), f"{self.folder}/{table.name}"
+        names = [entry.base_name for entry in files.get_file_info(FileSelector(path, allow_not_found=True))]
+        parts = [name[1:].split("-") for name in names if name.startswith("v")]
+        needed = []
+        for commit in sorted((Commit(*map(int, numbers), token) for *numbers, token in parts), reverse=True):
+            if not needed or commit.version <= needed[-1].version - needed[-1].span:
+                needed.append(commit)
+        return needed[::-1]
+
+    def _current(
+        self, table: Table, commits: Sequence[Commit], in_buckets: Column, among: DataFrame | None = None
+    ) -> DataFrame:
+        def history(of: Table, some: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
+            rows = self._history(of, some).where(in_buckets)
+            return rows if wanted is None else rows.join(splittable(wanted), wanted.columns, "left_semi")
+
+        rows = history(table, commits, among)
+        if table.belongs_to and len(commits) > 1:
+            owner = table.belongs_to
+            earlier, later = self._history(owner, commits[:-1]), self._history(owner, commits[1:])
+            outdated = _join_later(earlier, later, owner.key, "left_semi")
+            rows = filter_tiles(rows, outdated.select(*owner.key, "commit"), keep=False)
+        elif table.key and len(commits) > 1:
+            # A later row may differ in any column but the key, so only the key can narrow the search for one.
+            by_key = among if among is not None and set(among.columns) <= set(table.key) else None
+            rows = _join_later(rows, history(table, commits[1:], by_key), table.key, "left_anti")
+        return rows.select(*table.columns)
+
+    def _history(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
+        schema, base = model.ddl({**table.columns, "commit": "string", "bucket": "int"}), f"{self.folder}/{table.name}"
         if not commits:
             return small_table(self.spark, schema)
         folders = [f"{base}/commit={commit}" for commit in commits]
@@ -118,7 +158,7 @@ class Store:
 class Update:
     """One change to a store, invisible until `Store.update` finishes it."""
 
-    def __init__(self, folder: str, commit: str) -> None:
+    def __init__(self, folder: str, commit: Commit) -> None:
         self._folder = folder
         self.commit = commit
         self.written: set[str] = set()
@@ -126,10 +166,18 @@ class Update:
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a table's new and changed rows, and return them as read back."""
         typed = rows.select(*[F.col(name).cast(data_type) for name, data_type in table.columns.items()])
-        stored = write_table(typed, f"{self._folder}/{table.name}/commit={self.commit}")
+        folder = f"{self._folder}/{table.name}/commit={self.commit}"
+        if table.bucket_by:
+            bucketed = typed.select("*", table.bucket(self.commit.buckets)).hint("rebalance", F.col("bucket"))
+            stored = write_table(bucketed, folder, "bucket").drop("bucket")
+        else:
+            stored = write_table(typed, folder)
         self.written.add(table.name)
         return stored
 
 
-def _version(commit: str) -> int:
-    return int(commit[1:].partition("-")[0])
+def _join_later(rows: DataFrame, updates: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join stored rows to the later updates of their key."""
+    later = updates.select(F.struct(*key, "commit").alias("later"))
+    same_key = [F.col("later")[column] == F.col(column) for column in key]
+    return rows.join(later, [*same_key, F.col("later.commit") > F.col("commit")], how)

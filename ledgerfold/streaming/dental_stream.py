@@ -22,9 +22,13 @@ ROWS = Table(
         "amount": AMOUNT,
         "opens": "struct<row_idx:bigint,section_name:string,section_id:string>",
     },
+    bucket_by="workbook_id",
 )
 FAMILY_TOTALS = Table(
-    "family_totals", {**dict.fromkeys(dental.FAMILY, "string"), "n_lines": "bigint", "amount": TOTAL}, key=dental.FAMILY
+    "family_totals",
+    {**dict.fromkeys(dental.FAMILY, "string"), "n_lines": "bigint", "amount": TOTAL},
+    key=dental.FAMILY,
+    bucket_by="section_name",
 )
 
 
@@ -44,7 +48,7 @@ class LiveDentalTotals(MaintainedStore):
 
     def apply(self, changes: DataFrame, update: Update) -> None:
         arrived = update.write(ROWS, changes)
-        stored = filter_tiles(self.read(ROWS), arrived.select(*SHEET).distinct(), keep=True)
+        stored = filter_tiles(self.read(ROWS, near=arrived), arrived.select(*SHEET).distinct(), keep=True)
         movements = checkpoint(_summed(_movements(stored, arrived)))
         known = self.read(FAMILY_TOTALS, among=movements.select(*dental.FAMILY))
         update.write(FAMILY_TOTALS, _summed(movements.unionByName(known)))

@@ -3,53 +3,85 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import TOTAL, total_of
+from ledgerfold.functions.money import TOTAL, as_total, total_of
 from ledgerfold.jobs.running_totals import HOLDER_TOTALS
 from ledgerfold.model import LEDGER_ORDER, SHEET
 from ledgerfold.operators import health
 from ledgerfold.sinks.store import Table, Update
-from ledgerfold.streaming.maintained import MaintainedRollup
+from ledgerfold.streaming.maintained import MaintainedRollup, MaintainedStore
+from ledgerfold.workspace import checkpoint
 
 _SHEET = {"workbook_id": "bigint", "sheet_idx": "int"}
 _INTAKE = {"sponsor_id": "bigint", "day": "date", "n_rows": "bigint", "unusable": "bigint", "amount": TOTAL}
 _REVISION = {**_SHEET, "revision": "int"}
 _SIZE = {"n_rows": "bigint", "amount": TOTAL}
 _SECONDS_PER_DAY = 86_400
+_HOLDER_FIGURES = ("family_months", "total_consult", "total_premium")
+
+FAMILY_MONTHS = Table(
+    "family_months",
+    {
+        **_SHEET,
+        **dict.fromkeys(("family_code", "holder_id", "holder_name"), "string"),
+        "first_row": "bigint",
+        "consult": TOTAL,
+        "premium": TOTAL,
+    },
+    key=health.FAMILY_MONTH,
+    bucket_by="workbook_id",
+)
+
+
+class LiveHolderTotals(MaintainedStore):
+    """Health totals per holder. The election is redone with every row, so a late one can move a family.
+
+    A batch takes the old state of its family-months off their holders' totals and adds the new one. Only a holder
+    who loses the family-month that gave them their name is looked up in the other workbooks.
+    """
 
-
-class LiveHolderTotals(MaintainedRollup):
-    """Health totals per holder. The election is redone with every row, so a late one can move a family."""
-
-    parts = Table(
-        "family_months",
-        {
-            **_SHEET,
-            **dict.fromkeys(("family_code", "holder_id", "holder_name"), "string"),
-            "first_row": "bigint",
-            "consult": TOTAL,
-            "premium": TOTAL,
-        },
-        key=health.FAMILY_MONTH,
-    )
-    rollup = HOLDER_TOTALS
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, (FAMILY_MONTHS, HOLDER_TOTALS))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return health.elect_holders(stream).replace("", None, "holder_id")
+        return health.elect_holders(stream)
 
-    def roll_up(self, parts: DataFrame) -> DataFrame:
-        return health.holder_totals(parts)
+    def apply(self, changes: DataFrame, update: Update) -> None:
+        revised = update.write(FAMILY_MONTHS, changes)
+        keys = revised.select(*health.FAMILY_MONTH)
+        added, removed = _per_holder(revised, "added"), _per_holder(self.read(FAMILY_MONTHS, among=keys), "removed")
+        touched = checkpoint(added.join(removed, "holder_id", "full"))
+        known = self.read(HOLDER_TOTALS, among=touched.select("holder_id"))
+        touched = checkpoint(touched.join(known, "holder_id", "left"))
+
+        first_revised = F.col("first_seen").eqNullSafe(F.col("removed.first_seen"))
+        first_lost = first_revised & ~F.coalesce(F.col("added.first_seen") <= F.col("first_seen"), F.lit(False))
+        less_removed = {name: as_total(name) - as_total(f"removed.{name}") for name in _HOLDER_FIGURES}
+        rest = touched.withColumns(less_removed).where(F.col("family_months") > 0)
+        named = rest.where(~first_lost).withColumn("first_seen", F.when(~first_revised, F.col("first_seen")))
+        totals = touched.where(F.isnotnull("added")).select("added.*").unionByName(named.select(known.columns))
+        if not (nameless := rest.where(first_lost).select("holder_id")).isEmpty():
+            theirs = self.read(FAMILY_MONTHS, among=nameless).join(keys, keys.columns, "left_anti")
+            totals = totals.unionByName(health.holder_totals(theirs))
+        merged = touched.select("holder_id").join(health.merge_holder_totals(totals), "holder_id", "left")
+        update.write(HOLDER_TOTALS, merged)
 
     def totals(self) -> DataFrame:
-        return super().totals().select(*health.HEALTH_TOTAL_COLUMNS)
+        return self.read(HOLDER_TOTALS).where(F.col("family_months") > 0).select(*health.HEALTH_TOTAL_COLUMNS)
+
+
+def _per_holder(family_months: DataFrame, name: str) -> DataFrame:
+    totals = health.holder_totals(family_months.where(F.col("holder_id") != ""))
+    return totals.select("holder_id", F.struct("*").alias(name))
 
 
 class DailyIntake(MaintainedRollup):
     """The health rows that arrived per sponsor and UTC day: how many, how many unusable, and their amount.
 
     Rows are counted per workbook before they meet the register, so the join sees no large workbook's rows.
+    A workbook is expected to keep its sponsor.
     """
 
-    parts = Table("workbook_days", {"workbook_id": "bigint", **_INTAKE}, key=("workbook_id", "day"))
+    parts = Table("workbook_days", {"workbook_id": "bigint", **_INTAKE}, key=("workbook_id", "day"), bucket_by="day")
     rollup = Table("sponsor_days", _INTAKE, key=("sponsor_id", "day"))
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame) -> None:
@@ -77,7 +109,7 @@ class DailyIntake(MaintainedRollup):
 class LatestReissues(MaintainedRollup):
     """The highest revision of each corrected sheet, in whatever order and however often its rows arrive."""
 
-    parts = Table("revisions", _REVISION | _SIZE, key=(*SHEET, "revision"))
+    parts = Table("revisions", _REVISION | _SIZE, key=(*SHEET, "revision"), bucket_by="workbook_id")
     rollup = Table("sheets", _REVISION | {"revisions": "bigint"} | _SIZE, key=SHEET)
 
     def changes(self, stream: DataFrame) -> DataFrame:

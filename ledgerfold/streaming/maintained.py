@@ -49,9 +49,8 @@ class MaintainedStore(Store, ABC):
 class MaintainedRollup(MaintainedStore):
     """Totals over `parts` that a streaming aggregation keeps revising.
 
-    A revised part can move to another total, so the totals that it left and joined are both computed again
-    from their stored parts. A part whose total has a null key counts nowhere. A total left without parts is
-    stored with null figures, and not shown.
+    A part always belongs to the same total, which is computed again from its stored parts; these should lie in one
+    bucket. A part whose total has a null key counts nowhere.
     """
 
     parts: Table
@@ -66,12 +65,10 @@ class MaintainedRollup(MaintainedStore):
 
     def apply(self, changes: DataFrame, update: Update) -> None:
         part_key, total_key = list(self.parts.key), list(self.rollup.key)
-        revised = update.write(self.parts, changes)
-        before = self.read(self.parts, among=revised.select(part_key))
-        touched = revised.select(total_key).union(before.select(total_key)).dropna().distinct()
+        revised = update.write(self.parts, changes).dropna(subset=total_key)
+        touched = revised.select(total_key).distinct()
         unchanged = self.read(self.parts, among=touched).join(revised, part_key, "left_anti")
-        update.write(self.rollup, touched.join(self.roll_up(revised.unionByName(unchanged)), total_key, "left"))
+        update.write(self.rollup, self.roll_up(revised.unionByName(unchanged)))
 
     def totals(self) -> DataFrame:
-        figures = [column for column in self.rollup.columns if column not in self.rollup.key]
-        return self.read(self.rollup).dropna(how="all", subset=figures)
+        return self.read(self.rollup)
