@@ -40,13 +40,17 @@ def name_key(text: Column | str) -> Column:
 def folded(text: Column | str) -> Column:
     """Text without accents, case or irregular spacing, in any script.
 
-    Spark SQL has neither NFKD nor case folding, so both come from the ICU library that Spark ships.
+    Spark SQL has neither NFKD nor case folding, so beyond ASCII both come from the ICU library that Spark ships.
     Spark allows such calls in projections and filters: select the folded text before grouping or joining.
     """
-    decomposed = _icu("text.Normalizer", "decompose", or_empty(text))
-    unmarked = F.regexp_replace(decomposed, r"\p{M}+", "")
-    spaced = F.trim(F.regexp_replace(unmarked, f"[{WHITE_SPACE_CLASS}]+", " "))
-    return _icu("lang.UCharacter", "foldCase", spaced)
+
+    def spaced(words: Column) -> Column:
+        return F.trim(F.regexp_replace(words, f"[{WHITE_SPACE_CLASS}]+", " "))
+
+    text = or_empty(text)
+    unmarked = F.regexp_replace(_icu("text.Normalizer", "decompose", text), r"\p{M}+", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(spaced(text))).otherwise(_icu("lang.UCharacter", "foldCase", spaced(unmarked)))
 
 
 def _icu(owner: str, method: str, text: Column) -> Column:

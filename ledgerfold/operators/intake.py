@@ -118,9 +118,11 @@ class Intake:
         return self._rows.where(F.col("plan_kind") == kind)
 
     def _fatal_rows(self) -> DataFrame:
-        """The positions of the suspect rows that would go into a statement."""
+        """The positions of the suspect rows that would go into a statement. Only their own sheets decide that."""
         needed = {"health": _counted_suspects, "dental": _member_suspects, "annual": _all_suspects}
-        found = [needed[kind](self._rows_of(kind)).select(*LEDGER_ORDER) for kind in self._layouts]
+        sheets = work_table(_all_suspects(self._rows).select(*SHEET), "suspect-sheets")
+        rows = self._rows.join(sheets, list(SHEET), "left_semi")
+        found = [needed[kind](rows.where(F.col("plan_kind") == kind)).select(*LEDGER_ORDER) for kind in self._layouts]
         return reduce(DataFrame.union, found)
 
 

@@ -4,7 +4,8 @@ import logging
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfold.workspace import qualified, write_table
 
@@ -24,8 +25,9 @@ class RunRecord:
 
     def warn(self, name: str, findings: DataFrame, otherwise: str = "none") -> DataFrame:
         """Keep a table of findings, and log how many there are and where."""
-        kept = self.keep(name, findings)
-        if found := kept.count():
+        seen = Observation()
+        kept = self.keep(name, findings.observe(seen, F.count("*").alias("rows")))
+        if found := seen.get["rows"]:
             log.warning("%s: %d, listed in %s/%s", name, found, self.folder, name)
         else:
             log.info("%s: %s", name, otherwise)
