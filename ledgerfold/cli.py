@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerfold import model
 from ledgerfold.frames import require_columns, small_table
 from ledgerfold.jobs import report_run, workbook_runs
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billing, ledger_billing
+from ledgerfold.jobs.ledger_runs import admit_ledgers, ledger_billing
+from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billing
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.headers import LAYOUTS
 from ledgerfold.operators.statements import SECTION_TITLES
@@ -27,7 +28,7 @@ from ledgerfold.plans import catalog
 from ledgerfold.session import build_session
 from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, RunSettings, Template
 from ledgerfold.sinks.findings import RunRecord
-from ledgerfold.sources.tables import read_ledgers, read_table
+from ledgerfold.sources.tables import read_ledgers
 from ledgerfold.sources.workbook_files import list_files, list_folder
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ Options = dict[str, Any]
 _INPUT_FORMS = (("workbooks",), ("ledgers",), PLAN_KINDS)
 _CONFIGURABLE = {
     *(field.name for field in fields(RunSettings)),
-    *("workbooks", "register", "ledgers", *PLAN_KINDS, "tables", "providers", "without"),
+    *("workbooks", "register", "ledgers", *PLAN_KINDS, "tables", "providers", "templates", "without"),
     *("output", "local_cores", "dry_run", "resume", "stop_after"),
 }
 
@@ -76,12 +77,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--strict",
         action=argparse.BooleanOptionalAction,
-        help="fail at a rejected workbook instead of leaving it out; the default for single workbooks",
+        help="fail at a faulty workbook instead of reporting it; the default for single workbooks",
     )
     inputs = run.add_argument_group("input, in one of three forms")
     inputs.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files whose names start with their ID")
-    inputs.add_argument("--register", metavar="TABLE", help="Parquet table of the workbooks expected there")
     inputs.add_argument("--ledgers", metavar="FOLDER", help="folder of <kind>_ledger.parquet tables")
+    inputs.add_argument(
+        "--register",
+        metavar="TABLE",
+        help="Parquet table of the workbooks expected in either folder; for ledgers, workbooks.parquet beside them",
+    )
     for kind in PLAN_KINDS:
         inputs.add_argument(f"--{kind}", metavar="FILE", help=f"one sponsor's {kind} workbook")
 
@@ -91,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     statements = commands.add_parser("statements", help="write one statement per plan holder", parents=[run], **quiet)
     statements.set_defaults(command=_statements)
     statements.add_argument("--providers", metavar="TABLE", help="Parquet table of who bills each category")
+    statements.add_argument("--templates", metavar="TABLE", help="Parquet table of each sponsor's PDF stationery")
     statements.add_argument("--without", nargs="+", choices=PLAN_KINDS[1:], help="optional sources to leave out")
     statements.add_argument("--format", dest="statement_format", choices=STATEMENT_FORMATS)
     statements.add_argument("--ids-in-names", action=argparse.BooleanOptionalAction, help="tax IDs in file names")
@@ -144,22 +150,43 @@ def _settings(options: Options) -> RunSettings:
         given = {field.name: values[field.name] for field in fields(kind) if field.name in values}
         return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
 
+    def template(values: Options) -> Template:
+        picture = values.get("background")
+        return build(Template, values | {"background": Path(picture).read_bytes() if picture else None})
+
     _required(options, "year")
     forms = _input_forms(options)
     if len(forms) != 1:
         raise ValueError("Give the input in exactly one form: --workbooks, --ledgers or single workbooks")
-    template = dict(options.get("template", {}))
-    if "background" in template:
-        template["background"] = Path(template["background"]).read_bytes()
-    return build(RunSettings, {"strict": forms == [PLAN_KINDS]} | options | {"template": build(Template, template)})
+    common = dict(options.get("template", {}))
+    sections = common.pop("sections", {})
+    if unknown := sorted(sections.keys() - SECTION_TITLES):
+        raise ValueError(f"A statement has no section {', '.join(unknown)}")
+    own = {section: template(common | values) for section, values in sections.items()}
+    defaults = {"strict": forms == [PLAN_KINDS]}
+    return build(RunSettings, defaults | options | {"template": template(common | {"sections": own})})
+
+
+def _register(spark: SparkSession, options: Options) -> DataFrame | None:
+    """The workbooks that are expected in the folder of workbooks or ledgers. Only ledgers can do without the list."""
+    if "ledgers" in options and "register" not in options:
+        try:
+            register = spark.read.parquet(f"{options['ledgers']}/workbooks.parquet")
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+    else:
+        register = spark.read.parquet(_required(options, "register"))
+    if "sent_as" in register.columns:
+        register = register.where(F.col("sent_as") == ("ledger" if "ledgers" in options else "file"))
+    return require_columns(register, model.REGISTER, "The register")
 
 
 def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The listing and the register. Of single workbooks, those of `kinds` count, and the first is required."""
     if "workbooks" in options:
-        register = require_columns(spark.read.parquet(_required(options, "register")), model.REGISTER, "The register")
-        if "sent_as" in register.columns:
-            register = register.where(F.col("sent_as") == "file")
+        register = _register(spark, options)
         return list_folder(spark, options["workbooks"]), register
     _required(options, kinds[0])
     given = {number: kind for number, kind in enumerate(PLAN_KINDS, start=1) if kind in kinds and kind in options}
@@ -185,7 +212,8 @@ def _statements(spark: SparkSession, options: Options) -> int:
     kinds = [kind for kind in PLAN_KINDS if kind not in options.get("without", ())]
     record, providers = RunRecord(spark, options["output"]), _providers(spark, options)
     if "ledgers" in options:
-        billing = ledger_billing(read_ledgers(spark, options["ledgers"], *kinds), settings, record)
+        ledgers = read_ledgers(spark, options["ledgers"], *kinds)
+        billing = ledger_billing(ledgers, settings, record, _register(spark, options))
     else:
         layouts = {kind: LAYOUTS[kind] for kind in kinds}
         billing = workbook_runs.admit(*_workbooks(spark, options, kinds), settings, record, layouts=layouts).billing()
@@ -193,16 +221,20 @@ def _statements(spark: SparkSession, options: Options) -> int:
         audit_billing(billing, record)
         return 0
     run = StatementRun.of_billing(billing, providers, settings)
+    if "templates" in options:
+        if options.keys() & PLAN_KINDS or (register := _register(spark, options)) is None:
+            raise ValueError("--templates needs a folder of workbooks or ledgers with a register of their sponsors")
+        templates = require_columns(spark.read.parquet(options["templates"]), model.TEMPLATES, "The template table")
+        run = run.on_stationery(billing.sponsors(register), templates)
     return run.write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code
 
 
 def _dental_report(spark: SparkSession, options: Options) -> int:
     settings = _settings(options)
     if "ledgers" in options:
-        ledger = read_table(spark, options["ledgers"], "dental_ledger")
-        if settings.sheets:
-            ledger = ledger.where(F.col("sheet").isin(*settings.sheets))
-        report_run.write_dental_report(ledger, RunRecord(spark, options["output"]))
+        record, ledgers = RunRecord(spark, options["output"]), read_ledgers(spark, options["ledgers"], "dental")
+        admitted = admit_ledgers(ledgers, settings, record, _register(spark, options))
+        report_run.write_dental_report(admitted["dental"], record)
     else:
         workbook_runs.write_dental_reports(*_workbooks(spark, options, ["dental"]), options["output"], settings)
     return 0

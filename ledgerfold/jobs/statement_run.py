@@ -2,29 +2,33 @@
 
 A run leaves this in its output folder:
 
-    statements/             one file per generated holder, and nothing else
-    runs/<time>/manifest    one row per holder: status, file name, pages, table rows
-    runs/<time>/issues      totals that differ from their lines; they only warn
-    runs/<time>/counts      one row: holders, generated, skipped, errors, issues, exit code
-    runs/<time>/failures    the reason for each file that could not be written, if any
+    statements/               one file per generated holder, and nothing else
+    statements.digest         what they were made from; a run on other input refuses this folder
+    runs/<time>/manifest      one row per holder: status, file name, pages, table rows
+    runs/<time>/issues        totals that differ from their lines; they only warn
+    runs/<time>/counts        one row: holders, generated, skipped, errors, issues, exit code
+    runs/<time>/failures      the reason for each file that could not be written, if any
+    runs/<time>/altered_text  the characters that each holder's PDF could not show as they are, if any
+    runs/<time>/withdrawn     of a reissue: the earlier files that are void
 """
 
+import hashlib
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerfold.frames import stacked
 from ledgerfold.model import HOLDER_COLUMNS
-from ledgerfold.operators import records, statement_tables, statements, validation
+from ledgerfold.operators import records, reissues, statement_tables, statements, validation
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents
 from ledgerfold.sinks.findings import RunRecord
-from ledgerfold.sinks.statement_files import write_statement_files
-from ledgerfold.sinks.statement_pdf import as_pdf
+from ledgerfold.sinks.statement_files import LEAF_ORDER
+from ledgerfold.sinks.statement_pdf import Stationery, as_pdf
 from ledgerfold.sinks.statement_text import as_text
 from ledgerfold.workspace import checkpoint, side_by_side
 
@@ -53,11 +57,12 @@ class StatementRun:
     lines: DataFrame
     providers: DataFrame
     settings: RunSettings
+    stationery: Stationery | None = None
 
     @classmethod
     def of_billing(cls, billing: Billing, providers: DataFrame, settings: RunSettings) -> "StatementRun":
         holders, lines = billing.holders_and_lines()
-        plan = statements.plan_statements(records.accounts_of_lines(holders, lines), settings)
+        plan = statements.plan_statements(records.accounts_of_lines(holders, lines), settings, clean_ids=True)
         return cls(checkpoint(plan), lines, providers, settings)
 
     @classmethod
@@ -65,12 +70,21 @@ class StatementRun:
         plan = statements.plan_statements(records.accounts_of_records(stored), settings)
         return cls(checkpoint(plan), records.printed_lines_of_records(stored), providers, settings)
 
+    def on_stationery(self, sponsors: DataFrame, templates: DataFrame) -> "StatementRun":
+        """This run with each PDF on the templates of its holder's sponsor."""
+        return replace(self, stationery=Stationery(sponsors, templates))
+
     @property
     def due(self) -> DataFrame:
         return self.plan.where(F.col("status") == statements.GENERATED)
 
+    def withdrawn_since(self, earlier: "StatementRun") -> DataFrame:
+        """The manifest rows of an earlier run's files that this one does not replace: gone, renamed or not due."""
+        void = earlier.due.join(self.due, ["holder_id", "file_name"], "left_anti")
+        return statements.manifest(void).withColumn("status", F.lit(statements.WITHDRAWN))
+
     def changed_since(self, earlier: "StatementRun") -> "StatementRun":
-        """This run for just the holders whose name, totals or lines are not those of an earlier one."""
+        """This run for just the unskipped holders whose name, totals or lines are not those of an earlier one."""
 
         def differing(now: DataFrame, before: DataFrame) -> DataFrame:
             return now.unionByName(before).groupBy(*now.columns).count().where("count = 1").select("holder_id")
@@ -78,7 +92,8 @@ class StatementRun:
         shown = [*HOLDER_COLUMNS, "file_name"]
         in_totals = differing(self.plan.select(*shown), earlier.plan.select(*shown))
         changed = in_totals.union(differing(self.lines, earlier.lines)).distinct()
-        plan = checkpoint(self.plan.join(changed, "holder_id", "left_semi"))
+        unskipped = self.plan.where(F.col("status") != statements.SKIPPED)
+        plan = checkpoint(unskipped.join(changed, "holder_id", "left_semi"))
         return replace(self, plan=plan, lines=self.lines.join(plan, "holder_id", "left_semi").hint("rebalance"))
 
     def write(
@@ -86,8 +101,9 @@ class StatementRun:
     ) -> RunResult:
         """Write the statements and then the run's tables.
 
-        With `resume`, files that an earlier run on the same input has finished are kept; otherwise they
-        are replaced. `stop_before` can end the run early, see `write_documents`; it then raises `RunStopped`.
+        A folder that a run on other input has used raises `FolderInUse`. With `resume`, the files that are there
+        are kept; otherwise they are replaced. `stop_before` can end the run early, see `write_documents`; it then
+        raises `RunStopped`.
         """
         spark, folder = self.plan.sparkSession, f"{record.output}/statements"
         issues, outcomes = side_by_side(
@@ -95,9 +111,13 @@ class StatementRun:
             lambda: report_issues(validation.mismatches(self.plan), record),
             lambda: self._write_files(folder, resume, stop_before),
         )
-        tally = dict(outcomes.groupBy("outcome").count().collect())
+        tallies = outcomes.groupBy("outcome").agg(F.count("*"), F.count("remark")).collect()
+        tally = {outcome: files for outcome, files, _ in tallies}
         if documents.STOPPED in tally:
             raise RunStopped(f"Stopped with {tally[documents.STOPPED]} statements still to write in {folder}")
+        if any(remarks for _, _, remarks in tallies):
+            altered = self.due.join(outcomes.dropna(subset="remark"), "file_name")
+            record.warn("altered_text", altered.select("holder_id", "file_name", F.col("remark").alias("characters")))
 
         plan = self.plan
         if documents.FAILED in tally:
@@ -114,9 +134,50 @@ class StatementRun:
         return RunResult(folder, manifest, counts, outcomes)
 
     def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> DataFrame:
-        typesetting = as_pdf(self.settings.template) if self.settings.statement_format == "pdf" else as_text()
-        rows = statement_tables.table_rows(self.due, self.lines, self.providers)
-        return write_statement_files(self.due, rows, self.settings.year, typesetting, folder, resume, stop_before)
+        is_pdf, spark = self.settings.statement_format == "pdf", self.plan.sparkSession
+        typesetting = as_pdf(self.settings.template, self.stationery) if is_pdf else as_text()
+
+        def typeset() -> DataFrame:
+            rows = statement_tables.table_rows(self.due, self.lines, self.providers)
+            return typesetting.pieces(self.due, rows, self.settings.year)
+
+        (digest, n_files), pieces = side_by_side(spark, lambda: self._fingerprint, typeset)
+        documents.claim_folder(spark, folder, digest)
+        return documents.write_documents(pieces, LEAF_ORDER, folder, typesetting.assemble, resume, stop_before, n_files)
+
+    @cached_property
+    def _fingerprint(self) -> tuple[str, int]:
+        """A digest of all that decides the files' names and content, in any order of rows, and the number of files."""
+        due = self.due.select(*HOLDER_COLUMNS, "file_name")
+        tables = {"due": due, "lines": self.lines, "providers": self.providers}
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)").alias("hash")
+        hashed = [
+            rows.select(F.lit(name).alias("table"), row_hash)
+            for name, rows in (tables | (vars(self.stationery) if self.stationery else {})).items()
+        ]
+        sums = sorted(reduce(DataFrame.union, hashed).groupBy("table").agg(F.count("*"), F.sum("hash")).collect())
+        described = json.dumps([asdict(self.settings) | {"strict": None}, sums], default=repr, sort_keys=True)
+        return hashlib.sha256(described.encode()).hexdigest(), sum(n for table, n, _ in sums if table == "due")
+
+
+def reissue(
+    billing: Billing, corrections: DataFrame, providers: DataFrame, settings: RunSettings, record: RunRecord
+) -> DataFrame:
+    """Write the statements that corrected health sheets change, and return their manifest with the withdrawn files.
+
+    Only the holders of the replaced and of the new sheets are consolidated. That needs IDs in the file names, since
+    otherwise a name depends on all other holders.
+    """
+    if not settings.ids_in_names:
+        raise ValueError("Statements can be reissued only with IDs in their file names")
+    before, after = reissues.affected_billing(billing, corrections)
+    earlier, later = side_by_side(
+        providers.sparkSession,
+        lambda: StatementRun.of_billing(before, providers, settings),
+        lambda: StatementRun.of_billing(after, providers, settings),
+    )
+    manifest = later.changed_since(earlier).write(record).manifest
+    return manifest.unionByName(record.warn("withdrawn", later.withdrawn_since(earlier)))
 
 
 def audit_billing(billing: Billing, record: RunRecord) -> DataFrame:
@@ -133,28 +194,3 @@ def audit_billing(billing: Billing, record: RunRecord) -> DataFrame:
 def report_issues(issues: DataFrame, record: RunRecord) -> DataFrame:
     """Keep the mismatched totals and log the verdict. They never stop a run."""
     return record.warn("issues", issues, otherwise="ok, all totals agree with their lines")
-
-
-def ledger_billing(ledgers: dict[str, DataFrame], settings: RunSettings, record: RunRecord) -> Billing:
-    """The billing of a 'health' ledger and optional 'dental' and 'annual' ones, as far as it is asked for.
-
-    With a sheet list in the settings, only those sheets of the monthly ledgers count, and the workbooks
-    that lack one of them are reported as `missing_sheets`.
-    """
-    if settings.sheets:
-        monthly = {kind: rows for kind, rows in ledgers.items() if kind != "annual"}
-        record.warn("missing_sheets", _missing_sheets(monthly, settings.sheets))
-        listed = F.col("sheet").isin(*settings.sheets)
-        ledgers = ledgers | {kind: rows.where(listed) for kind, rows in monthly.items()}
-    return Billing.from_ledgers(ledgers["health"], ledgers.get("dental"), ledgers.get("annual"))
-
-
-def _missing_sheets(ledgers: dict[str, DataFrame], sheets: Sequence[str]) -> DataFrame:
-    listed = F.when(F.col("sheet").isin(*sheets), F.col("sheet")).alias("sheet")
-    return (
-        stacked(ledgers, "workbook_id", listed)
-        .distinct()
-        .groupBy("ledger", "workbook_id")
-        .agg(F.collect_set("sheet").alias("present"))
-        .select("ledger", "workbook_id", F.explode(F.array_except(F.lit(list(sheets)), "present")).alias("sheet"))
-    )

@@ -18,7 +18,7 @@ from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.report_files import export_reports
 from ledgerfold.sources.workbook_files import decode_workbooks
-from ledgerfold.workspace import side_by_side
+from ledgerfold.workspace import side_by_side, work_table
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +58,15 @@ def write_statements(
     output: str,
     settings: RunSettings,
     resume: bool = False,
+    templates: DataFrame | None = None,
 ) -> RunResult:
-    """The yearly run: one statement per holder over all accepted workbooks."""
+    """The yearly run: one statement per holder over all accepted workbooks, on the sponsors' `templates` if given."""
     record = RunRecord(listing.sparkSession, output)
     billing = admit(listing, register, settings, record).billing()
-    return StatementRun.of_billing(billing, providers, settings).write(record, resume)
+    run = StatementRun.of_billing(billing, providers, settings)
+    if templates is not None:
+        run = run.on_stationery(billing.sponsors(register), templates)
+    return run.write(record, resume)
 
 
 def audit(listing: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
@@ -87,7 +91,7 @@ def write_dental_reports(listing: DataFrame, register: DataFrame, output: str, s
     listing = listing.join(register.where(F.col("plan_kind") != "dental"), "workbook_id", "left_anti")
     intake = admit(listing, register, settings, record, layouts={"dental": LAYOUTS["dental"]}, months_required=True)
     accepted = intake.verdicts().where(F.col("status") == OK).select("workbook_id")
-    rows = reports.dental_report_per_workbook(intake.ledger("dental"))
+    rows = reports.dental_report_per_workbook(work_table(intake.ledger("dental"), "dental-rows"))
     people = rows.groupBy("workbook_id").agg(F.count_if(~F.col("is_separator")).alias("beneficiaries"))
     side_by_side(
         spark,

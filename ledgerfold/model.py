@@ -53,6 +53,12 @@ HOLDER_RECORDS: Columns = {
     **{f"{category}_lines": _LINES for category in CATEGORIES},
 }
 PROVIDERS: Columns = dict.fromkeys(("category", "label", "heading", "company_id"), "string")
+HOLDER_SPONSORS: Columns = {"holder_id": "string", "sponsor_id": "bigint"}
+TEMPLATES: Columns = {
+    "sponsor_id": "bigint",
+    **dict.fromkeys(("section", "letterhead", "closing"), "string"),
+    "background": "binary",
+}
 
 
 def ddl(columns: Columns) -> str:

@@ -79,7 +79,7 @@ class Billing:
     def holders_and_lines(self) -> tuple[DataFrame, DataFrame]:
         """`holders` and `lines`, with the work that they have in common done once."""
         holders, lines = self._consolidate_once()
-        return tuple(side_by_side(holders.sparkSession, lambda: checkpoint(holders), lambda: _numbered(lines)))
+        return holders, _numbered(lines)
 
     def accounts(self) -> DataFrame:
         """The accounts of all holders, at the cost of `holders`: enough to validate them and to tell who is due.
@@ -98,14 +98,22 @@ class Billing:
 
     def holder_order(self) -> DataFrame:
         """All holders numbered as a reader of the ledgers meets them: health first, then annual only."""
+        numbered = number_rows(self._first_sightings(), [], ["annual_only", *LEDGER_ORDER], "seq")
+        return numbered.select("holder_id", "seq", "annual_only")
+
+    def sponsors(self, register: DataFrame) -> DataFrame:
+        """Each holder's `sponsor_id`: that of the workbook in which they are met first."""
+        sponsored = self._first_sightings().join(register.select("workbook_id", "sponsor_id"), "workbook_id")
+        return checkpoint(sponsored.select(*model.HOLDER_SPONSORS))
+
+    def _first_sightings(self) -> DataFrame:
         in_health = health.holder_totals(health.family_months(self.health_rows))
         in_annual = annual.holder_totals(self.annual_rows)
         sightings = in_health.select("holder_id", F.lit(False).alias("annual_only"), "first_seen").unionByName(
             in_annual.select("holder_id", F.lit(True).alias("annual_only"), "first_seen")
         )
         first = sightings.groupBy("holder_id").agg(F.min(F.struct("annual_only", "first_seen.*")).alias("first"))
-        numbered = number_rows(first.select("holder_id", "first.*"), [], ["annual_only", *LEDGER_ORDER], "seq")
-        return numbered.select("holder_id", "seq", "annual_only")
+        return first.select("holder_id", "first.*")
 
     def _consolidate_once(self) -> tuple[DataFrame, DataFrame]:
         families, people = side_by_side(

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import TOTAL
 from ledgerfold.model import HEALTH_LEDGER, HEALTH_REISSUES, SHEET
 from ledgerfold.operators import health
+from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.skew import filter_tiles, splittable
+from ledgerfold.workspace import side_by_side, work_table
 
 
 def latest_revisions(reissues: DataFrame) -> DataFrame:
@@ -19,11 +21,29 @@ def rows_of_revisions(reissues: DataFrame, revisions: DataFrame) -> DataFrame:
     return filter_tiles(reissues.select(*HEALTH_REISSUES), revisions, keep=True).distinct()
 
 
-def corrected_ledger(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame:
-    """A ledger with the latest revision of each reissued sheet in place of the original, or added."""
-    revisions = latest_revisions(reissues)
-    untouched = filter_tiles(health_ledger.select(*HEALTH_LEDGER), revisions.select(*SHEET), keep=False)
-    return untouched.unionByName(rows_of_revisions(reissues, revisions).drop("revision"))
+def affected_billing(billing: Billing, reissues: DataFrame) -> tuple[Billing, Billing]:
+    """The whole year of each holder who heads a family in a replaced or a new sheet, before and after the change."""
+    spark, ledger = reissues.sparkSession, billing.health_rows.select(*HEALTH_LEDGER)
+    revisions = work_table(latest_revisions(reissues), "latest-revisions")
+    old_sheets, new_sheets = side_by_side(
+        spark,
+        lambda: work_table(filter_tiles(ledger, revisions.select(*SHEET), keep=True), "replaced-sheets"),
+        lambda: work_table(rows_of_revisions(reissues, revisions).drop("revision"), "new-sheets"),
+    )
+    heads = [health.family_months(sheets).select("holder_id") for sheets in (old_sheets, new_sheets)]
+    holders = work_table(heads[0].union(heads[1]).distinct(), "affected-holders")
+
+    def theirs(rows: DataFrame, holder_id: str) -> DataFrame:
+        return rows.join(holders.toDF(holder_id), holder_id, "left_semi")
+
+    families = theirs(health.joinable_family_months(ledger), "holder_id").join(revisions, list(SHEET), "left_anti")
+    other_sheets, dental_lines = side_by_side(
+        spark,
+        lambda: work_table(health.counted_rows(ledger, families).select(*HEALTH_LEDGER), "affected-rows"),
+        lambda: work_table(theirs(billing.dental_lines, "section_id"), "affected-dental-lines"),
+    )
+    annual_rows = theirs(billing.annual_rows, "tax_id")
+    return tuple(Billing(other_sheets.unionByName(own), dental_lines, annual_rows) for own in (old_sheets, new_sheets))
 
 
 def restated_holders(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame:

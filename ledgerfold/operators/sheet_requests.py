@@ -34,7 +34,7 @@ def requested_sheets(
         .groupBy("workbook_id")
         .agg(F.min(F.struct("sheet_no", "sheet"))["sheet"].alias("first_tab"))
     )
-    wanted = F.when(F.col("plan_kind") == "annual", F.array("first_tab")).otherwise(_monthly_list(settings))
+    wanted = F.when(F.col("plan_kind") == "annual", F.array("first_tab")).otherwise(monthly_list(settings))
     requests = (
         register.where(F.col("plan_kind").isin(*layouts))
         .join(first_tabs, "workbook_id", "left")
@@ -59,7 +59,8 @@ def requested_sheets(
     )
 
 
-def _monthly_list(settings: RunSettings) -> Column:
+def monthly_list(settings: RunSettings) -> Column:
+    """The sheets that a registered health or dental workbook is asked for, in order."""
     if settings.sheets:
         return F.lit(list(settings.sheets))
     own_list = F.when(F.array_size("sheet_list") > 0, F.col("sheet_list"))

@@ -41,6 +41,7 @@ GENERATED = "generated"
 SKIPPED = "skipped"
 NO_PAGES = "error_no_pages"
 WRITE_ERROR = "error_write"
+WITHDRAWN = "withdrawn"
 
 
 def section_total(section: str) -> Column:
@@ -109,19 +110,35 @@ def with_file_names(holders: DataFrame, settings: RunSettings, gets_file: Column
     return _with_claims(named, "plain_name", F.lit(gets_file)).withColumn("file_name", chosen).drop("claims")
 
 
-def plan_statements(accounts: DataFrame, settings: RunSettings) -> DataFrame:
+def _yield_plain_names(named: DataFrame, gets_file: Column) -> DataFrame:
+    """Whoever's plain name another holder has been given, ID included, gets their own ID too, until no one is left."""
+    has_id = F.col("file_name") == F.col("name_with_id")
+    while True:
+        named = checkpoint(named)
+        given = named.where(gets_file & has_id).select("file_name")
+        displaced = named.where(gets_file & ~has_id).join(given, "file_name", "left_semi")
+        if displaced.isEmpty():
+            return named
+        others = named.join(displaced.select("holder_id"), "holder_id", "left_anti")
+        named = others.unionByName(displaced.withColumn("file_name", F.col("name_with_id")))
+
+
+def plan_statements(accounts: DataFrame, settings: RunSettings, clean_ids: bool = False) -> DataFrame:
     """Add each account's `file_name`, its `page_list`, and the `status` it will have unless writing fails.
 
-    An account may bring an `own_file_name`. Statements that would share a file are not written at all.
+    Statements that would share a file are not written at all. That can happen if accounts bring an `own_file_name`,
+    or if IDs differ in punctuation only, which `clean_ids` rules out.
     """
     has_own_names, is_due = "own_file_name" in accounts.columns, F.col("status").isNull()
-    may_clash = has_own_names or not settings.ids_in_names
     accounts = accounts.withColumn("status", _obstacle())
-    named = with_file_names(checkpoint(accounts) if may_clash else accounts, settings, is_due)
+    if settings.ids_in_names:
+        named = with_file_names(accounts, settings)
+    else:
+        named = _yield_plain_names(with_file_names(checkpoint(accounts), settings, is_due), is_due)
     if has_own_names:
         named = named.withColumn("file_name", F.coalesce("own_file_name", "file_name"))
     unwritable = F.octet_length("file_name") > MAX_FILE_NAME_BYTES
-    if may_clash:
+    if has_own_names or not clean_ids:
         named, unwritable = _with_claims(named, "file_name", is_due), unwritable | (F.col("claims") > 1)
     status = F.coalesce("status", F.when(unwritable, WRITE_ERROR).otherwise(GENERATED))
     return named.withColumn("status", status).select(*accounts.columns, "file_name", page_list().alias("page_list"))

@@ -6,9 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun, ledger_billing, report_issues
-from ledgerfold.operators import records, reissues, statement_tables, statements, validation
-from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, new_record, read_billing
+from ledgerfold.jobs.ledger_runs import ledger_billing
+from ledgerfold.jobs.statement_run import RunStopped, StatementRun, reissue, report_issues
+from ledgerfold.model import PLAN_KINDS
+from ledgerfold.operators import ledger_sheets, records, statement_tables, statements, validation
+from ledgerfold.operators.intake import OK
+from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, new_record, read_billing, read_register
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents, statement_pdf
 from ledgerfold.sinks.findings import RunRecord
@@ -84,8 +87,9 @@ def reprint_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typeset_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write last year's statements as PDF; returns the manifest, with the sheets of paper that each takes."""
-    run = _reprint_run(spark, data_dir, replace(LAST_YEAR, statement_format="pdf"))
+    """Write last year's statements as PDF on their sponsors' stationery; returns the manifest, with the paper used."""
+    stationery = (read_table(spark, data_dir, table) for table in ("record_sponsors", "statement_templates"))
+    run = _reprint_run(spark, data_dir, replace(LAST_YEAR, statement_format="pdf")).on_stationery(*stationery)
     result = run.write(new_record(spark, "statement-run"))
     paper = run.due.select("holder_id", statement_tables.leaf_count(statement_pdf.ROWS_PER_LEAF).alias("pdf_pages"))
     printed = F.when(F.col("status") == statements.GENERATED, F.col("pdf_pages")).otherwise(0)
@@ -104,6 +108,19 @@ def statements_for_chosen_sheets(spark: SparkSession, data_dir: str, settings: R
     return StatementRun.of_billing(billing, read_table(spark, data_dir, "providers"), settings).write(record).manifest
 
 
+def check_ledger_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the yearly run ('configured') and the October run ('override') would find missing in the ledgers."""
+    register = read_register(spark, data_dir, "ledger").where(F.col("plan_kind").isin(*PLAN_KINDS))
+    present = ledger_sheets.present_sheets(read_ledgers(spark, data_dir, *PLAN_KINDS))
+
+    def checked(run_name: str, settings: RunSettings) -> DataFrame:
+        workbooks = checkpoint(ledger_sheets.check_sheets(register, present, settings))
+        run_ok = workbooks.where(F.col("status") != OK).isEmpty()
+        return workbooks.select(F.lit(run_name).alias("run_name"), "*", F.lit(run_ok).alias("run_ok"))
+
+    return checked("configured", THIS_YEAR).union(checked("override", OCTOBER_ONLY))
+
+
 def resume_statement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the yearly run part-way and resume it; returns the files then found, and the attempt behind each."""
     run, output = _yearly_run(spark, data_dir), new_folder(spark, "statement-run")
@@ -122,17 +139,14 @@ def resume_statement_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def reissue_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the statements that corrected sheets change; returns the manifest of those holders.
 
-    A holder who is in no ledger any more has the status 'withdrawn'.
+    Each earlier file that is not replaced, as its holder is gone, renamed or no longer due one, has a further row
+    with the status 'withdrawn'.
     """
-    earlier, billing = _yearly_run(spark, data_dir), read_billing(spark, data_dir)
-    corrected = reissues.corrected_ledger(billing.health_rows, read_table(spark, data_dir, "health_reissues"))
-    run = StatementRun.of_billing(replace(billing, health_rows=corrected), earlier.providers, THIS_YEAR)
-    manifest = run.changed_since(earlier).write(new_record(spark, "statement-run")).manifest
-    gone = earlier.plan.join(run.plan, "holder_id", "left_anti").withColumn("status", F.lit("withdrawn"))
-    return manifest.unionByName(statements.manifest(gone))
+    corrections, providers = read_table(spark, data_dir, "health_reissues"), read_table(spark, data_dir, "providers")
+    return reissue(read_billing(spark, data_dir), corrections, providers, THIS_YEAR, new_record(spark, "statement-run"))
 
 
 def statement_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on how the yearly run would end, without writing it."""
-    plan = checkpoint(statements.plan_statements(read_billing(spark, data_dir).accounts(), THIS_YEAR))
+    plan = checkpoint(statements.plan_statements(read_billing(spark, data_dir).accounts(), THIS_YEAR, clean_ids=True))
     return statements.run_counts(plan, validation.mismatches(plan))

@@ -168,8 +168,35 @@ REISSUE_STATEMENTS = query(
     f"earlier AS ({query(consolidated(), manifest(2025), _CONTENT)})",
     f"later AS ({query(consolidated('merged'), manifest(2025), _CONTENT)})",
     """
-    SELECT * EXCLUDE (content) FROM (FROM later EXCEPT FROM earlier)
+    SELECT * EXCLUDE (content) FROM (FROM later EXCEPT FROM earlier) WHERE status <> 'skipped'
     UNION ALL
-    SELECT holder_id, holder_name, grand_total, 'withdrawn', NULL, 0, 0
-    FROM earlier ANTI JOIN later USING (holder_id)""",
+    SELECT * EXCLUDE (content) REPLACE ('withdrawn' AS status)
+    FROM earlier ANTI JOIN later USING (file_name) WHERE status = 'generated'""",
 )
+
+CHECK_LEDGER_SHEETS = """
+    WITH present AS (
+        SELECT plan_kind, workbook_id, list(sheet) AS sheets
+        FROM (
+            SELECT 'health' AS plan_kind, workbook_id, sheet FROM health_ledger
+            UNION SELECT 'dental', workbook_id, sheet FROM dental_ledger
+            UNION SELECT 'annual', workbook_id, sheet FROM annual_ledger
+        ) GROUP BY ALL
+    ), asked AS (
+        SELECT run_name, workbook_id, plan_kind, sheets,
+            CASE WHEN plan_kind = 'annual' THEN [] WHEN run_name = 'override' THEN ['OUT 2025']
+                WHEN len(sheet_list) > 0 THEN sheet_list
+                ELSE [m || ' 2025' FOR m IN string_split('JAN FEV MAR ABR MAI JUN JUL AGO SET OUT NOV DEZ', ' ')]
+            END AS wanted
+        FROM (SELECT *, unnest(['configured', 'override']) AS run_name FROM workbooks)
+        LEFT JOIN present USING (plan_kind, workbook_id)
+        WHERE sent_as = 'ledger' AND plan_kind IN ('health', 'dental', 'annual')
+    ), checked AS (
+        SELECT *, [name FOR name IN wanted IF NOT coalesce(list_contains(sheets, name), false)] AS missing_sheets,
+            CASE WHEN sheets IS NULL THEN 'absent' WHEN list_count(wanted) > list_unique(wanted) THEN 'sheet_twice'
+                WHEN len(missing_sheets) > 0 THEN 'sheet_missing' ELSE 'ok' END AS status
+        FROM asked
+    )
+    SELECT run_name, workbook_id, plan_kind, status, missing_sheets,
+        bool_and(status = 'ok') OVER (PARTITION BY run_name) AS run_ok
+    FROM checked"""

@@ -220,16 +220,21 @@ def manifest(year: int, ids_in_names: bool = True) -> str:
             coalesce(sum(n + 2) FILTER (has_page), 0)
                 + CASE WHEN grand_total > 0 THEN 2 + count(*) FILTER (has_page) ELSE 0 END AS table_rows
         FROM holders JOIN printed USING (holder_id) GROUP BY holder_id, holder_name, grand_total
+    ), stems AS (
+        SELECT holder_id, stem, stem || '_' || translate(holder_id, '.-/', '') AS long_stem,
+            {ids_in_names} OR count(*) OVER (PARTITION BY stem) > 1 AS needs_id
+        FROM sized WHERE pages > 0
+    ), with_id AS (
+        SELECT holder_id, long_stem FROM stems WHERE needs_id
+        UNION SELECT s.holder_id, s.long_stem FROM stems s JOIN with_id ON s.stem = with_id.long_stem
     ), named AS (
-        SELECT *, stem
-            || CASE WHEN {ids_in_names} OR count(*) FILTER (pages > 0) OVER (PARTITION BY stem) > 1
-                THEN '_' || translate(holder_id, '.-/', '') ELSE '' END
-            || '_IR{year}.txt' AS file_name
-        FROM sized
+        SELECT *, coalesce(long_stem, stem) || '_IR{year}.txt' AS file_name,
+            count(long_stem) OVER (PARTITION BY long_stem) > 1 AS is_shared
+        FROM sized LEFT JOIN with_id USING (holder_id)
     ), manifest AS (
         SELECT holder_id, holder_name, grand_total,
             CASE WHEN grand_total <= 0 AND n_lines = 0 THEN 'skipped' WHEN n.pages = 0 THEN 'error_no_pages'
-                WHEN strlen(n.file_name) > 255 THEN 'error_write' ELSE 'generated' END AS status,
+                WHEN strlen(n.file_name) > 255 OR is_shared THEN 'error_write' ELSE 'generated' END AS status,
             if(status = 'generated', n.file_name, NULL) AS file_name,
             if(status = 'generated', n.pages, 0)::INT AS pages,
             if(status = 'generated', n.table_rows, 0)::BIGINT AS table_rows

@@ -42,7 +42,8 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WorkbookIntake(spark, new_folder(spark, "workbook-intake"))
     files = read_table(spark, data_dir, "workbook_files")
     replay_workbooks(files, job)
-    return job.summary(files)
+    job.require_logged(files)
+    return job.summary()
 
 
 def stream_holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:

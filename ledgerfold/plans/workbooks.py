@@ -27,7 +27,9 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.cells
 
 
-def statements_from_workbooks(spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR) -> DataFrame:
+def statements_from_workbooks(
+    spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR, templates: DataFrame | None = None
+) -> DataFrame:
     """The yearly run from workbooks to one statement file per holder; returns the manifest."""
     return workbook_runs.write_statements(
         _restored_files(spark, data_dir),
@@ -35,12 +37,14 @@ def statements_from_workbooks(spark: SparkSession, data_dir: str, settings: RunS
         read_table(spark, data_dir, "providers"),
         new_folder(spark, "statement-run"),
         settings,
+        templates=templates,
     ).manifest
 
 
 def statement_pdfs_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly run as holders receive it: PDF files, with a tax ID in the name only to tell namesakes apart."""
-    return statements_from_workbooks(spark, data_dir, replace(THIS_YEAR, statement_format="pdf", ids_in_names=False))
+    """The yearly run as holders receive it: PDFs on their sponsor's stationery, named by ID only for namesakes."""
+    settings = replace(THIS_YEAR, statement_format="pdf", ids_in_names=False)
+    return statements_from_workbooks(spark, data_dir, settings, read_table(spark, data_dir, "statement_templates"))
 
 
 def consolidate_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:

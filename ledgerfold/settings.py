@@ -1,6 +1,7 @@
 """What a run can be told: the year, the sheets, and how statements are named and look."""
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 STATEMENT_FORMATS = ("txt", "pdf")
@@ -9,12 +10,16 @@ REPORT_FORMATS = ("csv", "xlsx")
 
 @dataclass(frozen=True)
 class Template:
-    """The sponsor's stationery: the fixed text of every PDF page, and a JPEG picture to lie under it."""
+    """Stationery: the fixed text of every PDF page, and a JPEG picture to lie under it.
+
+    The pages of a section, such as 'summary' or 'dental', can have a template of their own in `sections`.
+    """
 
     letterhead: tuple[str, ...] = ()
     title: str = "COMPROVANTE DE DESPESAS MÉDICAS"
     closing: tuple[str, ...] = ("Guarde este comprovante para a sua declaração de imposto de renda.",)
     background: bytes | None = field(default=None, repr=False)
+    sections: Mapping[str, "Template"] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,9 @@ A file is written under a temporary name and then moved: none is ever seen half-
 run again just replaces its files with equal ones.
 """
 
+import errno
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -14,11 +16,13 @@ from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
+from pyarrow import MockOutputStream
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import map_rows
+from ledgerfold.sources.folders import files_in
 from ledgerfold.workspace import checkpoint, file_system, qualified
 
 WRITTEN = "written"
@@ -26,11 +30,44 @@ KEPT = "kept"
 FAILED = "failed"
 STOPPED = "stopped"
 
-Assembler = Callable[[Iterable, BinaryIO], None]
+FILES_PER_FOLDER = 100_000
+
+# Writes a file from its pieces, and may return a remark on it.
+Assembler = Callable[[Iterable, BinaryIO], str | None]
 StopSignal = Callable[[str], bool]
 
-_OUTCOMES = {"file_name": "string", "outcome": "string", "error": "string"}
+_OUTCOMES = {"file_name": "string", "outcome": "string", "error": "string", "remark": "string"}
 _BUFFER_BYTES = 1 << 16
+# What is wrong with one file's name or place. Any other fault is the storage's, and may pass.
+_LASTING_FAULTS = {errno.EISDIR, errno.ENAMETOOLONG, errno.EILSEQ, errno.EINVAL, errno.EACCES, errno.EPERM}
+
+
+class UnusableContent(ValueError):
+    """An assembler cannot make a file of its pieces."""
+
+
+class FolderInUse(ValueError):
+    """A folder holds files that were made from other input."""
+
+
+def claim_folder(spark: SparkSession, folder: str, digest: str) -> None:
+    """Reserve a folder for the files of the input with this digest, or raise if it has served for any other.
+
+    Nothing is ever deleted, so only this keeps a rerun from leaving, and a resumed run from keeping, outdated files.
+    """
+    files, path = file_system(qualified(spark, folder))
+    claim = f"{path}.digest"
+    if files.get_file_info(claim).type == FileType.File:
+        with files.open_input_stream(claim) as file:
+            is_foreign = file.read().decode() != digest
+    else:
+        is_foreign = files.get_file_info(path).type != FileType.NotFound and not files_in(spark, folder).isEmpty()
+    if is_foreign:
+        raise FolderInUse(f"{folder} was written from other data or settings. Give this run an output of its own")
+    files.create_dir(path)
+    with files.open_output_stream(draft := f"{claim}-{uuid.uuid4().hex}") as file:
+        file.write(digest.encode())
+    files.move(draft, claim)
 
 
 def concatenate(pieces: Iterable[str | bytes], file: BinaryIO) -> None:
@@ -46,20 +83,22 @@ def write_documents(
     assemble: Assembler = concatenate,
     keep_existing: bool = False,
     stop_before: StopSignal | None = None,
+    n_files: int = 0,
 ) -> DataFrame:
     """Write the `piece` values of each `file_name`, in `order`, and return each file's `outcome`.
 
-    Without an order, each file has a single piece and nothing is shuffled. A file that cannot be written is
-    `FAILED`, with its `error`, and the others go on. `stop_before` is asked about each file name on the
-    executors; from its first yes on, that task's files are `STOPPED`.
+    Without an order, each file has a single piece and nothing is shuffled. A file that can never be written is
+    `FAILED`, with its `error`, and the others go on; a fault of the storage fails the task, to be retried.
+    `stop_before` is asked about each file name on the executors; from its first yes on, that task's files are
+    `STOPPED`. If `n_files` is too many for one folder, each goes to the subfolder that its name's CRC-32 picks.
     """
     folder = qualified(pieces.sparkSession, folder)
     files, path = file_system(folder)
     unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
-    writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
+    writer = _Writer(folder, unfinished, -(-n_files // FILES_PER_FOLDER), assemble, keep_existing, stop_before)
     outcomes = map_rows(_in_writing_order(pieces, order), writer.write_all, _OUTCOMES)
-    files.create_dir(path)
-    files.create_dir(unfinished)
+    for needed in (path, unfinished, *(f"{path}/{n}" for n in range(writer.subfolders) if writer.subfolders > 1)):
+        files.create_dir(needed)
     try:
         return checkpoint(outcomes)
     finally:
@@ -89,11 +128,12 @@ def _all_pieces(rows: Iterable[tuple]) -> Iterator:
 class _Writer:
     folder: str
     unfinished: str
+    subfolders: int
     assemble: Assembler
     keep_existing: bool
     stop_before: StopSignal | None
 
-    def write_all(self, pieces: Iterable[tuple]) -> Iterator[tuple[str, str, str | None]]:
+    def write_all(self, pieces: Iterable[tuple]) -> Iterator[tuple]:
         files, path = file_system(self.folder)
         # With a folder of its own, a task neither waits for nor collides with any other, or with its own retry.
         own_folder = f"{self.unfinished}/{uuid.uuid4().hex}"
@@ -102,22 +142,25 @@ class _Writer:
         for name, own_pieces in groupby(pieces, key=itemgetter(0)):
             stopped = stopped or (self.stop_before is not None and self.stop_before(name))
             if stopped:
-                yield name, STOPPED, None
+                yield name, STOPPED, None, None
             elif "/" in name or "\0" in name or name in ("", ".", ".."):
-                yield name, FAILED, "not a plain file name"
+                yield name, FAILED, "not a plain file name", None
             else:
-                yield name, *self._write(files, f"{own_folder}/file", f"{path}/{name}", _all_pieces(own_pieces))
+                place = f"{path}/{zlib.crc32(name.encode()) % self.subfolders}" if self.subfolders > 1 else path
+                yield name, *self._write(files, f"{own_folder}/file", f"{place}/{name}", _all_pieces(own_pieces))
 
-    def _write(self, files: FileSystem, temporary: str, target: str, pieces: Iterable) -> tuple[str, str | None]:
+    def _write(self, files: FileSystem, temporary: str, target: str, pieces: Iterable) -> tuple:
         try:
             if self.keep_existing and files.get_file_info(target).type == FileType.File:
-                return KEPT, None
+                return KEPT, None, self.assemble(pieces, MockOutputStream())
             with files.open_output_stream(temporary, compression=None, buffer_size=_BUFFER_BYTES) as file:
-                self.assemble(pieces, file)
+                remark = self.assemble(pieces, file)
             files.move(temporary, target)
-        except OSError as fault:
-            return FAILED, str(fault)
-        return WRITTEN, None
+        except (OSError, UnusableContent) as fault:
+            if isinstance(fault, OSError) and fault.errno not in _LASTING_FAULTS:
+                raise
+            return FAILED, str(fault), None
+        return WRITTEN, None, remark
 
 
 def require_written(outcomes: DataFrame) -> None:

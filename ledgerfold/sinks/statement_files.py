@@ -1,33 +1,30 @@
-"""Planned statements as files, in any format that can say how a row and a leaf look."""
+"""Planned statements as the pieces of their files, in any format that can say how a row and a leaf look."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
 from ledgerfold.operators import statement_tables
-from ledgerfold.sinks.documents import Assembler, StopSignal, concatenate, write_documents
+from ledgerfold.sinks.documents import Assembler, concatenate
+
+LEAF_ORDER = ("page_no", "leaf_no")
 
 
 @dataclass(frozen=True)
 class Typesetting:
-    """A file format: the text of a table `row` and of a `leaf`, and how the leaves become a file."""
+    """A file format: the text of a table `row` and of a `leaf`, and how the leaves become a file.
+
+    `furnish` adds to the leaves any further columns that `leaf` uses.
+    """
 
     rows_per_leaf: int
     row: Column
     leaf: Column
     assemble: Assembler = concatenate
+    furnish: Callable[[DataFrame], DataFrame] | None = None
 
-
-def write_statement_files(
-    due: DataFrame,
-    table_rows: DataFrame,
-    year: int,
-    typesetting: Typesetting,
-    folder: str,
-    keep_existing: bool = False,
-    stop_before: StopSignal | None = None,
-) -> DataFrame:
-    """Typeset and write one file per `due` statement, and return each file's outcome."""
-    leaves = statement_tables.leaves(due, table_rows, typesetting.row, year, typesetting.rows_per_leaf)
-    pieces, order = leaves.withColumn("piece", typesetting.leaf), ["holder_id", "page_no", "leaf_no"]
-    return write_documents(pieces, order, folder, typesetting.assemble, keep_existing, stop_before)
+    def pieces(self, due: DataFrame, table_rows: DataFrame, year: int) -> DataFrame:
+        """Each leaf of the `due` statements as a `piece` of its `file_name`, to be written in `LEAF_ORDER`."""
+        leaves = statement_tables.leaves(due, table_rows, self.row, year, self.rows_per_leaf)
+        return (self.furnish(leaves) if self.furnish else leaves).withColumn("piece", self.leaf)

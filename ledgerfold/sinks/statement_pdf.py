@@ -4,19 +4,22 @@ Spark expressions typeset each leaf into the drawing commands of one PDF page. P
 pages in the objects and the index that the format asks for. Lengths are points from the lower left corner.
 """
 
+import re
 import struct
 import unicodedata
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.text import joined, on_one_line
 from ledgerfold.operators.statements import section_title
 from ledgerfold.settings import Template
+from ledgerfold.sinks.documents import UnusableContent
 from ledgerfold.sinks.statement_files import Typesetting
 
 PAGE_WIDTH, PAGE_HEIGHT = 595, 842
@@ -26,6 +29,7 @@ LINE_HEIGHT, ROW_HEIGHT = 16, 20
 NAME_X, CODE_X, CODE_END, AMOUNT_END = 45, 345, 460, 550
 ROWS_PER_LEAF = 20
 TABLE_SIZE = 9
+LINE_CHARS = 85
 
 _REGULAR, _BOLD = "F1", "F2"
 # Helvetica's widths in ems: of a digit, of a point or comma, and a generous mean of the capitals.
@@ -33,11 +37,44 @@ _DIGIT_EM, _SEPARATOR_EM, _CAPITAL_EM = 0.556, 0.278, 0.72
 
 _FONT = "<</Type/Font/Subtype/Type1/BaseFont/{}/Encoding/WinAnsiEncoding>>"
 _FONTS = f"/Font<</{_REGULAR}{_FONT.format('Helvetica')}/{_BOLD}{_FONT.format('Helvetica-Bold')}>>"
+# The standard fonts have the letters of this code page only.
+_ENCODING = "cp1252"
+_NOT_IN_FONT = re.compile(f"[^{re.escape(bytes(range(256)).decode(_ENCODING, 'ignore'))}]")
 
 
-def as_pdf(template: Template) -> Typesetting:
-    background = image_object(template.background) if template.background else None
-    return Typesetting(ROWS_PER_LEAF, _row(), _leaf(template), partial(assemble_pdf, background=background))
+@dataclass(frozen=True)
+class Stationery:
+    """Each holder's `sponsor_id`, and each sponsor's `letterhead`, `closing` and `background` per `section`."""
+
+    sponsors: DataFrame
+    templates: DataFrame
+
+
+def as_pdf(template: Template, stationery: Stationery | None = None) -> Typesetting:
+    """A page is set on its sponsor's stationery. What that lacks, or has as null, comes from `template`."""
+    for own in (template, *template.sections.values()):
+        if own.background:
+            image_object(own.background)
+    furnish = partial(_with_stationery, template=template, stationery=stationery)
+    return Typesetting(ROWS_PER_LEAF, _row(), _leaf(), assemble_pdf, furnish)
+
+
+def _with_stationery(leaves: DataFrame, template: Template, stationery: Stationery | None) -> DataFrame:
+    def by_section(value: Callable[[Template], str | bytes]) -> Column:
+        own = [F.when(F.col("section") == section, value(it)) for section, it in template.sections.items()]
+        return F.coalesce(*own, F.lit(value(template)))
+
+    columns = {
+        "letterhead": by_section(lambda it: "\n".join(it.letterhead)),
+        "closing": by_section(lambda it: "\n".join(it.closing)),
+        "background": by_section(lambda it: it.background or b""),
+    }
+    if stationery:
+        leaves = leaves.join(stationery.sponsors.select("holder_id", "sponsor_id"), "holder_id", "left").join(
+            stationery.templates.select("sponsor_id", "section", *columns), ["sponsor_id", "section"], "left"
+        )
+        columns = {name: F.coalesce(name, default) for name, default in columns.items()}
+    return leaves.withColumns(columns | {"title": by_section(lambda it: it.title)})
 
 
 def _draw(text: Column, x: Column | int, y: Column | int, size: int, font: Column | str, width: Column) -> Column:
@@ -75,23 +112,32 @@ def _rule(y: Column) -> Column:
     return joined(f"{LEFT} ", y, f" m {RIGHT} ", y, " l S\n")
 
 
-def _leaf(template: Template) -> Column:
-    """The drawing commands of one PDF page, with the fixed text of the sponsor's template."""
+def _free_text(text: str, top: int, bottom: int, size: int, font: str = _REGULAR) -> Column:
+    """A column of any text, wrapped at spaces, with its lines moved closer if they would pass `bottom`."""
+    lines = F.regexp_extract_all(text, F.lit(rf"(?m)^$|\S.{{0,{LINE_CHARS}}}(?!\S)|\S{{1,{LINE_CHARS}}}"), 0)
+    height = F.least(F.lit(LINE_HEIGHT), F.try_divide(F.lit(top - bottom), F.size(lines)))
+    drawn = F.transform(lines, lambda line, n: _from_left(line, LEFT, top - F.ceil(n * height), size, font))
+    return F.array_join(drawn, "")
+
+
+def _leaf() -> Column:
+    """One PDF page: its drawing `commands` and, if it opens a section, the `background` from there on."""
 
     def paragraph(lines: Iterable[Column | str], top: int, size: int, font: str = _REGULAR) -> list[Column]:
         return [_from_left(line, LEFT, top - n * LINE_HEIGHT, size, font) for n, line in enumerate(lines)]
 
     holder = [joined("NOME: ", F.col("header_name")), joined("CPF: ", F.col("header_id"))]
-    return F.concat_ws(
+    commands = F.concat_ws(
         "",
-        *paragraph(template.letterhead, LETTERHEAD_TOP, 11, _BOLD),
-        *paragraph([template.title, F.col("header_year")], TITLE_Y, 12, _BOLD),
+        _free_text("letterhead", LETTERHEAD_TOP, TITLE_Y + LINE_HEIGHT, 11, _BOLD),
+        *paragraph([F.col("title"), F.col("header_year")], TITLE_Y, 12, _BOLD),
         *paragraph(holder, HOLDER_Y, 11),
         _rule(F.lit(TABLE_TOP)),
         "table",
-        *paragraph(template.closing, CLOSING_TOP, 10),
+        _free_text("closing", CLOSING_TOP, FOOTER_Y + LINE_HEIGHT, 10),
         *paragraph([joined(section_title(), " (", F.col("leaf_no"), "/", F.col("n_leaves"), ")")], FOOTER_Y, 8),
     )
+    return F.struct(commands.alias("commands"), F.when(F.col("leaf_no") == 1, F.col("background")).alias("background"))
 
 
 def image_object(jpeg: bytes) -> bytes:
@@ -104,18 +150,26 @@ def image_object(jpeg: bytes) -> bytes:
             picture = f"/Subtype/Image/Width {width}/Height {height}/ColorSpace/{space}/BitsPerComponent 8"
             return _stream(f"{picture}/Filter/DCTDecode", jpeg)
         place += 2 + length
-    raise ValueError("The template's background must be a grey or RGB JPEG picture")
+    raise UnusableContent("The template's background must be a grey or RGB JPEG picture")
 
 
 def _stream(entries: str, content: bytes) -> bytes:
     return f"<<{entries}/Length {len(content)}>>\nstream\n".encode() + content + b"\nendstream"
 
 
-def assemble_pdf(pages: Iterable[str], file: BinaryIO, background: bytes | None = None) -> None:
-    """Write a PDF from its pages' commands, each over the `image_object` in `background` if there is one.
+def stand_in(character: str) -> str:
+    """What is drawn for a character that the fonts lack: its base letters, or '?' if it is of another script."""
+
+    def base(part: str) -> str:
+        latin = re.match(r"LATIN \w+ LETTER (?:DOTLESS )?([A-Z])\b", unicodedata.name(part, ""))
+        return (latin[1].lower() if part.islower() else latin[1]) if latin else "?"
+
+    unmarked = "".join(part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
+    return _NOT_IN_FONT.sub(lambda part: base(part[0]), unmarked)
+
 
-    The standard fonts know Western European letters only; any other is shown as '?'.
-    """
+def assemble_pdf(pages: Iterable[Mapping], file: BinaryIO) -> str | None:
+    """Write a PDF from its pages, and return the characters for which it shows a `stand_in`, if any."""
     # Object 1, the list of pages, is written last, when the pages are known.
     offsets = {1: 0}
 
@@ -126,16 +180,21 @@ def assemble_pdf(pages: Iterable[str], file: BinaryIO, background: bytes | None
         return number
 
     file.write(b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n")
-    resources, underlay, kids = _FONTS, "", []
-    if background:
-        resources += f"/XObject<</Paper {add(background)} 0 R>>"
-        underlay = f"q {PAGE_WIDTH} 0 0 {PAGE_HEIGHT} 0 0 cm/Paper Do Q\n"
-    for commands in pages:
-        encoded = unicodedata.normalize("NFC", underlay + commands).encode("cp1252", "replace")
+    pictures, underlay, kids, replaced = {}, "", [], set()
+    for page in pages:
+        if (jpeg := page["background"]) is not None:
+            if jpeg and jpeg not in pictures:
+                pictures[jpeg] = add(image_object(jpeg))
+            underlay = f"q {PAGE_WIDTH} 0 0 {PAGE_HEIGHT} 0 0 cm/Paper{pictures[jpeg]} Do Q\n" if jpeg else ""
+        commands = unicodedata.normalize("NFC", underlay + page["commands"])
+        replaced.update(_NOT_IN_FONT.findall(commands))
+        shown = _NOT_IN_FONT.sub(lambda lacking: re.sub(r"[\\()]", r"\\\g<0>", stand_in(lacking[0])), commands)
+        encoded = shown.encode(_ENCODING)
         content = add(_stream("/Filter/FlateDecode", zlib.compress(encoded)))
         kids.append(add(b"<</Type/Page/Parent 1 0 R/Contents %d 0 R>>" % content))
     listed = " ".join(f"{kid} 0 R" for kid in kids)
-    shared = f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]/Resources<<{resources}>>"
+    papers = "".join(f"/Paper{number} {number} 0 R" for number in pictures.values())
+    shared = f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]/Resources<<{_FONTS}/XObject<<{papers}>>>>"
     add(f"<</Type/Pages/Count {len(kids)}/Kids[{listed}]{shared}>>".encode(), number=1)
     catalog = add(b"<</Type/Catalog/Pages 1 0 R>>")
 
@@ -143,3 +202,4 @@ def assemble_pdf(pages: Iterable[str], file: BinaryIO, background: bytes | None
     file.write(b"xref\n0 %d\n0000000000 65535 f \n" % size)
     file.write(b"".join(b"%010d 00000 n \n" % offset for offset in offsets.values()))
     file.write(b"trailer\n<</Size %d/Root %d 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (size, catalog, index))
+    return "".join(sorted(replaced)) or None

@@ -2,8 +2,12 @@
 
 Spark's own file sources will not do for this: they pass over empty files and, unless the JVM runs in a UTF-8
 locale, over every local file with an accent in its name.
+
+A mounted folder is streamed entry by entry. Any other is fetched one level at a time, which is why `sinks.documents`
+spreads many files over subfolders.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -41,6 +45,17 @@ def _expand(path: str, length: int | None, recursive: bool) -> Iterator[tuple[st
     if length is not None:
         yield path, length
         return
-    files, location = file_system(path)
-    for entry in files.get_file_info(FileSelector(location, recursive=recursive)):
-        yield path + entry.path.removeprefix(location), entry.size
+    for name, size in _entries(path):
+        if recursive:
+            yield from _expand(f"{path}/{name}", size, recursive)
+        else:
+            yield f"{path}/{name}", size
+
+
+def _entries(folder: str) -> Iterator[tuple[str, int | None]]:
+    files, location = file_system(folder)
+    if files.type_name == "local":
+        with os.scandir(location.encode()) as entries:
+            yield from ((entry.name.decode(), None if entry.is_dir() else entry.stat().st_size) for entry in entries)
+    else:
+        yield from ((entry.base_name, entry.size) for entry in files.get_file_info(FileSelector(location)))

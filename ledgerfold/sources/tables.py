@@ -7,7 +7,7 @@ from ledgerfold.frames import require_columns
 
 REQUIRED_COLUMNS = {
     "workbooks": (*model.REGISTER, "sponsor_id", "sent_as"),
-    "workbook_files": ("workbook_id", "content"),
+    "workbook_files": ("workbook_id", "file_name", "content"),
     "sheet_rows": model.CELL_ROWS,
     "health_ledger": model.HEALTH_LEDGER,
     "dental_ledger": model.DENTAL_LEDGER,
@@ -15,6 +15,8 @@ REQUIRED_COLUMNS = {
     "health_reissues": model.HEALTH_REISSUES,
     "prior_records": model.HOLDER_RECORDS,
     "providers": model.PROVIDERS,
+    "record_sponsors": model.HOLDER_SPONSORS,
+    "statement_templates": model.TEMPLATES,
 }
 
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold import model
@@ -42,10 +42,14 @@ class DecodedWorkbooks:
 
 
 def identified_by_name(files: DataFrame) -> DataFrame:
-    """The listing of the .xlsx files among some `path` and `length`, named like `1042.xlsx` or `1042_health.xlsx`."""
-    leading_number = F.regexp_extract("path", r"/(-?[0-9]+)[^/]*$", 1)
-    workbooks = files.where(F.lower("path").endswith(".xlsx"))
-    return workbooks.select(leading_number.try_cast("bigint").alias("workbook_id"), "path", "length")
+    """The listing of some `path` and `length`, named like `1042.xlsx` or `1042_health.xlsx`. No file is left out.
+
+    A file with another ending is judged by its content too, unless an .xlsx file has its ID: then it has none.
+    """
+    number = F.regexp_extract("path", r"/(-?[0-9]+)[^/]*$", 1).try_cast("bigint")
+    is_xlsx = F.lower("path").endswith(".xlsx")
+    any_xlsx = F.max(is_xlsx).over(Window.partitionBy(F.coalesce(number.cast("string"), "path")))
+    return files.select(F.when(is_xlsx | ~any_xlsx, number).alias("workbook_id"), "path", "length")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +109,7 @@ def _share_rows(
     with open_stored(path) as content:
         try:
             if workbook_id is None:
-                raise ValueError("the file name does not start with a workbook ID")
+                raise ValueError("the file name starts with no workbook ID, or with that of an .xlsx file beside it")
             for row in sheet_rows(content, slice(share, None, shares), null_texts):
                 n_rows += 1
                 yield workbook_id, *row, None, None, None

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.text import or_empty
 from ledgerfold.model import SHEET
 from ledgerfold.operators.skew import join_salted, number_rows, salts_in_use, tile_salt
 from ledgerfold.sinks.documents import require_written, write_documents
 from ledgerfold.streaming.maintained import MaintainedStore
-from ledgerfold.streaming.workbook_stream import watch_folder
+from ledgerfold.streaming.workbook_stream import WorkbookIntake
 from ledgerfold.workspace import new_folder, work_table
 
 BATCHES = 3
+# So many characters of four bytes and an ID still make a file name.
+MAX_NAME_CHARS = 58
 
 
 def arrival_batches(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
@@ -36,10 +39,16 @@ def sheet_batches(ledger: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
 
 
 def export_workbooks(stored_files: DataFrame, folder: str) -> None:
-    """Write the `content` of stored workbooks to a folder, each as `<workbook_id>.xlsx`."""
-    name = F.concat(F.col("workbook_id").cast("string"), F.lit(".xlsx"))
+    """Write the `content` of stored workbooks to a folder, each under its `file_name` as far as that is safe.
+
+    A name loses its slashes and control characters, keeps only its end if it is too long, and is made to start with
+    the workbook's ID.
+    """
+    number = F.col("workbook_id").cast("string")
+    safe = F.right(F.regexp_replace(or_empty("file_name"), r"[/\\\p{Cc}]", "_"), F.lit(MAX_NAME_CHARS))
+    name = F.when(F.regexp_extract(safe, "^-?[0-9]+", 0) == number, safe).otherwise(F.concat_ws("_", number, safe))
     pieces = stored_files.select(name.alias("file_name"), F.col("content").alias("piece"))
-    require_written(write_documents(pieces, [], folder))
+    require_written(write_documents(pieces, [], folder, n_files=stored_files.count()))
 
 
 def replay_rows(rows: DataFrame, job: MaintainedStore, batches: int = BATCHES) -> None:
@@ -50,9 +59,9 @@ def replay_rows(rows: DataFrame, job: MaintainedStore, batches: int = BATCHES) -
         job.start(job.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 
-def replay_workbooks(stored_files: DataFrame, job: MaintainedStore, batches: int = BATCHES) -> None:
+def replay_workbooks(stored_files: DataFrame, job: WorkbookIntake, batches: int = BATCHES) -> None:
     """As `replay_rows`, for a table of .xlsx files."""
     inbox = new_folder(job.spark, "inbox")
     for batch in arrival_batches(stored_files, batches):
         export_workbooks(batch, inbox)
-        job.start(watch_folder(job.spark, inbox)).awaitTermination()
+        job.take_in(inbox)

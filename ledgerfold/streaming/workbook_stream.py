@@ -1,38 +1,54 @@
-"""A table of cell rows that grows as .xlsx workbooks are dropped into a folder."""
+"""A table of cell rows that grows as .xlsx workbooks are dropped into a folder.
+
+Spark's file source passes over files that are empty, bear an old date, or have accents that the JVM's locale lacks.
+So it is not pointed at the folder. Arrivals are entered in a journal, and the stream follows that.
+"""
+
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.model import CELL_ROWS
 from ledgerfold.sinks.store import Table, Update
-from ledgerfold.sources.workbook_files import FILE_LOG, decode_workbooks, identified_by_name
+from ledgerfold.sources.workbook_files import FILE_LOG, decode_workbooks, list_folder
 from ledgerfold.streaming.maintained import MaintainedStore
-from ledgerfold.workspace import side_by_side
+from ledgerfold.workspace import checkpoint, file_system, side_by_side
 
 INTAKE_LOG = Table("intake_log", FILE_LOG, key=("workbook_id",))
 CELLS = Table("cells", CELL_ROWS, belongs_to=INTAKE_LOG)
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of workbooks that arrive in a folder. Senders must move finished files into it.
 
-    A moved file keeps its date, so Spark's default of skipping files older than a week is lifted.
-    """
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
-    return identified_by_name(source.option("maxFileAge", "3650d").load(folder))
+class WorkbookLost(RuntimeError):
+    """A workbook that was sent is not in the intake log."""
 
 
 class WorkbookIntake(MaintainedStore):
     """The cell rows of all arrived workbooks, and a log with the `error` of those that were unreadable.
 
-    A workbook that is sent again, under another file name, replaces its earlier delivery.
+    Senders must move finished files into the folder. A workbook that is sent again, under another file name, replaces
+    its earlier delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, (INTAKE_LOG, CELLS))
 
+    def take_in(self, inbox: str) -> None:
+        """Enter the new files in and below `inbox` in the journal, and stream in all entries not yet stored."""
+        journal, listing = f"{self.folder}/arrivals", list_folder(self.spark, inbox)
+        files, path = file_system(journal)
+        files.create_dir(path)
+        arrived = checkpoint(listing.join(self.spark.read.schema(listing.schema).parquet(journal), "path", "left_anti"))
+        if not arrived.isEmpty():
+            arrived.write.mode("append").parquet(journal)
+        self.start(self.spark.readStream.schema(listing.schema).parquet(journal)).awaitTermination()
+
+    def watch(self, inbox: str, stop: threading.Event, pause_seconds: float = 60) -> None:
+        """`take_in` again and again, until `stop` is set."""
+        self.take_in(inbox)
+        while not stop.wait(pause_seconds):
+            self.take_in(inbox)
+
     def apply(self, changes: DataFrame, update: Update) -> None:
         decoded = decode_workbooks(changes)
         side_by_side(
@@ -42,24 +58,24 @@ class WorkbookIntake(MaintainedStore):
     def cells(self) -> DataFrame:
         return self.read(CELLS)
 
+    def log(self) -> DataFrame:
+        return self.read(INTAKE_LOG)
+
     def quarantine(self) -> DataFrame:
-        return self.read(INTAKE_LOG).where(F.col("error").isNotNull())
+        return self.log().where(F.col("error").isNotNull())
 
-    def summary(self, sent: DataFrame) -> DataFrame:
-        """Each `sent` workbook with the numbers of sheets, rows and filled cells that are stored of it.
+    def require_logged(self, sent: DataFrame) -> None:
+        """Raise unless every `workbook_id` on a sender's own list is in the log."""
+        if lost := sent.select("workbook_id").join(self.log(), "workbook_id", "left_anti").first():
+            raise WorkbookLost(f"Workbook {lost.workbook_id} was sent but is not in {self.folder}")
 
-        The sender's own list is needed because Spark's file source never shows a file of no bytes.
-        """
+    def summary(self) -> DataFrame:
+        """Each logged workbook with the numbers of sheets, rows and filled cells that are stored of it."""
         counts = {
             "sheets": F.count_distinct("sheet_no"),
             "n_rows": F.count("*"),
             "n_cells": F.sum(F.array_size(F.array_compact("cells"))),
         }
         stored = self.cells().groupBy("workbook_id").agg(*[count.alias(name) for name, count in counts.items()])
-        logged = self.read(INTAKE_LOG).select("workbook_id", F.col("error").isNull().alias("readable"))
-        return (
-            sent.select("workbook_id")
-            .join(logged, "workbook_id", "left")
-            .join(stored, "workbook_id", "left")
-            .fillna({"readable": False} | dict.fromkeys(counts, 0))
-        )
+        logged = self.log().select("workbook_id", F.col("error").isNull().alias("readable"))
+        return logged.join(stored, "workbook_id", "left").fillna(dict.fromkeys(counts, 0))

@@ -164,6 +164,11 @@ class OddTables:
             "annual_ledger": self.ledger("annual", 1) + annual_only,
             "health_reissues": self.reissues(),
             "prior_records": [self.record(holder_id) for holder_id in (*PEOPLE, "123", "12.345/6-7", "abcdefghijk")],
+            "record_sponsors": [{"holder_id": holder_id, "sponsor_id": n % 3} for n, holder_id in enumerate(PEOPLE)],
+            "statement_templates": [
+                {"sponsor_id": 0, "section": "summary", "letterhead": "Clube (Ő)\\\n\nRua 1", "closing": ""},
+                {"sponsor_id": 1, "section": "premium", "letterhead": None, "closing": "Assinado. " * 80},
+            ],
             "providers": [
                 {"category": "dental", "label": "Clínica " * 8, "heading": "Parcelas Straße", "company_id": "1/a"},
                 {"category": "consult", "label": "Saúde", "heading": "Atendimentos", "company_id": None},

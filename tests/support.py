@@ -28,6 +28,8 @@ SCHEMAS = {
     "health_reissues": model.HEALTH_REISSUES | ARRIVAL,
     "prior_records": model.HOLDER_RECORDS,
     "providers": model.PROVIDERS,
+    "record_sponsors": model.HOLDER_SPONSORS,
+    "statement_templates": model.TEMPLATES,
 }
 
 

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, against that SQL: on sample tables, odd ones and empty ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -55,6 +56,7 @@ SQL = {
     printing.reprint_statements: printing_sql.REPRINT_STATEMENTS,
     printing.annual_statements: printing_sql.ANNUAL_STATEMENTS,
     printing.statements_for_chosen_sheets: printing_sql.STATEMENTS_FOR_CHOSEN_SHEETS,
+    printing.check_ledger_sheets: printing_sql.CHECK_LEDGER_SHEETS,
     printing.reissue_statements: printing_sql.REISSUE_STATEMENTS,
     printing.statement_run_summary: printing_sql.STATEMENT_RUN_SUMMARY,
     reporting.dental_report: reporting_sql.DENTAL_REPORT,
@@ -97,8 +99,11 @@ def results(request, spark):
     def run(query, data_dir):
         return query(spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
-    yield {(c["query"], c["tables"]): pool.submit(run, c["query"], request.getfixturevalue(c["tables"])) for c in cases}
+    pool, started = ThreadPoolExecutor(4), {}
+    for query, tables in ((case["query"], case["tables"]) for case in cases):
+        with suppress(pytest.skip.Exception):
+            started[query, tables] = pool.submit(run, query, request.getfixturevalue(tables))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 

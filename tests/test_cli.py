@@ -6,7 +6,7 @@ from ledgerfold.cli import main
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.plans import auditing_sql
 from tests.support import assert_same_rows, sql_result, tuples, write_tables, xlsx_of_cells
-from tests.worked_example import example_cells
+from tests.worked_example import DENTAL_FIELDS, DENTAL_SHEETS, example_cells, ledger_rows
 
 CONFIG = """
 year = 2025
@@ -20,6 +20,9 @@ annual = "{folder}/annual (final).xlsx"
 [template]
 letterhead = ["Associação"]
 
+[template.sections.dental]
+closing = ["Secretaria"]
+
 [providers.premium]
 label = "Saúde Plano"
 heading = "Parcelas Saúde"
@@ -58,15 +61,24 @@ def test_a_dry_run_reports_and_writes_no_statements(run, tmp_path, caplog):
 def test_a_run_over_ledgers_can_be_stopped_and_resumed(spark, run, odd_dir, tmp_path):
     assert run("statements", "--ledgers", odd_dir, "--stop-after", "0") == 130
     assert not list(tmp_path.glob("out/statements/*"))
-    missing = spark.read.parquet(*map(str, tmp_path.glob("out/runs/*/missing_sheets")))
-    present = """SELECT 'health' AS ledger, workbook_id, sheet FROM health_ledger
-        UNION SELECT 'dental', workbook_id, sheet FROM dental_ledger"""
-    wanted = f"SELECT ledger, workbook_id, unnest(['JAN 2025', 'FEV 2025']) AS sheet FROM ({present})"
-    assert_same_rows(missing, sql_result(odd_dir, f"{wanted} EXCEPT FROM ({present})"))
+    faulty = spark.read.parquet(*map(str, tmp_path.glob("out/runs/*/faulty_workbooks")))
+    wanted = "SELECT workbook_id, unnest(['JAN 2025', 'FEV 2025']) AS sheet FROM workbooks WHERE sent_as = 'ledger'"
+    missing = sql_result(odd_dir, f"{wanted} EXCEPT SELECT workbook_id, sheet FROM health_ledger")
+    assert_same_rows(faulty.selectExpr("workbook_id", "explode(missing_sheets) AS sheet"), missing)
     assert run("statements", "--ledgers", odd_dir, "--resume") == 0
     assert len(list(tmp_path.glob("out/statements/*.pdf"))) > 10
 
 
+@pytest.mark.parametrize("command", ["statements", "dental-report"])
+def test_a_mistyped_sheet_stops_a_strict_run_over_ledgers(spark, run, tmp_path, caplog, command):
+    ledgers = write_tables(tmp_path, {"dental_ledger": ledger_rows(DENTAL_FIELDS, DENTAL_SHEETS)})
+    (tmp_path / "workbooks.parquet").unlink()
+    assert run(command, "--ledgers", ledgers, "--strict", "--sheets", "JAN 2025", "FEB 2025") == 1
+    assert "dental workbook 1 was rejected: sheet_missing, FEB 2025" in caplog.text
+    written = [*tmp_path.glob("out/*"), *tmp_path.glob("out/runs/*/*")]
+    assert {path.name for path in written} == {"runs", "faulty_workbooks"}
+
+
 def test_dental_reports_of_a_folder(spark, run, tmp_path):
     folder = tmp_path / "arrived"
     folder.mkdir()

@@ -67,17 +67,20 @@ def test_statuses_and_file_names(consolidated):
 
 def test_no_two_statements_share_a_file(spark):
     holders = {1: ("Ana", None), 2: ("Ana", None), 3: (f"Ana {ID[1]}", None), 4: ("Bia", "own.txt"), 5: ("Eva", None)}
+    holders |= {6: ("Gil", "Ivo_IR2025.txt"), 7: ("Ivo", None)}
     stored = frame(spark, "prior_records", [{"holder_id": ID[n], "total_annual": 1} for n in holders])
     columns = "holder_id string, holder_name string, own_file_name string"
     names = small_table(spark, columns, [(ID[n], *named) for n, named in holders.items()])
     accounts = records.accounts_of_records(stored.drop("holder_name").join(names, "holder_id"))
     plan = statements.plan_statements(accounts, RunSettings(2025, ids_in_names=False))
     assert sorted(tuples(statements.manifest(plan), "holder_id", "status", "file_name")) == [
-        (ID[1], "error_write", None),
+        (ID[1], "generated", f"Ana_{ID[1]}_IR2025.txt"),
         (ID[2], "generated", f"Ana_{ID[2]}_IR2025.txt"),
-        (ID[3], "error_write", None),
+        (ID[3], "generated", f"Ana_{ID[1]}_{ID[3]}_IR2025.txt"),
         (ID[4], "generated", "own.txt"),
         (ID[5], "generated", "Eva_IR2025.txt"),
+        (ID[6], "error_write", None),
+        (ID[7], "error_write", None),
     ]
 
 

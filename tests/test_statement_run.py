@@ -12,7 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import map_rows, small_table
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun
+from ledgerfold.jobs.statement_run import RunStopped, StatementRun, reissue
+from ledgerfold.operators.consolidation import Billing
 from ledgerfold.plans import printing, printing_sql
 from ledgerfold.settings import RunSettings, Template
 from ledgerfold.sinks import documents, statement_pdf
@@ -20,10 +21,12 @@ from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.statement_text import read_statements
 from ledgerfold.sources.tables import read_table
 from tests.support import assert_same_rows, frame, sql_result, tuples
-from tests.worked_example import ID, PROVIDER_ROWS, example_billing
+from tests.worked_example import CPF, HEALTH_FIELDS, ID, PROVIDER_ROWS, example_billing, ledger_rows
 
 SETTINGS = RunSettings(2025, ids_in_names=False)
 ANA, DAVI, JOAO = "Ana_Lima_IR2025.txt", "Davi_Reis_IR2025.txt", "João_DÁvila_IR2025.txt"
+# Not a real picture: just the markers of a JPEG of 300 by 200 RGB pixels.
+JPEG = b"\xff\xd8\xff\xe0\x00\x04ab\xff\xc0\x00\x11\x08\x00\xc8\x01\x2c\x03" + bytes(9) + b"\xff\xd9"
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,12 @@ def long_record(spark, lines):
     return frame(spark, "prior_records", [record])
 
 
+def records_run(providers, holders, settings=SETTINGS):
+    """A run over made-up records, given as name and premium by ID."""
+    rows = [{"holder_id": it, "holder_name": name, "total_premium": total} for it, (name, total) in holders.items()]
+    return StatementRun.of_records(frame(providers.sparkSession, "prior_records", rows), providers, settings)
+
+
 def test_a_statement_shows_its_pages_and_a_rerun_changes_nothing(spark, run, tmp_path):
     output = tmp_path / "new" / "folder"
     result = run.write(RunRecord(spark, str(output)))
@@ -84,7 +93,7 @@ def test_a_statement_shows_its_pages_and_a_rerun_changes_nothing(spark, run, tmp
     (output / "statements" / DAVI).write_text("out of date")
     run.write(RunRecord(spark, str(output)))
     assert files_in(output) == written
-    assert {path.name for path in output.iterdir()} == {"statements", "runs"}
+    assert {path.name for path in output.iterdir()} == {"statements", "statements.digest", "runs"}
     assert sorted(path.name for path in output.glob("runs/*/*")) == sorted(["counts", "issues", "manifest"] * 2)
 
 
@@ -118,6 +127,77 @@ def test_a_stopped_run_is_completed_by_resuming_it(spark, run, tmp_path):
     assert found == [(ID[1], ANA, 5), (ID[3], DAVI, 2), (ID[7], JOAO, 2)]
 
 
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_run_on_changed_input_refuses_a_used_folder(spark, providers, tmp_path, resume):
+    holders = {ID[1]: ("Ana", 10), ID[2]: ("Bia", 5)}
+    first = records_run(providers, holders)
+    first.write(RunRecord(spark, str(tmp_path)))
+    written = files_in(tmp_path)
+    changed = [
+        records_run(providers, holders | {ID[1]: ("Ana", 99)}),
+        records_run(providers, {ID[1]: ("Ana", 10)}),
+        replace(first, providers=providers.limit(1)),
+    ]
+    for run in changed:
+        with pytest.raises(documents.FolderInUse):
+            run.write(RunRecord(spark, str(tmp_path)), resume)
+    (tmp_path / "statements.digest").unlink()
+    with pytest.raises(documents.FolderInUse):
+        first.write(RunRecord(spark, str(tmp_path)), resume)
+    assert files_in(tmp_path) == written
+
+
+def test_ids_that_differ_in_punctuation_never_share_a_file(spark, providers, tmp_path):
+    run = records_run(providers, {ID[1]: ("Ana", 1), CPF[1]: ("Ana", 2), ID[2]: ("Ana", 3)}, RunSettings(2025))
+    statuses = dict(tuples(run.write(RunRecord(spark, str(tmp_path))).manifest, "holder_id", "status"))
+    assert statuses == {ID[1]: "error_write", CPF[1]: "error_write", ID[2]: "generated"}
+    assert set(files_in(tmp_path)) == {f"Ana_{ID[2]}_IR2025.txt"}
+
+
+def test_a_plain_name_gives_way_to_a_namesake_s_name_with_id(providers):
+    names = ["Ana", "Ana", "Ana 1", "Ana 1 3", "Bia", "Bia 5"]
+    run = records_run(providers, {str(n): (name, 1) for n, name in enumerate(names, start=1)})
+    stems = [name.removesuffix("_IR2025.txt") for _, name in sorted(tuples(run.due, "holder_id", "file_name"))]
+    assert stems == ["Ana_1", "Ana_2", "Ana_1_3", "Ana_1_3_4", "Bia", "Bia_5"]
+
+
+def test_a_reissue_writes_what_changed_and_names_the_void_files(spark, providers, tmp_path):
+    def rows(sheet_idx, holders):
+        heads = [(name, ID[n], "Titular", str(n), "", premium) for n, (name, premium) in holders.items()]
+        return [row | {"sheet_idx": sheet_idx, "revision": 1} for row in ledger_rows(HEALTH_FIELDS, {"S": heads})]
+
+    sent = {1: ("Same", 10), 2: ("Changed", 10), 3: ("Old Name", 10), 4: ("Zero", 10), 5: ("Gone", 10), 6: ("Never", 0)}
+    corrected = {1: ("Same", 10), 2: ("Changed", 99), 3: ("New Name", 10), 4: ("Zero", 0), 7: ("Joined", 7)}
+    ledger = frame(spark, "health_reissues", rows(0, sent) + rows(1, {2: ("Changed", 1), 8: ("Untouched", 1)}))
+    corrections, record = frame(spark, "health_reissues", rows(0, corrected)), RunRecord(spark, str(tmp_path))
+    found = reissue(Billing.from_ledgers(ledger), corrections, providers, RunSettings(2025), record)
+    written = {f"Changed_{ID[2]}_IR2025.txt": 100, f"New_Name_{ID[3]}_IR2025.txt": 10, f"Joined_{ID[7]}_IR2025.txt": 7}
+    void = [f"Old_Name_{ID[3]}_IR2025.txt", f"Zero_{ID[4]}_IR2025.txt", f"Gone_{ID[5]}_IR2025.txt"]
+    expected = [("generated", *file) for file in written.items()] + [("withdrawn", name, 10) for name in void]
+    assert sorted(tuples(found, "status", "file_name", "grand_total")) == sorted(expected)
+    assert set(files_in(tmp_path)) == set(written)
+
+
+def test_many_files_are_spread_over_subfolders_and_found_again(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "FILES_PER_FOLDER", 1)
+    run.write(RunRecord(spark, str(tmp_path)))
+    result = run.write(RunRecord(spark, str(tmp_path)), resume=True)
+    assert tuples(result.outcomes, "outcome") == [("kept",)] * 3
+    assert {path.name for path in tmp_path.glob("statements/[012]/*")} == {ANA, DAVI, JOAO}
+    assert sorted(tuples(read_statements(spark, result.folder), "file_name")) == [(ANA,), (DAVI,), (JOAO,)]
+
+
+def test_a_passing_storage_fault_is_retried(spark, tmp_path):
+    def throttled_once(pieces, file):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up throttling")
+        documents.concatenate(pieces, file)
+
+    pieces = small_table(spark, "file_name string, piece string", [("a", "x")])
+    outcomes = documents.write_documents(pieces, [], str(tmp_path / "out"), throttled_once)
+    assert tuples(outcomes, "outcome") == [("written",)] and (tmp_path / "out" / "a").read_text() == "x"
+
+
 def test_the_resumed_yearly_run_ends_with_the_files_of_an_unbroken_one(spark, odd_dir):
     found = printing.resume_statement_run(spark, odd_dir).toArrow()
     generated = f"SELECT holder_id, file_name, pages FROM ({printing_sql.ANNUAL_STATEMENTS}) WHERE status = 'generated'"
@@ -201,14 +281,12 @@ def pdf_pages(objects):
 
 
 def test_a_pdf_carries_the_template_and_goes_on_over_further_pages(spark, providers, tmp_path):
-    # Not a real picture: just the markers of a JPEG of 300 by 200 RGB pixels.
-    jpeg = b"\xff\xd8\xff\xe0\x00\x04ab\xff\xc0\x00\x11\x08\x00\xc8\x01\x2c\x03" + bytes(9) + b"\xff\xd9"
-    template = Template(letterhead=("Associação (Exemplo)",), closing=("Tesouraria",), background=jpeg)
+    template = Template(letterhead=("Associação (Exemplo)",), closing=("Tesouraria",), background=JPEG)
     settings = replace(SETTINGS, statement_format="pdf", template=template)
     StatementRun.of_records(long_record(spark, 45), providers, settings).write(RunRecord(spark, str(tmp_path)))
 
     objects = pdf_objects(files_in(tmp_path)["Joao_IR2025.pdf"])
-    assert b"/Width 300/Height 200/ColorSpace/DeviceRGB" in objects[2] and b"/Paper 2 0 R" in objects[1]
+    assert b"/Width 300/Height 200/ColorSpace/DeviceRGB" in objects[2] and b"/Paper2 2 0 R" in objects[1]
     pages = list(pdf_pages(objects))
     assert [page[-1][2] for page in pages] == ["RESUMO (1/1)", *[f"MENSALIDADES ({n}/3)" for n in (1, 2, 3)]]
     for page in pages:
@@ -216,7 +294,43 @@ def test_a_pdf_carries_the_template_and_goes_on_over_further_pages(spark, provid
         assert all(0 < x < 595 and 0 < y < 842 for x, y, _ in page)
         assert len({(x, y) for x, y, _ in page}) == len(page)
     names = [text for page in pages for _, _, text in page if text.startswith("PESSOA")]
-    assert names == [f"PESSOA ({n})\\  [1] PÁGINA 9: ?" for n in range(45)]
+    assert names == [f"PESSOA ({n})\\  [1] PÁGINA 9: O" for n in range(45)]
+
+
+def texts_by_page(output, file_name):
+    return [[text for _, _, text in page] for page in pdf_pages(pdf_objects(files_in(output)[file_name]))]
+
+
+def test_letters_that_the_fonts_lack_stay_legible_and_are_reported(spark, providers, tmp_path):
+    holders = {"1": ("Łukasz Nguyễn Şahin ⑴", 1), "2": ("Иван Đorđe", 1), "3": ("João", 1)}
+    run = records_run(providers, holders, replace(SETTINGS, statement_format="pdf"))
+    for resume in (False, True):
+        run.write(record := RunRecord(spark, str(tmp_path)), resume)
+        altered = tuples(spark.read.parquet(f"{record.folder}/altered_text"), "holder_id", "characters")
+        assert sorted(altered) == [("1", "ŁŞễ⑴"), ("2", "ĐđИавн")]
+    assert "NOME: Lukasz Nguyen Sahin (1)" in texts_by_page(tmp_path, "Łukasz_Nguyễn_Şahin_⑴_IR2025.pdf")[0]
+    assert "NOME: ???? Dorde" in texts_by_page(tmp_path, "Иван_Đorđe_IR2025.pdf")[0]
+
+
+def test_each_page_is_on_the_stationery_of_its_sponsor_and_section(spark, providers, tmp_path):
+    closing = " ".join(f"palavra{n}" for n in range(60))
+    templates = [
+        {"sponsor_id": 1, "section": "summary", "letterhead": "Clube\nRua 1", "closing": closing, "background": JPEG},
+        {"sponsor_id": 2, "section": "premium", "background": b"made-up bytes that are no picture"},
+    ]
+    sponsors = [{"holder_id": "1", "sponsor_id": 1}, {"holder_id": "3", "sponsor_id": 2}]
+    template = Template(letterhead=("Geral",), sections={"premium": Template(letterhead=("Parcelas",))})
+    settings = replace(SETTINGS, statement_format="pdf", template=template)
+    run = records_run(providers, {"1": ("Ana", 1), "2": ("Bia", 1), "3": ("Caio", 1)}, settings)
+    run = run.on_stationery(frame(spark, "record_sponsors", sponsors), frame(spark, "statement_templates", templates))
+    manifest = run.write(RunRecord(spark, str(tmp_path))).manifest
+    assert sorted(tuples(manifest, "holder_id", "status"))[2] == ("3", "error_write")
+    summary, premiums = texts_by_page(tmp_path, "Ana_IR2025.pdf")
+    assert (summary[:2], premiums[0]) == (["Clube", "Rua 1"], "Parcelas")
+    wrapped = [text for text in summary if text.startswith("palavra")]
+    assert len(wrapped) > 5 and " ".join(wrapped) == closing
+    assert [page[0] for page in texts_by_page(tmp_path, "Bia_IR2025.pdf")] == ["Geral", "Parcelas"]
+    assert [JPEG in content for _, content in sorted(files_in(tmp_path).items())] == [True, False]
 
 
 def test_a_background_that_is_no_jpeg_is_refused():

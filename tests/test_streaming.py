@@ -1,5 +1,7 @@
 """What late rows and crashes do to the streaming jobs, batch by batch. All people and IDs are made up."""
 
+import os
+import re
 from contextlib import contextmanager
 from functools import partial
 
@@ -7,13 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerfold.frames import small_table
+from ledgerfold.jobs.running_totals import RunningTotals
 from ledgerfold.model import SHEET
+from ledgerfold.sinks.store import Store
 from ledgerfold.sources.tables import read_table
 from ledgerfold.streaming.dental_stream import LiveDentalTotals
 from ledgerfold.streaming.health_streams import LiveHolderTotals
 from ledgerfold.streaming.replay import arrival_batches, sheet_batches
-from tests.support import frame, tuples
-from tests.worked_example import ID
+from ledgerfold.streaming.workbook_stream import WorkbookIntake, WorkbookLost
+from tests.support import frame, tuples, xlsx_of_cells
+from tests.worked_example import ID, example_cells
 
 
 def deliver(job, table, inbox, *rows):
@@ -36,6 +42,61 @@ def test_a_late_holder_moves_the_family_or_removes_it(spark, tmp_path):
     assert arrive(member(5, "malformed", "Titular")) == []
 
 
+def test_a_holder_who_loses_their_first_family_is_named_after_the_next(spark, tmp_path):
+    arrive = partial(deliver, LiveHolderTotals(spark, str(tmp_path / "job")), "health_ledger", tmp_path / "inbox")
+    assert arrive(member(5, ID[1]), member(7, ID[1]) | {"workbook_id": 2}) == [(ID[1], "row 5", 2, 0, 20)]
+    assert arrive(member(9, ID[1], "Titular")) == [(ID[1], "row 9", 2, 0, 30)]
+    assert arrive(member(8, ID[2], "Titular")) == [(ID[1], "row 7", 1, 0, 10), (ID[2], "row 8", 1, 0, 30)]
+
+
+@pytest.mark.parametrize("kind", [LiveHolderTotals, LiveDentalTotals, RunningTotals])
+def test_a_batch_of_one_workbook_opens_one_bucket_of_each_table(spark, tmp_path, monkeypatch, capsys, kind):
+    job, read = kind(spark, str(tmp_path / "job")), Store.read
+
+    def family(n):
+        section = [{"row_idx": 0, "user_id": f"Usuário Responsável: {n}"}, {"row_idx": 1, "name": "x", "amount": 1}]
+        return section if kind is LiveDentalTotals else [member(0, ID[n])]
+
+    def arrive(sheet_idx, workbooks):
+        rows = [row | {"workbook_id": n, "sheet_idx": sheet_idx} for n in workbooks for row in family(n)]
+        if kind is RunningTotals:
+            job.add(frame(spark, "health_ledger", rows))
+        else:
+            deliver(job, "dental_ledger" if kind is LiveDentalTotals else "health_ledger", tmp_path / "inbox", *rows)
+
+    def explained(store, table, **wanted):
+        rows = read(store, table, **wanted)
+        rows.explain("formatted")
+        return rows
+
+    arrive(0, range(10))
+    arrive(1, range(10))
+    monkeypatch.setattr(Store, "read", explained)
+    monkeypatch.setattr(kind, "totals", lambda _: spark.range(0))
+    arrive(2, [4])
+    scans = re.findall(r"\) Scan parquet \n[^\n]*commit#.*?ReadSchema", capsys.readouterr().out, re.DOTALL)
+    assert len(scans) > 2 and all(re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", scan) for scan in scans)
+
+
+def test_every_arriving_file_gets_one_row_in_the_log(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", WorkbookIntake(spark, str(tmp_path / "job"))
+    sound = xlsx_of_cells(example_cells("annual"))
+    inbox.mkdir()
+    (inbox / "1.xlsx").write_bytes(sound)
+    job.take_in(str(inbox))
+    late = {"2_old.xlsx": sound, "3.xlsx": b"", "4.xls": b"made-up legacy bytes", "5_Fatura saúde.xlsx": sound}
+    for name, content in late.items():
+        (inbox / name).write_bytes(content)
+    os.utime(inbox / "2_old.xlsx", (0, 0))
+    job.take_in(str(inbox))
+    job.take_in(str(inbox))
+    found = sorted(tuples(job.summary(), "workbook_id", "readable", "n_rows"))
+    assert found == [(1, True, 6), (2, True, 6), (3, False, 0), (4, False, 0), (5, True, 6)]
+    assert sorted(tuples(job.quarantine(), "workbook_id")) == [(3,), (4,)]
+    with pytest.raises(WorkbookLost, match="Workbook 6"):
+        job.require_logged(small_table(spark, "workbook_id bigint", [[5], [6]]))
+
+
 def test_a_late_marker_takes_over_the_rows_below_it(spark, tmp_path):
     def marker(row_idx, name):
         return {"row_idx": row_idx, "user_id": f"Usuário Responsável: {name}"}

@@ -70,7 +70,8 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, by
         "5_a.xlsx": good,
         "5_b.xlsx": good,
         "unnumbered.xlsx": good,
-        "6.txt": good,
+        "1_notes.txt": b"sent late",
+        "6.xls": b"\xd0\xcf\x11\xe0",
         "7.xlsx": b"",
         "8.xlsx": xlsx_of_xml({"A": f'<row r="{10**30}"><c><v>1</v></c></row>'}),
     }
@@ -79,8 +80,8 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch, by
 
     result = workbook_files.decode_workbooks(workbook_files.list_folder(spark, str(tmp_path)))
     assert sorted(tuples(result.cells)) == [(1, n, 0, name, [name.lower()]) for n, name in enumerate(tabs, start=1)]
-    assert {row.workbook_id for row in result.unreadable.collect()} == {2, 3, 4, 5, 7, 8, None}
-    assert result.log.count() == 8
+    assert {row.workbook_id for row in result.unreadable.collect()} == {2, 3, 4, 5, 6, 7, 8, None}
+    assert result.log.count() == 10
 
 
 def filled_cells(archive):
