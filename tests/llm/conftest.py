@@ -1,6 +1,9 @@
+import os
+
 import pytest
 
 from ledgerfold.llm import blocks, parcels
+from ledgerfold.llm.tokenizer_files import FOLDER_VARIABLE
 
 
 @pytest.fixture
@@ -8,3 +11,9 @@ def tiny_blocks(monkeypatch):
     """So many blocks, and so few parcels per task, that a small corpus takes the relays of a huge one."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 4000)
     monkeypatch.setattr(parcels, "FAN_OUT_BITS", 2)
+
+
+@pytest.fixture(scope="session")
+def tokenizer_files():
+    if FOLDER_VARIABLE not in os.environ:
+        pytest.skip(f"{FOLDER_VARIABLE} does not name the folder of the tokenizer files")

@@ -13,6 +13,8 @@ from ledgerfold.llm.tokenizer_files import read_tokenizer_file, tokenizer_path
 from tests.llm.corpora import odd_rows, prose, sample_rows, table
 from tests.support import tuples
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 @pytest.fixture(scope="module")
 def model_path():

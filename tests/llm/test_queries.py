@@ -14,6 +14,8 @@ from ledgerfold.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import edited, odd_rows, prose, table
 from tests.support import assert_same_rows, tuples
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 SCHEMAS = {
     "documents": "doc_id long, text string, source string",
     "labels": "doc_id long, quality int, toxic int",

@@ -11,7 +11,14 @@ from ledgerfold.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import odd_rows, prose, sample_rows, table
 from tests.support import tuples
 
-AWKWARD = [*"'s 'll ' ! 1 23 é e\u0301 漢 😀 ab <|endoftext|> <|end".split(), *" \n\t\u00a0\u2003\u3000\x85\x1c", "  ", " "]
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
+AWKWARD = [
+    *"'s 'll ' ! 1 23 é e\u0301 漢 😀 ab <|endoftext|> <|end".split(),
+    *" \n\t\u00a0\u2003\u3000\x85\x1c",
+    "  ",
+    " ",
+]
 
 
 def counts_of_whole_texts(rows: list, path: str) -> Counter:
