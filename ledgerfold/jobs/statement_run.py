@@ -34,6 +34,9 @@ from ledgerfold.workspace import checkpoint, side_by_side
 
 log = logging.getLogger(__name__)
 
+# The columns of a plan that decide what a holder's statement is called and shows.
+_CONTENT = (*HOLDER_COLUMNS, "lines_hash", "file_name")
+
 
 class RunStopped(RuntimeError):
     """A run was told to stop before all its files were written. It can be resumed."""
@@ -85,15 +88,8 @@ class StatementRun:
 
     def changed_since(self, earlier: "StatementRun") -> "StatementRun":
         """This run for just the unskipped holders whose name, totals or lines are not those of an earlier one."""
-
-        def differing(now: DataFrame, before: DataFrame) -> DataFrame:
-            return now.unionByName(before).groupBy(*now.columns).count().where("count = 1").select("holder_id")
-
-        shown = [*HOLDER_COLUMNS, "file_name"]
-        in_totals = differing(self.plan.select(*shown), earlier.plan.select(*shown))
-        changed = in_totals.union(differing(self.lines, earlier.lines)).distinct()
-        unskipped = self.plan.where(F.col("status") != statements.SKIPPED)
-        plan = checkpoint(unskipped.join(changed, "holder_id", "left_semi"))
+        same = [self.plan[column].eqNullSafe(earlier.plan[column]) for column in _CONTENT]
+        plan = checkpoint(self.plan.join(earlier.plan, same, "left_anti").where(F.col("status") != statements.SKIPPED))
         return replace(self, plan=plan, lines=self.lines.join(plan, "holder_id", "left_semi").hint("rebalance"))
 
     def write(
@@ -111,17 +107,15 @@ class StatementRun:
             lambda: report_issues(validation.mismatches(self.plan), record),
             lambda: self._write_files(folder, resume, stop_before),
         )
-        tallies = outcomes.groupBy("outcome").agg(F.count("*"), F.count("remark")).collect()
-        tally = {outcome: files for outcome, files, _ in tallies}
-        if documents.STOPPED in tally:
-            raise RunStopped(f"Stopped with {tally[documents.STOPPED]} statements still to write in {folder}")
-        if any(remarks for _, _, remarks in tallies):
-            altered = self.due.join(outcomes.dropna(subset="remark"), "file_name")
+        if outcomes.stopped:
+            raise RunStopped(f"Stopped with {outcomes.stopped} statements still to write in {folder}")
+        if outcomes.remarked:
+            altered = self.due.join(outcomes.files.dropna(subset="remark"), "file_name")
             record.warn("altered_text", altered.select("holder_id", "file_name", F.col("remark").alias("characters")))
 
         plan = self.plan
-        if documents.FAILED in tally:
-            failures = record.warn("failures", outcomes.where(F.col("outcome") == documents.FAILED))
+        if outcomes.failed:
+            failures = record.warn("failures", outcomes.failures())
             failed = (F.col("status") == statements.GENERATED) & F.col("outcome").isNotNull()
             status = F.when(failed, statements.WRITE_ERROR).otherwise(F.col("status"))
             plan = plan.join(failures, "file_name", "left").withColumn("status", status)
@@ -131,9 +125,9 @@ class StatementRun:
             lambda: record.note("counts", statements.run_counts(plan, issues)),
         )
         log.info("%d statements in %s", counts.generated, folder)
-        return RunResult(folder, manifest, counts, outcomes)
+        return RunResult(folder, manifest, counts, outcomes.files)
 
-    def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> DataFrame:
+    def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> documents.Outcomes:
         is_pdf, spark = self.settings.statement_format == "pdf", self.plan.sparkSession
         typesetting = as_pdf(self.settings.template, self.stationery) if is_pdf else as_text()
 
@@ -143,13 +137,13 @@ class StatementRun:
 
         (digest, n_files), pieces = side_by_side(spark, lambda: self._fingerprint, typeset)
         documents.claim_folder(spark, folder, digest)
-        return documents.write_documents(pieces, LEAF_ORDER, folder, typesetting.assemble, resume, stop_before, n_files)
+        assemble, subfolder = typesetting.assemble, documents.subfolder_among(n_files)
+        return documents.write_documents(pieces, LEAF_ORDER, folder, assemble, resume, stop_before, subfolder)
 
     @cached_property
     def _fingerprint(self) -> tuple[str, int]:
         """A digest of all that decides the files' names and content, in any order of rows, and the number of files."""
-        due = self.due.select(*HOLDER_COLUMNS, "file_name")
-        tables = {"due": due, "lines": self.lines, "providers": self.providers}
+        tables = {"due": self.due.select(*_CONTENT), "providers": self.providers}
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)").alias("hash")
         hashed = [
             rows.select(F.lit(name).alias("table"), row_hash)

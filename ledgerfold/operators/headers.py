@@ -90,6 +90,7 @@ def describe_sheets(register: DataFrame, cells: DataFrame, layouts: Layouts = LA
     top_rows = sorted({row for layout in layouts.values() for row in layout.header_rows})
     sheets = cells.groupBy("workbook_id", "sheet").agg(
         F.count("*").alias("n_rows"),
+        F.min("sheet_no").alias("sheet_no"),
         salts_in_use(cell_salt()),
         F.collect_list(F.when(F.col("row_idx").isin(top_rows), F.struct("row_idx", "cells"))).alias("top_rows"),
     )
@@ -108,6 +109,7 @@ def describe_sheets(register: DataFrame, cells: DataFrame, layouts: Layouts = LA
         .select(
             "workbook_id",
             "sheet",
+            "sheet_no",
             "n_rows",
             "salts",
             F.when(found, F.col("best.row_idx")).alias("header_row"),

@@ -2,13 +2,15 @@
 
 A nested record holds a holder's totals and five lists of lines. Validation and printing work on the flat
 form, which no holder can outgrow: a table of lines, and a table of *accounts*. An account is a holder's
-totals together with the number (`n_<category>`) and the sum (`listed_<category>`) of their lines.
+totals together with the number (`n_<category>`) and the sum (`listed_<category>`) of their lines, and a
+`lines_hash` that changes with any of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import TOTAL, added, as_total, or_zero, total_of_list
+from ledgerfold.functions.text import or_empty
 from ledgerfold.model import CATEGORIES, PRINTED_CATEGORIES, TOTAL_COLUMNS
 
 _LINES = f"array<struct<name:string,ref:string,amount:{TOTAL}>>"
@@ -33,7 +35,8 @@ def pack_records(holders: DataFrame, lines: DataFrame, order: str = "line_no") -
 
 def accounts_of_lines(holders: DataFrame, lines: DataFrame) -> DataFrame:
     """The accounts of holders and their flat lines, which are summed up before the join."""
-    figures, filled = [], {}
+    line_hash = F.xxhash64("category", "line_no", or_empty("name"), or_empty("ref"), "amount").cast("decimal(28,0)")
+    figures, filled = [F.sum(line_hash).alias("lines_hash")], {}
     for category in CATEGORIES:
         belongs = F.col("category") == category
         count, listed = f"n_{category}", f"listed_{category}"
@@ -45,6 +48,7 @@ def accounts_of_lines(holders: DataFrame, lines: DataFrame) -> DataFrame:
 def accounts_of_records(records: DataFrame) -> DataFrame:
     """The accounts of nested records, without a shuffle. Null totals, lists and amounts count as 0."""
     figures = ["own_file_name"] if "own_file_name" in records.columns else []
+    figures.append(F.xxhash64(F.to_json(F.struct(*[f"{c}_lines" for c in PRINTED_CATEGORIES]))).alias("lines_hash"))
     for category in CATEGORIES:
         amounts = F.col(f"{category}_lines.amount")
         figures += [

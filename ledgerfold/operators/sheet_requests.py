@@ -17,7 +17,7 @@ ABSENT_VALUES = {"card": "", "retro": "0", "retro_rn": "0"}
 
 
 def one_workbook() -> WindowSpec:
-    """The requests of one workbook, which are no more than its row in the register lists."""
+    """The sheets of one workbook: a row for each of its tabs and for each that it is asked for."""
     return Window.partitionBy("workbook_id")
 
 
@@ -27,27 +27,25 @@ def requested_sheets(
     """One row per sheet that a workbook should have, with its `status` and what `describe_sheets` found.
 
     Monthly workbooks ask for a list of sheets, whose order is `sheet_idx`; annual ones for their first tab.
+    Requests and descriptions are stacked, so that they meet in one shuffle by workbook.
     """
-    first_tabs = (
-        cells.groupBy("workbook_id", "sheet")
-        .agg(F.min("sheet_no").alias("sheet_no"))
-        .groupBy("workbook_id")
-        .agg(F.min(F.struct("sheet_no", "sheet"))["sheet"].alias("first_tab"))
+    is_annual = F.col("plan_kind") == "annual"
+    wanted = F.when(is_annual, F.array(F.lit(""))).otherwise(monthly_list(settings))
+    asked = register.where(F.col("plan_kind").isin(*layouts)).select(
+        "workbook_id", "plan_kind", F.posexplode(wanted).alias("sheet_idx", "sheet")
     )
-    wanted = F.when(F.col("plan_kind") == "annual", F.array("first_tab")).otherwise(monthly_list(settings))
+    described = describe_sheets(register, cells, layouts)
+    description = F.struct(*described.drop("workbook_id", "sheet", "sheet_no").columns).alias("description")
+    described = described.select("workbook_id", "sheet", F.struct("sheet_no", "sheet").alias("tab"), description)
+    first_tab, listings = F.col("first_tab.sheet"), Window.partitionBy("workbook_id", "sheet")
     requests = (
-        register.where(F.col("plan_kind").isin(*layouts))
-        .join(first_tabs, "workbook_id", "left")
-        .select(
-            "workbook_id",
-            "plan_kind",
-            F.col("first_tab").isNotNull().alias("has_rows"),
-            F.posexplode(wanted).alias("sheet_idx", "sheet"),
-        )
-        .join(describe_sheets(register, cells, layouts), ["workbook_id", "sheet"], "left")
-        .repartition("workbook_id")
+        asked.unionByName(described, allowMissingColumns=True)
+        .withColumn("first_tab", F.min("tab").over(one_workbook()))
+        .withColumn("sheet", F.when(is_annual, first_tab).otherwise(F.col("sheet")))
+        .withColumn("description", F.first("description", ignorenulls=True).over(listings))
+        .where(F.col("sheet_idx").isNotNull())
+        .select(*asked.columns, first_tab.isNotNull().alias("has_rows"), "description.*")
     )
-    listings = Window.partitionBy("workbook_id", "sheet")
     status = F.when(F.count("sheet").over(listings) > 1, "twice").when(F.col("n_rows").isNull(), "missing")
     return requests.withColumns(
         {

@@ -23,7 +23,14 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Even without its web page, Spark describes the whole plan for it after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # A batch run cares for throughput, not for short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

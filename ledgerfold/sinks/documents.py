@@ -8,7 +8,6 @@ run again just replaces its files with equal ones.
 
 import errno
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -18,12 +17,12 @@ from typing import BinaryIO
 
 from pyarrow import MockOutputStream
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import map_rows
 from ledgerfold.sources.folders import files_in
-from ledgerfold.workspace import checkpoint, file_system, qualified
+from ledgerfold.workspace import file_system, measured, qualified
 
 WRITTEN = "written"
 KEPT = "kept"
@@ -50,6 +49,25 @@ class FolderInUse(ValueError):
     """A folder holds files that were made from other input."""
 
 
+@dataclass(frozen=True)
+class Outcomes:
+    """Each file's `outcome`, `error` and `remark`, and how many files `failed`, were `stopped` or `remarked` on."""
+
+    files: DataFrame
+    failed: int
+    stopped: int
+    remarked: int
+
+    def failures(self) -> DataFrame:
+        return self.files.where(F.col("outcome") == FAILED)
+
+
+def subfolder_among(n_files: int) -> Column | None:
+    """If the files are too many for one folder, the numbered subfolder that the CRC-32 of each `file_name` picks."""
+    subfolders = -(-n_files // FILES_PER_FOLDER)
+    return F.crc32("file_name") % subfolders if subfolders > 1 else None
+
+
 def claim_folder(spark: SparkSession, folder: str, digest: str) -> None:
     """Reserve a folder for the files of the input with this digest, or raise if it has served for any other.
 
@@ -83,24 +101,27 @@ def write_documents(
     assemble: Assembler = concatenate,
     keep_existing: bool = False,
     stop_before: StopSignal | None = None,
-    n_files: int = 0,
-) -> DataFrame:
-    """Write the `piece` values of each `file_name`, in `order`, and return each file's `outcome`.
+    subfolder: Column | None = None,
+) -> Outcomes:
+    """Write the `piece` values of each `file_name`, in `order`, to the folder or a numbered `subfolder` of it.
 
     Without an order, each file has a single piece and nothing is shuffled. A file that can never be written is
     `FAILED`, with its `error`, and the others go on; a fault of the storage fails the task, to be retried.
     `stop_before` is asked about each file name on the executors; from its first yes on, that task's files are
-    `STOPPED`. If `n_files` is too many for one folder, each goes to the subfolder that its name's CRC-32 picks.
+    `STOPPED`.
     """
     folder = qualified(pieces.sparkSession, folder)
     files, path = file_system(folder)
     unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
-    writer = _Writer(folder, unfinished, -(-n_files // FILES_PER_FOLDER), assemble, keep_existing, stop_before)
-    outcomes = map_rows(_in_writing_order(pieces, order), writer.write_all, _OUTCOMES)
-    for needed in (path, unfinished, *(f"{path}/{n}" for n in range(writer.subfolders) if writer.subfolders > 1)):
-        files.create_dir(needed)
+    writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
+    placed = pieces.withColumn("subfolder", F.lit(subfolder).cast("bigint"))
+    outcomes = map_rows(_in_writing_order(placed, order), writer.write_all, _OUTCOMES)
+    failed, stopped = (F.count_if(F.col("outcome") == outcome) for outcome in (FAILED, STOPPED))
+    files.create_dir(path)
+    files.create_dir(unfinished)
     try:
-        return checkpoint(outcomes)
+        outcomes, tally = measured(outcomes, failed=failed, stopped=stopped, remarked=F.count("remark"))
+        return Outcomes(outcomes, **tally)
     finally:
         with suppress(OSError):
             files.delete_dir(unfinished)
@@ -109,16 +130,16 @@ def write_documents(
 def _in_writing_order(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each file's name and pieces together in one task, with the last piece marked."""
     if not order:
-        return pieces.select("file_name", "piece", F.lit(True).alias("is_last"))
+        return pieces.select("file_name", "subfolder", "piece", F.lit(True).alias("is_last"))
     is_last = F.lead("file_name").over(Window.partitionBy("file_name").orderBy(*order)).isNull()
     marked = pieces.withColumn("is_last", is_last).sortWithinPartitions("file_name", *order)
-    return marked.select("file_name", "piece", "is_last")
+    return marked.select("file_name", "subfolder", "piece", "is_last")
 
 
 def _all_pieces(rows: Iterable[tuple]) -> Iterator:
     """One file's pieces. When an executor dies, its Python worker's input can end as if all were well."""
     is_last = False
-    for _, piece, is_last in rows:
+    for _, _, piece, is_last in rows:
         yield piece
     if not is_last:
         raise EOFError("The input ended within a file")
@@ -128,7 +149,6 @@ def _all_pieces(rows: Iterable[tuple]) -> Iterator:
 class _Writer:
     folder: str
     unfinished: str
-    subfolders: int
     assemble: Assembler
     keep_existing: bool
     stop_before: StopSignal | None
@@ -138,15 +158,18 @@ class _Writer:
         # With a folder of its own, a task neither waits for nor collides with any other, or with its own retry.
         own_folder = f"{self.unfinished}/{uuid.uuid4().hex}"
         files.create_dir(own_folder, recursive=False)
-        stopped = False
-        for name, own_pieces in groupby(pieces, key=itemgetter(0)):
+        stopped, made = False, {path}
+        for (name, subfolder), own_pieces in groupby(pieces, key=itemgetter(0, 1)):
             stopped = stopped or (self.stop_before is not None and self.stop_before(name))
             if stopped:
                 yield name, STOPPED, None, None
             elif "/" in name or "\0" in name or name in ("", ".", ".."):
                 yield name, FAILED, "not a plain file name", None
             else:
-                place = f"{path}/{zlib.crc32(name.encode()) % self.subfolders}" if self.subfolders > 1 else path
+                place = path if subfolder is None else f"{path}/{subfolder}"
+                if place not in made:
+                    files.create_dir(place)
+                    made.add(place)
                 yield name, *self._write(files, f"{own_folder}/file", f"{place}/{name}", _all_pieces(own_pieces))
 
     def _write(self, files: FileSystem, temporary: str, target: str, pieces: Iterable) -> tuple:
@@ -163,8 +186,8 @@ class _Writer:
         return WRITTEN, None, remark
 
 
-def require_written(outcomes: DataFrame) -> None:
+def require_written(outcomes: Outcomes) -> None:
     """Raise if any file failed, for jobs whose output is of no use unless it is complete."""
-    failure = outcomes.where(outcomes.outcome == FAILED).first()
-    if failure:
+    if outcomes.failed:
+        failure = outcomes.failures().first()
         raise OSError(f"Could not write {failure.file_name}: {failure.error}")

@@ -3,11 +3,12 @@
 import logging
 import uuid
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.workspace import qualified, write_table
+from ledgerfold.workspace import measured, qualified, write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +26,8 @@ class RunRecord:
 
     def warn(self, name: str, findings: DataFrame, otherwise: str = "none") -> DataFrame:
         """Keep a table of findings, and log how many there are and where."""
-        seen = Observation()
-        kept = self.keep(name, findings.observe(seen, F.count("*").alias("rows")))
-        if found := seen.get["rows"]:
+        kept, figures = measured(findings, partial(self.keep, name), found=F.count("*"))
+        if found := figures["found"]:
             log.warning("%s: %d, listed in %s/%s", name, found, self.folder, name)
         else:
             log.info("%s: %s", name, otherwise)

@@ -3,8 +3,8 @@
 Spark's own file sources will not do for this: they pass over empty files and, unless the JVM runs in a UTF-8
 locale, over every local file with an accent in its name.
 
-A mounted folder is streamed entry by entry. Any other is fetched one level at a time, which is why `sinks.documents`
-spreads many files over subfolders.
+A mounted folder is streamed entry by entry. Any other is fetched one level at a time, which is why the jobs spread
+many files over subfolders.
 """
 
 import os
@@ -16,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.frames import flat_map, small_table
 from ledgerfold.model import ddl
-from ledgerfold.workspace import checkpoint, file_system, qualified
+from ledgerfold.workspace import file_system, qualified
 
 _ENTRIES = {"path": "string", "length": "bigint"}
 
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `length` of the files in and below a folder. Its subfolders are listed in parallel."""
+    """The `path` and `length` of the files in and below a folder, listed at each use, its subfolders in parallel."""
     folder = qualified(spark, folder)
     if file_info(folder).type != FileType.Directory:
         raise NotADirectoryError(f"{folder} is not a folder")
     top = flat_map(small_table(spark, ddl(_ENTRIES), [(folder, None)]), partial(_expand, recursive=False), _ENTRIES)
-    spread = top.repartition(spark.sparkContext.defaultParallelism)
-    return checkpoint(flat_map(spread, partial(_expand, recursive=True), _ENTRIES).dropna())
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    return flat_map(spread, partial(_expand, recursive=True), _ENTRIES).dropna()
 
 
 def file_info(path: str) -> FileInfo:

@@ -18,7 +18,7 @@ from ledgerfold.operators.skew import filter_tiles
 from ledgerfold.sources.folders import file_info, files_in
 from ledgerfold.sources.stored_file import StorageFault, open_stored
 from ledgerfold.sources.xlsx import NULL_TEXTS, sheet_rows
-from ledgerfold.workspace import qualified, work_table
+from ledgerfold.workspace import checkpoint, measured, qualified, work_table
 
 BYTES_PER_SHARE = 1 << 19
 MAX_SHARES = 12
@@ -54,7 +54,7 @@ def identified_by_name(files: DataFrame) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of the workbooks in and below a folder, whose file names start with their ID."""
-    return identified_by_name(files_in(spark, folder))
+    return checkpoint(identified_by_name(files_in(spark, folder)))
 
 
 def list_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
@@ -85,9 +85,10 @@ def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS
         )
     )
     cells = decoded.where(F.col("part") == "cells").select(*model.CELL_ROWS)
-    half_read = log.where(F.col("error").isNotNull() & (F.col("n_rows") > 0)).select("workbook_id")
-    if not half_read.isEmpty():
-        cells = filter_tiles(cells, half_read, keep=False)
+    half_read = F.col("error").isNotNull() & (F.col("n_rows") > 0)
+    log, found = measured(log, half_read=F.count_if(half_read))
+    if found["half_read"]:
+        cells = filter_tiles(cells, log.where(half_read).select("workbook_id"), keep=False)
     return DecodedWorkbooks(cells, log.select(*FILE_LOG))
 
 

@@ -42,13 +42,13 @@ def export_workbooks(stored_files: DataFrame, folder: str) -> None:
     """Write the `content` of stored workbooks to a folder, each under its `file_name` as far as that is safe.
 
     A name loses its slashes and control characters, keeps only its end if it is too long, and is made to start with
-    the workbook's ID.
+    the workbook's ID. Each task fills a subfolder of its own.
     """
     number = F.col("workbook_id").cast("string")
     safe = F.right(F.regexp_replace(or_empty("file_name"), r"[/\\\p{Cc}]", "_"), F.lit(MAX_NAME_CHARS))
     name = F.when(F.regexp_extract(safe, "^-?[0-9]+", 0) == number, safe).otherwise(F.concat_ws("_", number, safe))
     pieces = stored_files.select(name.alias("file_name"), F.col("content").alias("piece"))
-    require_written(write_documents(pieces, [], folder, n_files=stored_files.count()))
+    require_written(write_documents(pieces, [], folder, subfolder=F.spark_partition_id()))
 
 
 def replay_rows(rows: DataFrame, job: MaintainedStore, batches: int = BATCHES) -> None:

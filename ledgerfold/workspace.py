@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +46,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **figures: Column
+) -> tuple[DataFrame, dict]:
+    """`keep(rows)`, and aggregates of the rows that are taken while it stores them, with no pass of their own."""
+    seen = Observation()
+    kept = keep(rows.observe(seen, *[figure.alias(name) for name, figure in figures.items()]))
+    return kept, seen.get
+
+
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table, and return it as read back."""
     rows.write.partitionBy(*partition_by).parquet(folder)

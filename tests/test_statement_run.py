@@ -195,7 +195,7 @@ def test_a_passing_storage_fault_is_retried(spark, tmp_path):
 
     pieces = small_table(spark, "file_name string, piece string", [("a", "x")])
     outcomes = documents.write_documents(pieces, [], str(tmp_path / "out"), throttled_once)
-    assert tuples(outcomes, "outcome") == [("written",)] and (tmp_path / "out" / "a").read_text() == "x"
+    assert tuples(outcomes.files, "outcome") == [("written",)] and (tmp_path / "out" / "a").read_text() == "x"
 
 
 def test_the_resumed_yearly_run_ends_with_the_files_of_an_unbroken_one(spark, odd_dir):
@@ -245,7 +245,7 @@ def test_input_that_breaks_off_quietly_gives_no_short_file(spark, tmp_path, monk
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     pieces = small_table(spark, "file_name string, piece string", [(name, "x") for name in ("../a", "..", "b\0", "c")])
     outcomes = documents.write_documents(pieces, [], str(tmp_path / "out"))
-    assert tuples(outcomes.where("outcome = 'written'"), "file_name") == [("c",)]
+    assert tuples(outcomes.files.where("outcome = 'written'"), "file_name") == [("c",)]
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["c", "out"]
 
 
