@@ -11,20 +11,21 @@ context is spread over all shards. Nothing is broadcast but a few discounts: blo
 entries they need.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import bounds_of, steps, word_hashes
 from ledgerfold.llm.blocks import Blocks, carried_columns, document_blocks, in_turn, values_at
 from ledgerfold.llm.parcels import PARCELS, Distinct, Records, Route, gather, pack
-from ledgerfold.llm.tables import stored, stored_for_now
+from ledgerfold.llm.tables import stored, stored_for_now, write_step
 
 # Counts above this one are taken as reliable and not discounted.
 RELIABLE = 5
@@ -85,7 +86,10 @@ class Spectrum:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """For each order from 1 up, a table of n-grams with their `count` and, below the top, log10 `backoff` weight."""
+    """For each order from 1 up, a table of n-grams with their `count` and, below the top, their `backoff` weight.
+
+    Weights are computed in double precision and kept as single-precision log10 values, like those of an ARPA file.
+    """
 
     vocabulary: Blocks
     tables: Sequence[Blocks]
@@ -112,6 +116,22 @@ class KatzModel:
             weighted = [_with_backoff(counted[:n], spectra[:n]) for n in range(2, order + 1)]
         return cls(corpus.vocabulary, [*weighted, counted[-1]], spectra)
 
+    def save(self, folder: str) -> None:
+        """Copy the model from the shared folder to a new one, from which `load` reads it."""
+        parts = [self.vocabulary, *self.tables]
+        for n, part in enumerate(parts):
+            write_step(part.table, f"{folder}/order-{n}")
+        layout = {"routes": [astuple(part.route) for part in parts], "spectra": list(map(astuple, self.spectra))}
+        self.vocabulary.table.sparkSession.range(1).select(F.lit(json.dumps(layout))).write.text(f"{folder}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        layout = json.loads(spark.read.text(f"{folder}/layout").first().value)
+        vocabulary, *tables = (
+            Blocks(spark.read.parquet(f"{folder}/order-{n}"), Route(*route)) for n, route in enumerate(layout["routes"])
+        )
+        return cls(vocabulary, tables, [Spectrum(total, tuple(with_count)) for total, with_count in layout["spectra"]])
+
     def score(self, corpus: Corpus) -> DataFrame:
         """For each row: `doc_id`, `trains`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 

@@ -77,9 +77,10 @@ def test_odd_rows_in_many_blocks_score_as_in_the_textbook(spark, tiny_blocks):
     assert_scores(KatzModel.fit(corpus, (1, 1, 1)).score(corpus), rows, training, (1, 1, 1))
 
 
-def test_the_probabilities_of_all_texts_add_up_to_one(spark):
+def test_a_saved_model_s_probabilities_of_all_texts_add_up_to_one(spark, tmp_path):
     training = ["", "", "a", "a", "a", "b", "b", "a b", "a b", "b a", "a a"] * 7 + ["b b", "a b a"]
-    model = KatzModel.fit(Corpus.of(table(spark, enumerate(training))), (1, 1, 1, 2))
+    KatzModel.fit(Corpus.of(table(spark, enumerate(training))), (1, 1, 1, 2)).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     texts, longest = [""], [""]
     for _ in range(9):
         longest = [f"{text} {word}" for text in longest for word in ("a", "b", "unknown")]
