@@ -3,7 +3,8 @@
 One suffix array of a whole corpus would shuffle every byte a hundred times. Instead:
 
 1. Texts are cut into overlapping segments such that equal windows of `min_length` bytes have equal anchors.
-2. Anchors are counted. A segment whose anchor occurs once cannot share a window, and stays where it is.
+2. Anchors are counted. A segment whose anchor occurs once cannot share a window, and stays where it is. Each block
+   of documents passes on the others once, with a list of their places.
 3. The distinct remaining segments are partitioned by anchor. An anchor with too many is split by cutting its segments
    again with longer seeds; in the last step the seed is the window itself, so no anchor stays crowded.
 4. Each task sorts the suffixes of its segments and scans the common-prefix intervals for maximal repeats.
@@ -19,7 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import bounds_of, opens_run, owners, steps
@@ -32,10 +33,13 @@ from ledgerfold.llm.tables import stored, stored_for_now
 MIN_LENGTH = 100
 # The most distinct segments under one anchor, and about the number in one suffix array.
 BUCKET_SEGMENTS = 2048
-SEGMENTS_PER_BATCH = 1 << 15
+SEGMENTS_PER_BATCH = 1 << 17
 LAST_RANK = 2**63 - 1
 
-_PLACES = "anchor long, segment binary, start long, doc_id long, row long, address long, frequent boolean"
+_SEGMENTS = (
+    "anchor long, segment binary, shift long, address long, frequent boolean, "
+    "places array<struct<rank: long, row: long, start: long, doc_id: long>>"
+)
 _MEMBERS = (
     "anchor long, digest long, offset long, length long, is_whole boolean, n_occurrences long, own_row long, "
     "own_start long, first_doc_id long, first_row long, first_start long"
@@ -48,10 +52,11 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
     The occurrences of one repeat have the same `repeat_id`, and name the earliest as `first_doc_id` and `first_start`.
     """
-    with _occurrences(docs, min_length) as (_, found):
-        repeat_id = F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id")
-        columns = repeat_id, "n_occurrences", "first_doc_id", "first_start", "doc_id", "start", "length"
-        return stored(found.select(*columns), "repeats")
+    repeat_id = F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id")
+    columns = repeat_id, "n_occurrences", "first_doc_id", "first_start", "doc_id", "start", "length"
+    with document_blocks(docs, F.col("doc_id").cast("long")) as (blocks, lengths):
+        with _repeats_in_segments(blocks, lengths["text"], min_length) as found:
+            return stored(_occurrences(found, F.col("places")).select(*columns), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -61,30 +66,35 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     character that a cut has split becomes U+FFFD. Null IDs come after all others, and rows with the same ID in the
     order in which they are read. A text shorter than `min_length` stays as it is.
     """
-    with _occurrences(docs, min_length) as (blocks, found):
-        is_first = (F.col("row") == F.col("first_row")) & (F.col("start") == F.col("first_start"))
-        # In the later copies of a segment, the repeat that is the whole segment covers all that are nested in it.
-        removed = found.where(~is_first & (F.col("is_whole") | F.col("in_first_copy")))
-        by_block = removed.select("address", "row", "start", "length").groupBy("address")
-        paired = blocks.table.select("address", "parcel").groupBy("address").cogroup(by_block)
+    is_first = (F.col("row") == F.col("first_row")) & (F.col("start") == F.col("first_start"))
+    has_first_copy = (F.col("first.row") == F.col("own_row")) & (F.col("first.start") == F.col("own_start"))
+    # In the later copies of a segment, the repeat that is the whole segment covers all that are nested in it.
+    uncovered = F.when(F.col("is_whole"), F.col("places")).when(has_first_copy, F.slice("places", 1, 1))
+    with document_blocks(docs, F.col("doc_id").cast("long")) as (blocks, lengths):
+        with _repeats_in_segments(blocks, lengths["text"], min_length) as found:
+            later = _occurrences(found, uncovered).where(~is_first)
+            removed = stored(later.select("address", "row", "start", "length"), "later-occurrences")
+        paired = blocks.table.select("address", "parcel").groupBy("address").cogroup(removed.groupBy("address"))
         cut = stored(paired.applyInArrow(_cut, _CUT), "cut-texts")
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _occurrences(found: DataFrame, places: Column) -> DataFrame:
+    placed = found.withColumn("places", places).select("*", F.inline("places"))
+    return placed.withColumn("start", F.col("start") + F.col("shift") + F.col("offset"))
+
+
 @contextmanager
-def _occurrences(docs: DataFrame, window: int) -> Iterator[tuple[Blocks, DataFrame]]:
-    """The documents' blocks and the occurrences of all repeats in them, both of use within the `with` block only."""
+def _repeats_in_segments(blocks: Blocks, n_bytes: int, window: int) -> Iterator[DataFrame]:
+    """Each block's segments beside each repeat in them, as a table that can be read within the `with` block only."""
     seed, *longer_seeds = max(min(window // 3, 32), 1), window - window // 8, window
-    with document_blocks(docs, F.col("doc_id").cast("long")) as (blocks, lengths):
-        route = Route.for_records(docs.sparkSession, 2 * lengths["text"] // (window - seed + 2))
-        counts = blocks.pool(partial(_anchors, window=window, seed=seed), route, np.add)
-        select = partial(_shared_segments, window=window, seed=seed, route=route)
-        with stored_for_now(_with_digest(blocks.map(select, _PLACES, counts)), "segments") as shared:
-            places = _uncrowded(shared, window, longer_seeds)
-            with stored_for_now(_members(places, window), "repeat-members") as members:
-                in_first_copy = (F.col("row") == F.col("own_row")) & (F.col("start") == F.col("own_start"))
-                found = places.join(members, ["anchor", "digest"]).withColumn("in_first_copy", in_first_copy)
-                yield blocks, found.withColumn("start", F.col("start") + F.col("offset"))
+    route = Route.for_records(blocks.table.sparkSession, 2 * n_bytes // (window - seed + 2))
+    counts = blocks.pool(partial(_anchors, window=window, seed=seed), route, np.add)
+    select = partial(_shared_segments, window=window, seed=seed, route=route)
+    with stored_for_now(_described(blocks.map(select, _SEGMENTS, counts)), "segments") as shared:
+        uncrowded, every = _split_crowds(shared, window, longer_seeds)
+        with stored_for_now(_members(uncrowded, window), "repeat-members") as members:
+            yield every.join(members, ["anchor", "digest"])
 
 
 def _anchors(block: Records, window: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,16 +108,22 @@ def _shared_segments(
     starts, ends, anchors, owner = segments(block["text"], block["bounds"], window, seed)
     counts = in_turn(replies, {"key": anchors}, route)["value"]
     doc_ids = carried_columns(block)["doc_id"]
+    ranks = doc_ids.fill_null(LAST_RANK).to_numpy()
     for chosen in _batches_of(np.flatnonzero(counts > 1)):
+        coded = _slices(block["text"], starts[chosen], ends[chosen]).dictionary_encode()
+        chosen = chosen[np.lexsort((ranks[owner[chosen]], coded.indices.to_numpy()))]
+        first_places, doc = bounds_of(np.bincount(coded.indices.to_numpy())), owner[chosen]
+        fields = ranks[doc], block["row"][doc], starts[chosen] - block["bounds"][doc], doc_ids.take(doc)
+        places = pa.StructArray.from_arrays(fields, ["rank", "row", "start", "doc_id"])
+        heads = chosen[first_places[:-1]]
         yield pa.record_batch(
             {
-                "anchor": anchors[chosen],
-                "segment": _slices(block["text"], starts[chosen], ends[chosen]),
-                "start": starts[chosen] - block["bounds"][owner[chosen]],
-                "doc_id": doc_ids.take(owner[chosen]),
-                "row": block["row"][owner[chosen]],
-                "address": np.full(len(chosen), address),
-                "frequent": counts[chosen] > BUCKET_SEGMENTS,
+                "anchor": anchors[heads],
+                "segment": coded.dictionary,
+                "shift": np.zeros_like(heads),
+                "address": np.full(len(heads), address),
+                "frequent": counts[heads] > BUCKET_SEGMENTS,
+                "places": pa.ListArray.from_arrays(first_places.astype(np.int32), places),
             }
         )
 
@@ -122,24 +138,31 @@ def _slices(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return texts_of(rows[inside], bounds_of(ends - starts))
 
 
-def _with_digest(places: DataFrame) -> DataFrame:
-    """The digest names a segment among the few with its anchor."""
-    return places.withColumn("digest", F.xxhash64("segment"))
+def _digest() -> Column:
+    """Names a segment among the few with its anchor."""
+    return F.xxhash64("segment").alias("digest")
 
 
-def _uncrowded(places: DataFrame, window: int, longer_seeds: list[int]) -> DataFrame:
-    """The same windows, in segments of which no anchor has more than `BUCKET_SEGMENTS` distinct ones."""
-    settled = []
+def _described(segment_rows: DataFrame) -> DataFrame:
+    """A row's `places` come earliest first, and its segment starts `shift` bytes after each."""
+    first = F.col("places")[0]
+    return segment_rows.select("*", _digest(), first.withField("start", first.start + F.col("shift")).alias("first"))
+
+
+def _split_crowds(rows: DataFrame, window: int, longer_seeds: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Segments with the same windows but at most `BUCKET_SEGMENTS` distinct ones to an anchor, and all ever cut."""
+    settled, every = [], rows
     for seed in longer_seeds:
-        frequent = places.where("frequent")
+        frequent = rows.where("frequent")
         sizes = frequent.select("anchor", "digest").distinct().groupBy("anchor").count()
         crowded = stored(sizes.where(F.col("count") > BUCKET_SEGMENTS), "crowded-anchors")
         if crowded.isEmpty():
             break
-        settled += places.where(~F.col("frequent")), frequent.join(crowded, "anchor", "left_anti")
-        recut = frequent.join(crowded, "anchor", "left_semi").drop("digest")
-        places = stored(_with_digest(recut.mapInArrow(partial(_recut, window=window, seed=seed), _PLACES)), "segments")
-    return reduce(DataFrame.unionByName, settled, places)
+        settled += rows.where(~F.col("frequent")), frequent.join(crowded, "anchor", "left_anti")
+        crowds = frequent.join(crowded, "anchor", "left_semi").drop("digest", "first")
+        rows = stored(_described(crowds.mapInArrow(partial(_recut, window=window, seed=seed), _SEGMENTS)), "segments")
+        every = every.unionByName(rows)
+    return reduce(DataFrame.unionByName, settled, rows), every
 
 
 def _recut(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -151,21 +174,29 @@ def _recut(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> Iterato
             own = {
                 "anchor": anchors[chosen],
                 "segment": _slices(text, starts[chosen], ends[chosen]),
-                "start": parents["start"].to_numpy() + starts[chosen] - bounds[owner[chosen]],
+                "shift": parents["shift"].to_numpy() + starts[chosen] - bounds[owner[chosen]],
             }
             yield pa.record_batch(parents | own)
 
 
-def _members(places: DataFrame, window: int) -> DataFrame:
-    """For each distinct segment, the repeats that occur in it. Each task reduces its copies of a segment to one."""
-    earliest = F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_RANK)).alias("rank"), "row", "start", "doc_id"))
-    distinct = places.groupBy("anchor", "digest", "segment").agg(F.count("*").alias("copies"), earliest.alias("first"))
-    buckets = distinct.select("anchor", "digest", "segment", "copies", "first.*").repartition("anchor")
+def _members(segment_rows: DataFrame, window: int) -> DataFrame:
+    """For each distinct segment, the repeats that occur in it.
+
+    The copies of a segment are reduced to one where its anchor is dealt to; for frequent anchors, also before that.
+    """
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "segment").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_among(some, window) for some in _whole_buckets(batches))
 
-    return buckets.sortWithinPartitions("anchor").mapInArrow(scan, _MEMBERS)
+    rare, frequent = (
+        segment_rows.where(chosen).select("anchor", "segment", F.size("places.row").alias("copies"), "first")
+        for chosen in (~F.col("frequent"), F.col("frequent"))
+    )
+    distinct = reduced(rare.union(reduced(frequent)).repartition("anchor")).sortWithinPartitions("anchor")
+    return distinct.select("anchor", "segment", _digest(), "copies", "first.*").mapInArrow(scan, _MEMBERS)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

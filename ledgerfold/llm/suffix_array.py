@@ -26,7 +26,7 @@ def segments(text: np.ndarray, bounds: np.ndarray, window: int, seed: int) -> tu
             least, span = np.minimum(least[:-step], least[step:]), span + step
         runs = np.flatnonzero(opens_run(least))
         places = least[runs] & PLACE_MASK
-        found.append(np.stack([first + runs, first + places, hashes[places]]))
+        found.append(np.stack([first + runs, first + places, hashes[places] + seed]))
     found = np.concatenate(found, axis=1)
     runs, places, anchors = found[:, opens_run(found[1])]
     owner = np.searchsorted(bounds, places, side="right") - 1
