@@ -1,12 +1,15 @@
 """NumPy steps that tasks apply to a whole block of documents at once. Hashes and keys are `int64` throughout."""
 
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Hashing words takes fifteen times their bytes, so it is done for about this much text at a time.
+HASHED_BYTES = 1 << 18
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -91,6 +94,12 @@ def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of the texts between `bounds`, with A to Z lower-cased, and the number of words per text."""
+    cuts = [*np.flatnonzero(opens_run(bounds[:-1] // HASHED_BYTES)), len(bounds) - 1]
+    found = [_word_hashes(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in pairwise(cuts)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]

@@ -12,7 +12,11 @@ from ledgerfold.workspace import file_system, new_folder
 
 log = logging.getLogger(__name__)
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is written: its table replaces its shuffle files, and tasks are handed no more text than two blocks.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 # Rows can be megabytes long, so the size of a row group is watched from its first row on.
 TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 FILTER_WORDS = 1 << 20
@@ -40,14 +44,17 @@ def stored_for_now(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def write_step(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a new table and read it back. The shuffle files behind it are freed at once, as it replaces them."""
+    """Write a new table under `STEP_SETTINGS`, on which no result depends, and read it back."""
     spark = rows.sparkSession
-    setting = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    # What another thread's step has already set is left for that step to restore.
+    replaced = {name: old for name, new in STEP_SETTINGS.items() if (old := spark.conf.get(name)) != new}
+    for name in replaced:
+        spark.conf.set(name, STEP_SETTINGS[name])
     try:
         rows.write.options(**TABLE_OPTIONS).parquet(folder)
     finally:
-        spark.conf.set(FREE_SHUFFLES, setting)
+        for name, old in replaced.items():
+            spark.conf.set(name, old)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
