@@ -11,7 +11,8 @@ One suffix array of a whole corpus would shuffle every byte a hundred times. Ins
 5. A join with the places of the segments gives every occurrence of every repeat.
 
 Hashes only decide what is compared with what. Repeats are found on the bytes, and none is missed. They are maximal
-within segments, so a long passage comes out as a chain of overlapping repeats.
+within segments, so a long passage is found as a chain of overlapping repeats. That is enough to cut it; to list it,
+`passages` grows the chain into one group.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from ledgerfold.llm.arrays import bounds_of, opens_run, owners, steps
 from ledgerfold.llm.batches import bytes_of, texts_of
 from ledgerfold.llm.blocks import Blocks, carried_columns, document_blocks, in_turn
 from ledgerfold.llm.parcels import Records, Route, unpack
+from ledgerfold.llm.passages import grow_repeats
 from ledgerfold.llm.suffix_array import enhanced_suffix_array, maximal_intervals, segments, substrings
 from ledgerfold.llm.tables import stored, stored_for_now
 
@@ -48,15 +50,18 @@ _CUT = "doc_id long, n_bytes long, kept_bytes binary, spans array<struct<start:
 
 
 def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Every occurrence of every repeat: `doc_id`, `start` and `length` in UTF-8 bytes, and `n_occurrences`.
+    """Maximal repeats with all their occurrences: `doc_id`, `start` and `length` in UTF-8 bytes, and `n_occurrences`.
 
-    The occurrences of one repeat have the same `repeat_id`, and name the earliest as `first_doc_id` and `first_start`.
+    No repeat can grow by a byte on either side without losing an occurrence, and each repeated string of `min_length`
+    bytes lies in one that occurs just as often. The occurrences of one repeat have the same `repeat_id`, and name the
+    earliest as `first_doc_id` and `first_start`. Null texts are empty; IDs are ordered as in `remove_repeats`.
     """
-    repeat_id = F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id")
-    columns = repeat_id, "n_occurrences", "first_doc_id", "first_start", "doc_id", "start", "length"
+    columns = "n_occurrences", "first_doc_id", "first_start", "doc_id", "start", "length"
     with document_blocks(docs, F.col("doc_id").cast("long")) as (blocks, lengths):
         with _repeats_in_segments(blocks, lengths["text"], min_length) as found:
-            return stored(_occurrences(found, F.col("places")).select(*columns), "repeats")
+            pieces = _occurrences(found, F.col("places")).select("address", "row", "first_row", *columns)
+            grown = grow_repeats(pieces, blocks)
+    return grown.select(F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id"), *columns)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

@@ -73,6 +73,57 @@ def test_a_group_has_all_occurrences_of_its_string(spark):
         assert n_occurrences == sum(len(re.findall(b"(?=%s)" % string, text)) for text in texts.values())
 
 
+def grown_by_brute_force(texts: dict, places: list, length: int) -> tuple:
+    """The length and the places of the longest string that surrounds all the given places."""
+
+    def agree(offset):
+        found = {texts[n][start + offset : start + offset + 1] if start + offset >= 0 else b"" for n, start in places}
+        return len(found) == 1 and found != {b""}
+
+    first = 0
+    while agree(first - 1):
+        first -= 1
+    while agree(length):
+        length += 1
+    return length - first, tuple(sorted((n, start + first) for n, start in places))
+
+
+def assert_maximal(spark, rows, window):
+    texts, windows, groups = {n: (text or "").encode() for n, text in rows}, defaultdict(list), defaultdict(list)
+    for n, text in texts.items():
+        for start in range(len(text) - window + 1):
+            windows[text[start : start + window]].append((n, start))
+    listed = repeats.maximal_repeats(table(spark, rows), window)
+    for repeat_id, length, *place in tuples(listed, "repeat_id", "length", "doc_id", "start"):
+        groups[repeat_id, length].append(tuple(place))
+    found = {(length, tuple(sorted(places))) for (_, length), places in groups.items()}
+    assert found >= {grown_by_brute_force(texts, places, window) for places in windows.values() if len(places) > 1}
+    for length, places in found:
+        string = texts[places[0][0]][places[0][1] :][:length]
+        everywhere = [(n, start) for n, start in windows[string[:window]] if texts[n].startswith(string, start)]
+        assert grown_by_brute_force(texts, everywhere, length) == (length, places)
+    return found
+
+
+def test_a_long_passage_is_one_group_even_if_a_part_of_it_occurs_elsewhere(spark, tiny_blocks):
+    quoted = prose("quoted", 120)
+    passage = f"{prose('head', 50)} {quoted} {prose('tail', 50)}"
+    rows = [(1, f"({passage})"), (2, passage), (3, f"<{quoted}>"), (4, f"[[{passage}]"), (5, None), (6, "é" * 130)]
+    found = assert_maximal(spark, rows, 100)
+    assert (len(passage.encode()), ((1, 1), (2, 0), (4, 2))) in found
+    assert sum(places[0][0] == 1 for _, places in found) == 2
+
+
+def test_groups_are_maximal_over_two_letters(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_SEGMENTS", 40)
+    chance = random.Random(5)
+    assert_maximal(spark, [(n, "".join(chance.choices("a\0", k=chance.randrange(60)))) for n in range(200)], 13)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert not assert_maximal(spark, [], 100)
+
+
 def test_the_stack_scan_finds_exactly_the_maximal_repeats():
     text = b"xabcyabcwabcyzab"
     data, starts = np.frombuffer(text, np.uint8), np.arange(len(text))
