@@ -133,6 +133,17 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats():
     assert found == {b"ab": [1, 5, 9, 14], b"abc": [1, 5, 9], b"abcy": [1, 9]}
 
 
+def test_the_later_occurrences_of_the_groups_are_just_the_bytes_that_are_cut(spark, sample_dir):
+    groups = repeats.maximal_repeats(queries.read_table(spark, sample_dir, "documents"))
+    later = groups.where("doc_id != first_doc_id OR start != first_start")
+    cut = cut_by_brute_force(sample_rows(sample_dir), 100)
+    covered = {doc_id: bytearray(size) for doc_id, size, _, _ in cut}
+    for doc_id, start, length in tuples(later, "doc_id", "start", "length"):
+        covered[doc_id][start : start + length] = b"\1" * length
+    for doc_id, _, spans, _ in cut:
+        assert spans == tuple((run.start(), len(run[0])) for run in re.finditer(b"\1+", covered[doc_id]))
+
+
 def test_the_query(spark, sample_dir):
     wanted = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
