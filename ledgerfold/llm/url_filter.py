@@ -1,12 +1,14 @@
 """Allow or block URLs by hand-written site rules and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among unwanted pages. Those with enough support and
-confidence become rules, which are matched through an inverted index. Everything runs in the JVM.
+FP-growth finds the combinations of URL tokens that are frequent among unwanted pages; those of long URLs are grown
+token by token through joins. Combinations with enough support and confidence become rules, which are matched through an
+inverted index. Everything runs in the JVM.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -36,18 +38,17 @@ class SiteRule:
 class Mining:
     """A rule needs `min_examples` unwanted URLs, `min_support` of all examples, and `min_confidence`.
 
-    FP-growth lists every subset of a frequent basket, so one long, often repeated URL would never end. It therefore
-    combines the `vocabulary` most telling tokens, and of these the `basket_size` best of each URL. Support and
-    confidence are then counted on whole URLs. At most `max_examples` labelled URLs are used.
+    FP-growth lists every subset of a frequent basket, so one long, often repeated URL would never end. Baskets of more
+    than `basket_size` tokens are therefore counted by joins; the rules are the same for any `basket_size`. All labelled
+    URLs are used, unless `max_examples` asks for a sample.
     """
 
     min_support: float = 0.001
     min_examples: int = 10
     min_confidence: float = 0.8
     max_rule_tokens: int = 3
-    vocabulary: int = 4096
     basket_size: int = 10
-    max_examples: int = 1_000_000
+    max_examples: int | None = None
 
 
 def url_parts(url: Column | str) -> dict[str, Column]:
@@ -70,15 +71,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Blocking rules from rows with a `url` and a boolean `unwanted`. Rows without a label are ignored.
 
     A rule has its sorted `items`, the rarest of them as `index_token`, its `support` as a count, and its `confidence`.
-    A rule that only narrows another is left out. A basket has a fixed number of subsets (175 by default), so there are
-    at most that many rules divided by `min_support`, which is what allows them to be broadcast.
+    Every token set that meets `mining` is a rule, unless it only narrows another.
     """
-    # Numbered, so that the repeats of a URL are sampled one by one.
-    numbered = labelled.select("url", "unwanted", F.monotonically_increasing_id().alias("row"))
-    sample = bounded_sample(stored(numbered.dropna(subset="unwanted"), "labelled-urls"), mining.max_examples)
-    examples = stored(sample.select(url_tokens("url").alias("tokens"), "unwanted").hint("rebalance"), "url-examples")
+    examples = _examples(labelled, mining)
     needed = max(mining.min_examples, math.ceil(mining.min_support * examples.count()))
-    counted = _matches(examples, _frequent_combinations(examples, needed, mining)).groupBy("items", "index_token").agg(
+    counted = _matches(examples, _candidates(examples, needed, mining)).groupBy("items", "index_token").agg(
         F.count_if("unwanted").alias("support"), F.avg(F.col("unwanted").cast("int")).alias("confidence")
     )
     strong = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
@@ -87,29 +84,102 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     return rules.join(narrowing.select(F.col("tokens").alias("items")), "items", "left_anti")
 
 
-def _frequent_combinations(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """The token sets that at least `needed` unwanted URLs share."""
-    tokens = examples.select(F.explode("tokens").alias("token"), "unwanted").groupBy("token").agg(
-        F.count_if("unwanted").alias("support"), F.count("*").alias("urls")
-    )
-    frequent = tokens.where(F.col("support") >= needed)
-    telling = frequent.orderBy(F.col("urls") / F.col("support"), "token").limit(mining.vocabulary).collect()
-    if not telling:
-        return examples.select(F.col("tokens").alias("items"), F.lit("").alias("index_token")).limit(0)
-    best_first = F.split(F.lit(" ".join(row.token for row in telling)), " ")
-    rarest_first = F.split(F.lit(" ".join(row.token for row in sorted(telling, key=lambda row: row.urls))), " ")
-    basket = F.slice(F.array_intersect(best_first, "tokens"), 1, mining.basket_size)
-    baskets = examples.where("unwanted").select(basket.alias("items"))
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / baskets.count()).fit(baskets).freqItemsets
-    combinations = itemsets.where(F.size("items") <= mining.max_rule_tokens).select(
-        F.sort_array("items").alias("items"), F.array_intersect(rarest_first, "items")[0].alias("index_token")
-    )
-    return stored(combinations, "url-combinations")
+def _examples(labelled: DataFrame, mining: Mining) -> DataFrame:
+    """Each labelled URL's `tokens`, its label and a `row` number."""
+    urls, row = labelled.select("url", "unwanted").dropna(subset="unwanted"), F.monotonically_increasing_id()
+    if mining.max_examples is not None:
+        # Numbered, so that the repeats of a URL are sampled one by one.
+        urls = bounded_sample(stored(urls.withColumn("row", row), "labelled-urls"), mining.max_examples)
+    examples = urls.select(url_tokens("url").alias("tokens"), "unwanted").hint("rebalance")
+    return stored(examples.withColumn("row", row), "url-examples")
+
+
+def _label_counts() -> tuple[Column, Column]:
+    return F.count_if("unwanted").alias("support"), F.count_if(~F.col("unwanted")).alias("clean")
+
+
+def _is_sure(mining: Mining) -> Column:
+    return F.col("support") / (F.col("support") + F.col("clean")) >= mining.min_confidence
+
+
+def _candidates(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Token sets that at least `needed` unwanted URLs share, with their `index_token`. Every rule is among them.
+
+    A URL's basket holds all its frequent tokens but those that are rules by themselves. A longer rule either occurs in
+    a long unwanted basket or has all its support in short ones, so the two searches together miss none.
+    """
+    postings = examples.select("row", "unwanted", F.explode("tokens").alias("token"))
+    frequent = stored(postings.groupBy("token").agg(*_label_counts()).where(F.col("support") >= needed), "url-tokens")
+    weak = postings.join(frequent.where(~_is_sure(mining)), "token", "left_semi").groupBy("row", "unwanted")
+    baskets = stored(weak.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("row"), "url-baskets")
+    found = [
+        frequent.where(_is_sure(mining)).select(F.array("token").alias("items")),
+        *_sets_of_short_baskets(baskets, needed, mining),
+        *_sets_of_long_baskets(baskets, needed, mining),
+    ]
+    members = reduce(DataFrame.union, found).withColumn("token", F.explode("items")).join(frequent, "token")
+    rarest = F.min_by("token", F.struct(F.col("support") + F.col("clean"), "token"))
+    return stored(members.groupBy("items").agg(rarest.alias("index_token")), "url-combinations")
+
+
+def _sets_of_short_baskets(baskets: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
+    """The sets of two or more tokens that are frequent in the short unwanted baskets alone."""
+    short = baskets.where(F.col("unwanted") & (F.size("tokens") <= mining.basket_size))
+    if (count := short.count()) >= needed:
+        itemsets = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count).fit(short).freqItemsets
+        yield itemsets.where(F.size("items").between(2, mining.max_rule_tokens)).select(F.sort_array("items"))
+
+
+def _sets_of_long_baskets(baskets: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
+    """For each size from two up, the rules that occur in a long unwanted basket, counted over all baskets.
+
+    Equal baskets are worked on once, with a weight. A set is grown only while it is frequent and not yet a rule.
+    """
+    is_long = F.col("unwanted") & (F.size("tokens") > mining.basket_size)
+    if baskets.where(is_long).isEmpty():
+        return
+
+    def frequent(held: DataFrame) -> DataFrame:
+        sums = held.groupBy("items").agg(*(F.sum(name).alias(name) for name in ("support", "clean", "long")))
+        return sums.where((F.col("support") >= needed) & (F.col("long") > 0)).drop("long")
+
+    weighted = baskets.groupBy("tokens").agg(*_label_counts(), F.count_if(is_long).alias("long"))
+    weighted = stored(weighted.withColumn("basket", F.monotonically_increasing_id()), "url-weighted-baskets")
+    held = weighted.withColumn("items", F.explode(F.transform("tokens", lambda token: F.array(token)))).drop("tokens")
+    growing = stored(frequent(held), "url-1-sets")
+    for size in range(2, mining.max_rule_tokens + 1):
+        held = _extended(stored(held.join(growing, "items", "left_semi"), "url-held-sets"))
+        counted = stored(_without_idle_tokens(frequent(held), growing), f"url-{size}-sets")
+        yield counted.where(_is_sure(mining)).select("items")
+        growing = counted.where(~_is_sure(mining))
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Within each basket, the union of every two sorted sets that differ only in their last token."""
+    stemmed, last = held.withColumn("stem", F.slice("items", 1, F.size("items") - 1)), F.element_at("items", -1)
+    pairs = stemmed.join(stemmed.select("basket", "stem", last.alias("token")), ["basket", "stem"])
+    unions = pairs.where(last < F.col("token")).withColumn("items", F.concat("items", F.array("token")))
+    return unions.select(held.columns)
+
+
+def _without_idle_tokens(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that, less any one of their tokens, are among the `shorter` ones and match more clean URLs.
+
+    A token that keeps no clean URL out of a set keeps none out of a larger one. A rule with that set would be at least
+    as sure without the token, so it would only narrow another.
+    """
+    subsets = sets.withColumn("subset", F.explode(F.transform("items", lambda token: F.array_remove("items", token))))
+    wider = subsets.join(shorter.select(F.col("items").alias("subset"), F.col("clean").alias("subset_clean")), "subset")
+    useful = wider.groupBy(sets.columns).agg(F.count_if(F.col("subset_clean") > F.col("clean")).alias("useful"))
+    return useful.where(F.col("useful") == F.size("items")).drop("useful")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row beside each rule whose items are all among its `tokens`. Only a rule's rarest token leads to it."""
-    postings = rows.withColumn("index_token", F.explode("tokens")).join(F.broadcast(rules), "index_token")
+    """Each row beside each rule whose items are all among its `tokens`. Only a rule's rarest token leads to it.
+
+    The number of rules has no fixed bound, so it is left to Spark to broadcast them when they are few.
+    """
+    postings = rows.withColumn("index_token", F.explode("tokens")).join(rules, "index_token")
     return postings.where(F.size(F.array_except("items", "tokens")) == 0)
 
 

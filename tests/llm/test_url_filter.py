@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -25,6 +26,24 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     return rows
 
 
+def brute_force_rules(rows: list[tuple[str, bool]], max_rule_tokens: int = 3) -> list[tuple]:
+    """The most general token sets with 10 unwanted URLs and a confidence of 0.8, from a count of every combination."""
+    seen, unwanted = Counter(), Counter()
+    for url, label in rows:
+        parts = zip(("host", "path", "query"), urlsplit(url)[1:4])
+        tokens = sorted({f"{name}:{word}" for name, part in parts for word in re.findall(r"\w+", part)})
+        subsets = [subset for size in range(1, max_rule_tokens + 1) for subset in combinations(tokens, size)]
+        seen.update(subsets)
+        unwanted.update(subsets if label else [])
+    strong = {items for items, count in unwanted.items() if count >= 10 and count / seen[items] >= 0.8}
+    general = [items for items in strong if all(strong.isdisjoint(combinations(items, n)) for n in range(len(items)))]
+    return sorted((list(items), unwanted[items], unwanted[items] / seen[items]) for items in general)
+
+
+def listed(rules) -> list[tuple]:
+    return sorted((list(items), *figures) for items, *figures in tuples(rules, "items", "support", "confidence"))
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     return mine_rules(table(spark, [*made_up_urls(1, 2000), (None, True), ("http://wiki.test/", None)], LABELLED))
@@ -57,6 +76,53 @@ def test_a_long_url_in_a_third_of_the_rows_does_not_explode_the_mining(spark):
     assert tuples(judge_urls(table(spark, [(1, long)], PAGES), rules), "verdict") == [("block",)]
 
 
+def test_a_rule_may_need_the_weakest_token_of_a_long_url(spark):
+    # Made-up URLs: the promotion is unwanted only on a host that is mostly clean.
+    promotion = "test/promo?a&b&c&d&e&f&g&h&i&j"
+    urls = [f"http://hot.{promotion}", f"http://other.{promotion}", "http://hot.test/news"]
+    rows = [(urls[0], True)] * 100 + [(urls[1], False)] * 100 + [(urls[2], False)] * 1000
+    rules = mine_rules(table(spark, rows, LABELLED))
+    assert (["host:hot", "path:promo"], 100, 1.0) in listed(rules)
+    assert listed(rules) == brute_force_rules(rows)
+    judged = judge_urls(table(spark, enumerate(urls), PAGES), rules)
+    assert sorted(tuples(judged, "page_id", "verdict")) == [(0, "block"), (1, "allow"), (2, "allow")]
+
+
+def test_thousands_of_surer_tokens_do_not_hide_a_rule(spark):
+    # Made-up URLs: 4,200 words that are rules by themselves, and two that are one only together.
+    sure = ["http://spam.invalid/" + "/".join(f"w{n}x{place}" for place in range(7)) for n in range(600)]
+    weak = [("http://hot.test/promo", True), ("http://hot.test/news", False), ("http://x.test/promo", False)]
+    rows = [*((url, True) for url in sure), *weak] * 10
+    found = listed(mine_rules(table(spark, rows, LABELLED)))
+    assert (["host:hot", "path:promo"], 10, 1.0) in found
+    assert found == brute_force_rules(rows)
+
+
+@pytest.mark.parametrize("mining", [Mining(), Mining(basket_size=0), Mining(max_rule_tokens=4)])
+def test_short_and_long_urls_add_up_to_the_rules_of_brute_force(spark, mining):
+    # Made-up URLs of 2 to 16 words with random labels, so that many rules only just pass or fail.
+    chance, words = random.Random(6), [f"w{n}" for n in range(24)]
+    urls = ["http://x.test/" + "/".join(chance.sample(words, chance.randint(2, 16))) for _ in range(150)]
+    rows = [(url, chance.random() < 0.62) for url in chance.choices(urls, k=220)]
+    wanted = brute_force_rules(rows, mining.max_rule_tokens)
+    assert {len(items) for items, *_ in wanted} >= {2, mining.max_rule_tokens}
+    assert listed(mine_rules(table(spark, rows, LABELLED), mining)) == wanted
+
+
+def test_hundreds_of_weak_tokens_that_go_together_each_make_their_rule(spark):
+    # Made-up URLs, whose 600 path words have 36 million triples.
+    path = "/".join(f"w{n}" for n in range(600))
+    rows = [(f"http://hot.test/{path}", True), (f"http://other.test/{path}", False), ("http://hot.test/", False)] * 10
+    wanted = sorted((["host:hot", f"path:w{n}"], 10, 1.0) for n in range(600))
+    assert listed(mine_rules(table(spark, rows, LABELLED))) == wanted
+
+
+def test_every_labelled_url_is_counted(spark):
+    # One made-up URL, over a million times.
+    labelled = spark.range(1_000_001).selectExpr("'http://spam' AS url", "true AS unwanted")
+    assert listed(mine_rules(labelled)) == [(["host:spam"], 1_000_001, 1.0)]
+
+
 def test_the_longest_site_rule_decides_before_any_mined_one(spark, mined):
     expected = {
         "https://A.Example.ORG/es/É?q#f": ("a.example.org", "/es/É", "example.org/es/", "block"),
