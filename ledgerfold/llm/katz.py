@@ -96,11 +96,11 @@ class KatzModel:
     spectra: Sequence[Spectrum]
 
     @classmethod
-    def fit(cls, corpus: Corpus, min_counts: Sequence[int] = (1, 1, 2)) -> "KatzModel":
+    def fit(cls, corpus: Corpus, min_counts: Sequence[int] = (1, 1, 1)) -> "KatzModel":
         """Count every n-gram of the training documents, with one order for each entry of `min_counts`.
 
         An n-gram below its order's entry is discounted to nothing, and its mass goes to the backoff. The default is a
-        trigram model that does this to trigrams seen once, as Katz proposes.
+        trigram model that keeps every n-gram; (1, 1, 2) gives a smaller one without the trigrams seen once.
         """
         if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("min_counts must start at 1 and never fall")

@@ -77,6 +77,15 @@ def test_odd_rows_in_many_blocks_score_as_in_the_textbook(spark, tiny_blocks):
     assert_scores(KatzModel.fit(corpus, (1, 1, 1)).score(corpus), rows, training, (1, 1, 1))
 
 
+def test_trigrams_seen_once_are_kept_unless_a_cutoff_is_asked_for(spark):
+    texts = [prose(n, 40, vocabulary=20) for n in range(12)]
+    assert textbook_scores(texts, texts, (1, 1, 1)) != textbook_scores(texts, texts, (1, 1, 2))
+    rows = list(enumerate(texts))
+    corpus = Corpus.of(table(spark, rows))
+    assert_scores(KatzModel.fit(corpus).score(corpus), rows, texts, (1, 1, 1))
+    assert_scores(KatzModel.fit(corpus, (1, 1, 2)).score(corpus), rows, texts, (1, 1, 2))
+
+
 def test_a_saved_model_s_probabilities_of_all_texts_add_up_to_one(spark, tmp_path):
     training = ["", "", "a", "a", "a", "b", "b", "a b", "a b", "b a", "a a"] * 7 + ["b b", "a b a"]
     KatzModel.fit(Corpus.of(table(spark, enumerate(training))), (1, 1, 1, 2)).save(str(tmp_path))
@@ -99,6 +108,6 @@ def test_the_query_holds_out_a_fold(spark, sample_dir):
     rows, found = sample_rows(sample_dir), queries.language_model_scores(spark, sample_dir)
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
     assert {doc_id for (doc_id,) in tuples(found.where("held_out"), "doc_id")} == held_out
-    assert_scores(found, rows, [text for doc_id, text in rows if doc_id not in held_out], (1, 1, 2))
+    assert_scores(found, rows, [text for doc_id, text in rows if doc_id not in held_out], (1, 1, 1))
     score, base_score = found.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert score > base_score
