@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import small_table
 from ledgerfold.model import SHEET
-from ledgerfold.workspace import checkpoint
+from ledgerfold.workspace import partitions_as_buckets
 
 POSITION_BITS = 64
 ROW_BITS = 13
@@ -138,25 +138,20 @@ def _seeds(ends: DataFrame, columns: Sequence[str], block_bits: int) -> DataFram
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, as `row_number` would. Keys are not null, and `order` has no ties.
 
-    The rows are cut into sorted slices of about equal size and numbered within them. Only a slice's last
-    group can go on in the next slice, so one offset per slice, collected and broadcast, completes the
-    numbers. The slices come from a sample, which is why they are checkpointed before they are measured.
+    One shuffle cuts the rows into slices of about equal size, in order. The slices come from a sample, so they are
+    stored, as buckets, and numbered where they lie. Only a slice's last group can go on in the next slice, so one
+    offset per slice, collected and broadcast, completes the numbers.
     """
-    within_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
-    numbered = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("slice", F.spark_partition_id())
-        .withColumn(name, F.row_number().over(within_slice).cast("bigint"))
-    )
-    tails = sorted(numbered.groupBy("slice").agg(F.max(F.struct(*keys, name))).collect())
+    sliced = partitions_as_buckets(rows.repartitionByRange(*keys, *order), "slices", "slice")
+    sizes = sliced.groupBy("slice", *keys).agg(F.count("*").alias("offset"))
+    tails = sorted(sizes.groupBy("slice").agg(F.max(F.struct(*keys, "offset"))).collect())
     offsets, open_group, carried = [], None, 0
     for (_, (*group, size)), (next_slice, _) in pairwise(tails):
         carried = size + (carried if group == open_group else 0)
         open_group = group
         offsets.append((next_slice, *group, carried))
-    schema = numbered.select("slice", *keys, F.col(name).alias("offset")).schema
     return (
-        numbered.join(F.broadcast(small_table(rows.sparkSession, schema, offsets)), ["slice", *keys], "left")
-        .withColumn(name, F.col(name) + F.coalesce("offset", F.lit(0)))
-        .select(*rows.columns, name)
+        sliced.withColumn(name, F.row_number().over(Window.partitionBy("slice", *keys).orderBy(*order)))
+        .join(F.broadcast(small_table(rows.sparkSession, sizes.schema, offsets)), ["slice", *keys], "left")
+        .select(*rows.columns, (F.col(name) + F.coalesce("offset", F.lit(0))).alias(name))
     )

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,6 +67,25 @@ def work_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose), *partition_by)
 
 
+def partitions_as_buckets(rows: DataFrame, purpose: str, label: str) -> DataFrame:
+    """Store shuffled rows with a `label` that ascends from partition to partition. Grouping by it needs no shuffle.
+
+    Spark learns of buckets only through its catalog, so the table has an entry there until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"ledgerfold_{uuid.uuid4().hex}"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # Labels with different hashes, or some buckets would get several partitions and others none.
+    numbers = spark.range(32 * partitions, numPartitions=1)
+    labels = numbers.groupBy(F.pmod(F.hash("id"), partitions)).agg(F.min("id").alias("id"))
+    labelled = rows.withColumn(label, labels.agg(F.sort_array(F.collect_list("id"))).scalar()[F.spark_partition_id()])
+    labelled.write.bucketBy(buckets, label).saveAsTable(name, "parquet", path=new_folder(spark, purpose))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that the tail of one leaves no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

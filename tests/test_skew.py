@@ -8,7 +8,7 @@ from ledgerfold.frames import small_table
 from ledgerfold.model import HEALTH_AMOUNTS
 from ledgerfold.operators import dental, health, reports, skew
 from ledgerfold.sources.tables import read_table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 ROWS = 200_000
 
@@ -65,6 +65,23 @@ def test_number_rows_equals_row_number(as_on_a_cluster, keys):
     assert largest_partition(numbered) < 20_000 / 4
 
 
+@pytest.mark.parametrize("keys", [[], ["group"]])
+def test_number_rows_shuffles_once_and_keeps_the_slices_even(as_on_a_cluster, keys):
+    rows = as_on_a_cluster.range(20_000).selectExpr("id % 3 = 0 AS group", "md5(STRING(id)) AS text")
+    with shuffled_rows(as_on_a_cluster) as shuffles:
+        numbered = skew.number_rows(rows, keys, ["text"], "place")
+        assert len(set(tuples(numbered, *keys, "place"))) == 20_000
+    assert shuffles == [20_000]
+    assert largest_partition(numbered.where("place > 0")) < 1.5 * 20_000 / 32
+    assert not as_on_a_cluster.catalog.listTables(pattern="ledgerfold*")
+
+
+def test_numbers_do_not_depend_on_bucketed_reads(as_on_a_cluster):
+    as_on_a_cluster.conf.set("spark.sql.sources.bucketing.enabled", "false")
+    numbered = skew.number_rows(as_on_a_cluster.range(999).selectExpr("id DIV 100 AS key", "id"), ["key"], ["id"], "n")
+    assert sorted(tuples(numbered, "id", "n")) == [(n, n % 100 + 1) for n in range(999)]
+
+
 def test_one_family_with_all_rows_is_spread_and_still_elects_one_holder(as_on_a_cluster):
     amounts = dict.fromkeys(HEALTH_AMOUNTS, "CAST(1 AS DECIMAL(18,6))")
     ledger = one_sheet(
