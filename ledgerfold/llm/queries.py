@@ -1,8 +1,9 @@
 """Ready-made corpus queries over a folder that holds `documents`, `labels` and `pages` as `<table>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.collocations import Phrasing, mine_collocations
 from ledgerfold.llm.exact_dedup import find_exact_duplicates
 from ledgerfold.llm.jaccard_join import find_near_duplicates
 from ledgerfold.llm.katz import Corpus, KatzModel
@@ -13,6 +14,7 @@ from ledgerfold.llm.quality import LikelihoodRatio, judge_quality
 from ledgerfold.llm.repeats import remove_repeats
 from ledgerfold.llm.token_counts import count_tokens
 from ledgerfold.llm.tokenizer_files import tokenizer_path
+from ledgerfold.llm.toxicity import ToxicityModel
 from ledgerfold.llm.url_filter import SiteRule, judge_urls, mine_rules
 from ledgerfold.llm.warc import index_pages, read_warc, write_warc
 from ledgerfold.workspace import new_folder
@@ -30,12 +32,20 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+COMMON_PHRASES = Phrasing(min_count=30, max_words=4, fragment_percent=80)
+PHRASES_PER_LANGUAGE = 2000
+LABEL_FOLDS, HELD_OUT_LABELS = 5, 0
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's `doc_id` puts it in that fold. A row without an ID is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled `doc_id`: `unwanted` if any label calls it poor or toxic, null if its labels leave that open."""
     unwanted = (F.col("quality") == 0) | F.col("toxic").eqNullSafe(1)
@@ -75,12 +85,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a Katz trigram model of all but a seventh of them.
-
-    A document without an ID is in no fold, and so not held out.
-    """
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    corpus = Corpus.of(read_table(spark, data_dir, "documents"), trains=~held_out)
+    """Every document's log10 probability under a Katz trigram model of all but a seventh of them."""
+    corpus = Corpus.of(read_table(spark, data_dir, "documents"), trains=~in_fold(HELD_OUT_FOLD, FOLDS))
     scores = KatzModel.fit(corpus).score(corpus).withColumn("held_out", ~F.col("trains"))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -119,3 +125,16 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and byte-level BPE tokens, and whether it is longer than a model's context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), COMMON_PHRASES, PHRASES_PER_LANGUAGE)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic and its toxic passages, learned from all but a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(HELD_OUT_LABELS, LABEL_FOLDS)
+    scores = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence", "passages")

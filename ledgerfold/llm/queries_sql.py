@@ -24,3 +24,39 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_dig
        if(revisits, 'revisit', 'response') AS record_type, if(revisits, first_id, NULL) AS refers_to
 FROM ranked
 """
+
+COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+), occurrences AS (
+    SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM pieces, range(1, 5) sizes(size)
+), frequent AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), inner_phrases AS (
+    SELECT lang, words[i : j] AS words, max(f) AS longer
+    FROM frequent, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= len(frequent.words) AND j - i + 1 < len(frequent.words)
+    GROUP BY 1, 2
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM frequent LEFT JOIN inner_phrases USING (lang, words)
+    WHERE 100 * coalesce(longer, 0) < 80 * f
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN frequent head ON head.lang = c.lang AND head.words = c.words[: k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -14,27 +14,29 @@ from ledgerfold.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import edited, odd_rows, prose, table
 from tests.support import assert_same_rows, tuples
 
-pytestmark = pytest.mark.usefixtures("tokenizer_files")
-
 SCHEMAS = {
     "documents": "doc_id long, text string, source string",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
 }
+TOKENIZING_QUERIES = [corpus_pipeline.run, queries.sampled_pieces, queries.token_counts]
 QUERIES = [
-    corpus_pipeline.run,
     queries.url_verdicts,
     queries.source_mix,
     queries.language_model_scores,
     queries.repeated_passages,
-    queries.sampled_pieces,
     queries.archived_pages,
     queries.near_duplicates,
     queries.exact_duplicates,
     queries.quality_verdicts,
-    queries.token_counts,
+    queries.collocations,
+    queries.toxicity_scores,
 ]
-SQL = {queries.exact_duplicates: queries_sql.EXACT_DUPLICATES, queries.archived_pages: queries_sql.ARCHIVED_PAGES}
+SQL = {
+    queries.exact_duplicates: queries_sql.EXACT_DUPLICATES,
+    queries.archived_pages: queries_sql.ARCHIVED_PAGES,
+    queries.collocations: queries_sql.COLLOCATIONS,
+}
 
 
 def write_corpus(spark, folder, **tables):
@@ -43,10 +45,18 @@ def write_corpus(spark, folder, **tables):
     return str(folder)
 
 
-def test_empty_tables_give_empty_results(spark, tmp_path):
-    folder = write_corpus(spark, tmp_path)
+def results_on_empty_tables(spark, folder, chosen):
+    folder = write_corpus(spark, folder)
     with ThreadPoolExecutor(4) as pool:
-        assert not any(pool.map(lambda query: query(spark, folder).collect(), QUERIES))
+        return list(pool.map(lambda query: query(spark, folder).collect(), chosen))
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    assert not any(results_on_empty_tables(spark, tmp_path, QUERIES))
+
+
+def test_empty_tables_give_no_tokens(spark, tmp_path, tokenizer_files):
+    assert not any(results_on_empty_tables(spark, tmp_path, TOKENIZING_QUERIES))
 
 
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
@@ -57,6 +67,7 @@ def test_query_equals_its_sql(spark, sample_dir, query):
         assert_same_rows(query(spark, sample_dir), connection.sql(SQL[query]).to_arrow_table())
 
 
+@pytest.mark.usefixtures("tokenizer_files")
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.sampled_pieces], ids=lambda query: query.__name__)
 def test_work_per_document_reads_two_columns_and_shuffles_nothing(spark, sample_dir, capsys, query):
     query(spark, sample_dir).explain("formatted")
@@ -64,7 +75,7 @@ def test_work_per_document_reads_two_columns_and_shuffles_nothing(spark, sample_
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<doc_id:bigint,text:string>"] and "Exchange" not in plan
 
 
-def test_the_pipeline_drops_junk_and_copies_and_keeps_all_else(spark, tmp_path):
+def test_the_pipeline_drops_junk_and_copies_and_keeps_all_else(spark, tmp_path, tokenizer_files):
     sound = [(n, prose(n, 200)) for n in range(40)]
     unwanted = [
         (50, sound[1][1].replace(" ", "\n")),
