@@ -1,7 +1,9 @@
 """Mine the phrases whose words belong together: frequent n-grams, scored at their weakest cut.
 
 The corpus is read twice. The first pass finds the n-grams that may be frequent, by Misra-Gries summaries of their
-hashes. The second counts these survivors exactly, by their spelling, so no count depends on a hash.
+hashes. The second picks these survivors out with a Bloom filter of bounded size and counts them exactly, by their
+spelling, so no count depends on a hash. Beyond some thirty million survivors the filter lets rare n-grams through as
+well, which costs shuffle and changes nothing else.
 
 A text has A to Z lower-cased and is split into *pieces* at sentence punctuation and line ends, and these into words at
 spaces and tabs. Phrases lie within a piece, may overlap, and are counted per language.
@@ -17,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.frames import small_table
 from ledgerfold.llm.arrays import GOLDEN, scramble, word_hashes
 from ledgerfold.llm.batches import blocks_of, bytes_of
 from ledgerfold.llm.expressions import utf8
@@ -33,13 +34,10 @@ SCORE_SCALE = 1_000_000
 
 BLOCK_BYTES = 6 << 20
 SLICE_WORDS = 1 << 20
-# A task sums up its exact counts whenever it has gathered this many.
-COMBINED_ROWS = 1 << 20
 
 _ENDS_PIECE = byte_class(PIECE_ENDS)
 _IN_WORD = byte_class(set(range(256)) - {*PIECE_ENDS, *WORD_GAPS})
-_EMPTY_PHRASE_KEY = -1
-_COUNTS = "key long, lang binary, phrase binary, n_words long, count long"
+_COUNTS = "lang binary, phrase binary, n_words long, count long"
 
 
 @dataclass(frozen=True)
@@ -88,23 +86,21 @@ def frequent_phrases(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFr
     most_words = texts.agg(F.sum(F.shiftright(F.length("text") + 1, 1))).first()[0] or 0
     search = HeavyHitters.for_mass(spark, phrasing.min_count, most_words * phrasing.max_words)
     survivors = stored(search.survivors(texts, partial(_all_hashes, max_words=phrasing.max_words)), "survivors")
-
-    # The sieve only spares the join most of the rows that it would drop.
     sieve = spark.sparkContext.broadcast(sieve_of(survivors))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def may_survive(hashes: np.ndarray) -> np.ndarray:
+        return may_pass(sieve.value, search.keys_of(hashes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, BLOCK_BYTES):
-            yield from _Block(block).counts(phrasing.max_words, partial(may_pass, sieve.value), search.keys_of)
+            yield from _Block(block).counts(phrasing.max_words, may_survive)
 
     counts = (
-        texts.mapInArrow(lambda batches: _summed(count(batches)), _COUNTS)
-        .join(survivors.union(small_table(spark, "key long", [[_EMPTY_PHRASE_KEY]])), "key", "left_semi")
-        .groupBy("key", "lang", "phrase", "n_words")
+        texts.mapInArrow(count, _COUNTS)
+        .groupBy(F.col("lang").cast("string").alias("lang"), F.col("phrase").cast("string").alias("phrase"), "n_words")
         .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= phrasing.min_count)
-        .select(F.col("lang").cast("string"), F.col("phrase").cast("string"), "n_words", "count")
     )
-    return stored(counts, "frequent-phrases")
+    return stored(counts.where(F.col("count") >= phrasing.min_count), "frequent-phrases")
 
 
 class _Block:
@@ -134,22 +130,21 @@ class _Block:
                 hashes, last = found[-1][going], last[going] + 1
             yield np.concatenate(found)
 
-    def counts(self, max_words: int, is_wanted: Callable, keys_of: Callable) -> Iterator[pa.Table]:
+    def counts(self, max_words: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         """The wanted n-grams, spelled out and counted. A frequent one has a frequent prefix, so no other is grown."""
         for last in self._slices():
             numbers, langs = self._lang_codes[last], self._langs
             hashes, phrases = self._seeds[numbers], pa.repeat(b"", len(langs))
-            yield _counted(np.full(len(langs), _EMPTY_PHRASE_KEY), langs, phrases, 0, numbers)
+            yield _counted(langs, phrases, 0, numbers)
             for n_words in range(1, max_words + 1):
                 hashes = self._extended(hashes, last)
-                wanted = np.flatnonzero(is_wanted(keys_of(hashes)))
+                wanted = np.flatnonzero(is_wanted(hashes))
                 hashes, last = hashes[wanted], last[wanted]
                 grown = pa.array(numbers[wanted].astype(np.int64) << 32 | self._codes[last]).dictionary_encode()
                 numbers, (prefixes, words) = grown.indices.to_numpy(), np.divmod(grown.dictionary.to_numpy(), 1 << 32)
-                gap, own_hashes = b" " if n_words > 1 else b"", np.empty(len(words), np.int64)
+                langs, gap = langs.take(prefixes), b" " if n_words > 1 else b""
                 phrases = pc.binary_join_element_wise(phrases.take(prefixes), self._distinct.take(words), gap)
-                langs, own_hashes[numbers] = langs.take(prefixes), hashes
-                yield _counted(keys_of(own_hashes), langs, phrases, n_words, numbers)
+                yield _counted(langs, phrases, n_words, numbers)
                 going = np.flatnonzero(self._continues[last + 1])
                 hashes, numbers, last = hashes[going], numbers[going], last[going] + 1
 
@@ -161,9 +156,9 @@ class _Block:
         return scramble(hashes * GOLDEN + self._hashes[self._codes[last]])
 
 
-def _counted(keys: np.ndarray, langs: pa.Array, phrases: pa.Array, n_words: int, occurrences: np.ndarray) -> pa.Table:
-    counts, sizes = np.bincount(occurrences, minlength=len(keys)), np.full(len(keys), n_words)
-    return pa.table({"key": keys, "lang": langs, "phrase": phrases, "n_words": sizes, "count": counts})
+def _counted(langs: pa.Array, phrases: pa.Array, n_words: int, occurrences: np.ndarray) -> pa.RecordBatch:
+    counts, sizes = np.bincount(occurrences, minlength=len(phrases)), np.full(len(phrases), n_words)
+    return pa.record_batch({"lang": langs, "phrase": phrases, "n_words": sizes, "count": counts})
 
 
 def _all_hashes(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[np.ndarray]:
@@ -171,17 +166,6 @@ def _all_hashes(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[n
         yield from _Block(texts).hashes(max_words)
 
 
-def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """The counts of consecutive blocks added up, so that a common phrase leaves a task once or a few times."""
-    for first in tables:
-        gathered = first
-        while len(gathered) < COMBINED_ROWS and (more := next(tables, None)) is not None:
-            gathered = pa.concat_tables([gathered, more])
-        *phrase, count = gathered.column_names
-        sums = gathered.group_by(phrase, use_threads=False).aggregate([(count, "sum")])
-        yield from sums.rename_columns(gathered.column_names).to_batches()
-
-
 def _words_of_phrase(count: Column) -> Column:
     """The first `count` words of the phrase, or the last ones if it is negative."""
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), count.cast("int"))

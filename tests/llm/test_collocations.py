@@ -63,7 +63,6 @@ def corpus():
 def test_collocations_equal_brute_force(spark, monkeypatch, phrasing, top):
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(collocations, "SLICE_WORDS", 101)
-    monkeypatch.setattr(collocations, "COMBINED_ROWS", 500)
     found = mine_collocations(table(spark, corpus(), SCHEMA), phrasing, top)
     assert sorted(tuples(found)) == brute_force(corpus(), phrasing, top) != []
     assert {kind for _, kind in found.dtypes} == {"string", "bigint"}
