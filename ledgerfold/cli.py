@@ -1,4 +1,4 @@
-"""The command line: `python -m ledgerfold statements | dental-report | query`.
+"""The command line: `python -m ledgerfold statements | verify | dental-report | query`.
 
 Every option can also stand in a TOML file given with `--config`; an argument overrides the file.
 """
@@ -21,12 +21,13 @@ from ledgerfold.frames import require_columns, small_table
 from ledgerfold.jobs import report_run, workbook_runs
 from ledgerfold.jobs.ledger_runs import admit_ledgers, ledger_billing
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billing
+from ledgerfold.jobs.verification import INTACT, verify_statements
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.headers import LAYOUTS
 from ledgerfold.operators.statements import SECTION_TITLES
 from ledgerfold.plans import catalog
 from ledgerfold.session import build_session
-from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, RunSettings, Template
+from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, SUBFOLDER_LEVELS, RunSettings, Template
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sources.tables import read_ledgers
 from ledgerfold.sources.workbook_files import list_files, list_folder
@@ -42,7 +43,7 @@ _INPUT_FORMS = (("workbooks",), ("ledgers",), PLAN_KINDS)
 _CONFIGURABLE = {
     *(field.name for field in fields(RunSettings)),
     *("workbooks", "register", "ledgers", *PLAN_KINDS, "tables", "providers", "templates", "without"),
-    *("output", "local_cores", "dry_run", "resume", "stop_after"),
+    *("require_templates", "output", "local_cores", "dry_run", "resume", "stop_after"),
 }
 
 
@@ -97,13 +98,20 @@ def _parser() -> argparse.ArgumentParser:
     statements.set_defaults(command=_statements)
     statements.add_argument("--providers", metavar="TABLE", help="Parquet table of who bills each category")
     statements.add_argument("--templates", metavar="TABLE", help="Parquet table of each sponsor's PDF stationery")
+    statements.add_argument("--require-templates", action="store_true", help="fail holders whose stationery is lacking")
     statements.add_argument("--without", nargs="+", choices=PLAN_KINDS[1:], help="optional sources to leave out")
     statements.add_argument("--format", dest="statement_format", choices=STATEMENT_FORMATS)
     statements.add_argument("--ids-in-names", action=argparse.BooleanOptionalAction, help="tax IDs in file names")
+    statements.add_argument(
+        "--subfolder-levels", type=int, choices=SUBFOLDER_LEVELS, help="spread the files over levels of 256 subfolders"
+    )
     statements.add_argument("-n", "--dry-run", action="store_true", help="only load, consolidate and check")
     statements.add_argument("--resume", action="store_true", help="keep the files of a stopped run")
     statements.add_argument("--stop-after", type=float, metavar="MINUTES", help="begin no file after this time")
 
+    verify = commands.add_parser("verify", help="hold statements against their manifest", parents=[basics], **quiet)
+    verify.set_defaults(command=_verify)
+
     report = commands.add_parser("dental-report", help="write the beneficiary-by-month report", parents=[run], **quiet)
     report.set_defaults(command=_dental_report)
     report.add_argument("--format", dest="report_format", choices=REPORT_FORMATS, help="for workbook input")
@@ -225,10 +233,16 @@ def _statements(spark: SparkSession, options: Options) -> int:
         if options.keys() & PLAN_KINDS or (register := _register(spark, options)) is None:
             raise ValueError("--templates needs a folder of workbooks or ledgers with a register of their sponsors")
         templates = require_columns(spark.read.parquet(options["templates"]), model.TEMPLATES, "The template table")
-        run = run.on_stationery(billing.sponsors(register), templates)
+        run = run.on_stationery(billing.sponsors(register), templates, options.get("require_templates", False))
     return run.write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code
 
 
+def _verify(spark: SparkSession, options: Options) -> int:
+    files = verify_statements(spark, options["output"])
+    faulty = RunRecord(spark, options["output"]).warn("faulty_files", files.where(F.col("finding") != INTACT))
+    return 0 if faulty.isEmpty() else EXIT_FAILED
+
+
 def _dental_report(spark: SparkSession, options: Options) -> int:
     settings = _settings(options)
     if "ledgers" in options:

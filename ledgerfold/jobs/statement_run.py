@@ -2,21 +2,22 @@
 
 A run leaves this in its output folder:
 
-    statements/               one file per generated holder, and nothing else
+    statements/               one file per generated holder and nothing else, in subfolders if the settings say so
     statements.digest         what they were made from; a run on other input refuses this folder
-    runs/<time>/manifest      one row per holder: status, file name, pages, table rows
+    runs/<time>/manifest      one row per holder: status, file name, pages, table rows, and the file's path
+    runs/<time>/files         one row per file: whether it was written or kept, its length and its SHA-256
     runs/<time>/issues        totals that differ from their lines; they only warn
     runs/<time>/counts        one row: holders, generated, skipped, errors, issues, exit code
     runs/<time>/failures      the reason for each file that could not be written, if any
     runs/<time>/altered_text  the characters that each holder's PDF could not show as they are, if any
-    runs/<time>/withdrawn     of a reissue: the earlier files that are void
+    runs/<time>/withdrawn     of a reissue: the earlier files that are void, with their paths
 """
 
 import hashlib
 import json
 import logging
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -66,16 +67,17 @@ class StatementRun:
     def of_billing(cls, billing: Billing, providers: DataFrame, settings: RunSettings) -> "StatementRun":
         holders, lines = billing.holders_and_lines()
         plan = statements.plan_statements(records.accounts_of_lines(holders, lines), settings, clean_ids=True)
-        return cls(checkpoint(plan), lines, providers, settings)
+        return cls(plan, lines, providers, settings)
 
     @classmethod
     def of_records(cls, stored: DataFrame, providers: DataFrame, settings: RunSettings) -> "StatementRun":
         plan = statements.plan_statements(records.accounts_of_records(stored), settings)
-        return cls(checkpoint(plan), records.printed_lines_of_records(stored), providers, settings)
+        return cls(plan, records.printed_lines_of_records(stored), providers, settings)
 
-    def on_stationery(self, sponsors: DataFrame, templates: DataFrame) -> "StatementRun":
-        """This run with each PDF on the templates of its holder's sponsor."""
-        return replace(self, stationery=Stationery(sponsors, templates))
+    def on_stationery(self, sponsors: DataFrame, templates: DataFrame, required: bool = False) -> "StatementRun":
+        """This run with each PDF on the templates of its holder's sponsor, or, if they are `required`, not at all."""
+        plan = checkpoint(statements.with_sponsors(self.plan, sponsors, templates if required else None))
+        return replace(self, plan=plan, stationery=Stationery(templates, required))
 
     @property
     def due(self) -> DataFrame:
@@ -84,7 +86,7 @@ class StatementRun:
     def withdrawn_since(self, earlier: "StatementRun") -> DataFrame:
         """The manifest rows of an earlier run's files that this one does not replace: gone, renamed or not due."""
         void = earlier.due.join(self.due, ["holder_id", "file_name"], "left_anti")
-        return statements.manifest(void).withColumn("status", F.lit(statements.WITHDRAWN))
+        return statements.manifest(void, earlier.settings).withColumn("status", F.lit(statements.WITHDRAWN))
 
     def changed_since(self, earlier: "StatementRun") -> "StatementRun":
         """This run for just the unskipped holders whose name, totals or lines are not those of an earlier one."""
@@ -101,11 +103,11 @@ class StatementRun:
         are kept; otherwise they are replaced. `stop_before` can end the run early, see `write_documents`; it then
         raises `RunStopped`.
         """
-        spark, folder = self.plan.sparkSession, f"{record.output}/statements"
+        spark, folder = self.plan.sparkSession, f"{record.output}/{statements.STATEMENT_FOLDER}"
         issues, outcomes = side_by_side(
             spark,
             lambda: report_issues(validation.mismatches(self.plan), record),
-            lambda: self._write_files(folder, resume, stop_before),
+            lambda: self._write_files(folder, record, resume, stop_before),
         )
         if outcomes.stopped:
             raise RunStopped(f"Stopped with {outcomes.stopped} statements still to write in {folder}")
@@ -121,37 +123,41 @@ class StatementRun:
             plan = plan.join(failures, "file_name", "left").withColumn("status", status)
         manifest, counts = side_by_side(
             spark,
-            lambda: record.keep("manifest", statements.manifest(plan)),
+            lambda: record.keep("manifest", statements.manifest(plan, self.settings)),
             lambda: record.note("counts", statements.run_counts(plan, issues)),
         )
-        log.info("%d statements in %s", counts.generated, folder)
+        log.info("%d statements in %s, %d errors", counts.generated, folder, counts.errors)
         return RunResult(folder, manifest, counts, outcomes.files)
 
-    def _write_files(self, folder: str, resume: bool, stop_before: documents.StopSignal | None) -> documents.Outcomes:
+    def _write_files(
+        self, folder: str, record: RunRecord, resume: bool, stop_before: documents.StopSignal | None
+    ) -> documents.Outcomes:
         is_pdf, spark = self.settings.statement_format == "pdf", self.plan.sparkSession
         typesetting = as_pdf(self.settings.template, self.stationery) if is_pdf else as_text()
 
         def typeset() -> DataFrame:
-            rows = statement_tables.table_rows(self.due, self.lines, self.providers)
+            rows = statement_tables.table_rows(self.plan, self.lines, self.providers)
             return typesetting.pieces(self.due, rows, self.settings.year)
 
-        (digest, n_files), pieces = side_by_side(spark, lambda: self._fingerprint, typeset)
+        digest, pieces = side_by_side(spark, lambda: self._digest, typeset)
         documents.claim_folder(spark, folder, digest)
-        assemble, subfolder = typesetting.assemble, documents.subfolder_among(n_files)
-        return documents.write_documents(pieces, LEAF_ORDER, folder, assemble, resume, stop_before, subfolder)
+        subfolder, keep = statements.subfolder(self.settings), partial(record.keep, "files")
+        return documents.write_documents(
+            pieces, LEAF_ORDER, folder, typesetting.assemble, resume, stop_before, subfolder, keep
+        )
 
     @cached_property
-    def _fingerprint(self) -> tuple[str, int]:
-        """A digest of all that decides the files' names and content, in any order of rows, and the number of files."""
+    def _digest(self) -> str:
+        """Of all that decides the files' paths and content, in any order of rows."""
         tables = {"due": self.due.select(*_CONTENT), "providers": self.providers}
+        options = asdict(self.settings) | {"strict": None}
+        if self.stationery:
+            tables |= {"due": self.due.select(*_CONTENT, "sponsor_id"), "templates": self.stationery.templates}
+            options |= {"templates_required": self.stationery.required}
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)").alias("hash")
-        hashed = [
-            rows.select(F.lit(name).alias("table"), row_hash)
-            for name, rows in (tables | (vars(self.stationery) if self.stationery else {})).items()
-        ]
+        hashed = [rows.select(F.lit(name).alias("table"), row_hash) for name, rows in tables.items()]
         sums = sorted(reduce(DataFrame.union, hashed).groupBy("table").agg(F.count("*"), F.sum("hash")).collect())
-        described = json.dumps([asdict(self.settings) | {"strict": None}, sums], default=repr, sort_keys=True)
-        return hashlib.sha256(described.encode()).hexdigest(), sum(n for table, n, _ in sums if table == "due")
+        return hashlib.sha256(json.dumps([options, sums], default=repr, sort_keys=True).encode()).hexdigest()
 
 
 def reissue(
@@ -160,7 +166,8 @@ def reissue(
     """Write the statements that corrected health sheets change, and return their manifest with the withdrawn files.
 
     Only the holders of the replaced and of the new sheets are consolidated. That needs IDs in the file names, since
-    otherwise a name depends on all other holders.
+    otherwise a name depends on all other holders. With the settings of the earlier run, each new file has the path of
+    the one that it replaces, and each withdrawn row the path at which the earlier run left its file.
     """
     if not settings.ids_in_names:
         raise ValueError("Statements can be reissued only with IDs in their file names")

@@ -10,6 +10,7 @@ from ledgerfold.functions.text import printed_cell
 from ledgerfold.model import PRINTED_CATEGORIES
 from ledgerfold.operators.statements import (
     FRAME_ROWS,
+    GENERATED,
     SUMMARY,
     SUMMARY_ORDER,
     line_count,
@@ -17,6 +18,7 @@ from ledgerfold.operators.statements import (
     section_total,
     sum_over_pages,
 )
+from ledgerfold.workspace import work_table
 
 # The fixed wording of the tables.
 SUMMARY_HEADING = ("NOME DO CONVÊNIO", "C N P J / C P F", "VALOR")
@@ -102,10 +104,22 @@ def leaf_count(rows_per_leaf: int) -> Column:
     return sum_over_pages(lambda n_rows: _leaf_of(n_rows, rows_per_leaf))
 
 
-def table_rows(accounts: DataFrame, lines: DataFrame, providers: DataFrame) -> DataFrame:
-    """The rows of the tables of all sections. `leaves` keeps those whose section has a page."""
-    summaries = summary_rows(accounts, providers).withColumn("section", F.lit(SUMMARY))
-    return summaries.unionByName(frame_rows(accounts, providers)).unionByName(line_rows(lines))
+def table_rows(planned: DataFrame, lines: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows of all tables of the statements that are to be generated, and no others."""
+    due = planned.where(F.col("status") == GENERATED)
+    summaries = summary_rows(due, providers).withColumn("section", F.lit(SUMMARY))
+    return summaries.unionByName(frame_rows(due, providers)).unionByName(line_rows(_lines_on_pages(planned, lines)))
+
+
+def _lines_on_pages(planned: DataFrame, lines: DataFrame) -> DataFrame:
+    """Few categories have lines but no page. Stored, their list has a known size, and spares the lines a shuffle."""
+
+    def lacks_page(category: str) -> Column:
+        return (line_count(category) > 0) & ((F.col("status") != GENERATED) | (section_total(category) <= 0))
+
+    categories = F.array_compact(F.array(*[F.when(lacks_page(category), category) for category in PRINTED_CATEGORIES]))
+    pageless = work_table(planned.select("holder_id", F.explode(categories).alias("category")), "pageless-categories")
+    return lines.join(pageless, pageless.columns, "left_anti")
 
 
 def leaves(due: DataFrame, rows: DataFrame, row_text: Column, year: int, rows_per_leaf: int) -> DataFrame:
@@ -123,7 +137,7 @@ def leaves(due: DataFrame, rows: DataFrame, row_text: Column, year: int, rows_pe
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "text")))["text"], "").alias("table"))
     )
     return (
-        pages(due, year, "file_name")
+        pages(due, year, *[column for column in ("file_name", "lot") if column in due.columns])
         .withColumn("n_leaves", _leaf_of(F.col("n_rows"), rows_per_leaf))
         .withColumn("leaf_no", F.explode(F.sequence(F.lit(1), "n_leaves")))
         .join(tables, leaf)

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.tax_ids import shown_id
-from ledgerfold.functions.text import WHITE_SPACE_CLASS, or_empty
-from ledgerfold.model import CATEGORIES, PRINTED_CATEGORIES
-from ledgerfold.operators.skew import salt_of, with_group_values
+from ledgerfold.functions.text import WHITE_SPACE_CLASS, joined, or_empty
+from ledgerfold.model import CATEGORIES, HOLDER_SPONSORS, PRINTED_CATEGORIES
+from ledgerfold.operators.skew import number_rows, salt_of, splittable, with_group_values
 from ledgerfold.settings import RunSettings
-from ledgerfold.workspace import checkpoint
+from ledgerfold.workspace import checkpoint, measured
 
 SUMMARY = "summary"
 SECTIONS = (SUMMARY, *PRINTED_CATEGORIES)
@@ -32,6 +32,7 @@ SECTION_TITLES = {
 }
 UNNAMED_HOLDER = "Titular"
 
+STATEMENT_FOLDER = "statements"
 HEADER_NAME_WIDTH = 50
 MAX_FILE_NAME_BYTES = 255
 # A table's heading row and total row.
@@ -40,6 +41,7 @@ FRAME_ROWS = 2
 GENERATED = "generated"
 SKIPPED = "skipped"
 NO_PAGES = "error_no_pages"
+NO_TEMPLATE = "error_no_template"
 WRITE_ERROR = "error_write"
 WITHDRAWN = "withdrawn"
 
@@ -123,11 +125,24 @@ def _yield_plain_names(named: DataFrame, gets_file: Column) -> DataFrame:
         named = others.unionByName(displaced.withColumn("file_name", F.col("name_with_id")))
 
 
+def _numbered_apart(named: DataFrame, gets_file: Column) -> DataFrame:
+    """Of holders who would share a file, the first by ID keeps its name; the others get .2, .3 before the extension."""
+    clashes = gets_file & (F.col("claims") > 1)
+    with_turn = F.regexp_replace("file_name", r"(?s)^(.*?)(\.[^.]*|)\z", joined("$1.", F.col("turn"), "$2"))
+    while True:
+        claimed, found = measured(_with_claims(named, "file_name", gets_file), clashes=F.count_if(clashes))
+        if not found["clashes"]:
+            return claimed
+        in_turn = number_rows(claimed.where(clashes), ["file_name"], ["holder_id"], "turn")
+        renamed = in_turn.withColumn("file_name", F.when(F.col("turn") > 1, with_turn).otherwise(F.col("file_name")))
+        named = claimed.where(~clashes).unionByName(renamed.drop("turn")).drop("claims")
+
+
 def plan_statements(accounts: DataFrame, settings: RunSettings, clean_ids: bool = False) -> DataFrame:
-    """Add each account's `file_name`, its `page_list`, and the `status` it will have unless writing fails.
+    """Store each account with its `file_name`, its `page_list`, and the `status` it will have unless writing fails.
 
-    Statements that would share a file are not written at all. That can happen if accounts bring an `own_file_name`,
-    or if IDs differ in punctuation only, which `clean_ids` rules out.
+    No two statements share a file. Their names can clash if accounts bring an `own_file_name`, or if IDs differ in
+    punctuation only, which `clean_ids` rules out.
     """
     has_own_names, is_due = "own_file_name" in accounts.columns, F.col("status").isNull()
     accounts = accounts.withColumn("status", _obstacle())
@@ -137,11 +152,29 @@ def plan_statements(accounts: DataFrame, settings: RunSettings, clean_ids: bool
         named = _yield_plain_names(with_file_names(checkpoint(accounts), settings, is_due), is_due)
     if has_own_names:
         named = named.withColumn("file_name", F.coalesce("own_file_name", "file_name"))
-    unwritable = F.octet_length("file_name") > MAX_FILE_NAME_BYTES
-    if has_own_names or not clean_ids:
-        named, unwritable = _with_claims(named, "file_name", is_due), unwritable | (F.col("claims") > 1)
-    status = F.coalesce("status", F.when(unwritable, WRITE_ERROR).otherwise(GENERATED))
-    return named.withColumn("status", status).select(*accounts.columns, "file_name", page_list().alias("page_list"))
+    named = named.select(*accounts.columns, "file_name", page_list().alias("page_list"))
+    named = _numbered_apart(named, is_due) if has_own_names or not clean_ids else checkpoint(named)
+    is_too_long = F.octet_length("file_name") > MAX_FILE_NAME_BYTES
+    status = F.coalesce("status", F.when(is_too_long, WRITE_ERROR).otherwise(GENERATED))
+    return named.withColumn("status", status).drop("claims")
+
+
+def with_sponsors(planned: DataFrame, sponsors: DataFrame, required_templates: DataFrame | None = None) -> DataFrame:
+    """Add each holder's `sponsor_id`. Given templates, a statement is not made unless all its pages have theirs."""
+    sponsored = planned.join(sponsors.select(*HOLDER_SPONSORS), "holder_id", "left")
+    if required_templates is None:
+        return sponsored
+    printed = required_templates.where(F.col("section").isin(*SECTIONS))
+    stocked = printed.groupBy("sponsor_id").agg(F.collect_set("section").alias("stocked"))
+    lacking = F.array_except("page_list.section", F.coalesce("stocked", F.array()))
+    status = F.when((F.col("status") == GENERATED) & (F.size(lacking) > 0), NO_TEMPLATE).otherwise(F.col("status"))
+    return sponsored.join(splittable(stocked), "sponsor_id", "left").withColumn("status", status).drop("stocked")
+
+
+def subfolder(settings: RunSettings) -> Column:
+    """Where a holder's file lies in the statement folder: a level for every two hex digits of the MD5 of their ID."""
+    levels = [F.substring(F.md5("holder_id"), 2 * level + 1, 2) for level in range(settings.subfolder_levels)]
+    return F.concat_ws("/", *levels) if levels else F.lit(None).cast("string")
 
 
 def sum_over_pages(measure: Callable[[Column], Column]) -> Column:
@@ -149,8 +182,11 @@ def sum_over_pages(measure: Callable[[Column], Column]) -> Column:
     return F.aggregate("page_list.n_rows", F.lit(0).cast("bigint"), lambda so_far, n_rows: so_far + measure(n_rows))
 
 
-def manifest(planned: DataFrame) -> DataFrame:
-    """One row per planned account with its status and, if it is generated, its file and that file's size."""
+def manifest(planned: DataFrame, settings: RunSettings) -> DataFrame:
+    """One row per planned account with its status and, if it is generated, its file's name, extent and `path`.
+
+    The path starts at a run's output folder, so it stays true when that is moved, and depends on no other holder.
+    """
     generated = F.col("status") == GENERATED
     return planned.select(
         "holder_id",
@@ -160,13 +196,14 @@ def manifest(planned: DataFrame) -> DataFrame:
         F.when(generated, F.col("file_name")).alias("file_name"),
         F.when(generated, F.array_size("page_list")).otherwise(0).alias("pages"),
         F.when(generated, sum_over_pages(lambda n_rows: n_rows)).otherwise(0).alias("table_rows"),
+        F.when(generated, F.concat_ws("/", F.lit(STATEMENT_FOLDER), subfolder(settings), "file_name")).alias("path"),
     )
 
 
 def run_counts(statuses: DataFrame, issues: DataFrame) -> DataFrame:
     """One row on a run. Failed statements make the exit code 1; mismatched totals only warn."""
     status = F.col("status")
-    errors = F.count_if(status.isin(NO_PAGES, WRITE_ERROR))
+    errors = F.count_if(status.isin(NO_PAGES, NO_TEMPLATE, WRITE_ERROR))
     n_issues = F.count("category")
     both = statuses.select("status").unionByName(issues.select("category"), allowMissingColumns=True)
     return both.agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.jobs.ledger_runs import ledger_billing
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, reissue, report_issues
+from ledgerfold.jobs.verification import verify_statements
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators import ledger_sheets, records, statement_tables, statements, validation
 from ledgerfold.operators.intake import OK
@@ -21,13 +22,15 @@ from ledgerfold.workspace import checkpoint, new_folder
 
 OCTOBER_ONLY = RunSettings(year=2026, sheets=("OUT 2025",), ids_in_names=False)
 
+_REPRINT_COLUMNS = ("holder_id", "status", "file_name", "pages", "table_rows")
+
 
 def _stored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.accounts_of_records(read_table(spark, data_dir, "prior_records"))
 
 
-def _yearly_run(spark: SparkSession, data_dir: str) -> StatementRun:
-    return StatementRun.of_billing(read_billing(spark, data_dir), read_table(spark, data_dir, "providers"), THIS_YEAR)
+def _yearly_run(spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR) -> StatementRun:
+    return StatementRun.of_billing(read_billing(spark, data_dir), read_table(spark, data_dir, "providers"), settings)
 
 
 def _reprint_run(spark: SparkSession, data_dir: str, settings: RunSettings) -> StatementRun:
@@ -83,29 +86,41 @@ def statement_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprint_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write last year's statements again from the stored records; returns the manifest."""
     result = _reprint_run(spark, data_dir, LAST_YEAR).write(new_record(spark, "statement-run"))
-    return result.manifest.drop("holder_name", "grand_total")
+    return result.manifest.select(*_REPRINT_COLUMNS)
 
 
 def typeset_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write last year's statements as PDF on their sponsors' stationery; returns the manifest, with the paper used."""
+    """Write last year's statements as PDF on their sponsors' stationery; returns the manifest, with the paper used.
+
+    A holder without a sponsor, or whose sponsor lacks the template of one of their pages, gets 'error_no_template'.
+    """
     stationery = (read_table(spark, data_dir, table) for table in ("record_sponsors", "statement_templates"))
-    run = _reprint_run(spark, data_dir, replace(LAST_YEAR, statement_format="pdf")).on_stationery(*stationery)
+    run = _reprint_run(spark, data_dir, replace(LAST_YEAR, statement_format="pdf"))
+    run = run.on_stationery(*stationery, required=True)
     result = run.write(new_record(spark, "statement-run"))
     paper = run.due.select("holder_id", statement_tables.leaf_count(statement_pdf.ROWS_PER_LEAF).alias("pdf_pages"))
-    printed = F.when(F.col("status") == statements.GENERATED, F.col("pdf_pages")).otherwise(0)
-    return result.manifest.join(paper, "holder_id", "left").withColumn("pdf_pages", printed)
+    printed = F.when(F.col("status") == statements.GENERATED, F.col("pdf_pages")).otherwise(0).cast("int")
+    return result.manifest.join(paper, "holder_id", "left").select(*_REPRINT_COLUMNS, printed.alias("pdf_pages"))
 
 
 def annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly run from the ledgers to one statement file per holder; returns the manifest."""
-    return _yearly_run(spark, data_dir).write(new_record(spark, "statement-run")).manifest
+    return _yearly_run(spark, data_dir).write(new_record(spark, "statement-run")).manifest.drop("path")
+
+
+def verify_statement_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the yearly statements to subfolders, then read every file back and hold it against the stored manifest."""
+    record = new_record(spark, "statement-run")
+    _yearly_run(spark, data_dir, replace(THIS_YEAR, subfolder_levels=1)).write(record)
+    return verify_statements(spark, record.output)
 
 
 def statements_for_chosen_sheets(spark: SparkSession, data_dir: str, settings: RunSettings = OCTOBER_ONLY) -> DataFrame:
     """A run over some health and dental sheets only, without the annual ledger; returns the manifest."""
     record = new_record(spark, "statement-run")
     billing = ledger_billing(read_ledgers(spark, data_dir, "health", "dental"), settings, record)
-    return StatementRun.of_billing(billing, read_table(spark, data_dir, "providers"), settings).write(record).manifest
+    run = StatementRun.of_billing(billing, read_table(spark, data_dir, "providers"), settings)
+    return run.write(record).manifest.drop("path")
 
 
 def check_ledger_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +158,11 @@ def reissue_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     with the status 'withdrawn'.
     """
     corrections, providers = read_table(spark, data_dir, "health_reissues"), read_table(spark, data_dir, "providers")
-    return reissue(read_billing(spark, data_dir), corrections, providers, THIS_YEAR, new_record(spark, "statement-run"))
+    record = new_record(spark, "statement-run")
+    return reissue(read_billing(spark, data_dir), corrections, providers, THIS_YEAR, record).drop("path")
 
 
 def statement_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on how the yearly run would end, without writing it."""
-    plan = checkpoint(statements.plan_statements(read_billing(spark, data_dir).accounts(), THIS_YEAR, clean_ids=True))
+    plan = statements.plan_statements(read_billing(spark, data_dir).accounts(), THIS_YEAR, clean_ids=True)
     return statements.run_counts(plan, validation.mismatches(plan))

@@ -134,8 +134,32 @@ STATEMENT_FILE_NAMES = f"""
 
 REPRINT_STATEMENTS = query(STORED_RECORDS, manifest(2024), "SELECT * EXCLUDE (holder_name, grand_total) FROM manifest")
 
+TYPESET_STATEMENT_PDFS = query(
+    STORED_RECORDS,
+    manifest(2024),
+    """
+    sections AS (
+        SELECT holder_id, category AS section, n + 2 AS n_rows FROM printed WHERE has_page
+        UNION ALL SELECT holder_id, 'summary', pages + 1 FROM sized WHERE grand_total > 0
+    ), papers AS (
+        SELECT holder_id, count(t.section) = count(*) AS is_stocked, sum(ceil(n_rows / 20)) AS leaves
+        FROM sections LEFT JOIN record_sponsors USING (holder_id)
+        LEFT JOIN statement_templates t USING (sponsor_id, section)
+        GROUP BY holder_id
+    )""",
+    """
+    SELECT holder_id, if(status = 'generated' AND NOT is_stocked, 'error_no_template', status) AS status,
+        if(is_made, regexp_replace(file_name, 'txt$', 'pdf'), NULL) AS file_name, if(is_made, pages, 0) AS pages,
+        if(is_made, table_rows, 0) AS table_rows, if(is_made, leaves, 0)::INT AS pdf_pages
+    FROM (SELECT *, status = 'generated' AND is_stocked AS is_made FROM manifest LEFT JOIN papers USING (holder_id))""",
+)
+
 ANNUAL_STATEMENTS = query(consolidated(), manifest(2025), "SELECT * FROM manifest")
 
+VERIFY_STATEMENT_FOLDER = f"""
+    SELECT holder_id, 'statements/' || left(md5(holder_id), 2) || '/' || file_name AS path, 'intact' AS finding
+    FROM ({ANNUAL_STATEMENTS}) WHERE status = 'generated'"""
+
 STATEMENTS_FOR_CHOSEN_SHEETS = query(
     consolidated(
         "(FROM health_ledger WHERE sheet = 'OUT 2025')",

@@ -228,13 +228,13 @@ def manifest(year: int, ids_in_names: bool = True) -> str:
         SELECT holder_id, long_stem FROM stems WHERE needs_id
         UNION SELECT s.holder_id, s.long_stem FROM stems s JOIN with_id ON s.stem = with_id.long_stem
     ), named AS (
-        SELECT *, coalesce(long_stem, stem) || '_IR{year}.txt' AS file_name,
-            count(long_stem) OVER (PARTITION BY long_stem) > 1 AS is_shared
+        SELECT *, count(long_stem) OVER (PARTITION BY long_stem ORDER BY holder_id) AS turn,
+            coalesce(long_stem, stem) || '_IR{year}' || if(turn > 1, '.' || turn, '') || '.txt' AS file_name
         FROM sized LEFT JOIN with_id USING (holder_id)
     ), manifest AS (
         SELECT holder_id, holder_name, grand_total,
             CASE WHEN grand_total <= 0 AND n_lines = 0 THEN 'skipped' WHEN n.pages = 0 THEN 'error_no_pages'
-                WHEN strlen(n.file_name) > 255 OR is_shared THEN 'error_write' ELSE 'generated' END AS status,
+                WHEN strlen(n.file_name) > 255 THEN 'error_write' ELSE 'generated' END AS status,
             if(status = 'generated', n.file_name, NULL) AS file_name,
             if(status = 'generated', n.pages, 0)::INT AS pages,
             if(status = 'generated', n.table_rows, 0)::BIGINT AS table_rows

@@ -38,7 +38,7 @@ def statements_from_workbooks(
         new_folder(spark, "statement-run"),
         settings,
         templates=templates,
-    ).manifest
+    ).manifest.drop("path")
 
 
 def statement_pdfs_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 STATEMENT_FORMATS = ("txt", "pdf")
 REPORT_FORMATS = ("csv", "xlsx")
+SUBFOLDER_LEVELS = range(4)
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,15 @@ class RunSettings:
 
     `sheets`, if given, replaces every workbook's own sheet list. A workbook with neither is expected to
     have the twelve monthly sheets of `year`. A `strict` run ends at a rejected workbook, having written nothing
-    but the reason.
+    but the reason. Statements lie in one folder, however many they are, unless `subfolder_levels` puts so many levels
+    of 256 subfolders between.
     """
 
     year: int
     sheets: tuple[str, ...] | None = None
     strict: bool = False
     ids_in_names: bool = True
+    subfolder_levels: int = 0
     statement_format: str = "txt"
     report_format: str = "csv"
     template: Template = Template()
@@ -45,6 +48,8 @@ class RunSettings:
         repeated = [sheet for sheet, times in Counter(self.sheets).items() if times > 1]
         if repeated:
             raise ValueError(f"Sheets listed twice would be billed twice: {', '.join(repeated)}")
+        if self.subfolder_levels not in SUBFOLDER_LEVELS:
+            raise ValueError(f"There can be 0 to {SUBFOLDER_LEVELS[-1]} levels of subfolders")
         if self.statement_format not in STATEMENT_FORMATS:
             raise ValueError(f"The statement format must be one of {', '.join(STATEMENT_FORMATS)}")
         if self.report_format not in REPORT_FORMATS:

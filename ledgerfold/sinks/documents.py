@@ -7,11 +7,13 @@ run again just replaces its files with equal ones.
 """
 
 import errno
+import hashlib
+import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -22,36 +24,36 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import map_rows
 from ledgerfold.sources.folders import files_in
-from ledgerfold.workspace import file_system, measured, qualified
+from ledgerfold.workspace import checkpoint, file_system, measured, qualified
 
 WRITTEN = "written"
 KEPT = "kept"
 FAILED = "failed"
 STOPPED = "stopped"
 
-FILES_PER_FOLDER = 100_000
-
 # Writes a file from its pieces, and may return a remark on it.
 Assembler = Callable[[Iterable, BinaryIO], str | None]
 StopSignal = Callable[[str], bool]
 
-_OUTCOMES = {"file_name": "string", "outcome": "string", "error": "string", "remark": "string"}
+OUTCOMES = {
+    **dict.fromkeys(("file_name", "outcome", "error", "remark"), "string"),
+    "length": "bigint",
+    "sha256": "string",
+}
+
+_NO_CONTENT = (None, None, None)
 _BUFFER_BYTES = 1 << 16
 # What is wrong with one file's name or place. Any other fault is the storage's, and may pass.
 _LASTING_FAULTS = {errno.EISDIR, errno.ENAMETOOLONG, errno.EILSEQ, errno.EINVAL, errno.EACCES, errno.EPERM}
 
 
-class UnusableContent(ValueError):
-    """An assembler cannot make a file of its pieces."""
-
-
 class FolderInUse(ValueError):
     """A folder holds files that were made from other input."""
 
 
 @dataclass(frozen=True)
 class Outcomes:
-    """Each file's `outcome`, `error` and `remark`, and how many files `failed`, were `stopped` or `remarked` on."""
+    """A row of `OUTCOMES` for each file, and how many `failed`, were `stopped` or `remarked` on."""
 
     files: DataFrame
     failed: int
@@ -62,12 +64,6 @@ class Outcomes:
         return self.files.where(F.col("outcome") == FAILED)
 
 
-def subfolder_among(n_files: int) -> Column | None:
-    """If the files are too many for one folder, the numbered subfolder that the CRC-32 of each `file_name` picks."""
-    subfolders = -(-n_files // FILES_PER_FOLDER)
-    return F.crc32("file_name") % subfolders if subfolders > 1 else None
-
-
 def claim_folder(spark: SparkSession, folder: str, digest: str) -> None:
     """Reserve a folder for the files of the input with this digest, or raise if it has served for any other.
 
@@ -102,25 +98,28 @@ def write_documents(
     keep_existing: bool = False,
     stop_before: StopSignal | None = None,
     subfolder: Column | None = None,
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> Outcomes:
-    """Write the `piece` values of each `file_name`, in `order`, to the folder or a numbered `subfolder` of it.
+    """Write the `piece` values of each `file_name`, in `order`, to the folder or a `subfolder`; `keep` the outcomes.
+
+    Without an order, each file has a single piece and nothing is shuffled. If pieces have a `lot`, its files go to one
+    task, and each begins with the lot's pieces that have no file name: what they have in common travels only once.
 
-    Without an order, each file has a single piece and nothing is shuffled. A file that can never be written is
-    `FAILED`, with its `error`, and the others go on; a fault of the storage fails the task, to be retried.
-    `stop_before` is asked about each file name on the executors; from its first yes on, that task's files are
-    `STOPPED`.
+    A file that can never be written is `FAILED`, with its `error`, and the others go on; a fault of the storage fails
+    the task, to be retried. `stop_before` is asked about each file name on the executors; from its first yes on, that
+    task's files are `STOPPED`.
     """
     folder = qualified(pieces.sparkSession, folder)
     files, path = file_system(folder)
     unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
     writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
-    placed = pieces.withColumn("subfolder", F.lit(subfolder).cast("bigint"))
-    outcomes = map_rows(_in_writing_order(placed, order), writer.write_all, _OUTCOMES)
+    placed = pieces.withColumn("subfolder", F.lit(subfolder).cast("string"))
+    outcomes = map_rows(_in_writing_order(placed, order), writer.write_all, OUTCOMES)
     failed, stopped = (F.count_if(F.col("outcome") == outcome) for outcome in (FAILED, STOPPED))
     files.create_dir(path)
     files.create_dir(unfinished)
     try:
-        outcomes, tally = measured(outcomes, failed=failed, stopped=stopped, remarked=F.count("remark"))
+        outcomes, tally = measured(outcomes, keep, failed=failed, stopped=stopped, remarked=F.count("remark"))
         return Outcomes(outcomes, **tally)
     finally:
         with suppress(OSError):
@@ -131,8 +130,9 @@ def _in_writing_order(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each file's name and pieces together in one task, with the last piece marked."""
     if not order:
         return pieces.select("file_name", "subfolder", "piece", F.lit(True).alias("is_last"))
-    is_last = F.lead("file_name").over(Window.partitionBy("file_name").orderBy(*order)).isNull()
-    marked = pieces.withColumn("is_last", is_last).sortWithinPartitions("file_name", *order)
+    file = ["lot", "file_name"] if "lot" in pieces.columns else ["file_name"]
+    is_last = F.lead(F.lit(True)).over(Window.partitionBy(*file).orderBy(*order)).isNull()
+    marked = pieces.repartition(file[0]).withColumn("is_last", is_last).sortWithinPartitions(*file, *order)
     return marked.select("file_name", "subfolder", "piece", "is_last")
 
 
@@ -145,6 +145,24 @@ def _all_pieces(rows: Iterable[tuple]) -> Iterator:
         raise EOFError("The input ended within a file")
 
 
+class _Tally(io.RawIOBase):
+    """Passes bytes on to a file, and takes their length and SHA-256."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._length, self._digest = file, 0, hashlib.sha256()
+
+    def write(self, content: bytes) -> int:
+        self._digest.update(content)
+        self._length += len(content)
+        return self._file.write(content)
+
+    def tell(self) -> int:
+        return self._length
+
+    def filled(self, assemble: Assembler, pieces: Iterable) -> tuple[str | None, int, str]:
+        return assemble(pieces, self), self._length, self._digest.hexdigest()
+
+
 @dataclass(frozen=True)
 class _Writer:
     folder: str
@@ -158,32 +176,34 @@ class _Writer:
         # With a folder of its own, a task neither waits for nor collides with any other, or with its own retry.
         own_folder = f"{self.unfinished}/{uuid.uuid4().hex}"
         files.create_dir(own_folder, recursive=False)
-        stopped, made = False, {path}
-        for (name, subfolder), own_pieces in groupby(pieces, key=itemgetter(0, 1)):
-            stopped = stopped or (self.stop_before is not None and self.stop_before(name))
-            if stopped:
-                yield name, STOPPED, None, None
+        stopped, made, common = False, {path}, []
+        for (name, subfolder), rows in groupby(pieces, key=itemgetter(0, 1)):
+            if name is None:
+                common = list(_all_pieces(rows))
+            elif stopped := stopped or (self.stop_before is not None and self.stop_before(name)):
+                yield name, STOPPED, None, *_NO_CONTENT
             elif "/" in name or "\0" in name or name in ("", ".", ".."):
-                yield name, FAILED, "not a plain file name", None
+                yield name, FAILED, "not a plain file name", *_NO_CONTENT
             else:
-                place = path if subfolder is None else f"{path}/{subfolder}"
+                place = f"{path}/{subfolder}" if subfolder else path
                 if place not in made:
                     files.create_dir(place)
                     made.add(place)
-                yield name, *self._write(files, f"{own_folder}/file", f"{place}/{name}", _all_pieces(own_pieces))
+                own_pieces = chain(common, _all_pieces(rows))
+                yield name, *self._write(files, f"{own_folder}/file", f"{place}/{name}", own_pieces)
 
     def _write(self, files: FileSystem, temporary: str, target: str, pieces: Iterable) -> tuple:
         try:
             if self.keep_existing and files.get_file_info(target).type == FileType.File:
-                return KEPT, None, self.assemble(pieces, MockOutputStream())
+                return KEPT, None, *_Tally(MockOutputStream()).filled(self.assemble, pieces)
             with files.open_output_stream(temporary, compression=None, buffer_size=_BUFFER_BYTES) as file:
-                remark = self.assemble(pieces, file)
+                content = _Tally(file).filled(self.assemble, pieces)
             files.move(temporary, target)
-        except (OSError, UnusableContent) as fault:
-            if isinstance(fault, OSError) and fault.errno not in _LASTING_FAULTS:
+        except OSError as fault:
+            if fault.errno not in _LASTING_FAULTS:
                 raise
-            return FAILED, str(fault), None
-        return WRITTEN, None, remark
+            return FAILED, str(fault), *_NO_CONTENT
+        return WRITTEN, None, *content
 
 
 def require_written(outcomes: Outcomes) -> None:

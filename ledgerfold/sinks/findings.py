@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.sources.folders import marked_folders
 from ledgerfold.workspace import measured, qualified, write_table
 
 log = logging.getLogger(__name__)
@@ -38,3 +39,11 @@ class RunRecord:
         row = self.keep(name, figures).first()
         log.info("%s: %s, kept in %s/%s", name, row.asDict(), self.folder, name)
         return row
+
+
+def last_run(spark: SparkSession, output: str, table: str) -> str:
+    """The folder of the last run on an output that got as far as keeping this table."""
+    runs = f"{qualified(spark, output)}/runs"
+    if not (finished := marked_folders(runs, f"{table}/_SUCCESS")):
+        raise FileNotFoundError(f"No run in {runs} has left a {table}")
+    return finished[-1]

@@ -15,16 +15,18 @@ LEAF_ORDER = ("page_no", "leaf_no")
 class Typesetting:
     """A file format: the text of a table `row` and of a `leaf`, and how the leaves become a file.
 
-    `furnish` adds to the leaves any further columns that `leaf` uses.
+    Where files have pieces in common, `in_lots` gives the due statements a `lot` and returns those pieces for each.
     """
 
     rows_per_leaf: int
     row: Column
     leaf: Column
     assemble: Assembler = concatenate
-    furnish: Callable[[DataFrame], DataFrame] | None = None
+    in_lots: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None
 
     def pieces(self, due: DataFrame, table_rows: DataFrame, year: int) -> DataFrame:
         """Each leaf of the `due` statements as a `piece` of its `file_name`, to be written in `LEAF_ORDER`."""
+        due, common = self.in_lots(due) if self.in_lots else (due, None)
         leaves = statement_tables.leaves(due, table_rows, self.row, year, self.rows_per_leaf)
-        return (self.furnish(leaves) if self.furnish else leaves).withColumn("piece", self.leaf)
+        own = leaves.withColumn("piece", self.leaf)
+        return own if common is None else own.unionByName(common, allowMissingColumns=True)

@@ -10,17 +10,18 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.text import joined, on_one_line
+from ledgerfold.functions.text import joined, on_one_line, or_empty
+from ledgerfold.operators.skew import salt_of, with_group_values
 from ledgerfold.operators.statements import section_title
 from ledgerfold.settings import Template
-from ledgerfold.sinks.documents import UnusableContent
 from ledgerfold.sinks.statement_files import Typesetting
+from ledgerfold.workspace import checkpoint
 
 PAGE_WIDTH, PAGE_HEIGHT = 595, 842
 LEFT, RIGHT = 40, 555
@@ -28,6 +29,7 @@ LETTERHEAD_TOP, TITLE_Y, HOLDER_Y, TABLE_TOP, CLOSING_TOP, FOOTER_Y = 800, 690,
 LINE_HEIGHT, ROW_HEIGHT = 16, 20
 NAME_X, CODE_X, CODE_END, AMOUNT_END = 45, 345, 460, 550
 ROWS_PER_LEAF = 20
+FILES_PER_LOT = 128
 TABLE_SIZE = 9
 LINE_CHARS = 85
 
@@ -40,41 +42,62 @@ _FONTS = f"/Font<</{_REGULAR}{_FONT.format('Helvetica')}/{_BOLD}{_FONT.format('H
 # The standard fonts have the letters of this code page only.
 _ENCODING = "cp1252"
 _NOT_IN_FONT = re.compile(f"[^{re.escape(bytes(range(256)).decode(_ENCODING, 'ignore'))}]")
+_MAX_STAND_IN = 3
+# No small letter, digit or ordinary mark is wider than this. Capitals, the few broad signs and stand-ins add to it.
+_SMALL_EM = 0.611
+_EXTRA_EMS = {r"[\p{Lu}&©®]": 0.167, "[MWmw@%ÆæŒœ¼½¾—…‰™]": 0.41, r"[^\x00-\xff\p{Mn}–—‘’“”]": 1.9}
+_JPEG_START, _JPEG_END = b"\xff\xd8", b"\xff\xd9"
 
 
 @dataclass(frozen=True)
 class Stationery:
-    """Each holder's `sponsor_id`, and each sponsor's `letterhead`, `closing` and `background` per `section`."""
+    """Each sponsor's `letterhead`, `closing` and `background` per `section`.
+
+    If it is `required`, a page shows only what its template has. Otherwise the run's own template fills the gaps.
+    """
 
-    sponsors: DataFrame
     templates: DataFrame
+    required: bool = False
+
+
+class UnreadablePicture(ValueError):
+    """Some bytes are not a JPEG picture that a PDF can show."""
 
 
 def as_pdf(template: Template, stationery: Stationery | None = None) -> Typesetting:
-    """A page is set on its sponsor's stationery. What that lacks, or has as null, comes from `template`."""
+    """Pages are set on the stationery of their holder's `sponsor_id`. A sponsor's unreadable picture is left out."""
     for own in (template, *template.sections.values()):
         if own.background:
             image_object(own.background)
-    furnish = partial(_with_stationery, template=template, stationery=stationery)
-    return Typesetting(ROWS_PER_LEAF, _row(), _leaf(), assemble_pdf, furnish)
+    in_lots = partial(_in_lots, template=template, stationery=stationery)
+    return Typesetting(ROWS_PER_LEAF, _row(), _leaf(), assemble_pdf, in_lots)
 
 
-def _with_stationery(leaves: DataFrame, template: Template, stationery: Stationery | None) -> DataFrame:
+def _in_lots(due: DataFrame, template: Template, stationery: Stationery | None) -> tuple[DataFrame, DataFrame]:
+    """Deal each sponsor's statements into lots, so that their paper is typeset and shuffled once for many files."""
+
     def by_section(value: Callable[[Template], str | bytes]) -> Column:
         own = [F.when(F.col("section") == section, value(it)) for section, it in template.sections.items()]
         return F.coalesce(*own, F.lit(value(template)))
 
-    columns = {
+    sponsor_id = F.col("sponsor_id") if stationery else F.lit(None).cast("bigint")
+    sponsored = due.withColumns({"sponsor_id": sponsor_id, "sponsor": or_empty(sponsor_id.cast("string"))})
+    sized = with_group_values(sponsored, ["sponsor"], salt_of("holder_id"), F.count("*").alias("n_files"))
+    share = F.pmod(F.xxhash64("holder_id"), F.ceil(F.col("n_files") / FILES_PER_LOT))
+    due = checkpoint(sized.withColumn("lot", joined(F.col("sponsor"), "/", share)))
+
+    papers = due.select("lot", "sponsor_id", F.explode("page_list.section").alias("section")).distinct()
+    parts = {
         "letterhead": by_section(lambda it: "\n".join(it.letterhead)),
         "closing": by_section(lambda it: "\n".join(it.closing)),
         "background": by_section(lambda it: it.background or b""),
     }
     if stationery:
-        leaves = leaves.join(stationery.sponsors.select("holder_id", "sponsor_id"), "holder_id", "left").join(
-            stationery.templates.select("sponsor_id", "section", *columns), ["sponsor_id", "section"], "left"
-        )
-        columns = {name: F.coalesce(name, default) for name, default in columns.items()}
-    return leaves.withColumns(columns | {"title": by_section(lambda it: it.title)})
+        key = ["sponsor_id", "section"]
+        papers = papers.join(stationery.templates.select(*key, *parts), key, "left")
+        parts = {} if stationery.required else {name: F.coalesce(name, default) for name, default in parts.items()}
+    papers = papers.withColumns(parts | {"title": by_section(lambda it: it.title)})
+    return due, papers.select("lot", _paper().alias("piece"))
 
 
 def _draw(text: Column, x: Column | int, y: Column | int, size: int, font: Column | str, width: Column) -> Column:
@@ -88,10 +111,16 @@ def _from_left(
 ) -> Column:
     """Text that starts at `x`, narrowed if it would otherwise run past `end`."""
     text = F.lit(text)
-    fitting = F.floor(F.try_divide(F.lit(100 * (end - x) / (size * _CAPITAL_EM)), F.length(text)))
+    fitting = F.floor(F.try_divide(F.lit(100 * (end - x) / size), _most_ems(text)))
     return _draw(text, x, y, size, font, F.least(fitting, F.lit(100)))
 
 
+def _most_ems(text: Column) -> Column:
+    """A width that the text does not exceed, in either font."""
+    extras = [extra * F.regexp_count(text, F.lit(characters)) for characters, extra in _EXTRA_EMS.items()]
+    return sum(extras, _SMALL_EM * F.length(text))
+
+
 def _row() -> Column:
     bottom = TABLE_TOP - ((F.col("row_no") - 1) % ROWS_PER_LEAF + 1) * ROW_HEIGHT
     baseline = bottom + 7
@@ -112,7 +141,7 @@ def _rule(y: Column) -> Column:
     return joined(f"{LEFT} ", y, f" m {RIGHT} ", y, " l S\n")
 
 
-def _free_text(text: str, top: int, bottom: int, size: int, font: str = _REGULAR) -> Column:
+def _free_text(text: Column, top: int, bottom: int, size: int, font: str = _REGULAR) -> Column:
     """A column of any text, wrapped at spaces, with its lines moved closer if they would pass `bottom`."""
     lines = F.regexp_extract_all(text, F.lit(rf"(?m)^$|\S.{{0,{LINE_CHARS}}}(?!\S)|\S{{1,{LINE_CHARS}}}"), 0)
     height = F.least(F.lit(LINE_HEIGHT), F.try_divide(F.lit(top - bottom), F.size(lines)))
@@ -120,37 +149,39 @@ def _free_text(text: str, top: int, bottom: int, size: int, font: str = _REGULAR
     return F.array_join(drawn, "")
 
 
-def _leaf() -> Column:
-    """One PDF page: its drawing `commands` and, if it opens a section, the `background` from there on."""
+def _paper() -> Column:
+    """What all pages of a `section` show: its `background`, and the commands that draw its `head` and `closing`."""
+    letterhead = _free_text(or_empty("letterhead"), LETTERHEAD_TOP, TITLE_Y + LINE_HEIGHT, 11, _BOLD)
+    head = F.concat(letterhead, _from_left(F.col("title"), LEFT, TITLE_Y, 12, _BOLD))
+    closing = _free_text(or_empty("closing"), CLOSING_TOP, FOOTER_Y + LINE_HEIGHT, 10)
+    return F.struct("section", "background", head.alias("head"), closing.alias("closing"))
 
-    def paragraph(lines: Iterable[Column | str], top: int, size: int, font: str = _REGULAR) -> list[Column]:
-        return [_from_left(line, LEFT, top - n * LINE_HEIGHT, size, font) for n, line in enumerate(lines)]
 
-    holder = [joined("NOME: ", F.col("header_name")), joined("CPF: ", F.col("header_id"))]
-    commands = F.concat_ws(
+def _leaf() -> Column:
+    """One PDF page: its `section`, and the commands that draw its `body` and its `footer`."""
+    body = F.concat_ws(
         "",
-        _free_text("letterhead", LETTERHEAD_TOP, TITLE_Y + LINE_HEIGHT, 11, _BOLD),
-        *paragraph([F.col("title"), F.col("header_year")], TITLE_Y, 12, _BOLD),
-        *paragraph(holder, HOLDER_Y, 11),
+        _from_left(F.col("header_year"), LEFT, TITLE_Y - LINE_HEIGHT, 12, _BOLD),
+        _from_left(joined("NOME: ", F.col("header_name")), LEFT, HOLDER_Y, 11),
+        _from_left(joined("CPF: ", F.col("header_id")), LEFT, HOLDER_Y - LINE_HEIGHT, 11),
         _rule(F.lit(TABLE_TOP)),
         "table",
-        _free_text("closing", CLOSING_TOP, FOOTER_Y + LINE_HEIGHT, 10),
-        *paragraph([joined(section_title(), " (", F.col("leaf_no"), "/", F.col("n_leaves"), ")")], FOOTER_Y, 8),
     )
-    return F.struct(commands.alias("commands"), F.when(F.col("leaf_no") == 1, F.col("background")).alias("background"))
+    footer = _from_left(joined(section_title(), " (", F.col("leaf_no"), "/", F.col("n_leaves"), ")"), LEFT, FOOTER_Y, 8)
+    return F.struct("section", body.alias("body"), footer.alias("footer"))
 
 
 def image_object(jpeg: bytes) -> bytes:
     """A JPEG picture as a PDF object. PDF embeds JPEG as it is, but must be told its size and colours."""
     place = 2
-    while jpeg.startswith(b"\xff\xd8") and place + 10 <= len(jpeg):
-        marker, length, _, height, width, colours = struct.unpack_from(">HHBHHB", jpeg, place)
-        if 0xFFC0 <= marker <= 0xFFC2 and colours in (1, 3):
+    while jpeg.startswith(_JPEG_START) and place + 10 <= jpeg.rfind(_JPEG_END):
+        marker, length, bits, height, width, colours = struct.unpack_from(">HHBHHB", jpeg, place)
+        if 0xFFC0 <= marker <= 0xFFC2 and colours in (1, 3) and bits == 8 and height and width:
             space = "DeviceGray" if colours == 1 else "DeviceRGB"
             picture = f"/Subtype/Image/Width {width}/Height {height}/ColorSpace/{space}/BitsPerComponent 8"
             return _stream(f"{picture}/Filter/DCTDecode", jpeg)
         place += 2 + length
-    raise UnusableContent("The template's background must be a grey or RGB JPEG picture")
+    raise UnreadablePicture("The template's background must be a whole, grey or RGB JPEG picture")
 
 
 def _stream(entries: str, content: bytes) -> bytes:
@@ -165,11 +196,12 @@ def stand_in(character: str) -> str:
         return (latin[1].lower() if part.islower() else latin[1]) if latin else "?"
 
     unmarked = "".join(part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
-    return _NOT_IN_FONT.sub(lambda part: base(part[0]), unmarked)
+    letters = _NOT_IN_FONT.sub(lambda part: base(part[0]), unmarked)
+    return letters if len(letters) <= _MAX_STAND_IN else "?"
 
 
-def assemble_pdf(pages: Iterable[Mapping], file: BinaryIO) -> str | None:
-    """Write a PDF from its pages, and return the characters for which it shows a `stand_in`, if any."""
+def assemble_pdf(pieces: Iterable[Mapping], file: BinaryIO) -> str | None:
+    """Write a PDF from its papers and then its pages; return the characters for which it shows a `stand_in`, if any."""
     # Object 1, the list of pages, is written last, when the pages are known.
     offsets = {1: 0}
 
@@ -179,22 +211,30 @@ def assemble_pdf(pages: Iterable[Mapping], file: BinaryIO) -> str | None:
         file.write(b"%d 0 obj\n%s\nendobj\n" % (number, body))
         return number
 
+    @cache
+    def underlay(jpeg: bytes | None) -> str:
+        try:
+            pictures.append(add(image_object(jpeg or b"")))
+        except UnreadablePicture:
+            return ""
+        return f"q {PAGE_WIDTH} 0 0 {PAGE_HEIGHT} 0 0 cm/Paper{pictures[-1]} Do Q\n"
+
     file.write(b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n")
-    pictures, underlay, kids, replaced = {}, "", [], set()
-    for page in pages:
-        if (jpeg := page["background"]) is not None:
-            if jpeg and jpeg not in pictures:
-                pictures[jpeg] = add(image_object(jpeg))
-            underlay = f"q {PAGE_WIDTH} 0 0 {PAGE_HEIGHT} 0 0 cm/Paper{pictures[jpeg]} Do Q\n" if jpeg else ""
-        commands = unicodedata.normalize("NFC", underlay + page["commands"])
+    papers, pictures, kids, replaced = {}, [], [], set()
+    for piece in pieces:
+        paper = papers.setdefault(piece["section"], piece)
+        if piece is paper:
+            continue
+        layers = underlay(paper["background"]), paper["head"], piece["body"], paper["closing"], piece["footer"]
+        commands = unicodedata.normalize("NFC", "".join(layers))
         replaced.update(_NOT_IN_FONT.findall(commands))
         shown = _NOT_IN_FONT.sub(lambda lacking: re.sub(r"[\\()]", r"\\\g<0>", stand_in(lacking[0])), commands)
         encoded = shown.encode(_ENCODING)
         content = add(_stream("/Filter/FlateDecode", zlib.compress(encoded)))
         kids.append(add(b"<</Type/Page/Parent 1 0 R/Contents %d 0 R>>" % content))
     listed = " ".join(f"{kid} 0 R" for kid in kids)
-    papers = "".join(f"/Paper{number} {number} 0 R" for number in pictures.values())
-    shared = f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]/Resources<<{_FONTS}/XObject<<{papers}>>>>"
+    images = "".join(f"/Paper{number} {number} 0 R" for number in pictures)
+    shared = f"/MediaBox[0 0 {PAGE_WIDTH} {PAGE_HEIGHT}]/Resources<<{_FONTS}/XObject<<{images}>>>>"
     add(f"<</Type/Pages/Count {len(kids)}/Kids[{listed}]{shared}>>".encode(), number=1)
     catalog = add(b"<</Type/Catalog/Pages 1 0 R>>")
 

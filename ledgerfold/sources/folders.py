@@ -3,8 +3,8 @@
 Spark's own file sources will not do for this: they pass over empty files and, unless the JVM runs in a UTF-8
 locale, over every local file with an accent in its name.
 
-A mounted folder is streamed entry by entry. Any other is fetched one level at a time, which is why the jobs spread
-many files over subfolders.
+A mounted folder is streamed entry by entry. Any other is fetched one level at a time, so spread millions of files
+over subfolders there.
 """
 
 import os
@@ -18,15 +18,23 @@ from ledgerfold.frames import flat_map, small_table
 from ledgerfold.model import ddl
 from ledgerfold.workspace import file_system, qualified
 
-_ENTRIES = {"path": "string", "length": "bigint"}
+_ENTRIES = {"path": "string", "length": "bigint", "modified": "bigint"}
+
+# A name or path, the length unless it is a folder, and the time of the last change.
+_Entry = tuple[str, int | None, int]
 
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `length` of the files in and below a folder, listed at each use, its subfolders in parallel."""
+    return dated_files_in(spark, folder).drop("modified")
+
+
+def dated_files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """`files_in` with the time at which each was `modified`, in nanoseconds."""
     folder = qualified(spark, folder)
     if file_info(folder).type != FileType.Directory:
         raise NotADirectoryError(f"{folder} is not a folder")
-    top = flat_map(small_table(spark, ddl(_ENTRIES), [(folder, None)]), partial(_expand, recursive=False), _ENTRIES)
+    top = flat_map(small_table(spark, ddl(_ENTRIES), [(folder, None, 0)]), partial(_expand, recursive=False), _ENTRIES)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
     return flat_map(spread, partial(_expand, recursive=True), _ENTRIES).dropna()
 
@@ -40,22 +48,38 @@ def file_info(path: str) -> FileInfo:
     return info
 
 
-def _expand(path: str, length: int | None, recursive: bool) -> Iterator[tuple[str, int | None]]:
-    """A file as it is; for a folder, which has no length, its entries."""
+def folder_names(folder: str) -> list[str]:
+    """The names of the few folders right below a qualified one, in order; none if it does not exist."""
+    files, location = file_system(folder)
+    entries = files.get_file_info(FileSelector(location, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.type == FileType.Directory)
+
+
+def marked_folders(folder: str, marker: str) -> list[str]:
+    """The folders right below a qualified one that hold the file `marker`, in order."""
+    (files, location), names = file_system(folder), folder_names(folder)
+    markers = files.get_file_info([f"{location}/{name}/{marker}" for name in names])
+    return [f"{folder}/{name}" for name, found in zip(names, markers) if found.is_file]
+
+
+def _expand(path: str, length: int | None, modified: int, recursive: bool) -> Iterator[_Entry]:
+    """A file as it is; for a folder, its entries."""
     if length is not None:
-        yield path, length
+        yield path, length, modified
         return
-    for name, size in _entries(path):
+    for name, *known in _entries(path):
         if recursive:
-            yield from _expand(f"{path}/{name}", size, recursive)
+            yield from _expand(f"{path}/{name}", *known, recursive)
         else:
-            yield f"{path}/{name}", size
+            yield f"{path}/{name}", *known
 
 
-def _entries(folder: str) -> Iterator[tuple[str, int | None]]:
+def _entries(folder: str) -> Iterator[_Entry]:
     files, location = file_system(folder)
     if files.type_name == "local":
         with os.scandir(location.encode()) as entries:
-            yield from ((entry.name.decode(), None if entry.is_dir() else entry.stat().st_size) for entry in entries)
+            for entry in entries:
+                yield entry.name.decode(), None if entry.is_dir() else entry.stat().st_size, entry.stat().st_mtime_ns
     else:
-        yield from ((entry.base_name, entry.size) for entry in files.get_file_info(FileSelector(location)))
+        for entry in files.get_file_info(FileSelector(location)):
+            yield entry.base_name, entry.size, entry.mtime_ns or 0

@@ -163,11 +163,16 @@ class OddTables:
             "dental_ledger": self.ledger("dental", 5),
             "annual_ledger": self.ledger("annual", 1) + annual_only,
             "health_reissues": self.reissues(),
-            "prior_records": [self.record(holder_id) for holder_id in (*PEOPLE, "123", "12.345/6-7", "abcdefghijk")],
+            "prior_records": [
+                *(self.record(holder_id) for holder_id in (*PEOPLE, "123", "12.345/6-7", "abcdefghijk")),
+                *({"holder_id": f"8{mark}9", "total_dental": total} for mark, total in zip("-./", (0, 1, 2))),
+            ],
             "record_sponsors": [{"holder_id": holder_id, "sponsor_id": n % 3} for n, holder_id in enumerate(PEOPLE)],
             "statement_templates": [
                 {"sponsor_id": 0, "section": "summary", "letterhead": "Clube (Ő)\\\n\nRua 1", "closing": ""},
                 {"sponsor_id": 1, "section": "premium", "letterhead": None, "closing": "Assinado. " * 80},
+                *({"sponsor_id": 0, "section": section} for section in ("consult", "premium", "dental", "annual")),
+                *({"sponsor_id": 1, "section": section} for section in ("summary", "consult", "dental")),
             ],
             "providers": [
                 {"category": "dental", "label": "Clínica " * 8, "heading": "Parcelas Straße", "company_id": "1/a"},

@@ -54,7 +54,9 @@ SQL = {
     printing.statement_detail_rows: printing_sql.STATEMENT_DETAIL_ROWS,
     printing.statement_file_names: printing_sql.STATEMENT_FILE_NAMES,
     printing.reprint_statements: printing_sql.REPRINT_STATEMENTS,
+    printing.typeset_statement_pdfs: printing_sql.TYPESET_STATEMENT_PDFS,
     printing.annual_statements: printing_sql.ANNUAL_STATEMENTS,
+    printing.verify_statement_folder: printing_sql.VERIFY_STATEMENT_FOLDER,
     printing.statements_for_chosen_sheets: printing_sql.STATEMENTS_FOR_CHOSEN_SHEETS,
     printing.check_ledger_sheets: printing_sql.CHECK_LEDGER_SHEETS,
     printing.reissue_statements: printing_sql.REISSUE_STATEMENTS,

@@ -52,6 +52,13 @@ def test_a_holder_with_lines_but_no_page_fails_the_run(run, tmp_path):
     assert len(list(tmp_path.glob("out/statements/*_IR2025.pdf"))) == 2
 
 
+def test_statements_in_subfolders_can_be_verified(run, tmp_path, caplog):
+    assert run("statements", "--sheets", "JAN 2025", "--without", "dental", "annual", "--subfolder-levels", "2") == 0
+    assert run("verify") == 0
+    next(tmp_path.glob("out/statements/??/??/*.pdf")).write_bytes(b"made-up damage")
+    assert run("verify") == 1 and "faulty_files: 1" in caplog.text
+
+
 def test_a_dry_run_reports_and_writes_no_statements(run, tmp_path, caplog):
     assert run("statements", "--dry-run") == 0
     assert "5 holders" in caplog.text and "issues: 2" in caplog.text

@@ -1,7 +1,9 @@
 """Statement files: their content, and what is in the folder after reruns, failures and stops."""
 
+import hashlib
 import os
 import re
+import shutil
 import zlib
 from dataclasses import replace
 from decimal import Decimal
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import map_rows, small_table
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, reissue
+from ledgerfold.jobs.verification import verify_statements
+from ledgerfold.operators import statement_tables
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.plans import printing, printing_sql
 from ledgerfold.settings import RunSettings, Template
@@ -20,7 +24,7 @@ from ledgerfold.sinks import documents, statement_pdf
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.statement_text import read_statements
 from ledgerfold.sources.tables import read_table
-from tests.support import assert_same_rows, frame, sql_result, tuples
+from tests.support import assert_same_rows, frame, shuffled_rows, sql_result, tuples
 from tests.worked_example import CPF, HEALTH_FIELDS, ID, PROVIDER_ROWS, example_billing, ledger_rows
 
 SETTINGS = RunSettings(2025, ids_in_names=False)
@@ -94,7 +98,8 @@ def test_a_statement_shows_its_pages_and_a_rerun_changes_nothing(spark, run, tmp
     run.write(RunRecord(spark, str(output)))
     assert files_in(output) == written
     assert {path.name for path in output.iterdir()} == {"statements", "statements.digest", "runs"}
-    assert sorted(path.name for path in output.glob("runs/*/*")) == sorted(["counts", "issues", "manifest"] * 2)
+    tables = sorted(path.name for path in output.glob("runs/*/*"))
+    assert tables == sorted(["counts", "files", "issues", "manifest"] * 2)
 
 
 def test_the_manifest_counts_what_the_files_hold(spark, odd_dir, tmp_path):
@@ -148,10 +153,28 @@ def test_a_run_on_changed_input_refuses_a_used_folder(spark, providers, tmp_path
 
 
 def test_ids_that_differ_in_punctuation_never_share_a_file(spark, providers, tmp_path):
-    run = records_run(providers, {ID[1]: ("Ana", 1), CPF[1]: ("Ana", 2), ID[2]: ("Ana", 3)}, RunSettings(2025))
-    statuses = dict(tuples(run.write(RunRecord(spark, str(tmp_path))).manifest, "holder_id", "status"))
-    assert statuses == {ID[1]: "error_write", CPF[1]: "error_write", ID[2]: "generated"}
-    assert set(files_in(tmp_path)) == {f"Ana_{ID[2]}_IR2025.txt"}
+    longest = "x" * (255 - len("_7_IR2025.txt"))
+    holders = {ID[1]: ("Ana", 1), CPF[1]: ("Ana", 2), f"{ID[1]}.": ("Ana", 3), f"-{ID[1]}": ("Ana", 0)}
+    run = records_run(providers, holders | {"7": (longest, 1), "7.": (longest, 1)}, RunSettings(2025))
+    manifest = run.write(RunRecord(spark, str(tmp_path))).manifest
+    assert sorted(tuples(manifest, "holder_id", "status", "file_name")) == [
+        (f"-{ID[1]}", "skipped", None),
+        (CPF[1], "generated", f"Ana_{ID[1]}_IR2025.txt"),
+        (ID[1], "generated", f"Ana_{ID[1]}_IR2025.2.txt"),
+        (f"{ID[1]}.", "generated", f"Ana_{ID[1]}_IR2025.3.txt"),
+        ("7", "generated", f"{longest}_7_IR2025.txt"),
+        ("7.", "error_write", None),
+    ]
+    found = read_statements(spark, str(tmp_path / "statements"))
+    assert_same_rows(found, manifest.where("status = 'generated'").select(found.columns))
+
+
+def test_names_that_records_bring_along_are_numbered_until_all_differ(spark, providers):
+    names = ["a.txt", "a.txt", "a.2.txt", "b", "b"]
+    stored = frame(spark, "prior_records", [{"holder_id": str(n), "total_premium": 1} for n in range(len(names))])
+    stored = stored.withColumn("own_file_name", F.lit(names)[F.col("holder_id").cast("int")])
+    found = sorted(tuples(StatementRun.of_records(stored, providers, RunSettings(2025)).due, "holder_id", "file_name"))
+    assert [name for _, name in found] == ["a.txt", "a.2.txt", "a.2.2.txt", "b", "b.2"]
 
 
 def test_a_plain_name_gives_way_to_a_namesake_s_name_with_id(providers):
@@ -169,22 +192,78 @@ def test_a_reissue_writes_what_changed_and_names_the_void_files(spark, providers
     sent = {1: ("Same", 10), 2: ("Changed", 10), 3: ("Old Name", 10), 4: ("Zero", 10), 5: ("Gone", 10), 6: ("Never", 0)}
     corrected = {1: ("Same", 10), 2: ("Changed", 99), 3: ("New Name", 10), 4: ("Zero", 0), 7: ("Joined", 7)}
     ledger = frame(spark, "health_reissues", rows(0, sent) + rows(1, {2: ("Changed", 1), 8: ("Untouched", 1)}))
-    corrections, record = frame(spark, "health_reissues", rows(0, corrected)), RunRecord(spark, str(tmp_path))
-    found = reissue(Billing.from_ledgers(ledger), corrections, providers, RunSettings(2025), record)
+    billing, settings = Billing.from_ledgers(ledger), RunSettings(2025, subfolder_levels=1)
+    StatementRun.of_billing(billing, providers, settings).write(RunRecord(spark, str(tmp_path / "first")))
+    record = RunRecord(spark, str(tmp_path / "second"))
+    found = reissue(billing, frame(spark, "health_reissues", rows(0, corrected)), providers, settings, record)
     written = {f"Changed_{ID[2]}_IR2025.txt": 100, f"New_Name_{ID[3]}_IR2025.txt": 10, f"Joined_{ID[7]}_IR2025.txt": 7}
     void = [f"Old_Name_{ID[3]}_IR2025.txt", f"Zero_{ID[4]}_IR2025.txt", f"Gone_{ID[5]}_IR2025.txt"]
     expected = [("generated", *file) for file in written.items()] + [("withdrawn", name, 10) for name in void]
     assert sorted(tuples(found, "status", "file_name", "grand_total")) == sorted(expected)
-    assert set(files_in(tmp_path)) == set(written)
+    assert {path.name for path in tmp_path.glob("second/statements/*/*")} == set(written)
 
+    assert holders_at_paths(spark, f"{record.folder}/manifest", tmp_path / "second") == [ID[2], ID[3], ID[7]]
+    assert holders_at_paths(spark, f"{record.folder}/withdrawn", tmp_path / "first") == [ID[3], ID[4], ID[5]]
+    assert (tmp_path / "first" / found.where(F.col("holder_id") == ID[2]).first().path).exists()
 
-def test_many_files_are_spread_over_subfolders_and_found_again(spark, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(documents, "FILES_PER_FOLDER", 1)
-    run.write(RunRecord(spark, str(tmp_path)))
-    result = run.write(RunRecord(spark, str(tmp_path)), resume=True)
+
+def holders_at_paths(spark, table, output):
+    """The holders of a stored table's files, after opening each file and finding that it is theirs."""
+    listed = sorted(tuples(spark.read.parquet(table).dropna(subset="path"), "holder_id", "path"))
+    assert all((output / path).read_bytes().startswith(f"\f[{holder_id}]".encode()) for holder_id, path in listed)
+    return [holder_id for holder_id, _ in listed]
+
+
+@pytest.mark.parametrize("levels", [0, 2])
+def test_a_file_s_place_does_not_depend_on_how_many_there_are(spark, providers, tmp_path, levels):
+    digits = hashlib.md5(b"0").hexdigest()
+    place = f"statements/{digits[:2]}/{digits[2:4]}" if levels else "statements"
+    for count in (1, 400):
+        holders, record = {str(n): ("Ana", 1) for n in range(count)}, RunRecord(spark, str(tmp_path / str(count)))
+        records_run(providers, holders, RunSettings(2025, subfolder_levels=levels)).write(record)
+        assert holders_at_paths(spark, f"{record.folder}/manifest", tmp_path / str(count)) == sorted(holders)
+        assert (tmp_path / str(count) / place / "Ana_0_IR2025.txt").exists()
+
+
+def test_files_in_subfolders_are_found_again_and_keep_their_layout(spark, run, tmp_path):
+    spread = replace(run, settings=replace(SETTINGS, subfolder_levels=1))
+    spread.write(RunRecord(spark, str(tmp_path)))
+    result = spread.write(RunRecord(spark, str(tmp_path)), resume=True)
     assert tuples(result.outcomes, "outcome") == [("kept",)] * 3
-    assert {path.name for path in tmp_path.glob("statements/[012]/*")} == {ANA, DAVI, JOAO}
+    assert {path.name for path in tmp_path.glob("statements/??/*")} == {ANA, DAVI, JOAO}
     assert sorted(tuples(read_statements(spark, result.folder), "file_name")) == [(ANA,), (DAVI,), (JOAO,)]
+    assert tuples(verify_statements(spark, str(tmp_path)), "finding") == [("intact",)] * 3
+    with pytest.raises(documents.FolderInUse):
+        run.write(RunRecord(spark, str(tmp_path)))
+
+
+def test_a_damaged_copy_of_an_output_is_found_out(spark, run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="manifest"):
+        verify_statements(spark, str(tmp_path / "out"))
+    run.write(RunRecord(spark, str(tmp_path / "out")))
+    copy = shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns(DAVI))
+    (copy / "statements" / ANA).write_bytes(files_in(copy)[ANA].replace(b"2.430,00", b"9.430,00"))
+    (copy / "statements" / "notes.txt").write_bytes(b"")
+    assert set(tuples(verify_statements(spark, str(copy)))) == {
+        (ID[1], f"statements/{ANA}", "altered"),
+        (ID[3], f"statements/{DAVI}", "missing"),
+        (ID[7], f"statements/{JOAO}", "intact"),
+        (None, "statements/notes.txt", "stray"),
+    }
+
+
+def test_lines_without_a_page_are_dropped_before_any_shuffle(spark, providers):
+    def family(n, name, consult):
+        members = [(f"{name} {card}", ID[n], None, str(n), str(card), 1, 1) for card in range(50)]
+        return [*members, (name, ID[n], "Titular", str(n), "", 0, consult)]
+
+    sheet = family(1, "Refunded", -60) + family(2, "Too long" * 40, 0)
+    billing = Billing.from_ledgers(frame(spark, "health_ledger", ledger_rows(HEALTH_FIELDS, {"S": sheet})))
+    run = StatementRun.of_billing(billing, providers, RunSettings(2025))
+    with shuffled_rows(spark) as shuffles:
+        rows = tuples(statement_tables.table_rows(run.plan, run.lines, providers))
+    assert run.lines.count() == 200 and not shuffles
+    assert sorted(row[-1] for row in rows) == ["premium"] * 52 + ["summary"] * 3
 
 
 def test_a_passing_storage_fault_is_retried(spark, tmp_path):
@@ -324,13 +403,70 @@ def test_each_page_is_on_the_stationery_of_its_sponsor_and_section(spark, provid
     run = records_run(providers, {"1": ("Ana", 1), "2": ("Bia", 1), "3": ("Caio", 1)}, settings)
     run = run.on_stationery(frame(spark, "record_sponsors", sponsors), frame(spark, "statement_templates", templates))
     manifest = run.write(RunRecord(spark, str(tmp_path))).manifest
-    assert sorted(tuples(manifest, "holder_id", "status"))[2] == ("3", "error_write")
+    assert tuples(manifest, "status") == [("generated",)] * 3
     summary, premiums = texts_by_page(tmp_path, "Ana_IR2025.pdf")
     assert (summary[:2], premiums[0]) == (["Clube", "Rua 1"], "Parcelas")
     wrapped = [text for text in summary if text.startswith("palavra")]
     assert len(wrapped) > 5 and " ".join(wrapped) == closing
     assert [page[0] for page in texts_by_page(tmp_path, "Bia_IR2025.pdf")] == ["Geral", "Parcelas"]
-    assert [JPEG in content for _, content in sorted(files_in(tmp_path).items())] == [True, False]
+    assert [JPEG in content for _, content in sorted(files_in(tmp_path).items())] == [True, False, False]
+    assert b"/Image" not in files_in(tmp_path)["Caio_IR2025.pdf"]
+
+
+def on_required_stationery(providers, sponsors, templates):
+    """A PDF run for holders with the given sponsors, whose own template must never show."""
+    settings = RunSettings(2025, statement_format="pdf", template=Template(("Geral",), "TÍTULO", background=JPEG))
+    run = records_run(providers, {str(n): ("Ana", 1) for n in range(len(sponsors))}, settings)
+    sponsors = [{"holder_id": str(n), "sponsor_id": it} for n, it in enumerate(sponsors) if it is not None]
+    spark = providers.sparkSession
+    tables = frame(spark, "record_sponsors", sponsors), frame(spark, "statement_templates", templates)
+    return run.on_stationery(*tables, required=True)
+
+
+def test_required_stationery_is_shown_as_it_is_or_stops_the_statement(spark, providers, tmp_path):
+    templates = [
+        {"sponsor_id": 1, "section": "summary", "letterhead": "Clube", "background": JPEG[:-2]},
+        {"sponsor_id": 1, "section": "premium", "closing": "Tesouraria"},
+        {"sponsor_id": 2, "section": "summary"},
+    ]
+    result = on_required_stationery(providers, [1, 2, 3, None], templates).write(RunRecord(spark, str(tmp_path)))
+    lacking = [(holder_id, "error_no_template", None, 0) for holder_id in "123"]
+    found = sorted(tuples(result.manifest, "holder_id", "status", "path", "pages"))
+    assert found == [("0", "generated", "statements/Ana_0_IR2025.pdf", 2), *lacking]
+    assert (result.counts.generated, result.counts.errors) == (1, 3)
+    ends = [(page[0], page[-2]) for page in texts_by_page(tmp_path, "Ana_0_IR2025.pdf")]
+    assert ends == [("Clube", "1,00"), ("TÍTULO", "Tesouraria")]
+    assert [b"/Image" in content for content in files_in(tmp_path).values()] == [False]
+
+
+def test_a_sponsor_s_picture_travels_once_per_lot_and_reaches_only_their_files(spark, providers, tmp_path, monkeypatch):
+    monkeypatch.setattr(statement_pdf, "FILES_PER_LOT", 20)
+    pictures = [JPEG.replace(b"ab", b"s%d" % sponsor) for sponsor in range(3)]
+    templates = [
+        {"sponsor_id": sponsor, "section": section, "background": picture}
+        for sponsor, picture in enumerate(pictures)
+        for section in ("summary", "premium")
+    ]
+    run = on_required_stationery(providers, [0, 1, 2] * 40, templates)
+    rows = statement_tables.table_rows(run.plan, run.lines, providers)
+    pieces = statement_pdf.as_pdf(run.settings.template, run.stationery).pieces(run.due, rows, 2025)
+    assert pieces.where("piece.background IS NOT NULL").count() == len(templates) * 2
+    run.write(RunRecord(spark, str(tmp_path)))
+    written = files_in(tmp_path)
+    for n in range(120):
+        assert [written[f"Ana_{n}_IR2025.pdf"].count(it) for it in pictures] == [it == n % 3 for it in range(3)]
+
+
+def test_the_broadest_letters_stay_within_the_margin(spark, providers, tmp_path):
+    # Helvetica Bold's widths in ems.
+    ems = {"W": 0.944, "@": 0.975, "Æ": 1, "m": 0.889, "O": 0.778, "n": 0.611, "?": 0.611, "MHz": 2.055}
+    letterhead = "\n".join(letter * 300 for letter in "W@ÆmOnⅧ㎒")
+    templates = [{"sponsor_id": 1, "section": section, "letterhead": letterhead} for section in ("summary", "premium")]
+    on_required_stationery(providers, [1], templates).write(RunRecord(spark, str(tmp_path)))
+    page = zlib.decompress(pdf_objects(files_in(tmp_path)["Ana_0_IR2025.pdf"])[2].split(b"stream\n", 1)[1])
+    lines = re.findall(r"F2 11 Tf (\d+) Tz 40 \d+ Td\(((MHz|.)\3*)\)", page.decode("cp1252"))
+    ends = [40 + int(percent) / 100 * 11 * ems[sign] * text.count(sign) for percent, text, sign in lines]
+    assert {sign for *_, sign in lines} == set(ems) and max(ends) <= statement_pdf.RIGHT
 
 
 def test_a_background_that_is_no_jpeg_is_refused():
@@ -341,8 +477,7 @@ def test_a_background_that_is_no_jpeg_is_refused():
 def test_every_due_record_gets_a_pdf_with_the_promised_pages(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(printing, "new_record", lambda *_: RunRecord(spark, str(tmp_path)))
     manifest = printing.typeset_statement_pdfs(spark, odd_dir)
-    as_text = manifest.withColumn("file_name", F.regexp_replace("file_name", "pdf$", "txt"))
-    expected = sql_result(odd_dir, printing_sql.REPRINT_STATEMENTS)
-    assert_same_rows(as_text.select(*expected.column_names), expected)
+    assert_same_rows(manifest, sql_result(odd_dir, printing_sql.TYPESET_STATEMENT_PDFS))
+    assert {("generated",), ("error_no_template",)} <= set(tuples(manifest, "status"))
     found = {name: len(list(pdf_pages(pdf_objects(content)))) for name, content in files_in(tmp_path).items()}
     assert found == dict(tuples(manifest.dropna(subset="file_name"), "file_name", "pdf_pages"))
