@@ -9,6 +9,7 @@ import time
 import tomllib
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold import model
 from ledgerfold.frames import require_columns, small_table
-from ledgerfold.jobs import report_run, workbook_runs
-from ledgerfold.jobs.ledger_runs import admit_ledgers, ledger_billing
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun, audit_billing
+from ledgerfold.jobs import workbook_runs
+from ledgerfold.jobs.ledger_runs import LedgerRun
+from ledgerfold.jobs.statement_run import RunStopped, audit_billing, sponsored_run
 from ledgerfold.jobs.verification import INTACT, verify_statements
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.headers import LAYOUTS
@@ -29,7 +30,7 @@ from ledgerfold.plans import catalog
 from ledgerfold.session import build_session
 from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, SUBFOLDER_LEVELS, RunSettings, Template
 from ledgerfold.sinks.findings import RunRecord
-from ledgerfold.sources.tables import read_ledgers
+from ledgerfold.sources.tables import read_expected, read_ledgers, register_of_ledgers
 from ledgerfold.sources.workbook_files import list_files, list_folder
 
 log = logging.getLogger(__name__)
@@ -178,17 +179,13 @@ def _settings(options: Options) -> RunSettings:
 def _register(spark: SparkSession, options: Options) -> DataFrame | None:
     """The workbooks that are expected in the folder of workbooks or ledgers. Only ledgers can do without the list."""
     if "ledgers" in options and "register" not in options:
-        try:
-            register = spark.read.parquet(f"{options['ledgers']}/workbooks.parquet")
-        except AnalysisException as fault:
-            if fault.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-    else:
-        register = spark.read.parquet(_required(options, "register"))
-    if "sent_as" in register.columns:
-        register = register.where(F.col("sent_as") == ("ledger" if "ledgers" in options else "file"))
-    return require_columns(register, model.REGISTER, "The register")
+        return register_of_ledgers(spark, options["ledgers"])
+    return read_expected(spark, _required(options, "register"), "ledger" if "ledgers" in options else "file")
+
+
+def _ledger_run(spark: SparkSession, options: Options, record: RunRecord, kinds: Sequence[str]) -> LedgerRun:
+    ledgers = read_ledgers(spark, options["ledgers"], *kinds)
+    return LedgerRun(ledgers, _settings(options), record, _register(spark, options))
 
 
 def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -214,27 +211,32 @@ def _providers(spark: SparkSession, options: Options) -> DataFrame:
     return small_table(spark, model.ddl(model.PROVIDERS), [map(it.get, model.PROVIDERS) for it in providers])
 
 
+def _templates(spark: SparkSession, options: Options) -> DataFrame | None:
+    if "templates" not in options:
+        return None
+    if options.keys() & PLAN_KINDS:
+        raise ValueError("--templates needs a folder of workbooks or ledgers with a register of their sponsors")
+    return require_columns(spark.read.parquet(options["templates"]), model.TEMPLATES, "The template table")
+
+
 def _statements(spark: SparkSession, options: Options) -> int:
     settings = _settings(options)
     deadline = time.time() + 60 * options.get("stop_after", float("inf"))
     kinds = [kind for kind in PLAN_KINDS if kind not in options.get("without", ())]
     record, providers = RunRecord(spark, options["output"]), _providers(spark, options)
+    templates, required = _templates(spark, options), options.get("require_templates", False)
     if "ledgers" in options:
-        ledgers = read_ledgers(spark, options["ledgers"], *kinds)
-        billing = ledger_billing(ledgers, settings, record, _register(spark, options))
+        ledgers = _ledger_run(spark, options, record, kinds)
+        audit, plan = ledgers.audit, partial(ledgers.statements, providers, templates, required)
     else:
-        layouts = {kind: LAYOUTS[kind] for kind in kinds}
-        billing = workbook_runs.admit(*_workbooks(spark, options, kinds), settings, record, layouts=layouts).billing()
+        (listing, register), layouts = _workbooks(spark, options, kinds), {kind: LAYOUTS[kind] for kind in kinds}
+        billing = workbook_runs.admit(listing, register, settings, record, layouts=layouts).billing()
+        audit = partial(audit_billing, billing, record)
+        plan = partial(sponsored_run, billing, register, providers, settings, templates, required)
     if options.get("dry_run"):
-        audit_billing(billing, record)
+        audit()
         return 0
-    run = StatementRun.of_billing(billing, providers, settings)
-    if "templates" in options:
-        if options.keys() & PLAN_KINDS or (register := _register(spark, options)) is None:
-            raise ValueError("--templates needs a folder of workbooks or ledgers with a register of their sponsors")
-        templates = require_columns(spark.read.parquet(options["templates"]), model.TEMPLATES, "The template table")
-        run = run.on_stationery(billing.sponsors(register), templates, options.get("require_templates", False))
-    return run.write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code
+    return plan().write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code
 
 
 def _verify(spark: SparkSession, options: Options) -> int:
@@ -246,9 +248,7 @@ def _verify(spark: SparkSession, options: Options) -> int:
 def _dental_report(spark: SparkSession, options: Options) -> int:
     settings = _settings(options)
     if "ledgers" in options:
-        record, ledgers = RunRecord(spark, options["output"]), read_ledgers(spark, options["ledgers"], "dental")
-        admitted = admit_ledgers(ledgers, settings, record, _register(spark, options))
-        report_run.write_dental_report(admitted["dental"], record)
+        _ledger_run(spark, options, RunRecord(spark, options["output"]), ["dental"]).dental_report()
     else:
         workbook_runs.write_dental_reports(*_workbooks(spark, options, ["dental"]), options["output"], settings)
     return 0

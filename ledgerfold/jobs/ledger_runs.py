@@ -1,42 +1,94 @@
-"""The start of every run over ledger tables: a check that no expected workbook or sheet is missing."""
+"""The runs that start from ledger tables: statements, their reissue, the dry run and the dental report.
 
-from collections.abc import Mapping
+A ledger cannot show that a month never came; its figures are just short. So every run first holds the workbooks that it
+reads against the register, and keeps those that are absent or lack a sheet as `faulty_workbooks`. No statement and no
+report is written before that. A `strict` run ends there, and any other goes on with the rows that it has.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.jobs import report_run
+from ledgerfold.jobs.statement_run import StatementRun, audit_billing, reissue, sponsored_run
 from ledgerfold.jobs.workbook_runs import WorkbookRejected
 from ledgerfold.model import REGISTER
+from ledgerfold.operators import ledger_sheets, reissues
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.intake import OK
-from ledgerfold.operators.ledger_sheets import check_sheets, present_sheets
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
+from ledgerfold.workspace import side_by_side
 
 
-def admit_ledgers(
-    ledgers: Mapping[str, DataFrame], settings: RunSettings, record: RunRecord, register: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """The ledgers by kind, cut to the sheet list of the settings if there is one.
+@dataclass(frozen=True)
+class LedgerRun:
+    """A run over `ledgers` by plan kind. Without a `register`, their own workbooks are expected, with the usual sheets.
 
-    Workbooks that would make the figures short are reported as `faulty_workbooks`, and end a `strict` run. Without a
-    register, those that the ledgers have are expected, each with the usual sheets.
+    A sheet list in the settings also cuts the health and the dental ledger to those sheets.
     """
-    present = present_sheets(ledgers)
-    if register is None:
-        register = present.drop("sheet").distinct().withColumn("sheet_list", F.lit(None).cast(REGISTER["sheet_list"]))
-    checked = check_sheets(register.where(F.col("plan_kind").isin(*ledgers)), present, settings)
-    faulty = record.warn("faulty_workbooks", checked.where(F.col("status") != OK))
-    if settings.strict and (fault := faulty.orderBy("workbook_id", "plan_kind").first()):
-        reason = ", ".join(filter(None, (fault.status, *fault.missing_sheets)))
-        raise WorkbookRejected(f"The {fault.plan_kind} workbook {fault.workbook_id} was rejected: {reason}")
-    listed = F.col("sheet").isin(*settings.sheets) if settings.sheets else F.lit(True)
-    return {kind: rows if kind == "annual" else rows.where(listed) for kind, rows in ledgers.items()}
-
-
-def ledger_billing(
-    ledgers: Mapping[str, DataFrame], settings: RunSettings, record: RunRecord, register: DataFrame | None = None
-) -> Billing:
-    """The billing of what `admit_ledgers` lets in of a 'health' ledger and optional 'dental' and 'annual' ones."""
-    admitted = admit_ledgers(ledgers, settings, record, register)
-    return Billing.from_ledgers(admitted["health"], admitted.get("dental"), admitted.get("annual"))
+
+    ledgers: Mapping[str, DataFrame]
+    settings: RunSettings
+    record: RunRecord
+    register: DataFrame | None = None
+
+    def statements(
+        self, providers: DataFrame, templates: DataFrame | None = None, required: bool = False
+    ) -> StatementRun:
+        """The planned statements, on the sponsors' `templates` if given. Write them to this run's `record`."""
+        options = self.register, providers, self.settings, templates, required
+        return self._checked(lambda: sponsored_run(self._billing(), *options))
+
+    def reissue(self, corrections: DataFrame, providers: DataFrame) -> DataFrame:
+        """Write the statements that corrected health sheets change. A sheet that comes only as a correction counts."""
+        self.check(reissues.corrected_sheets(self.ledgers["health"], corrections))
+        return reissue(self._billing(), self._chosen(corrections), providers, self.settings, self.record)
+
+    def audit(self) -> DataFrame:
+        """The dry run; returns the totals that differ from their lines."""
+        return self._checked(lambda: audit_billing(self._billing(), self.record))
+
+    def dental_report(self) -> DataFrame:
+        """Export one report over all workbooks as the run's `dental_report`, and return its rows."""
+        report = self._checked(lambda: report_run.compile_report(self._chosen(self.ledgers["dental"]), self.record))
+        report_run.publish_report(report, self.record)
+        return report
+
+    def short_statements(self) -> DataFrame:
+        """The holders who are billed in a workbook that lacks a sheet, so that their statements can be held back."""
+        return ledger_sheets.short_holders(self._billing(), self.check())
+
+    def check(self, health_sheets: DataFrame | None = None) -> DataFrame:
+        """Keep and return the faulty workbooks; in a `strict` run, raise at the first."""
+        ledgers = self.ledgers if health_sheets is None else {**self.ledgers, "health": health_sheets}
+        present, register = ledger_sheets.present_sheets(ledgers), self.register
+        if register is None:
+            usual_sheets = F.lit(None).cast(REGISTER["sheet_list"])
+            register = present.drop("sheet").distinct().withColumn("sheet_list", usual_sheets)
+        checked = ledger_sheets.check_sheets(register.where(F.col("plan_kind").isin(*ledgers)), present, self.settings)
+        faulty = self.record.warn("faulty_workbooks", checked.where(F.col("status") != OK))
+        if self.settings.strict and (fault := faulty.orderBy("workbook_id", "plan_kind").first()):
+            reason = ", ".join(filter(None, (fault.status, *fault.missing_sheets)))
+            raise WorkbookRejected(f"The {fault.plan_kind} workbook {fault.workbook_id} was rejected: {reason}")
+        return faulty
+
+    @property
+    def _spark(self) -> SparkSession:
+        return next(iter(self.ledgers.values())).sparkSession
+
+    def _checked[T](self, prepare: Callable[[], T]) -> T:
+        """The result of work that publishes nothing. It waits for the check only where that can end the run."""
+        if self.settings.strict:
+            self.check()
+            return prepare()
+        return side_by_side(self._spark, self.check, prepare)[1]
+
+    def _chosen(self, monthly_rows: DataFrame) -> DataFrame:
+        return monthly_rows.where(F.col("sheet").isin(*self.settings.sheets)) if self.settings.sheets else monthly_rows
+
+    def _billing(self) -> Billing:
+        chosen = {kind: rows if kind == "annual" else self._chosen(rows) for kind, rows in self.ledgers.items()}
+        return Billing.from_ledgers(chosen["health"], chosen.get("dental"), chosen.get("annual"))

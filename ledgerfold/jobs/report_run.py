@@ -13,19 +13,23 @@ from ledgerfold.workspace import side_by_side
 log = logging.getLogger(__name__)
 
 
-def write_dental_report(dental_ledger: DataFrame, record: RunRecord) -> DataFrame:
-    """Export one report over all workbooks as the run's `dental_report`, and return its rows."""
+def compile_report(dental_ledger: DataFrame, record: RunRecord) -> DataFrame:
+    """The rows of one report over all workbooks, less those that the run lists as `monthless_workbooks`."""
     monthless = reports.monthless_workbooks(dental_ledger)
     report, _ = side_by_side(
         dental_ledger.sparkSession,
         lambda: reports.dental_report(reports.reportable_rows(dental_ledger, monthless)),
         lambda: record.warn("monthless_workbooks", monthless.drop("salts")),
     )
+    return report
+
+
+def publish_report(report: DataFrame, record: RunRecord) -> None:
+    """Export a compiled report as the run's `dental_report`, and log the number of its beneficiaries."""
     folder = f"{record.folder}/dental_report"
     beneficiaries, _ = side_by_side(
-        dental_ledger.sparkSession,
+        report.sparkSession,
         report.where(~F.col("is_separator")).count,
         lambda: export_report(report, ["family_key", "pos"], folder),
     )
     log.info("Dental report of %d beneficiaries in %s", beneficiaries, folder)
-    return report

@@ -160,6 +160,21 @@ class StatementRun:
         return hashlib.sha256(json.dumps([options, sums], default=repr, sort_keys=True).encode()).hexdigest()
 
 
+def sponsored_run(
+    billing: Billing,
+    register: DataFrame | None,
+    providers: DataFrame,
+    settings: RunSettings,
+    templates: DataFrame | None = None,
+    required: bool = False,
+) -> StatementRun:
+    """The planned statements of a billing; given `templates`, on those of the sponsors that the register names."""
+    if templates is not None and register is None:
+        raise ValueError("Templates need a register of the workbooks' sponsors")
+    run = StatementRun.of_billing(billing, providers, settings)
+    return run if templates is None else run.on_stationery(billing.sponsors(register), templates, required)
+
+
 def reissue(
     billing: Billing, corrections: DataFrame, providers: DataFrame, settings: RunSettings, record: RunRecord
 ) -> DataFrame:

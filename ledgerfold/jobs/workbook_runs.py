@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.jobs.statement_run import RunResult, StatementRun, audit_billing
+from ledgerfold.jobs.statement_run import RunResult, audit_billing, sponsored_run
 from ledgerfold.operators import reports
 from ledgerfold.operators.headers import LAYOUTS, Layouts
 from ledgerfold.operators.intake import OK, Intake
@@ -63,10 +63,7 @@ def write_statements(
     """The yearly run: one statement per holder over all accepted workbooks, on the sponsors' `templates` if given."""
     record = RunRecord(listing.sparkSession, output)
     billing = admit(listing, register, settings, record).billing()
-    run = StatementRun.of_billing(billing, providers, settings)
-    if templates is not None:
-        run = run.on_stationery(billing.sponsors(register), templates)
-    return run.write(record, resume)
+    return sponsored_run(billing, register, providers, settings, templates).write(record, resume)
 
 
 def audit(listing: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:

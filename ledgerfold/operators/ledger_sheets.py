@@ -1,4 +1,4 @@
-"""Whether the ledgers hold every workbook and sheet that a run expects."""
+"""Whether the ledgers hold every workbook and sheet that a run expects, and who is affected if they do not."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import stacked
+from ledgerfold.functions.money import added, total_of
+from ledgerfold.model import SHEET
+from ledgerfold.operators import dental, health
+from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.intake import OK
 from ledgerfold.operators.sheet_requests import monthly_list
 from ledgerfold.settings import RunSettings
@@ -42,3 +46,26 @@ def check_sheets(register: DataFrame, present: DataFrame, settings: RunSettings)
         .join(present.select(*_WORKBOOK, found).distinct(), _WORKBOOK, "left")
         .select(*_WORKBOOK, status.otherwise(OK).alias("status"), "missing_sheets")
     )
+
+
+def short_holders(billing: Billing, checked: DataFrame) -> DataFrame:
+    """Each holder beside each workbook that bills them and has `missing_sheets`.
+
+    `billed_sheets` and `amount` say in how many of its sheets the holder is billed and for how much, which tells
+    roughly what a missing one is worth.
+    """
+    families = checkpoint(health.family_months(billing.health_rows))
+    dental_holders = dental.with_family(health.holder_totals(families)).select(*dental.FAMILY, "holder_id")
+    dental_sheets = billing.dental_lines.groupBy(*dental.FAMILY, *SHEET).agg(total_of("amount").alias("amount"))
+    billed = {
+        "health": families.withColumn("amount", added("consult", "premium")),
+        "dental": dental_sheets.join(dental_holders, list(dental.FAMILY)),
+    }
+    lacking = checked.where(F.size("missing_sheets") > 0).select(*_WORKBOOK, "missing_sheets")
+    return (
+        stacked(billed, "holder_id", *SHEET, "amount")
+        .groupBy("holder_id", "workbook_id", F.col("ledger").alias("plan_kind"))
+        .agg(F.count_distinct("sheet_idx").alias("billed_sheets"), total_of("amount").alias("amount"))
+        .join(lacking, _WORKBOOK)
+        .select("holder_id", *lacking.columns, "billed_sheets", "amount")
+    )

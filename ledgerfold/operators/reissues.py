@@ -21,6 +21,12 @@ def rows_of_revisions(reissues: DataFrame, revisions: DataFrame) -> DataFrame:
     return filter_tiles(reissues.select(*HEALTH_REISSUES), revisions, keep=True).distinct()
 
 
+def corrected_sheets(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame:
+    """The position and the name of each sheet that the ledger has once the corrections are applied."""
+    newest = reissues.groupBy(*SHEET).agg(F.max(F.struct("revision", "sheet"))["sheet"].alias("sheet"))
+    return health_ledger.select(*SHEET, "sheet").distinct().join(newest, list(SHEET), "left_anti").unionByName(newest)
+
+
 def affected_billing(billing: Billing, reissues: DataFrame) -> tuple[Billing, Billing]:
     """The whole year of each holder who heads a family in a replaced or a new sheet, before and after the change."""
     spark, ledger = reissues.sparkSession, billing.health_rows.select(*HEALTH_LEDGER)

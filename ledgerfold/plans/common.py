@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.jobs.ledger_runs import LedgerRun
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
-from ledgerfold.sources.tables import read_ledgers, read_table
+from ledgerfold.sources.tables import read_ledgers, read_table, register_of_ledgers
 from ledgerfold.workspace import new_folder
 
 # The ledgers and workbooks bill 2025; the stored holder records are those of the year before.
@@ -28,3 +29,9 @@ def read_register(spark: SparkSession, data_dir: str, *sent_as: str) -> DataFram
 def new_record(spark: SparkSession, purpose: str) -> RunRecord:
     """The record of a run whose output goes to the shared folder."""
     return RunRecord(spark, new_folder(spark, purpose))
+
+
+def ledger_run(spark: SparkSession, data_dir: str, settings: RunSettings, *kinds: str) -> LedgerRun:
+    """A new run over the ledgers of the given kinds, which checks them against the register beside them."""
+    ledgers, register = read_ledgers(spark, data_dir, *kinds), register_of_ledgers(spark, data_dir)
+    return LedgerRun(ledgers, settings, new_record(spark, "ledger-run"), register)

@@ -1,26 +1,28 @@
 """Queries that check holder records, lay out their statements and write them."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.jobs.ledger_runs import ledger_billing
-from ledgerfold.jobs.statement_run import RunStopped, StatementRun, reissue, report_issues
+from ledgerfold.functions.months import MONTHS
+from ledgerfold.jobs.statement_run import RunStopped, StatementRun, report_issues
 from ledgerfold.jobs.verification import verify_statements
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators import ledger_sheets, records, statement_tables, statements, validation
 from ledgerfold.operators.intake import OK
-from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, new_record, read_billing, read_register
+from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, ledger_run, new_record, read_billing, read_register
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents, statement_pdf
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.statement_text import read_statements
 from ledgerfold.sources.tables import read_ledgers, read_table
-from ledgerfold.workspace import checkpoint, new_folder
+from ledgerfold.workspace import checkpoint
 
 OCTOBER_ONLY = RunSettings(year=2026, sheets=("OUT 2025",), ids_in_names=False)
+WHOLE_YEAR = replace(THIS_YEAR, sheets=tuple(f"{month} {THIS_YEAR.year}" for month in MONTHS))
 
 _REPRINT_COLUMNS = ("holder_id", "status", "file_name", "pages", "table_rows")
 
@@ -29,8 +31,11 @@ def _stored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.accounts_of_records(read_table(spark, data_dir, "prior_records"))
 
 
-def _yearly_run(spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR) -> StatementRun:
-    return StatementRun.of_billing(read_billing(spark, data_dir), read_table(spark, data_dir, "providers"), settings)
+def _yearly_run(
+    spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR, kinds: Sequence[str] = PLAN_KINDS
+) -> tuple[StatementRun, RunRecord]:
+    run = ledger_run(spark, data_dir, settings, *kinds)
+    return run.statements(read_table(spark, data_dir, "providers")), run.record
 
 
 def _reprint_run(spark: SparkSession, data_dir: str, settings: RunSettings) -> StatementRun:
@@ -103,26 +108,33 @@ def typeset_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.manifest.join(paper, "holder_id", "left").select(*_REPRINT_COLUMNS, printed.alias("pdf_pages"))
 
 
-def annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly run from the ledgers to one statement file per holder; returns the manifest."""
-    return _yearly_run(spark, data_dir).write(new_record(spark, "statement-run")).manifest.drop("path")
+def annual_statements(spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR) -> DataFrame:
+    """The yearly run from the ledgers to one statement file per holder; returns the manifest.
+
+    Absent workbooks and sheets are reported first, and end the run if its settings are strict.
+    """
+    run, record = _yearly_run(spark, data_dir, settings)
+    return run.write(record).manifest.drop("path")
 
 
 def verify_statement_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the yearly statements to subfolders, then read every file back and hold it against the stored manifest."""
-    record = new_record(spark, "statement-run")
-    _yearly_run(spark, data_dir, replace(THIS_YEAR, subfolder_levels=1)).write(record)
+    run, record = _yearly_run(spark, data_dir, replace(THIS_YEAR, subfolder_levels=1))
+    run.write(record)
     return verify_statements(spark, record.output)
 
 
 def statements_for_chosen_sheets(spark: SparkSession, data_dir: str, settings: RunSettings = OCTOBER_ONLY) -> DataFrame:
     """A run over some health and dental sheets only, without the annual ledger; returns the manifest."""
-    record = new_record(spark, "statement-run")
-    billing = ledger_billing(read_ledgers(spark, data_dir, "health", "dental"), settings, record)
-    run = StatementRun.of_billing(billing, read_table(spark, data_dir, "providers"), settings)
+    run, record = _yearly_run(spark, data_dir, settings, ["health", "dental"])
     return run.write(record).manifest.drop("path")
 
 
+def short_statements(spark: SparkSession, data_dir: str, settings: RunSettings = WHOLE_YEAR) -> DataFrame:
+    """The holders whose statements may be short, as a workbook that bills them lacks one of the twelve months."""
+    return ledger_run(spark, data_dir, settings, "health", "dental").short_statements()
+
+
 def check_ledger_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the yearly run ('configured') and the October run ('override') would find missing in the ledgers."""
     register = read_register(spark, data_dir, "ledger").where(F.col("plan_kind").isin(*PLAN_KINDS))
@@ -138,13 +150,13 @@ def check_ledger_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_statement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the yearly run part-way and resume it; returns the files then found, and the attempt behind each."""
-    run, output = _yearly_run(spark, data_dir), new_folder(spark, "statement-run")
+    run, record = _yearly_run(spark, data_dir)
     # The later of two arbitrary file names: some file comes before it, and its own is left to write.
     shuffled = F.xxhash64("file_name")
     stop_at = run.due.agg(F.greatest(F.min_by("file_name", shuffled), F.max_by("file_name", shuffled))).first()[0]
     with suppress(RunStopped):
-        run.write(RunRecord(spark, output), stop_before=lambda file_name: file_name >= stop_at)
-    resumed = run.write(RunRecord(spark, output), resume=True)
+        run.write(record, stop_before=lambda file_name: file_name >= stop_at)
+    resumed = run.write(RunRecord(spark, record.output), resume=True)
 
     attempt = F.when(F.col("outcome") == documents.WRITTEN, 2).otherwise(1)
     found = read_statements(spark, resumed.folder).join(resumed.outcomes, "file_name", "left")
@@ -158,8 +170,7 @@ def reissue_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     with the status 'withdrawn'.
     """
     corrections, providers = read_table(spark, data_dir, "health_reissues"), read_table(spark, data_dir, "providers")
-    record = new_record(spark, "statement-run")
-    return reissue(read_billing(spark, data_dir), corrections, providers, THIS_YEAR, record).drop("path")
+    return ledger_run(spark, data_dir, THIS_YEAR, *PLAN_KINDS).reissue(corrections, providers).drop("path")
 
 
 def statement_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,3 +224,28 @@ CHECK_LEDGER_SHEETS = """
     SELECT run_name, workbook_id, plan_kind, status, missing_sheets,
         bool_and(status = 'ok') OVER (PARTITION BY run_name) AS run_ok
     FROM checked"""
+
+_WHOLE_YEAR = "[m || ' 2025' FOR m IN string_split('JAN FEV MAR ABR MAI JUN JUL AGO SET OUT NOV DEZ', ' ')]"
+
+SHORT_STATEMENTS = query(
+    f"year_health AS (FROM health_ledger WHERE list_contains({_WHOLE_YEAR}, sheet))",
+    f"year_dental AS (FROM dental_ledger WHERE list_contains({_WHOLE_YEAR}, sheet))",
+    consolidated("year_health", "year_dental"),
+    f"""
+    lacking AS (
+        SELECT workbook_id, plan_kind, [it FOR it IN {_WHOLE_YEAR} IF NOT list_contains(sheets, it)] AS missing_sheets
+        FROM workbooks JOIN (
+            SELECT 'health' AS plan_kind, workbook_id, list(DISTINCT sheet) AS sheets FROM year_health GROUP BY ALL
+            UNION ALL SELECT 'dental', workbook_id, list(DISTINCT sheet) FROM year_dental GROUP BY ALL
+        ) USING (workbook_id, plan_kind)
+        WHERE sent_as = 'ledger' AND len(sheets) < 12
+    )""",
+    """
+    SELECT holder_id, workbook_id, plan_kind, missing_sheets, count(DISTINCT sheet_idx) AS billed_sheets,
+        sum(amount)::DECIMAL(28,6) AS amount
+    FROM (
+        SELECT 'health' AS plan_kind, holder_id, workbook_id, sheet_idx, consult + premium AS amount FROM counted
+        UNION ALL SELECT 'dental', holder_id, workbook_id, sheet_idx, amount FROM matched_lines
+    ) JOIN lacking USING (workbook_id, plan_kind)
+    GROUP BY ALL""",
+)

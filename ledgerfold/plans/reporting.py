@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.jobs.report_run import write_dental_report
 from ledgerfold.operators import analytics, dental, health, records, reports
-from ledgerfold.plans.common import new_record, read_billing
+from ledgerfold.plans.common import THIS_YEAR, ledger_run, read_billing
+from ledgerfold.settings import RunSettings
 from ledgerfold.sources.tables import read_ledgers, read_table
 
 
-def dental_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dental beneficiaries by month and family over the whole ledger, exported as CSV."""
-    return write_dental_report(read_table(spark, data_dir, "dental_ledger"), new_record(spark, "dental-report"))
+def dental_report(spark: SparkSession, data_dir: str, settings: RunSettings = THIS_YEAR) -> DataFrame:
+    """The dental beneficiaries by month and family over the whole ledger, exported as CSV.
+
+    Absent workbooks and sheets are reported first, and end the run if its settings are strict.
+    """
+    return ledger_run(spark, data_dir, settings, "dental").dental_report()
 
 
 def dental_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:

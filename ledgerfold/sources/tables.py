@@ -1,6 +1,8 @@
 """The billing tables, which lie in one folder as `<table>.parquet`."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfold import model
 from ledgerfold.frames import require_columns
@@ -28,3 +30,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_ledgers(spark: SparkSession, data_dir: str, *kinds: str) -> dict[str, DataFrame]:
     """The ledgers of the given plan kinds, by kind and in that order."""
     return {kind: read_table(spark, data_dir, f"{kind}_ledger") for kind in kinds}
+
+
+def read_expected(spark: SparkSession, register_path: str, sent_as: str) -> DataFrame:
+    """The workbooks of a register that come in the given form; all of them if it does not say how they come."""
+    register = require_columns(spark.read.parquet(register_path), model.REGISTER, "The register")
+    return register.where(F.col("sent_as") == sent_as) if "sent_as" in register.columns else register
+
+
+def register_of_ledgers(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The workbooks that are expected in the ledgers, if a register lies beside them."""
+    try:
+        return read_expected(spark, f"{data_dir}/workbooks.parquet", "ledger")
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -59,6 +59,7 @@ SQL = {
     printing.verify_statement_folder: printing_sql.VERIFY_STATEMENT_FOLDER,
     printing.statements_for_chosen_sheets: printing_sql.STATEMENTS_FOR_CHOSEN_SHEETS,
     printing.check_ledger_sheets: printing_sql.CHECK_LEDGER_SHEETS,
+    printing.short_statements: printing_sql.SHORT_STATEMENTS,
     printing.reissue_statements: printing_sql.REISSUE_STATEMENTS,
     printing.statement_run_summary: printing_sql.STATEMENT_RUN_SUMMARY,
     reporting.dental_report: reporting_sql.DENTAL_REPORT,
