@@ -1,42 +1,44 @@
 """A stored health ledger that takes in corrected sheets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.model import HEALTH_REISSUES, SHEET
 from ledgerfold.operators.reissues import latest_revisions, rows_of_revisions
 from ledgerfold.operators.skew import filter_tiles
-from ledgerfold.sinks.store import Store, Table
+from ledgerfold.sinks.batch_tables import Replacement, ShardedTables, Table
+from ledgerfold.workspace import checkpoint
 
 # The revision is null for a sheet that was never corrected.
-SHEETS = Table("sheets", {"workbook_id": "bigint", "sheet_idx": "int", "revision": "int"}, key=SHEET)
-ROWS = Table("rows", HEALTH_REISSUES, belongs_to=SHEETS)
+SHEETS = Table("sheets", {"workbook_id": "bigint", "sheet_idx": "int", "revision": "int"})
+ROWS = Table("rows", HEALTH_REISSUES)
 
 
-class CorrectedLedger(Store):
+class CorrectedLedger(ShardedTables):
     """Each sheet in its highest revision. Loads and merges can be repeated, and come in any order."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (SHEETS, ROWS))
+    leading = SHEETS
 
     def load(self, health_ledger: DataFrame) -> None:
         """Store, as revision 0, the sheets that are not stored yet."""
-        if self.next_version():
-            health_ledger = filter_tiles(health_ledger, self.read(SHEETS).select(*SHEET), keep=False)
-        with self.update() as update:
-            rows = update.write(ROWS, health_ledger.withColumn("revision", F.lit(0)))
-            update.write(SHEETS, rows.select(*SHEET).distinct().withColumn("revision", F.lit(None)))
+        new = self._newer(health_ledger.select(*SHEET).distinct().withColumn("revision", F.lit(None).cast("int")))
+        rows = filter_tiles(health_ledger, new.select(*SHEET), keep=True) if self.batches() else health_ledger
+        self._replace_sheets(new, rows.withColumn("revision", F.lit(0)))
 
     def merge(self, reissues: DataFrame) -> None:
-        """Replace or add the sheets of which `reissues` has a higher revision. Only those are written."""
-        stored = self.read(SHEETS).withColumnRenamed("revision", "stored")
-        newer = (
-            latest_revisions(reissues)
-            .join(stored, list(SHEET), "left")
-            .where(F.col("stored").isNull() | (F.col("revision") > F.col("stored")))
-        )
-        with self.update() as update:
-            update.write(ROWS, rows_of_revisions(reissues, update.write(SHEETS, newer)))
+        """Replace or add the sheets of which `reissues` has a higher revision."""
+        newer = self._newer(latest_revisions(reissues))
+        self._replace_sheets(newer, rows_of_revisions(reissues, newer))
 
     def rows(self) -> DataFrame:
-        return self.read(ROWS)
+        return self.current(ROWS)
+
+    def _newer(self, offered: DataFrame) -> DataFrame:
+        offered = checkpoint(offered)
+        stored = self.current(SHEETS, self.shards_of(offered)).select(*SHEET, F.struct("revision").alias("stored"))
+        is_newer = F.isnull("stored") | (F.struct("revision") > F.col("stored"))
+        return checkpoint(offered.join(stored, list(SHEET), "left").where(is_newer).drop("stored"))
+
+    def _replace_sheets(self, sheets: DataFrame, rows: DataFrame) -> None:
+        keys = sheets.select(*SHEET)
+        self.replace([Replacement(SHEETS, keys, sheets), Replacement(ROWS, keys, rows)])

@@ -1,6 +1,6 @@
 """Typed ledger tables made from raw sheets once, so that later jobs need not find headers again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold import model
@@ -10,50 +10,47 @@ from ledgerfold.model import SHEET
 from ledgerfold.operators import health
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.intake import OK, Intake
-from ledgerfold.sinks.store import Store, Table
-from ledgerfold.workspace import side_by_side
+from ledgerfold.sinks.batch_tables import Replacement, ShardedTables, Table
 
 _VERDICT = {"workbook_id": "bigint", **dict.fromkeys(("plan_kind", "status", "sheet", "missing"), "string")}
 
-VERDICTS = Table("verdicts", _VERDICT, key=("workbook_id",))
-LANDED = Table("workbooks", {"workbook_id": "bigint", "plan_kind": "string"}, key=("workbook_id",))
-HEALTH = Table("health", model.HEALTH_LEDGER, belongs_to=LANDED)
-DENTAL = Table("dental", model.DENTAL_LINES, belongs_to=LANDED)
-ANNUAL = Table("annual", model.ANNUAL_LEDGER, belongs_to=LANDED)
+VERDICTS = Table("verdicts", _VERDICT)
+HEALTH = Table("health", model.HEALTH_LEDGER)
+DENTAL = Table("dental", model.DENTAL_LINES)
+ANNUAL = Table("annual", model.ANNUAL_LEDGER)
 
 
-class LandedLedgers(Store):
+class LandedLedgers(ShardedTables):
     """The health rows, dental member lines and annual rows of all workbooks accepted so far."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (VERDICTS, LANDED, HEALTH, DENTAL, ANNUAL))
+    leading = VERDICTS
 
     def load(self, intake: Intake) -> None:
         """Replace the rows of each accepted workbook. A rejected one keeps those of its last good load."""
         verdicts, billing = intake.verdicts(), intake.billing()
-        with self.update() as update:
-            side_by_side(
-                self.spark,
-                lambda: update.write(VERDICTS, verdicts),
-                lambda: update.write(LANDED, verdicts.where(F.col("status") == OK)),
-                lambda: update.write(HEALTH, billing.health_rows),
-                lambda: update.write(DENTAL, billing.dental_lines),
-                lambda: update.write(ANNUAL, billing.annual_rows),
-            )
+        accepted = verdicts.where(F.col("status") == OK).select("workbook_id")
+        self.replace(
+            [
+                Replacement(VERDICTS, verdicts.select("workbook_id"), verdicts),
+                Replacement(HEALTH, accepted, billing.health_rows),
+                Replacement(DENTAL, accepted, billing.dental_lines),
+                Replacement(ANNUAL, accepted, billing.annual_rows),
+            ]
+        )
 
     def billing(self) -> Billing:
-        return Billing(self.read(HEALTH), self.read(DENTAL), self.read(ANNUAL))
+        return Billing(self.current(HEALTH), self.current(DENTAL), self.current(ANNUAL))
 
     def quarantine(self) -> DataFrame:
         """The workbooks whose latest delivery was rejected, with the reason."""
-        return self.read(VERDICTS).where(F.col("status") != OK)
+        return self.current(VERDICTS).where(F.col("status") != OK)
 
     def control_totals(self) -> DataFrame:
         """The number of stored rows of each sheet, and the sum of all their amounts."""
         ledgers = {
-            "health": self.read(HEALTH).withColumn("amount", health.billed_amount()),
-            "dental": self.read(DENTAL),
-            "annual": self.read(ANNUAL),
+            "health": self.current(HEALTH).withColumn("amount", health.billed_amount()),
+            "dental": self.current(DENTAL),
+            "annual": self.current(ANNUAL),
         }
         return (
             stacked(ledgers, *SHEET, "amount")

@@ -1,14 +1,14 @@
 """Year-to-date health totals per holder, kept current batch by batch without rereading earlier sheets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerfold.functions.money import TOTAL
 from ledgerfold.model import SHEET
 from ledgerfold.operators import health
-from ledgerfold.sinks.store import Store, Table
+from ledgerfold.sinks.batch_tables import BatchTables, Table
 from ledgerfold.workspace import checkpoint
 
-APPLIED_SHEETS = Table("applied_sheets", {"workbook_id": "bigint", "sheet_idx": "int"}, bucket_by="workbook_id")
+APPLIED_SHEETS = Table("applied_sheets", {"workbook_id": "bigint", "sheet_idx": "int"})
 HOLDER_TOTALS = Table(
     "holder_totals",
     {
@@ -19,28 +19,22 @@ HOLDER_TOTALS = Table(
         "total_premium": TOTAL,
         "first_seen": "struct<workbook_id:bigint,sheet_idx:int,row_idx:bigint>",
     },
-    key=("holder_id",),
-    bucket_by="holder_id",
 )
 
 
-class RunningTotals(Store):
-    """Holder totals and the list of the sheets in them, which always change together."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (APPLIED_SHEETS, HOLDER_TOTALS))
+class RunningTotals(BatchTables):
+    """A flat table of holder totals and the list of the sheets in it, which always change together."""
 
     def add(self, sheets: DataFrame) -> None:
         """Merge in the health rows of whole sheets. A sheet that has been applied before is ignored."""
         offered = checkpoint(sheets.select(*SHEET).distinct())
-        unseen = checkpoint(offered.join(self.read(APPLIED_SHEETS, near=offered), list(SHEET), "left_anti"))
+        unseen = checkpoint(offered.join(self.appended(APPLIED_SHEETS), list(SHEET), "left_anti"))
         if unseen.isEmpty():
             return
-        added = checkpoint(health.holder_totals(health.family_months(sheets).join(unseen, list(SHEET))))
-        known = self.read(HOLDER_TOTALS, among=added.select("holder_id"))
-        with self.update() as update:
-            update.write(APPLIED_SHEETS, unseen)
-            update.write(HOLDER_TOTALS, health.merge_holder_totals(added.unionByName(known)))
+        added = health.holder_totals(health.family_months(sheets).join(unseen, list(SHEET)))
+        with self.next_batch() as batch:
+            APPLIED_SHEETS.write(unseen, batch)
+            HOLDER_TOTALS.write(health.merge_holder_totals(added.unionByName(self.latest(HOLDER_TOTALS))), batch)
 
     def totals(self) -> DataFrame:
-        return self.read(HOLDER_TOTALS).select(*health.HEALTH_TOTAL_COLUMNS)
+        return self.latest(HOLDER_TOTALS).select(*health.HEALTH_TOTAL_COLUMNS)

@@ -96,6 +96,18 @@ def elect_holders(health: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def merge_elections(parts: DataFrame) -> DataFrame:
+    """Combine the `elect_holders` of disjoint parts of a ledger into each family's holder and sums over all of them."""
+    ballot = F.struct(~F.col("by_role"), "holder_row", "holder_id", "holder_name")
+    merged = parts.groupBy(*FAMILY_MONTH).agg(
+        F.min(ballot).alias("elected"),
+        F.min("first_row").alias("first_row"),
+        total_of("consult").alias("consult"),
+        total_of("premium").alias("premium"),
+    )
+    return merged.select("*", "elected.holder_id", "elected.holder_name").drop("elected")
+
+
 def family_months(health: DataFrame, *aggregates: Column) -> DataFrame:
     """The families of `elect_holders` that count: a holder without a valid ID takes all their rows along."""
     return elect_holders(health, *aggregates).where(F.col("holder_id") != "")

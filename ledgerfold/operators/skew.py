@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.frames import small_table
 from ledgerfold.model import SHEET
-from ledgerfold.workspace import partitions_as_buckets
+from ledgerfold.workspace import partitions_as_buckets, work_table
 
 POSITION_BITS = 64
 ROW_BITS = 13
@@ -66,11 +66,13 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], salt: Column, *aggre
 def filter_tiles(rows: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame:
     """Keep or drop the ledger or cell rows of the workbooks, or of the sheets, that `listed` names.
 
-    The list is first matched with the tiles in use, and the rows are then joined tile by tile.
+    The list is first matched with the tiles in use, and the rows are then joined tile by tile. The tiles are stored,
+    so that the join knows their true number and spares the rows a shuffle if they are few.
     """
     tile = [*listed.columns, "salt"]
     salted = rows.withColumn("salt", tile_salt("sheet_idx" if "sheet_idx" in rows.columns else "sheet_no"))
-    listed_tiles = salted.select(*tile).distinct().join(listed, listed.columns)
+    in_use = salted.select(*tile).distinct()
+    listed_tiles = work_table(in_use.join(listed, listed.columns), "listed-tiles")
     return salted.join(listed_tiles, tile, "left_semi" if keep else "left_anti").select(*rows.columns)
 
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.months import MONTHS
+from ledgerfold.functions.months import monthly_sheets
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, report_issues
 from ledgerfold.jobs.verification import verify_statements
 from ledgerfold.model import PLAN_KINDS
@@ -22,7 +22,7 @@ from ledgerfold.sources.tables import read_ledgers, read_table
 from ledgerfold.workspace import checkpoint
 
 OCTOBER_ONLY = RunSettings(year=2026, sheets=("OUT 2025",), ids_in_names=False)
-WHOLE_YEAR = replace(THIS_YEAR, sheets=tuple(f"{month} {THIS_YEAR.year}" for month in MONTHS))
+WHOLE_YEAR = replace(THIS_YEAR, sheets=monthly_sheets(THIS_YEAR.year))
 
 _REPRINT_COLUMNS = ("holder_id", "status", "file_name", "pages", "table_rows")
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold import model
@@ -24,9 +24,10 @@ BYTES_PER_SHARE = 1 << 19
 MAX_SHARES = 12
 BYTES_PER_TASK = 1 << 25
 
-FILE_LOG: model.Columns = {"workbook_id": "bigint", "path": "string", "error": "string"}
+SEVERAL_FILES = "several files have this workbook's ID"
 
-_DECODED: model.Columns = {**model.CELL_ROWS, "path": "string", "n_rows": "bigint", "error": "string"}
+FILE_LOG: model.Columns = {"workbook_id": "bigint", "path": "string", "error": "string"}
+DECODED: model.Columns = {**model.CELL_ROWS, "path": "string", "n_rows": "bigint", "error": "string"}
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def identified_by_name(files: DataFrame) -> DataFrame:
     number = F.regexp_extract("path", r"/(-?[0-9]+)[^/]*$", 1).try_cast("bigint")
     is_xlsx = F.lower("path").endswith(".xlsx")
     any_xlsx = F.max(is_xlsx).over(Window.partitionBy(F.coalesce(number.cast("string"), "path")))
-    return files.select(F.when(is_xlsx | ~any_xlsx, number).alias("workbook_id"), "path", "length")
+    return files.select(F.when(is_xlsx | ~any_xlsx, number).alias("workbook_id"), *files.columns)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,11 +71,10 @@ def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS
     A workbook is read whole or not at all: it gives no rows if any of its tabs is damaged, or if two files
     claim its ID. Trouble with the storage itself is no verdict on a file; it fails the task, to be retried.
     """
-    part = F.when(F.col("path").isNull(), "cells").otherwise("log")
-    decoded = flat_map(_shared_out(listing), partial(_share_rows, null_texts=null_texts), _DECODED)
-    decoded = work_table(decoded.withColumn("part", part), "workbook-cells", "part")
+    decoded = flat_map(shared_out(listing, tasks_for(listing)), partial(share_rows, null_texts=null_texts), DECODED)
+    decoded = work_table(decoded.withColumn("part", part()), "workbook-cells", "part")
 
-    doubled = F.when(F.min("path") != F.max("path"), "several files have this workbook's ID")
+    doubled = F.when(F.min("path") != F.max("path"), SEVERAL_FILES)
     log = (
         decoded.where(F.col("part") == "log")
         .groupBy("workbook_id", F.when(F.col("workbook_id").isNull(), F.col("path")))
@@ -92,20 +92,32 @@ def decode_workbooks(listing: DataFrame, null_texts: frozenset[str] = NULL_TEXTS
     return DecodedWorkbooks(cells, log.select(*FILE_LOG))
 
 
-def _shared_out(listing: DataFrame) -> DataFrame:
-    """One row per `share` of a file's tabs, dealt out to as many tasks as the files' bytes call for."""
-    shares = F.least(F.floor(F.col("length") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
-    size, n_shares = listing.agg(F.sum("length"), F.sum(shares)).first()
+def part() -> Column:
+    """Whether a `DECODED` row belongs to the 'cells' or the 'log'."""
+    return F.when(F.col("path").isNull(), "cells").otherwise("log")
+
+
+def _shares() -> Column:
+    return F.least(F.floor(F.col("length") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
+
+
+def tasks_for(listing: DataFrame) -> int:
+    """As many tasks as the files' bytes call for."""
+    size, n_shares = listing.agg(F.sum("length"), F.sum(_shares())).first()
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil((size or 0) / BYTES_PER_TASK))
-    share = F.explode(F.sequence(F.lit(0), shares - 1))
-    dealt = listing.select("workbook_id", "path", shares.alias("shares"), share.alias("share"))
-    return dealt.repartition(min(tasks, n_shares or 1))
+    return min(tasks, n_shares or 1)
+
+
+def shared_out(listing: DataFrame, tasks: int, *carried: str) -> DataFrame:
+    """One row per `share` of a file's tabs, dealt out to so many tasks."""
+    share = F.explode(F.sequence(F.lit(0), _shares() - 1)).alias("share")
+    return listing.select(*carried, "workbook_id", "path", _shares().alias("shares"), share).repartition(tasks)
 
 
-def _share_rows(
-    workbook_id: int | None, path: str, shares: int, share: int, null_texts: frozenset[str]
+def share_rows(
+    workbook_id: int | None, path: str, shares: int, share: int, null_texts: frozenset[str] = NULL_TEXTS
 ) -> Iterator[tuple]:
-    """The cell rows of one task's tabs of a file, and after them one log row."""
+    """The `DECODED` cell rows of one task's tabs of a file, and after them one log row."""
     n_rows, error = 0, None
     with open_stored(path) as content:
         try:
@@ -119,4 +131,8 @@ def _share_rows(
         except Exception as fault:
             # Damage can surface as almost any exception of the zip, zlib and XML readers.
             error = f"{type(fault).__name__}: {fault}"
-    yield workbook_id, None, None, None, None, path, n_rows, error
+    yield log_row(workbook_id, path, n_rows, error)
+
+
+def log_row(workbook_id: int | None, path: str, n_rows: int, error: str | None) -> tuple:
+    return workbook_id, None, None, None, None, path, n_rows, error

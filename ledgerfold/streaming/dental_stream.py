@@ -1,6 +1,6 @@
 """Dental totals per family, kept current while markers and members arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import one_row_each
@@ -8,8 +8,8 @@ from ledgerfold.functions.money import AMOUNT, TOTAL, total_of
 from ledgerfold.model import LEDGER_ORDER, SHEET
 from ledgerfold.operators import dental
 from ledgerfold.operators.skew import fill_down, filter_tiles
-from ledgerfold.sinks.store import Table, Update
-from ledgerfold.streaming.maintained import MaintainedStore
+from ledgerfold.sinks.batch_tables import Table
+from ledgerfold.streaming.maintained import LiveTotals
 from ledgerfold.workspace import checkpoint
 
 # Markers, with the section they open, and declarable rows, without one.
@@ -22,39 +22,27 @@ ROWS = Table(
         "amount": AMOUNT,
         "opens": "struct<row_idx:bigint,section_name:string,section_id:string>",
     },
-    bucket_by="workbook_id",
-)
-FAMILY_TOTALS = Table(
-    "family_totals",
-    {**dict.fromkeys(dental.FAMILY, "string"), "n_lines": "bigint", "amount": TOTAL},
-    key=dental.FAMILY,
-    bucket_by="section_name",
 )
+FAMILY_TOTALS = Table("family_totals", {**dict.fromkeys(dental.FAMILY, "string"), "n_lines": "bigint", "amount": TOTAL})
 
 
-class LiveDentalTotals(MaintainedStore):
+class LiveDentalTotals(LiveTotals):
     """The number and the sum of each dental family's member lines.
 
     A late marker takes over stored rows below it, so the rows themselves are the state. They are kept in a
     table and not in the stream, where a whole sheet would have to be the state of one key.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (ROWS, FAMILY_TOTALS))
+    table = FAMILY_TOTALS
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def streamed(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(dental.is_marker() | dental.is_declarable())
         return relevant.select(*LEDGER_ORDER, "amount", dental.opened_section().alias("opens"))
 
-    def apply(self, changes: DataFrame, update: Update) -> None:
-        arrived = update.write(ROWS, changes)
-        stored = filter_tiles(self.read(ROWS, near=arrived), arrived.select(*SHEET).distinct(), keep=True)
-        movements = checkpoint(_summed(_movements(stored, arrived)))
-        known = self.read(FAMILY_TOTALS, among=movements.select(*dental.FAMILY))
-        update.write(FAMILY_TOTALS, _summed(movements.unionByName(known)))
-
-    def totals(self) -> DataFrame:
-        return self.read(FAMILY_TOTALS).where(F.col("n_lines") > 0)
+    def next_totals(self, rows: DataFrame, batch: str) -> DataFrame:
+        arrived = ROWS.write(rows, batch)
+        stored = filter_tiles(self.appended(ROWS), arrived.select(*SHEET).distinct(), keep=True)
+        return _summed(_movements(checkpoint(stored), arrived).unionByName(self.totals())).where(F.col("n_lines") > 0)
 
 
 def _movements(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -1,94 +1,93 @@
 """Streaming jobs over health rows: holder totals, the daily intake, and the state of corrected sheets."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import TOTAL, as_total, total_of
+from ledgerfold.functions.money import TOTAL, total_of
 from ledgerfold.jobs.running_totals import HOLDER_TOTALS
 from ledgerfold.model import LEDGER_ORDER, SHEET
 from ledgerfold.operators import health
-from ledgerfold.sinks.store import Table, Update
-from ledgerfold.streaming.maintained import MaintainedRollup, MaintainedStore
-from ledgerfold.workspace import checkpoint
+from ledgerfold.sinks.batch_tables import Table
+from ledgerfold.streaming.maintained import LiveTotals
+from ledgerfold.workspace import checkpoint, measured, work_table
 
 _SHEET = {"workbook_id": "bigint", "sheet_idx": "int"}
 _INTAKE = {"sponsor_id": "bigint", "day": "date", "n_rows": "bigint", "unusable": "bigint", "amount": TOTAL}
-_REVISION = {**_SHEET, "revision": "int"}
-_SIZE = {"n_rows": "bigint", "amount": TOTAL}
 _SECONDS_PER_DAY = 86_400
 _HOLDER_FIGURES = ("family_months", "total_consult", "total_premium")
 
-FAMILY_MONTHS = Table(
-    "family_months",
+# How each batch's rows alone would elect the holders of their families.
+ELECTIONS = Table(
+    "elections",
     {
         **_SHEET,
         **dict.fromkeys(("family_code", "holder_id", "holder_name"), "string"),
+        "by_role": "boolean",
+        "holder_row": "bigint",
         "first_row": "bigint",
         "consult": TOTAL,
         "premium": TOTAL,
     },
-    key=health.FAMILY_MONTH,
-    bucket_by="workbook_id",
 )
 
 
-class LiveHolderTotals(MaintainedStore):
+class LiveHolderTotals(LiveTotals):
     """Health totals per holder. The election is redone with every row, so a late one can move a family.
 
     A batch takes the old state of its family-months off their holders' totals and adds the new one. Only a holder
     who loses the family-month that gave them their name is looked up in the other workbooks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (FAMILY_MONTHS, HOLDER_TOTALS))
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return health.elect_holders(stream)
-
-    def apply(self, changes: DataFrame, update: Update) -> None:
-        revised = update.write(FAMILY_MONTHS, changes)
-        keys = revised.select(*health.FAMILY_MONTH)
-        added, removed = _per_holder(revised, "added"), _per_holder(self.read(FAMILY_MONTHS, among=keys), "removed")
-        touched = checkpoint(added.join(removed, "holder_id", "full"))
-        known = self.read(HOLDER_TOTALS, among=touched.select("holder_id"))
-        touched = checkpoint(touched.join(known, "holder_id", "left"))
-
-        first_revised = F.col("first_seen").eqNullSafe(F.col("removed.first_seen"))
-        first_lost = first_revised & ~F.coalesce(F.col("added.first_seen") <= F.col("first_seen"), F.lit(False))
-        less_removed = {name: as_total(name) - as_total(f"removed.{name}") for name in _HOLDER_FIGURES}
-        rest = touched.withColumns(less_removed).where(F.col("family_months") > 0)
-        named = rest.where(~first_lost).withColumn("first_seen", F.when(~first_revised, F.col("first_seen")))
-        totals = touched.where(F.isnotnull("added")).select("added.*").unionByName(named.select(known.columns))
-        if not (nameless := rest.where(first_lost).select("holder_id")).isEmpty():
-            theirs = self.read(FAMILY_MONTHS, among=nameless).join(keys, keys.columns, "left_anti")
-            totals = totals.unionByName(health.holder_totals(theirs))
-        merged = touched.select("holder_id").join(health.merge_holder_totals(totals), "holder_id", "left")
-        update.write(HOLDER_TOTALS, merged)
+    table = HOLDER_TOTALS
+
+    def next_totals(self, rows: DataFrame, batch: str) -> DataFrame:
+        stored, arrived = self.appended(ELECTIONS), ELECTIONS.write(health.elect_holders(rows), batch)
+        earlier = checkpoint(stored.join(arrived, list(health.FAMILY_MONTH), "left_semi"))
+        taken_off = {"holder_name": F.lit(None), **{figure: -F.col(figure) for figure in _HOLDER_FIGURES}}
+        added, removed = _per_holder(earlier.unionByName(arrived)), _per_holder(earlier).withColumns(taken_off)
+        merged, is_nameless = _merged_in_turn(added, removed, self.latest(HOLDER_TOTALS)), F.isnull("holder_name")
+        totals, found = measured(merged.where(F.col("family_months") > 0), nameless=F.count_if(is_nameless))
+        if not found["nameless"]:
+            return totals
+
+        nameless = work_table(totals.where(is_nameless).select("holder_id"), "nameless-holders")
+        elections = stored.unionByName(arrived)
+        contested = elections.join(nameless, "holder_id", "left_semi")
+        recounted = _per_holder(elections.join(contested, list(health.FAMILY_MONTH), "left_semi"))
+        return totals.where(~is_nameless).unionByName(recounted.join(nameless, "holder_id", "left_semi"))
 
     def totals(self) -> DataFrame:
-        return self.read(HOLDER_TOTALS).where(F.col("family_months") > 0).select(*health.HEALTH_TOTAL_COLUMNS)
+        return super().totals().select(*health.HEALTH_TOTAL_COLUMNS)
 
 
-def _per_holder(family_months: DataFrame, name: str) -> DataFrame:
-    totals = health.holder_totals(family_months.where(F.col("holder_id") != ""))
-    return totals.select("holder_id", F.struct("*").alias(name))
+def _per_holder(elections: DataFrame) -> DataFrame:
+    return health.holder_totals(health.merge_elections(elections).where(F.col("holder_id") != ""))
 
 
-class DailyIntake(MaintainedRollup):
+def _merged_in_turn(*parts: DataFrame) -> DataFrame:
+    """Holder totals added up. Of parts in which a holder is first seen at the same row, the earliest names them."""
+    first_seen = F.col("first_seen")
+    in_turn = [part.withColumn("first_seen", first_seen.withField("turn", F.lit(n))) for n, part in enumerate(parts)]
+    merged = health.merge_holder_totals(reduce(DataFrame.unionByName, in_turn))
+    return merged.withColumn("first_seen", first_seen.dropFields("turn"))
+
+
+class DailyIntake(LiveTotals):
     """The health rows that arrived per sponsor and UTC day: how many, how many unusable, and their amount.
 
-    Rows are counted per workbook before they meet the register, so the join sees no large workbook's rows.
-    A workbook is expected to keep its sponsor.
+    Spark's state counts them per workbook, so the join with the register sees no large workbook's rows.
     """
 
-    parts = Table("workbook_days", {"workbook_id": "bigint", **_INTAKE}, key=("workbook_id", "day"), bucket_by="day")
-    rollup = Table("sponsor_days", _INTAKE, key=("sponsor_id", "day"))
+    table = Table("sponsor_days", _INTAKE)
+    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame) -> None:
         super().__init__(spark, folder)
         self._sponsors = register.select("workbook_id", "sponsor_id")
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def streamed(self, stream: DataFrame) -> DataFrame:
         utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY).cast("int"))
         return stream.groupBy("workbook_id", utc_day.alias("day")).agg(
             F.count("*").alias("n_rows"),
@@ -96,23 +95,21 @@ class DailyIntake(MaintainedRollup):
             total_of(F.when(health.is_member(), health.billed_amount())).alias("amount"),
         )
 
-    def apply(self, changes: DataFrame, update: Update) -> None:
-        # A left join, since every partition of a stateful batch must be read even if the register is empty.
-        super().apply(changes.join(self._sponsors, "workbook_id", "left"), update)
-
-    def roll_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("sponsor_id", "day").agg(
+    def next_totals(self, rows: DataFrame, batch: str) -> DataFrame:
+        # Every partition of a stateful batch must be read, which a join with an empty register would not do.
+        sponsored = checkpoint(rows).join(self._sponsors, "workbook_id")
+        return sponsored.groupBy("sponsor_id", "day").agg(
             F.sum("n_rows").alias("n_rows"), F.sum("unusable").alias("unusable"), total_of("amount").alias("amount")
         )
 
 
-class LatestReissues(MaintainedRollup):
+class LatestReissues(LiveTotals):
     """The highest revision of each corrected sheet, in whatever order and however often its rows arrive."""
 
-    parts = Table("revisions", _REVISION | _SIZE, key=(*SHEET, "revision"), bucket_by="workbook_id")
-    rollup = Table("sheets", _REVISION | {"revisions": "bigint"} | _SIZE, key=SHEET)
+    table = Table("sheets", {**_SHEET, "revision": "int", "revisions": "bigint", "n_rows": "bigint", "amount": TOTAL})
+    output_mode = "complete"
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def streamed(self, stream: DataFrame) -> DataFrame:
         return (
             stream.select(*LEDGER_ORDER, "revision", health.billed_amount().alias("amount"))
             .dropDuplicates([*LEDGER_ORDER, "revision"])
@@ -120,8 +117,8 @@ class LatestReissues(MaintainedRollup):
             .agg(F.count("*").alias("n_rows"), total_of("amount").alias("amount"))
         )
 
-    def roll_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*SHEET).agg(
+    def next_totals(self, rows: DataFrame, batch: str) -> DataFrame:
+        return rows.groupBy(*SHEET).agg(
             F.max("revision").alias("revision"),
             F.count("*").alias("revisions"),
             F.max_by("n_rows", "revision").alias("n_rows"),

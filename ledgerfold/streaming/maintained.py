@@ -1,74 +1,52 @@
-"""The common frame of the streaming jobs: each micro-batch becomes exactly one update of a store."""
+"""The common frame of the streaming totals: each micro-batch is written exactly once, to the folder of its number."""
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.sinks.store import Store, Table, Update
+from ledgerfold.sinks.batch_tables import BatchTables, Table
 
 
-class MaintainedStore(Store, ABC):
-    """A store that one stream keeps current. The stream's checkpoint lies in the store's folder.
+class LiveTotals(BatchTables, ABC):
+    """A flat `table` of totals that one stream keeps current. The stream's checkpoint lies in the same folder.
 
     Billing rows can be weeks late and must still count, so no job sets a watermark. State is bounded by
     the billing year instead: start each year in a new folder.
     """
 
+    table: Table
+    output_mode = "append"
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or restart the job. Without a `trigger`, it takes in what has arrived and then stops."""
         return (
-            self.changes(stream)
-            .writeStream.outputMode("update")
+            self.streamed(stream)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/stream")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._apply_once)
+            .foreachBatch(self._write_once)
             .start()
         )
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs in the stream, with Spark keeping its state."""
+    def totals(self) -> DataFrame:
+        return self.latest(self.table)
+
+    def streamed(self, stream: DataFrame) -> DataFrame:
+        """The part of the job that runs in the stream, with Spark keeping any state."""
         return stream
 
     @abstractmethod
-    def apply(self, changes: DataFrame, update: Update) -> None:
-        """Write the tables for one micro-batch of `changes`."""
-
-    def _apply_once(self, changes: DataFrame, batch_id: int) -> None:
-        version = self.next_version()
-        if batch_id == version:
-            with self.update() as update:
-                self.apply(changes, update)
-        elif batch_id == version - 1:
-            # The store has this batch, but the stream stopped before noting so. Its state must catch up.
-            changes.write.format("noop").mode("append").save()
+    def next_totals(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The totals after one more micro-batch of `streamed` rows. Other tables can be written to its folder."""
+
+    def _write_once(self, rows: DataFrame, batch_id: int) -> None:
+        finished = len(self.batches())
+        if batch_id == finished:
+            with self.next_batch() as batch:
+                self.table.write(self.next_totals(rows, batch), batch)
+        elif batch_id == finished - 1:
+            # The batch is written, but the stream stopped before noting so. Its state must catch up.
+            rows.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"The stream is at batch {batch_id}, but {self.folder} has had {version} updates")
-
-
-class MaintainedRollup(MaintainedStore):
-    """Totals over `parts` that a streaming aggregation keeps revising.
-
-    A part always belongs to the same total, which is computed again from its stored parts; these should lie in one
-    bucket. A part whose total has a null key counts nowhere.
-    """
-
-    parts: Table
-    rollup: Table
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (self.parts, self.rollup))
-
-    @abstractmethod
-    def roll_up(self, parts: DataFrame) -> DataFrame:
-        """The totals of some parts, by the key of `rollup`."""
-
-    def apply(self, changes: DataFrame, update: Update) -> None:
-        part_key, total_key = list(self.parts.key), list(self.rollup.key)
-        revised = update.write(self.parts, changes).dropna(subset=total_key)
-        touched = revised.select(total_key).distinct()
-        unchanged = self.read(self.parts, among=touched).join(revised, part_key, "left_anti")
-        update.write(self.rollup, self.roll_up(revised.unionByName(unchanged)))
-
-    def totals(self) -> DataFrame:
-        return self.read(self.rollup)
+            raise RuntimeError(f"The stream is at batch {batch_id}, but {self.folder} holds {finished} batches")

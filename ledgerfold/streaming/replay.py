@@ -7,7 +7,7 @@ from ledgerfold.functions.text import or_empty
 from ledgerfold.model import SHEET
 from ledgerfold.operators.skew import join_salted, number_rows, salts_in_use, tile_salt
 from ledgerfold.sinks.documents import require_written, write_documents
-from ledgerfold.streaming.maintained import MaintainedStore
+from ledgerfold.streaming.maintained import LiveTotals
 from ledgerfold.streaming.workbook_stream import WorkbookIntake
 from ledgerfold.workspace import new_folder, work_table
 
@@ -51,7 +51,7 @@ def export_workbooks(stored_files: DataFrame, folder: str) -> None:
     require_written(write_documents(pieces, [], folder, subfolder=F.spark_partition_id()))
 
 
-def replay_rows(rows: DataFrame, job: MaintainedStore, batches: int = BATCHES) -> None:
+def replay_rows(rows: DataFrame, job: LiveTotals, batches: int = BATCHES) -> None:
     """Stream a ledger table through a job, which is stopped after each batch and restarted for the next."""
     inbox = new_folder(job.spark, "inbox")
     for batch in arrival_batches(rows, batches):

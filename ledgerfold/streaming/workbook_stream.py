@@ -1,47 +1,64 @@
 """A table of cell rows that grows as .xlsx workbooks are dropped into a folder.
 
-Spark's file source passes over files that are empty, bear an old date, or have accents that the JVM's locale lacks.
-So it is not pointed at the folder. Arrivals are entered in a journal, and the stream follows that.
+Spark's file source passes over files that are empty, bear an old date, have accents that the JVM's locale lacks, or
+come again under a known name. So it is not pointed at the folder. Each *delivery* of a file is entered in a journal,
+and the stream follows that. It decodes the files and appends their rows through Spark's file sink, which stores every
+batch exactly once, wherever the job is stopped.
 """
 
 import threading
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.model import CELL_ROWS
-from ledgerfold.sinks.store import Table, Update
-from ledgerfold.sources.workbook_files import FILE_LOG, decode_workbooks, list_folder
-from ledgerfold.streaming.maintained import MaintainedStore
-from ledgerfold.workspace import checkpoint, file_system, side_by_side
+from ledgerfold import model
+from ledgerfold.frames import flat_map
+from ledgerfold.operators.skew import filter_tiles
+from ledgerfold.sources import workbook_files
+from ledgerfold.sources.folders import dated_files_in
+from ledgerfold.workspace import checkpoint, file_system, qualified, work_table
 
-INTAKE_LOG = Table("intake_log", FILE_LOG, key=("workbook_id",))
-CELLS = Table("cells", CELL_ROWS, belongs_to=INTAKE_LOG)
+VANISHED = "the file was gone before it could be read"
+
+_FILE = {"path": "string", "length": "bigint", "modified": "bigint"}
+# `scan` numbers the looks at the folder that found something.
+_JOURNAL = {"delivery": "bigint", "workbook_id": "bigint", **_FILE, "scan": "bigint"}
+_DECODED = {"delivery": "bigint", **workbook_files.DECODED}
 
 
 class WorkbookLost(RuntimeError):
     """A workbook that was sent is not in the intake log."""
 
 
-class WorkbookIntake(MaintainedStore):
+class WorkbookIntake:
     """The cell rows of all arrived workbooks, and a log with the `error` of those that were unreadable.
 
-    Senders must move finished files into the folder. A workbook that is sent again, under another file name, replaces
-    its earlier delivery.
+    A file is delivered when it is new or its length or modification time has changed. A workbook's last delivery
+    counts, under the old name or another; of those found at the same look, the one modified last. So a damaged file, or
+    one caught half-copied, is mended by sending it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, (INTAKE_LOG, CELLS))
+        self.spark = spark
+        self.folder = qualified(spark, folder)
 
     def take_in(self, inbox: str) -> None:
-        """Enter the new files in and below `inbox` in the journal, and stream in all entries not yet stored."""
-        journal, listing = f"{self.folder}/arrivals", list_folder(self.spark, inbox)
-        files, path = file_system(journal)
-        files.create_dir(path)
-        arrived = checkpoint(listing.join(self.spark.read.schema(listing.schema).parquet(journal), "path", "left_anti"))
+        """Enter the deliveries in and below `inbox` in the journal, and stream in all entries not yet stored."""
+        journal = self._table("journal", _JOURNAL)
+        arrived = checkpoint(self._deliveries_in(inbox, journal))
         if not arrived.isEmpty():
-            arrived.write.mode("append").parquet(journal)
-        self.start(self.spark.readStream.schema(listing.schema).parquet(journal)).awaitTermination()
+            arrived.write.mode("append").parquet(f"{self.folder}/journal")
+        entries = self.spark.readStream.schema(journal.schema).parquet(f"{self.folder}/journal")
+        tasks = max(workbook_files.tasks_for(arrived), self.spark.sparkContext.defaultParallelism)
+        (
+            flat_map(workbook_files.shared_out(entries, tasks, "delivery"), _delivered_rows, _DECODED)
+            .withColumn("part", workbook_files.part())
+            .writeStream.partitionBy("part")
+            .trigger(availableNow=True)
+            .start(f"{self.folder}/decoded", "parquet", checkpointLocation=f"{self.folder}/stream")
+            .awaitTermination()
+        )
 
     def watch(self, inbox: str, stop: threading.Event, pause_seconds: float = 60) -> None:
         """`take_in` again and again, until `stop` is set."""
@@ -49,24 +66,36 @@ class WorkbookIntake(MaintainedStore):
         while not stop.wait(pause_seconds):
             self.take_in(inbox)
 
-    def apply(self, changes: DataFrame, update: Update) -> None:
-        decoded = decode_workbooks(changes)
-        side_by_side(
-            self.spark, lambda: update.write(INTAKE_LOG, decoded.log), lambda: update.write(CELLS, decoded.cells)
+    def deliveries(self) -> DataFrame:
+        """Every stored entry of the journal with the `n_rows` read, any `error`, and whether it `is_current`."""
+        read = self._decoded("log").groupBy("delivery", "path")
+        stored = self._table("journal", _JOURNAL).join(
+            read.agg(F.sum("n_rows").alias("n_rows"), F.min("error").alias("error")), ["delivery", "path"]
         )
-
-    def cells(self) -> DataFrame:
-        return self.read(CELLS)
+        workbook = Window.partitionBy("workbook_id", F.when(F.isnull("workbook_id"), F.col("path")))
+        last_first = [F.col("error").eqNullSafe(VANISHED), F.desc("scan"), F.desc("modified")]
+        equally_late = workbook.orderBy(*last_first).rangeBetween(Window.currentRow, Window.currentRow)
+        doubled = F.when(F.count("*").over(equally_late) > 1, workbook_files.SEVERAL_FILES)
+        is_current = F.row_number().over(workbook.orderBy(*last_first, "path")) == 1
+        return stored.withColumns({"error": F.coalesce("error", doubled), "is_current": is_current})
 
     def log(self) -> DataFrame:
-        return self.read(INTAKE_LOG)
+        """The delivery that counts of each workbook, and of each file that names none."""
+        return self.deliveries().where("is_current").drop("is_current")
 
     def quarantine(self) -> DataFrame:
         return self.log().where(F.col("error").isNotNull())
 
+    def cells(self) -> DataFrame:
+        """The cell rows of the readable workbooks. The table has those of outdated and half-read deliveries too."""
+        is_void = (F.col("n_rows") > 0) & (~F.col("is_current") | F.isnotnull("error"))
+        void = work_table(self.deliveries().where(is_void).select("workbook_id", "delivery"), "void-deliveries")
+        cells = self._decoded("cells")
+        return (cells if void.isEmpty() else filter_tiles(cells, void, keep=False)).select(*model.CELL_ROWS)
+
     def require_logged(self, sent: DataFrame) -> None:
         """Raise unless every `workbook_id` on a sender's own list is in the log."""
-        if lost := sent.select("workbook_id").join(self.log(), "workbook_id", "left_anti").first():
+        if lost := sent.select("workbook_id").join(self._decoded("log"), "workbook_id", "left_anti").first():
             raise WorkbookLost(f"Workbook {lost.workbook_id} was sent but is not in {self.folder}")
 
     def summary(self) -> DataFrame:
@@ -79,3 +108,29 @@ class WorkbookIntake(MaintainedStore):
         stored = self.cells().groupBy("workbook_id").agg(*[count.alias(name) for name, count in counts.items()])
         logged = self.log().select("workbook_id", F.col("error").isNull().alias("readable"))
         return logged.join(stored, "workbook_id", "left").fillna(dict.fromkeys(counts, 0))
+
+    def _deliveries_in(self, inbox: str, journal: DataFrame) -> DataFrame:
+        """The files that differ from the last entry of their path. One that vanished unread is new when it is back."""
+        vanished = self._decoded("log").where(F.col("error") == VANISHED)
+        entered = journal.join(vanished, ["delivery", "path"], "left_anti")
+        known = entered.groupBy("path").agg(*[F.max_by(name, "scan").alias(name) for name in ("length", "modified")])
+        scan = F.lit((journal.agg(F.max("scan")).first()[0] or 0) + 1).cast("bigint")
+        listing = workbook_files.identified_by_name(dated_files_in(self.spark, inbox))
+        arrived = listing.join(known, list(_FILE), "left_anti")
+        return arrived.withColumns({"scan": scan, "delivery": F.xxhash64("path", scan)}).select(*_JOURNAL)
+
+    def _decoded(self, part: str) -> DataFrame:
+        return self._table("decoded", _DECODED | {"part": "string"}).where(F.col("part") == part)
+
+    def _table(self, name: str, columns: model.Columns) -> DataFrame:
+        files, path = file_system(f"{self.folder}/{name}")
+        files.create_dir(path)
+        return self.spark.read.schema(model.ddl(columns)).parquet(f"{self.folder}/{name}")
+
+
+def _delivered_rows(delivery: int, workbook_id: int | None, path: str, shares: int, share: int) -> Iterator[tuple]:
+    try:
+        for row in workbook_files.share_rows(workbook_id, path, shares, share):
+            yield delivery, *row
+    except FileNotFoundError:
+        yield delivery, *workbook_files.log_row(workbook_id, path, 0, VANISHED)

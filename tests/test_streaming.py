@@ -1,7 +1,6 @@
 """What late rows and crashes do to the streaming jobs, batch by batch. All people and IDs are made up."""
 
 import os
-import re
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 from ledgerfold.frames import small_table
 from ledgerfold.jobs.running_totals import RunningTotals
 from ledgerfold.model import SHEET
-from ledgerfold.sinks.store import Store
+from ledgerfold.sources import workbook_files
 from ledgerfold.sources.tables import read_table
 from ledgerfold.streaming.dental_stream import LiveDentalTotals
-from ledgerfold.streaming.health_streams import LiveHolderTotals
+from ledgerfold.streaming.health_streams import LatestReissues, LiveHolderTotals
 from ledgerfold.streaming.replay import arrival_batches, sheet_batches
 from ledgerfold.streaming.workbook_stream import WorkbookIntake, WorkbookLost
-from tests.support import frame, tuples, xlsx_of_cells
+from tests.support import frame, shuffled_rows, tuples, xlsx_of_cells
 from tests.worked_example import ID, example_cells
 
 
@@ -50,32 +49,99 @@ def test_a_holder_who_loses_their_first_family_is_named_after_the_next(spark, tm
 
 
 @pytest.mark.parametrize("kind", [LiveHolderTotals, LiveDentalTotals, RunningTotals])
-def test_a_batch_of_one_workbook_opens_one_bucket_of_each_table(spark, tmp_path, monkeypatch, capsys, kind):
-    job, read = kind(spark, str(tmp_path / "job")), Store.read
+def test_a_small_batch_shuffles_the_totals_once_and_none_of_the_earlier_rows(spark, tmp_path, kind):
+    job, families = kind(spark, str(tmp_path)), 30
 
     def family(n):
-        section = [{"row_idx": 0, "user_id": f"Usuário Responsável: {n}"}, {"row_idx": 1, "name": "x", "amount": 1}]
-        return section if kind is LiveDentalTotals else [member(0, ID[n])]
+        section = [{"row_idx": 2 * n, "user_id": f"Usuário Responsável: {n}"}, {"row_idx": 2 * n + 1, "name": "x"}]
+        return section if kind is LiveDentalTotals else [member(n, f"{n:011d}") | {"family_code": str(n)}]
 
-    def arrive(sheet_idx, workbooks):
-        rows = [row | {"workbook_id": n, "sheet_idx": sheet_idx} for n in workbooks for row in family(n)]
+    def arrive(sheets, numbers):
+        rows = [row | {"workbook_id": 1, "sheet_idx": sheet} for sheet in sheets for n in numbers for row in family(n)]
+        rows = frame(spark, "dental_ledger" if kind is LiveDentalTotals else "health_ledger", rows)
         if kind is RunningTotals:
-            job.add(frame(spark, "health_ledger", rows))
-        else:
-            deliver(job, "dental_ledger" if kind is LiveDentalTotals else "health_ledger", tmp_path / "inbox", *rows)
+            return job.add(rows)
+        with job.next_batch() as batch:
+            job.table.write(job.next_totals(job.streamed(rows), batch), batch)
 
-    def explained(store, table, **wanted):
-        rows = read(store, table, **wanted)
-        rows.explain("formatted")
-        return rows
+    for sheets in (range(5), range(5, 10)):
+        arrive(sheets, range(families))
+    with shuffled_rows(spark) as shuffles:
+        arrive([10], [4])
+    assert job.totals().count() == families
+    assert [size for size in shuffles if size >= families] == [families + 1]
 
-    arrive(0, range(10))
-    arrive(1, range(10))
-    monkeypatch.setattr(Store, "read", explained)
-    monkeypatch.setattr(kind, "totals", lambda _: spark.range(0))
-    arrive(2, [4])
-    scans = re.findall(r"\) Scan parquet \n[^\n]*commit#.*?ReadSchema", capsys.readouterr().out, re.DOTALL)
-    assert len(scans) > 2 and all(re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", scan) for scan in scans)
+
+def workbook(n_rows):
+    return xlsx_of_cells(example_cells("annual")[:n_rows])
+
+
+@pytest.fixture
+def intake(spark, tmp_path):
+    return WorkbookIntake(spark, str(tmp_path / "job"))
+
+
+@pytest.fixture
+def send(tmp_path):
+    """Puts a file in the inbox, dated to the given second."""
+
+    def put(name, content, second):
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(content)
+        os.utime(tmp_path / "inbox" / name, (second, second))
+
+    return put
+
+
+@pytest.fixture
+def take_in(intake, tmp_path):
+    """Restarts the intake, and returns each workbook's readability and number of stored rows."""
+
+    def run():
+        intake.take_in(str(tmp_path / "inbox"))
+        return sorted(tuples(intake.summary(), "workbook_id", "readable", "n_rows"))
+
+    return run
+
+
+def test_a_file_that_is_sent_again_under_its_name_replaces_the_earlier_one(intake, send, take_in):
+    assert intake.summary().isEmpty()
+    # Made-up damage that keeps the length, so that only the date tells the first two files apart.
+    send("7.xlsx", bytes(len(workbook(6))), 100)
+    assert take_in() == [(7, False, 0)]
+    send("7.xlsx", workbook(6), 200)
+    assert take_in() == [(7, True, 6)] and intake.quarantine().isEmpty()
+    send("7.xlsx", workbook(2), 200)
+    assert take_in() == [(7, True, 2)]
+    send("7.xlsx", workbook(6), 200)
+    assert take_in() == take_in() == [(7, True, 6)]
+    history = sorted(tuples(intake.deliveries(), "scan", "n_rows", "is_current"))
+    assert history == [(1, 0, False), (2, 6, False), (3, 2, False), (4, 6, True)]
+
+
+def test_of_files_found_together_the_later_counts_and_a_tie_is_quarantined(send, take_in):
+    for name, n_rows, second in [("1_b", 6, 100), ("1_a", 3, 200), ("2_a", 6, 100), ("2_b", 3, 100)]:
+        send(f"{name}.xlsx", workbook(n_rows), second)
+    assert take_in() == [(1, True, 3), (2, False, 0)]
+
+
+def test_a_crash_within_a_file_stores_nothing_and_a_vanished_file_stops_nothing(tmp_path, send, take_in, monkeypatch):
+    share_rows = workbook_files.share_rows
+
+    def crash(*share):
+        yield from share_rows(*share)
+        if share[0] == 2:
+            raise RuntimeError("made-up crash")
+
+    for workbook_id in (1, 2, 3):
+        send(f"{workbook_id}.xlsx", workbook(6), 100)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(workbook_files, "share_rows", crash)
+        take_in()
+    (tmp_path / "inbox" / "3.xlsx").unlink()
+    assert take_in() == [(1, True, 6), (2, True, 6), (3, False, 0)]
+    send("3.xlsx", workbook(6), 100)
+    assert take_in() == [(1, True, 6), (2, True, 6), (3, True, 6)]
 
 
 def test_every_arriving_file_gets_one_row_in_the_log(spark, tmp_path):
@@ -110,28 +176,28 @@ def test_a_late_marker_takes_over_the_rows_below_it(spark, tmp_path):
     assert arrive(marker(0, "B"), marker(3, "C")) == [("B", "", 3, 101), ("C", "", 1, 10)]
 
 
-class CrashingTotals(LiveHolderTotals):
-    """Crashes just before or just after the store takes in a batch."""
-
-    crash = None
-
-    @contextmanager
-    def update(self):
-        with super().update() as update:
-            yield update
-            assert self.crash != "before"
-        assert self.crash != "after"
+@pytest.mark.parametrize(
+    ("kind", "expected"), [(LiveHolderTotals, (ID[1], "row 0", 1, 0, 30)), (LatestReissues, (1, 0, 1, 1, 3, 30))]
+)
+def test_a_crash_neither_loses_nor_doubles_a_batch(spark, tmp_path, kind, expected):
+    class Crashing(kind):
+        """Crashes just before or just after a batch comes to count."""
 
+        @contextmanager
+        def next_batch(self):
+            with super().next_batch() as batch:
+                yield batch
+                assert self.crash != "before"
+            assert self.crash != "after"
 
-def test_a_crash_neither_loses_nor_doubles_a_batch(spark, tmp_path):
-    job = CrashingTotals(spark, str(tmp_path / "job"))
-    arrive = partial(deliver, job, "health_ledger", tmp_path / "inbox")
+    job = Crashing(spark, str(tmp_path / "job"))
+    arrive = partial(deliver, job, "health_reissues", tmp_path / "inbox")
     for row_idx, moment in enumerate(["before", "after"]):
         job.crash = moment
         with pytest.raises(StreamingQueryException):
-            arrive(member(row_idx, ID[1]))
+            arrive(member(row_idx, ID[1]) | {"revision": 1})
     job.crash = None
-    assert arrive(member(2, ID[2])) == [(ID[1], "row 0", 1, 0, 30)]
+    assert arrive(member(2, ID[2]) | {"revision": 1}) == [expected]
 
 
 def test_replays_deliver_everything_once_and_in_order(spark, odd_dir):
