@@ -153,7 +153,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         open_group = group
         offsets.append((next_slice, *group, carried))
     return (
-        sliced.withColumn(name, F.row_number().over(Window.partitionBy("slice", *keys).orderBy(*order)))
+        sliced.withColumn(name, F.row_number().over(Window.partitionBy(*keys, "slice").orderBy(*order)))
         .join(F.broadcast(small_table(rows.sparkSession, sizes.schema, offsets)), ["slice", *keys], "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("offset", F.lit(0))).alias(name))
     )
