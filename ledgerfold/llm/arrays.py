@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
@@ -92,6 +94,25 @@ def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     return order
 
 
+def places_in(table: Sequence[int], wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key first stands in a table of keys; -1 if nowhere."""
+    return pc.index_in(pa.array(wanted), pa.array(table, pa.int64())).fill_null(-1).to_numpy()
+
+
+def summed(portions: Iterable[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The `count` of some portions of rows, added up by their other columns and in the order of these."""
+    totals = None
+    for portion in portions:
+        rows = {name: np.append(totals[name], column) if totals else column for name, column in portion.items()}
+        counts = rows.pop("count")
+        order = lexical_order(list(rows.values()))
+        rows = {name: column[order] for name, column in rows.items()}
+        starts = np.flatnonzero(opens_run(*rows.values()))
+        totals = {name: column[starts] for name, column in rows.items()}
+        totals["count"] = np.diff(bounds_of(counts[order])[np.append(starts, len(order))])
+    return totals
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of the texts between `bounds`, with A to Z lower-cased, and the number of words per text."""
     cuts = [*np.flatnonzero(opens_run(bounds[:-1] // HASHED_BYTES)), len(bounds) - 1]

@@ -6,26 +6,28 @@ context h', times a weight that gives the unseen words exactly what the seen one
 
     weight(h) = (1 - sum of P(w | h) over seen w) / (1 - sum of P(w | h') over seen w)
 
-The vocabulary and each order's n-grams are stored tables, sharded by a hash of the whole key, so a frequent word or
-context is spread over all shards. Nothing is broadcast but a few discounts: blocks of documents ask the shards for the
-entries they need.
+Each order has a table of counts and one of weights, partitioned by context, so that a shard can sum over the words
+that follow its contexts. A frequent context is *split*: its n-grams are spread over all shards, and Spark adds up their
+sums. Blocks of documents ask the shards about the n-grams that they have.
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
-from dataclasses import astuple, dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import bounds_of, steps, word_hashes
-from ledgerfold.llm.blocks import Blocks, carried_columns, document_blocks, in_turn, values_at
-from ledgerfold.llm.parcels import PARCELS, Distinct, Records, Route, gather, pack
-from ledgerfold.llm.tables import stored, stored_for_now, write_step
+from ledgerfold.llm import shards
+from ledgerfold.llm.arrays import GOLDEN, bounds_of, opens_run, places_in, scaled, scramble, summed
+from ledgerfold.llm.numbered_corpus import Corpus, Vocabulary
+from ledgerfold.llm.shards import Outbox, Records, Shards, by_shard, each_shard, in_waves, messages, shard_row
+from ledgerfold.llm.tables import stored
+from ledgerfold.workspace import qualified
 
 # Counts above this one are taken as reliable and not discounted.
 RELIABLE = 5
@@ -33,67 +35,100 @@ RELIABLE = 5
 RESERVE = 0.01
 # Taken off a count whose Good-Turing estimate is no discount at all, as happens with few data or many copies.
 FALLBACK_DISCOUNT = 0.5
-# The hash under which the end of a document, which is also the context of the next one's first word, counts as a word.
-END = 0
+# Contexts are split if a sample has them this often. The choice evens out the shards, and changes no probability.
+SPLIT_SIGHTINGS = 64
+MAX_SPLIT_CONTEXTS = 1 << 18
 
+# The number of all unknown words. In a table, it holds the counts of a context's n-grams that were cut off.
+_NO_WORD = 0
+_SUMS = {"total": "long", "seen": "double", "lower": "double"}
 _SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
-class Corpus:
-    """Documents as blocks of word numbers. A word is known by a 64-bit hash; frequent words have small numbers.
+class Order:
+    """The n-grams of one length: their `counts` by the columns w0, w1 and so on, and each context's log10 weight.
 
-    Tokens are the words of a text, with A to Z lower-cased, and one end. So a null or blank text has one token.
+    The `split` contexts are listed by their hashes, with their total counts and weights. `spectrum` says how many
+    n-grams have each count up to `RELIABLE` + 1, and how many more.
     """
 
-    blocks: Blocks
-    vocabulary: Blocks
-    n_tokens: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, trains: Column | bool = True, vocabulary: Blocks | None = None) -> "Corpus":
-        """A model learns from the rows where `trains` is true. To be scored by another's model, give its vocabulary."""
-        carried = F.col("doc_id").cast("long"), F.coalesce(F.lit(trains), F.lit(False)).alias("trains")
-        with document_blocks(docs, *carried, prepare=_tokenized) as (blocks, lengths):
-            vocabulary = vocabulary or _vocabulary(blocks, Route.for_records(docs.sparkSession, lengths["word"]))
-            numbers = blocks.look_up(_words, vocabulary, ["number"])
-            numbered = blocks.map(partial(_numbered, route=vocabulary.route), PARCELS, numbers)
-            return cls(Blocks(stored(numbered, "numbered-words"), blocks.route), vocabulary, lengths["tokens"])
-
-
-@dataclass(frozen=True)
-class Spectrum:
-    """The n-grams of one order: their `total` count, and how many have each count up to `RELIABLE` + 1, or more."""
-
-    total: int
-    with_count: tuple[int, ...]
+    n: int
+    n_shards: int
+    split: list[int]
+    counts: Shards
+    weights: Shards
+    spectrum: Sequence[int] = ()
+    split_totals: Sequence[int] = ()
+    split_weights: Sequence[float] = ()
+
+    def outbox(self, words: Sequence[np.ndarray], wave: int = 0, waves: int = 1) -> Outbox:
+        """N-grams on their way to their shards, as far as these belong to one wave."""
+        contexts, grams = _hashes(words)
+        homes = scaled(np.where(places_in(self.split, contexts) < 0, contexts, grams), self.n_shards)
+        chosen = np.flatnonzero(homes % waves == wave) if waves > 1 else slice(None)
+        return Outbox({f"w{at}": column[chosen] for at, column in enumerate(words)}, grams[chosen], homes[chosen])
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
-        return counts - self._discounts()[np.minimum(counts, RELIABLE + 1)]
-
-    def unseen_share(self) -> float:
-        """What discounting frees of the total."""
-        return (self._discounts() @ self.with_count[: RELIABLE + 2] + RESERVE) / (self.total + RESERVE)
-
-    def _discounts(self) -> np.ndarray:
         """Good-Turing, scaled so that the unreliable counts alone give up the mass of the singletons."""
-        n, count = np.array(self.with_count, float), np.arange(1, RELIABLE + 1)
+        n, count = np.array(self.spectrum, float), np.arange(1, RELIABLE + 1)
         with np.errstate(divide="ignore", invalid="ignore"):
             turing = (count + 1) * n[count + 1] / n[count]
             taken = (count - turing) / (1 - (RELIABLE + 1) * n[RELIABLE + 1] / n[1])
-        return np.pad(np.where((taken > 0) & (taken < count), taken, FALLBACK_DISCOUNT), 1)
+        discounts = np.pad(np.where((taken > 0) & (taken < count), taken, FALLBACK_DISCOUNT), 1)
+        return counts - discounts[np.minimum(counts, RELIABLE + 1)]
+
+    def look_up(self, asked: DataFrame, **types: str) -> DataFrame:
+        """Replies to rows of an `outbox`, with those of `seen`, `count` and `value` that `types` names.
+
+        The value is the log10 of an n-gram's probability if it was seen, else that of its context's weight.
+        """
+
+        def answer(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+            own = _Shard(self, shard)
+            totals, weights = own.sums(own.counts), np.append(self.weights.read(shard, "weight")["weight"], 0)
+            for column, whole in ((totals, self.split_totals), (weights, self.split_weights)):
+                column[own.split_contexts] = np.array(whole)[own.split_places]
+            for portion in portions:
+                words = _words(shards.records_of(portion), self.n)
+                contexts, grams = _hashes(words)
+                rows = places_in(own.grams, grams)
+                is_seen = (rows >= 0) & (words[-1] != _NO_WORD)
+                rows, counts, values = rows[is_seen], np.zeros(len(rows), np.int64), np.empty(len(rows))
+                counts[is_seen] = found = own.counts[rows]
+                values[is_seen] = np.log10(self.discounted(found) / (totals[own.context_of[rows]] + RESERVE))
+                values[~is_seen] = weights[places_in(own.contexts, contexts[~is_seen])]
+                answers = {"seen": is_seen, "count": counts, "value": values}
+                yield shards.reply(portion, {name: shards.typed(answers[name], kind) for name, kind in types.items()})
+
+        return by_shard(asked, answer, messages(**types))
+
+
+class _Shard:
+    """One shard of an order's counts. It is sorted, so that each context's n-grams are adjacent."""
+
+    def __init__(self, order: Order, shard: int) -> None:
+        table = order.counts.read(shard)
+        self.words, self.counts = _words(table, order.n), table["count"]
+        contexts, self.grams = _hashes(self.words)
+        opens = opens_run(contexts)
+        self._starts, self.context_of = np.flatnonzero(opens), np.cumsum(opens) - 1
+        self.contexts = contexts[self._starts]
+        places = places_in(order.split, self.contexts)
+        self.split_contexts, self.split_places = np.flatnonzero(places >= 0), places[places >= 0]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each n-gram to one for each context."""
+        return np.add.reduceat(values, self._starts)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """For each order from 1 up, a table of n-grams with their `count` and, below the top, their `backoff` weight.
-
-    Weights are computed in double precision and kept as single-precision log10 values, like those of an ARPA file.
-    """
+    """The `orders` from 1 up. Weights are computed in double precision and kept in single, as in an ARPA file."""
 
-    vocabulary: Blocks
-    tables: Sequence[Blocks]
-    spectra: Sequence[Spectrum]
+    vocabulary: Vocabulary
+    orders: Sequence[Order]
+    train_tokens: int
 
     @classmethod
     def fit(cls, corpus: Corpus, min_counts: Sequence[int] = (1, 1, 1)) -> "KatzModel":
@@ -104,33 +139,27 @@ class KatzModel:
         """
         if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("min_counts must start at 1 and never fall")
-        spark, order = corpus.blocks.table.sparkSession, len(min_counts)
-        with ExitStack() as scratch:
-            counted = []
-            for n, min_count in enumerate(min_counts, 1):
-                route = corpus.vocabulary.route if n == 1 else Route.for_records(spark, corpus.n_tokens)
-                rows, purpose = _counts(corpus.blocks, n, min_count, route), f"{n}-gram-counts"
-                table = stored(rows, purpose) if n == order else scratch.enter_context(stored_for_now(rows, purpose))
-                counted.append(Blocks(table, route))
-            spectra = [_spectrum(grams.table) for grams in counted]
-            weighted = [_with_backoff(counted[:n], spectra[:n]) for n in range(2, order + 1)]
-        return cls(corpus.vocabulary, [*weighted, counted[-1]], spectra)
-
-    def save(self, folder: str) -> None:
+        orders = []
+        for n, min_count in enumerate(min_counts, 1):
+            orders.append(_weighted(_counted(corpus, n, min_count), orders[-1] if orders else None, corpus))
+        unigrams = orders[0].counts.table(corpus.numbers.sparkSession).select(F.explode("count").alias("count"))
+        return cls(corpus.vocabulary, orders, unigrams.agg(F.sum("count")).first()[0] or 0)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Copy the model from the shared folder to a new one, from which `load` reads it."""
-        parts = [self.vocabulary, *self.tables]
-        for n, part in enumerate(parts):
-            write_step(part.table, f"{folder}/order-{n}")
-        layout = {"routes": [astuple(part.route) for part in parts], "spectra": list(map(astuple, self.spectra))}
-        self.vocabulary.table.sparkSession.range(1).select(F.lit(json.dumps(layout))).write.text(f"{folder}/layout")
+        for own, copy in zip(self._tables(), self._moved_to(qualified(spark, folder))._tables()):
+            copy.add(own.table(spark), "error")
+        spark.range(1).select(F.lit(json.dumps(asdict(self)))).write.text(f"{folder}/layout")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        def with_tables(kind: Callable, fields: dict) -> Vocabulary | Order:
+            return kind(**{name: Shards(**it) if isinstance(it, dict) else it for name, it in fields.items()})
+
         layout = json.loads(spark.read.text(f"{folder}/layout").first().value)
-        vocabulary, *tables = (
-            Blocks(spark.read.parquet(f"{folder}/order-{n}"), Route(*route)) for n, route in enumerate(layout["routes"])
-        )
-        return cls(vocabulary, tables, [Spectrum(total, tuple(with_count)) for total, with_count in layout["spectra"]])
+        orders = [with_tables(Order, order) for order in layout["orders"]]
+        saved = cls(with_tables(Vocabulary, layout["vocabulary"]), orders, layout["train_tokens"])
+        return saved._moved_to(qualified(spark, folder))
 
     def score(self, corpus: Corpus) -> DataFrame:
         """For each row: `doc_id`, `trains`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
@@ -138,152 +167,178 @@ class KatzModel:
         Both scores are log10 probabilities of the whole text: `score` by this model, `base_score` by add-one smoothed
         word counts. Both treat all unknown words as one word.
         """
-        if corpus.vocabulary is not self.vocabulary:
+        if corpus.vocabulary != self.vocabulary:
             raise ValueError("The corpus must be numbered with the model's vocabulary")
-        with ExitStack() as scratch:
-            entries = []
-            for n, table in enumerate(self.tables, 1):
-                values = ["count", "backoff"] if n < len(self.tables) else ["count"]
-                replies = corpus.blocks.look_up(partial(_grams, n=n), table, values)
-                entries.append(scratch.enter_context(stored_for_now(replies, f"{n}-gram-entries")))
-            work = partial(_scores, routes=[table.route for table in self.tables], spectra=self.spectra)
-            scores = stored(corpus.blocks.map(work, _SCORES, *entries), "scores")
-        return scores.withColumn("train_tokens", F.lit(self.spectra[0].total).cast("long"))
+        blocks, waves = corpus.blocks, []
+        for numbers in in_waves(corpus.numbers, len(self.orders) + 1):
+            replies = []
+            for order in self.orders:
+                asked = each_shard(numbers, partial(_ask, order, blocks), messages(**_word_types(corpus, order.n)))
+                wanted = {"seen": "boolean", "value": "float"} | ({"count": "long"} if order.n == 1 else {})
+                replies.append(order.look_up(asked, **wanted).withColumn("n", F.lit(order.n)))
+            gathered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), replies)
+            waves.append(stored(by_shard(gathered, partial(self._score_block, blocks), _SCORES), "scores"))
+        return reduce(DataFrame.union, waves).withColumn("train_tokens", F.lit(self.train_tokens).cast("long"))
+
+    def _score_block(self, blocks: Shards, number: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        block, replies = blocks.read(number), pa.concat_tables(portions)
+        size, entries = len(block["tokens"]), {}
+        for order in self.orders:
+            ends = _ends_gram(block, order.n)
+            found = order.outbox(_grams(block, order.n, ends)).answers(replies.filter(pc.equal(replies["n"], order.n)))
+            for name, column in found.items():
+                entries[name, order.n] = np.zeros(size, column.dtype)
+                entries[name, order.n][ends] = column
+
+        def log_probability(places: np.ndarray, n: int) -> np.ndarray:
+            """Of the tokens at these places, given up to n - 1 before each. Unknown words get what the others leave."""
+            result, unseen = entries["value", n][places].astype(float), ~entries["seen", n][places]
+            if n > 1:
+                result[unseen] += log_probability(places[unseen], n - 1)
+            return result
+
+        counts = entries["count", 1]
+        per_token = {
+            "n_known": (counts > 0).astype(np.int64),
+            "base_score": np.log10((counts + 1) / (self.train_tokens + sum(self.orders[0].spectrum) + 1)),
+            "score": log_probability(np.arange(size), len(self.orders)),
+        }
+        sums = {name: np.add.reduceat(values, bounds_of(block["lengths"])[:-1]) for name, values in per_token.items()}
+        doc_ids = pa.array(block["doc_id"], mask=~block["has_id"])
+        yield pa.record_batch({"doc_id": doc_ids, "trains": block["trains"], "n_tokens": block["lengths"], **sums})
 
+    def _tables(self) -> list[Shards]:
+        return [self.vocabulary.words, *(table for order in self.orders for table in (order.counts, order.weights))]
 
-def _tokenized(block: Records) -> Records:
-    hashes, n_words = word_hashes(block["text"], block["bounds"])
-    coded = pa.array(np.insert(hashes, np.cumsum(n_words), END)).dictionary_encode()
-    spelled = {"word": coded.dictionary.to_numpy(), "tokens": coded.indices.to_numpy()}
-    return {**spelled, "lengths": n_words + 1, "carried": block["carried"]}
+    def _moved_to(self, folder: str) -> "KatzModel":
+        def moved(owner: Vocabulary | Order, prefix: str, *tables: str) -> Vocabulary | Order:
+            return replace(owner, **{it: replace(getattr(owner, it), folder=f"{folder}/{prefix}{it}") for it in tables})
 
+        orders = [moved(order, f"{order.n}-gram-", "counts", "weights") for order in self.orders]
+        return replace(self, vocabulary=moved(self.vocabulary, "", "words"), orders=orders)
 
-def _words(block: Records) -> Records:
-    return {"word": block["word"]}
 
+def _word_types(corpus: Corpus, n: int) -> dict[str, str]:
+    return {f"w{at}": corpus.vocabulary.number_type for at in range(n)}
 
-def _vocabulary(blocks: Blocks, route: Route) -> Blocks:
-    """Each shard ranks its own words by frequency, and the ranks of all shards are interleaved. No word gets 0."""
 
-    def send(_: int, block: Records) -> Iterator[pa.RecordBatch]:
-        words = Distinct(_words(block), route)
-        return route.send(words.addresses, words.keys | {"count": words.combine(np.bincount(block["tokens"]))})
+def _words(grams: Records, n: int) -> list[np.ndarray]:
+    return [grams[f"w{at}"] for at in range(n)]
 
-    def number(address: int, records: Records) -> Iterator[pa.RecordBatch]:
-        words = Distinct(_words(records))
-        ranked = words.keys["word"][np.argsort(-words.combine(records["count"]), kind="stable")]
-        numbers = np.arange(len(words)) * route.size + route.shard_at(address) + 1
-        yield pa.record_batch({"address": [address], "parcel": [pack({"word": ranked, "number": numbers})]})
 
-    return Blocks(stored(gather([route.deliver(blocks.map(send, PARCELS))], number, PARCELS), "vocabulary"), route)
+def _hashes(words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of contexts and of whole n-grams, by which they are dealt to shards and found within them."""
+    contexts = np.zeros(len(words[0]), np.int64)
+    for column in words[:-1]:
+        contexts += column
+        contexts *= GOLDEN
+    contexts = scramble(contexts)
+    return contexts, (contexts + words[-1]) * GOLDEN
 
 
-def _numbered(address: int, block: Records, replies: Records, route: Route) -> Iterator[pa.RecordBatch]:
-    block["tokens"] = in_turn(replies, {"word": block.pop("word")}, route)["number"][block["tokens"]]
-    yield pa.record_batch({"address": [address], "parcel": [pack(block)]})
+def _ends_gram(block: Records, n: int, training: bool = False) -> np.ndarray:
+    """Whether each token has n - 1 others before it, the start of its document counted as one."""
+    lengths = block["lengths"]
+    ends = np.repeat(block["trains"] | (not training), lengths)
+    for place in range(n - 2):
+        ends[bounds_of(lengths)[:-1][lengths > place] + place] = False
+    return ends
 
 
-def _named(words: Sequence[np.ndarray]) -> Records:
-    return {f"w{place}": column for place, column in enumerate(words)}
+def _grams(block: Records, n: int, ends: np.ndarray) -> list[np.ndarray]:
+    """The n-grams that end at the chosen tokens. Rolling puts the block's last end before its first word."""
+    return [np.roll(block["tokens"], back)[ends] for back in reversed(range(n))]
 
 
-def _columns(grams: Records, n: int) -> list[np.ndarray]:
-    return [grams[f"w{place}"] for place in range(n)]
+def _ask(order: Order, blocks: Shards, number: int) -> pa.RecordBatch:
+    block = blocks.read(number)
+    return order.outbox(_grams(block, order.n, _ends_gram(block, order.n))).rows(number)
 
 
-def _ends_gram(block: Records, n: int) -> np.ndarray:
-    """Whether each token has n - 1 others before it, the start of its document counted as one."""
-    return steps(block["lengths"]) >= n - 2
+def _waves_for(n: int) -> int:
+    """The longer the n-grams, the more they take of the disks while they are shuffled."""
+    return max(n - 1, 1)
 
 
-def _grams(block: Records, n: int, chosen: np.ndarray | bool = True) -> Records:
-    """The n-grams that end at the chosen tokens. Rolling puts the block's last end before its first word."""
-    ends = _ends_gram(block, n) & chosen
-    return _named([np.roll(block["tokens"], back)[ends] for back in reversed(range(n))])
+def _frequent_contexts(corpus: Corpus, n: int) -> list[int]:
+    """By a sample, the contexts that would take more than an eighth of a shard."""
+    blocks, share = corpus.blocks, SPLIT_SIGHTINGS / max(shards.SHARD_RECORDS / 8, corpus.n_tokens / MAX_SPLIT_CONTEXTS)
 
+    def sample(number: int) -> pa.RecordBatch:
+        block, chance = blocks.read(number), np.random.default_rng(number)
+        ends = chance.integers(len(block["tokens"]), size=chance.poisson(share * len(block["tokens"])))
+        return pa.record_batch({"context": _hashes(_grams(block, n, ends))[0]})
 
-def _counts(blocks: Blocks, n: int, min_count: int, route: Route) -> DataFrame:
-    def send(_: int, block: Records) -> Iterator[pa.RecordBatch]:
-        trains = carried_columns(block)["trains"].to_numpy(zero_copy_only=False)
-        grams = Distinct(_grams(block, n, np.repeat(trains, block["lengths"])), route)
-        return route.send(grams.addresses, grams.keys | {"count": grams.counts()})
+    seen = each_shard(corpus.numbers, sample, "context long").groupBy("context").count()
+    frequent = seen.where(F.col("count") >= SPLIT_SIGHTINGS).orderBy(F.desc("count"), "context")
+    return frequent.limit(MAX_SPLIT_CONTEXTS).toArrow()["context"].to_pylist()
 
-    def add_up(address: int, records: Records) -> Iterator[pa.RecordBatch]:
-        grams = Distinct(_named(_columns(records, n)))
-        counts = grams.combine(records["count"])
-        kept = {name: column[counts >= min_count] for name, column in (grams.keys | {"count": counts}).items()}
-        with_count = np.bincount(np.minimum(counts, RELIABLE + 2), minlength=RELIABLE + 3)
-        yield pa.record_batch(
-            {"address": [address], "parcel": [pack(kept)], "total": [counts.sum()], "with_count": [with_count]}
-        )
 
-    return gather([route.deliver(blocks.map(send, PARCELS))], add_up, f"{PARCELS}, total long, with_count array<long>")
+def _counted(corpus: Corpus, n: int, min_count: int) -> Order:
+    spark, blocks, types = corpus.numbers.sparkSession, corpus.blocks, _word_types(corpus, n) | {"count": "long"}
+    order = Order(
+        n,
+        shards.shards_for(spark, corpus.n_tokens) if n > 1 else corpus.vocabulary.n_shards,
+        _frequent_contexts(corpus, n),
+        Shards.new(spark, f"{n}-gram-counts", **types, spectrum="long"),
+        Shards.new(spark, f"{n}-gram-weights", weight="float", split="int", **_SUMS),
+    )
 
+    def send(wave: int, number: int) -> pa.RecordBatch:
+        block = blocks.read(number)
+        outbox = order.outbox(_grams(block, n, _ends_gram(block, n, training=True)), wave, _waves_for(n))
+        return outbox.rows(number, count=outbox.copies.astype(np.int32))
 
-def _spectrum(counts: DataFrame) -> Spectrum:
-    sums = counts.agg(F.sum("total"), *(F.sum(F.col("with_count")[count]) for count in range(RELIABLE + 3))).first()
-    total, *with_count = (value or 0 for value in sums)
-    return Spectrum(total, tuple(with_count))
+    def add_up(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        grams = summed(map(shards.records_of, portions))
+        spectrum = np.bincount(np.minimum(grams["count"], RELIABLE + 2), minlength=RELIABLE + 3)
+        yield shard_row(shard, (_cut_off(grams, order, min_count) if min_count > 1 else grams) | {"spectrum": spectrum})
 
+    for wave in range(_waves_for(n)):
+        sent = each_shard(corpus.numbers, partial(send, wave), messages(**types | {"count": "int"}))
+        order.counts.add(by_shard(sent, add_up, order.counts.schema))
+    spectrum = order.counts.table(spark).agg(*(F.sum(F.col("spectrum")[count]) for count in range(RELIABLE + 3)))
+    return replace(order, spectrum=[grams or 0 for grams in spectrum.first()])
 
-def _with_backoff(tables: Sequence[Blocks], spectra: Sequence[Spectrum]) -> Blocks:
-    """The last table but one, with the weight of each of its n-grams as a context of those in the last."""
-    n, routes = len(tables), [table.route for table in tables]
 
-    def suffixes(grams: Records) -> Records:
-        return _named(_columns(grams, n)[1:])
+def _cut_off(grams: Records, order: Order, min_count: int) -> Records:
+    """Pool each context's rare n-grams under `_NO_WORD`. A context with no others weighs 1, and needs no row."""
+    last = f"w{order.n - 1}"
+    grams = summed([grams | {last: np.where(grams["count"] < min_count, _NO_WORD, grams[last])}])
+    contexts, _ = _hashes(_words(grams, order.n))
+    needed = places_in(np.append(contexts[grams[last] != _NO_WORD], np.array(order.split, np.int64)), contexts) >= 0
+    return {name: column[needed] for name, column in grams.items()}
 
-    def middles(grams: Records) -> Records:
-        return _named(_columns(grams, n)[1:-1])
 
-    def send(_: int, grams: Records, of_suffix: Records, of_middle: Records | None = None) -> Iterator[pa.RecordBatch]:
-        suffix_counts = in_turn(of_suffix, suffixes(grams), routes[-2])["count"]
-        middle_counts = in_turn(of_middle, middles(grams), routes[-3])["count"] if n > 2 else spectra[0].total
-        contexts = Distinct(_named(_columns(grams, n)[:-1]), routes[-2])
-        masses = {
-            "seen": contexts.combine(spectra[-1].discounted(grams["count"])),
-            "lower": contexts.combine(spectra[-2].discounted(suffix_counts) / (middle_counts + RESERVE)),
-        }
-        return routes[-2].send(contexts.addresses, contexts.keys | masses)
-
-    def weigh(address: int, table: Records, masses: Records) -> Iterator[pa.RecordBatch]:
-        contexts = Distinct(_named(_columns(masses, n - 1)))
-        summed = contexts.keys | {name: contexts.combine(masses[name]) for name in ("seen", "lower")}
-        mass = values_at(summed, _named(_columns(table, n - 1)), ["seen", "lower"])
-        weights = (1 - mass["seen"] / (table["count"] + RESERVE)) / (1 - mass["lower"])
-        table["backoff"] = np.log10(weights).astype(np.float32)
-        yield pa.record_batch({"address": [address], "parcel": [pack(table)]})
-
-    asked = [tables[-1].look_up(keys, table, ["count"]) for keys, table in zip((suffixes, middles), tables[-2::-1])]
-    masses = routes[-2].deliver(tables[-1].map(send, PARCELS, *asked))
-    return Blocks(stored(tables[-2].map(weigh, PARCELS, masses), f"{n - 1}-grams"), routes[-2])
-
-
-def _scores(
-    _: int, block: Records, *replies: Records, routes: Sequence[Route], spectra: Sequence[Spectrum]
-) -> Iterator[pa.RecordBatch]:
-    counts, backoffs = {}, {}
-    for n, (entries, route) in enumerate(zip(replies, routes), 1):
-        entries, ends = in_turn(entries, _grams(block, n), route), _ends_gram(block, n)
-        counts[n], backoffs[n] = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.float32)
-        counts[n][ends], backoffs[n][ends] = entries["count"], entries.get("backoff", 0)
-        entries.clear()
-
-    def log_probability(tokens: np.ndarray, n: int) -> np.ndarray:
-        """Of the tokens at these places, given n - 1 before each. A context is the shorter n-gram one place back."""
-        if n == 0:
-            return np.full(len(tokens), np.log10(spectra[0].unseen_share()))
-        is_seen = counts[n][tokens] > 0
-        seen, unseen, result = tokens[is_seen], tokens[~is_seen], np.empty(len(tokens))
-        context_counts = counts[n - 1][seen - 1] if n > 1 else spectra[0].total
-        result[is_seen] = np.log10(spectra[n - 1].discounted(counts[n][seen]) / (context_counts + RESERVE))
-        result[~is_seen] = log_probability(unseen, n - 1) + (backoffs[n - 1][unseen - 1] if n > 1 else 0)
-        return result
-
-    per_token = {
-        "n_known": (counts[1] > 0).astype(np.int64),
-        "base_score": np.log10((counts[1] + 1) / (spectra[0].total + sum(spectra[0].with_count) + 1)),
-        "score": log_probability(np.arange(len(block["tokens"])), len(routes)),
-    }
-    sums = {name: np.add.reduceat(values, bounds_of(block["lengths"])[:-1]) for name, values in per_token.items()}
-    yield pa.record_batch({**carried_columns(block), "n_tokens": block["lengths"], **sums})
+def _log_weights(total: np.ndarray, seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return np.log10((1 - seen / (total + RESERVE)) / (1 - lower)).astype(np.float32)
+
+
+def _weighted(order: Order, shorter: Order | None, corpus: Corpus) -> Order:
+    """Fill in the weights. For the sums over the shorter context, each shard asks the `shorter` order."""
+    spark = corpus.numbers.sparkSession
+
+    def ask(shard: int) -> pa.RecordBatch:
+        suffixes = order.counts.read(shard, *(names := [f"w{at}" for at in range(1, order.n)]))
+        return shorter.outbox([suffixes[name] for name in names]).rows(shard)
+
+    def weigh(shard: int, replies: Iterator[pa.Table] | None = None) -> pa.RecordBatch:
+        own = _Shard(order, shard)
+        lower = 10 ** shorter.outbox(own.words[1:]).answers(pa.concat_tables(replies))["value"] if shorter else 0.0
+        is_kept = own.words[-1] != _NO_WORD
+        sums = [own.sums(values) for values in (own.counts, order.discounted(own.counts) * is_kept, lower * is_kept)]
+        shares = {name: values[own.split_contexts] for name, values in zip(_SUMS, sums)}
+        return shard_row(shard, {"weight": _log_weights(*sums), "split": own.split_places} | shares)
+
+    for numbers in in_waves(spark.range(order.n_shards).toDF("shard"), _waves_for(order.n)):
+        if shorter:
+            asked = each_shard(numbers, ask, messages(**_word_types(corpus, shorter.n)))
+            replies = shorter.look_up(asked, value="double")
+            order.weights.add(by_shard(replies, lambda *given: [weigh(*given)], order.weights.schema))
+        else:
+            order.weights.add(each_shard(numbers, weigh, order.weights.schema))
+
+    shares = order.weights.table(spark).select(F.inline(F.arrays_zip("split", *_SUMS)))
+    found, sums = shares.groupBy("split").sum(*_SUMS).toArrow(), np.zeros((len(_SUMS), len(order.split)))
+    sums[:, found["split"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+    return replace(order, split_totals=sums[0].astype(np.int64).tolist(), split_weights=_log_weights(*sums).tolist())

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.collocations import Phrasing, mine_collocations
 from ledgerfold.llm.exact_dedup import find_exact_duplicates
 from ledgerfold.llm.jaccard_join import find_near_duplicates
-from ledgerfold.llm.katz import Corpus, KatzModel
+from ledgerfold.llm.katz import KatzModel
 from ledgerfold.llm.mixing import Mix, plan_mix
+from ledgerfold.llm.numbered_corpus import Corpus
 from ledgerfold.llm.parity_sketch import Similarity
 from ledgerfold.llm.piece_encoding import encode_pieces
 from ledgerfold.llm.quality import LikelihoodRatio, judge_quality

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.expressions import row_key
@@ -36,26 +36,37 @@ def stored_for_now(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield table
     finally:
-        try:
-            files, path = file_system(folder)
-            files.delete_dir(path)
-        except (OSError, ValueError) as fault:
-            log.warning("%s is no longer needed but could not be removed: %s", folder, fault)
+        discard(folder)
 
 
-def write_step(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a new table under `STEP_SETTINGS`, on which no result depends, and read it back."""
-    spark = rows.sparkSession
+def discard(own_folder: str) -> None:
+    """Free the space of a table that this run has put in a `new_folder`."""
+    try:
+        files, path = file_system(own_folder)
+        files.delete_dir(path)
+    except (OSError, ValueError) as fault:
+        log.warning("%s is no longer needed but could not be removed: %s", own_folder, fault)
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STEP_SETTINGS`, on which no result depends, within the block."""
     # What another thread's step has already set is left for that step to restore.
     replaced = {name: old for name, new in STEP_SETTINGS.items() if (old := spark.conf.get(name)) != new}
     for name in replaced:
         spark.conf.set(name, STEP_SETTINGS[name])
     try:
-        rows.write.options(**TABLE_OPTIONS).parquet(folder)
+        yield
     finally:
         for name, old in replaced.items():
             spark.conf.set(name, old)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def write_step(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a new table, and read it back."""
+    with step_settings(rows.sparkSession):
+        rows.write.options(**TABLE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

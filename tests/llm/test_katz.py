@@ -6,8 +6,9 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import queries
-from ledgerfold.llm.katz import FALLBACK_DISCOUNT, RELIABLE, RESERVE, Corpus, KatzModel
+from ledgerfold.llm import numbered_corpus, queries, shards, tables
+from ledgerfold.llm.katz import FALLBACK_DISCOUNT, RELIABLE, RESERVE, KatzModel
+from ledgerfold.llm.numbered_corpus import Corpus
 from tests.llm.corpora import lower_words, odd_rows, prose, sample_rows, table
 from tests.support import tuples
 
@@ -70,11 +71,33 @@ def assert_scores(found, rows, training, min_counts):
     assert found == [pytest.approx(row, rel=1e-6) for row in wanted]
 
 
-def test_odd_rows_in_many_blocks_score_as_in_the_textbook(spark, tiny_blocks):
+@pytest.fixture
+def tiny_shards(monkeypatch):
+    """So that a small corpus has many blocks and shards, split contexts, and groups that come in several portions."""
+    monkeypatch.setattr(numbered_corpus, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(shards, "SHARD_RECORDS", 2000)
+    monkeypatch.setattr(shards, "PORTION_BYTES", 0)
+    monkeypatch.setitem(tables.STEP_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+
+
+@pytest.mark.parametrize("min_counts", [(1, 1, 1), (1, 2, 3)])
+def test_odd_rows_in_many_blocks_score_as_in_the_textbook(spark, tiny_shards, min_counts):
     rows = [*((n, prose(n % 70, n, vocabulary=60)) for n in range(90)), *odd_rows(), (5000, "again " * 50_000)]
     corpus = Corpus.of(table(spark, rows), trains=F.col("doc_id") >= 20)
     training = [text for doc_id, text in rows if doc_id is not None and doc_id >= 20]
-    assert_scores(KatzModel.fit(corpus, (1, 1, 1)).score(corpus), rows, training, (1, 1, 1))
+    model = KatzModel.fit(corpus, min_counts)
+    assert all(order.split for order in model.orders)
+    assert_scores(model.score(corpus), rows, training, min_counts)
+
+
+def test_a_context_with_half_of_all_tokens_is_spread_over_tables_that_spark_can_read(spark):
+    texts = [" ".join(f"the w{n}" for n in range(300_000))]
+    corpus = Corpus.of(table(spark, enumerate(texts)))
+    model = KatzModel.fit(corpus, (1, 1))
+    bigrams = model.orders[1].counts.table(spark).select("shard", F.inline(F.arrays_zip("w0", "w1", "count")))
+    sizes = [size for _, size in tuples(bigrams.groupBy("shard").sum("count"))]
+    assert sum(sizes) == 600_001 and max(sizes) < 1.1 * min(sizes)
+    assert_scores(model.score(corpus), list(enumerate(texts)), texts, (1, 1))
 
 
 def test_trigrams_seen_once_are_kept_unless_a_cutoff_is_asked_for(spark):
@@ -88,7 +111,7 @@ def test_trigrams_seen_once_are_kept_unless_a_cutoff_is_asked_for(spark):
 
 def test_a_saved_model_s_probabilities_of_all_texts_add_up_to_one(spark, tmp_path):
     training = ["", "", "a", "a", "a", "b", "b", "a b", "a b", "b a", "a a"] * 7 + ["b b", "a b a"]
-    KatzModel.fit(Corpus.of(table(spark, enumerate(training))), (1, 1, 1, 2)).save(str(tmp_path))
+    KatzModel.fit(Corpus.of(table(spark, enumerate(training))), (1, 1, 1, 2)).save(spark, str(tmp_path))
     model = KatzModel.load(spark, str(tmp_path))
     texts, longest = [""], [""]
     for _ in range(9):
