@@ -1,8 +1,7 @@
 """Allow or block URLs by hand-written site rules and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among unwanted pages; those of long URLs are grown
-token by token through joins. Combinations with enough support and confidence become rules, which are matched through an
-inverted index. Everything runs in the JVM.
+FP-growth finds the combinations of URL tokens that are frequent among unwanted pages. Those with enough support and
+confidence become rules, which are matched through an inverted index. Everything runs in the JVM.
 """
 
 import math
@@ -11,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.expressions import ascii_lower, or_empty
@@ -38,9 +37,9 @@ class SiteRule:
 class Mining:
     """A rule needs `min_examples` unwanted URLs, `min_support` of all examples, and `min_confidence`.
 
-    FP-growth lists every subset of a frequent basket, so one long, often repeated URL would never end. Baskets of more
-    than `basket_size` tokens are therefore counted by joins; the rules are the same for any `basket_size`. All labelled
-    URLs are used, unless `max_examples` asks for a sample.
+    FP-growth lists every subset of a frequent basket, so one long, often repeated URL would never end. Tokens that
+    always occur together are therefore mined as one, and baskets are projected until none has more than `basket_size`
+    items. The rules are the same for any size. All labelled URLs are used, unless `max_examples` asks for a sample.
     """
 
     min_support: float = 0.001
@@ -71,17 +70,20 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Blocking rules from rows with a `url` and a boolean `unwanted`. Rows without a label are ignored.
 
     A rule has its sorted `items`, the rarest of them as `index_token`, its `support` as a count, and its `confidence`.
-    Every token set that meets `mining` is a rule, unless it only narrows another.
+    Every token set that meets `mining` is a rule, unless it only narrows another. A very long URL costs as much as it
+    has frequent combinations: its rare tokens, and those that always go together, add none.
     """
     examples = _examples(labelled, mining)
     needed = max(mining.min_examples, math.ceil(mining.min_support * examples.count()))
-    counted = _matches(examples, _candidates(examples, needed, mining)).groupBy("items", "index_token").agg(
+    frequent = _frequent_tokens(examples, needed)
+    counted = _matches(examples, _candidates(examples, frequent, needed, mining)).groupBy("items", "index_token").agg(
         F.count_if("unwanted").alias("support"), F.avg(F.col("unwanted").cast("int")).alias("confidence")
     )
     strong = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
     rules = stored(counted.where(strong), "url-rules")
     narrowing = _matches(rules.select(F.col("items").alias("tokens")), rules).where(F.col("tokens") != F.col("items"))
-    return rules.join(narrowing.select(F.col("tokens").alias("items")), "items", "left_anti")
+    general = rules.join(narrowing.select(F.col("tokens").alias("items")), "items", "left_anti")
+    return stored(_with_followers(general, frequent, mining), "url-rules")
 
 
 def _examples(labelled: DataFrame, mining: Mining) -> DataFrame:
@@ -94,84 +96,74 @@ def _examples(labelled: DataFrame, mining: Mining) -> DataFrame:
     return stored(examples.withColumn("row", row), "url-examples")
 
 
-def _label_counts() -> tuple[Column, Column]:
-    return F.count_if("unwanted").alias("support"), F.count_if(~F.col("unwanted")).alias("clean")
-
-
-def _is_sure(mining: Mining) -> Column:
-    return F.col("support") / (F.col("support") + F.col("clean")) >= mining.min_confidence
+def _frequent_tokens(examples: DataFrame, needed: int) -> DataFrame:
+    """Each `token` of `needed` unwanted URLs, its `support` and `urls`, and the `leader` of those in the same URLs."""
+    figures = {"support": F.count_if("unwanted"), "urls": F.count("*"), "where": F.bit_xor(F.xxhash64("row"))}
+    postings = examples.select("row", "unwanted", F.explode("tokens").alias("token"))
+    counted = postings.groupBy("token").agg(*(figure.alias(name) for name, figure in figures.items()))
+    # The window holds no more tokens than one URL does.
+    leader = F.min("token").over(Window.partitionBy(*figures)).alias("leader")
+    return stored(counted.where(F.col("support") >= needed).select("token", "support", "urls", leader), "url-tokens")
 
 
-def _candidates(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """Token sets that at least `needed` unwanted URLs share, with their `index_token`. Every rule is among them.
+def _candidates(examples: DataFrame, frequent: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Sets of leaders that at least `needed` unwanted URLs share, with their `index_token`.
 
-    A URL's basket holds all its frequent tokens but those that are rules by themselves. A longer rule either occurs in
-    a long unwanted basket or has all its support in short ones, so the two searches together miss none.
+    A token that is a rule by itself is in no basket, as a longer set with it would only narrow that rule.
     """
-    postings = examples.select("row", "unwanted", F.explode("tokens").alias("token"))
-    frequent = stored(postings.groupBy("token").agg(*_label_counts()).where(F.col("support") >= needed), "url-tokens")
-    weak = postings.join(frequent.where(~_is_sure(mining)), "token", "left_semi").groupBy("row", "unwanted")
-    baskets = stored(weak.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("row"), "url-baskets")
-    found = [
-        frequent.where(_is_sure(mining)).select(F.array("token").alias("items")),
-        *_sets_of_short_baskets(baskets, needed, mining),
-        *_sets_of_long_baskets(baskets, needed, mining),
-    ]
-    members = reduce(DataFrame.union, found).withColumn("token", F.explode("items")).join(frequent, "token")
-    rarest = F.min_by("token", F.struct(F.col("support") + F.col("clean"), "token"))
+    leaders = frequent.where(F.col("token") == F.col("leader"))
+    is_sure = F.col("support") / F.col("urls") >= mining.min_confidence
+    postings = examples.where("unwanted").select("row", F.explode("tokens").alias("token"))
+    weak = postings.join(leaders.where(~is_sure), "token", "left_semi").withColumn("given", F.lit(""))
+    baskets = stored(reduce(DataFrame.union, _projected_baskets(weak, needed, mining)), "url-baskets")
+    found = leaders.where(is_sure).select(F.array("token").alias("items"))
+    if (count := baskets.count()) >= needed:
+        itemsets = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
+        tokens = F.sort_array(F.array_distinct(F.split(F.array_join("items", " "), " ")))
+        found = found.union(itemsets.where(F.size(tokens).between(2, mining.max_rule_tokens)).select(tokens))
+    members = found.withColumn("token", F.explode("items")).join(leaders, "token")
+    rarest = F.min_by("token", F.struct("urls", "token"))
     return stored(members.groupBy("items").agg(rarest.alias("index_token")), "url-combinations")
 
 
-def _sets_of_short_baskets(baskets: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
-    """The sets of two or more tokens that are frequent in the short unwanted baskets alone."""
-    short = baskets.where(F.col("unwanted") & (F.size("tokens") <= mining.basket_size))
-    if (count := short.count()) >= needed:
-        itemsets = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count).fit(short).freqItemsets
-        yield itemsets.where(F.size("items").between(2, mining.max_rule_tokens)).select(F.sort_array("items"))
-
+def _projected_baskets(postings: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
+    """Baskets of `items`, none long, in which every set of up to `max_rule_tokens` has the support that it has in all.
 
-def _sets_of_long_baskets(baskets: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
-    """For each size from two up, the rules that occur in a long unwanted basket, counted over all baskets.
-
-    Equal baskets are worked on once, with a weight. A set is grown only while it is frequent and not yet a rule.
-    """
-    is_long = F.col("unwanted") & (F.size("tokens") > mining.basket_size)
-    if baskets.where(is_long).isEmpty():
-        return
-
-    def frequent(held: DataFrame) -> DataFrame:
-        sums = held.groupBy("items").agg(*(F.sum(name).alias(name) for name in ("support", "clean", "long")))
-        return sums.where((F.col("support") >= needed) & (F.col("long") > 0)).drop("long")
-
-    weighted = baskets.groupBy("tokens").agg(*_label_counts(), F.count_if(is_long).alias("long"))
-    weighted = stored(weighted.withColumn("basket", F.monotonically_increasing_id()), "url-weighted-baskets")
-    held = weighted.withColumn("items", F.explode(F.transform("tokens", lambda token: F.array(token)))).drop("tokens")
-    growing = stored(frequent(held), "url-1-sets")
-    for size in range(2, mining.max_rule_tokens + 1):
-        held = _extended(stored(held.join(growing, "items", "left_semi"), "url-held-sets"))
-        counted = stored(_without_idle_tokens(frequent(held), growing), f"url-{size}-sets")
-        yield counted.where(_is_sure(mining)).select("items")
-        growing = counted.where(~_is_sure(mining))
-
-
-def _extended(held: DataFrame) -> DataFrame:
-    """Within each basket, the union of every two sorted sets that differ only in their last token."""
-    stemmed, last = held.withColumn("stem", F.slice("items", 1, F.size("items") - 1)), F.element_at("items", -1)
-    pairs = stemmed.join(stemmed.select("basket", "stem", last.alias("token")), ["basket", "stem"])
-    unions = pairs.where(last < F.col("token")).withColumn("items", F.concat("items", F.array("token")))
-    return unions.select(held.columns)
-
-
-def _without_idle_tokens(sets: DataFrame, shorter: DataFrame) -> DataFrame:
-    """The sets that, less any one of their tokens, are among the `shorter` ones and match more clean URLs.
-
-    A token that keeps no clean URL out of a set keeps none out of a larger one. A rule with that set would be at least
-    as sure without the token, so it would only narrow another.
+    This is the database projection of FP-growth (Han et al., 2004). Where baskets are too long, their rarer tokens are
+    taken out, and each becomes `given` in a database of its own, of the more frequent tokens that occur with it. An
+    item names the given tokens before its own, so that one FP-tree can hold all these databases apart.
     """
-    subsets = sets.withColumn("subset", F.explode(F.transform("items", lambda token: F.array_remove("items", token))))
-    wider = subsets.join(shorter.select(F.col("items").alias("subset"), F.col("clean").alias("subset_clean")), "subset")
-    useful = wider.groupBy(sets.columns).agg(F.count_if(F.col("subset_clean") > F.col("clean")).alias("useful"))
-    return useful.where(F.col("useful") == F.size("items")).drop("useful")
+    given, cut = F.col("given"), F.col("cut")
+    commonest_first = F.sort_array(F.collect_list(F.struct("rank", "token"))).alias("held")
+    first_in_excess = F.min(F.get("held", mining.basket_size)).alias("cut")
+    for _ in range(mining.max_rule_tokens - 1):
+        ranks = postings.groupBy("given", "token").agg((-F.count("*")).alias("rank")).where(-F.col("rank") >= needed)
+        ranked = postings.join(splittable(ranks), ["given", "token"]).groupBy("given", "row")
+        baskets = stored(ranked.agg(commonest_first), "url-baskets")
+        cuts = stored(baskets.groupBy("given").agg(first_in_excess).dropna(), "url-basket-cuts")
+        kept = F.filter("held", lambda entry: cut.isNull() | (entry < cut))
+        items = F.transform(kept, lambda entry: F.concat(given, entry.token)).alias("items")
+        yield baskets.join(cuts, "given", "left").select(items)
+        if cuts.isEmpty():
+            return
+        taken = baskets.join(cuts, "given").select("*", F.posexplode("held").alias("place", "entry"))
+        taken, item = taken.where(F.col("entry") >= cut), F.concat(given, "entry.token")
+        yield taken.select(F.array(item))
+        before = F.explode(F.slice("held.token", 1, F.col("place"))).alias("token")
+        postings = taken.select("row", before, F.concat(item, F.lit(" ")).alias("given"))
+    yield postings.select(F.array(F.concat(given, "token")).alias("items"))
+
+
+def _with_followers(rules: DataFrame, frequent: DataFrame, mining: Mining) -> DataFrame:
+    """Each rule in every variant in which other tokens stand for their leaders."""
+    varied = rules.withColumns({"leaders": F.col("items"), "items": F.array().cast("array<string>")})
+    followers = frequent.select("leader", "token")
+    for place in range(mining.max_rule_tokens):
+        chosen = varied.withColumn("leader", F.get("leaders", place)).join(followers, "leader", "left")
+        index_token = F.when(F.col("index_token") == F.col("leader"), F.col("token")).otherwise(F.col("index_token"))
+        varied = chosen.withColumns({"items": F.array_append("items", F.col("token")), "index_token": index_token})
+        varied = varied.drop("token")
+    return varied.withColumn("items", F.sort_array(F.array_compact("items"))).select(rules.columns)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from ledgerfold.llm import queries
 from ledgerfold.llm.url_filter import Mining, SiteRule, judge_urls, mine_rules
@@ -117,6 +118,34 @@ def test_hundreds_of_weak_tokens_that_go_together_each_make_their_rule(spark):
     assert listed(mine_rules(table(spark, rows, LABELLED))) == wanted
 
 
+def test_fp_growth_mines_long_urls_and_is_never_given_a_long_basket(spark, monkeypatch):
+    # Made-up URLs. Each word also has one of its own, so that no two always occur together.
+    words = [*"promo en shop category item view html".split(), *(f"w{n}" for n in range(23))]
+    urls = [f"https://www.{site}.com/{'/'.join(words)}?source=mail" for site in ("hot", "other")]
+    rows = [(urls[0], True), (urls[1], False)] * 12 + [(f"https://x.org/{word}", False) for word in words]
+    rows += [("https://www.hot.com/", False)] * 20
+    fit, longest = FPGrowth._fit, []
+
+    def watched(miner, baskets):
+        longest.append(baskets.selectExpr("max(size(items))").first()[0])
+        return fit(miner, baskets)
+
+    monkeypatch.setattr(FPGrowth, "_fit", watched)
+    assert listed(mine_rules(table(spark, rows, LABELLED))) == brute_force_rules(rows) != []
+    assert longest == [Mining().basket_size]
+
+
+def test_the_query_mines_its_rules_from_the_labels_of_its_pages(spark, tmp_path):
+    rows = made_up_urls(4, 900)
+    labels = [(n, int(not unwanted or n % 2), int(unwanted and n % 2)) for n, (_, unwanted) in enumerate(rows[:600])]
+    table(spark, [(n, url) for n, (url, _) in enumerate(rows)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rules = [{item.partition(":")[2] for item in items} for items, *_ in brute_force_rules(rows[:600])]
+    blocked = [(n,) for n, (url, _) in enumerate(rows) if any(rule <= set(re.findall(r"\w+", url)) for rule in rules)]
+    found = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert sorted(tuples(found, "page_id")) == blocked and len(rules) >= 2
+
+
 def test_every_labelled_url_is_counted(spark):
     # One made-up URL, over a million times.
     labelled = spark.range(1_000_001).selectExpr("'http://spam' AS url", "true AS unwanted")
