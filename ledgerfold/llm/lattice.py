@@ -5,6 +5,7 @@ A segmentation is drawn with probability proportional to the product of its piec
 pass draws the last piece in proportion to its share of the sum, and goes on from where that piece starts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,6 +22,9 @@ BYTE_WEIGHT = -60.0
 # No UTF-8 text has this byte.
 SEPARATOR = 0xFF
 DEAD, ROOT = 0, 1
+SLICE_BYTES = 4 << 20
+# A stretch that nothing divides, such as a run of one letter, is cut between two characters at this length.
+STRETCH_BYTES = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -69,34 +73,54 @@ class Pieces:
         if self.leading_space:
             has_text = np.diff(bounds) > 0
             text, bounds = np.insert(text, bounds[:-1][has_text], ord(" ")), bounds + bounds_of(has_text)
-        # The lattice falls apart between bytes that no piece has side by side. Equal stretches share a forward pass.
-        is_cut = np.ones(len(text) + 1, bool)
-        is_cut[1:-1] = ~self.joinable.ravel()[text[:-1].astype(np.uint16) << 8 | text[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = texts_of(text, cuts).dictionary_encode()
-        lattice = _Lattice(self, *bytes_of(stretches.dictionary))
-
-        lengths = np.diff(bytes_of(self.spellings)[1])
+        streams, first_pieces, drawn = seeds - bounds[:-1] * GOLDEN, np.zeros(len(bounds), np.int32), []
+        for cuts in self._cuts(text, bounds):
+            stream = np.repeat(streams, np.diff(np.searchsorted(cuts[:-1], bounds)))
+            starts, pieces = self._draw(text[cuts[0] : cuts[-1]], cuts, stream)
+            first_pieces += np.searchsorted(starts, bounds)
+            drawn.append(pieces)
+        return pa.ListArray.from_arrays(first_pieces, pa.chunked_array(drawn, pa.int32()).combine_chunks())
+
+    def spell(self, piece_ids: pa.ListArray) -> pa.Array:
+        """The bytes that lists of piece IDs stand for. Control pieces and nulls stand for nothing."""
+        _, offsets, data = self.spellings.take(piece_ids.flatten()).buffers()
+        bounds = np.frombuffer(offsets, np.int32)[bounds_of(piece_ids.value_lengths().fill_null(0).to_numpy())]
+        text = np.frombuffer(data or b"", np.uint8)[: bounds[-1]]
+        added = self.leading_space & (np.diff(bounds) > 0) & (np.pad(text, (0, 1))[bounds[:-1]] == ord(" "))
+        return texts_of(np.delete(text, bounds[:-1][added]), bounds - bounds_of(added))
+
+    def _cuts(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Slice by slice, where the lattice falls into stretches: between bytes that no piece has side by side."""
+        start = 0
+        while start < len(text):
+            part = text[start : start + SLICE_BYTES]
+            is_cut = np.zeros(len(part) + 1, bool)
+            is_cut[1:-1] = ~self.joinable.ravel()[part[:-1].astype(np.uint16) << 8 | part[1:]]
+            is_cut[np.maximum(bounds[bounds <= start + len(part)] - start, 0)] = True
+            cuts = np.append(np.flatnonzero(is_cut), len(part))
+            for long in np.flatnonzero(np.diff(cuts) > STRETCH_BYTES):
+                cut = cuts[long]
+                while (cut := cut + STRETCH_BYTES) < cuts[long + 1]:
+                    cut -= np.argmax(part[cut : cut - 4 : -1] >> 6 != 2)
+                    is_cut[cut] = True
+            yield (cuts := start + np.flatnonzero(is_cut))
+            start = cuts[-1]
+
+    def _draw(self, part: np.ndarray, cuts: np.ndarray, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and IDs of the pieces drawn for the stretches between `cuts`. Equal ones share a forward pass."""
+        stretches = texts_of(part, cuts - cuts[0]).dictionary_encode()
+        lattice, lengths = _Lattice(self, *bytes_of(stretches.dictionary)), np.diff(bytes_of(self.spellings)[1])
         node, position = lattice.last_nodes[stretches.indices.to_numpy()], cuts[1:]
-        stream = np.repeat(seeds - bounds[:-1] * GOLDEN, np.diff(np.searchsorted(cuts, bounds)))
-        drawn = np.full(len(text), -1, np.int32)
+        drawn = np.full(len(part), -1, np.int32)
         while len(node):
             edge = lattice.draw(node, scramble(stream + position * GOLDEN) * 2.0**-64 + 0.5)
             piece, node = lattice.piece[edge], lattice.source[edge]
             position = position - lengths[piece]
-            drawn[position] = piece
+            drawn[position - cuts[0]] = piece
             going = np.flatnonzero(node >= len(lattice.last_nodes))
             node, position, stream = node[going], position[going], stream[going]
         starts = np.flatnonzero(drawn >= 0)
-        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), drawn[starts])
-
-    def spell(self, piece_ids: pa.ListArray) -> pa.Array:
-        """The bytes that lists of piece IDs stand for. Control pieces and nulls stand for nothing."""
-        text, piece_bounds = bytes_of(self.spellings.take(piece_ids.flatten()).fill_null(b""))
-        bounds = piece_bounds[bounds_of(piece_ids.value_lengths().fill_null(0).to_numpy())]
-        added = self.leading_space & (np.diff(bounds) > 0) & (np.pad(text, (0, 1))[bounds[:-1]] == ord(" "))
-        return texts_of(np.delete(text, bounds[:-1][added]), bounds - bounds_of(added))
+        return starts + cuts[0], drawn[starts]
 
 
 def _spelling(processor: SentencePieceProcessor, piece: int) -> bytes:

@@ -23,7 +23,8 @@ def encode_pieces(
 
     A row's random numbers come from `seed`, its `key` and the byte position, so retries, reruns and any partitioning
     give the same pieces, as do rows with the same key (or a null one) and text. Change `seed` for each epoch. The
-    larger `alpha`, the more often the likeliest segmentation is drawn. A null or empty text has no pieces.
+    larger `alpha`, the more often the likeliest segmentation is drawn. A null or empty text has no pieces. A long one
+    is worked through in slices, so that it takes little more memory than its piece IDs do.
     """
     shared = _broadcast_pieces(docs, model_path, alpha)
 

@@ -1,4 +1,7 @@
+import base64
 import math
+import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -6,7 +9,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from ledgerfold.llm import queries
+from ledgerfold.llm import lattice, queries
 from ledgerfold.llm.lattice import Pieces
 from ledgerfold.llm.piece_encoding import decode_pieces, encode_pieces
 from ledgerfold.llm.tokenizer_files import read_tokenizer_file, tokenizer_path
@@ -61,6 +64,25 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(model_path, alpha
         assert abs(drawn[way] - expected) < 5 * math.sqrt(expected) + 3
 
 
+def test_slices_change_no_piece(model_path, monkeypatch):
+    pieces = Pieces.parse(read_tokenizer_file(model_path), 0.3)
+    texts = pa.array(["", prose("long", 30_000), "a" * 50_001, "é█" * 9000 + "█" * 9000, ""]).cast(pa.binary())
+    whole = pieces.sample(texts, np.arange(5))
+    monkeypatch.setattr(lattice, "SLICE_BYTES", 2 * lattice.STRETCH_BYTES + 1)
+    assert pieces.sample(texts, np.arange(5)) == whole and pieces.spell(whole) == texts
+
+
+def test_a_text_of_thirty_megabytes_needs_a_few_hundred(model_path):
+    pieces = Pieces.parse(read_tokenizer_file(model_path))
+    texts = pa.array([base64.b64encode(random.Random(1).randbytes(22_500_000))])
+    tracemalloc.start()
+    try:
+        assert pieces.spell(pieces.sample(texts, np.arange(1))) == texts
+        assert tracemalloc.get_traced_memory()[1] < 500e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_null_lists_control_pieces_and_stray_bytes_decode(spark, model_path):
     rows = [(1, None), (2, [1, None, 264, 2]), (3, [3 + 0xE9])]
     decoded = decode_pieces(table(spark, rows, "doc_id long, piece_ids array<int>"), model_path)
