@@ -39,7 +39,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: `doc_id`, `source`, its `size` in words, `source_size`, the source's `target`, and its `copies`.
 
     A null source is a source of its own. A text without words has size 0 and is drawn like any other, unless its whole
-    source has none. Repeated rows are drawn separately. Reruns agree, however the input is partitioned.
+    source has none. Repeated rows are drawn separately. Reruns agree, however the input is partitioned. A text is split
+    into words by one task, which takes some ten times its bytes.
     """
     sizes = docs.select(
         "doc_id",
@@ -78,7 +79,9 @@ def _repeated(rows: DataFrame, times: Column, step: int = 1 << 16) -> DataFrame:
 
 
 def _content_key() -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct("*"))))
+    """JSON keeps fields apart but rounds times and mends broken text. A cast to text does the opposite."""
+    row = F.struct("*")
+    return F.unhex(F.md5(F.concat(F.to_json(row), F.hex(F.xxhash64(row.cast("string"))))))
 
 
 def _whole_copies(parts: Column) -> Column:

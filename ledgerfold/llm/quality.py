@@ -78,7 +78,8 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules =
 
     The measures are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier one)
     and `n_repeat_words` (words within a five-word window that occurs twice or more). A null or blank text has zeros
-    throughout and fails as too short. Each row is judged on its own text, whatever its ID.
+    throughout and fails as too short. Each row is judged on its own text, whatever its ID. A long text is judged whole
+    by one task, which takes some thirty times its bytes.
     """
     return _judged(docs, F.col("doc_id"), model, rules).withColumnRenamed("carried", "doc_id")
 

@@ -58,7 +58,8 @@ def write_warc(
 
     Of equal payloads of at least `MIN_REVISIT_BYTES`, that of the smallest ID, null last, is a response and the others,
     repeated rows too, revisit it. Null HTML is an empty payload, a null URL is `about:blank`, and a null ID is left
-    out. Files get names of their own, so none that exists is touched, and appear only when complete.
+    out. Files get names of their own, so none that exists is touched, and appear only when complete. A long page
+    is one record, which a task holds in a few copies at once.
     """
     spark = pages.sparkSession
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("hash", F.xxhash64("payload"))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm import queries
-from ledgerfold.llm.mixing import Mix, mix_documents, plan_mix
+from ledgerfold.llm.mixing import PARTS, Mix, mix_documents, plan_mix
 from ledgerfold.llm.tables import with_running_total
 from tests.llm.corpora import sample_rows, table, words
 from tests.support import assert_same_rows, tuples
@@ -53,6 +53,20 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(spar
     assert Counter((n, len(words(text)), source) for n, text, source in tuples(mixed, *docs.columns[:3])) == planned
 
 
+def test_copies_are_those_of_a_plain_prefix_sum(spark):
+    # With sizes that all differ, the documents stand in the order of their IDs. The last is six megabytes long.
+    rows = [(n, "w " * size, "web") for n, size in enumerate([*range(1, 200), 3_000_004])]
+    offset = spark.range(1).select(F.pmod(F.xxhash64(F.lit(5), F.lit("0web")), F.lit(PARTS))).first()[0]
+    crossed = [(offset + n * 11 * PARTS // 8) // PARTS for n in range(len(rows) + 1)]
+    plan = plan_mix(table(spark, rows, SOURCED), Mix([1], budget=11 / 8, max_epochs=2, seed=5))
+    assert sorted(tuples(plan, "doc_id", "copies")) == [(n, crossed[n + 1] - crossed[n]) for n in range(len(rows))]
+
+
+def test_rows_that_differ_by_a_microsecond_stay_apart(spark):
+    docs = spark.range(2).selectExpr("7L AS doc_id", "'same' AS text", "'web' AS source", "timestamp_micros(id) AS at")
+    assert_same_rows(mix_documents(docs, Mix([1])), docs)
+
+
 def test_running_totals_spread_a_large_group(spark):
     rows = spark.range(9000).selectExpr("IF(id % 4 = 0, id % 50, 0) AS group", "id", "id % 7 AS value")
     found = with_running_total(rows, ["group"], ["id"], "value", "total")

@@ -26,7 +26,7 @@ def measures(doc_id: int | None, text: str | None) -> tuple:
 
 def test_measures_of_odd_rows_without_any_trusted_text(spark):
     jumbles = ["".join(random.Random(n).choices(["a ", "b ", "\n", "\r\n", "#<", " ", "😀"], k=n)) for n in range(200)]
-    rows = [*enumerate([*jumbles, "x " * 100_000, prose("long", 50_000) * 2]), *odd_rows()]
+    rows = [*enumerate([*jumbles, "x " * 100_000, prose("long", 250_000) * 2]), *odd_rows()]
     docs = table(spark, rows)
     judged = judge_quality(docs, LikelihoodRatio.fit(docs, docs.limit(0)))
     assert Counter(tuples(judged, *MEASURES)) == Counter(measures(*row) for row in rows)
@@ -45,6 +45,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     judged = judge_quality(docs, LikelihoodRatio.fit(docs, docs.where("doc_id < 10")))
     wanted = {n: sum(map(log_ratio, own)) / len(own) for n, own in enumerate(grams)}
     assert dict(tuples(judged, "doc_id", "score")) == pytest.approx(wanted, abs=1e-4)
+    kept = {n: wanted[n] >= -0.2 and not measures(n, text)[-1] for n, text in enumerate(texts)}
+    assert dict(tuples(judged, "doc_id", "kept")) == kept and len(set(kept.values())) == 2
 
 
 def test_held_out_sound_documents_stay_and_poor_ones_go(spark, sample_dir):
