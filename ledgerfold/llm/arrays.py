@@ -4,8 +4,7 @@ from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
@@ -95,8 +94,8 @@ def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def places_in(table: Sequence[int], wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key first stands in a table of keys; -1 if nowhere."""
-    return pc.index_in(pa.array(wanted), pa.array(table, pa.int64())).fill_null(-1).to_numpy()
+    """Where each wanted key stands in a table of distinct keys; -1 if nowhere."""
+    return pd.Index(table, np.int64).get_indexer(wanted)
 
 
 def summed(portions: Iterable[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:

@@ -12,20 +12,19 @@ sums. Blocks of documents ask the shards about the n-grams that they have.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm import shards
-from ledgerfold.llm.arrays import GOLDEN, bounds_of, opens_run, places_in, scaled, scramble, summed
+from ledgerfold.llm.arrays import bounds_of, opens_run, owners, places_in, scaled, scramble, summed
 from ledgerfold.llm.numbered_corpus import Corpus, Vocabulary
-from ledgerfold.llm.shards import Outbox, Records, Shards, by_shard, each_shard, in_waves, messages, shard_row
+from ledgerfold.llm.shards import Outbox, Records, Shards, Types, by_shard, each_shard, in_waves, messages, records_of
 from ledgerfold.llm.tables import stored
 from ledgerfold.workspace import qualified
 
@@ -78,19 +77,26 @@ class Order:
         discounts = np.pad(np.where((taken > 0) & (taken < count), taken, FALLBACK_DISCOUNT), 1)
         return counts - discounts[np.minimum(counts, RELIABLE + 1)]
 
-    def look_up(self, asked: DataFrame, **types: str) -> DataFrame:
-        """Replies to rows of an `outbox`, with those of `seen`, `count` and `value` that `types` names.
+    @property
+    def word_types(self) -> Types:
+        return {f"w{at}": self.counts.types["w0"] for at in range(self.n)}
+
+    def look_up(self, askers: DataFrame, outbox_of: Callable[[int], Outbox], wanted: Types) -> DataFrame:
+        """Replies to the outbox of each asking `shard`, with those of `seen`, `count` and `value` that are wanted.
 
         The value is the log10 of an n-gram's probability if it was seen, else that of its context's weight.
         """
 
+        def ask(asker: int) -> pa.RecordBatch:
+            return outbox_of(asker).rows(asker, self.word_types)
+
         def answer(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
             own = _Shard(self, shard)
-            totals, weights = own.sums(own.counts), np.append(self.weights.read(shard, "weight")["weight"], 0)
+            totals, weights = own.totals(), np.append(self.weights.read(shard, "weight")["weight"], np.float32(0))
             for column, whole in ((totals, self.split_totals), (weights, self.split_weights)):
                 column[own.split_contexts] = np.array(whole)[own.split_places]
-            for portion in portions:
-                words = _words(shards.records_of(portion), self.n)
+            for asked in portions:
+                words = list(records_of(asked, self.word_types).values())
                 contexts, grams = _hashes(words)
                 rows = places_in(own.grams, grams)
                 is_seen = (rows >= 0) & (words[-1] != _NO_WORD)
@@ -98,28 +104,30 @@ class Order:
                 counts[is_seen] = found = own.counts[rows]
                 values[is_seen] = np.log10(self.discounted(found) / (totals[own.context_of[rows]] + RESERVE))
                 values[~is_seen] = weights[places_in(own.contexts, contexts[~is_seen])]
-                answers = {"seen": is_seen, "count": counts, "value": values}
-                yield shards.reply(portion, {name: shards.typed(answers[name], kind) for name, kind in types.items()})
+                yield shards.reply(asked, {"seen": is_seen, "count": counts, "value": values}, wanted)
 
-        return by_shard(asked, answer, messages(**types))
+        return by_shard(each_shard(askers, ask, messages(self.word_types)), answer, messages(wanted))
 
 
 class _Shard:
     """One shard of an order's counts. It is sorted, so that each context's n-grams are adjacent."""
 
     def __init__(self, order: Order, shard: int) -> None:
-        table = order.counts.read(shard)
-        self.words, self.counts = _words(table, order.n), table["count"]
+        *self.words, self.counts = order.counts.read(shard, *order.word_types, "count").values()
         contexts, self.grams = _hashes(self.words)
         opens = opens_run(contexts)
-        self._starts, self.context_of = np.flatnonzero(opens), np.cumsum(opens) - 1
+        self._starts, self.context_of = np.flatnonzero(opens), np.cumsum(opens, dtype=np.int32) - 1
         self.contexts = contexts[self._starts]
         places = places_in(order.split, self.contexts)
-        self.split_contexts, self.split_places = np.flatnonzero(places >= 0), places[places >= 0]
+        self.split_contexts = np.flatnonzero(places >= 0)
+        self.split_places = places[self.split_contexts]
+
+    def totals(self) -> np.ndarray:
+        return np.diff(bounds_of(self.counts)[np.append(self._starts, len(self.counts))])
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        """From a value for each n-gram to one for each context."""
-        return np.add.reduceat(values, self._starts)
+        """From a value for each n-gram to one for each context, without those that were cut off."""
+        return np.bincount(self.context_of, values * (self.words[-1] != _NO_WORD))
 
 
 @dataclass(frozen=True)
@@ -139,10 +147,10 @@ class KatzModel:
         """
         if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("min_counts must start at 1 and never fall")
-        orders = []
-        for n, min_count in enumerate(min_counts, 1):
-            orders.append(_weighted(_counted(corpus, n, min_count), orders[-1] if orders else None, corpus))
-        unigrams = orders[0].counts.table(corpus.numbers.sparkSession).select(F.explode("count").alias("count"))
+        spark, orders = corpus.numbers.sparkSession, []
+        for n, (split, min_count) in enumerate(zip(_frequent_contexts(corpus, len(min_counts)), min_counts), 1):
+            orders.append(_weighted(spark, _counted(corpus, n, split, min_count), orders[-1] if orders else None))
+        unigrams = orders[0].counts.table(spark).select(F.explode("count").alias("count"))
         return cls(corpus.vocabulary, orders, unigrams.agg(F.sum("count")).first()[0] or 0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -169,43 +177,55 @@ class KatzModel:
         """
         if corpus.vocabulary != self.vocabulary:
             raise ValueError("The corpus must be numbered with the model's vocabulary")
-        blocks, waves = corpus.blocks, []
-        for numbers in in_waves(corpus.numbers, len(self.orders) + 1):
-            replies = []
-            for order in self.orders:
-                asked = each_shard(numbers, partial(_ask, order, blocks), messages(**_word_types(corpus, order.n)))
-                wanted = {"seen": "boolean", "value": "float"} | ({"count": "long"} if order.n == 1 else {})
-                replies.append(order.look_up(asked, **wanted).withColumn("n", F.lit(order.n)))
-            gathered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), replies)
-            waves.append(stored(by_shard(gathered, partial(self._score_block, blocks), _SCORES), "scores"))
-        return reduce(DataFrame.union, waves).withColumn("train_tokens", F.lit(self.train_tokens).cast("long"))
-
-    def _score_block(self, blocks: Shards, number: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        block, replies = blocks.read(number), pa.concat_tables(portions)
-        size, entries = len(block["tokens"]), {}
-        for order in self.orders:
-            ends = _ends_gram(block, order.n)
-            found = order.outbox(_grams(block, order.n, ends)).answers(replies.filter(pc.equal(replies["n"], order.n)))
-            for name, column in found.items():
-                entries[name, order.n] = np.zeros(size, column.dtype)
-                entries[name, order.n][ends] = column
-
-        def log_probability(places: np.ndarray, n: int) -> np.ndarray:
-            """Of the tokens at these places, given up to n - 1 before each. Unknown words get what the others leave."""
-            result, unseen = entries["value", n][places].astype(float), ~entries["seen", n][places]
-            if n > 1:
-                result[unseen] += log_probability(places[unseen], n - 1)
-            return result
-
-        counts = entries["count", 1]
-        per_token = {
-            "n_known": (counts > 0).astype(np.int64),
-            "base_score": np.log10((counts + 1) / (self.train_tokens + sum(self.orders[0].spectrum) + 1)),
-            "score": log_probability(np.arange(size), len(self.orders)),
-        }
-        sums = {name: np.add.reduceat(values, bounds_of(block["lengths"])[:-1]) for name, values in per_token.items()}
-        doc_ids = pa.array(block["doc_id"], mask=~block["has_id"])
-        yield pa.record_batch({"doc_id": doc_ids, "trains": block["trains"], "n_tokens": block["lengths"], **sums})
+        scores = stored(self._scores_from(len(self.orders), corpus, None), "scores")
+        return scores.withColumn("train_tokens", F.lit(self.train_tokens).cast("long"))
+
+    def _scores_from(self, n: int, corpus: Corpus, progress: Shards | None) -> DataFrame:
+        """Katz's recursion. Each `open` token adds the value of its n-gram, and stays open if that is unseen."""
+        if n == 1:
+            return self._final_scores(corpus, progress)
+        order, blocks, wanted = self.orders[n - 1], corpus.blocks, {"seen": "boolean", "value": "float"}
+        further = Shards.new(corpus.numbers.sparkSession, "open-tokens", "open", open="boolean", score="double")
+
+        def asking(number: int) -> tuple[Records, np.ndarray, Outbox]:
+            block = _read_block(blocks, number, progress)
+            ends = np.flatnonzero(_ends_gram(block, n) & block["open"])
+            # One n-gram more, so that even a block with nothing to ask gets a reply and goes on.
+            return block, ends, order.outbox(_grams(block, n, np.append(ends, 0)))
+
+        def advance(number: int, replies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+            block, ends, outbox = asking(number)
+            found, is_open = outbox.answers(replies, wanted), block["open"].copy()
+            is_open[ends] = ~found["seen"][:-1]
+            yield further.row(number, {"open": is_open, "score": _score_with(block, ends, found["value"][:-1])})
+
+        for numbers in in_waves(corpus.numbers, n):
+            replies = order.look_up(numbers, lambda number: asking(number)[-1], wanted)
+            further.add(by_shard(replies, advance, further.schema))
+        return self._scores_from(n - 1, corpus, further)
+
+    def _final_scores(self, corpus: Corpus, progress: Shards | None) -> DataFrame:
+        """The unigrams end the recursion: unknown words get what discounting has taken from the known ones."""
+        order, blocks, wanted = self.orders[0], corpus.blocks, {"count": "long", "value": "float"}
+        smoothed_total = self.train_tokens + sum(order.spectrum) + 1
+
+        def finish(number: int, replies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+            block = _read_block(blocks, number, progress)
+            counts, values = order.outbox([block["words"]]).answers(replies, wanted).values()
+            codes, ends, starts = block["codes"], np.flatnonzero(block["open"]), bounds_of(block["lengths"])[:-1]
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(block["doc_id"], mask=~block["has_id"]),
+                    "trains": block["trains"],
+                    "n_tokens": block["lengths"].astype(np.int64),
+                    "n_known": np.add.reduceat((counts > 0).take(codes), starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(np.log10((counts + 1) / smoothed_total).take(codes), starts),
+                    "score": _score_with(block, ends, values[codes[ends]]),
+                }
+            )
+
+        replies = order.look_up(corpus.numbers, lambda it: order.outbox([blocks.read(it, "words")["words"]]), wanted)
+        return by_shard(replies, finish, _SCORES)
 
     def _tables(self) -> list[Shards]:
         return [self.vocabulary.words, *(table for order in self.orders for table in (order.counts, order.weights))]
@@ -218,22 +238,24 @@ class KatzModel:
         return replace(self, vocabulary=moved(self.vocabulary, "", "words"), orders=orders)
 
 
-def _word_types(corpus: Corpus, n: int) -> dict[str, str]:
-    return {f"w{at}": corpus.vocabulary.number_type for at in range(n)}
+def _hashes(words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of contexts and of whole n-grams, by which they are dealt to shards and found within them."""
+    contexts, factors = np.zeros(len(words[0]), np.int64), scramble(np.arange(len(words)) + 1) | 1
+    for column, factor in zip(words[:-1], factors):
+        contexts += column * factor
+    return contexts, words[-1] * factors[-1] + contexts
 
 
-def _words(grams: Records, n: int) -> list[np.ndarray]:
-    return [grams[f"w{at}"] for at in range(n)]
+def _read_block(blocks: Shards, number: int, progress: Shards | None) -> Records:
+    """A block with its documents' `score` so far and its `open` tokens, which at first are all."""
+    block = blocks.read(number)
+    return block | (progress.read(number) if progress else {"open": np.ones(len(block["codes"]), bool), "score": 0.0})
 
 
-def _hashes(words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of contexts and of whole n-grams, by which they are dealt to shards and found within them."""
-    contexts = np.zeros(len(words[0]), np.int64)
-    for column in words[:-1]:
-        contexts += column
-        contexts *= GOLDEN
-    contexts = scramble(contexts)
-    return contexts, (contexts + words[-1]) * GOLDEN
+def _score_with(block: Records, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each document's score so far plus the values of its tokens among `ends`."""
+    documents = owners(np.diff(np.searchsorted(ends, bounds_of(block["lengths"]))))
+    return block["score"] + np.bincount(documents, values, len(block["lengths"]))
 
 
 def _ends_gram(block: Records, n: int, training: bool = False) -> np.ndarray:
@@ -247,12 +269,8 @@ def _ends_gram(block: Records, n: int, training: bool = False) -> np.ndarray:
 
 def _grams(block: Records, n: int, ends: np.ndarray) -> list[np.ndarray]:
     """The n-grams that end at the chosen tokens. Rolling puts the block's last end before its first word."""
-    return [np.roll(block["tokens"], back)[ends] for back in reversed(range(n))]
-
-
-def _ask(order: Order, blocks: Shards, number: int) -> pa.RecordBatch:
-    block = blocks.read(number)
-    return order.outbox(_grams(block, order.n, _ends_gram(block, order.n))).rows(number)
+    tokens = block["words"].take(block["codes"])
+    return [np.roll(tokens, back)[ends] for back in reversed(range(n))]
 
 
 def _waves_for(n: int) -> int:
@@ -260,43 +278,48 @@ def _waves_for(n: int) -> int:
     return max(n - 1, 1)
 
 
-def _frequent_contexts(corpus: Corpus, n: int) -> list[int]:
-    """By a sample, the contexts that would take more than an eighth of a shard."""
+def _frequent_contexts(corpus: Corpus, top: int) -> list[list[int]]:
+    """For each order, the contexts that by a sample would take more than an eighth of a shard."""
     blocks, share = corpus.blocks, SPLIT_SIGHTINGS / max(shards.SHARD_RECORDS / 8, corpus.n_tokens / MAX_SPLIT_CONTEXTS)
 
     def sample(number: int) -> pa.RecordBatch:
         block, chance = blocks.read(number), np.random.default_rng(number)
-        ends = chance.integers(len(block["tokens"]), size=chance.poisson(share * len(block["tokens"])))
-        return pa.record_batch({"context": _hashes(_grams(block, n, ends))[0]})
+        ends = chance.integers(len(block["codes"]), size=chance.poisson(share * len(block["codes"])))
+        words = _grams(block, top, ends)
+        contexts = [_hashes(words[-n:])[0] for n in range(1, top + 1)]
+        return pa.record_batch({"length": np.repeat(range(top), len(ends)), "context": np.concatenate(contexts)})
 
-    seen = each_shard(corpus.numbers, sample, "context long").groupBy("context").count()
-    frequent = seen.where(F.col("count") >= SPLIT_SIGHTINGS).orderBy(F.desc("count"), "context")
-    return frequent.limit(MAX_SPLIT_CONTEXTS).toArrow()["context"].to_pylist()
+    seen = each_shard(corpus.numbers, sample, "length long, context long").groupBy("length", "context").count()
+    frequent = seen.where(F.col("count") >= SPLIT_SIGHTINGS).orderBy(F.desc("count"), "length", "context")
+    found = frequent.limit(top * MAX_SPLIT_CONTEXTS).collect()
+    return [[row.context for row in found if row.length == length] for length in range(top)]
 
 
-def _counted(corpus: Corpus, n: int, min_count: int) -> Order:
-    spark, blocks, types = corpus.numbers.sparkSession, corpus.blocks, _word_types(corpus, n) | {"count": "long"}
+def _counted(corpus: Corpus, n: int, split: list[int], min_count: int) -> Order:
+    spark, blocks = corpus.numbers.sparkSession, corpus.blocks
+    sent = {f"w{at}": corpus.vocabulary.number_type for at in range(n)} | {"count": "int"}
     order = Order(
         n,
         shards.shards_for(spark, corpus.n_tokens) if n > 1 else corpus.vocabulary.n_shards,
-        _frequent_contexts(corpus, n),
-        Shards.new(spark, f"{n}-gram-counts", **types, spectrum="long"),
+        split,
+        Shards.new(spark, f"{n}-gram-counts", **sent | {"count": "long", "spectrum": "long"}),
         Shards.new(spark, f"{n}-gram-weights", weight="float", split="int", **_SUMS),
     )
 
     def send(wave: int, number: int) -> pa.RecordBatch:
         block = blocks.read(number)
         outbox = order.outbox(_grams(block, n, _ends_gram(block, n, training=True)), wave, _waves_for(n))
-        return outbox.rows(number, count=outbox.copies.astype(np.int32))
+        return outbox.rows(number, sent, count=outbox.copies())
 
     def add_up(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        grams = summed(map(shards.records_of, portions))
+        grams = summed(records_of(portion, sent) for portion in portions)
         spectrum = np.bincount(np.minimum(grams["count"], RELIABLE + 2), minlength=RELIABLE + 3)
-        yield shard_row(shard, (_cut_off(grams, order, min_count) if min_count > 1 else grams) | {"spectrum": spectrum})
+        kept = _cut_off(grams, order, min_count) if min_count > 1 else grams
+        yield order.counts.row(shard, kept | {"spectrum": spectrum})
 
     for wave in range(_waves_for(n)):
-        sent = each_shard(corpus.numbers, partial(send, wave), messages(**types | {"count": "int"}))
-        order.counts.add(by_shard(sent, add_up, order.counts.schema))
+        partial_counts = each_shard(corpus.numbers, partial(send, wave), messages(sent))
+        order.counts.add(by_shard(partial_counts, add_up, order.counts.schema))
     spectrum = order.counts.table(spark).agg(*(F.sum(F.col("spectrum")[count]) for count in range(RELIABLE + 3)))
     return replace(order, spectrum=[grams or 0 for grams in spectrum.first()])
 
@@ -305,8 +328,8 @@ def _cut_off(grams: Records, order: Order, min_count: int) -> Records:
     """Pool each context's rare n-grams under `_NO_WORD`. A context with no others weighs 1, and needs no row."""
     last = f"w{order.n - 1}"
     grams = summed([grams | {last: np.where(grams["count"] < min_count, _NO_WORD, grams[last])}])
-    contexts, _ = _hashes(_words(grams, order.n))
-    needed = places_in(np.append(contexts[grams[last] != _NO_WORD], np.array(order.split, np.int64)), contexts) >= 0
+    contexts, _ = _hashes([grams[name] for name in order.word_types])
+    needed = np.isin(contexts, contexts[grams[last] != _NO_WORD]) | (places_in(order.split, contexts) >= 0)
     return {name: column[needed] for name, column in grams.items()}
 
 
@@ -314,26 +337,23 @@ def _log_weights(total: np.ndarray, seen: np.ndarray, lower: np.ndarray) -> np.n
     return np.log10((1 - seen / (total + RESERVE)) / (1 - lower)).astype(np.float32)
 
 
-def _weighted(order: Order, shorter: Order | None, corpus: Corpus) -> Order:
+def _weighted(spark: SparkSession, order: Order, shorter: Order | None) -> Order:
     """Fill in the weights. For the sums over the shorter context, each shard asks the `shorter` order."""
-    spark = corpus.numbers.sparkSession
+    wanted = {"value": "double"}
 
-    def ask(shard: int) -> pa.RecordBatch:
-        suffixes = order.counts.read(shard, *(names := [f"w{at}" for at in range(1, order.n)]))
-        return shorter.outbox([suffixes[name] for name in names]).rows(shard)
+    def suffixes(shard: int) -> Outbox:
+        return shorter.outbox(list(order.counts.read(shard, *list(order.word_types)[1:]).values()))
 
-    def weigh(shard: int, replies: Iterator[pa.Table] | None = None) -> pa.RecordBatch:
+    def weigh(shard: int, replies: Iterable[pa.Table] = ()) -> pa.RecordBatch:
         own = _Shard(order, shard)
-        lower = 10 ** shorter.outbox(own.words[1:]).answers(pa.concat_tables(replies))["value"] if shorter else 0.0
-        is_kept = own.words[-1] != _NO_WORD
-        sums = [own.sums(values) for values in (own.counts, order.discounted(own.counts) * is_kept, lower * is_kept)]
+        lower = 10 ** shorter.outbox(own.words[1:]).answers(replies, wanted)["value"] if shorter else 0.0
+        sums = own.totals(), own.sums(order.discounted(own.counts)), own.sums(lower)
         shares = {name: values[own.split_contexts] for name, values in zip(_SUMS, sums)}
-        return shard_row(shard, {"weight": _log_weights(*sums), "split": own.split_places} | shares)
+        return order.weights.row(shard, {"weight": _log_weights(*sums), "split": own.split_places} | shares)
 
     for numbers in in_waves(spark.range(order.n_shards).toDF("shard"), _waves_for(order.n)):
         if shorter:
-            asked = each_shard(numbers, ask, messages(**_word_types(corpus, shorter.n)))
-            replies = shorter.look_up(asked, value="double")
+            replies = shorter.look_up(numbers, suffixes, wanted)
             order.weights.add(by_shard(replies, lambda *given: [weigh(*given)], order.weights.schema))
         else:
             order.weights.add(each_shard(numbers, weigh, order.weights.schema))

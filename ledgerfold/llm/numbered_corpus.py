@@ -1,19 +1,20 @@
 """Documents as blocks of word numbers, the form in which a language model counts and scores them."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import shards
 from ledgerfold.llm.arrays import places_in, scaled, summed, word_hashes
 from ledgerfold.llm.batches import blocks_of, bytes_of
 from ledgerfold.llm.expressions import utf8
-from ledgerfold.llm.shards import Outbox, Shards, by_shard, each_shard, messages, records_of, reply, shard_row
+from ledgerfold.llm.shards import Outbox, Shards, by_shard, each_shard, messages, records_of, reply, shards_for
 from ledgerfold.llm.tables import discard, stored
 
 BLOCK_BYTES = 8 << 20
@@ -22,7 +23,7 @@ END = 0
 
 # More blocks than a task can have, and prime, so that the first blocks of all tasks fall into different waves.
 _BLOCKS_PER_TASK = 1_000_003
-_DOCUMENTS = {"doc_id": "long", "has_id": "boolean", "trains": "boolean", "lengths": "long"}
+_BLOCK = {"doc_id": "long", "has_id": "boolean", "trains": "boolean", "lengths": "int", "codes": "int", "words": "long"}
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,11 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored `blocks` with the `tokens` of whole documents and their `lengths`, and a table of the blocks' `numbers`.
+    """Stored `blocks` of whole documents, and a table of the blocks' `numbers`.
 
-    Tokens are the words of a text, with A to Z lower-cased, and one end. So a null or blank text has one token. A text
-    stays in one block, whose task takes some thirty times its bytes.
+    Tokens are the words of a text, with A to Z lower-cased, and one end. So a null or blank text has one token. A block
+    has the `lengths` of its documents, and their tokens as `codes` that point to the numbers of its distinct `words`. A
+    text stays in one block, whose task takes some twenty times its bytes.
     """
 
     blocks: Shards
@@ -55,60 +57,58 @@ class Corpus:
         """A model learns from the rows where `trains` is true. To be scored by another's model, give its vocabulary."""
         spark, trains = docs.sparkSession, F.coalesce(F.lit(trains), F.lit(False)).alias("trains")
         texts = docs.select(F.col("doc_id").cast("long"), trains, utf8("text").alias("text"))
-        spelled = Shards.new(spark, "word-blocks", **_DOCUMENTS, tokens="int", word="long", sizes="long")
-        spelled.add(texts.mapInArrow(_tokenized, spelled.schema))
-        numbers = stored(spelled.table(spark).select("shard", "sizes"), "block-numbers")
+        hashed = Shards.new(spark, "hashed-blocks", "codes", "words", **_BLOCK, sizes="long")
+        hashed.add(texts.mapInArrow(partial(_tokenized, hashed), hashed.schema))
+        numbers = stored(hashed.table(spark).select("shard", "sizes").hint("rebalance"), "block-numbers")
         n_tokens, n_words = (size or 0 for size in numbers.agg(*(F.sum(F.col("sizes")[n]) for n in (0, 1))).first())
-        vocabulary = vocabulary or _vocabulary(spelled, numbers, n_words)
+        vocabulary = vocabulary or _vocabulary(hashed, numbers, n_words)
+        blocks = Shards.new(spark, "numbered-blocks", "codes", "words", **_BLOCK | {"words": vocabulary.number_type})
+        question, number = {"word": "long"}, {"words": vocabulary.number_type}
 
         def ask(block: int) -> pa.RecordBatch:
-            return vocabulary.outbox(spelled.read(block, "word")["word"]).rows(block)
+            return vocabulary.outbox(hashed.read(block, "words")["words"]).rows(block, question)
 
         def answer(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
             known = vocabulary.words.read(shard)
             for asked in portions:
-                places = places_in(known["word"], records_of(asked)["word"])
-                yield reply(asked, {"number": np.append(known["number"], 0)[places]})
+                places = places_in(known["word"], records_of(asked, question)["word"])
+                yield reply(asked, {"words": np.append(known["number"], 0)[places]}, number)
 
         def renumber(block: int, replies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-            own = spelled.read(block)
-            found = vocabulary.outbox(own["word"]).answers(pa.concat_tables(replies))["number"]
-            tokens = shards.typed(found, vocabulary.number_type)[own["tokens"]]
-            yield shard_row(block, {name: own[name] for name in _DOCUMENTS} | {"tokens": tokens})
+            own = hashed.read(block)
+            yield blocks.row(block, own | vocabulary.outbox(own["words"]).answers(replies, number))
 
-        blocks = Shards.new(spark, "numbered-blocks", **_DOCUMENTS, tokens=vocabulary.number_type)
-        replies = by_shard(each_shard(numbers, ask, messages(word="long")), answer, messages(number="long"))
+        replies = by_shard(each_shard(numbers, ask, messages(question)), answer, messages(number))
         blocks.add(by_shard(replies, renumber, blocks.schema))
-        discard(spelled.folder)
+        discard(hashed.folder)
         return cls(blocks, numbers, vocabulary, n_tokens)
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenized(hashed: Shards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for block, texts in enumerate(blocks_of(batches, BLOCK_BYTES), first_block):
         hashes, n_words = word_hashes(*bytes_of(texts["text"]))
-        coded = pa.array(np.insert(hashes, np.cumsum(n_words), END)).dictionary_encode()
-        documents = texts["doc_id"].fill_null(0), texts["doc_id"].is_valid(), texts["trains"], n_words + 1
-        spelled = {"tokens": coded.indices, "word": coded.dictionary, "sizes": [len(coded), len(coded.dictionary)]}
-        yield shard_row(block, dict(zip(_DOCUMENTS, documents)) | spelled)
+        codes, words = pd.factorize(np.insert(hashes, np.cumsum(n_words), END))
+        vectors = texts["doc_id"].fill_null(0), texts["doc_id"].is_valid(), texts["trains"], n_words + 1, codes, words
+        yield hashed.row(block, dict(zip(_BLOCK, vectors)) | {"sizes": [len(codes), len(words)]})
 
 
-def _vocabulary(spelled: Shards, numbers: DataFrame, n_words: int) -> Vocabulary:
+def _vocabulary(hashed: Shards, numbers: DataFrame, n_words: int) -> Vocabulary:
     """Each shard ranks its own words by frequency, and the ranks of all shards are interleaved."""
-    spark = numbers.sparkSession
+    spark, counts = numbers.sparkSession, {"word": "long", "count": "int"}
     words = Shards.new(spark, "vocabulary", word="long", number="long")
-    unsized = Vocabulary(words, shards.shards_for(spark, n_words), "long")
+    wide = Vocabulary(words, shards_for(spark, n_words), "long")
 
     def send(block: int) -> pa.RecordBatch:
-        own = spelled.read(block, "word", "tokens")
-        outbox = unsized.outbox(own["word"])
-        return outbox.rows(block, count=np.bincount(own["tokens"])[outbox.sent])
+        own = hashed.read(block, "codes", "words")
+        outbox = wide.outbox(own["words"])
+        return outbox.rows(block, counts, count=np.bincount(own["codes"])[outbox.sent])
 
     def rank(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        counted = summed(map(records_of, portions))
+        counted = summed(records_of(portion, counts) for portion in portions)
         ranked = counted["word"][np.argsort(-counted["count"], kind="stable")]
-        yield shard_row(shard, {"word": ranked, "number": np.arange(len(ranked)) * unsized.n_shards + shard + 1})
+        yield words.row(shard, {"word": ranked, "number": np.arange(len(ranked)) * wide.n_shards + shard + 1})
 
-    words.add(by_shard(each_shard(numbers, send, messages(word="long", count="long")), rank, words.schema))
+    words.add(by_shard(each_shard(numbers, send, messages(counts)), rank, words.schema))
     largest = words.table(spark).agg(F.max(F.array_max("number"))).first()[0] or 0
-    return Vocabulary(words, unsized.n_shards, "int" if largest < 2**31 else "long")
+    return replace(wide, number_type="int") if largest < 2**31 else wide

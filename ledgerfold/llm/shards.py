@@ -1,34 +1,43 @@
-"""Partitioned tables of array columns, for work that handles a record per token.
+"""Partitioned tables and grouped shuffles for work that handles a record per token.
 
-As a row of its own, an n-gram costs twice the shuffle and ten times the work that it costs as an element of an array.
-So a table has one row per *shard* of bounded size, and a shuffle has one row for all that one shard sends to another.
-Spark groups these rows by shard, and the task that gets a group reads that shard's partition, which is thus never
-shuffled. The more shards there are, the shorter the arrays; at worst a record is an ordinary row again.
+As a row of its own, an n-gram costs many times what it costs as an element of a vector. So a table has one row of
+vectors per *shard* of bounded size, and a shuffle has one row for all that one shard sends to another. Spark groups
+these rows by shard, and the task that gets a group reads that shard's partition, which is thus never shuffled. The more
+shards there are, the shorter the vectors; at worst a record is an ordinary row again.
+
+A vector is an array column where people may want to read it. In passing it is *packed*: its plain bytes, which the JVM
+only copies.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import opens_run
+from ledgerfold.llm.arrays import bounds_of, opens_run
+from ledgerfold.llm.batches import bytes_of, texts_of
 from ledgerfold.llm.tables import TABLE_OPTIONS, step_settings
 from ledgerfold.workspace import file_system, new_folder
 
 Records = dict[str, np.ndarray]
+# The Spark type of each vector's elements.
+Types = dict[str, str]
 
 SHARD_RECORDS = 1 << 20
 PORTION_BYTES = 24 << 20
 
-_NUMPY_TYPES = {"boolean": bool, "int": np.int32, "long": np.int64, "float": np.float32, "double": np.float64}
+_NUMPY_TYPES = {"boolean": "?", "byte": "u1", "int": "<i4", "long": "<i8", "float": "<f4", "double": "<f8"}
+_OPTIONS = TABLE_OPTIONS | {
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
 
 
 def shards_for(spark: SparkSession, records: int) -> int:
@@ -36,69 +45,69 @@ def shards_for(spark: SparkSession, records: int) -> int:
     return max(-(-records // SHARD_RECORDS), spark.sparkContext.defaultParallelism)
 
 
-def _arrays(types: dict[str, str]) -> str:
-    return ", ".join(f"{name} array<{element}>" for name, element in types.items())
-
-
-def messages(**types: str) -> str:
-    """The schema of rows from a `sender` to a `shard`, with arrays of the given types."""
-    return f"shard long, sender long, {_arrays(types)}"
-
+def messages(types: Types) -> str:
+    """The schema of rows with so many `records` from a `sender` to a `shard`."""
+    return "shard long, sender long, records long" + "".join(f", {name} binary" for name in types)
 
-def typed(values: np.ndarray, spark_type: str) -> np.ndarray:
-    return values.astype(_NUMPY_TYPES[spark_type], copy=False)
 
+def records_of(rows: pa.Table, types: Types) -> Records:
+    """The vectors of some rows, end to end."""
 
-def _array_rows(records: Records, bounds: np.ndarray, **labels: np.ndarray | int) -> pa.RecordBatch:
-    """A row for each run of records between `bounds`, with its `labels` in front."""
-    offsets = pa.array(bounds, pa.int32())
-    columns = {name: pa.ListArray.from_arrays(offsets, column) for name, column in records.items()}
-    return pa.record_batch({name: np.full(len(bounds) - 1, label) for name, label in labels.items()} | columns)
+    def joined(column: pa.Array, kind: str) -> np.ndarray:
+        if pa.types.is_list(column.type):
+            return column.flatten().to_numpy(zero_copy_only=False)
+        return bytes_of(column)[0].view(_NUMPY_TYPES[kind])
 
+    return {name: joined(rows[name].combine_chunks(), types[name]) for name in rows.column_names if name in types}
 
-def shard_row(shard: int, records: Records) -> pa.RecordBatch:
-    """A shard as a row of a table. Its arrays may differ in length."""
-    columns = {name: pa.ListArray.from_arrays([0, len(column)], column) for name, column in records.items()}
-    return pa.record_batch({"shard": [shard]} | columns)
 
-
-def records_of(rows: pa.Table) -> Records:
-    """The arrays of some rows end to end, but for columns that they leave null."""
-    names = [field.name for field in rows.schema if pa.types.is_list(field.type) and not rows[field.name].null_count]
-    return {name: pc.list_flatten(rows[name]).to_numpy() for name in names}
+def _vectors(values: np.ndarray, bounds: np.ndarray, kind: str, packed: bool = True) -> pa.Array:
+    values = np.ascontiguousarray(values, _NUMPY_TYPES[kind])
+    if packed:
+        return texts_of(values.view(np.uint8), bounds * values.itemsize)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
 @dataclass(frozen=True)
 class Shards:
-    """A Parquet table with these `columns`, partitioned by `shard`."""
+    """A Parquet table of vectors, partitioned by `shard`. All are arrays but those that are `packed`."""
 
     folder: str
-    columns: str
+    types: Types
+    packed: list[str]
 
     @classmethod
-    def new(cls, spark: SparkSession, purpose: str, **types: str) -> "Shards":
-        return cls(new_folder(spark, purpose), _arrays(types))
+    def new(cls, spark: SparkSession, purpose: str, *packed: str, **types: str) -> "Shards":
+        return cls(new_folder(spark, purpose), types, list(packed))
 
     @property
     def schema(self) -> str:
-        return f"shard long, {self.columns}"
+        kinds = {name: "binary" if name in self.packed else f"array<{kind}>" for name, kind in self.types.items()}
+        return "shard long" + "".join(f", {name} {kind}" for name, kind in kinds.items())
+
+    def row(self, shard: int, records: Records) -> pa.RecordBatch:
+        """In a task: a shard as the row that `add` expects. Its vectors may differ in length."""
+        vectors = {
+            name: _vectors(records[name], np.array([0, len(records[name])]), kind, name in self.packed)
+            for name, kind in self.types.items()
+        }
+        return pa.record_batch({"shard": [shard]} | vectors)
 
     def add(self, rows: DataFrame, mode: str = "append") -> None:
-        options = TABLE_OPTIONS | {"parquet.enable.dictionary": False}
         with step_settings(rows.sparkSession):
-            rows.write.options(**options).partitionBy("shard").mode(mode).parquet(self.folder)
+            rows.write.options(**_OPTIONS).partitionBy("shard").mode(mode).parquet(self.folder)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.folder)
 
     def read(self, shard: int, *names: str) -> Records:
-        """In a task: one shard, or some of its columns. If it does not exist, any column is there and empty."""
+        """In a task: one shard, or some of its vectors. One that was never written is empty."""
         files, path = file_system(f"{self.folder}/shard={shard}")
         for entry in files.get_file_info(FileSelector(path, allow_not_found=True)):
             if entry.extension == "parquet":
                 with files.open_input_file(entry.path) as file:
-                    return records_of(pq.ParquetFile(file).read(list(names) or None, use_threads=False))
-        return defaultdict(partial(np.zeros, 0, np.int64))
+                    return records_of(pq.ParquetFile(file).read(list(names) or None, use_threads=False), self.types)
+        return {name: np.zeros(0, _NUMPY_TYPES[self.types[name]]) for name in names or self.types}
 
 
 def each_shard(shards: DataFrame, work: Callable[[int], pa.RecordBatch], schema: str) -> DataFrame:
@@ -107,7 +116,8 @@ def each_shard(shards: DataFrame, work: Callable[[int], pa.RecordBatch], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(len, (work(shard) for batch in batches for shard in batch["shard"].to_pylist()))
 
-    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = shards.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     return shards.repartition(tasks).mapInArrow(run, schema)
 
 
@@ -141,28 +151,39 @@ class Outbox:
 
     def __init__(self, records: Records, hashes: np.ndarray, shards: np.ndarray) -> None:
         # Sorting values is much faster than finding their order, so shard, hash and place share one number.
-        place_bits, spare_bits = len(hashes).bit_length(), 63 - int(shards.max(initial=0)).bit_length()
-        lots = hashes & ((1 << spare_bits) - (1 << place_bits))
-        self._order = np.sort(shards << spare_bits | lots | np.arange(len(hashes))) & ((1 << place_bits) - 1)
-        starts = np.flatnonzero(opens_run(hashes[self._order]))
-        self._records, self._shards, self.sent = records, shards, self._order[starts]
-        self.copies = np.diff(starts, append=len(hashes))
-
-    def rows(self, sender: int, **more: np.ndarray) -> pa.RecordBatch:
-        """`shard`, `sender` and the distinct records, with `more` columns for them."""
-        shards, records = self._shards[self.sent], {name: column[self.sent] for name, column in self._records.items()}
+        place_bits, spare_bits = len(hashes).bit_length(), 62 - int(shards.max(initial=0)).bit_length()
+        self._order = hashes & ((1 << spare_bits) - (1 << place_bits))
+        self._order |= shards << spare_bits
+        self._order |= np.arange(len(hashes))
+        self._order.sort()
+        self._order &= (1 << place_bits) - 1
+        self._records, self._shards, self._opens = records, shards, opens_run(hashes.take(self._order))
+        self.sent = self._order[self._opens]
+
+    def copies(self) -> np.ndarray:
+        return np.diff(np.flatnonzero(self._opens), append=len(self._opens))
+
+    def rows(self, sender: int, types: Types, **more: np.ndarray) -> pa.RecordBatch:
+        """The `messages` with the distinct records, and with `more` vectors for them."""
+        shards = self._shards.take(self.sent)
         firsts = np.flatnonzero(opens_run(shards))
-        return _array_rows(records | more, np.append(firsts, len(shards)), shard=shards[firsts], sender=sender)
+        records = {name: column.take(self.sent) for name, column in self._records.items()} | more
+        return _messages(shards[firsts], np.full(len(firsts), sender), np.append(firsts, len(shards)), records, types)
 
-    def answers(self, replies: pa.Table) -> Records:
+    def answers(self, replies: Iterable[pa.Table], types: Types) -> Records:
         """The `reply` rows of all shards, lined up with the records."""
-        places = np.empty_like(self._order)
-        places[self._order] = np.repeat(np.arange(len(self.copies)), self.copies)
-        return {name: column[places] for name, column in records_of(replies.sort_by("sender")).items()}
+        places = np.empty(len(self._order), np.int32)
+        places[self._order] = np.cumsum(self._opens, dtype=np.int32) - 1
+        in_turn = records_of(pa.concat_tables(replies).sort_by("sender"), types)
+        return {name: column.take(places) for name, column in in_turn.items()}
+
+
+def reply(questions: pa.Table, answers: Records, types: Types) -> pa.RecordBatch:
+    """The `messages` that take an answer for each record of `Outbox.rows` back to its sender."""
+    shards, senders, sizes = (questions[name].to_numpy() for name in ("shard", "sender", "records"))
+    return _messages(senders, shards, bounds_of(sizes), answers, types)
 
 
-def reply(questions: pa.Table, answers: Records) -> pa.RecordBatch:
-    """Rows that take an answer for each record of `Outbox.rows` back to its sender."""
-    lengths = pc.list_value_length(questions.column(2)).to_numpy()
-    shard, sender = (questions[name].to_numpy() for name in ("sender", "shard"))
-    return _array_rows(answers, np.append(0, np.cumsum(lengths)), shard=shard, sender=sender)
+def _messages(to: np.ndarray, by: np.ndarray, bounds: np.ndarray, records: Records, types: Types) -> pa.RecordBatch:
+    vectors = {name: _vectors(records[name], bounds, kind) for name, kind in types.items()}
+    return pa.record_batch({"shard": to, "sender": by, "records": np.diff(bounds)} | vectors)
