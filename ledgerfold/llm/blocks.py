@@ -1,142 +1,116 @@
-"""Stored tables with one parcel per address, and the questions that their parcels put to other shards."""
+"""Documents stored in blocks, which tasks work on whole and which never have to be shuffled."""
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import scramble
-from ledgerfold.llm.batches import blocks_of, bytes_of, rows_of
+from ledgerfold.llm.arrays import places_in
+from ledgerfold.llm.batches import blocks_of, bytes_of
 from ledgerfold.llm.expressions import utf8
-from ledgerfold.llm.parcels import PARCELS, Distinct, Records, Route, Work, gather, pack, unpack
-from ledgerfold.llm.tables import stored_for_now
+from ledgerfold.llm.shards import Records, Shards, by_shard, each_shard
+from ledgerfold.llm.tables import discard, stored
 
 BLOCK_BYTES = 8 << 20
 ROW_BITS = 33
 
+PACKED = ("text", "carried")
+VECTORS = {"text": "byte", "bounds": "long", "row": "long", "carried": "byte"}
 
-@dataclass(frozen=True)
-class Blocks:
-    """Blocks of documents or shards of a keyed table, and the route by which parcels reach them."""
-
-    table: DataFrame
-    route: Route
-
-    def map(self, work: Work, schema: str, *received: DataFrame) -> DataFrame:
-        """Call `work(address, block, *records)` for each block. Blocks are shuffled only to meet `received` parcels."""
-        if received:
-            return gather([self.table, *received], work, schema)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for address, parcel in rows_of(batches):
-                yield from work(address, unpack([parcel]))
-
-        return self.table.select("address", "parcel").mapInArrow(run, schema)
+Work = Callable[[int, Records, pa.Table], Iterable[pa.RecordBatch]]
 
-    def ask(
-        self,
-        pose: Callable[[Records], tuple[np.ndarray, Records]],
-        route: Route,
-        answer: Callable[..., Records],
-        *tables: DataFrame,
-    ) -> DataFrame:
-        """Parcels for the blocks with a reply to each record that they pose. `in_turn` puts them in order.
 
-        `pose(block)` gives addresses and records, and `answer(records, *shards)` a reply for each record of a shard.
-        """
-        way_back = self.route
+@dataclass(frozen=True)
+class Pooling:
+    """How the values of a key combine: in a block by a NumPy function from its `neutral`, across blocks by Spark."""
 
-        def send(address: int, block: Records) -> Iterator[pa.RecordBatch]:
-            addresses, records = pose(block)
-            sender = {"asker": np.full(len(addresses), address), "turn": np.arange(len(addresses), dtype=np.int32)}
-            return route.send(addresses, records | sender)
+    function: np.ufunc
+    neutral: int
+    aggregate: Callable[[str], Column]
 
-        def reply(_: int, records: Records, *shards: Records) -> Iterator[pa.RecordBatch]:
-            return way_back.send(records["asker"], answer(records, *shards) | {"turn": records["turn"]})
+    def per_key(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's place among the distinct keys, these keys, and their combined values."""
+        places, distinct = pd.factorize(keys)
+        combined = np.full(len(distinct), self.neutral)
+        self.function.at(combined, places, values)
+        return places, distinct, combined
 
-        return way_back.deliver(gather([route.deliver(self.map(send, PARCELS)), *tables], reply, PARCELS))
+    def over_corpus(self, keys: np.ndarray, values: np.ndarray, pooled: pa.Table) -> np.ndarray:
+        """For each row that a block offered to `Blocks.pool`, what all offers of its key combine to."""
+        places, distinct, combined = self.per_key(keys, values)
+        found = places_in(pooled["key"].to_numpy(), distinct)
+        combined[found >= 0] = pooled["total"].to_numpy()[found[found >= 0]]
+        return combined[places]
 
-    def look_up(self, keys_of: Callable[[Records], Records], table: "Blocks", values: Sequence[str]) -> DataFrame:
-        """Ask for the `values` that a keyed table has for each block's keys; zeros where it has none."""
-        route = table.route
 
-        def pose(block: Records) -> tuple[np.ndarray, Records]:
-            wanted = Distinct(keys_of(block), route)
-            return wanted.addresses, wanted.keys
+SUM = Pooling(np.add, 0, F.sum)
+LEAST = Pooling(np.minimum, 2**63 - 1, F.min)
 
-        def answer(records: Records, shard: Records) -> Records:
-            wanted = {name: column for name, column in records.items() if name not in ("asker", "turn")}
-            return values_at(shard, wanted, values) if wanted else {}
 
-        return self.ask(pose, route, answer, table.table)
+@dataclass(frozen=True)
+class Blocks:
+    """A table with a shard for each block, and the list of their `addresses`."""
 
-    def pool(self, pairs_of: Callable[[Records], tuple[np.ndarray, ...]], route: Route, how: np.ufunc) -> DataFrame:
-        """Each block offers keys and values, and is told for each key the `value` that all offers combine to."""
+    table: Shards
+    addresses: DataFrame
 
-        def pose(block: Records) -> tuple[np.ndarray, Records]:
-            keys, values = pairs_of(block)
-            offered = Distinct({"key": keys}, route)
-            return offered.addresses, offered.keys | {"value": offered.combine(values, how)}
+    def map(self, work: Work, schema: str, received: DataFrame) -> DataFrame:
+        """Call `work(address, block, rows)` for each block, with the `received` rows that have its `address`."""
+        table = self.table
 
-        def answer(records: Records) -> Records:
-            offered = Distinct({"key": records["key"]})
-            return {"value": offered.combine(records["value"], how)[offered.key_of_row()]}
+        def run(address: int, portions: Iterator[pa.Table]) -> Iterable[pa.RecordBatch]:
+            return work(address, table.read(address), pa.concat_tables(portions).drop_null().drop_columns("shard"))
 
-        return self.ask(pose, route, answer)
+        rows = received.withColumnRenamed("address", "shard").unionByName(self.addresses, allowMissingColumns=True)
+        return by_shard(rows, run, schema)
 
+    def pool(self, offers_of: Callable[[Records], tuple[np.ndarray, np.ndarray]], pooling: Pooling) -> DataFrame:
+        """Blocks offer keys and values. The `total` of a `key` goes to each `address` whose own offers do not give it.
 
-def in_turn(replies: Records, keys: Records, route: Route) -> Records:
-    """The replies of `look_up` or `pool`, lined up with the keys that the block gave."""
-    place = np.empty(len(replies["turn"]), np.int64)
-    place[replies["turn"]] = np.arange(len(place))
-    place = place[Distinct(keys, route).key_of_row()]
-    for name in replies:
-        replies[name] = replies[name][place]
-    return replies
+        A block offers a key once, so even one that every document has comes to its task only once per block.
+        """
+        table = self.table
 
+        def offer(address: int) -> pa.RecordBatch:
+            _, keys, values = pooling.per_key(*offers_of(table.read(address)))
+            return pa.record_batch({"address": np.full(len(keys), address), "key": keys, "value": values})
 
-def values_at(table: Records, wanted: Records, values: Sequence[str]) -> Records:
-    """In a task: a table's `values` for each row of `wanted`, which has its key columns; zeros where it has none."""
-    size = len(table[values[0]])
-    keys = Distinct({name: np.concatenate([table[name], column]) for name, column in wanted.items()})
-    key_of_row = keys.key_of_row()
-    row_of_key = np.full(len(keys), size)
-    row_of_key[key_of_row[:size]] = np.arange(size)
-    found = row_of_key[key_of_row[size:]]
-    return {name: np.pad(table[name], (0, 1))[found] for name in values}
+        # The aggregate and the join read the same columns under the same filters, and so share this one shuffle.
+        offers = each_shard(self.addresses, offer, "address long, key long, value long").repartition("key")
+        is_shared = (F.min("address") != F.max("address")).alias("is_shared")
+        totals = offers.groupBy("key").agg(pooling.aggregate("value").alias("total"), is_shared).where("is_shared")
+        told = offers.join(totals.hint("shuffle_hash"), "key").where(~F.equal_null("total", "value"))
+        return told.select("address", "key", "total")
 
 
 @contextmanager
-def document_blocks(
-    docs: DataFrame, *carried: Column | str, prepare: Callable[[Records], Records] = dict
-) -> Iterator[tuple[Blocks, Counter]]:
-    """The documents in blocks that are stored for the `with` block, and the total length of each of their arrays.
+def document_blocks(docs: DataFrame, *carried: Column | str) -> Iterator[Blocks]:
+    """The documents in blocks that are stored for the `with` block.
 
     A block has the UTF-8 `text` of whole documents between `bounds`, a `row` number for each that is unique in the
-    corpus and ascends as they were read, and the columns that `carried_columns` gives back. `prepare` may change it.
+    corpus and ascends as they were read, and the columns that `carried_columns` gives back.
     """
+    table = Shards.new(docs.sparkSession, "document-blocks", *PACKED, **VECTORS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_row = TaskContext.get().partitionId() << ROW_BITS
         for batch in blocks_of(batches, BLOCK_BYTES):
-            (text, bounds), rows = bytes_of(batch["text"]), next_row + np.arange(len(batch))
             others = _serialized(batch.drop_columns("text"))
-            block = prepare({"text": text, "bounds": bounds, "row": rows, "carried": others})
-            lengths = pa.array([{name: len(array) for name, array in block.items()}], pa.map_(pa.string(), pa.int64()))
-            yield pa.record_batch({"address": scramble(rows[:1]), "parcel": [pack(block)], "lengths": lengths})
+            vectors = *bytes_of(batch["text"]), next_row + np.arange(len(batch)), others
+            yield table.row(next_row, dict(zip(VECTORS, vectors)))
             next_row += len(batch)
 
-    packed = docs.select(*carried, utf8("text").alias("text")).mapInArrow(cut, f"{PARCELS}, lengths map<string, long>")
-    with stored_for_now(packed, "document-blocks") as table:
-        sizes = table.select(F.explode("lengths")).groupBy("key").agg(F.sum("value"), F.count("*")).collect()
-        n_blocks = max((blocks for _, _, blocks in sizes), default=0)
-        yield Blocks(table, Route.to(n_blocks)), Counter({name: total for name, total, _ in sizes})
+    table.add(docs.select(*carried, utf8("text").alias("text")).mapInArrow(cut, table.schema))
+    try:
+        yield Blocks(table, stored(table.table(docs.sparkSession).select("shard").hint("rebalance"), "addresses"))
+    finally:
+        discard(table.folder)
 
 
 def carried_columns(block: Records) -> dict[str, pa.Array]:

@@ -10,7 +10,8 @@
 
 No task gets more than a *tile* or two of a cell. A large cell is first dealt into tiles twice over, which connects a
 crowd of near copies at linear cost. Then every text outside the cell's main component meets every other tile, so no
-link between components is missed.
+link between components is missed. Pages from one template would all be outside and all meet, were it not for an exact
+bound: two texts cannot be linked if each has too many shingles that only its own component has.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,21 +24,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.arrays import bounds_of, octets
-from ledgerfold.llm.batches import bytes_of, map_rows, texts_of
-from ledgerfold.llm.blocks import Blocks, carried_columns, document_blocks, in_turn
+from ledgerfold.llm.arrays import bounds_of, lexical_order, octets, opens_run, owners
+from ledgerfold.llm.batches import blocks_of, bytes_of, map_rows, texts_of
+from ledgerfold.llm.blocks import LEAST, PACKED, SUM, VECTORS, Blocks, carried_columns, document_blocks
 from ledgerfold.llm.expressions import nulls_last, row_key, utf8
-from ledgerfold.llm.parcels import PARCELS, Distinct, Records, Route, pack
 from ledgerfold.llm.parity_sketch import Parts, Similarity, Sketches, Tile
+from ledgerfold.llm.shards import Records, Shards
 from ledgerfold.llm.tables import keep_documents, stored, stored_for_now
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.operators.skew import salt_of, splittable, with_group_values
 
 TILE_TEXTS = 2048
 TILE_BYTES = 4 << 20
-# Only to size the shards: prose has a word for about every six bytes.
-BYTES_PER_WORD = 6
+# Up to so many tiles outside a cell's main component, pairing them all is cheaper than counting their shingles.
+FEW_TILES = 4
 
+# The flags of a tile's kind. Two tiles that have one in common cannot hold a new link.
+_INSIDE, _GUEST = 1, 2
+_KINDS = 4
+_PROBES = VECTORS | {"key": "long", "owner": "long", "n_shingles": "long"}
 _SKETCHED = "doc_id long, row_key string, node binary, row long, n_shingles long, cells array<long>, text binary"
 
 
@@ -46,7 +51,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Words have A to Z lower-cased. A text with fewer words than a shingle is one shingle, and a null or blank text has
     none and is linked with nothing. `component_id` is the smallest ID that links lead to, null only if all are.
-    Repeated rows all count, and exactly one row of each component, with that ID, is `kept`.
+    Repeated rows all count, and exactly one row of each component, with that ID, is `kept`. A text is sketched and
+    verified whole by one task, which takes some forty times its bytes.
     """
     rows = _sketched(docs, similarity)
     with stored_for_now(_suspects(rows), "suspects") as texts:
@@ -80,9 +86,10 @@ def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[
     with stored_for_now(_suspects(rows), "suspects") as texts:
         tiles = _tiles_for(F.col("cell_load"))
         members = _cell_members(texts).withColumn("component", F.col("node"))
-        meetings = _paired(members, F.pmod(F.xxhash64("node"), tiles), tiles).where(_is_pair() | (tiles == 1))
-        links = _links(meetings, texts, similarity, Tile.all_links).toDF("text_id", "other_id")
-        links = stored(links.distinct(), "links")
+        everyone = members.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        meetings = _paired(everyone, F.pmod(F.xxhash64("node"), tiles), F.col("partner"))
+        links = _links(meetings.where(_is_pair() | (tiles == 1)), texts, similarity, Tile.all_links)
+        links = stored(links.toDF("text_id", "other_id").distinct(), "links")
     degrees = links.select(F.explode(F.array(*links.columns)).alias("node")).groupBy("node").count()
     counted = rows.join(splittable(degrees), "node", "left").fillna({"count": 0})
     return counted.select("doc_id", "node", "count").toDF("doc_id", "text_id", "n_links"), links
@@ -91,14 +98,12 @@ def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row with its set's size and its `cells`; if it has any, also its text. Equal texts are one `node`."""
     node = F.unhex(F.substring(F.sha2(utf8("text"), 256), 1, 32)).alias("node")
-    with document_blocks(docs, F.col("doc_id").cast("long"), row_key().alias("row_key"), node) as (blocks, lengths):
-        route = Route.for_records(docs.sparkSession, 3 * similarity.max_difference(lengths["text"] // BYTES_PER_WORD))
-        counts = blocks.pool(partial(_all_parts, similarity=similarity), route, np.add)
-        with stored_for_now(counts, "part-counts") as replies:
-            chosen = blocks.map(partial(_rarest_parts, similarity=similarity, route=route), PARCELS, replies)
-            probes = Blocks(stored(chosen, "rarest-parts"), blocks.route)
-    least_members = probes.pool(_labelled_parts, route, np.minimum)
-    return stored(probes.map(partial(_with_cells, route=route), _SKETCHED, least_members), "sketched")
+    probes = Shards.new(docs.sparkSession, "rarest-parts", *PACKED, "key", "owner", **_PROBES)
+    with document_blocks(docs, F.col("doc_id").cast("long"), row_key().alias("row_key"), node) as blocks:
+        counts = blocks.pool(partial(_all_parts, similarity=similarity), SUM)
+        probes.add(blocks.map(partial(_rarest_parts, similarity=similarity, probes=probes), probes.schema, counts))
+    probing = Blocks(probes, blocks.addresses)
+    return stored(probing.map(_with_cells, _SKETCHED, probing.pool(_labelled_parts, LEAST)), "sketched")
 
 
 def _all_parts(block: Records, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -107,16 +112,15 @@ def _all_parts(block: Records, similarity: Similarity) -> tuple[np.ndarray, np.n
 
 
 def _rarest_parts(
-    address: int, block: Records, replies: Records, similarity: Similarity, route: Route
+    address: int, block: Records, pooled: pa.Table, similarity: Similarity, probes: Shards
 ) -> Iterator[pa.RecordBatch]:
     sketches = Sketches(block["text"], block["bounds"], similarity)
     parts = Parts(sketches)
-    keys, owner = parts.rarest(in_turn(replies, {"key": parts.keys}, route)["value"])
+    keys, owner = parts.rarest(SUM.over_corpus(parts.keys, np.ones_like(parts.keys), pooled))
     lengths = np.diff(block["bounds"])
     probing = np.bincount(owner, minlength=len(lengths)) > 0
     block |= {"text": block["text"][np.repeat(probing, lengths)], "bounds": bounds_of(lengths * probing)}
-    block |= {"key": keys, "owner": owner, "n_shingles": sketches.sizes}
-    yield pa.record_batch({"address": [address], "parcel": [pack(block)]})
+    yield probes.row(address, block | {"key": keys, "owner": owner, "n_shingles": sketches.sizes})
 
 
 def _labelled_parts(block: Records) -> tuple[np.ndarray, np.ndarray]:
@@ -124,15 +128,17 @@ def _labelled_parts(block: Records) -> tuple[np.ndarray, np.ndarray]:
     return block["key"], octets(digests)[bounds[block["owner"]]]
 
 
-def _with_cells(_: int, block: Records, replies: Records, route: Route) -> Iterator[pa.RecordBatch]:
-    cells = Distinct({"owner": block["owner"], "cell": in_turn(replies, {"key": block["key"]}, route)["value"]}).keys
-    first_cells = np.searchsorted(cells["owner"], np.arange(len(block["bounds"]))).astype(np.int32)
+def _with_cells(_: int, block: Records, pooled: pa.Table) -> Iterator[pa.RecordBatch]:
+    owner, cells = block["owner"], LEAST.over_corpus(*_labelled_parts(block), pooled)
+    order = lexical_order([owner, cells])
+    distinct = order[opens_run(owner[order], cells[order])]
+    first_cells = np.searchsorted(owner[distinct], np.arange(len(block["bounds"]))).astype(np.int32)
     yield pa.record_batch(
         {
             **carried_columns(block),
             "row": block["row"],
             "n_shingles": block["n_shingles"],
-            "cells": pa.ListArray.from_arrays(first_cells, cells["cell"]),
+            "cells": pa.ListArray.from_arrays(first_cells, cells[distinct]),
             "text": texts_of(block["text"], block["bounds"]),
         }
     )
@@ -165,7 +171,8 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     if large.isEmpty():
         return components
     known = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = stored(_links(_remaining_meetings(stored(known, "large-cells")), texts, similarity), "links")
+    meetings = _remaining_meetings(_with_kinds(stored(known, "large-cells"), texts, similarity))
+    more = stored(_links(meetings, texts, similarity), "links")
     return components if more.isEmpty() else connected_components(components.unionByName(more))
 
 
@@ -173,21 +180,60 @@ def _tiles_for(load: Column) -> Column:
     return F.ceil(load / TILE_BYTES)
 
 
-def _remaining_meetings(members: DataFrame) -> DataFrame:
-    """Put the texts outside a cell's main component in its first tiles, and pair each of these with all later ones."""
+def _with_kinds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may have a link to another component of their cell, with the `kind` of tile that they go to.
+
+    A text is `_INSIDE` if it is in the cell's main component. It is a `_GUEST` if it shares too few shingles with other
+    components to be linked with any text of theirs that is as large as itself.
+    """
     loads = members.groupBy("cell", "component").agg(F.sum("load").alias("load"))
     mains = loads.groupBy("cell").agg(F.max(F.struct("load", "component")).alias("main"))
-    outer, inner = _tiles_for(F.col("cell_load") - F.col("main.load")), _tiles_for(F.col("main.load"))
-    lot, is_inside = F.xxhash64("node"), F.col("component") == F.col("main.component")
-    tile = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, F.greatest(outer, F.lit(1))))
-    divided = members.join(splittable(mains), "cell").where(outer > 0)
-    return _paired(divided, tile, F.when(is_inside, outer).otherwise(outer + inner)).where(_is_pair())
+    outer = _tiles_for(F.col("cell_load") - F.col("main.load"))
+    kind = F.when(F.col("component") == F.col("main.component"), _INSIDE).otherwise(0)
+    divided = stored(members.join(splittable(mains), "cell").where(outer > 0).withColumn("kind", kind), "divided-cells")
+    if (crowds := divided.where(outer > FEW_TILES)).isEmpty():
+        return divided
+    shared, size, percent = F.col("shared"), F.col("n_shingles"), similarity.percent
+    counted = crowds.join(_shared_shingles(crowds, texts, similarity), "node").where(100 * shared >= percent * size)
+    kind = F.col("kind") + F.when((100 + percent) * shared < 2 * percent * size, _GUEST).otherwise(0)
+    sorted_out = counted.withColumn("kind", kind).select(divided.columns)
+    return stored(divided.where(outer <= FEW_TILES).union(sorted_out), "divided-cells")
+
+
+def _shared_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node`'s `n_shingles`, and how many of them are `shared` with members of other components, if any."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, TILE_BYTES):
+            sketches = Sketches(*bytes_of(block["text"]), similarity)
+            described = block.drop_columns("text").append_column("n_shingles", pa.array(sketches.sizes))
+            yield described.take(owners(sketches.sizes)).append_column("shingle", pa.array(sketches.bits))
+
+    own_texts = members.select("node", "component").distinct().join(texts.drop("cells"), "node")
+    shingles = own_texts.mapInArrow(list_shingles, "node binary, component binary, n_shingles long, shingle long")
+    component = F.xxhash64("component")
+    spread = shingles.groupBy("shingle").agg((F.min(component) != F.max(component)).alias("is_shared"))
+    shared = shingles.join(stored(spread.where("is_shared"), "shared-shingles"), "shingle", "left_semi")
+    return shared.groupBy("node", "n_shingles").agg(F.count("*").alias("shared"))
+
+
+def _remaining_meetings(members: DataFrame) -> DataFrame:
+    """Deal a cell's texts of each kind into tiles, and pair all tiles whose kinds allow a link."""
+    kind, other_kind = F.col("kind"), F.col("other_kind")
+    loads = [F.sum(F.when(kind == each, F.col("load"))) for each in range(_KINDS)]
+    tiles = members.groupBy("cell").agg(F.array(*map(_tiles_for, loads)).alias("tiles"))
+    partners = (
+        members.join(splittable(tiles), "cell")
+        .select("*", F.posexplode("tiles").alias("other_kind", "other_tiles"))
+        .where(kind.bitwiseAND(other_kind) == 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
+    )
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles")[kind])
+    return _paired(partners, tile * _KINDS + kind, F.col("partner") * _KINDS + other_kind)
 
 
-def _paired(members: DataFrame, tile: Column, partners: Column) -> DataFrame:
-    """A `meeting` of each member's tile with each of the first so many tiles of its cell."""
-    dealt = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    return dealt.withColumn("meeting", F.array(F.least(tile, "partner"), F.greatest(tile, "partner")))
+def _paired(members: DataFrame, tile: Column, partner: Column) -> DataFrame:
+    return members.withColumn("meeting", F.array(F.least(tile, partner), F.greatest(tile, partner)))
 
 
 def _is_pair() -> Column:

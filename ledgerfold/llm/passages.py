@@ -6,6 +6,7 @@ remains where a part of the passage also occurs elsewhere, so the joined spans a
 their occurrences agree on the bytes around them.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from os.path import commonprefix
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import rows_of
 from ledgerfold.llm.blocks import Blocks
-from ledgerfold.llm.parcels import unpack
+from ledgerfold.llm.shards import Records
 from ledgerfold.llm.tables import stored, stored_for_now
 from ledgerfold.operators.skew import join_salted, salt_of, salts_in_use
 
@@ -76,23 +77,19 @@ def _joined(spans: DataFrame) -> DataFrame:
 def _surroundings(placed: DataFrame, blocks: Blocks, reach: int) -> DataFrame:
     """For each span and block, the bytes `before` (nearest first) and `after` it that all occurrences there share."""
 
-    def compare(stored_block: pa.Table, occurrences: pa.Table) -> pa.Table:
-        block, shared = unpack(stored_block["parcel"].to_pylist()), {}
-        text, bounds, base_row = block["text"].tobytes(), block["bounds"].tolist(), int(block["row"][0])
+    def compare(address: int, block: Records, occurrences: pa.Table) -> Iterator[pa.RecordBatch]:
+        text, bounds, base_row, shared = block["text"].tobytes(), block["bounds"].tolist(), int(block["row"][0]), {}
         for *span, row, lag in rows_of(occurrences.to_batches()):
             (*_, first_start, length), doc = span, row - base_row
             start = bounds[doc] + first_start + lag
             before = text[max(start - reach, bounds[doc]) : start][::-1]
             after = text[start + length : min(start + length + reach, bounds[doc + 1])]
             shared[*span] = [*map(_agreed, shared.get((*span,), (before, after)), (before, after))]
-        keys = {name: pa.array([span[at] for span in shared], pa.int64()) for at, name in enumerate(located)}
+        keys = {name: pa.array([span[at] for span in shared], pa.int64()) for at, name in enumerate(_SPAN)}
         before, after = (pa.array([sides[at] for sides in shared.values()], pa.binary()) for at in (0, 1))
-        return pa.table(keys | {"before": before, "after": after})
+        yield pa.record_batch({"address": pa.repeat(address, len(shared)), **keys, "before": before, "after": after})
 
-    located = ("address", *_SPAN)
-    by_block = placed.select(*located, "row", "lag").groupBy("address")
-    paired = blocks.table.select("address", "parcel").groupBy("address").cogroup(by_block)
-    return paired.applyInArrow(compare, _SURROUNDINGS)
+    return blocks.map(compare, _SURROUNDINGS, placed.select("address", *_SPAN, "row", "lag"))
 
 
 def _agreed(so_far: bytes, other: bytes) -> bytes:

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import bounds_of, opens_run, owners, steps
 from ledgerfold.llm.batches import bytes_of, texts_of
-from ledgerfold.llm.blocks import Blocks, carried_columns, document_blocks, in_turn
-from ledgerfold.llm.parcels import Records, Route, unpack
+from ledgerfold.llm.blocks import SUM, Blocks, carried_columns, document_blocks
 from ledgerfold.llm.passages import grow_repeats
+from ledgerfold.llm.shards import Records
 from ledgerfold.llm.suffix_array import enhanced_suffix_array, maximal_intervals, segments, substrings
 from ledgerfold.llm.tables import stored, stored_for_now
 
@@ -57,8 +57,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     earliest as `first_doc_id` and `first_start`. Null texts are empty; IDs are ordered as in `remove_repeats`.
     """
     columns = "n_occurrences", "first_doc_id", "first_start", "doc_id", "start", "length"
-    with document_blocks(docs, F.col("doc_id").cast("long")) as (blocks, lengths):
-        with _repeats_in_segments(blocks, lengths["text"], min_length) as found:
+    with document_blocks(docs, F.col("doc_id").cast("long")) as blocks:
+        with _repeats_in_segments(blocks, min_length) as found:
             pieces = _occurrences(found, F.col("places")).select("address", "row", "first_row", *columns)
             grown = grow_repeats(pieces, blocks)
     return grown.select(F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id"), *columns)
@@ -69,18 +69,18 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
     For each row: `doc_id`, `n_bytes`, the maximal removed `spans`, the `kept_bytes`, and these as `text`, where a
     character that a cut has split becomes U+FFFD. Null IDs come after all others, and rows with the same ID in the
-    order in which they are read. A text shorter than `min_length` stays as it is.
+    order in which they are read. A text shorter than `min_length` stays as it is. A long one stays in one block, whose
+    task takes some ten times its bytes.
     """
     is_first = (F.col("row") == F.col("first_row")) & (F.col("start") == F.col("first_start"))
     has_first_copy = (F.col("first.row") == F.col("own_row")) & (F.col("first.start") == F.col("own_start"))
     # In the later copies of a segment, the repeat that is the whole segment covers all that are nested in it.
     uncovered = F.when(F.col("is_whole"), F.col("places")).when(has_first_copy, F.slice("places", 1, 1))
-    with document_blocks(docs, F.col("doc_id").cast("long")) as (blocks, lengths):
-        with _repeats_in_segments(blocks, lengths["text"], min_length) as found:
+    with document_blocks(docs, F.col("doc_id").cast("long")) as blocks:
+        with _repeats_in_segments(blocks, min_length) as found:
             later = _occurrences(found, uncovered).where(~is_first)
             removed = stored(later.select("address", "row", "start", "length"), "later-occurrences")
-        paired = blocks.table.select("address", "parcel").groupBy("address").cogroup(removed.groupBy("address"))
-        cut = stored(paired.applyInArrow(_cut, _CUT), "cut-texts")
+        cut = stored(blocks.map(_cut, _CUT, removed), "cut-texts")
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
@@ -90,12 +90,11 @@ def _occurrences(found: DataFrame, places: Column) -> DataFrame:
 
 
 @contextmanager
-def _repeats_in_segments(blocks: Blocks, n_bytes: int, window: int) -> Iterator[DataFrame]:
+def _repeats_in_segments(blocks: Blocks, window: int) -> Iterator[DataFrame]:
     """Each block's segments beside each repeat in them, as a table that can be read within the `with` block only."""
     seed, *longer_seeds = max(min(window // 3, 32), 1), window - window // 8, window
-    route = Route.for_records(blocks.table.sparkSession, 2 * n_bytes // (window - seed + 2))
-    counts = blocks.pool(partial(_anchors, window=window, seed=seed), route, np.add)
-    select = partial(_shared_segments, window=window, seed=seed, route=route)
+    counts = blocks.pool(partial(_anchors, window=window, seed=seed), SUM)
+    select = partial(_shared_segments, window=window, seed=seed)
     with stored_for_now(_described(blocks.map(select, _SEGMENTS, counts)), "segments") as shared:
         uncrowded, every = _split_crowds(shared, window, longer_seeds)
         with stored_for_now(_members(uncrowded, window), "repeat-members") as members:
@@ -108,10 +107,10 @@ def _anchors(block: Records, window: int, seed: int) -> tuple[np.ndarray, np.nda
 
 
 def _shared_segments(
-    address: int, block: Records, replies: Records, window: int, seed: int, route: Route
+    address: int, block: Records, pooled: pa.Table, window: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     starts, ends, anchors, owner = segments(block["text"], block["bounds"], window, seed)
-    counts = in_turn(replies, {"key": anchors}, route)["value"]
+    counts = SUM.over_corpus(anchors, np.ones_like(anchors), pooled)
     doc_ids = carried_columns(block)["doc_id"]
     ranks = doc_ids.fill_null(LAST_RANK).to_numpy()
     for chosen in _batches_of(np.flatnonzero(counts > 1)):
@@ -255,8 +254,7 @@ def _repeats_among(bucketed: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _cut(stored_block: pa.Table, removed: pa.Table) -> pa.Table:
-    block = unpack(stored_block["parcel"].to_pylist())
+def _cut(_: int, block: Records, removed: pa.Table) -> Iterator[pa.RecordBatch]:
     text, bounds = block["text"], block["bounds"]
     owner = removed["row"].to_numpy() - block["row"][0]
     starts = bounds[owner] + removed["start"].to_numpy()
@@ -270,7 +268,7 @@ def _cut(stored_block: pa.Table, removed: pa.Table) -> pa.Table:
     kept = text[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
     first_spans = np.searchsorted(owner, np.arange(len(bounds)))
     spans = pa.StructArray.from_arrays([starts - bounds[owner], ends - starts], ["start", "length"])
-    return pa.table(
+    yield pa.record_batch(
         {
             **carried_columns(block),
             "n_bytes": np.diff(bounds),

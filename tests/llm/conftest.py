@@ -2,15 +2,14 @@ import os
 
 import pytest
 
-from ledgerfold.llm import blocks, parcels
+from ledgerfold.llm import blocks
 from ledgerfold.llm.tokenizer_files import FOLDER_VARIABLE
 
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """So many blocks, and so few parcels per task, that a small corpus takes the relays of a huge one."""
+    """So that a small corpus has many blocks."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 4000)
-    monkeypatch.setattr(parcels, "FAN_OUT_BITS", 2)
 
 
 @pytest.fixture(scope="session")

@@ -49,7 +49,9 @@ def borderline_texts() -> list[str]:
     return [*prefixes, *chain, *(edited(original, n % 6, -n) for n in range(70))]
 
 
-def test_crowds_larger_than_a_tile_lose_no_link(spark, tiny_blocks, monkeypatch):
+@pytest.mark.parametrize("few_tiles", [0, 1000])
+def test_crowds_larger_than_a_tile_lose_no_link(spark, tiny_blocks, monkeypatch, few_tiles):
+    monkeypatch.setattr(jaccard_join, "FEW_TILES", few_tiles)
     monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 4)
     long = prose("long", 40_000)
     rows = [*enumerate([*borderline_texts(), long, edited(long, 300, 1), long.upper()]), *odd_rows()]
@@ -58,6 +60,25 @@ def test_crowds_larger_than_a_tile_lose_no_link(spark, tiny_blocks, monkeypatch)
     assert sum(size for (size,) in tuples(found.where("kept"), "component_size")) == len(rows)
 
 
+def test_pages_of_one_template_do_not_all_meet_and_lose_no_link(spark, monkeypatch):
+    def page(n, own_words):
+        return " ".join([*(f"shared{word}" for word in range(300)), *(f"own{n}x{word}" for word in range(own_words))])
+
+    def watched(members):
+        seats.append((meetings := remaining_meetings(members)).count())
+        return meetings
+
+    seats, remaining_meetings = [], jaccard_join._remaining_meetings
+    monkeypatch.setattr(jaccard_join, "_remaining_meetings", watched)
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 4)
+    # No two long pages are linked, but the short one is with those of up to 23 words of their own.
+    rows = [(n, page(n, 22 + n % 5)) for n in range(200)] + [(200, page(200, 10))]
+    wanted = groups_by_brute_force(rows, Similarity(3, 90))
+    assert {size for *_, size in wanted} == {1, 81}
+    assert found_groups(jaccard_join.find_near_duplicates(table(spark, rows), Similarity(3, 90))) == wanted
+    assert 0 < seats[0] < 10 * len(rows)
+
+
 def test_every_link_between_different_texts_is_listed(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 16)
     texts = sorted(set(borderline_texts()))
