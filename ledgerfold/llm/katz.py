@@ -199,7 +199,7 @@ class KatzModel:
             is_open[ends] = ~found["seen"][:-1]
             yield further.row(number, {"open": is_open, "score": _score_with(block, ends, found["value"][:-1])})
 
-        for numbers in in_waves(corpus.numbers, n):
+        for numbers in in_waves(corpus.numbers, _waves_for(n)):
             replies = order.look_up(numbers, lambda number: asking(number)[-1], wanted)
             further.add(by_shard(replies, advance, further.schema))
         return self._scores_from(n - 1, corpus, further)
@@ -308,7 +308,12 @@ def _counted(corpus: Corpus, n: int, split: list[int], min_count: int) -> Order:
 
     def send(wave: int, number: int) -> pa.RecordBatch:
         block = blocks.read(number)
-        outbox = order.outbox(_grams(block, n, _ends_gram(block, n, training=True)), wave, _waves_for(n))
+        ends = _ends_gram(block, n, training=True)
+        if n == 1:
+            counts = np.bincount(block["codes"][ends], minlength=len(block["words"]))
+            outbox = order.outbox([block["words"][counts > 0]])
+            return outbox.rows(number, sent, count=outbox.sums(counts[counts > 0]))
+        outbox = order.outbox(_grams(block, n, ends), wave, _waves_for(n))
         return outbox.rows(number, sent, count=outbox.copies())
 
     def add_up(shard: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:

@@ -116,9 +116,7 @@ def each_shard(shards: DataFrame, work: Callable[[int], pa.RecordBatch], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(len, (work(shard) for batch in batches for shard in batch["shard"].to_pylist()))
 
-    spark = shards.sparkSession
-    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
-    return shards.repartition(tasks).mapInArrow(run, schema)
+    return shards.repartition(_tasks(shards.sparkSession)).mapInArrow(run, schema)
 
 
 def by_shard(rows: DataFrame, work: Callable[[int, Iterator[pa.Table]], Iterable], schema: str) -> DataFrame:
@@ -127,7 +125,12 @@ def by_shard(rows: DataFrame, work: Callable[[int, Iterator[pa.Table]], Iterable
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(key[0].as_py(), _portions(batches))
 
-    return rows.groupBy("shard").applyInArrow(run, schema)
+    return rows.repartition(_tasks(rows.sparkSession), "shard").groupBy("shard").applyInArrow(run, schema)
+
+
+def _tasks(spark: SparkSession) -> int:
+    """Spark would size tasks by the rows that they get, which say nothing of the shards that they read."""
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
 
 
 def in_waves(shards: DataFrame, waves: int) -> list[DataFrame]:
@@ -163,6 +166,10 @@ class Outbox:
     def copies(self) -> np.ndarray:
         return np.diff(np.flatnonzero(self._opens), append=len(self._opens))
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each record to one for each that is sent."""
+        return np.add.reduceat(values.take(self._order), np.flatnonzero(self._opens))
+
     def rows(self, sender: int, types: Types, **more: np.ndarray) -> pa.RecordBatch:
         """The `messages` with the distinct records, and with `more` vectors for them."""
         shards = self._shards.take(self.sent)
