@@ -32,8 +32,8 @@ WORD_GAPS = b" \t"
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 
-BLOCK_BYTES = 6 << 20
-SLICE_WORDS = 1 << 20
+BLOCK_BYTES = 3 << 20
+SLICE_WORDS = 1 << 19
 
 _ENDS_PIECE = byte_class(PIECE_ENDS)
 _IN_WORD = byte_class(set(range(256)) - {*PIECE_ENDS, *WORD_GAPS})
