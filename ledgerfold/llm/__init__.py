@@ -1,4 +1,4 @@
-"""Preparation of text corpora for training language models: filters, deduplication, scoring, mixing, tokenizing.
+"""Preparation of text corpora for language models: filters, deduplication, scoring, mining, mixing, tokenizing.
 
 Documents are rows with an integer `doc_id` and a `text`. Unless an operator says otherwise, a null text is an empty
 one, every input row gets a result of its own even if its `doc_id` is null or repeated, an empty table gives an empty
