@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import small_table
-from ledgerfold.jobs.report_run import write_dental_report
+from ledgerfold.jobs.ledger_runs import LedgerRun
 from ledgerfold.operators import reports
+from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import report_files
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sources import xlsx
-from ledgerfold.sources.tables import read_table
+from ledgerfold.sources.tables import read_ledgers, read_table
 from tests.support import tuples
 
 HEADING = ["Nome", "Cpf", "JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV", "DEZ", "TOTAL"]
@@ -32,7 +33,7 @@ def read_csv(path):
 def test_the_parts_of_the_ledger_report_are_in_order(spark, odd_dir, tmp_path, caplog):
     caplog.set_level("INFO", "ledgerfold")
     record = RunRecord(spark, str(tmp_path))
-    report = write_dental_report(read_table(spark, odd_dir, "dental_ledger"), record)
+    report = LedgerRun(read_ledgers(spark, odd_dir, "dental"), RunSettings(2025), record).dental_report()
     parts = [read_csv(path) for path in sorted(tmp_path.glob("runs/*/dental_report/*.csv"))]
     assert len(parts) > 1 and all(part[0] == HEADING for part in parts)
     rows = [row for part in parts for row in part[1:]]
