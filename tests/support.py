@@ -5,7 +5,7 @@ import uuid
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
@@ -13,6 +13,7 @@ from xml.sax.saxutils import escape, quoteattr
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,7 +98,10 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    sizes += filter(None, (core.statusStore().lastStageAttempt(it).shuffleWriteRecords() for it in sorted(stages)))
+    for stage in sorted(stages):
+        # In a long session, Spark forgets a skipped stage at once.
+        with suppress(Py4JJavaError):
+            sizes += filter(None, [core.statusStore().lastStageAttempt(stage).shuffleWriteRecords()])
 
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

@@ -55,8 +55,9 @@ def test_refunds_are_found_as_mismatches_in_flat_and_nested_form(consolidated):
 
 
 def test_statuses_and_file_names(consolidated):
-    plan = statements.plan_statements(records.accounts_of_lines(*consolidated), RunSettings(2025, ids_in_names=False))
-    assert sorted(tuples(statements.manifest(plan).drop("holder_name", "grand_total"))) == [
+    settings = RunSettings(2025, ids_in_names=False)
+    plan = statements.plan_statements(records.accounts_of_lines(*consolidated), settings)
+    assert sorted(tuples(statements.manifest(plan, settings).drop("holder_name", "grand_total", "path"))) == [
         (ID[1], "generated", "Ana_Lima_IR2025.txt", 5, 23),
         (ID[3], "generated", "Davi_Reis_IR2025.txt", 2, 6),
         (ID[6], "skipped", None, 0, 0),
@@ -72,15 +73,16 @@ def test_no_two_statements_share_a_file(spark):
     columns = "holder_id string, holder_name string, own_file_name string"
     names = small_table(spark, columns, [(ID[n], *named) for n, named in holders.items()])
     accounts = records.accounts_of_records(stored.drop("holder_name").join(names, "holder_id"))
-    plan = statements.plan_statements(accounts, RunSettings(2025, ids_in_names=False))
-    assert sorted(tuples(statements.manifest(plan), "holder_id", "status", "file_name")) == [
+    settings = RunSettings(2025, ids_in_names=False)
+    plan = statements.plan_statements(accounts, settings)
+    assert sorted(tuples(statements.manifest(plan, settings), "holder_id", "status", "file_name")) == [
         (ID[1], "generated", f"Ana_{ID[1]}_IR2025.txt"),
         (ID[2], "generated", f"Ana_{ID[2]}_IR2025.txt"),
         (ID[3], "generated", f"Ana_{ID[1]}_{ID[3]}_IR2025.txt"),
         (ID[4], "generated", "own.txt"),
         (ID[5], "generated", "Eva_IR2025.txt"),
-        (ID[6], "error_write", None),
-        (ID[7], "error_write", None),
+        (ID[6], "generated", "Ivo_IR2025.txt"),
+        (ID[7], "generated", "Ivo_IR2025.2.txt"),
     ]
 
 
