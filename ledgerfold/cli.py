@@ -1,15 +1,16 @@
-"""The command line: `python -m ledgerfold statements | verify | dental-report | query`.
+"""The command line: `python -m ledgerfold intake | statements | verify | dental-report | query`.
 
 Every option can also stand in a TOML file given with `--config`; an argument overrides the file.
 """
 
 import argparse
 import logging
+import threading
 import time
 import tomllib
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import fields
-from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from ledgerfold import model
 from ledgerfold.frames import require_columns, small_table
 from ledgerfold.jobs import workbook_runs
+from ledgerfold.jobs.archive import StatementArchive
 from ledgerfold.jobs.ledger_runs import LedgerRun
-from ledgerfold.jobs.statement_run import RunStopped, audit_billing, sponsored_run
+from ledgerfold.jobs.statement_run import RunStopped, audit_billing
 from ledgerfold.jobs.verification import INTACT, verify_statements
+from ledgerfold.jobs.workbook_runs import Workbooks
 from ledgerfold.model import PLAN_KINDS
-from ledgerfold.operators.headers import LAYOUTS
+from ledgerfold.operators.headers import LAYOUTS, Layouts
 from ledgerfold.operators.statements import SECTION_TITLES
 from ledgerfold.plans import catalog
 from ledgerfold.session import build_session
@@ -32,6 +35,7 @@ from ledgerfold.settings import REPORT_FORMATS, STATEMENT_FORMATS, SUBFOLDER_LEV
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sources.tables import read_expected, read_ledgers, register_of_ledgers
 from ledgerfold.sources.workbook_files import list_files, list_folder
+from ledgerfold.streaming.workbook_stream import WorkbookIntake
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +44,12 @@ EXIT_STOPPED = 130
 
 Options = dict[str, Any]
 
-_INPUT_FORMS = (("workbooks",), ("ledgers",), PLAN_KINDS)
+_INPUT_FORMS = (("workbooks",), ("intake",), ("ledgers",), PLAN_KINDS)
 _CONFIGURABLE = {
     *(field.name for field in fields(RunSettings)),
     *("workbooks", "register", "ledgers", *PLAN_KINDS, "tables", "providers", "templates", "without"),
     *("require_templates", "output", "local_cores", "dry_run", "resume", "stop_after"),
+    *("inbox", "every", "intake", "archive", "repair"),
 }
 
 
@@ -55,7 +60,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     try:
         options = _with_configured(arguments)
-        _required(options, "output")
+        _required(options, "intake" if options["command"] is _intake else "output")
         return options["command"](spark or build_session(options.get("local_cores")), options)
     except (ValueError, OSError, AnalysisException) as fault:
         log.error("%s", fault)
@@ -81,13 +86,14 @@ def _parser() -> argparse.ArgumentParser:
         action=argparse.BooleanOptionalAction,
         help="fail at a faulty workbook instead of reporting it; the default for single workbooks",
     )
-    inputs = run.add_argument_group("input, in one of three forms")
+    inputs = run.add_argument_group("input, in one of four forms")
     inputs.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files whose names start with their ID")
+    inputs.add_argument("--intake", metavar="FOLDER", help="the workbooks that the command `intake` has stored there")
     inputs.add_argument("--ledgers", metavar="FOLDER", help="folder of <kind>_ledger.parquet tables")
     inputs.add_argument(
         "--register",
         metavar="TABLE",
-        help="Parquet table of the workbooks expected in either folder; for ledgers, workbooks.parquet beside them",
+        help="Parquet table of the workbooks expected in such a folder; for ledgers, workbooks.parquet beside them",
     )
     for kind in PLAN_KINDS:
         inputs.add_argument(f"--{kind}", metavar="FILE", help=f"one sponsor's {kind} workbook")
@@ -95,6 +101,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Yearly health-plan statements and reports.")
     commands = parser.add_subparsers(required=True)
 
+    intake = commands.add_parser("intake", help="store arriving workbooks for later runs", parents=[basics], **quiet)
+    intake.set_defaults(command=_intake)
+    intake.add_argument("--inbox", metavar="FOLDER", help="where .xlsx files arrive, named by their ID")
+    intake.add_argument("--intake", metavar="FOLDER", help="where their rows are stored")
+    intake.add_argument("--every", type=float, metavar="MINUTES", help="keep looking, with this pause")
+
     statements = commands.add_parser("statements", help="write one statement per plan holder", parents=[run], **quiet)
     statements.set_defaults(command=_statements)
     statements.add_argument("--providers", metavar="TABLE", help="Parquet table of who bills each category")
@@ -109,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     statements.add_argument("-n", "--dry-run", action="store_true", help="only load, consolidate and check")
     statements.add_argument("--resume", action="store_true", help="keep the files of a stopped run")
     statements.add_argument("--stop-after", type=float, metavar="MINUTES", help="begin no file after this time")
+    statements.add_argument(
+        "--hold-incomplete", action="store_true", help="hold back the holders of sponsors with a faulty workbook"
+    )
+    statements.add_argument("--archive", action="store_true", help="add what has changed to the output, as an edition")
+    statements.add_argument("--repair", action="store_true", help="also write an archive's damaged files again")
 
     verify = commands.add_parser("verify", help="hold statements against their manifest", parents=[basics], **quiet)
     verify.set_defaults(command=_verify)
@@ -166,7 +183,7 @@ def _settings(options: Options) -> RunSettings:
     _required(options, "year")
     forms = _input_forms(options)
     if len(forms) != 1:
-        raise ValueError("Give the input in exactly one form: --workbooks, --ledgers or single workbooks")
+        raise ValueError("Give the input in exactly one form: --workbooks, --intake, --ledgers or single workbooks")
     common = dict(options.get("template", {}))
     sections = common.pop("sections", {})
     if unknown := sorted(sections.keys() - SECTION_TITLES):
@@ -188,8 +205,11 @@ def _ledger_run(spark: SparkSession, options: Options, record: RunRecord, kinds:
     return LedgerRun(ledgers, _settings(options), record, _register(spark, options))
 
 
-def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The listing and the register. Of single workbooks, those of `kinds` count, and the first is required."""
+def _workbooks(spark: SparkSession, options: Options, kinds: Sequence[str]) -> tuple[Workbooks, DataFrame]:
+    """The workbooks and their register. Of single workbooks, those of `kinds` count, and the first is required."""
+    if "intake" in options:
+        register, intake = _register(spark, options), WorkbookIntake(spark, options["intake"])
+        return intake.workbooks(), register
     if "workbooks" in options:
         register = _register(spark, options)
         return list_folder(spark, options["workbooks"]), register
@@ -219,28 +239,57 @@ def _templates(spark: SparkSession, options: Options) -> DataFrame | None:
     return require_columns(spark.read.parquet(options["templates"]), model.TEMPLATES, "The template table")
 
 
+def _intake(spark: SparkSession, options: Options) -> int:
+    intake, inbox = WorkbookIntake(spark, options["intake"]), _required(options, "inbox")
+    if "every" in options:
+        with suppress(KeyboardInterrupt):
+            intake.watch(inbox, threading.Event(), 60 * options["every"])
+    else:
+        intake.take_in(inbox)
+    RunRecord(spark, intake.folder).warn("quarantine", intake.quarantine())
+    return 0
+
+
 def _statements(spark: SparkSession, options: Options) -> int:
     settings = _settings(options)
+    if options.get("repair") and not options.get("archive"):
+        raise ValueError("--repair needs --archive; any other run writes all its files again anyway")
     deadline = time.time() + 60 * options.get("stop_after", float("inf"))
     kinds = [kind for kind in PLAN_KINDS if kind not in options.get("without", ())]
     record, providers = RunRecord(spark, options["output"]), _providers(spark, options)
-    templates, required = _templates(spark, options), options.get("require_templates", False)
-    if "ledgers" in options:
-        ledgers = _ledger_run(spark, options, record, kinds)
-        audit, plan = ledgers.audit, partial(ledgers.statements, providers, templates, required)
-    else:
-        (listing, register), layouts = _workbooks(spark, options, kinds), {kind: LAYOUTS[kind] for kind in kinds}
-        billing = workbook_runs.admit(listing, register, settings, record, layouts=layouts).billing()
-        audit = partial(audit_billing, billing, record)
-        plan = partial(sponsored_run, billing, register, providers, settings, templates, required)
+    paper = _templates(spark, options), options.get("require_templates", False)
     if options.get("dry_run"):
-        audit()
+        _audit(spark, options, record, kinds)
         return 0
-    return plan().write(record, options.get("resume", False), lambda _: time.time() >= deadline).counts.exit_code
+    if "ledgers" in options:
+        run = _ledger_run(spark, options, record, kinds).statements(providers, *paper)
+    else:
+        sent = _workbooks(spark, options, kinds)
+        run = workbook_runs.plan_statements(*sent, providers, settings, record, *paper, _layouts(kinds))
+
+    def is_late(_: str) -> bool:
+        return time.time() >= deadline
+
+    if options.get("archive"):
+        return StatementArchive(spark, record.output).issue(run, options.get("repair", False), is_late).counts.exit_code
+    return run.write(record, options.get("resume", False), is_late).counts.exit_code
+
+
+def _layouts(kinds: Sequence[str]) -> Layouts:
+    return {kind: LAYOUTS[kind] for kind in kinds}
+
+
+def _audit(spark: SparkSession, options: Options, record: RunRecord, kinds: Sequence[str]) -> None:
+    if "ledgers" in options:
+        _ledger_run(spark, options, record, kinds).audit()
+    else:
+        intake = workbook_runs.admit(*_workbooks(spark, options, kinds), _settings(options), record, _layouts(kinds))
+        audit_billing(intake.billing(), record)
 
 
 def _verify(spark: SparkSession, options: Options) -> int:
-    files = verify_statements(spark, options["output"])
+    archive = StatementArchive(spark, options["output"])
+    files = archive.verify() if archive.editions() else verify_statements(spark, options["output"])
     faulty = RunRecord(spark, options["output"]).warn("faulty_files", files.where(F.col("finding") != INTACT))
     return 0 if faulty.isEmpty() else EXIT_FAILED
 

@@ -2,11 +2,12 @@
 
 A ledger cannot show that a month never came; its figures are just short. So every run first holds the workbooks that it
 reads against the register, and keeps those that are absent or lack a sheet as `faulty_workbooks`. No statement and no
-report is written before that. A `strict` run ends there, and any other goes on with the rows that it has.
+report is written before that. A `strict` run ends there. Any other goes on with the rows that it has, though with
+`hold_incomplete` only for the holders whose sponsors have sent everything.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +40,32 @@ class LedgerRun:
         self, providers: DataFrame, templates: DataFrame | None = None, required: bool = False
     ) -> StatementRun:
         """The planned statements, on the sponsors' `templates` if given. Write them to this run's `record`."""
+        if self.settings.hold_incomplete and self.register is None:
+            raise ValueError("Statements can be held back only with a register of the expected workbooks")
         options = self.register, providers, self.settings, templates, required
-        return self._checked(lambda: sponsored_run(self._billing(), *options))
+        faulty, run = self._checked(lambda: sponsored_run(self._billing(), *options))
+        return run.holding_back(self.register, faulty, self.record) if self.settings.hold_incomplete else run
+
+    def corrected(self, corrections: DataFrame) -> "LedgerRun":
+        """A further run on the same output, with corrected health sheets in place of those that were sent first."""
+        ledgers = {**self.ledgers, "health": reissues.corrected_ledger(self.ledgers["health"], corrections)}
+        return replace(self, ledgers=ledgers, record=RunRecord(self._spark, self.record.output))
 
     def reissue(self, corrections: DataFrame, providers: DataFrame) -> DataFrame:
         """Write the statements that corrected health sheets change. A sheet that comes only as a correction counts."""
+        if self.settings.hold_incomplete:
+            raise ValueError("A reissue does not know who was held back. Issue the `corrected` run to an archive")
         self.check(reissues.corrected_sheets(self.ledgers["health"], corrections))
         return reissue(self._billing(), self._chosen(corrections), providers, self.settings, self.record)
 
     def audit(self) -> DataFrame:
         """The dry run; returns the totals that differ from their lines."""
-        return self._checked(lambda: audit_billing(self._billing(), self.record))
+        _, issues = self._checked(lambda: audit_billing(self._billing(), self.record))
+        return issues
 
     def dental_report(self) -> DataFrame:
         """Export one report over all workbooks as the run's `dental_report`, and return its rows."""
-        report = self._checked(lambda: report_run.compile_report(self._chosen(self.ledgers["dental"]), self.record))
+        _, report = self._checked(lambda: report_run.compile_report(self._chosen(self.ledgers["dental"]), self.record))
         report_run.publish_report(report, self.record)
         return report
 
@@ -79,12 +91,11 @@ class LedgerRun:
     def _spark(self) -> SparkSession:
         return next(iter(self.ledgers.values())).sparkSession
 
-    def _checked[T](self, prepare: Callable[[], T]) -> T:
-        """The result of work that publishes nothing. It waits for the check only where that can end the run."""
+    def _checked[T](self, prepare: Callable[[], T]) -> tuple[DataFrame, T]:
+        """The faults, and the result of work that publishes nothing. It waits only for a check that can end the run."""
         if self.settings.strict:
-            self.check()
-            return prepare()
-        return side_by_side(self._spark, self.check, prepare)[1]
+            return self.check(), prepare()
+        return tuple(side_by_side(self._spark, self.check, prepare))
 
     def _chosen(self, monthly_rows: DataFrame) -> DataFrame:
         return monthly_rows.where(F.col("sheet").isin(*self.settings.sheets)) if self.settings.sheets else monthly_rows

@@ -10,6 +10,7 @@ A run leaves this in its output folder:
     runs/<time>/counts        one row: holders, generated, skipped, errors, issues, exit code
     runs/<time>/failures      the reason for each file that could not be written, if any
     runs/<time>/altered_text  the characters that each holder's PDF could not show as they are, if any
+    runs/<time>/held          if the settings say so: who gets no statement yet, and which workbook they wait for
     runs/<time>/withdrawn     of a reissue: the earlier files that are void, with their paths
 """
 
@@ -22,9 +23,10 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerfold.model import HOLDER_COLUMNS
 from ledgerfold.operators import records, reissues, statement_tables, statements, validation
 from ledgerfold.operators.consolidation import Billing
+from ledgerfold.operators.holds import held_holders
+from ledgerfold.operators.statements import CONTENT
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents
 from ledgerfold.sinks.findings import RunRecord
@@ -35,9 +37,6 @@ from ledgerfold.workspace import checkpoint, side_by_side
 
 log = logging.getLogger(__name__)
 
-# The columns of a plan that decide what a holder's statement is called and shows.
-_CONTENT = (*HOLDER_COLUMNS, "lines_hash", "file_name")
-
 
 class RunStopped(RuntimeError):
     """A run was told to stop before all its files were written. It can be resumed."""
@@ -55,19 +54,25 @@ class RunResult:
 
 @dataclass(frozen=True)
 class StatementRun:
-    """A planned run. Planning settles every holder's status and file name, and writes no statement."""
+    """A planned run. Planning settles every holder's status and file name, and writes no statement.
+
+    A run that holds statements back knows the `held` holders and the `awaited` workbooks.
+    """
 
     plan: DataFrame
     lines: DataFrame
     providers: DataFrame
     settings: RunSettings
     stationery: Stationery | None = None
+    billing: Billing | None = None
+    held: DataFrame | None = None
+    awaited: DataFrame | None = None
 
     @classmethod
     def of_billing(cls, billing: Billing, providers: DataFrame, settings: RunSettings) -> "StatementRun":
         holders, lines = billing.holders_and_lines()
         plan = statements.plan_statements(records.accounts_of_lines(holders, lines), settings, clean_ids=True)
-        return cls(plan, lines, providers, settings)
+        return cls(plan, lines, providers, settings, billing=billing)
 
     @classmethod
     def of_records(cls, stored: DataFrame, providers: DataFrame, settings: RunSettings) -> "StatementRun":
@@ -79,6 +84,20 @@ class StatementRun:
         plan = checkpoint(statements.with_sponsors(self.plan, sponsors, templates if required else None))
         return replace(self, plan=plan, stationery=Stationery(templates, required))
 
+    def holding_back(self, register: DataFrame, faulty: DataFrame, record: RunRecord) -> "StatementRun":
+        """This run of a billing, with the status 'held' for the `held_holders`. All others keep their file names."""
+        holds = held_holders(self.billing, register, faulty)
+        status = F.when(F.isnotnull("fault"), statements.HELD).otherwise(F.col("status"))
+        plan = checkpoint(self.plan.join(holds, "holder_id", "left").withColumn("status", status))
+        held = record.warn("held", plan.where(F.col("status") == statements.HELD).select(holds.columns))
+        plan = plan.select(self.plan.columns)
+        return replace(self, plan=plan, lines=self._lines_of_due(plan), held=held, awaited=faulty)
+
+    def without(self, holders: DataFrame) -> "StatementRun":
+        """This run for all but the given holders. The others keep their file names."""
+        plan = checkpoint(self.plan.join(holders, "holder_id", "left_anti"))
+        return replace(self, plan=plan, lines=self._lines_of_due(plan))
+
     @property
     def due(self) -> DataFrame:
         return self.plan.where(F.col("status") == statements.GENERATED)
@@ -90,9 +109,9 @@ class StatementRun:
 
     def changed_since(self, earlier: "StatementRun") -> "StatementRun":
         """This run for just the unskipped holders whose name, totals or lines are not those of an earlier one."""
-        same = [self.plan[column].eqNullSafe(earlier.plan[column]) for column in _CONTENT]
+        same = [self.plan[column].eqNullSafe(earlier.plan[column]) for column in CONTENT]
         plan = checkpoint(self.plan.join(earlier.plan, same, "left_anti").where(F.col("status") != statements.SKIPPED))
-        return replace(self, plan=plan, lines=self.lines.join(plan, "holder_id", "left_semi").hint("rebalance"))
+        return replace(self, plan=plan, lines=self._lines_of_due(plan))
 
     def write(
         self, record: RunRecord, resume: bool = False, stop_before: documents.StopSignal | None = None
@@ -129,6 +148,10 @@ class StatementRun:
         log.info("%d statements in %s, %d errors", counts.generated, folder, counts.errors)
         return RunResult(folder, manifest, counts, outcomes.files)
 
+    def _lines_of_due(self, plan: DataFrame) -> DataFrame:
+        due = plan.where(F.col("status") == statements.GENERATED)
+        return self.lines.join(due, "holder_id", "left_semi").hint("rebalance")
+
     def _write_files(
         self, folder: str, record: RunRecord, resume: bool, stop_before: documents.StopSignal | None
     ) -> documents.Outcomes:
@@ -149,10 +172,11 @@ class StatementRun:
     @cached_property
     def _digest(self) -> str:
         """Of all that decides the files' paths and content, in any order of rows."""
-        tables = {"due": self.due.select(*_CONTENT), "providers": self.providers}
+        tables = {"due": self.due.select(*CONTENT), "providers": self.providers}
         options = asdict(self.settings) | {"strict": None}
+        del options["hold_incomplete"]
         if self.stationery:
-            tables |= {"due": self.due.select(*_CONTENT, "sponsor_id"), "templates": self.stationery.templates}
+            tables |= {"due": self.due.select(*CONTENT, "sponsor_id"), "templates": self.stationery.templates}
             options |= {"templates_required": self.stationery.required}
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)").alias("hash")
         hashed = [rows.select(F.lit(name).alias("table"), row_hash) for name, rows in tables.items()]

@@ -26,16 +26,41 @@ def verify_statements(spark: SparkSession, output: str) -> DataFrame:
     listed = manifest.join(written, "file_name").select("holder_id", "path", "sha256")
     files = files_in(spark, f"{output}/{STATEMENT_FOLDER}").select("path")
     found = flat_map(files, _with_digest, {"path": "string", "found": "string"})
+    both = listed.join(found.withColumn("path", F.substr("path", F.lit(len(output) + 2))), "path", "full")
+    return _findings(both)
+
+
+def verify_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """Like `verify_statements`, for files given by `holder_id`, `sha256` and a `path` within a qualified folder.
+
+    Each is opened where it should be. The folder is not listed, so whatever else it holds costs nothing.
+    """
+
+    def look_up(holder_id: str, path: str, sha256: str) -> Iterator[tuple]:
+        try:
+            yield holder_id, path, sha256, _digest(f"{folder}/{path}")
+        except FileNotFoundError:
+            yield holder_id, path, sha256, None
+
+    columns = ["holder_id", "path", "sha256"]
+    spread = listed.select(columns).repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
+    return _findings(flat_map(spread, look_up, dict.fromkeys([*columns, "found"], "string")))
+
+
+def _findings(files: DataFrame) -> DataFrame:
     finding = (
         F.when(F.isnull("found"), "missing")
         .when(F.isnull("sha256"), "stray")
         .when(F.col("found") != F.col("sha256"), "altered")
         .otherwise(INTACT)
     )
-    both = listed.join(found.withColumn("path", F.substr("path", F.lit(len(output) + 2))), "path", "full")
-    return both.select("holder_id", "path", finding.alias("finding"))
+    return files.select("holder_id", "path", finding.alias("finding"))
 
 
 def _with_digest(path: str) -> Iterator[tuple[str, str]]:
+    yield path, _digest(path)
+
+
+def _digest(path: str) -> str:
     with open_stored(path) as content:
-        yield path, hashlib.file_digest(content, "sha256").hexdigest()
+        return hashlib.file_digest(content, "sha256").hexdigest()

@@ -1,6 +1,8 @@
 """The runs that start from .xlsx files: statements, the dry run, and the dental reports.
 
-The `listing` comes from `list_folder` or `list_files`, and the `register` says which kind each workbook is.
+The `workbooks` are a listing from `list_folder` or `list_files`, or what a `WorkbookIntake` has already decoded. The
+`register` says which kind each is.
+
 A faulty workbook is quarantined: none of its rows count, and the run's tables `unusable_files` and
 `rejected_workbooks` say why. It stops the run only if the settings are `strict`.
 """
@@ -10,25 +12,27 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.jobs.statement_run import RunResult, audit_billing, sponsored_run
+from ledgerfold.jobs.statement_run import RunResult, StatementRun, audit_billing, sponsored_run
 from ledgerfold.operators import reports
 from ledgerfold.operators.headers import LAYOUTS, Layouts
 from ledgerfold.operators.intake import OK, Intake
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.report_files import export_reports
-from ledgerfold.sources.workbook_files import decode_workbooks
+from ledgerfold.sources.workbook_files import DecodedWorkbooks, decode_workbooks
 from ledgerfold.workspace import side_by_side, work_table
 
 log = logging.getLogger(__name__)
 
+Workbooks = DataFrame | DecodedWorkbooks
+
 
 class WorkbookRejected(ValueError):
     """A run that must be complete met a faulty workbook."""
 
 
 def admit(
-    listing: DataFrame,
+    workbooks: Workbooks,
     register: DataFrame,
     settings: RunSettings,
     record: RunRecord,
@@ -36,12 +40,12 @@ def admit(
     months_required: bool = False,
 ) -> Intake:
     """Decode the workbooks, have an `Intake` judge them, and report those that are left out."""
-    decoded = decode_workbooks(listing)
+    decoded = workbooks if isinstance(workbooks, DecodedWorkbooks) else decode_workbooks(workbooks)
     intake = Intake(register, decoded.cells, settings, layouts, months_required)
     unexpected = decoded.log.where(F.col("error").isNull()).join(register, "workbook_id", "left_anti")
     unusable = decoded.unreadable.unionByName(unexpected.fillna({"error": "not in the register"}))
     _, rejected = side_by_side(
-        listing.sparkSession,
+        register.sparkSession,
         lambda: record.warn("unusable_files", unusable),
         lambda: record.warn("rejected_workbooks", intake.rejected().join(decoded.log, "workbook_id", "left")),
     )
@@ -51,8 +55,24 @@ def admit(
     return intake
 
 
+def plan_statements(
+    workbooks: Workbooks,
+    register: DataFrame,
+    providers: DataFrame,
+    settings: RunSettings,
+    record: RunRecord,
+    templates: DataFrame | None = None,
+    required: bool = False,
+    layouts: Layouts = LAYOUTS,
+) -> StatementRun:
+    """The planned statements of all accepted workbooks, to be written to `record` or issued to an archive."""
+    intake = admit(workbooks, register, settings, record, layouts)
+    run = sponsored_run(intake.billing(), register, providers, settings, templates, required)
+    return run.holding_back(register, intake.rejected(), record) if settings.hold_incomplete else run
+
+
 def write_statements(
-    listing: DataFrame,
+    workbooks: Workbooks,
     register: DataFrame,
     providers: DataFrame,
     output: str,
@@ -61,15 +81,14 @@ def write_statements(
     templates: DataFrame | None = None,
 ) -> RunResult:
     """The yearly run: one statement per holder over all accepted workbooks, on the sponsors' `templates` if given."""
-    record = RunRecord(listing.sparkSession, output)
-    billing = admit(listing, register, settings, record).billing()
-    return sponsored_run(billing, register, providers, settings, templates).write(record, resume)
+    record = RunRecord(register.sparkSession, output)
+    return plan_statements(workbooks, register, providers, settings, record, templates).write(record, resume)
 
 
-def audit(listing: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
+def audit(workbooks: Workbooks, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
     """The dry run: one finding per rejected workbook and per mismatched total. It writes no statements."""
-    record = RunRecord(listing.sparkSession, output)
-    intake = admit(listing, register, settings, record)
+    record = RunRecord(register.sparkSession, output)
+    intake = admit(workbooks, register, settings, record)
 
     def as_findings(rows: DataFrame, kind: str, subject: str, finding: str, *figures: str) -> DataFrame:
         named = [F.col(subject).cast("string").alias("subject"), F.col(finding).alias("finding")]
@@ -81,12 +100,13 @@ def audit(listing: DataFrame, register: DataFrame, output: str, settings: RunSet
     return workbooks.unionByName(holders, allowMissingColumns=True)
 
 
-def write_dental_reports(listing: DataFrame, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
+def write_dental_reports(workbooks: Workbooks, register: DataFrame, output: str, settings: RunSettings) -> DataFrame:
     """Write `reports/` with one file per accepted dental workbook, and return all their rows."""
-    spark = listing.sparkSession
+    spark = register.sparkSession
     record = RunRecord(spark, output)
-    listing = listing.join(register.where(F.col("plan_kind") != "dental"), "workbook_id", "left_anti")
-    intake = admit(listing, register, settings, record, layouts={"dental": LAYOUTS["dental"]}, months_required=True)
+    if isinstance(workbooks, DataFrame):
+        workbooks = workbooks.join(register.where(F.col("plan_kind") != "dental"), "workbook_id", "left_anti")
+    intake = admit(workbooks, register, settings, record, layouts={"dental": LAYOUTS["dental"]}, months_required=True)
     accepted = intake.verdicts().where(F.col("status") == OK).select("workbook_id")
     rows = reports.dental_report_per_workbook(work_table(intake.ledger("dental"), "dental-rows"))
     people = rows.groupBy("workbook_id").agg(F.count_if(~F.col("is_separator")).alias("beneficiaries"))

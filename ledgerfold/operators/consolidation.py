@@ -106,6 +106,10 @@ class Billing:
         sponsored = self._first_sightings().join(register.select("workbook_id", "sponsor_id"), "workbook_id")
         return checkpoint(sponsored.select(*model.HOLDER_SPONSORS))
 
+    def first_workbooks(self) -> DataFrame:
+        """Each holder with the `workbook_id` in which they are met first."""
+        return self._first_sightings().select("holder_id", "workbook_id")
+
     def _first_sightings(self) -> DataFrame:
         in_health = health.holder_totals(health.family_months(self.health_rows))
         in_annual = annual.holder_totals(self.annual_rows)

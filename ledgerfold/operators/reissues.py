@@ -27,6 +27,13 @@ def corrected_sheets(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame
     return health_ledger.select(*SHEET, "sheet").distinct().join(newest, list(SHEET), "left_anti").unionByName(newest)
 
 
+def corrected_ledger(health_ledger: DataFrame, reissues: DataFrame) -> DataFrame:
+    """The ledger with each reissued sheet in its highest revision, whether it had that sheet or not."""
+    revisions = work_table(latest_revisions(reissues), "latest-revisions")
+    untouched = filter_tiles(health_ledger.select(*HEALTH_LEDGER), revisions.select(*SHEET), keep=False)
+    return untouched.unionByName(work_table(rows_of_revisions(reissues, revisions).drop("revision"), "new-sheets"))
+
+
 def affected_billing(billing: Billing, reissues: DataFrame) -> tuple[Billing, Billing]:
     """The whole year of each holder who heads a family in a replaced or a new sheet, before and after the change."""
     spark, ledger = reissues.sparkSession, billing.health_rows.select(*HEALTH_LEDGER)

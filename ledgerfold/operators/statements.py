@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.tax_ids import shown_id
 from ledgerfold.functions.text import WHITE_SPACE_CLASS, joined, or_empty
-from ledgerfold.model import CATEGORIES, HOLDER_SPONSORS, PRINTED_CATEGORIES
+from ledgerfold.model import CATEGORIES, HOLDER_COLUMNS, HOLDER_SPONSORS, PRINTED_CATEGORIES
 from ledgerfold.operators.skew import number_rows, salt_of, splittable, with_group_values
 from ledgerfold.settings import RunSettings
 from ledgerfold.workspace import checkpoint, measured
@@ -37,9 +37,12 @@ HEADER_NAME_WIDTH = 50
 MAX_FILE_NAME_BYTES = 255
 # A table's heading row and total row.
 FRAME_ROWS = 2
+# The columns of a plan that decide what a holder's statement is called and shows.
+CONTENT = (*HOLDER_COLUMNS, "lines_hash", "file_name")
 
 GENERATED = "generated"
 SKIPPED = "skipped"
+HELD = "held"
 NO_PAGES = "error_no_pages"
 NO_TEMPLATE = "error_no_template"
 WRITE_ERROR = "error_write"

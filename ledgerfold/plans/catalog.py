@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.plans import auditing, ledgers, printing, reporting, sheets, updates, workbooks
+from ledgerfold.plans import auditing, issuing, ledgers, printing, reporting, sheets, updates, workbooks
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (ledgers, sheets, workbooks, printing, reporting, auditing, updates)
+        for module in (ledgers, sheets, workbooks, printing, issuing, reporting, auditing, updates)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.months import monthly_sheets
 from ledgerfold.jobs.ledger_runs import LedgerRun
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators.consolidation import Billing
@@ -14,6 +15,7 @@ from ledgerfold.workspace import new_folder
 # The ledgers and workbooks bill 2025; the stored holder records are those of the year before.
 THIS_YEAR = RunSettings(year=2025)
 LAST_YEAR = RunSettings(year=2024)
+WHOLE_YEAR = RunSettings(THIS_YEAR.year, sheets=monthly_sheets(THIS_YEAR.year))
 
 
 def read_billing(spark: SparkSession, data_dir: str) -> Billing:

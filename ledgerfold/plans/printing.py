@@ -7,13 +7,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.months import monthly_sheets
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun, report_issues
 from ledgerfold.jobs.verification import verify_statements
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.operators import ledger_sheets, records, statement_tables, statements, validation
 from ledgerfold.operators.intake import OK
-from ledgerfold.plans.common import LAST_YEAR, THIS_YEAR, ledger_run, new_record, read_billing, read_register
+from ledgerfold.plans.common import (
+    LAST_YEAR,
+    THIS_YEAR,
+    WHOLE_YEAR,
+    ledger_run,
+    new_record,
+    read_billing,
+    read_register,
+)
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks import documents, statement_pdf
 from ledgerfold.sinks.findings import RunRecord
@@ -22,7 +29,6 @@ from ledgerfold.sources.tables import read_ledgers, read_table
 from ledgerfold.workspace import checkpoint
 
 OCTOBER_ONLY = RunSettings(year=2026, sheets=("OUT 2025",), ids_in_names=False)
-WHOLE_YEAR = replace(THIS_YEAR, sheets=monthly_sheets(THIS_YEAR.year))
 
 _REPRINT_COLUMNS = ("holder_id", "status", "file_name", "pages", "table_rows")
 

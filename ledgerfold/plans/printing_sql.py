@@ -181,7 +181,7 @@ STATEMENT_RUN_SUMMARY = query(
     FROM manifest""",
 )
 
-_CONTENT = """
+STATEMENT_CONTENT = """
     SELECT manifest.*, (
         holders, (SELECT list(l ORDER BY category, line_no) FROM lines l WHERE l.holder_id = holders.holder_id)
     ) AS content
@@ -189,8 +189,8 @@ _CONTENT = """
 
 REISSUE_STATEMENTS = query(
     CORRECTED_LEDGER,
-    f"earlier AS ({query(consolidated(), manifest(2025), _CONTENT)})",
-    f"later AS ({query(consolidated('merged'), manifest(2025), _CONTENT)})",
+    f"earlier AS ({query(consolidated(), manifest(2025), STATEMENT_CONTENT)})",
+    f"later AS ({query(consolidated('merged'), manifest(2025), STATEMENT_CONTENT)})",
     """
     SELECT * EXCLUDE (content) FROM (FROM later EXCEPT FROM earlier) WHERE status <> 'skipped'
     UNION ALL
@@ -225,15 +225,15 @@ CHECK_LEDGER_SHEETS = """
         bool_and(status = 'ok') OVER (PARTITION BY run_name) AS run_ok
     FROM checked"""
 
-_WHOLE_YEAR = "[m || ' 2025' FOR m IN string_split('JAN FEV MAR ABR MAI JUN JUL AGO SET OUT NOV DEZ', ' ')]"
+WHOLE_YEAR = "[m || ' 2025' FOR m IN string_split('JAN FEV MAR ABR MAI JUN JUL AGO SET OUT NOV DEZ', ' ')]"
 
 SHORT_STATEMENTS = query(
-    f"year_health AS (FROM health_ledger WHERE list_contains({_WHOLE_YEAR}, sheet))",
-    f"year_dental AS (FROM dental_ledger WHERE list_contains({_WHOLE_YEAR}, sheet))",
+    f"year_health AS (FROM health_ledger WHERE list_contains({WHOLE_YEAR}, sheet))",
+    f"year_dental AS (FROM dental_ledger WHERE list_contains({WHOLE_YEAR}, sheet))",
     consolidated("year_health", "year_dental"),
     f"""
     lacking AS (
-        SELECT workbook_id, plan_kind, [it FOR it IN {_WHOLE_YEAR} IF NOT list_contains(sheets, it)] AS missing_sheets
+        SELECT workbook_id, plan_kind, [it FOR it IN {WHOLE_YEAR} IF NOT list_contains(sheets, it)] AS missing_sheets
         FROM workbooks JOIN (
             SELECT 'health' AS plan_kind, workbook_id, list(DISTINCT sheet) AS sheets FROM year_health GROUP BY ALL
             UNION ALL SELECT 'dental', workbook_id, list(DISTINCT sheet) FROM year_dental GROUP BY ALL

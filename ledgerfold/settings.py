@@ -29,8 +29,9 @@ class RunSettings:
 
     `sheets`, if given, replaces every workbook's own sheet list. A workbook with neither is expected to
     have the twelve monthly sheets of `year`. A `strict` run ends at a rejected workbook, having written nothing
-    but the reason. Statements lie in one folder, however many they are, unless `subfolder_levels` puts so many levels
-    of 256 subfolders between.
+    but the reason. With `hold_incomplete`, only the holders of that workbook's sponsor go without a statement.
+    Statements lie in one folder, however many they are, unless `subfolder_levels` puts so many levels of 256 subfolders
+    between.
     """
 
     year: int
@@ -41,6 +42,7 @@ class RunSettings:
     statement_format: str = "txt"
     report_format: str = "csv"
     template: Template = Template()
+    hold_incomplete: bool = False
 
     def __post_init__(self) -> None:
         if self.sheets is not None and not self.sheets:

@@ -1,5 +1,7 @@
 """Backfills: stored billing data delivered to a job again, batch by batch, in its order of arrival."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +61,15 @@ def replay_rows(rows: DataFrame, job: LiveTotals, batches: int = BATCHES) -> Non
         job.start(job.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 
-def replay_workbooks(stored_files: DataFrame, job: WorkbookIntake, batches: int = BATCHES) -> None:
-    """As `replay_rows`, for a table of .xlsx files."""
-    inbox = new_folder(job.spark, "inbox")
+def workbook_arrivals(stored_files: DataFrame, batches: int = BATCHES) -> Iterator[str]:
+    """Drop a table of .xlsx files into a new folder batch by batch, and give that folder after each."""
+    inbox = new_folder(stored_files.sparkSession, "inbox")
     for batch in arrival_batches(stored_files, batches):
         export_workbooks(batch, inbox)
+        yield inbox
+
+
+def replay_workbooks(stored_files: DataFrame, job: WorkbookIntake, batches: int = BATCHES) -> None:
+    """As `replay_rows`, for a table of .xlsx files."""
+    for inbox in workbook_arrivals(stored_files, batches):
         job.take_in(inbox)

@@ -16,7 +16,7 @@ from ledgerfold import model
 from ledgerfold.frames import flat_map
 from ledgerfold.operators.skew import filter_tiles
 from ledgerfold.sources import workbook_files
-from ledgerfold.sources.folders import dated_files_in
+from ledgerfold.sources.folders import dated_files_in, file_info
 from ledgerfold.workspace import checkpoint, file_system, qualified, work_table
 
 VANISHED = "the file was gone before it could be read"
@@ -93,6 +93,17 @@ class WorkbookIntake:
         cells = self._decoded("cells")
         return (cells if void.isEmpty() else filter_tiles(cells, void, keep=False)).select(*model.CELL_ROWS)
 
+    def workbooks(self) -> workbook_files.DecodedWorkbooks:
+        """What has arrived so far, as the runs over workbooks take it. They then open no file again.
+
+        Later deliveries do not change it. A folder in which nothing was ever taken in is an error, not an empty year.
+        """
+        file_info(f"{self.folder}/stream")
+        log = checkpoint(self.log())
+        readable = log.where(F.isnull("error")).select("workbook_id", "delivery")
+        cells = filter_tiles(self._decoded("cells"), readable, keep=True)
+        return workbook_files.DecodedWorkbooks(cells.select(*model.CELL_ROWS), log.select(*workbook_files.FILE_LOG))
+
     def require_logged(self, sent: DataFrame) -> None:
         """Raise unless every `workbook_id` on a sender's own list is in the log."""
         if lost := sent.select("workbook_id").join(self._decoded("log"), "workbook_id", "left_anti").first():

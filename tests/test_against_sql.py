@@ -8,6 +8,8 @@ import pytest
 from ledgerfold.plans import (
     auditing,
     auditing_sql,
+    issuing,
+    issuing_sql,
     ledgers,
     ledgers_sql,
     printing,
@@ -62,6 +64,8 @@ SQL = {
     printing.short_statements: printing_sql.SHORT_STATEMENTS,
     printing.reissue_statements: printing_sql.REISSUE_STATEMENTS,
     printing.statement_run_summary: printing_sql.STATEMENT_RUN_SUMMARY,
+    issuing.statements_of_complete_sponsors: issuing_sql.STATEMENTS_OF_COMPLETE_SPONSORS,
+    issuing.statement_editions: issuing_sql.STATEMENT_EDITIONS,
     reporting.dental_report: reporting_sql.DENTAL_REPORT,
     reporting.dental_report_summary: reporting_sql.DENTAL_REPORT_SUMMARY,
     reporting.health_monthly_report: reporting_sql.HEALTH_MONTHLY_REPORT,
