@@ -98,7 +98,7 @@ def _agreed(so_far: bytes, other: bytes) -> bytes:
 
 def _extended(surroundings: DataFrame, reach: int) -> DataFrame:
     """Each span with what all blocks agree on around it. It is still `growing` if that is all that was compared."""
-    sides = (_shared_length(side, reach).alias(side) for side in ("before", "after"))
+    sides = (shared_length(side, reach).alias(side) for side in ("before", "after"))
     agreed = surroundings.groupBy(*_SPAN).agg(*sides, salts_in_use(_salt()))
     return agreed.select(
         *_PATTERN,
@@ -109,7 +109,7 @@ def _extended(surroundings: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _shared_length(strings: str, limit: int) -> Column:
+def shared_length(strings: str, limit: int) -> Column:
     """Aggregate: the length of the prefix that all strings share, found by bisection on the least and the greatest."""
     least, greatest = F.min(strings), F.max(strings)
 

@@ -12,7 +12,7 @@ One suffix array of a whole corpus would shuffle every byte a hundred times. Ins
 
 Hashes only decide what is compared with what. Repeats are found on the bytes, and none is missed. They are maximal
 within segments, so a long passage is found as a chain of overlapping repeats. That is enough to cut it; to list it,
-`passages` grows the chain into one group.
+`passages` grows the chain into one group, and `nested_repeats` finds the longer repeats among its occurrences.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.arrays import bounds_of, opens_run, owners, steps
 from ledgerfold.llm.batches import bytes_of, texts_of
 from ledgerfold.llm.blocks import SUM, Blocks, carried_columns, document_blocks
+from ledgerfold.llm.nested_repeats import nested_repeats
 from ledgerfold.llm.passages import grow_repeats
 from ledgerfold.llm.shards import Records
 from ledgerfold.llm.suffix_array import enhanced_suffix_array, maximal_intervals, segments, substrings
@@ -49,19 +50,24 @@ _MEMBERS = (
 _CUT = "doc_id long, n_bytes long, kept_bytes binary, spans array<struct<start: long, length: long>>"
 
 
-def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Maximal repeats with all their occurrences: `doc_id`, `start` and `length` in UTF-8 bytes, and `n_occurrences`.
+def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, nested: bool = True) -> DataFrame:
+    """All maximal repeats with all their occurrences: `doc_id`, `start` and `length` in UTF-8 bytes, `n_occurrences`.
 
-    No repeat can grow by a byte on either side without losing an occurrence, and each repeated string of `min_length`
-    bytes lies in one that occurs just as often. The occurrences of one repeat have the same `repeat_id`, and name the
-    earliest as `first_doc_id` and `first_start`. Null texts are empty; IDs are ordered as in `remove_repeats`.
+    A maximal repeat cannot grow by a byte on either side without losing an occurrence. Its occurrences have the same
+    `repeat_id`, and name the earliest as `first_doc_id` and `first_start`. Null texts are empty; IDs are ordered, and
+    long texts held, as in `remove_repeats`.
+
+    Among n near copies, each stretch between two edits is a maximal repeat, so the list can have some n^3 rows. Without
+    `nested`, a repeat may be left out if every `min_length` bytes of it also occur outside it. The others, the
+    *passages*, cover the same bytes.
     """
     columns = "n_occurrences", "first_doc_id", "first_start", "doc_id", "start", "length"
     with document_blocks(docs, F.col("doc_id").cast("long")) as blocks:
         with _repeats_in_segments(blocks, min_length) as found:
             pieces = _occurrences(found, F.col("places")).select("address", "row", "first_row", *columns)
-            grown = grow_repeats(pieces, blocks)
-    return grown.select(F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id"), *columns)
+            passages = grow_repeats(pieces, blocks)
+        listed = nested_repeats(passages, blocks) if nested else passages
+    return listed.select(F.concat_ws("-", "first_row", "first_start", "length").alias("repeat_id"), *columns)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

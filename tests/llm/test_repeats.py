@@ -88,23 +88,53 @@ def grown_by_brute_force(texts: dict, places: list, length: int) -> tuple:
     return length - first, tuple(sorted((n, start + first) for n, start in places))
 
 
-def assert_maximal(spark, rows, window):
-    texts, windows, groups = {n: (text or "").encode() for n, text in rows}, defaultdict(list), defaultdict(list)
+def repeats_by_brute_force(texts: dict, window: int, nested: bool) -> set:
+    """The repeat around each repeated window and, if `nested`, around each longer repeated string."""
+    windows, found = defaultdict(list), set()
     for n, text in texts.items():
         for start in range(len(text) - window + 1):
             windows[text[start : start + window]].append((n, start))
-    listed = repeats.maximal_repeats(table(spark, rows), window)
-    for repeat_id, length, *place in tuples(listed, "repeat_id", "length", "doc_id", "start"):
-        groups[repeat_id, length].append(tuple(place))
-    found = {(length, tuple(sorted(places))) for (_, length), places in groups.items()}
-    assert found >= {grown_by_brute_force(texts, places, window) for places in windows.values() if len(places) > 1}
-    for length, places in found:
-        string = texts[places[0][0]][places[0][1] :][:length]
-        everywhere = [(n, start) for n, start in windows[string[:window]] if texts[n].startswith(string, start)]
-        assert grown_by_brute_force(texts, everywhere, length) == (length, places)
+    # A window that always follows another, and only that one, grows into the same repeat.
+    followers = {tuple((n, start + 1) for n, start in places) for places in windows.values()}
+    strings = [(places, window) for places in windows.values() if tuple(places) not in followers]
+    while strings:
+        places, length = strings.pop()
+        if len(places) > 1 and (repeat := grown_by_brute_force(texts, places, length)) not in found:
+            found.add(repeat)
+            (length, places), by_next_byte = repeat, defaultdict(list)
+            for n, start in places:
+                by_next_byte[texts[n][start + length : start + length + 1]].append((n, start))
+            strings += [(some, length + 1) for byte, some in by_next_byte.items() if byte and nested]
     return found
 
 
+def assert_maximal(spark, rows, window, nested=True):
+    listed, groups = repeats.maximal_repeats(table(spark, rows), window, nested), defaultdict(list)
+    for *group, doc_id, start, length in tuples(listed):
+        groups[*group, length].append((doc_id, start))
+    assert all((len(places), *min(places)) == group[1:4] for group, places in groups.items())
+    found = sorted((group[-1], tuple(sorted(places))) for group, places in groups.items())
+    texts = {n: (text or "").encode() for n, text in rows}
+    assert len(found) == len(set(found))
+    assert repeats_by_brute_force(texts, window, nested) <= set(found) <= repeats_by_brute_force(texts, window, True)
+    return found
+
+
+@pytest.mark.parametrize("nested", [True, False])
+def test_a_repeat_whose_every_window_also_occurs_elsewhere(spark, tiny_blocks, nested):
+    whole = prose("whole", 700)
+    halves = [(3, f"3{whole[:3000]}3"), (4, f"4{whole[2800:]}4"), (5, f"5{whole[:150]}5")]
+    near_copies = [(10 + n, edited(prose("original", 200), 2, n)) for n in range(8)]
+    found = assert_maximal(spark, [(1, f"1{whole}1"), (2, whole), *halves, *near_copies], 100, nested)
+    assert ((len(whole.encode()), ((1, 1), (2, 0))) in found) == nested
+
+
+def test_rows_without_an_id_and_repeated_rows_are_occurrences_too(spark):
+    listed = repeats.maximal_repeats(table(spark, odd_rows()))
+    found = Counter(tuples(listed, "doc_id", "start", "first_doc_id", "n_occurrences"))
+    assert found == {(9001, 0, 9001, 2): 2, (9002, 0, 9002, 3): 1, (None, 0, 9002, 3): 2}
+
+
 def test_a_long_passage_is_one_group_even_if_a_part_of_it_occurs_elsewhere(spark, tiny_blocks):
     quoted = prose("quoted", 120)
     passage = f"{prose('head', 50)} {quoted} {prose('tail', 50)}"
