@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from ledgerfold.llm import queries
 from ledgerfold.llm.warc import index_pages, read_warc, write_warc
 from ledgerfold.sources.folders import files_in
-from tests.llm.corpora import prose, table
+from tests.llm.corpora import prose, sample_rows, table
 from tests.support import tuples
 
 PAGES = "page_id long, url string, html string"
@@ -70,3 +71,13 @@ def test_damage_is_an_error_wherever_it_lies(spark, tmp_path, position):
     (tmp_path / "a.warc.gz").write_bytes(archive)
     with pytest.raises(PythonException, match="DamagedArchive"):
         read_warc(files_in(spark, str(tmp_path)), 2000).collect()
+
+
+def test_the_query(spark, sample_dir):
+    responses, wanted = {}, []
+    for page_id, html in sorted(sample_rows(sample_dir, "pages", "page_id", "html")):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        verdict = ("response", None) if first == page_id else ("revisit", first)
+        wanted.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *verdict))
+    assert sorted(tuples(queries.archived_pages(spark, sample_dir))) == wanted
