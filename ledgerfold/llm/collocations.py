@@ -9,6 +9,7 @@ A text has A to Z lower-cased and is split into *pieces* at sentence punctuation
 spaces and tabs. Phrases lie within a piece, may overlap, and are counted per language.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from ledgerfold.llm.batches import blocks_of, bytes_of
 from ledgerfold.llm.expressions import utf8
 from ledgerfold.llm.misra_gries import HeavyHitters, may_pass, sieve_of
 from ledgerfold.llm.tables import stored
-from ledgerfold.llm.words import Words, byte_class, is_among
+from ledgerfold.llm.words import Words, byte_class, is_among, stretches
 from ledgerfold.operators.skew import number_rows
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -37,6 +38,9 @@ SLICE_WORDS = 1 << 19
 
 _ENDS_PIECE = byte_class(PIECE_ENDS)
 _IN_WORD = byte_class(set(range(256)) - {*PIECE_ENDS, *WORD_GAPS})
+# A run of gaps is never cut, as the stretch before it would have to be read to the run's end anyway.
+_BETWEEN_WORDS = re.compile(b"[%b]|(?<![%b])[%b]" % (PIECE_ENDS, WORD_GAPS, WORD_GAPS))
+_NEXT_WORD = b"[%b]*+[^%b]++" % (WORD_GAPS, PIECE_ENDS + WORD_GAPS)
 _COUNTS = "lang binary, phrase binary, n_words long, count long"
 
 
@@ -78,7 +82,7 @@ def frequent_phrases(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFr
     """`lang`, `phrase`, `n_words` and the exact `count` of all frequent words and phrases.
 
     The empty phrase counts all words of its language. A null text is empty, a null or absent `lang` is 'und', and
-    repeated rows all count. A text is split into words by one task, which takes about ten times its bytes.
+    repeated rows all count. A very long text is read by one task, which splits `BLOCK_BYTES` of it at a time.
     """
     spark, lang = docs.sparkSession, F.col("lang") if "lang" in docs.columns else F.lit(None)
     lang = F.coalesce(lang.cast("string"), F.lit(UNKNOWN_LANGUAGE)).cast("binary")
@@ -92,8 +96,8 @@ def frequent_phrases(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFr
         return may_pass(sieve.value, search.keys_of(hashes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, BLOCK_BYTES):
-            yield from _Block(block).counts(phrasing.max_words, may_survive)
+        for stretch in _stretches_of(batches, phrasing.max_words):
+            yield from stretch.counts(may_survive)
 
     counts = (
         texts.mapInArrow(count, _COUNTS)
@@ -103,13 +107,18 @@ def frequent_phrases(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFr
     return stored(counts.where(F.col("count") >= phrasing.min_count), "frequent-phrases")
 
 
-class _Block:
-    """The words of some texts, whose n-grams are grown a word at a time, for a slice of first words at once."""
+class _Stretch:
+    """The n-grams that begin between two bytes of a block, grown a word at a time for a slice of first words at once.
 
-    def __init__(self, texts: pa.RecordBatch) -> None:
+    The words after `stop` are read as far as such an n-gram can reach, so every n-gram is in exactly one stretch.
+    """
+
+    def __init__(self, texts: pa.RecordBatch, start: int, stop: int, max_words: int) -> None:
         data, bounds = bytes_of(texts["text"])
-        text = data.tobytes().lower()
-        words = Words(text, bounds, is_among(text, _IN_WORD))
+        end = re.compile(b"(?:%b){0,%d}" % (_NEXT_WORD, max_words - 1)).match(data, stop).end()
+        text = data[start:end].tobytes().lower()
+        words = Words(text, bounds.clip(start, end) - start, is_among(text, _IN_WORD))
+        self._max_words, self._own_words = max_words, int(np.searchsorted(words.starts, stop - start))
         self._distinct, self._codes = words.distinct, words.codes
         self._hashes = word_hashes(*bytes_of(words.distinct))[0] if len(words) else None
         self._continues = np.ones(len(words) + 1, bool)
@@ -120,23 +129,23 @@ class _Block:
         self._seeds = np.empty(len(self._langs), np.int64)
         self._seeds[langs.indices.to_numpy()] = texts["seed"].to_numpy()
 
-    def hashes(self, max_words: int) -> Iterator[np.ndarray]:
+    def hashes(self) -> Iterator[np.ndarray]:
         """A hash of every occurrence of every n-gram."""
         for last in self._slices():
             hashes, found = self._seeds[self._lang_codes[last]], []
-            for _ in range(max_words):
+            for _ in range(self._max_words):
                 found.append(self._extended(hashes, last))
                 going = np.flatnonzero(self._continues[last + 1])
                 hashes, last = found[-1][going], last[going] + 1
             yield np.concatenate(found)
 
-    def counts(self, max_words: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def counts(self, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         """The wanted n-grams, spelled out and counted. A frequent one has a frequent prefix, so no other is grown."""
         for last in self._slices():
             numbers, langs = self._lang_codes[last], self._langs
             hashes, phrases = self._seeds[numbers], pa.repeat(b"", len(langs))
             yield _counted(langs, phrases, 0, numbers)
-            for n_words in range(1, max_words + 1):
+            for n_words in range(1, self._max_words + 1):
                 hashes = self._extended(hashes, last)
                 wanted = np.flatnonzero(is_wanted(hashes))
                 hashes, last = hashes[wanted], last[wanted]
@@ -149,7 +158,7 @@ class _Block:
                 hashes, numbers, last = hashes[going], numbers[going], last[going] + 1
 
     def _slices(self) -> Iterator[np.ndarray]:
-        size = len(self._codes)
+        size = self._own_words
         return (np.arange(first, min(first + SLICE_WORDS, size)) for first in range(0, size, SLICE_WORDS))
 
     def _extended(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -161,9 +170,16 @@ def _counted(langs: pa.Array, phrases: pa.Array, n_words: int, occurrences: np.n
     return pa.record_batch({"lang": langs, "phrase": phrases, "n_words": sizes, "count": counts})
 
 
-def _all_hashes(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[np.ndarray]:
+def _stretches_of(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Stretch]:
     for texts in blocks_of(batches, BLOCK_BYTES):
-        yield from _Block(texts).hashes(max_words)
+        data, _ = bytes_of(texts["text"])
+        for start, stop in stretches(data, BLOCK_BYTES, _BETWEEN_WORDS):
+            yield _Stretch(texts, start, stop, max_words)
+
+
+def _all_hashes(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[np.ndarray]:
+    for stretch in _stretches_of(batches, max_words):
+        yield from stretch.hashes()
 
 
 def _words_of_phrase(count: Column) -> Column:

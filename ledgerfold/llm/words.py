@@ -1,6 +1,7 @@
 """The words of a block of texts, found and numbered without a Python object for each."""
 
-from collections.abc import Container
+import re
+from collections.abc import Container, Iterator
 
 import numpy as np
 
@@ -18,6 +19,16 @@ def is_among(text: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(text.translate(members), bool)
 
 
+def stretches(data: np.ndarray, size: int, cut: re.Pattern[bytes]) -> Iterator[tuple[int, int]]:
+    """Start and stop of the parts of some bytes. A part ends at the first `cut` that leaves it `size` bytes or more."""
+    start = 0
+    while start < len(data):
+        found = cut.search(data, start + size)
+        stop = found.start() if found else len(data)
+        yield start, stop
+        start = stop
+
+
 class Words:
     """The runs of bytes that are `in_word`, within each of the texts between `bounds`.
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -65,3 +66,12 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -
 def sample_rows(data_dir: str, name: str = "documents", *columns: str) -> list[tuple]:
     found = pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns or ("doc_id", "text")))
     return list(zip(*found.to_pydict().values()))
+
+
+def peak_memory(work) -> tuple[object, int]:
+    """What `work()` returns, and the most bytes that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerfold.frames import small_table
@@ -12,7 +13,7 @@ from ledgerfold.llm import collocations, misra_gries
 from ledgerfold.llm.arrays import scramble
 from ledgerfold.llm.collocations import Phrasing, frequent_phrases, mine_collocations
 from ledgerfold.llm.misra_gries import HeavyHitters, Summary
-from tests.llm.corpora import lower_words, odd_rows, prose, table
+from tests.llm.corpora import lower_words, odd_rows, peak_memory, prose, table
 from tests.support import tuples
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -82,6 +83,32 @@ def test_a_text_of_many_megabytes_without_a_break_is_counted_whole(spark):
     assert (found[""], found["to and fro"], found["fro to and fro"], len(found)) == (2_100_001, 700_000, 699_999, 13)
 
 
+def counted_in_stretches(rows, max_words):
+    langs = [("und" if lang is None else lang).encode() for *_, lang in rows]
+    texts = pa.record_batch({"lang": langs, "seed": [0] * len(rows), "text": [(row[1] or "").encode() for row in rows]})
+    counts = Counter()
+    for stretch in collocations._stretches_of([texts], max_words):
+        for batch in stretch.counts(lambda hashes: np.ones(len(hashes), bool)):
+            for lang, phrase, _, count in zip(*batch.to_pydict().values()):
+                counts[lang.decode(), tuple(word.decode() for word in phrase.split())] += count
+    return counts
+
+
+@pytest.mark.parametrize("size", [1, 7, 150, 1000])
+def test_no_phrase_is_lost_or_doubled_where_a_text_is_cut(monkeypatch, size):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", size)
+    awkward = ["a" + " " * 300 + "b\tc d e", "." * 300 + "f g", "h" * 300 + " i", " ", "", None, "j k ", "l"]
+    rows = corpus()[:12] + [(0, text, "en") for text in (*awkward, prose("long", 900, 25), "m n")]
+    assert counted_in_stretches(rows, 4) == counted_phrases(rows, 4)
+
+
+def test_the_words_of_a_long_text_are_not_held_all_at_once(monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 1 << 15)
+    texts = pa.record_batch({"lang": [b"en"], "seed": [0], "text": [b"a b c " * 1_000_000]})
+    hashes, peak = peak_memory(lambda: sum(map(len, collocations._all_hashes([texts], 2))))
+    assert hashes == 2 * 3_000_000 - 1 and peak < texts.nbytes
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, left, right = 3 * 10**18 + 1, 9 * 10**18, 9 * 10**18 + 7
     rows = [("en", "", 0, right), ("en", "p", 1, left), ("en", "q", 1, right), ("en", "p q", 2, a)]
