@@ -9,6 +9,15 @@ import numpy as np
 from ledgerfold.llm.arrays import bounds_of
 
 
+def condensed(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and scores of a shorter sequence with the same segments: each run without a positive one is summed."""
+    opens = scores > 0
+    opens[1:] |= scores[:-1] > 0
+    opens[:1] = True
+    places = np.flatnonzero(opens)
+    return places, np.add.reduceat(scores, places, dtype=np.int64)
+
+
 def maximal_segments(scores: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The `first` place, `stop` place and total of each segment of the integer sequences between `bounds`, in order.
 

@@ -11,22 +11,24 @@
 Steps 3 and 4 score each example without its own counts, so they see it as they will see a new document.
 """
 
+import json
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import opens_run, owners, steps
 from ledgerfold.llm.batches import blocks_of, bytes_of
 from ledgerfold.llm.expressions import utf8
 from ledgerfold.llm.parity_sketch import Similarity, Sketches
-from ledgerfold.llm.segments import maximal_segments
+from ledgerfold.llm.segments import condensed, maximal_segments
 from ledgerfold.llm.tables import bounded_sample, stored, stored_for_now
-from ledgerfold.llm.words import Words, byte_class, is_among
+from ledgerfold.llm.words import Words, byte_class, is_among, stretches
 
 BLOCK_BYTES = 4 << 20
 MAX_TOKEN_LETTERS = 64
@@ -39,6 +41,7 @@ SAMPLED_SHINGLES = 8
 _IN_TOKEN = byte_class({value for value in range(256) if value > 127 or chr(value).isalnum()})
 # The lead bytes and lengths in UTF-8 of U+0080 to U+00BF, U+2000 to U+2FFF and the emoji planes: marks and symbols.
 _SYMBOLS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
+_BETWEEN_TOKENS = re.compile(rb"[^0-9A-Za-z\x80-\xFF]|[%b]" % bytes(_SYMBOLS))
 # The weights for a clean example, for a toxic one, and for any other text.
 _WEIGHTS = ("without_clean", "without_toxic", "weight")
 _SCANNED = "doc_id long, role int, n_tokens long, segments array<struct<start: long, length: long, score: double>>"
@@ -77,21 +80,32 @@ class Lexicon:
         return texts.mapInArrow(scan_blocks, _SCANNED)
 
     def _scan_block(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        words, tokens, bounds = _tokenized(block["text"])
+        """Tokens are weighed a stretch at a time. Only their condensed scores are kept, which the scan takes whole."""
+        (data, bounds), roles = bytes_of(block["text"]), block["role"].to_numpy()
+        n_tokens, kept = np.zeros(len(block), np.int64), [np.zeros((3, 0), np.int64)]
+        for start, stop in stretches(data, BLOCK_BYTES, _BETWEEN_TOKENS):
+            words, tokens = _tokenized(data[start:stop], bounds.clip(start, stop) - start)
+            sizes = np.diff(words.firsts)
+            places, scores = condensed(self._scores(tokens)[np.repeat(roles, sizes), words.codes])
+            kept.append(np.stack([start + words.starts[places], start + words.ends[places], scores]))
+            n_tokens += sizes
+        starts, ends, scores = np.concatenate(kept, axis=1)
+
+        firsts, stops, totals = maximal_segments(scores, np.searchsorted(starts, bounds))
+        starts, ends = starts[firsts], ends[stops - 1]
+        first_segments = np.searchsorted(starts, bounds)
+        fields = starts - np.repeat(bounds[:-1], np.diff(first_segments)), ends - starts, totals * WEIGHT_UNIT
+        segments = pa.StructArray.from_arrays(fields, ["start", "length", "score"])
+        found = {"n_tokens": n_tokens, "segments": pa.ListArray.from_arrays(first_segments.astype(np.int32), segments)}
+        return pa.record_batch({"doc_id": block["doc_id"], "role": block["role"]} | found)
+
+    def _scores(self, tokens: pa.Array) -> np.ndarray:
+        """A row for each of `_WEIGHTS`: every token's weight, or else its stem's, less the toll."""
         stems = pc.utf8_slice_codeunits(tokens, 0, self.training.stem_letters)
         spellings = tokens, pc.binary_join_element_wise(stems, STEM_MARK, "")
         entry = pc.coalesce(*(pc.index_in(spelling, self.entries["token"]) for spelling in spellings), -1).to_numpy()
         weights = np.stack([np.append(self.entries[name].to_numpy(), 0) for name in _WEIGHTS]) - self.training.toll
-        weights, n_tokens = np.rint(weights / WEIGHT_UNIT).astype(np.int32), np.diff(words.firsts)
-        scores = weights[np.repeat(block["role"].to_numpy(), n_tokens), entry[words.codes]]
-
-        firsts, stops, totals = maximal_segments(scores, words.firsts)
-        first_segments = np.searchsorted(firsts, words.firsts)
-        starts = words.starts[firsts]
-        fields = starts - np.repeat(bounds[:-1], np.diff(first_segments)), words.ends[stops - 1] - starts
-        segments = pa.StructArray.from_arrays([*fields, totals * WEIGHT_UNIT], ["start", "length", "score"])
-        found = {"n_tokens": n_tokens, "segments": pa.ListArray.from_arrays(first_segments.astype(np.int32), segments)}
-        return pa.record_batch({"doc_id": block["doc_id"], "role": block["role"]} | found)
+        return np.rint(weights / WEIGHT_UNIT).astype(np.int32)[:, entry]
 
 
 @dataclass(frozen=True)
@@ -132,7 +146,8 @@ class ToxicityModel:
         """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1. Where labels disagree, 1 wins.
 
         Null IDs and labels are ignored, and so are texts without words. Of a group of near copies one is used, or
-        it would make all its words toxic. With no toxic example, every score is below one half.
+        it would make all its words toxic. With no toxic example, every score is below one half. An example is
+        counted whole by one task, which takes about twelve times its bytes.
         """
         toxic = F.max(F.col("toxic").cast("boolean")).cast("int").alias("role")
         labels = labels.select(F.col("doc_id").cast("long"), "toxic").dropna().groupBy("doc_id").agg(toxic)
@@ -146,12 +161,25 @@ class ToxicityModel:
         histogram = scanned.groupBy(level).agg(F.sum("role"), F.sum(1 - F.col("role"))).collect()
         return cls(lexicon, clean_text, *_logistic(*np.array([(0.0, 0, 1), *sorted(histogram)]).T))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, from which `load` reads it. Its `lexicon` is a table, open to review."""
+        spark.createDataFrame(self.lexicon.entries).coalesce(1).write.parquet(f"{folder}/lexicon")
+        fitted = {"training": asdict(self.lexicon.training), "clean_text": asdict(self.clean_text)}
+        fitted |= {"intercept": self.intercept, "slope": self.slope}
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(fitted))).write.text(f"{folder}/calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        fitted = json.loads(spark.read.text(f"{folder}/calibration").first().value)
+        lexicon = Lexicon(spark.read.parquet(f"{folder}/lexicon").toArrow(), Training(**fitted["training"]))
+        return cls(lexicon, CleanText(**fitted["clean_text"]), fitted["intercept"], fitted["slope"])
+
     def score(self, docs: DataFrame, significance: float = 0.01) -> DataFrame:
         """For each row: `doc_id`, `score` from 0 to 1, `evidence`, `n_tokens` and the significant `passages`.
 
         A passage has its `start` and `length` in UTF-8 bytes, its `score` and its `p_value`. All depend on the text
-        alone, and nothing is shuffled. A null or empty text has no evidence and the lowest score. A text is scanned
-        whole by one task, which takes about twelve times its bytes.
+        alone and nothing is shuffled, so `docs` may be a stream. A null or empty text has no evidence and the lowest
+        score. A very long text is scanned by one task, which splits `BLOCK_BYTES` of it at a time.
         """
         scanned = self.lexicon.scan(_texts(docs).withColumn("role", F.lit(_WEIGHTS.index("weight"))))
         rated = F.transform("segments", lambda it: it.withField("p_value", F.exp(-self.clean_text.surprise(it.score))))
@@ -169,15 +197,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
 
 
-def _tokenized(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
-    """The runs of letters and digits, the distinct ones lower-cased, and the bounds between the texts."""
-    data, bounds = bytes_of(texts)
+def _tokenized(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, pa.Array]:
+    """The runs of letters and digits of the texts between `bounds`, and the distinct ones lower-cased."""
     text = data.tobytes()
     in_token = is_among(text, _IN_TOKEN).copy()
     for lead, length in _SYMBOLS.items():
         in_token[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
     words = Words(text, bounds, in_token)
-    return words, pc.utf8_lower(words.distinct.cast(pa.string())), bounds
+    return words, pc.utf8_lower(words.distinct.cast(pa.string()))
 
 
 def _originals(examples: DataFrame) -> DataFrame:
@@ -199,7 +226,7 @@ def _originals(examples: DataFrame) -> DataFrame:
 def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each token of each block, the number of clean and of toxic examples that have it."""
     for block in blocks_of(batches, BLOCK_BYTES):
-        words, tokens, _ = _tokenized(block["text"])
+        words, tokens = _tokenized(*bytes_of(block["text"]))
         tokens = tokens.dictionary_encode()
         pairs = np.sort(owners(np.diff(words.firsts)) << 32 | tokens.indices.to_numpy()[words.codes])
         owner, token = np.divmod(pairs[opens_run(pairs)], 1 << 32)

@@ -3,15 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import queries
+from ledgerfold.llm import queries, toxicity
 from ledgerfold.llm.arrays import bounds_of
-from ledgerfold.llm.segments import maximal_segments
+from ledgerfold.llm.segments import condensed, maximal_segments
 from ledgerfold.llm.toxicity import ToxicityModel, Training
-from tests.llm.corpora import edited, odd_rows, prose, sample_rows, table
-from tests.support import tuples
+from tests.llm.corpora import edited, odd_rows, peak_memory, prose, sample_rows, table
+from tests.support import assert_same_rows, tuples
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ("grumkin", "Snarf", "blörp", "ZOGG", "wretchling")
@@ -33,6 +34,14 @@ def test_the_scan_finds_all_maximal_segments(seed):
     assert list(zip(*maximal_segments(np.array(scores), np.array(bounds)))) == expected
 
 
+@pytest.mark.parametrize("size", [0, 1, 60])
+def test_condensed_scores_have_the_same_segments(size):
+    scores = random.Random(size).choices([-2, -1, -1, 0, 3], k=size)
+    places, shorter = condensed(np.array(scores, np.int32))
+    firsts, stops, totals = maximal_segments(shorter, np.array([0, len(shorter)]))
+    assert list(zip(places[firsts], places[stops - 1] + 1, totals)) == best_segments(scores, 0, size)
+
+
 def test_the_scan_stays_linear_on_a_long_descent():
     scores = np.append(np.tile([1, -2], 300_000), 10**6)
     assert len(maximal_segments(scores, np.array([0, len(scores)]))[0]) == 300_001
@@ -70,6 +79,36 @@ def test_every_passage_of_a_text_of_many_megabytes_is_located(spark, model):
     assert clean.score < 0.5 < toxic.score and not clean.passages
 
 
+def block_of(texts):
+    encoded = [text.encode() for text in texts]
+    return pa.record_batch({"doc_id": range(len(texts)), "role": [2] * len(texts), "text": encoded})
+
+
+@pytest.mark.parametrize("size", [1, 9, 200])
+def test_segments_do_not_depend_on_where_a_text_is_cut(model, monkeypatch, size):
+    block = block_of(["", "—".join(INSULTS), "ZOGG", "😀".join(INSULTS), "", *(text for _, text in examples()[:11]), ""])
+    whole = model.lexicon._scan_block(block)
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES", size)
+    assert model.lexicon._scan_block(block).equals(whole) and len(whole["segments"].flatten()) >= 6
+
+
+def test_the_tokens_of_a_long_text_are_not_held_all_at_once(model, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES", 1 << 15)
+    block = block_of(["7 8 9 " * 1_000_000 + insult(1)])
+    scanned, peak = peak_memory(lambda: model.lexicon._scan_block(block))
+    assert [it["start"] for it in scanned["segments"][0].as_py()] == [6_000_000] and peak < block.nbytes
+
+
+def test_a_saved_model_scores_a_stream_as_the_fitted_one_scores_a_table(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    docs = table(spark, examples()[:50] + odd_rows())
+    docs.write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/inbox")
+    scoring = ToxicityModel.load(spark, f"{tmp_path}/model").score(arriving).writeStream.trigger(availableNow=True)
+    scoring.start(f"{tmp_path}/scores", "parquet", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), model.score(docs))
+
+
 def test_a_score_depends_on_the_text_alone(spark, model):
     rows = [*odd_rows(), *((doc_id, insult(7)) for doc_id in (None, 0, 1)), (5, "😀—«»"), *examples()[:20]]
     found = model.score(table(spark, rows)).collect()
@@ -85,10 +124,12 @@ def test_bytes_that_are_no_text_are_scored_too(spark, model):
 
 
 @pytest.mark.parametrize("labels", [[], [(n, 0) for n in range(50)]], ids=["none", "all clean"])
-def test_without_toxic_examples_nothing_is_toxic(spark, labels):
+def test_without_toxic_examples_nothing_is_toxic(spark, labels, tmp_path):
     docs = table(spark, examples()[:50] + odd_rows())
     model = ToxicityModel.fit(docs, table(spark, labels, LABELS), Training(max_examples=20))
     assert all(0 < score < 0.5 for (score,) in tuples(model.score(docs), "score"))
+    model.save(spark, str(tmp_path))
+    assert_same_rows(ToxicityModel.load(spark, str(tmp_path)).score(docs), model.score(docs))
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, sample_dir):
