@@ -4,6 +4,8 @@ Each *edition* is an ordinary statement run in a folder of its own, over just th
 
     editions/0002/statements/   the files of this edition; `statement_run` describes what lies beside them
     editions/0002/changes       who got a first file, a new one, or lost theirs, and which earlier file is void
+    editions/0002/waiting       whose figures are incomplete, and which workbook they wait for
+    editions/0002/sources       the workbooks that bill each holder, or did until they came again damaged
     editions/0002/index         every holder's valid file, from whichever edition; written last
 
 No file is replaced or removed, so what a holder was once sent can still be shown. Paths start at the archive's folder,
@@ -22,19 +24,22 @@ from ledgerfold.functions.money import TOTAL
 from ledgerfold.jobs.statement_run import RunResult, StatementRun
 from ledgerfold.jobs.verification import INTACT, verify_listed
 from ledgerfold.operators import editions
+from ledgerfold.operators.holds import with_formerly_billed
 from ledgerfold.operators.skew import splittable
 from ledgerfold.operators.statements import GENERATED
 from ledgerfold.sinks.batch_tables import FINISHED, Table
 from ledgerfold.sinks.documents import FolderInUse, StopSignal
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sources.folders import marked_folders
-from ledgerfold.workspace import qualified, work_table
+from ledgerfold.workspace import qualified, side_by_side, work_table
 
 log = logging.getLogger(__name__)
 
 _FILE = {"path": "string", "grand_total": TOTAL}
 _DIGESTS = {"fingerprint": "string", "sha256": "string"}
-INDEX = Table("index", {"holder_id": "string", "edition": "int", **_FILE, **_DIGESTS, "workbook_id": "bigint"})
+INDEX = Table("index", {"holder_id": "string", "edition": "int", **_FILE, **_DIGESTS})
+SOURCES = Table("sources", {"holder_id": "string", "workbook_id": "bigint"})
+WAITING = Table("waiting", {"holder_id": "string", "waits_for": "bigint", "fault": "string"})
 CHANGES = Table(
     "changes",
     {"edition": "int", "holder_id": "string", "change": "string", **_FILE, "void_path": "string", "void_total": TOTAL},
@@ -61,25 +66,33 @@ class StatementArchive:
         """Write those statements of a run over *all* holders that the archive does not have yet.
 
         A holder who is gone, is no longer due a statement, or whose new one fails has the earlier file withdrawn. In a
-        run that holds statements back, a faulty workbook costs nobody their file. With `repair`, files that are missing
-        or altered count as void too. An edition that was stopped changes nothing; the same run goes on with it, and any
-        other takes the next number.
+        run that holds statements back, all whom a faulty workbook bills or once billed keep their file and get no new
+        one. With `repair`, files that are missing or altered count as void too. An edition that was stopped changes
+        nothing; the same run goes on with it, and any other takes the next number.
         """
         paper = (run.stationery.templates, run.stationery.required) if run.stationery else ()
         wanted = work_table(editions.fingerprints(run.due, run.providers, run.settings, *paper), "fingerprints")
-        issued = self.current()
+        issued, sources = self.current(), self.sources()
+        waiting = self._scan(WAITING, [])
+        if run.awaited is not None:
+            waiting = work_table(with_formerly_billed(run.held, sources, run.awaited), "waiting-holders")
         sound = issued.join(self._intact(), "holder_id", "left_semi") if repair else issued
-        valid = work_table(editions.still_valid(sound, run.plan, wanted, run.awaited), "valid-statements")
-        number, result = self._write(run.without(valid), stop_before)
+        valid = work_table(editions.still_valid(sound, wanted, waiting), "valid-statements")
+        rest = run.without(valid)
+        number, result = self._write(rest if run.awaited is None else rest.withholding(waiting), stop_before)
 
         folder, edition = self._edition_folder(number), F.lit(number)
         files = result.manifest.where(F.col("status") == GENERATED).join(result.outcomes, "file_name")
         path = F.concat_ws("/", F.lit(folder.removeprefix(f"{self.folder}/")), "path")
-        written = files.join(wanted, "holder_id").withColumns({"edition": edition, "path": path})
-        written = INDEX.typed(written.withColumn("workbook_id", F.lit(None)))
+        written = INDEX.typed(files.join(wanted, "holder_id").withColumns({"edition": edition, "path": path}))
         void = issued.join(valid, "holder_id", "left_anti")
-        changes = CHANGES.write(editions.changes(void, written).withColumn("edition", edition), folder)
-        INDEX.write(_with_workbooks(valid.unionByName(written), run), folder)
+        changes, *_ = side_by_side(
+            self.spark,
+            lambda: CHANGES.write(editions.changes(void, written).withColumn("edition", edition), folder),
+            lambda: WAITING.write(waiting, folder),
+            lambda: SOURCES.write(_sources_after(run, sources), folder),
+        )
+        INDEX.write(valid.unionByName(written), folder)
         log.info("Edition %d is issued; what it changes is listed in %s/%s", number, folder, CHANGES.name)
         return Edition(number, changes, result.counts)
 
@@ -88,6 +101,14 @@ class StatementArchive:
         numbers = [number for number in self.editions() if as_of is None or number <= as_of]
         return self._scan(INDEX, numbers[-1:])
 
+    def waiting(self) -> DataFrame:
+        """The holders whom the last edition held back, with or without a file, and what each one `waits_for`."""
+        return self._scan(WAITING, self.editions()[-1:])
+
+    def sources(self) -> DataFrame:
+        """Each `holder_id` with every `workbook_id` on which their statement depends."""
+        return self._scan(SOURCES, self.editions()[-1:])
+
     def history(self) -> DataFrame:
         """The changes of all editions."""
         return self._scan(CHANGES, self.editions())
@@ -117,11 +138,11 @@ class StatementArchive:
         return table.scan(self.spark, (f"{self._edition_folder(number)}/{table.name}" for number in numbers))
 
 
-def _with_workbooks(index: DataFrame, run: StatementRun) -> DataFrame:
-    """Note the workbook in which the run meets each holder first. Those who wait for theirs keep the one noted."""
+def _sources_after(run: StatementRun, earlier: DataFrame) -> DataFrame:
+    """Whom each workbook bills in the run. One that is awaited also keeps those whom it billed before."""
     if run.billing is None:
-        return index
-    met = run.billing.first_workbooks().withColumnRenamed("workbook_id", "met_in")
-    if run.awaited is not None:
-        met = met.join(index.join(splittable(run.awaited), "workbook_id", "left_semi"), "holder_id", "left_anti")
-    return index.join(met, "holder_id", "left").withColumn("workbook_id", F.coalesce("met_in", "workbook_id"))
+        return earlier
+    if run.awaited is None:
+        return run.billing.workbooks()
+    remembered = earlier.join(splittable(run.awaited), "workbook_id", "left_semi")
+    return run.billing.workbooks().unionByName(remembered).distinct()

@@ -85,13 +85,17 @@ class StatementRun:
         return replace(self, plan=plan, stationery=Stationery(templates, required))
 
     def holding_back(self, register: DataFrame, faulty: DataFrame, record: RunRecord) -> "StatementRun":
-        """This run of a billing, with the status 'held' for the `held_holders`. All others keep their file names."""
-        holds = held_holders(self.billing, register, faulty)
+        """This run of a billing, `withholding` the statements of the `held_holders`, who are put on record."""
+        run = self.withholding(held_holders(self.billing, register, faulty))
+        return replace(run, held=record.warn("held", run.held), awaited=faulty)
+
+    def withholding(self, holds: DataFrame) -> "StatementRun":
+        """This run with the status 'held' for each holder who has a `fault` there. All others keep their file names."""
         status = F.when(F.isnotnull("fault"), statements.HELD).otherwise(F.col("status"))
         plan = checkpoint(self.plan.join(holds, "holder_id", "left").withColumn("status", status))
-        held = record.warn("held", plan.where(F.col("status") == statements.HELD).select(holds.columns))
+        held = plan.where(F.col("status") == statements.HELD).select(holds.columns)
         plan = plan.select(self.plan.columns)
-        return replace(self, plan=plan, lines=self._lines_of_due(plan), held=held, awaited=faulty)
+        return replace(self, plan=plan, lines=self._lines_of_due(plan), held=held)
 
     def without(self, holders: DataFrame) -> "StatementRun":
         """This run for all but the given holders. The others keep their file names."""

@@ -106,9 +106,15 @@ class Billing:
         sponsored = self._first_sightings().join(register.select("workbook_id", "sponsor_id"), "workbook_id")
         return checkpoint(sponsored.select(*model.HOLDER_SPONSORS))
 
-    def first_workbooks(self) -> DataFrame:
-        """Each holder with the `workbook_id` in which they are met first."""
-        return self._first_sightings().select("holder_id", "workbook_id")
+    def workbooks(self) -> DataFrame:
+        """Each `holder_id` that heads a family, a dental section or an annual row, with every such `workbook_id`."""
+        return (
+            health.family_months(self.health_rows)
+            .select("holder_id", "workbook_id")
+            .union(self.dental_lines.where(F.col("section_id") != "").select("section_id", "workbook_id"))
+            .union(self.annual_rows.select("tax_id", "workbook_id"))
+            .distinct()
+        )
 
     def _first_sightings(self) -> DataFrame:
         in_health = health.holder_totals(health.family_months(self.health_rows))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.model import PRINTED_CATEGORIES, PROVIDERS, TEMPLATES
 from ledgerfold.operators.skew import splittable
-from ledgerfold.operators.statements import CONTENT, HELD, SECTIONS, WITHDRAWN, section_total
+from ledgerfold.operators.statements import CONTENT, SECTIONS, WITHDRAWN, section_total
 from ledgerfold.settings import RunSettings
 
 NEW = "new"
@@ -49,16 +49,10 @@ def _sum_of_hashes(columns: dict[str, str], key: str, value: str) -> Column:
     return F.sum(F.when(F.col(key) == value, row_hash)).alias(value)
 
 
-def still_valid(issued: DataFrame, plan: DataFrame, wanted: DataFrame, awaited: DataFrame | None = None) -> DataFrame:
-    """The `issued` files that have the `wanted` fingerprint, and those for which no complete figures are at hand.
-
-    The latter's holders are held back, or were first met in an `awaited` workbook, without which the plan lacks them.
-    """
-    held = plan.where(F.col("status") == HELD).select("holder_id")
-    kept = held.union(issued.join(wanted, ["holder_id", "fingerprint"]).select("holder_id"))
-    if awaited is not None:
-        kept = kept.union(issued.join(splittable(awaited), "workbook_id", "left_semi").select("holder_id"))
-    return issued.join(kept, "holder_id", "left_semi")
+def still_valid(issued: DataFrame, wanted: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The `issued` files that have the `wanted` fingerprint, and those of holders `waiting` for complete figures."""
+    unchanged = issued.join(wanted, ["holder_id", "fingerprint"])
+    return issued.join(unchanged.select("holder_id").union(waiting.select("holder_id")), "holder_id", "left_semi")
 
 
 def changes(void: DataFrame, written: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Whose statements must wait, because a sponsor who bills them has not sent everything.
 
 A workbook that is absent or rejected bills nobody, so its own rows cannot say whose figures are short. Its sponsor's
-other workbooks can: a late dental workbook may concern anyone in the health workbook beside it.
+other workbooks can: a late dental workbook may concern anyone in the health workbook beside it. And if it was sound
+once, so can the list of those whom it billed then.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import health
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.skew import filter_tiles, splittable
 from ledgerfold.workspace import work_table
@@ -24,14 +24,20 @@ def held_holders(billing: Billing, register: DataFrame, faulty: DataFrame) -> Da
     def theirs(rows: DataFrame) -> DataFrame:
         return filter_tiles(rows, waiting.select("workbook_id"), keep=True)
 
-    billed = (
-        health.family_months(theirs(billing.health_rows))
-        .select("holder_id", "workbook_id")
-        .union(theirs(billing.dental_lines).where(F.col("section_id") != "").select("section_id", "workbook_id"))
-        .union(theirs(billing.annual_rows).select("tax_id", "workbook_id"))
-    )
-    causes = billed.distinct().join(waiting, "workbook_id").groupBy("holder_id").agg(F.min("cause").alias("cause"))
-    return causes.select("holder_id", "cause.*")
+    billed = Billing(theirs(billing.health_rows), theirs(billing.dental_lines), theirs(billing.annual_rows)).workbooks()
+    return _first_causes(billed.join(waiting, "workbook_id").select("holder_id", "cause.*"))
+
+
+def with_formerly_billed(held: DataFrame, billed_before: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The `held` holders, and all whom a `faulty` workbook billed before, whoever else bills them now."""
+    faults = splittable(faulty.select("workbook_id", F.col("status").alias("fault")))
+    unbilled = billed_before.join(faults, "workbook_id").withColumnRenamed("workbook_id", "waits_for")
+    return _first_causes(held.unionByName(unbilled))
+
+
+def _first_causes(holds: DataFrame) -> DataFrame:
+    first = F.min(F.struct("waits_for", "fault")).alias("cause")
+    return holds.groupBy("holder_id").agg(first).select("holder_id", "cause.*")
 
 
 def _waiting_workbooks(register: DataFrame, faulty: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from ledgerfold.cli import main
 from ledgerfold.frames import small_table
 from ledgerfold.jobs.archive import StatementArchive
+from ledgerfold.jobs.ledger_runs import LedgerRun
 from ledgerfold.jobs.statement_run import RunStopped, StatementRun
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.holds import held_holders
@@ -110,6 +111,32 @@ def test_a_faulty_workbook_holds_back_its_own_sponsor_s_holders(spark):
     assert held_holders(billing, register.drop("sponsor_id"), faulty).count() == 5
 
 
+def test_a_holder_of_two_sponsors_gets_no_short_statement_when_the_second_workbook_is_lost(spark, archive, tmp_path):
+    expected = {"plan_kind": "health", "sheet_list": ["S"]}
+    register = frame(spark, "workbooks", [expected | {"workbook_id": n, "sponsor_id": n} for n in (1, 2)])
+    settings, providers = replace(SETTINGS, hold_incomplete=True), frame(spark, "providers", PROVIDER_ROWS)
+
+    def billed(book, premiums):
+        heads = [(f"H{n}", ID[n], "Titular", str(n), "", premium) for n, premium in premiums.items()]
+        return ledger_rows(HEALTH_FIELDS, {"S": heads}, book)
+
+    def totals_after(rows, repair=False):
+        ledgers, record = {"health": frame(spark, "health_ledger", rows)}, RunRecord(spark, archive.folder)
+        archive.issue(LedgerRun(ledgers, settings, record, register).statements(providers), repair)
+        return dict(tuples(archive.current(), "holder_id", "grand_total"))
+
+    first, second = billed(1, {1: 10, 2: 25}), billed(2, {1: 5, 3: 30})
+    assert totals_after(billed(1, {1: 10, 2: 20}) + second) == {ID[1]: 15, ID[2]: 20, ID[3]: 30}
+    assert totals_after(first) == {ID[1]: 15, ID[2]: 25, ID[3]: 30}
+
+    next(tmp_path.rglob("H1_IR2025.txt")).write_text("made-up damage")
+    assert totals_after(first, repair=True) == {ID[2]: 25, ID[3]: 30}
+    assert sorted(tuples(archive.waiting())) == [(ID[1], 2, "absent"), (ID[3], 2, "absent")]
+
+    assert totals_after(first + billed(2, {1: 6})) == {ID[1]: 16, ID[2]: 25}
+    assert sorted(tuples(archive.sources())) == [(ID[1], 1), (ID[1], 2), (ID[2], 1)] and archive.waiting().isEmpty()
+
+
 def test_statements_wait_for_a_late_workbook_and_outlast_a_damaged_one(spark, archive, tmp_path):
     sent = {"sponsor_id": 1, "sent_as": "file", "sheet_list": ["JAN 2025"]}
     kinds = {1: "health", 2: "dental"}
