@@ -5,6 +5,7 @@ import pytest
 from ledgerfold.cli import main
 from ledgerfold.model import PLAN_KINDS
 from ledgerfold.plans import auditing_sql
+from ledgerfold.streaming.workbook_stream import WorkbookIntake
 from tests.support import assert_same_rows, sql_result, tuples, write_tables, xlsx_of_cells
 from tests.worked_example import DENTAL_FIELDS, DENTAL_SHEETS, example_cells, ledger_rows
 
@@ -103,6 +104,26 @@ def test_dental_reports_of_a_folder(spark, run, tmp_path):
     assert tuples(tables["unusable_files"], "workbook_id", "error") == [(9, "not in the register")]
 
 
+def test_a_watched_inbox_mends_a_damaged_workbook_in_time_for_its_report(spark, run, tmp_path, monkeypatch, caplog):
+    (inbox := tmp_path / "inbox").mkdir()
+    deliveries, take_in = [b"made-up damage", xlsx_of_cells(example_cells("dental"))], WorkbookIntake.take_in
+
+    def look_after_a_delivery(intake, folder):
+        if not deliveries:
+            raise KeyboardInterrupt
+        (inbox / "7.xlsx").write_bytes(deliveries.pop(0))
+        take_in(intake, folder)
+
+    monkeypatch.setattr(WorkbookIntake, "take_in", look_after_a_delivery)
+    stored = "--intake", str(tmp_path / "intake")
+    assert run("intake", *stored, "--inbox", str(inbox), "--every", "0") == 0 and "quarantine: none" in caplog.text
+
+    write_tables(tmp_path, {"workbooks": [{"workbook_id": 7, "plan_kind": "dental", "sent_as": "file"}]})
+    assert run("dental-report", *stored, "--register", str(tmp_path / "workbooks.parquet")) == 0
+    assert [path.name for path in tmp_path.glob("out/reports/*")] == ["7_dental_report_2025.csv"]
+    assert tuples(spark.read.parquet(*map(str, tmp_path.glob("out/runs/*/beneficiaries")))) == [(7, 4)]
+
+
 def test_any_ready_made_query_can_be_run_by_name(spark, run, odd_dir, tmp_path):
     assert run("query", "month_coverage", "--tables", odd_dir) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), sql_result(odd_dir, auditing_sql.MONTH_COVERAGE))
