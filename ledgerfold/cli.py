@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("dental-report", help="write the beneficiary-by-month report", parents=[run], **quiet)
     report.set_defaults(command=_dental_report)
     report.add_argument("--format", dest="report_format", choices=REPORT_FORMATS, help="for workbook input")
+    report.add_argument("--hold-incomplete", action="store_true", help="leave out ledger workbooks that lack a sheet")
 
     query = commands.add_parser(
         "query",

@@ -19,6 +19,7 @@ from ledgerfold.model import REGISTER
 from ledgerfold.operators import ledger_sheets, reissues
 from ledgerfold.operators.consolidation import Billing
 from ledgerfold.operators.intake import OK
+from ledgerfold.operators.skew import filter_tiles
 from ledgerfold.settings import RunSettings
 from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.workspace import side_by_side
@@ -64,8 +65,16 @@ class LedgerRun:
         return issues
 
     def dental_report(self) -> DataFrame:
-        """Export one report over all workbooks as the run's `dental_report`, and return its rows."""
-        _, report = self._checked(lambda: report_run.compile_report(self._chosen(self.ledgers["dental"]), self.record))
+        """Export one report over all workbooks as the run's `dental_report`, and return its rows.
+
+        With `hold_incomplete` a faulty workbook is left out whole, so that no missing month reads as a month unpaid.
+        """
+        rows = self._chosen(self.ledgers["dental"])
+        if self.settings.hold_incomplete:
+            complete = filter_tiles(rows, self.check().select("workbook_id"), keep=False)
+            report = report_run.compile_report(complete, self.record)
+        else:
+            _, report = self._checked(lambda: report_run.compile_report(rows, self.record))
         report_run.publish_report(report, self.record)
         return report
 

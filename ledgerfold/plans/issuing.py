@@ -1,4 +1,4 @@
-"""Queries that issue statements over time: as workbooks arrive, once a sponsor is complete, and after corrections."""
+"""Queries that issue statements and reports over time: as workbooks arrive, once complete, and after corrections."""
 
 from dataclasses import replace
 
@@ -32,6 +32,13 @@ def statements_of_complete_sponsors(
     return run.write(ledgers.record).manifest.drop("path").join(run.held, "holder_id", "left")
 
 
+def dental_report_of_complete_workbooks(
+    spark: SparkSession, data_dir: str, settings: RunSettings = COMPLETE_YEAR
+) -> DataFrame:
+    """The dental report without the workbooks that still owe a month, in which a zero always means no payment."""
+    return ledger_run(spark, data_dir, settings, "dental").dental_report()
+
+
 def statement_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue the yearly statements to an archive, and again once the corrected sheets are in; returns its history."""
     sent, providers = ledger_run(spark, data_dir, THIS_YEAR, *PLAN_KINDS), read_table(spark, data_dir, "providers")

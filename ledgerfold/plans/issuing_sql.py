@@ -1,7 +1,8 @@
 """The results of the `issuing` queries in DuckDB SQL."""
 
 from ledgerfold.plans.printing_sql import STATEMENT_CONTENT, WHOLE_YEAR
-from ledgerfold.plans.shared_sql import consolidated, manifest, query
+from ledgerfold.plans.reporting_sql import NUMBERED_REPORT
+from ledgerfold.plans.shared_sql import consolidated, dental, manifest, query, report
 from ledgerfold.plans.updates_sql import CORRECTED_LEDGER
 
 STATEMENTS_OF_COMPLETE_SPONSORS = query(
@@ -39,6 +40,21 @@ STATEMENTS_OF_COMPLETE_SPONSORS = query(
     ) FROM manifest LEFT JOIN holds USING (holder_id)""",
 )
 
+DENTAL_REPORT_OF_COMPLETE_WORKBOOKS = query(
+    f"""
+    year_dental AS (
+        FROM dental_ledger WHERE list_contains({WHOLE_YEAR}, sheet)
+    ), incomplete AS (
+        SELECT workbook_id FROM workbooks JOIN year_dental USING (workbook_id)
+        WHERE sent_as = 'ledger' AND plan_kind = 'dental' GROUP BY workbook_id HAVING count(DISTINCT sheet) < 12
+    ), complete AS (
+        FROM year_dental ANTI JOIN incomplete USING (workbook_id)
+    )""",
+    dental("complete"),
+    report("complete"),
+    NUMBERED_REPORT,
+)
+
 
 def _issued(edition: int, health_rows: str) -> str:
     return f"""

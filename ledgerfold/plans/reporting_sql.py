@@ -16,15 +16,13 @@ from ledgerfold.plans.shared_sql import (
     upper,
 )
 
-DENTAL_REPORT = query(
-    dental(),
-    report(),
-    f"""
+NUMBERED_REPORT = f"""
     SELECT family_key,
         row_number() OVER (PARTITION BY family_key ORDER BY is_separator, name_key, tax_id)::INT AS pos,
         is_separator, name, tax_id, {MONTH_COLUMNS}, total
-    FROM report""",
-)
+    FROM report"""
+
+DENTAL_REPORT = query(dental(), report(), NUMBERED_REPORT)
 
 DENTAL_REPORT_SUMMARY = query(
     dental(),

@@ -65,6 +65,7 @@ SQL = {
     printing.reissue_statements: printing_sql.REISSUE_STATEMENTS,
     printing.statement_run_summary: printing_sql.STATEMENT_RUN_SUMMARY,
     issuing.statements_of_complete_sponsors: issuing_sql.STATEMENTS_OF_COMPLETE_SPONSORS,
+    issuing.dental_report_of_complete_workbooks: issuing_sql.DENTAL_REPORT_OF_COMPLETE_WORKBOOKS,
     issuing.statement_editions: issuing_sql.STATEMENT_EDITIONS,
     reporting.dental_report: reporting_sql.DENTAL_REPORT,
     reporting.dental_report_summary: reporting_sql.DENTAL_REPORT_SUMMARY,

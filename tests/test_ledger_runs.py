@@ -92,6 +92,12 @@ def test_only_the_chosen_sheets_and_sources_are_checked(spark, data_dir, faults)
     assert sorted(tuples(manifest, "holder_id", "grand_total")) == [(ID[1], 14), (ID[2], 7), (ID[3], 5)]
 
 
+@pytest.mark.parametrize(("sheets", "reported"), [((JAN,), [("Child", 4)]), ((JAN, FEB), [])])
+def test_a_report_can_leave_out_the_workbooks_that_lack_a_month(spark, data_dir, sheets, reported):
+    settings = replace(common.THIS_YEAR, sheets=sheets, hold_incomplete=True)
+    assert tuples(reporting.dental_report(spark, data_dir, settings), "name", "total") == reported
+
+
 def test_the_holders_behind_a_missing_month_are_named(spark, data_dir):
     assert sorted(tuples(printing.short_statements(spark, data_dir, common.THIS_YEAR))) == [
         (ID[1], 1, "health", [FEB], 2, 30),
