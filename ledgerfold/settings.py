@@ -29,7 +29,9 @@ class RunSettings:
 
     `sheets`, if given, replaces every workbook's own sheet list. A workbook with neither is expected to
     have the twelve monthly sheets of `year`. A `strict` run ends at a rejected workbook, having written nothing
-    but the reason. With `hold_incomplete`, only the holders of that workbook's sponsor go without a statement.
+    but the reason. With `hold_incomplete`, only the holders of that workbook's sponsor go without a statement, and a
+    dental report goes without that workbook.
+
     Statements lie in one folder, however many they are, unless `subfolder_levels` puts so many levels of 256 subfolders
     between.
     """
