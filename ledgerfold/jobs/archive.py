@@ -78,7 +78,7 @@ class StatementArchive:
             waiting = work_table(with_formerly_billed(run.held, sources, run.awaited), "waiting-holders")
         sound = issued.join(self._intact(), "holder_id", "left_semi") if repair else issued
         valid = work_table(editions.still_valid(sound, wanted, waiting), "valid-statements")
-        rest = run.without(valid)
+        rest = run if valid.isEmpty() else run.without(valid)
         number, result = self._write(rest if run.awaited is None else rest.withholding(waiting), stop_before)
 
         folder, edition = self._edition_folder(number), F.lit(number)

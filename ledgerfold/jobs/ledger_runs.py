@@ -7,7 +7,8 @@ report is written before that. A `strict` run ends there. Any other goes on with
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ class LedgerRun:
     settings: RunSettings
     record: RunRecord
     register: DataFrame | None = None
+    # The run that this one corrects, and the corrections. A copy, which may have other ledgers or sheets, forgets both.
+    _corrects: tuple["LedgerRun", DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def statements(
         self, providers: DataFrame, templates: DataFrame | None = None, required: bool = False
@@ -44,24 +47,29 @@ class LedgerRun:
         if self.settings.hold_incomplete and self.register is None:
             raise ValueError("Statements can be held back only with a register of the expected workbooks")
         options = self.register, providers, self.settings, templates, required
-        faulty, run = self._checked(lambda: sponsored_run(self._billing(), *options))
+        faulty, run = self._checked(lambda: sponsored_run(self._billing, *options))
         return run.holding_back(self.register, faulty, self.record) if self.settings.hold_incomplete else run
 
     def corrected(self, corrections: DataFrame) -> "LedgerRun":
-        """A further run on the same output, with corrected health sheets in place of those that were sent first."""
+        """A further run on the same output, with corrected health sheets in place of those that were sent first.
+
+        If this run's statements have been planned, the further one sums up only the corrected workbooks again.
+        """
         ledgers = {**self.ledgers, "health": reissues.corrected_ledger(self.ledgers["health"], corrections)}
-        return replace(self, ledgers=ledgers, record=RunRecord(self._spark, self.record.output))
+        further = replace(self, ledgers=ledgers, record=RunRecord(self._spark, self.record.output))
+        object.__setattr__(further, "_corrects", (self, corrections))
+        return further
 
     def reissue(self, corrections: DataFrame, providers: DataFrame) -> DataFrame:
         """Write the statements that corrected health sheets change. A sheet that comes only as a correction counts."""
         if self.settings.hold_incomplete:
             raise ValueError("A reissue does not know who was held back. Issue the `corrected` run to an archive")
         self.check(reissues.corrected_sheets(self.ledgers["health"], corrections))
-        return reissue(self._billing(), self._chosen(corrections), providers, self.settings, self.record)
+        return reissue(self._billing, self._chosen(corrections), providers, self.settings, self.record)
 
     def audit(self) -> DataFrame:
         """The dry run; returns the totals that differ from their lines."""
-        _, issues = self._checked(lambda: audit_billing(self._billing(), self.record))
+        _, issues = self._checked(lambda: audit_billing(self._billing, self.record))
         return issues
 
     def dental_report(self) -> DataFrame:
@@ -80,7 +88,7 @@ class LedgerRun:
 
     def short_statements(self) -> DataFrame:
         """The holders who are billed in a workbook that lacks a sheet, so that their statements can be held back."""
-        return ledger_sheets.short_holders(self._billing(), self.check())
+        return ledger_sheets.short_holders(self._billing, self.check())
 
     def check(self, health_sheets: DataFrame | None = None) -> DataFrame:
         """Keep and return the faulty workbooks; in a `strict` run, raise at the first."""
@@ -109,6 +117,10 @@ class LedgerRun:
     def _chosen(self, monthly_rows: DataFrame) -> DataFrame:
         return monthly_rows.where(F.col("sheet").isin(*self.settings.sheets)) if self.settings.sheets else monthly_rows
 
+    @cached_property
     def _billing(self) -> Billing:
+        if self._corrects:
+            earlier, corrections = self._corrects
+            return earlier._billing.corrected(self._chosen(self.ledgers["health"]), corrections)
         chosen = {kind: rows if kind == "annual" else self._chosen(rows) for kind, rows in self.ledgers.items()}
         return Billing.from_ledgers(chosen["health"], chosen.get("dental"), chosen.get("annual"))

@@ -1,6 +1,7 @@
 """A year of health, dental and annual billing, consolidated per plan holder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +13,24 @@ from ledgerfold.functions.tax_ids import clean_id
 from ledgerfold.model import CATEGORIES, HOLDER_COLUMNS, LEDGER_ORDER, SHEET, TOTAL_COLUMNS
 from ledgerfold.operators import annual, dental, health
 from ledgerfold.operators.records import pack_records
-from ledgerfold.operators.skew import number_rows
-from ledgerfold.workspace import checkpoint, side_by_side
+from ledgerfold.operators.skew import filter_tiles, number_rows
+from ledgerfold.workspace import checkpoint, side_by_side, work_table
 
 LINE_COLUMNS = ("holder_id", "category", "line_no", "name", "ref", "amount")
 
 # A ledger that names no workbook or sheet is one sheet of one workbook.
 _ONE_SHEET = {"workbook_id": 0, "sheet_idx": 0, "sheet": ""}
 _HEALTH_DEFAULTS = {**_ONE_SHEET, "family_code": None, "card": "", "retro": 0, "retro_rn": 0}
+_DENTAL_PERSON = (*dental.FAMILY, "name", "tax_id")
 
 
 @dataclass(frozen=True)
 class Billing:
-    """The three sources of a year: raw health rows, dental member lines and accepted annual rows."""
+    """The three sources of a year: raw health rows, dental member lines and accepted annual rows.
+
+    The monthly rows are summed up per member and workbook when lines or `workbooks` are first asked for. Those sums are
+    stored, and serve all further questions of either kind.
+    """
 
     health_rows: DataFrame
     dental_lines: DataFrame
@@ -66,6 +72,14 @@ class Billing:
             both(self.annual_rows, other.annual_rows, model.ANNUAL_LEDGER),
         )
 
+    def corrected(self, health_ledger: DataFrame, workbooks: DataFrame) -> "Billing":
+        """This billing with a health ledger that differs from its own in the given `workbook_id` values only.
+
+        What has been summed up already of the other workbooks, and of the dental plan, is used again.
+        """
+        health_rows = Billing.from_ledgers(health_ledger).health_rows
+        return _CorrectedBilling(health_rows, self.dental_lines, self.annual_rows, self, workbooks)
+
     def holders(self) -> DataFrame:
         """One row of category totals per holder."""
         in_health = health.holder_totals(health.family_months(self.health_rows))
@@ -73,8 +87,7 @@ class Billing:
 
     def lines(self) -> DataFrame:
         """Each holder's detail lines, one per category, person and code, numbered by first appearance."""
-        families = checkpoint(health.joinable_family_months(self.health_rows))
-        return _numbered(self._person_lines(families, _dental_people(self.dental_lines)))
+        return self.holders_and_lines()[1]
 
     def holders_and_lines(self) -> tuple[DataFrame, DataFrame]:
         """`holders` and `lines`, with the work that they have in common done once."""
@@ -109,9 +122,8 @@ class Billing:
     def workbooks(self) -> DataFrame:
         """Each `holder_id` that heads a family, a dental section or an annual row, with every such `workbook_id`."""
         return (
-            health.family_months(self.health_rows)
-            .select("holder_id", "workbook_id")
-            .union(self.dental_lines.where(F.col("section_id") != "").select("section_id", "workbook_id"))
+            self._member_years.select("holder_id", "workbook_id")
+            .union(self._dental_years.where(F.col("section_id") != "").select("section_id", "workbook_id"))
             .union(self.annual_rows.select("tax_id", "workbook_id"))
             .distinct()
         )
@@ -125,21 +137,44 @@ class Billing:
         first = sightings.groupBy("holder_id").agg(F.min(F.struct("annual_only", "first_seen.*")).alias("first"))
         return first.select("holder_id", "first.*")
 
-    def _consolidate_once(self) -> tuple[DataFrame, DataFrame]:
-        families, people = side_by_side(
-            self.health_rows.sparkSession,
-            lambda: checkpoint(health.joinable_family_months(self.health_rows)),
-            lambda: checkpoint(_dental_people(self.dental_lines)),
-        )
-        holders = _join_sources(health.holder_totals(families), people, self.annual_rows).select(*HOLDER_COLUMNS)
-        return holders, self._person_lines(families, people)
+    @cached_property
+    def _member_years(self) -> DataFrame:
+        return health.member_years(self.health_rows)
 
-    def _person_lines(self, families: DataFrame, dental_people: DataFrame) -> DataFrame:
-        return (
-            _health_lines(health.counted_rows(self.health_rows, families))
-            .unionByName(_dental_lines(dental_people, health.holder_totals(families)))
+    @cached_property
+    def _dental_years(self) -> DataFrame:
+        lines = self.dental_lines.withColumn("appearance", _appearance(*LEDGER_ORDER))
+        return checkpoint(_merged(lines, "workbook_id", *_DENTAL_PERSON))
+
+    def _consolidate_once(self) -> tuple[DataFrame, DataFrame]:
+        spark = self.health_rows.sparkSession
+        member_years, dental_years = side_by_side(spark, lambda: self._member_years, lambda: self._dental_years)
+        in_health = checkpoint(health.holder_totals(member_years).drop("family_months", "first_seen"))
+        lines = (
+            _merged(health.yearly_charge_lines(member_years), "holder_id", "category", "name", "ref")
+            .unionByName(_dental_lines(_merged(dental_years, *_DENTAL_PERSON), in_health))
             .unionByName(_annual_lines(self.annual_rows))
         )
+        return _join_sources(in_health, dental_years, self.annual_rows).select(*HOLDER_COLUMNS), lines
+
+
+@dataclass(frozen=True)
+class _CorrectedBilling(Billing):
+    earlier: Billing
+    changed_workbooks: DataFrame
+
+    @cached_property
+    def _member_years(self) -> DataFrame:
+        if "_member_years" not in vars(self.earlier):
+            return health.member_years(self.health_rows)
+        changed = work_table(self.changed_workbooks.select("workbook_id").distinct(), "corrected-workbooks")
+        their_rows = work_table(filter_tiles(self.health_rows, changed, keep=True).drop("sheet"), "corrected-rows")
+        unchanged = self.earlier._member_years.join(changed, "workbook_id", "left_anti")
+        return unchanged.unionByName(health.member_years(their_rows))
+
+    @property
+    def _dental_years(self) -> DataFrame:
+        return self.earlier._dental_years
 
 
 def _join_sources(in_health: DataFrame, dental_lines: DataFrame, annual_rows: DataFrame) -> DataFrame:
@@ -167,22 +202,9 @@ def _appearance(*positions: str) -> Column:
     return F.array(*positions)
 
 
-def _health_lines(counted: DataFrame) -> DataFrame:
-    """Health lines appear family by family, even where the rows of a holder's families interleave."""
-    return (
-        health.charge_lines(counted)
-        .groupBy("holder_id", "category", "name", "ref")
-        .agg(
-            total_of("amount").alias("amount"),
-            F.min(_appearance(*SHEET, "first_row", "row_idx")).alias("appearance"),
-        )
-    )
-
-
-def _dental_people(member_lines: DataFrame) -> DataFrame:
-    return member_lines.groupBy(*dental.FAMILY, "name", "tax_id").agg(
-        total_of("amount").alias("amount"), F.min(_appearance(*LEDGER_ORDER)).alias("appearance")
-    )
+def _merged(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines with the same keys as one, which appears where the first of them does."""
+    return lines.groupBy(*keys).agg(total_of("amount").alias("amount"), F.min("appearance").alias("appearance"))
 
 
 def _dental_lines(people: DataFrame, in_health: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """The health ledger: who heads each family in each month, and what is charged to them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.frames import one_row_each
-from ledgerfold.functions.money import added, as_total, total_of
+from ledgerfold.functions.money import added, as_total, or_zero, total_of
 from ledgerfold.functions.tax_ids import clean_id, shown_id
 from ledgerfold.functions.text import folded, is_blank, name_key, stripped
 from ledgerfold.model import LEDGER_ORDER, SHEET
-from ledgerfold.operators.skew import join_salted, salts_in_use, tile_salt
+from ledgerfold.operators.skew import ROW_BITS, join_salted, rows_of_long_sheets, salts_in_use, tile_salt
+from ledgerfold.workspace import work_table
 
 # The relationship that marks the plan holder.
 HOLDER_ROLE = "TITULAR"
@@ -16,6 +19,9 @@ HOLDER_ROLE = "TITULAR"
 FAMILY_MONTH = (*SHEET, "family_code")
 HEALTH_TOTAL_COLUMNS = ("holder_id", "holder_name", "family_months", "total_consult", "total_premium")
 
+_FAMILY_TILE = ("workbook_id", "family_code", "salt")
+_CANDIDATE = ("row_idx", "tax_id", "name")
+
 
 def is_identified() -> Column:
     """Whether a raw row has a name and a tax ID at all; blank or malformed ones will do."""
@@ -66,13 +72,17 @@ def member_rows(health: DataFrame) -> DataFrame:
     return health.where(is_member()).withColumn("family_code", stripped("family_code"))
 
 
+def _is_unmarked() -> Column:
+    return name_key("relationship") != HOLDER_ROLE
+
+
 def elect_holders(health: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per family and sheet, with its holder, its sums and any further `aggregates` of its rows.
 
     The holder is the first row marked as such, else the first row; `holder_id` is empty if theirs is not
     valid. The election is a minimum, not a window, so each task reduces its share of a huge family.
     """
-    ballot = F.struct((name_key("relationship") != HOLDER_ROLE).alias("unmarked"), "row_idx", "tax_id", "name")
+    ballot = F.struct(_is_unmarked().alias("unmarked"), *_CANDIDATE)
     return (
         member_rows(health)
         .groupBy(*FAMILY_MONTH)
@@ -173,6 +183,80 @@ def charge_lines(counted: DataFrame) -> DataFrame:
     return charges(counted).where(F.col("amount") > 0)
 
 
+def member_years(health: DataFrame) -> DataFrame:
+    """Store what each member is charged under each holder who counts, summed over the sheets of a workbook's tile.
+
+    The rows are shuffled once, and all that follows works on a row or two per member and year: those that give
+    `charge_lines` (`lists_<category>`) are summed apart from those that do not. Each sum has the position of its first
+    row, so `holder_totals` takes them in place of families.
+    """
+    amounts = {"consult": F.col("consult"), "premium": net_premium()}
+    in_a_sheet = F.isnotnull("workbook_id") & F.isnotnull("sheet_idx")
+    listed = [(in_a_sheet & (or_zero(amount) > 0)).alias(f"lists_{c}") for c, amount in amounts.items()]
+    years = _grouped_with_first(
+        _with_elected(health),
+        [*_FAMILY_TILE, "name", "card", "holder_id", "holder_name", *listed],
+        ("sheet_idx", "first_row", "row_idx"),
+        *[total_of(amount).alias(category) for category, amount in amounts.items()],
+    )
+    texts = {column: stripped(column) for column in ("holder_name", "name", "card")}
+    cleaned = years.withColumns(texts | {"holder_id": clean_id("holder_id")}).drop("salt")
+    # Filtered only once stored, or Spark would move the test down and clean an ID for every single row.
+    return work_table(cleaned, "member-years").where(F.col("holder_id") != "")
+
+
+def _grouped_with_first(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Aggregate rows by `keys` and by the blocks of up to four positions, keeping those of the first row in `order`.
+
+    Within their blocks the positions fit one number, whose minimum Spark finds by hashing. For a struct it would sort.
+    """
+    shifts, mask = {column: ROW_BITS * place for place, column in enumerate(reversed(order))}, (1 << ROW_BITS) - 1
+    blocks = {f"block_of_{column}": F.shiftright(column, ROW_BITS) for column in order}
+    place = sum(F.shiftleft(or_zero(c).cast("bigint").bitwiseAND(mask), shift) for c, shift in shifts.items())
+    positions = {
+        column: F.shiftleft(f"block_of_{column}", ROW_BITS) + F.shiftright("place", shift).bitwiseAND(mask)
+        for column, shift in shifts.items()
+    }
+    groups = rows.withColumns(blocks).groupBy(*keys, *blocks).agg(F.min(place).alias("place"), *aggregates)
+    return groups.withColumns(positions).drop("place", *blocks)
+
+
+def _with_elected(health: DataFrame) -> DataFrame:
+    """The `member_rows` with their family's `first_row`, and its `holder_id` and `holder_name` yet to be cleaned.
+
+    Holders are elected tile by tile. A family that lies in several is first elected as a whole, and each of its tiles
+    gets the result as a seed row, whose null `unmarked` wins any ballot.
+    """
+    divided = elect_holders(rows_of_long_sheets(health), salts_in_use(tile_salt())).where(F.size("salts") > 1)
+    seeds = divided.select(*FAMILY_MONTH, F.explode("salts").alias("salt"), "first_row", "holder_id", "holder_name")
+    seeds = seeds.withColumnsRenamed({"first_row": "row_idx", "holder_id": "tax_id", "holder_name": "name"})
+    month = Window.partitionBy(*_FAMILY_TILE, "sheet_idx").orderBy("unmarked", *_CANDIDATE)
+    month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    elected = {"holder_id": F.nth_value("tax_id", 1), "holder_name": F.nth_value("name", 1)}
+    return (
+        member_rows(health)
+        .withColumns({"salt": tile_salt(), "unmarked": _is_unmarked()})
+        .unionByName(seeds, allowMissingColumns=True)
+        .repartition(*_FAMILY_TILE)
+        .withColumns({name: value.over(month) for name, value in (elected | {"first_row": F.min("row_idx")}).items()})
+        .where(F.isnotnull("unmarked"))
+    )
+
+
+def yearly_charge_lines(years: DataFrame) -> DataFrame:
+    """The `charge_lines` that `member_years` have summed up, each with the `appearance` of its first.
+
+    Lines appear family by family, even where the rows of a holder's families interleave.
+    """
+    refs = {"consult": "family_code", "premium": "card"}
+    both = one_row_each(*[(c, F.col(ref), F.col(c), F.col(f"lists_{c}")) for c, ref in refs.items()])
+    appearance = F.array(*SHEET, "first_row", "row_idx").alias("appearance")
+    lines = years.select("holder_id", "name", appearance, both.alias("category", "ref", "amount", "is_listed"))
+    return lines.where("is_listed").drop("is_listed")
+
+
 def holder_totals(families: DataFrame, *summed: str) -> DataFrame:
     """The year of each holder, across sheets, family codes and workbooks, and where they are `first_seen`.
 

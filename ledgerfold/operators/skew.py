@@ -76,6 +76,19 @@ def filter_tiles(rows: DataFrame, listed: DataFrame, *, keep: bool) -> DataFrame
     return salted.join(listed_tiles, tile, "left_semi" if keep else "left_anti").select(*rows.columns)
 
 
+def rows_of_long_sheets(rows: DataFrame) -> DataFrame:
+    """All rows of the sheets that have more than one block, the only ones whose blocks depend on each other.
+
+    Sheets are matched by a hash, which holds for null positions too. A collision only lets a short sheet through.
+    """
+    block = ["sheet_hash", "block_hash"]
+    hashed = rows.withColumns(dict(zip(block, (F.xxhash64(*SHEET), F.xxhash64(row_block())))))
+    blocks = hashed.select(*block).distinct()
+    long_sheets = blocks.groupBy("sheet_hash").count().where(F.col("count") > 1)
+    listed = work_table(blocks.join(splittable(long_sheets), "sheet_hash", "left_semi"), "long-sheets")
+    return hashed.join(listed, block, "left_semi").select(*rows.columns)
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key with rows that may be skewed.
 
