@@ -33,7 +33,7 @@ from ledgerfold.sinks.findings import RunRecord
 from ledgerfold.sinks.statement_files import LEAF_ORDER
 from ledgerfold.sinks.statement_pdf import Stationery, as_pdf
 from ledgerfold.sinks.statement_text import as_text
-from ledgerfold.workspace import checkpoint, side_by_side
+from ledgerfold.workspace import checkpoint, side_by_side, work_table
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,7 @@ class StatementRun:
 
         A folder that a run on other input has used raises `FolderInUse`. With `resume`, the files that are there
         are kept; otherwise they are replaced. `stop_before` can end the run early, see `write_documents`; it then
-        raises `RunStopped`.
+        raises `RunStopped`. A kept file is typeset again only if no attempt got as far as recording its digest.
         """
         spark, folder = self.plan.sparkSession, f"{record.output}/{statements.STATEMENT_FOLDER}"
         issues, outcomes = side_by_side(
@@ -162,16 +162,33 @@ class StatementRun:
         is_pdf, spark = self.settings.statement_format == "pdf", self.plan.sparkSession
         typesetting = as_pdf(self.settings.template, self.stationery) if is_pdf else as_text()
 
-        def typeset() -> DataFrame:
-            rows = statement_tables.table_rows(self.plan, self.lines, self.providers)
-            return typesetting.pieces(self.due, rows, self.settings.year)
+        def typeset(run: StatementRun) -> DataFrame:
+            rows = statement_tables.table_rows(run.plan, run.lines, run.providers)
+            return typesetting.pieces(run.due, rows, run.settings.year)
 
-        digest, pieces = side_by_side(spark, lambda: self._digest, typeset)
+        def unfinished() -> tuple[DataFrame, DataFrame | None]:
+            if not recorded:
+                return typeset(self), None
+            kept = self._kept_files(recorded, folder)
+            return typeset(self.without(self.due.join(kept, "file_name", "left_semi").select("holder_id"))), kept
+
+        recorded = resume and record.last_marked("files", self._digest)
+        digest, (pieces, kept) = side_by_side(spark, lambda: self._digest, unfinished)
         documents.claim_folder(spark, folder, digest)
         subfolder, keep = statements.subfolder(self.settings), partial(record.keep, "files")
-        return documents.write_documents(
-            pieces, LEAF_ORDER, folder, typesetting.assemble, resume, stop_before, subfolder, keep
+        outcomes = documents.write_documents(
+            pieces, LEAF_ORDER, folder, typesetting.assemble, resume, stop_before, subfolder, keep, kept
         )
+        record.mark("files", digest)
+        return outcomes
+
+    def _kept_files(self, recorded: str, folder: str) -> DataFrame:
+        """The outcomes of the files that an earlier attempt at this run has `recorded`, and that are still there."""
+        finished = self.plan.sparkSession.read.parquet(recorded).dropna(subset="sha256")
+        subfolder = statements.subfolder(self.settings)
+        if self.settings.subfolder_levels:
+            finished = finished.join(self.due.select("holder_id", "file_name"), "file_name")
+        return work_table(documents.still_in_place(finished.withColumn("subfolder", subfolder), folder), "kept-files")
 
     @cached_property
     def _digest(self) -> str:

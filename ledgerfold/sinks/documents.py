@@ -84,6 +84,20 @@ def claim_folder(spark: SparkSession, folder: str, digest: str) -> None:
     files.move(draft, claim)
 
 
+def still_in_place(finished: DataFrame, folder: str) -> DataFrame:
+    """Of the `OUTCOMES` of files that were finished earlier, each with its `subfolder`, those still there, as `KEPT`."""
+    spark = finished.sparkSession
+    folder = qualified(spark, folder)
+
+    def present(outcomes: Iterable[tuple]) -> Iterator[tuple]:
+        files, path = file_system(folder)
+        return (row[1:] for row in outcomes if files.get_file_info(f"{path}/{row[0]}").is_file)
+
+    place = F.concat_ws("/", "subfolder", "file_name").alias("place")
+    kept = finished.withColumn("outcome", F.lit(KEPT)).select(place, *OUTCOMES)
+    return map_rows(kept.repartition(spark.sparkContext.defaultParallelism, "place"), present, OUTCOMES)
+
+
 def concatenate(pieces: Iterable[str | bytes], file: BinaryIO) -> None:
     """The plainest assembler: pieces one after the other, text as UTF-8."""
     for piece in pieces:
@@ -99,6 +113,7 @@ def write_documents(
     stop_before: StopSignal | None = None,
     subfolder: Column | None = None,
     keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    settled: DataFrame | None = None,
 ) -> Outcomes:
     """Write the `piece` values of each `file_name`, in `order`, to the folder or a `subfolder`; `keep` the outcomes.
 
@@ -107,7 +122,7 @@ def write_documents(
 
     A file that can never be written is `FAILED`, with its `error`, and the others go on; a fault of the storage fails
     the task, to be retried. `stop_before` is asked about each file name on the executors; from its first yes on, that
-    task's files are `STOPPED`.
+    task's files are `STOPPED`. The `settled` outcomes, of files that need no writing, are kept and counted with the rest.
     """
     folder = qualified(pieces.sparkSession, folder)
     files, path = file_system(folder)
@@ -115,6 +130,8 @@ def write_documents(
     writer = _Writer(folder, unfinished, assemble, keep_existing, stop_before)
     placed = pieces.withColumn("subfolder", F.lit(subfolder).cast("string"))
     outcomes = map_rows(_in_writing_order(placed, order), writer.write_all, OUTCOMES)
+    if settled is not None:
+        outcomes = outcomes.unionByName(settled)
     failed, stopped = (F.count_if(F.col("outcome") == outcome) for outcome in (FAILED, STOPPED))
     files.create_dir(path)
     files.create_dir(unfinished)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.sources.folders import marked_folders
-from ledgerfold.workspace import measured, qualified, write_table
+from ledgerfold.workspace import file_system, measured, qualified, write_table
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,16 @@ class RunRecord:
         log.info("%s: %s, kept in %s/%s", name, row.asDict(), self.folder, name)
         return row
 
+    def mark(self, name: str, label: str) -> None:
+        """Label a table that has been kept, for later runs on this output to find."""
+        files, path = file_system(f"{self.folder}/{name}/_{label}")
+        files.open_output_stream(path, compression=None).close()
+
+    def last_marked(self, name: str, label: str) -> str | None:
+        """The newest table of this name that a run on this output has given the label, if there is any."""
+        runs = marked_folders(f"{self.output}/runs", f"{name}/_{label}")
+        return f"{runs[-1]}/{name}" if runs else None
+
 
 def last_run(spark: SparkSession, output: str, table: str) -> str:
     """The folder of the last run on an output that got as far as keeping this table."""

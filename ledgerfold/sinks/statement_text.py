@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.frames import flat_map
 from ledgerfold.functions.text import joined, on_one_line
 from ledgerfold.operators.statements import section_title
 from ledgerfold.sinks.statement_files import Typesetting
-from ledgerfold.sources.folders import files_in
+from ledgerfold.sources.folders import map_files
 from ledgerfold.workspace import file_system
 
 ROWS_PER_LEAF = 500
@@ -51,7 +50,7 @@ def _leaf() -> Column:
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Take stock of a folder of text statements: each file with the holder and the pages that it shows."""
-    return flat_map(files_in(spark, folder).select("path"), _take_stock, _STOCK)
+    return map_files(spark, folder, _take_stock, _STOCK)
 
 
 def _take_stock(path: str) -> Iterator[tuple[str | None, str, int]]:

@@ -8,17 +8,20 @@ over subfolders there.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.frames import flat_map, small_table
-from ledgerfold.model import ddl
+from ledgerfold.model import Columns, ddl
 from ledgerfold.workspace import file_system, qualified
 
 _ENTRIES = {"path": "string", "length": "bigint", "modified": "bigint"}
+_CHILDREN = {"path": "string", "is_folder": "boolean"}
+# Subfolders are dealt out by hash, so unevenly. With several tasks each, the cores still end at about the same time.
+_TASKS_PER_CORE = 3
 
 # A name or path, the length unless it is a folder, and the time of the last change.
 _Entry = tuple[str, int | None, int]
@@ -31,14 +34,29 @@ def files_in(spark: SparkSession, folder: str) -> DataFrame:
 
 def dated_files_in(spark: SparkSession, folder: str) -> DataFrame:
     """`files_in` with the time at which each was `modified`, in nanoseconds."""
-    folder = qualified(spark, folder)
-    if file_info(folder).type != FileType.Directory:
-        raise NotADirectoryError(f"{folder} is not a folder")
+    folder = _existing_folder(spark, folder)
     top = flat_map(small_table(spark, ddl(_ENTRIES), [(folder, None, 0)]), partial(_expand, recursive=False), _ENTRIES)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
     return flat_map(spread, partial(_expand, recursive=True), _ENTRIES).dropna()
 
 
+def map_files(spark: SparkSession, folder: str, read: Callable[[str], Iterable[tuple]], columns: Columns) -> DataFrame:
+    """The rows that `read` gives for the path of each file in and below a folder, listed and read at each use.
+
+    The one task that lists the top level takes only names from it. Whatever touches a file is done in parallel.
+    """
+
+    def visit(path: str, is_folder: bool) -> Iterator[tuple]:
+        if is_folder:
+            for child in _children(path):
+                yield from visit(*child)
+        else:
+            yield from read(path)
+
+    top = flat_map(small_table(spark, "path string", [(_existing_folder(spark, folder),)]), _children, _CHILDREN)
+    return flat_map(top.repartition(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "path"), visit, columns)
+
+
 def file_info(path: str) -> FileInfo:
     """What the file system knows about a qualified path, which must exist."""
     files, location = file_system(path)
@@ -62,6 +80,22 @@ def marked_folders(folder: str, marker: str) -> list[str]:
     return [f"{folder}/{name}" for name, found in zip(names, markers) if found.is_file]
 
 
+def _existing_folder(spark: SparkSession, folder: str) -> str:
+    folder = qualified(spark, folder)
+    if file_info(folder).type != FileType.Directory:
+        raise NotADirectoryError(f"{folder} is not a folder")
+    return folder
+
+
+def _children(folder: str) -> Iterator[tuple[str, bool]]:
+    files, location = file_system(folder)
+    if files.type_name == "local":
+        with os.scandir(location.encode()) as entries:
+            yield from ((f"{folder}/{entry.name.decode()}", entry.is_dir()) for entry in entries)
+    else:
+        yield from ((f"{folder}/{name}", length is None) for name, length, _ in _entries(folder))
+
+
 def _expand(path: str, length: int | None, modified: int, recursive: bool) -> Iterator[_Entry]:
     """A file as it is; for a folder, its entries."""
     if length is not None:

@@ -132,6 +132,28 @@ def test_a_stopped_run_is_completed_by_resuming_it(spark, run, tmp_path):
     assert found == [(ID[1], ANA, 5), (ID[3], DAVI, 2), (ID[7], JOAO, 2)]
 
 
+def test_resuming_typesets_only_the_files_that_are_not_there(spark, providers, tmp_path, monkeypatch):
+    def noting_names(pieces, *options):
+        typeset.update(name for (name,) in tuples(pieces, "file_name"))
+        return write_documents(pieces, *options)
+
+    typeset, write_documents = set(), documents.write_documents
+    short = [{"holder_id": ID[n], "holder_name": name, "total_premium": 1} for n, name in ((2, "Bia"), (3, "Zeca"))]
+    stored = long_record(spark, 300).unionByName(frame(spark, "prior_records", short))
+    run = StatementRun.of_records(stored, providers, SETTINGS)
+    with pytest.raises(RunStopped):
+        run.write(RunRecord(spark, str(tmp_path)), stop_before=lambda name: name > "Z")
+    (tmp_path / "statements" / "Bia_IR2025.txt").unlink()
+    (tmp_path / "statements" / "Joao_IR2025.txt").write_text("made-up damage")
+    monkeypatch.setattr(documents, "write_documents", noting_names)
+    result = replace(run).write(RunRecord(spark, str(tmp_path)), resume=True)
+    outcomes = dict(tuples(result.outcomes, "file_name", "outcome"))
+    assert outcomes == {"Bia_IR2025.txt": "written", "Joao_IR2025.txt": "kept", "Zeca_IR2025.txt": "written"}
+    findings = dict(tuples(verify_statements(spark, str(tmp_path)), "holder_id", "finding"))
+    assert findings == {ID[1]: "altered", ID[2]: "intact", ID[3]: "intact"}
+    assert typeset == {"Bia_IR2025.txt", "Zeca_IR2025.txt"}
+
+
 @pytest.mark.parametrize("resume", [False, True])
 def test_a_run_on_changed_input_refuses_a_used_folder(spark, providers, tmp_path, resume):
     holders = {ID[1]: ("Ana", 10), ID[2]: ("Bia", 5)}
