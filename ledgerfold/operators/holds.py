@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.consolidation import Billing
-from ledgerfold.operators.skew import filter_tiles, splittable
+from ledgerfold.operators.skew import splittable
 from ledgerfold.workspace import work_table
 
 
@@ -17,15 +17,11 @@ def held_holders(billing: Billing, register: DataFrame, faulty: DataFrame) -> Da
     """Each ID that heads a family, a dental section or an annual row of a sponsor who has a `faulty` workbook.
 
     `waits_for` is the first such workbook by ID, and `fault` its status. A register without the column `sponsor_id` is
-    that of a single sponsor; a workbook whose sponsor is null stands alone. Only these sponsors' rows are grouped.
+    that of a single sponsor; a workbook whose sponsor is null stands alone. A billing that has been consolidated knows
+    whom its workbooks bill, so no monthly ledger is read again.
     """
     waiting = work_table(_waiting_workbooks(register, faulty), "waiting-workbooks")
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return filter_tiles(rows, waiting.select("workbook_id"), keep=True)
-
-    billed = Billing(theirs(billing.health_rows), theirs(billing.dental_lines), theirs(billing.annual_rows)).workbooks()
-    return _first_causes(billed.join(waiting, "workbook_id").select("holder_id", "cause.*"))
+    return _first_causes(billing.workbooks().join(waiting, "workbook_id").select("holder_id", "cause.*"))
 
 
 def with_formerly_billed(held: DataFrame, billed_before: DataFrame, faulty: DataFrame) -> DataFrame:
