@@ -28,8 +28,12 @@ def stripped(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """Whether `stripped` would leave nothing. This is decided at the first visible character."""
-    return ~or_empty(text).rlike(f"[^{WHITE_SPACE_CLASS}]")
+    """Whether `stripped` would leave nothing. This is decided at the first visible character.
+
+    Matching is slow, so a column given by name is first tested for visible ASCII at its start.
+    """
+    is_visible = or_empty(text).rlike(f"[^{WHITE_SPACE_CLASS}]")
+    return ~is_visible if isinstance(text, Column) else ~(or_empty(text).between("!", "~") | is_visible)
 
 
 def name_key(text: Column | str) -> Column:

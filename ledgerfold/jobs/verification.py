@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerfold.frames import flat_map
 from ledgerfold.operators.statements import STATEMENT_FOLDER
 from ledgerfold.sinks.findings import last_run
-from ledgerfold.sources.folders import files_in
+from ledgerfold.sources.folders import map_files
 from ledgerfold.sources.stored_file import open_stored
 from ledgerfold.workspace import qualified
 
@@ -24,8 +24,7 @@ def verify_statements(spark: SparkSession, output: str) -> DataFrame:
     output, run = qualified(spark, output), last_run(spark, output, "manifest")
     manifest, written = (spark.read.parquet(f"{run}/{table}") for table in ("manifest", "files"))
     listed = manifest.join(written, "file_name").select("holder_id", "path", "sha256")
-    files = files_in(spark, f"{output}/{STATEMENT_FOLDER}").select("path")
-    found = flat_map(files, _with_digest, {"path": "string", "found": "string"})
+    found = map_files(spark, f"{output}/{STATEMENT_FOLDER}", _with_digest, {"path": "string", "found": "string"})
     both = listed.join(found.withColumn("path", F.substr("path", F.lit(len(output) + 2))), "path", "full")
     return _findings(both)
 
