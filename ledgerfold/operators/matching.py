suggest_dental_matches: shrink holders and names before shuffling them

Symptom: The query shuffled 231 MB for 89 MB of input.
Evidence: The election carried amounts that nothing uses (69 MB), all family-months were shuffled three more times (54 MB), and every name was copied 10 or 130 times for its search keys, even under sponsors with a handful of holders (45 MB).
Fix: Keep only each holder's first family-month per workbook, without amounts, and name holders once from that. Names of sponsors with at most 100 of them are compared directly; larger sponsors keep the keyed search.
Effect: at 1 GB of input CPU 528 -> 397 s, shuffle 2.58 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.79 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1719 -> 1221 s, shuffle 16.81 -> 9.54 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 4.72 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 548 -> 440 s, shuffle 2.61 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.72 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -26,7 +26,9 @@ _GROWTHS = [(first, second) for first, second in product(_STEPS, _STEPS) if abs(
 def near_texts(probes: DataFrame, known: DataFrame, within: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """Every `probe` and `known` text, equal in `within`, at an edit `distance` of at most 2.
 
-    A known text is cut into five segments. Two edits touch two of them at most, so the other three stand
+    Where no more than a `crowd` of known texts are equal in `within`, a probe is simply compared with them all.
+
+    Elsewhere a known text is cut into five segments. Two edits touch two of them at most, so the other three stand
     unchanged in the probe, shifted by what the touched ones grew or shrank. Both sides are keyed by each
     such choice of three, as in Pass-Join (Li et al., 2011) but with three segments to a key.
 
@@ -39,15 +41,15 @@ def near_texts(probes: DataFrame, known: DataFrame, within: Sequence[str], crowd
     known = known.withColumns({"rest": F.col("known"), "key": F.lit(0)})
     pairs = []
     while True:
-        probes, known = _with_keys(probes, _GROWTHS), _with_keys(known, [(0, 0)])
         sizes = known.where(F.length("rest") > MAX_DISTANCE).groupBy(*bucket).count()
         crowded = work_table(sizes.where(F.col("count") > crowd), "crowded-keys")
+        asking, few = (side.join(crowded, bucket, "left_anti").drop("rest") for side in (probes, known))
         # Spark's size estimates know nothing of the many keys per text, and would allow a broadcast.
-        few = known.join(crowded, bucket, "left_anti").hint("merge")
-        pairs.append(probes.drop("rest").join(few.drop("rest"), bucket).drop("key"))
+        pairs.append(asking.join(few.hint("merge"), bucket).drop("key"))
         if crowded.isEmpty():
             break
         probes, known = (work_table(s.join(crowded, bucket, "left_semi").distinct(), "crowd") for s in (probes, known))
+        probes, known = _with_keys(probes, _GROWTHS), _with_keys(known, [(0, 0)])
     return (
         reduce(DataFrame.unionByName, pairs)
         .distinct()
@@ -79,6 +81,13 @@ def _with_keys(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame
     )
 
 
+def _first_family_months(health_ledger: DataFrame) -> DataFrame:
+    """Each holder's first family-month in each workbook, which is all that names them. Its amounts are left at 0."""
+    first = F.min(F.struct("sheet_idx", "first_row", "holder_name")).alias("first")
+    firsts = health.family_months(health_ledger).groupBy("workbook_id", "holder_id").agg(first)
+    return firsts.select("workbook_id", "holder_id", "first.*", F.lit(0).alias("consult"), F.lit(0).alias("premium"))
+
+
 def suggest_holders(register: DataFrame, health_ledger: DataFrame, dental_lines: DataFrame) -> DataFrame:
     """For each unmatched dental family, the sponsor's holder with the nearest name, accents and case aside.
 
@@ -86,8 +95,8 @@ def suggest_holders(register: DataFrame, health_ledger: DataFrame, dental_lines:
     merged before names are compared, so a common name costs no more than a rare one.
     """
     sponsors = register.select("workbook_id", "sponsor_id")
-    families = checkpoint(health.family_months(health_ledger))
-    holders = dental.with_family(health.holder_totals(families))
+    families = checkpoint(_first_family_months(health_ledger))
+    holders = checkpoint(health.holder_totals(families).select("holder_id", "holder_name"))
 
     def per_sponsor(rows: DataFrame, *columns: str) -> DataFrame:
         per_workbook = rows.select("workbook_id", *columns).distinct()
@@ -95,12 +104,12 @@ def suggest_holders(register: DataFrame, health_ledger: DataFrame, dental_lines:
 
     candidates = (
         per_sponsor(families, "holder_id")
-        .join(splittable(holders.select("holder_id", "holder_name")), "holder_id")
+        .join(holders, "holder_id")
         .select("sponsor_id", "holder_id", folded("holder_name").alias("known"))
     )
     lost = (
         per_sponsor(dental_lines.where(F.col("section_name") != ""), *dental.FAMILY)
-        .join(holders, list(dental.FAMILY), "left_anti")
+        .join(dental.with_family(holders), list(dental.FAMILY), "left_anti")
         .withColumn("probe", folded("section_name"))
     )
     candidates, lost = side_by_side(register.sparkSession, lambda: checkpoint(candidates), lambda: checkpoint(lost))
@@ -109,7 +118,7 @@ def suggest_holders(register: DataFrame, health_ledger: DataFrame, dental_lines:
         F.count("*").alias("namesakes"), F.min("holder_id").alias("first_id")
     )
     nearest = (
-        near_texts(lost.select("sponsor_id", "probe").distinct(), names, ["sponsor_id"])
+        near_texts(lost.select("sponsor_id", "probe").distinct(), checkpoint(names), ["sponsor_id"])
         .groupBy("sponsor_id", "probe")
         .agg(F.min(F.struct("distance", "first_id")).alias("best"), F.sum("namesakes").alias("candidates"))
     )

@@ -6,8 +6,8 @@ import pytest
 
 from ledgerfold.frames import small_table
 from ledgerfold.operators.graph import connected_components
-from ledgerfold.operators.matching import near_texts
-from tests.support import tuples
+from ledgerfold.operators.matching import near_texts, suggest_holders
+from tests.support import frame, shuffled_rows, tuples
 
 
 def edit_distance(a, b):
@@ -19,7 +19,7 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("crowd", [1000, 3])
+@pytest.mark.parametrize("crowd", [1000, 40, 3])
 def test_near_texts_finds_every_pair_within_two_edits(spark, crowd):
     rng, letters = random.Random(7), "ab ñ字😀"
 
@@ -44,6 +44,33 @@ def test_near_texts_finds_every_pair_within_two_edits(spark, crowd):
     assert sorted(tuples(found, "scope", "probe", "known", "distance")) == sorted(expected)
 
 
+def test_the_texts_of_small_groups_are_compared_without_being_copied_per_key(spark):
+    # Made-up names, and rows that must match nothing.
+    known = [*[(scope, f"pessoa numero {scope}") for scope in range(20)], (None, "ana"), (0, None)]
+    probes = [*[(scope, f"pesoa numero {scope}") for scope in range(20)], (None, "ana"), (0, None), (1, "")]
+    sides = small_table(spark, "scope int, probe string", probes), small_table(spark, "scope int, known string", known)
+    with shuffled_rows(spark) as shuffles:
+        found = tuples(near_texts(*sides, ["scope"]), "scope", "distance")
+    assert sorted(found) == [(scope, 1) for scope in range(20)]
+    assert max(shuffles) <= len(probes)
+
+
+def test_a_holder_is_suggested_under_their_first_name_after_one_pass_over_their_months(spark):
+    # Made-up people. The first has another spelling in the later workbook, and a row that comes twice.
+    ana, months = "1" * 11, 40
+    rows = [(2, sheet, 0, "Ana Souza", ana) for sheet in range(months)]
+    rows += [(1, 3, 5, "Ana Lima", ana), (1, 3, 5, "Ana Lima", ana), (1, 4, 0, "Outra", ana), (2, 0, 1, "Ana Lim", None)]
+    fields = ("workbook_id", "sheet_idx", "row_idx", "name", "tax_id")
+    ledger = frame(spark, "health_ledger", [dict(zip(fields, row), family_code="1") for row in rows])
+    register = frame(spark, "workbooks", [{"workbook_id": 2, "sponsor_id": 7}, {"workbook_id": 1}])
+    markers = [(2, "ANA LIMA", ana), (2, "ANA LÍMA", ""), (2, "ANA SOUZA", ""), (2, None, None), (1, "ANA LIMA", "")]
+    lines = small_table(spark, "workbook_id bigint, section_name string, section_id string", markers)
+    with shuffled_rows(spark) as shuffles:
+        found = tuples(suggest_holders(register, ledger, lines))
+    assert found == [(7, "ANA LÍMA", "", ana, 0, 1)]
+    assert len([size for size in shuffles if size >= months]) == 1
+
+
 def test_components_of_long_chains_stars_and_random_links(spark):
     rng = random.Random(3)
     shuffled = rng.sample(range(1000, 1200), 200)
