@@ -11,6 +11,7 @@ from ledgerfold.model import PRINTED_CATEGORIES
 from ledgerfold.operators.statements import (
     FRAME_ROWS,
     GENERATED,
+    SECTIONS,
     SUMMARY,
     SUMMARY_ORDER,
     line_count,
@@ -31,6 +32,8 @@ NAME_WIDTH = 45
 CODE_WIDTHS = {"consult": 15, "premium": 18}
 
 ROW_COLUMNS = ("row_no", "kind", "col1", "col2", "col3")
+# All that `leaves` needs of a planned statement.
+LAYOUT_COLUMNS = ("holder_id", "holder_name", "file_name", "page_list")
 
 
 def with_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
@@ -125,20 +128,30 @@ def _lines_on_pages(planned: DataFrame, lines: DataFrame) -> DataFrame:
 def leaves(due: DataFrame, rows: DataFrame, row_text: Column, year: int, rows_per_leaf: int) -> DataFrame:
     """The pages of planned statements, cut into leaves whose `table` joins the `row_text` of its `table_rows`.
 
-    Rows are shuffled by leaf before they are typeset, so the work on an enormous statement spreads over the
-    cluster even if all its lines came from one stored record.
+    Rows are shuffled by leaf number before they are typeset, so the work on an enormous statement spreads over the
+    cluster even if all its lines came from one stored record. The section stays out of the key: an ordinary statement
+    then travels in one piece, and its names are shuffled once, not for every page.
     """
-    leaf = ["holder_id", "section", "leaf_no"]
+
+    def table_of(section: str) -> Column:
+        own_rows = F.collect_list(F.when(F.col("section") == section, F.struct("row_no", "text")))
+        return F.array_join(F.sort_array(own_rows)["text"], "").alias(section)
+
+    key = ["holder_id", "leaf_no"]
     tables = (
         rows.withColumn("leaf_no", _leaf_of(F.col("row_no"), rows_per_leaf))
-        .repartition(*leaf)
+        .repartition(*key)
         .withColumn("text", row_text)
-        .groupBy(*leaf)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "text")))["text"], "").alias("table"))
+        .groupBy(*key)
+        .agg(*map(table_of, SECTIONS))
     )
+    most_leaves = _leaf_of(F.array_max("page_list.n_rows"), rows_per_leaf)
+    filled = due.withColumn("leaf_no", F.explode(F.sequence(F.lit(1), most_leaves))).join(tables, key)
+    carried = [column for column in ("file_name", "lot") if column in due.columns]
+    table = F.coalesce(*[F.when(F.col("section") == section, F.col(section)) for section in SECTIONS])
     return (
-        pages(due, year, *[column for column in ("file_name", "lot") if column in due.columns])
-        .withColumn("n_leaves", _leaf_of(F.col("n_rows"), rows_per_leaf))
-        .withColumn("leaf_no", F.explode(F.sequence(F.lit(1), "n_leaves")))
-        .join(tables, leaf)
+        pages(filled, year, *carried, "leaf_no", *SECTIONS)
+        .withColumns({"n_leaves": _leaf_of(F.col("n_rows"), rows_per_leaf), "table": table})
+        .where((F.col("leaf_no") <= F.col("n_leaves")) & (F.col("table") != ""))
+        .drop(*SECTIONS)
     )

@@ -15,7 +15,7 @@ from ledgerfold.functions.text import WHITE_SPACE_CLASS, joined, or_empty
 from ledgerfold.model import CATEGORIES, HOLDER_COLUMNS, HOLDER_SPONSORS, PRINTED_CATEGORIES
 from ledgerfold.operators.skew import number_rows, salt_of, splittable, with_group_values
 from ledgerfold.settings import RunSettings
-from ledgerfold.workspace import checkpoint, measured
+from ledgerfold.workspace import checkpoint
 
 SUMMARY = "summary"
 SECTIONS = (SUMMARY, *PRINTED_CATEGORIES)
@@ -129,13 +129,18 @@ def _yield_plain_names(named: DataFrame, gets_file: Column) -> DataFrame:
 
 
 def _numbered_apart(named: DataFrame, gets_file: Column) -> DataFrame:
-    """Of holders who would share a file, the first by ID keeps its name; the others get .2, .3 before the extension."""
+    """Of holders who would share a file, the first by ID keeps its name; the others get .2, .3 before the extension.
+
+    Looking for a clash shuffles only names. Whole accounts follow only if there is one.
+    """
     clashes = gets_file & (F.col("claims") > 1)
     with_turn = F.regexp_replace("file_name", r"(?s)^(.*?)(\.[^.]*|)\z", joined("$1.", F.col("turn"), "$2"))
     while True:
-        claimed, found = measured(_with_claims(named, "file_name", gets_file), clashes=F.count_if(clashes))
-        if not found["clashes"]:
-            return claimed
+        named = checkpoint(named).dropna(subset="file_name")
+        claimed = _with_claims(named, "file_name", gets_file)
+        if not claimed.where(clashes).count():
+            return named
+        claimed = checkpoint(claimed)
         in_turn = number_rows(claimed.where(clashes), ["file_name"], ["holder_id"], "turn")
         renamed = in_turn.withColumn("file_name", F.when(F.col("turn") > 1, with_turn).otherwise(F.col("file_name")))
         named = claimed.where(~clashes).unionByName(renamed.drop("turn")).drop("claims")
@@ -159,19 +164,23 @@ def plan_statements(accounts: DataFrame, settings: RunSettings, clean_ids: bool
     named = _numbered_apart(named, is_due) if has_own_names or not clean_ids else checkpoint(named)
     is_too_long = F.octet_length("file_name") > MAX_FILE_NAME_BYTES
     status = F.coalesce("status", F.when(is_too_long, WRITE_ERROR).otherwise(GENERATED))
-    return named.withColumn("status", status).drop("claims")
+    return named.withColumn("status", status)
 
 
 def with_sponsors(planned: DataFrame, sponsors: DataFrame, required_templates: DataFrame | None = None) -> DataFrame:
-    """Add each holder's `sponsor_id`. Given templates, a statement is not made unless all its pages have theirs."""
-    sponsored = planned.join(sponsors.select(*HOLDER_SPONSORS), "holder_id", "left")
+    """Add each holder's `sponsor_id`. Given templates, a statement is not made unless all its pages have theirs.
+
+    The templates are matched with the narrow list of sponsors first, so the accounts are shuffled only once.
+    """
+    sponsors = sponsors.select(*HOLDER_SPONSORS)
     if required_templates is None:
-        return sponsored
+        return planned.join(sponsors, "holder_id", "left")
     printed = required_templates.where(F.col("section").isin(*SECTIONS))
     stocked = printed.groupBy("sponsor_id").agg(F.collect_set("section").alias("stocked"))
     lacking = F.array_except("page_list.section", F.coalesce("stocked", F.array()))
     status = F.when((F.col("status") == GENERATED) & (F.size(lacking) > 0), NO_TEMPLATE).otherwise(F.col("status"))
-    return sponsored.join(splittable(stocked), "sponsor_id", "left").withColumn("status", status).drop("stocked")
+    supplied = sponsors.join(splittable(stocked), "sponsor_id", "left")
+    return planned.join(supplied, "holder_id", "left").withColumn("status", status).drop("stocked")
 
 
 def subfolder(settings: RunSettings) -> Column:
@@ -226,8 +235,9 @@ def section_title() -> Column:
 
 
 def pages(accounts: DataFrame, year: int, *carried: str) -> DataFrame:
-    """One row per page, with its header and its table's `n_rows`."""
-    listed = accounts.select("holder_id", "holder_name", *carried, F.posexplode(page_list()).alias("place", "page"))
+    """One row per page, with its header and its table's `n_rows`. Planned accounts bring their `page_list`."""
+    own_pages = F.col("page_list") if "page_list" in accounts.columns else page_list()
+    listed = accounts.select("holder_id", "holder_name", *carried, F.posexplode(own_pages).alias("place", "page"))
     return listed.select(
         "holder_id",
         (F.col("place") + 1).alias("page_no"),

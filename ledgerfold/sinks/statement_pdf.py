@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.text import joined, on_one_line, or_empty
 from ledgerfold.operators.skew import salt_of, with_group_values
+from ledgerfold.operators.statement_tables import LAYOUT_COLUMNS
 from ledgerfold.operators.statements import section_title
 from ledgerfold.settings import Template
 from ledgerfold.sinks.statement_files import Typesetting
@@ -81,7 +82,8 @@ def _in_lots(due: DataFrame, template: Template, stationery: Stationery | None)
         return F.coalesce(*own, F.lit(value(template)))
 
     sponsor_id = F.col("sponsor_id") if stationery else F.lit(None).cast("bigint")
-    sponsored = due.withColumns({"sponsor_id": sponsor_id, "sponsor": or_empty(sponsor_id.cast("string"))})
+    sponsor = or_empty(sponsor_id.cast("string"))
+    sponsored = due.select(*LAYOUT_COLUMNS, sponsor_id.alias("sponsor_id"), sponsor.alias("sponsor"))
     sized = with_group_values(sponsored, ["sponsor"], salt_of("holder_id"), F.count("*").alias("n_files"))
     share = F.pmod(F.xxhash64("holder_id"), F.ceil(F.col("n_files") / FILES_PER_LOT))
     due = checkpoint(sized.withColumn("lot", joined(F.col("sponsor"), "/", share)))

@@ -503,3 +503,68 @@ def test_every_due_record_gets_a_pdf_with_the_promised_pages(spark, odd_dir, tmp
     assert {("generated",), ("error_no_template",)} <= set(tuples(manifest, "status"))
     found = {name: len(list(pdf_pages(pdf_objects(content)))) for name, content in files_in(tmp_path).items()}
     assert found == dict(tuples(manifest.dropna(subset="file_name"), "file_name", "pdf_pages"))
+
+
+def test_a_statement_is_shuffled_once_for_all_its_pages(spark, providers):
+    holders, pages, rows_per_statement = 30, 3, 4 + 2 + 2
+    stored = [{"holder_id": str(n), "total_premium": 1, "total_dental": 2} for n in range(holders)]
+    run = StatementRun.of_records(frame(spark, "prior_records", stored), providers, RunSettings(2025))
+    rows = statement_tables.table_rows(run.plan, run.lines, providers)
+    with shuffled_rows(spark) as shuffles:
+        leaves = statement_tables.leaves(run.due.hint("merge"), rows, F.col("col3"), 2025, 20).collect()
+    assert len(leaves) == holders * pages
+    assert sorted(shuffles) == [holders, holders * rows_per_statement]
+
+
+def test_whole_accounts_are_shuffled_once_on_their_way_to_the_stationery(spark, providers, capsys, monkeypatch):
+    frame_type = type(providers)
+    store = frame_type.checkpoint
+
+    def explained(rows):
+        rows.explain("formatted")
+        return store(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explained)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        run = on_required_stationery(providers, [1, 2], [{"sponsor_id": 1, "section": "summary"}])
+        statement_pdf.as_pdf(run.settings.template, run.stationery).in_lots(run.due)
+    finally:
+        spark.conf.unset(threshold)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    assert sum("lines_hash" in columns for columns in shuffled) == 1
+
+
+def test_pages_of_unequal_length_each_get_their_own_leaves(spark, providers):
+    # Made-up lines, named after their category and place.
+    lines = {
+        f"{category}_lines": [{"name": f"{category[0]}{n}", "amount": Decimal(1)} for n in range(count)]
+        for category, count in (("consult", 5), ("dental", 1))
+    }
+    record = {"holder_id": "1", "total_consult": 5, "total_dental": 1, **lines}
+    run = StatementRun.of_records(frame(spark, "prior_records", [record]), providers, RunSettings(2025))
+    rows = statement_tables.table_rows(run.plan, run.lines, providers)
+    text = F.when(F.col("kind") == "line", F.substring("col1", 1, 2)).otherwise("-")
+    leaves = statement_tables.leaves(run.due, rows.where("section != 'summary'"), text, 2025, 3)
+    assert sorted(tuples(leaves, "page_no", "section", "leaf_no", "n_leaves", "table")) == [
+        (2, "consult", 1, 3, "-C0C1"),
+        (2, "consult", 2, 3, "C2C3C4"),
+        (2, "consult", 3, 3, "-"),
+        (3, "dental", 1, 1, "-D0-"),
+    ]
+
+
+def test_records_with_a_null_or_repeated_id_are_planned_without_sharing_a_file(spark, providers):
+    stored = frame(spark, "prior_records", [{"holder_id": it, "total_premium": 1} for it in (None, "1", "1", "2")])
+    sponsors = frame(spark, "record_sponsors", [{"holder_id": "1", "sponsor_id": 7}, {"holder_id": "2"}])
+    sections = [{"sponsor_id": it, "section": section} for it in (7, None) for section in ("summary", "premium")]
+    run = StatementRun.of_records(stored, providers, RunSettings(2025))
+    plan = run.on_stationery(sponsors, frame(spark, "statement_templates", sections), required=True).plan
+    assert sorted(tuples(plan, "file_name", "sponsor_id", "status")) == [
+        ("Titular_1_IR2025.2.txt", 7, "generated"),
+        ("Titular_1_IR2025.txt", 7, "generated"),
+        ("Titular_2_IR2025.txt", None, "error_no_template"),
+    ]
+    unique = StatementRun.of_records(stored.where("holder_id IS DISTINCT FROM '1'"), providers, RunSettings(2025))
+    assert tuples(unique.plan, "holder_id") == [("2",)]
